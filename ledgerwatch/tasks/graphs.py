@@ -1,0 +1,63 @@
+"""Finishing graphs whose size Spark has already checked, one graph per input row."""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+
+
+def _walk(start: str | None, neighbours: dict) -> dict:
+    """The number of steps from `start` to every node it reaches."""
+    steps = {start: 0}
+    queue = [start]
+    for node in queue:
+        for neighbour in neighbours.get(node, ()):
+            if neighbour not in steps:
+                steps[neighbour] = steps[node] + 1
+                queue.append(neighbour)
+    return steps
+
+
+def _neighbours(sources: Iterable, targets: Iterable) -> dict:
+    neighbours = defaultdict(list)
+    for source, target in zip(sources, targets):
+        neighbours[source].append(target)
+    return neighbours
+
+
+def hops(sources: list, targets: list) -> dict:
+    """The distance of every node that the edges without a source lead to; theirs is 1."""
+    steps = _walk(None, _neighbours(sources, targets))
+    del steps[None]
+    return steps
+
+
+def roots(sources: list, targets: list) -> dict:
+    """For every node, one node that stands for its connected component."""
+    neighbours = _neighbours(sources + targets, targets + sources)
+    root = {}
+    for node in neighbours:
+        if node not in root:
+            members = _walk(node, neighbours)
+            root.update(dict.fromkeys(members, min(members)))
+    return root
+
+
+def solve_graphs(
+    solve: Callable[[list, list], dict], value_type: pa.DataType, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of `graph`, `sources` and `targets` into rows of graph, node and solved value."""
+    for batch in batches:
+        graphs, nodes, values = [], [], []
+        for graph, sources, targets in zip(*(column.to_pylist() for column in batch.columns)):
+            solved = solve(sources, targets)
+            graphs += [graph] * len(solved)
+            nodes += solved.keys()
+            values += solved.values()
+        yield pa.record_batch(
+            {
+                "graph": pa.array(graphs, pa.string()),
+                "node": pa.array(nodes, pa.string()),
+                "value": pa.array(values, value_type),
+            }
+        )
