@@ -119,25 +119,26 @@ def budget_full_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     lines = read_budget_lines(spark, input_dir)
     pairs = consecutive_pairs(lines, latest_only=True).where(F.col("previous_run_id").isNotNull())
-    kind = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").otherwise("modified")
+    in_old, in_new = F.col("in_old"), F.col("in_new")
     amounts = [
         struct_of(column_name=F.lit(name), old_amount=old(name), amount=name)
         for name in BUDGET_AMOUNTS
     ]
-    is_shown = F.when(F.col("change_kind") == "modified", differs("amount")).otherwise(
-        F.col("column_name") == AVAILABLE
-    )
+    is_available = F.col("column_name") == AVAILABLE
     return (
         align(lines, pairs, LINE_KEY, BUDGET_AMOUNTS)
-        .select("cnpj", "dotacao", kind.alias("change_kind"), F.inline(F.array(*amounts)))
-        .where(is_shown)
+        .select("*", F.inline(F.array(*amounts)))
+        .where(F.when(in_old & in_new, differs("amount")).otherwise(is_available))
         .select(
             "cnpj",
             "dotacao",
             "column_name",
-            "change_kind",
-            "old_amount",
-            F.col("amount").alias("new_amount"),
+            F.when(~in_old, "added")
+            .when(~in_new, "removed")
+            .otherwise("modified")
+            .alias("change_kind"),
+            F.when(in_old, or_zero(old("amount"))).alias("old_amount"),
+            F.when(in_new, or_zero("amount")).alias("new_amount"),
             delta("amount").alias("delta"),
         )
     )
