@@ -2,9 +2,11 @@
 
 import os
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.tables import SCHEMAS
@@ -56,3 +58,35 @@ def run_sql(folder: str, sql: str) -> list[dict]:
                 connection.read_parquet(files).create_view(name)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def evaluate(spark, function, values: list, data_type=pa.string()) -> list:
+    """A column function applied to each of the values."""
+    table = pa.table({"index": range(len(values)), "value": pa.array(values, data_type)})
+    result = spark.createDataFrame(table).select("index", function("value").alias("result"))
+    return [row["result"] for row in sorted(dicts(result), key=lambda row: row["index"])]
+
+
+@contextmanager
+def settings(spark, values: dict[str, str]):
+    """Session settings that hold inside the block only."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_args, **_kwargs):
+    """A stand-in for the step at which a job is killed."""
+    raise Stopped
