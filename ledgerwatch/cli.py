@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from ledgerwatch.functions.dates import fiscal_period, local_day_of
 from ledgerwatch.jobs import JOBS
 from ledgerwatch.session import build_session
+from ledgerwatch.sources.runs import start_run
+
+COMMANDS = {**JOBS, "start_run": start_run}
 
 
 def _options(now: datetime) -> dict[str, dict]:
@@ -20,6 +23,8 @@ def _options(now: datetime) -> dict[str, dict]:
         "output_dir": {"required": True, "help": "folder of the tables that the job keeps"},
         "workbook_dir": {"help": "read workbooks from CNPJ/FOLDER/NAME files below this folder"},
         "destinations": {"nargs": "*", "help": "folders that get a copy of every snapshot"},
+        "complete_only": {"action": "store_true", "help": "publish no partial extracts"},
+        "run_id": {"type": int, "help": "the run under which restored snapshots are stored"},
         "clock": {"type": datetime.fromisoformat, "default": now, "help": "ISO time with zone"},
         "today": {**day, "default": local_day_of(now)},
         "day": {**day, "required": True},
@@ -36,7 +41,7 @@ def _options(now: datetime) -> dict[str, dict]:
 def _parser(now: datetime) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerwatch")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(COMMANDS.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -54,7 +59,7 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its result is written to `--result`; without that, its first rows are shown."""
     arguments = vars(_parser(datetime.now(timezone.utc)).parse_args(argv))
-    job, result_path = JOBS[arguments.pop("job")], arguments.pop("result", None)
+    job, result_path = COMMANDS[arguments.pop("job")], arguments.pop("result", None)
     result = job(SparkSession.getActiveSession() or build_session(), **arguments)
     if result_path:
         result.write.parquet(result_path)

@@ -2,38 +2,16 @@
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.base import ColumnOrName, as_column, let, struct_of
+from ledgerwatch.functions.base import ColumnOrName, let, struct_of
 from ledgerwatch.functions.dates import parse_day
 from ledgerwatch.functions.money import exponent_amount, plain_amount
 
 ATTACHMENT_SEPARATOR = " | "
 
-_NODES = "array<struct<field: string, value: variant, nested: boolean, source: string>>"
-
-
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of a repeated name in an object count; by default Spark rejects the text."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
-def parse_document(text: ColumnOrName) -> Column:
-    """The JSON value that makes up the whole text; null if there is none.
-
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of a list, and counts only if the second element is the seal put there: its own hash.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return let(
-        F.try_parse_json(sealed),
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "bigint") == seal,
-            F.try_variant_get(parsed, "$[0]", "variant"),
-        ),
-    )
+_NODES = "array<struct<path: array<string>, value: variant>>"
 
 
 def is_object(value: ColumnOrName) -> Column:
@@ -114,74 +92,97 @@ def merged_by_key(document: ColumnOrName, path: str) -> Column:
     )
 
 
-def _members(value: Column, prefix: Column, source: Column, skip: Collection[str] = ()) -> Column:
-    """The members of an object as nodes, in written order if its JSON `source` is not null."""
-    entries = F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-    if skip:
-        entries = F.filter(entries, lambda entry: ~entry.key.isin(*skip))
-
-    def place(entry: Column) -> Column:
-        return F.coalesce(F.array_position(F.json_object_keys(source), entry.key), F.lit(0))
-
-    as_written = F.array_sort(entries, lambda a, b: (place(a) - place(b)).cast("int"))
-    return F.transform(
-        F.when(source.isNull(), entries).otherwise(as_written),
-        lambda entry: struct_of(
-            field=F.concat_ws(".", prefix, entry.key),
-            value=entry.value,
-            nested=is_object(entry.value),
-            source=F.from_json(source, "map<string, string>")[entry.key],
-        ),
-    )
+def _members(value: ColumnOrName) -> Column:
+    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
 
 
-def _open_one_level(nodes: Column) -> Column:
-    return F.flatten(
-        F.transform(
-            nodes,
-            lambda node: F.when(
-                node.nested, _members(node.value, node.field, node.source)
-            ).otherwise(F.array(node)),
+def _open_one_level(walk: Column) -> Column:
+    """Move the leaves among `walk.ahead` to `walk.leaves`, and its objects' members ahead."""
+
+    def members(node: Column) -> Column:
+        return F.transform(
+            _members(node.value),
+            lambda member: struct_of(path=F.concat(node.path, F.array(member.key)), value=member.value),
         )
+
+    return struct_of(
+        leaves=F.concat(walk.leaves, F.filter(walk.ahead, lambda node: ~is_object(node.value))),
+        ahead=F.flatten(F.array_compact(F.transform(walk.ahead, members))),
     )
 
 
 def _up_to_ten_times(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    def while_nested(nodes: Column, _: Column) -> Column:
-        return F.when(F.array_contains(nodes.nested, True), step(nodes)).otherwise(nodes)
+    def while_any_ahead(walk: Column, _: Column) -> Column:
+        return F.when(F.size(walk.ahead) > 0, step(walk)).otherwise(walk)
 
-    return lambda nodes: F.aggregate(F.sequence(F.lit(1), F.lit(10)), nodes, while_nested)
+    return lambda walk: F.aggregate(F.expr("sequence(1, 10)"), walk, while_any_ahead)
 
 
-def _last_of_each_name(nodes: Column) -> Column:
-    names = nodes.field
-    last = F.filter(
-        nodes,
-        lambda node, index: ~F.array_contains(F.slice(names, index + 2, F.size(names)), node.field),
-    )
-    return F.when(F.size(F.array_distinct(names)) == F.size(names), nodes).otherwise(last)
+def _leaf_paths(members: Column) -> Column:
+    """The `path` and `value` of every leaf at or below the members of an object.
+
+    Expressions cannot recurse. Three nested loops of ten steps reach the thousand levels that the
+    JSON parser allows, yet cost a shallow record only thirty checks.
+    """
+    ahead = F.transform(members, lambda member: struct_of(path=F.array(member.key), value=member.value))
+    open_all = _up_to_ten_times(_up_to_ten_times(_up_to_ten_times(_open_one_level)))
+    return open_all(struct_of(leaves=F.array().cast(_NODES), ahead=ahead)).leaves
+
 
+def _written_places(path: Column, source: Column) -> Column:
+    """For each step of a path, the place of its name in that object of the JSON text `source`."""
+
+    def descend(at: Column, name: Column) -> Column:
+        return struct_of(
+            text=F.from_json(at.text, "map<string, string>")[name],
+            places=F.concat(at.places, F.array(F.array_position(F.json_object_keys(at.text), name))),
+        )
+
+    start = struct_of(text=source, places=F.array().cast("array<bigint>"))
+    return F.aggregate(path, start, descend).places
+
+
+def _with_dotted_keys(nodes: Column, source: Column | None) -> Column:
+    def key(node: Column) -> Column:
+        return F.array_join(node.path, ".")
+
+    def order(node: Column) -> Column:
+        if source is None:
+            return node.path
+        return struct_of(places=_written_places(node.path, source), path=node.path)
+
+    def counts(node: Column) -> Column:
+        return ~F.exists(nodes, lambda other: (key(other) == key(node)) & (order(other) > order(node)))
+
+    all_differ = F.size(F.array_distinct(F.transform(nodes, key))) == F.size(nodes)
+    counting = F.when(all_differ, nodes).otherwise(F.filter(nodes, counts))
+    return F.transform(counting, lambda node: struct_of(key=key(node), value=node.value))
 
-def leaves(
-    record: ColumnOrName, source: Column | None = None, skip: Collection[str] = ()
-) -> Column:
-    """An object flattened to an array of structs with a dotted `field` and its `value`.
 
-    Lists are leaves, and top-level names in `skip` are left out. Three nested loops of ten steps
-    reach the thousand levels that the JSON parser allows, yet cost a flat record only ten checks.
+def _flattened(members: Column, source: Column | None) -> Column:
+    def flatten(found: Column) -> Column:
+        deep = let(_leaf_paths(found), lambda nodes: _with_dotted_keys(nodes, source))
+        return F.when(F.exists(found.value, is_object), deep).otherwise(found)
 
-    If a dotted key gives two leaves one name, the later counts. A variant sorts its keys, so
-    "later" means as written only where the record's JSON text is passed as `source`.
+    return let(members, flatten)
+
+
+def leaves(record: ColumnOrName, source: Column) -> Column:
+    """An object flattened to an array of structs with a dotted `key` and its `value`.
+
+    Lists are leaves. If a dotted name gives two leaves one key, the later counts. A variant sorts
+    its names, so then, and only then, the record's JSON text `source` is read for their order.
     """
-    no_text = F.lit(None).cast("string")
-    top = _members(as_column(record), no_text, no_text if source is None else source, skip)
-    open_all = _up_to_ten_times(_up_to_ten_times(_up_to_ten_times(_open_one_level)))
-    return let(open_all(top.cast(_NODES)), _last_of_each_name)
+    return _flattened(_members(record), source)
 
 
 def further_fields(record: ColumnOrName, known: Collection[str]) -> Column:
-    """A map from dotted name to text of the leaves of a record outside the `known` paths."""
-    unknown = F.filter(leaves(record, skip=known), lambda leaf: ~leaf.field.isin(*known))
-    return F.map_from_entries(
-        F.transform(unknown, lambda leaf: F.struct(leaf.field, leaf.value.try_cast("string")))
-    )
+    """A map from dotted name to text of a record's leaves outside the `known` paths; else null."""
+
+    def unknown(entries: Column) -> Column:
+        return F.filter(entries, lambda entry: ~entry.key.isin(*known))
+
+    names = F.map_keys(F.try_variant_get(record, "$", "map<string, struct<>>"))
+    further = F.map_from_entries(unknown(_flattened(unknown(_members(record)), None)))
+    has_any = F.size(F.array_except(names, F.lit([*known]))) > 0
+    return F.when(has_any, F.transform_values(further, lambda _, value: value.try_cast("string")))

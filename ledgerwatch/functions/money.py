@@ -54,6 +54,11 @@ def exponent_amount(text: ColumnOrName) -> Column:
     return F.bround(as_column(text).try_cast("decimal(38,22)"), 2).try_cast(MONEY)
 
 
+def number_amount(text: ColumnOrName) -> Column:
+    """A number written plainly or with an exponent as an amount; else null."""
+    return F.coalesce(plain_amount(text), exponent_amount(text))
+
+
 def _plus_one(digits: Column) -> Column:
     head = F.rtrim(digits, F.lit("9"))
     raised = F.translate(F.right(head, F.lit(1)), "012345678", "123456789")

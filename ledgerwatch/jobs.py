@@ -4,12 +4,15 @@ from ledgerwatch.plans import (
     budget_changes,
     budget_positions,
     commitment_changes,
+    cycle,
     digest,
     estimates,
+    exports,
     extracts,
     fetching,
     models,
     monitor,
+    onboarding,
     payables,
     publishing,
     responses,
@@ -35,6 +38,7 @@ _JOBS = (
     commitment_changes.commitment_change_history,
     commitment_changes.retrace_commitments,
     commitment_changes.false_additions,
+    cycle.daily_cycle,
     digest.clean_recipients,
     digest.report_status,
     digest.digest_gate,
@@ -45,6 +49,10 @@ _JOBS = (
     estimates.approx_request_volume,
     estimates.approx_snapshot_overlap,
     estimates.approx_change_quantiles,
+    exports.export_workbooks,
+    exports.export_commitment_workbooks,
+    exports.export_report_workbooks,
+    exports.export_trace_workbooks,
     extracts.budget_snapshot,
     extracts.commitment_snapshot,
     extracts.extract_completeness,
@@ -56,7 +64,7 @@ _JOBS = (
     monitor.budget_monitor,
     monitor.commitment_monitor,
     monitor.monitor_run,
-    monitor.daily_cycle,
+    onboarding.onboard_creditors,
     payables.payable_search_coverage,
     payables.commitment_reconciliation,
     payables.unlinked_payables,
@@ -94,7 +102,6 @@ _JOBS = (
     workbooks.load_recipient_workbooks,
     workbooks.restore_snapshot_files,
     workbooks.replicate_snapshot_files,
-    workbooks.export_workbooks,
     change_feeds.stream_budget_change_feed,
     change_feeds.stream_commitment_change_feed,
     live_tables.stream_settlement_ingest,

@@ -39,6 +39,12 @@ def consecutive_pairs(
     return pairs.drop("next_run_id")
 
 
+def paired_runs(pairs: DataFrame) -> list[int]:
+    """The runs on either side of any pair. A table kept by run need not be read beyond them."""
+    sides = pairs.select(F.explode(F.array("run_id", "previous_run_id"))).dropna()
+    return [run_id for (run_id,) in sides.distinct().collect()]
+
+
 def align(
     rows: DataFrame,
     pairs: DataFrame,

@@ -51,6 +51,6 @@ def label_codes(
     ).drop("_orgao", "_proj_ativ", "_project", "_agency")
 
 
-def label_keys(rows: DataFrame, watchlist: DataFrame, key: str) -> DataFrame:
-    """`label_codes` with the agency and project of the dotted key in column `key`."""
+def label_keys(rows: DataFrame, watchlist: DataFrame, key: ColumnOrName) -> DataFrame:
+    """`label_codes` with the agency and project of a dotted `key`."""
     return label_codes(rows, watchlist, *agency_and_project(key))

@@ -2,15 +2,23 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.base import exact_column, struct_of
+from ledgerwatch.functions.base import ColumnOrName, exact_column, struct_of
 
 MAX_WIDE_COLUMNS = 2_000
 
 
+class FoundKeys(NamedTuple):
+    """Pairs of map column and key, and whether those are all there are."""
+
+    keys: list[tuple[str, str]]
+    is_complete: bool
+
+
 def columns_starting(frame: DataFrame, prefix: str) -> list[str]:
     """The names of the columns that start with `prefix`, in table order."""
     return [name for name in frame.columns if name.startswith(prefix)]
@@ -34,16 +42,23 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     A filter on an ordinary computed column is pushed below it together with a copy of the
     expression. The output of a generator is not copied that way.
     """
-    return frame.select("*", F.inline(F.array(struct_of(**columns))))
-
-
-def _commonest_keys(frame: DataFrame, maps: Iterable[str], limit: int) -> set[tuple[str, str]]:
-    keys = union_all(
-        frame.select(F.lit(name).alias("map"), F.explode(F.map_keys(name)).alias("key"))
-        for name in maps
+    for name, column in columns.items():
+        frame = frame.withColumn(name, F.explode(F.array(column)))
+    return frame
+
+
+def find_keys(frame: DataFrame, maps: Iterable[str], limit: int = MAX_WIDE_COLUMNS) -> FoundKeys:
+    """The commonest keys of some map columns, at most `limit` in all, from one pass."""
+    key_lists = F.array(*[struct_of(map=F.lit(name), keys=F.map_keys(name)) for name in maps])
+    commonest = (
+        frame.select(F.inline(key_lists))
+        .select("map", F.explode("keys").alias("key"))
+        .groupBy("map", "key")
+        .count()
+        .orderBy(F.desc("count"), "map", "key")
+        .take(limit + 1)
     )
-    counted = keys.groupBy("map", "key").count().orderBy(F.desc("count"), "map", "key")
-    return {(row["map"], row["key"]) for row in counted.limit(limit).collect()}
+    return FoundKeys(sorted(row[:2] for row in commonest[:limit]), len(commonest) <= limit)
 
 
 def _free_name(name: str, taken: set[str]) -> str:
@@ -55,24 +70,21 @@ def _free_name(name: str, taken: set[str]) -> str:
     return free
 
 
-def widen(
-    frame: DataFrame, prefixes: Mapping[str, str], max_columns: int = MAX_WIDE_COLUMNS
-) -> DataFrame:
+def widen(frame: DataFrame, prefixes: Mapping[str, str], found: FoundKeys) -> DataFrame:
     """Replace map columns by one column per key found, named by the map's prefix and the key.
 
-    Finding the keys takes a pass over `frame`. If there are more than `max_columns`, the rarest
-    stay behind in their map, so nothing is lost. Spark cannot store names that differ only in
-    case; such a name gets a suffix like `__2`, and `widened_keys` still tells its exact key.
+    Keys that were too rare to be found stay behind in their map, so nothing is lost. Spark cannot
+    store names that differ only in case; such a name gets a suffix like `__2`, and `widened_keys`
+    still tells its exact key.
     """
-    found = _commonest_keys(frame, prefixes, max_columns)
     columns = [exact_column(name) for name in frame.columns if name not in prefixes]
     taken = {name.lower() for name in frame.columns}
     for source, prefix in prefixes.items():
-        keys = sorted(key for owner, key in found if owner == source)
+        keys = [key for owner, key in found.keys if owner == source]
         for key in keys:
             name = _free_name(prefix + key, taken)
             columns.append(F.col(source)[key].alias(name, metadata={"map": source, "key": key}))
-        if len(found) == max_columns:
+        if not found.is_complete:
             columns.append(without_keys(source, keys).alias(source))
     return frame.select(*columns)
 
@@ -83,6 +95,6 @@ def widened_keys(frame: DataFrame, source: str) -> dict[str, str]:
     return {field.name: field.metadata["key"] for field in fields}
 
 
-def without_keys(mapping: Column | str, keys: Sequence[str]) -> Column:
+def without_keys(mapping: ColumnOrName, keys: Sequence[str]) -> Column:
     """A map less the given keys."""
     return F.map_filter(mapping, lambda key, _: ~key.isin(*keys))

@@ -20,6 +20,16 @@ def in_run_order(*within: str) -> WindowSpec:
     return Window.partitionBy("cnpj", *within).orderBy("run_id")
 
 
+def snapshot_summaries(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """One row per snapshot, with `row_count` and `measures` that are null only if null throughout.
+
+    Pairs to compare can be chosen from the summaries just as from the rows.
+    """
+    return rows.groupBy(*SNAPSHOT).agg(
+        F.count("*").alias("row_count"), *[F.max(name).alias(name) for name in measures]
+    )
+
+
 def snapshot_index(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """One row per snapshot, with `row_count`, the `aggregates` and its place among the creditor's.
 

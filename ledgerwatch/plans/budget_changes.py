@@ -16,7 +16,7 @@ from ledgerwatch.plans.reports import BUDGET_REPORT, format_report, publish_repo
 from ledgerwatch.schemas import BUDGET_AMOUNTS, TOTAL, WATCHED_AMOUNTS, camel_case
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources.runs import in_runs, read_runs
-from ledgerwatch.sources.sinks import write_table
+from ledgerwatch.sources.sinks import stage, write_table
 from ledgerwatch.sources.tables import LINE_KEY, read_budget_lines, read_table
 
 AVAILABLE = "val_disponivel"
@@ -72,6 +72,7 @@ def budget_changes(lines: DataFrame, pairs: DataFrame) -> DataFrame:
             *pairs.columns,
             *LINE_KEY,
             *context,
+            added.alias("added"),
             F.when(added, ADDED).otherwise(MODIFIED).alias("tipo_mudanca"),
             F.lit(camel_case(AVAILABLE)).alias("campo_alterado"),
             or_zero(old(AVAILABLE)).alias("old_amount"),
@@ -96,7 +97,7 @@ def budget_change_report(
     """
     output_dir = output_dir or work_folder(spark, "budget_change_report")
     lines = read_budget_lines(spark, input_dir)
-    changes = budget_changes(lines, consecutive_pairs(lines, latest_only=True))
+    changes = budget_changes(lines, stage(consecutive_pairs(lines, latest_only=True)))
     report = format_report(changes, read_table(spark, input_dir, "watchlist"), BUDGET_REPORT)
     return publish_report(report, output_dir, BUDGET_REPORT)
 

@@ -13,7 +13,7 @@ from ledgerwatch.operators.snapshots import in_run_order, key_history
 from ledgerwatch.plans.reports import COMMITMENT_REPORT, format_report, publish_report
 from ledgerwatch.schemas import MEASURE_PREFIX, MONEY, camel_case
 from ledgerwatch.session import work_folder
-from ledgerwatch.sources.sinks import write_table
+from ledgerwatch.sources.sinks import stage, write_table
 from ledgerwatch.sources.tables import ITEM_KEY, read_commitment_items, read_table
 
 # A new item is reported under the net amount's name, but with its gross amount.
@@ -98,7 +98,7 @@ def commitment_change_report(
     """
     output_dir = output_dir or work_folder(spark, "commitment_change_report")
     items = read_commitment_items(spark, input_dir)
-    changes = commitment_changes(items, commitment_pairs(items, latest_only=True))
+    changes = commitment_changes(items, stage(commitment_pairs(items, latest_only=True)))
     report = format_report(changes, read_table(spark, input_dir, "watchlist"), COMMITMENT_REPORT)
     return publish_report(report, output_dir, COMMITMENT_REPORT)
 

@@ -1,32 +1,35 @@
 """Budget and commitment snapshots built from landed responses."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwatch.functions.codes import commitment_budget_key, mask_case
-from ledgerwatch.functions.json_values import merged_by_key
-from ledgerwatch.functions.money import budget_balance, or_zero
+from ledgerwatch.functions.money import budget_balance
 from ledgerwatch.functions.text import or_empty
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.labels import label_codes
-from ledgerwatch.operators.shaping import order_columns, union_all, widen, without_keys
+from ledgerwatch.operators.shaping import order_columns, union_all, without_keys
 from ledgerwatch.plans.watchlist import quarantine_unflagged, watched_lines
 from ledgerwatch.schemas import ATTACHMENT_PREFIX, REQUEST_CODES, SNAPSHOT_SCHEMAS, USUAL_ATTACHMENTS
 from ledgerwatch.session import cached, run_together, work_folder
-from ledgerwatch.sources.endpoints import ATTACHMENTS, COMMITMENTS, EXPENSES, Endpoint
+from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, Endpoint
 from ledgerwatch.sources.responses import (
     LISTING,
     announced_pages,
     answers,
     deciding_responses,
     declared_fields,
-    further_fields,
     is_answer,
     listing_lengths,
+    open_fields,
     read_responses,
     records,
     rejects,
-    with_last_page,
+    widen_open_fields,
 )
 from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, run_start
 from ledgerwatch.sources.sinks import read_or_empty, write_runs, write_snapshots
@@ -44,12 +47,12 @@ def read_snapshots(spark: SparkSession, output_dir: str, dataset: str) -> DataFr
 
 
 def budget_extract(responses: DataFrame, watchlist: DataFrame, runs: list[Run]) -> DataFrame:
-    """One row per run, watched line and record of its answer, further fields in the map `further`.
+    """One row per run, watched line and record of its answer, with its `open_fields`.
 
     Records are typed once per request, before they fan out to the lines that share it.
     """
     expenses = records(answers(responses, EXPENSES), EXPENSES, *EXPENSES.request).select(
-        *EXPENSES.request, "position", *declared_fields(EXPENSES), further_fields(EXPENSES)
+        *EXPENSES.request, "position", *declared_fields(EXPENSES), *open_fields(EXPENSES)
     )
     return (
         join_lookup(watched_lines(watchlist), expenses, [*REQUEST_CODES])
@@ -61,17 +64,13 @@ def budget_extract(responses: DataFrame, watchlist: DataFrame, runs: list[Run])
 def commitment_extract(pages: DataFrame, watchlist: DataFrame, runs: list[Run]) -> DataFrame:
     """One row per record on the announced pages of each listing: keyed, masked and labelled.
 
-    Unusual attachment keys and further fields are in the maps `attachments` and `further`.
+    The usual attachment keys have columns; everything else is still in the `open_fields`.
     """
     wanted = join_lookup(answers(pages, COMMITMENTS), listing_lengths(pages), LISTING).where(
         F.col("num_pagina").between(1, F.col("last_page"))
     )
     typed = records(wanted, COMMITMENTS, *COMMITMENTS.request).select(
-        *COMMITMENTS.request,
-        "position",
-        *declared_fields(COMMITMENTS),
-        merged_by_key("record", ATTACHMENTS).alias("attachments"),
-        further_fields(COMMITMENTS),
+        *COMMITMENTS.request, "position", *declared_fields(COMMITMENTS), *open_fields(COMMITMENTS)
     )
     items = typed.withColumns(
         {
@@ -86,88 +85,93 @@ def commitment_extract(pages: DataFrame, watchlist: DataFrame, runs: list[Run])
     return label_codes(items, watchlist, agency, project).drop("matched_by")
 
 
-def _with_outcome(expected: DataFrame, responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Add to expected requests their `outcome`, 'missing' if none landed, and their `records`."""
-    landed = deciding_responses(responses, endpoint).select(*endpoint.request, "outcome", "records")
-    joined = expected.join(landed, [*endpoint.request], "left")
-    return joined.fillna({"outcome": "missing", "records": 0})
-
-
-def _expected_expenses(watchlist: DataFrame, runs: list[Run]) -> DataFrame:
-    requests = watched_lines(watchlist).select(*REQUEST_CODES).distinct()
+def _expected_expenses(_: DataFrame, watchlist: DataFrame, runs: list[Run]) -> DataFrame:
+    requests = watched_lines(watchlist).select("cnpj", *REQUEST_CODES).distinct()
     return requests.withColumn("run_id", F.explode(run_ids(runs)))
 
 
-def _responses_of(
-    spark: SparkSession, input_dir: str, endpoint: Endpoint, runs: list[Run]
-) -> DataFrame:
-    """The classified responses of the runs. Only rejects keep their body, to spare the cache."""
-    responses = read_responses(spark, input_dir, endpoint).where(in_runs(runs))
-    return responses.withColumn("body", F.when(~is_answer(), F.col("body")))
+def _expected_pages(pages: DataFrame, *_: object) -> DataFrame:
+    first_pages = pages.select(*LISTING, F.lit(1).alias("num_pagina")).distinct()
+    announced = announced_pages(listing_lengths(pages)).select(*COMMITMENTS.request)
+    return first_pages.union(announced.where(F.col("num_pagina") > 1))
 
 
-def _write_extract(extract: DataFrame, maps: dict[str, str], output_dir: str, dataset: str) -> None:
-    known = read_snapshots(extract.sparkSession, output_dir, dataset).columns
-    with cached(extract):
-        wide = order_columns(widen(extract, maps), known)
-        write_snapshots(wide, snapshots_path(output_dir, dataset))
+@dataclass(frozen=True)
+class Extract:
+    """How a dataset is made of an endpoint's classified responses, the watchlist and the runs.
 
+    `rows` gives the snapshot rows, and `expected` the requests that each creditor needs answered.
+    A dataset that `needs_flags` sets aside the watchlist rows without one.
+    """
 
-def _record_gaps(
-    expected: DataFrame, responses: DataFrame, endpoint: Endpoint, output_dir: str, runs: list[Run]
-) -> None:
-    """Write the rejected responses and the expected requests that have no answer."""
-    ids = [run.run_id for run in runs]
-    unanswered = _with_outcome(expected, responses, endpoint).where(~is_answer()).drop("records")
-    run_together(
-        responses.sparkSession,
-        lambda: write_runs(rejects(responses), f"{output_dir}/quarantine/{endpoint.table}", ids),
-        lambda: write_runs(unanswered, f"{output_dir}/unanswered/{endpoint.table}", ids),
-    )
+    dataset: str
+    endpoint: Endpoint
+    rows: Callable[[DataFrame, DataFrame, list[Run]], DataFrame]
+    expected: Callable[[DataFrame, DataFrame, list[Run]], DataFrame]
+    needs_flags: bool = False
 
 
-def publish_budget(spark: SparkSession, input_dir: str, output_dir: str, runs: list[Run]) -> None:
-    """Write the runs' budget snapshots, and whatever kept a watched line out of them."""
-    watchlist = read_table(spark, input_dir, "watchlist")
-    expected = _expected_expenses(watchlist, runs)
-    with cached(_responses_of(spark, input_dir, EXPENSES, runs)) as responses:
-        responses.count()
-        extract = budget_extract(responses, watchlist, runs)
-        run_together(
-            spark,
-            lambda: _write_extract(extract, {"further": ""}, output_dir, "budget"),
-            lambda: _record_gaps(expected, responses, EXPENSES, output_dir, runs),
-            lambda: quarantine_unflagged(watchlist, output_dir),
-        )
+BUDGET_EXTRACT = Extract("budget", EXPENSES, budget_extract, _expected_expenses, needs_flags=True)
+COMMITMENT_EXTRACT = Extract("commitments", COMMITMENTS, commitment_extract, _expected_pages)
 
 
-def publish_commitments(
-    spark: SparkSession, input_dir: str, output_dir: str, runs: list[Run]
+def _request_fates(
+    extract: Extract, responses: DataFrame, watchlist: DataFrame, runs: list[Run]
+) -> DataFrame:
+    """Every expected request with its `outcome`, 'missing' if none landed, and its `records`."""
+    request = extract.endpoint.request
+    landed = deciding_responses(responses, extract.endpoint).select(*request, "outcome", "records")
+    fates = join_lookup(extract.expected(responses, watchlist, runs), landed, request, "left")
+    return fates.fillna({"outcome": "missing", "records": 0})
+
+
+def publish(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    extract: Extract,
+    runs: list[Run],
+    complete_only: bool = False,
 ) -> None:
-    """Write the runs' commitment snapshots, and the pages that failed or never landed."""
-    watchlist = read_table(spark, input_dir, "watchlist")
-    maps = {"attachments": ATTACHMENT_PREFIX, "further": ""}
-    with cached(_responses_of(spark, input_dir, COMMITMENTS, runs)) as pages:
-        pages.count()
-        first_pages = pages.select(*LISTING, F.lit(1).alias("num_pagina"))
-        announced = announced_pages(listing_lengths(pages)).select(*COMMITMENTS.request)
-        expected = first_pages.union(announced).distinct()
-        extract = commitment_extract(pages, watchlist, runs)
-        run_together(
-            spark,
-            lambda: _write_extract(extract, maps, output_dir, "commitments"),
-            lambda: _record_gaps(expected, pages, COMMITMENTS, output_dir, runs),
-        )
-
+    """Write the runs' snapshots, their rejected responses and their unanswered requests.
 
-def budget_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    With `complete_only`, a creditor with an unanswered request gets no snapshot in that run, so
+    the rows it lacks cannot come back as false additions.
+    """
+    endpoint, ids = extract.endpoint, [run.run_id for run in runs]
+    watchlist = read_table(spark, input_dir, "watchlist")
+    classified = read_responses(spark, input_dir, endpoint).where(in_runs(runs))
+    only_rejected_bodies = classified.withColumn("body", F.when(~is_answer(), F.col("body")))
+    with cached(only_rejected_bodies) as responses:
+        fates = _request_fates(extract, responses, watchlist, runs)
+        unanswered = fates.where(~is_answer()).drop("records")
+        rows = extract.rows(responses, watchlist, runs)
+        if complete_only:
+            rows = join_lookup(rows, unanswered.select(*LISTING).distinct(), LISTING, "left_anti")
+        known_columns = StructType.fromDDL(SNAPSHOT_SCHEMAS[extract.dataset]).names
+        wide = order_columns(widen_open_fields(rows, responses, endpoint), known_columns)
+        rejected = rejects(responses)
+        steps = [
+            lambda: write_snapshots(wide, snapshots_path(output_dir, extract.dataset)),
+            lambda: write_runs(rejected, f"{output_dir}/quarantine/{endpoint.table}", ids),
+            lambda: write_runs(unanswered, f"{output_dir}/unanswered/{endpoint.table}", ids),
+        ]
+        if extract.needs_flags:
+            steps.append(lambda: quarantine_unflagged(watchlist, output_dir))
+        run_together(spark, *steps)
+
+
+def budget_snapshot(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build and publish the budget snapshot of every landed run, with key and balance per line.
 
     Running it again takes in responses that landed late.
     """
     output_dir = output_dir or work_folder(spark, "budget_snapshot")
-    publish_budget(spark, input_dir, output_dir, landed_runs(spark, input_dir, EXPENSES.table))
-    return read_snapshots(spark, output_dir, "budget")
+    runs = landed_runs(spark, input_dir, EXPENSES.table)
+    publish(spark, input_dir, output_dir, BUDGET_EXTRACT, runs)
+    return read_snapshots(spark, output_dir, BUDGET_EXTRACT.dataset)
 
 
 def commitment_snapshot(
@@ -179,8 +183,8 @@ def commitment_snapshot(
     """
     output_dir = output_dir or work_folder(spark, "commitment_snapshot")
     runs = landed_runs(spark, input_dir, COMMITMENTS.table)
-    publish_commitments(spark, input_dir, output_dir, runs)
-    return read_snapshots(spark, output_dir, "commitments")
+    publish(spark, input_dir, output_dir, COMMITMENT_EXTRACT, runs)
+    return read_snapshots(spark, output_dir, COMMITMENT_EXTRACT.dataset)
 
 
 def extract_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -189,44 +193,28 @@ def extract_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     Rows lost to a partial extract come back as false additions in the next report.
     """
     runs = landed_runs(spark, input_dir, EXPENSES.table, COMMITMENTS.table)
-    tallies = [
-        F.count_if("is_answer").alias("answered"),
-        F.count_if(~F.col("is_answer")).alias("rejected"),
-        or_zero(F.sum("records")).alias("records"),
-    ]
-
-    lines = watched_lines(read_table(spark, input_dir, "watchlist"))
-    requests = lines.select("cnpj", *REQUEST_CODES).distinct()
-    expected = requests.withColumn("run_id", F.explode(run_ids(runs)))
-    expenses = deciding_responses(read_responses(spark, input_dir, EXPENSES), EXPENSES)
-    budget = (
-        join_lookup(expected, expenses, EXPENSES.request, "left")
-        .groupBy(*LISTING, F.lit("budget").alias("dataset"))
-        .agg(F.count("*").alias("expected"), *tallies)
-    )
+    watchlist = read_table(spark, input_dir, "watchlist")
 
-    pages = read_responses(spark, input_dir, COMMITMENTS).where(in_runs(runs))
-    is_expected = F.col("num_pagina").between(1, F.col("expected"))
-    commitments = (
-        with_last_page(deciding_responses(pages, COMMITMENTS), listing_lengths(pages))
-        .withColumn("expected", F.greatest("last_page", F.lit(1)).cast("bigint"))
-        .withColumns({name: F.when(is_expected, F.col(name)) for name in ("is_answer", "records")})
-        .groupBy(*LISTING, F.lit("commitments").alias("dataset"), "expected")
-        .agg(*tallies)
-    )
+    def fates(extract: Extract) -> DataFrame:
+        responses = read_responses(spark, input_dir, extract.endpoint).where(in_runs(runs))
+        found = _request_fates(extract, responses, watchlist, runs)
+        return found.select(*LISTING, F.lit(extract.dataset).alias("dataset"), "outcome", "records")
 
+    outcome = F.col("outcome")
     verdict = (
         F.when(F.col("records") == 0, "empty")
         .when(F.col("answered") == F.col("expected"), "complete")
         .otherwise("partial")
     )
-    return union_all([budget, commitments]).select(
-        *LISTING,
-        "dataset",
-        "expected",
-        "answered",
-        "rejected",
-        (F.col("expected") - F.col("answered") - F.col("rejected")).alias("missing"),
-        "records",
-        verdict.alias("verdict"),
+    return (
+        union_all([fates(BUDGET_EXTRACT), fates(COMMITMENT_EXTRACT)])
+        .groupBy(*LISTING, "dataset")
+        .agg(
+            F.count("*").alias("expected"),
+            F.count_if(is_answer()).alias("answered"),
+            F.count_if(outcome.isin("failed", "invalid")).alias("rejected"),
+            F.count_if(outcome == "missing").alias("missing"),
+            F.sum("records").alias("records"),
+        )
+        .withColumn("verdict", verdict)
     )

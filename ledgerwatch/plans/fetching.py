@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import defaults
-from ledgerwatch.functions import json_values
 from ledgerwatch.functions.dates import fiscal_period
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import computed_once, union_all
+from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.plans import tracing
 from ledgerwatch.plans.extracts import commitment_extract
 from ledgerwatch.plans.watchlist import plan_expense_requests
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, ENDPOINTS, EXPENSES, PAYABLES, SETTLEMENTS
-from ledgerwatch.sources.responses import announced_pages, has_failed, listing_lengths, read_responses
+from ledgerwatch.sources.responses import (
+    announced_pages,
+    has_failed,
+    listing_lengths,
+    read_responses,
+    with_document,
+)
 from ledgerwatch.sources.rest import Service, land
 from ledgerwatch.sources.runs import Run, in_runs, read_runs
 from ledgerwatch.sources.sinks import stage
@@ -115,20 +120,19 @@ def rest_fetch_recorded(
     requests = _settlement_requests(codes, year, company).distinct()
     land(requests, SETTLEMENTS, Service.recorded(input_dir), output_dir)
 
-    json_values.allow_repeated_names(spark)
     outcome = (
         F.when(F.col("http_status").isNull(), "no_reply")
         .when(has_failed(), "http_error")
-        .when(json_values.parse_document("body").isNull(), "bad_json")
+        .when(F.col("document").isNull(), "bad_json")
         .otherwise("fetched")
     )
     landed = read_table(spark, output_dir, SETTLEMENTS.table)
     replies = last_rows(landed, SETTLEMENTS.request, "response_id").join(
         requests, [*SETTLEMENTS.request], "left_semi"
     )
-    return computed_once(replies, outcome=outcome).select(
+    return with_document(replies).select(
         "cod_empenho",
-        "outcome",
+        outcome.alias("outcome"),
         "http_status",
-        F.when(F.col("outcome") == "fetched", F.col("body")).alias("body"),
+        F.when(outcome == "fetched", F.col("body")).alias("body"),
     )

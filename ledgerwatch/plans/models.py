@@ -13,7 +13,7 @@ from ledgerwatch.operators.ranking import number_rows
 from ledgerwatch.operators.regression import exact_sum, fit_linear, fit_logistic
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.operators.snapshots import in_run_order, key_history
-from ledgerwatch.plans.budget_changes import ADDED, budget_changes
+from ledgerwatch.plans.budget_changes import budget_changes
 from ledgerwatch.plans.commitment_changes import commitment_changes, commitment_pairs
 from ledgerwatch.schemas import WATCHED_AMOUNTS
 from ledgerwatch.sources.sinks import stage
@@ -132,12 +132,7 @@ def _all_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         return pairs.withColumn("is_latest", F.lead("run_id").over(in_run_order()).isNull())
 
     budget = budget_changes(lines, marked(consecutive_pairs(lines))).withColumns(
-        {
-            "dataset": F.lit("budget"),
-            "cod_empenho": F.lit(""),
-            "added": F.col("tipo_mudanca") == ADDED,
-            "size": F.col("largest_move"),
-        }
+        {"dataset": F.lit("budget"), "cod_empenho": F.lit(""), "size": F.col("largest_move")}
     )
     commitments = commitment_changes(items, marked(commitment_pairs(items))).withColumns(
         {

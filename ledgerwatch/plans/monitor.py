@@ -1,4 +1,4 @@
-"""The monitor: from landed responses to snapshots, their copies, change reports and digests.
+"""The monitor: from landed responses to snapshots, their copies and change reports.
 
 All runs that are due go through each step together, as one set of Spark jobs. Each step marks the
 runs it has finished, so a restart carries on where the work stopped, and a report that may
@@ -9,85 +9,87 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.base import struct_of
-from ledgerwatch.functions.dates import DAY_FORMAT, local_day
 from ledgerwatch.functions.money import or_zero
-from ledgerwatch.operators.diff import consecutive_pairs
+from ledgerwatch.operators.diff import consecutive_pairs, paired_runs
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import union_all
-from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, with_preceding
-from ledgerwatch.plans import outbox
+from ledgerwatch.operators.snapshots import SNAPSHOT, snapshot_summaries, with_preceding
 from ledgerwatch.plans.budget_changes import budget_changes
-from ledgerwatch.plans.commitment_changes import commitment_changes, commitment_pairs
+from ledgerwatch.plans.commitment_changes import commitment_changes
 from ledgerwatch.plans.extracts import (
-    publish_budget,
-    publish_commitments,
+    BUDGET_EXTRACT,
+    COMMITMENT_EXTRACT,
+    Extract,
+    publish,
     read_snapshots,
     snapshots_path,
 )
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report, format_report
+from ledgerwatch.schemas import COMMITMENT_AMOUNTS
 from ledgerwatch.session import run_together, work_folder
-from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES
-from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, run_start, write_unfinished
-from ledgerwatch.sources.sinks import read_all_columns, read_or_empty, stored_runs, write_runs
-from ledgerwatch.sources.tables import read_table, read_table_or_empty, with_item_key, with_line_key
+from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, write_unfinished
+from ledgerwatch.sources.sinks import (
+    read_all_columns,
+    read_or_empty,
+    stage,
+    stored_runs,
+    write_runs,
+)
+from ledgerwatch.sources.tables import (
+    STORED_TABLES,
+    read_table,
+    read_table_or_empty,
+    with_item_key,
+    with_line_key,
+)
 
 REGISTER_SCHEMA = (
     "run_id bigint, cnpj string, dataset string, extract_rows bigint, published boolean, "
     "previous_run_id bigint, change_rows bigint"
 )
-QUEUED_SCHEMA = (
-    "run_id bigint, row_id bigint, cnpj string, email string, report_date string, "
-    "budget_run_id bigint, budget_rows bigint, commitment_run_id bigint, commitment_rows bigint"
-)
 
 
 @dataclass(frozen=True)
 class Dataset:
     """What differs between monitoring the budget and monitoring commitments.
 
-    A published snapshot's rows are in order of `order_column`, then of position.
+    A published snapshot's rows are in order of `order_column`, then of position. The `optional`
+    measures are compared only between snapshots that both have them.
     """
 
+    extract: Extract
     report: Report
-    response_table: str
-    stored_table: str
     order_column: str
-    publish: Callable[[SparkSession, str, str, list[Run]], None]
     with_key: Callable[[DataFrame], DataFrame]
-    pairs: Callable[[DataFrame], DataFrame]
     changes: Callable[[DataFrame, DataFrame], DataFrame]
+    optional: tuple[str, ...] = ()
 
     @property
     def name(self) -> str:
         """'budget' or 'commitments'."""
-        return self.report.dataset
+        return self.extract.dataset
 
 
-BUDGET = Dataset(
+BUDGET_LINES = Dataset(
+    extract=BUDGET_EXTRACT,
     report=BUDGET_REPORT,
-    response_table=EXPENSES.table,
-    stored_table="stored_budget",
     order_column="row_id",
-    publish=publish_budget,
     with_key=with_line_key,
-    pairs=consecutive_pairs,
     changes=budget_changes,
 )
 COMMITMENT_ITEMS = Dataset(
+    extract=COMMITMENT_EXTRACT,
     report=COMMITMENT_REPORT,
-    response_table=COMMITMENTS.table,
-    stored_table="stored_commitments",
     order_column="num_pagina",
-    publish=publish_commitments,
     with_key=with_item_key,
-    pairs=commitment_pairs,
     changes=commitment_changes,
+    optional=COMMITMENT_AMOUNTS,
 )
-DATASETS = (BUDGET, COMMITMENT_ITEMS)
+DATASETS = (BUDGET_LINES, COMMITMENT_ITEMS)
 
 
 @dataclass(frozen=True)
@@ -98,45 +100,59 @@ class Monitor:
     input_dir: str
     output_dir: str
     dataset: Dataset
+    complete_only: bool = False
 
     def run(self, runs: list[Run], destinations: Sequence[str] = ()) -> None:
         """Publish the runs' snapshots, then compare them and copy them to the destinations."""
         watchlist = read_table(self.spark, self.input_dir, "watchlist")
-        publish = partial(self.dataset.publish, self.spark, self.input_dir, self.output_dir)
-        write_unfinished(self.spark, self._snapshots_path, runs, publish)
-        steps = {self._reports_path: partial(self._compare, watchlist)}
-        for destination in destinations:
-            copy = snapshots_path(destination, self.dataset.name)
-            steps[copy] = partial(self._replicate, copy)
+
+        def step(table: str, write: Callable[[list[Run]], None]) -> Callable[[], None]:
+            return partial(write_unfinished, self.spark, table, runs, write)
+
+        write_unfinished(self.spark, self._path("snapshots"), runs, self._publish)
+        copies = [snapshots_path(folder, self.dataset.name) for folder in destinations]
         run_together(
             self.spark,
-            *[partial(write_unfinished, self.spark, table, runs, step) for table, step in steps.items()],
+            step(self._path("reports"), partial(self._compare, watchlist)),
+            *[step(copy, partial(self._replicate, copy)) for copy in copies],
         )
 
-    def published(self) -> DataFrame:
-        """The snapshots that the monitor has published."""
-        return read_snapshots(self.spark, self.output_dir, self.dataset.name)
-
-    def stored(self) -> DataFrame:
-        """The snapshots from before the monitor took over; there may be none."""
-        return read_table_or_empty(self.spark, self.input_dir, self.dataset.stored_table)
+    def snapshots(self) -> DataFrame:
+        """The summary of every snapshot, with `is_published`; a published one hides a stored twin."""
+        stored = snapshot_summaries(self._stored_rows(), self.dataset.optional)
+        published = read_or_empty(self.spark, self._path("summaries"), stored.schema)
+        return (
+            stored.join(published, [*SNAPSHOT], "left_anti")
+            .withColumn("is_published", F.lit(False))
+            .unionByName(published.withColumn("is_published", F.lit(True)))
+        )
 
     def reports(self) -> DataFrame:
         """The change reports of all runs."""
-        return read_or_empty(self.spark, self._reports_path, self.dataset.report.schema)
+        return read_or_empty(self.spark, self._path("reports"), self.dataset.report.schema)
 
-    @property
-    def _snapshots_path(self) -> str:
-        return snapshots_path(self.output_dir, self.dataset.name)
+    def _path(self, table: str) -> str:
+        return f"{self.output_dir}/{self.dataset.name}/{table}"
 
-    @property
-    def _reports_path(self) -> str:
-        return f"{self.output_dir}/{self.dataset.name}/reports"
+    def _published_rows(self) -> DataFrame:
+        return read_snapshots(self.spark, self.output_dir, self.dataset.name)
 
-    def _history(self) -> DataFrame:
-        """Stored and published rows in one order; a published snapshot hides its stored twin."""
-        published, stored = self.published(), self.stored()
-        may_be_hidden = F.col("run_id").isin(*stored_runs(self.spark, self._snapshots_path))
+    def _stored_rows(self) -> DataFrame:
+        """The snapshots from before the monitor took over; there may be none."""
+        return read_table_or_empty(self.spark, self.input_dir, STORED_TABLES[self.dataset.name])
+
+    def _publish(self, runs: list[Run]) -> None:
+        extract = self.dataset.extract
+        publish(self.spark, self.input_dir, self.output_dir, extract, runs, self.complete_only)
+        rows = self._published_rows().where(in_runs(runs))
+        write_runs(snapshot_summaries(rows, self.dataset.optional), self._path("summaries"))
+
+    def _rows_of(self, needed: list[int]) -> DataFrame:
+        """The stored and published rows of some runs, with one kind of `row_id` and clean keys."""
+        is_needed = F.col("run_id").isin(needed)
+        published = self._published_rows().where(is_needed)
+        stored = self._stored_rows().where(is_needed)
+        may_be_hidden = F.col("run_id").isin(*stored_runs(self.spark, self._path("snapshots")))
         twins = published.select(*SNAPSHOT).distinct()
         stored = stored.where(~may_be_hidden).unionByName(
             join_lookup(stored.where(may_be_hidden), twins, SNAPSHOT, "left_anti")
@@ -149,67 +165,67 @@ class Monitor:
         return self.dataset.with_key(union_all(rows))
 
     def _compare(self, watchlist: DataFrame, runs: list[Run]) -> None:
-        history = self._history()
-        due = self.published().where(in_runs(runs)).select(*SNAPSHOT).distinct()
-        pairs = self.dataset.pairs(history).join(due, [*SNAPSHOT], "left_semi")
-        report = format_report(self.dataset.changes(history, pairs), watchlist, self.dataset.report)
-        write_runs(report, self._reports_path, [run.run_id for run in runs])
+        all_pairs = consecutive_pairs(self.snapshots(), self.dataset.optional)
+        due = self.snapshots().where(F.col("is_published") & in_runs(runs))
+        pairs = stage(all_pairs.join(due, [*SNAPSHOT], "left_semi"))
+        changes = self.dataset.changes(self._rows_of(paired_runs(pairs)), pairs)
+        report = format_report(changes, watchlist, self.dataset.report)
+        write_runs(report, self._path("reports"), [run.run_id for run in runs])
 
     def _replicate(self, copy: str, runs: list[Run]) -> None:
-        published = stored_runs(self.spark, self._snapshots_path) & {run.run_id for run in runs}
-        if published:
-            write_runs(read_all_columns(self.spark, self._snapshots_path, published), copy)
-
-
-def _monitor_one(
-    spark: SparkSession, input_dir: str, output_dir: str | None, dataset: Dataset
-) -> DataFrame:
-    monitor = Monitor(spark, input_dir, output_dir or work_folder(spark, "monitor"), dataset)
-    monitor.run(landed_runs(spark, input_dir, dataset.response_table))
-    return monitor.reports()
+        source = self._path("snapshots")
+        if published := stored_runs(self.spark, source) & {run.run_id for run in runs}:
+            write_runs(read_all_columns(self.spark, source, published), copy)
 
 
-def _monitor_both(
-    spark: SparkSession, input_dir: str, output_dir: str, destinations: Sequence[str]
+def run_monitors(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    datasets: Sequence[Dataset] = DATASETS,
+    destinations: Sequence[str] = (),
+    complete_only: bool = False,
 ) -> tuple[list[Monitor], list[Run]]:
-    runs = landed_runs(spark, input_dir, *[dataset.response_table for dataset in DATASETS])
-    monitors = [Monitor(spark, input_dir, output_dir, dataset) for dataset in DATASETS]
+    """Take the datasets through every run that has a response for any; return what ran."""
+    runs = landed_runs(spark, input_dir, *[dataset.extract.endpoint.table for dataset in datasets])
+    monitors = [Monitor(spark, input_dir, output_dir, each, complete_only) for each in datasets]
     run_together(spark, *[partial(monitor.run, runs, destinations) for monitor in monitors])
     return monitors, runs
 
 
 def budget_monitor(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """From landed expense responses to each run's report of added and modified exclusive lines."""
-    return _monitor_one(spark, input_dir, output_dir, BUDGET)
+    output_dir = output_dir or work_folder(spark, "budget_monitor")
+    (monitor,), _ = run_monitors(spark, input_dir, output_dir, [BUDGET_LINES])
+    return monitor.reports()
 
 
 def commitment_monitor(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """From landed commitment pages to each run's report of new items and changed amounts."""
-    return _monitor_one(spark, input_dir, output_dir, COMMITMENT_ITEMS)
+    output_dir = output_dir or work_folder(spark, "commitment_monitor")
+    (monitor,), _ = run_monitors(spark, input_dir, output_dir, [COMMITMENT_ITEMS])
+    return monitor.reports()
 
 
 def _register(creditors: DataFrame, monitors: list[Monitor], runs: list[Run]) -> DataFrame:
     """What each run left in the written tables for each creditor and dataset."""
 
-    def tagged(monitor: Monitor, table: str, rows: DataFrame) -> DataFrame:
-        tags = {"dataset": F.lit(monitor.dataset.name), "table": F.lit(table)}
-        return rows.select(*SNAPSHOT).withColumns(tags)
-
-    rows = union_all(
-        tagged(monitor, table, rows)
-        for monitor in monitors
-        for table, rows in (
-            ("stored", monitor.stored()),
-            ("published", monitor.published()),
-            ("reports", monitor.reports().where(in_runs(runs))),
+    def counted(monitor: Monitor) -> DataFrame:
+        changes = monitor.reports().where(in_runs(runs)).groupBy(*SNAPSHOT).count()
+        return (
+            monitor.snapshots()
+            .join(changes, [*SNAPSHOT], "left")
+            .select(
+                *SNAPSHOT,
+                F.lit(monitor.dataset.name).alias("dataset"),
+                F.when(F.col("is_published"), F.col("row_count")).alias("extract_rows"),
+                F.col("count").alias("change_rows"),
+            )
         )
-    )
-    snapshots = rows.groupBy(*SNAPSHOT, "dataset").agg(
-        F.count_if(F.col("table") == "published").alias("extract_rows"),
-        F.count_if(F.col("table") == "reports").alias("change_rows"),
-    )
+
+    snapshots = union_all(map(counted, monitors))
     wanted = creditors.withColumn("run_id", F.explode(run_ids(runs))).withColumn(
         "dataset", F.explode(F.lit([monitor.dataset.name for monitor in monitors]))
     )
@@ -229,107 +245,26 @@ def monitor_run(
     input_dir: str,
     output_dir: str | None = None,
     destinations: Sequence[str] | None = None,
+    complete_only: bool = False,
 ) -> DataFrame:
     """Extract, publish, replicate and compare budget and commitments for every landed run.
 
     Snapshots are copied to every folder in `destinations`, by default to a `mirror` folder inside
-    `output_dir`. Returns the register of what each run did for each creditor and dataset.
+    `output_dir`. Partial extracts are published too, unless `complete_only` is set. Returns the
+    register of what each run did for each creditor and dataset.
     """
     output_dir = output_dir or work_folder(spark, "monitor_run")
     if destinations is None:
         destinations = [f"{output_dir}/mirror"]
-    monitors, runs = _monitor_both(spark, input_dir, output_dir, destinations)
+    monitors, runs = run_monitors(
+        spark, input_dir, output_dir, DATASETS, destinations, complete_only
+    )
     creditors = union_all(
-        read_table(spark, input_dir, name).select("cnpj") for name in ("watchlist", COMMITMENTS.table)
+        read_table(spark, input_dir, name).select("cnpj")
+        for name in ("watchlist", "commitment_pages")
     ).distinct()
     path = f"{output_dir}/run_register"
     write_unfinished(
         spark, path, runs, lambda due: write_runs(_register(creditors, monitors, due), path)
     )
     return read_or_empty(spark, path, REGISTER_SCHEMA)
-
-
-def _fresh_reports(rows: DataFrame, runs: list[Run], due: list[Run]) -> DataFrame:
-    """For each due run, the reports that stand after it and were made on its local day."""
-    made_on = local_day(run_start(runs))
-    reports = (
-        rows.groupBy(*SNAPSHOT, "report")
-        .agg(F.count("*").alias("row_count"))
-        .select(
-            "cnpj",
-            "report",
-            "row_count",
-            F.col("run_id").alias("report_run_id"),
-            F.lead("run_id").over(in_run_order("report")).alias("replaced_by"),
-            made_on.alias("made_on"),
-        )
-    )
-    stands = F.expr("run_id >= report_run_id AND (replaced_by IS NULL OR run_id < replaced_by)")
-    return (
-        reports.withColumn("run_id", F.explode(run_ids(due)))
-        .where(stands & (F.col("made_on") == made_on))
-        .withColumn("report_date", F.date_format("made_on", DAY_FORMAT))
-    )
-
-
-def _snapshot_folders(output_dir: str) -> Column:
-    """Aggregate: the folders that hold the full snapshots behind a digest's reports."""
-    paths = [
-        F.concat(
-            F.lit(f"{snapshots_path(output_dir, dataset.name)}/run_id="),
-            outbox.of_report(dataset.name, "report_run_id").cast("string"),
-        )
-        for dataset in DATASETS
-    ]
-    return F.array_compact(F.array(*paths))
-
-
-def _queue_digests(
-    recipients: DataFrame, monitors: list[Monitor], output_dir: str, runs: list[Run], due: list[Run]
-) -> None:
-    first_relevant = min(run.run_id for run in runs if run.day in {other.day for other in due})
-    rows = union_all(
-        monitor.reports()
-        .withColumnRenamed(monitor.dataset.report.key, "dotacao")
-        .withColumn("report", F.lit(monitor.dataset.name))
-        for monitor in monitors
-    ).where(F.col("run_id") >= first_relevant)
-    fresh = _fresh_reports(rows, runs, due)
-    messages = outbox.address(
-        recipients,
-        fresh,
-        SNAPSHOT,
-        outbox.of_report("budget", "report_run_id").alias("budget_run_id"),
-        outbox.of_report("commitments", "report_run_id").alias("commitment_run_id"),
-        _snapshot_folders(output_dir).alias("snapshot_folders"),
-    )
-
-    order = F.struct("tipo_mudanca", "dotacao", "cod_empenho", "campo_alterado")
-    parts = F.ceil(F.col("row_count") / outbox.ROWS_PER_PART)
-    shown = join_lookup(
-        rows.withColumnRenamed("run_id", "report_run_id"), fresh, ["cnpj", "report", "report_run_id"]
-    ).withColumn("part", F.pmod(F.xxhash64(order), parts) + 1)
-    contents = outbox.join_sections(outbox.render_sections(shown, SNAPSHOT, order), SNAPSHOT)
-
-    due_ids = [run.run_id for run in due]
-    write_runs(contents, f"{output_dir}/outbox/contents", due_ids)
-    write_runs(messages, f"{output_dir}/outbox/messages", due_ids)
-
-
-def daily_cycle(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    destinations: Sequence[str] = (),
-) -> DataFrame:
-    """The whole routine: monitor every landed run, then queue its digests in the outbox.
-
-    A creditor's standing report counts as fresh all through the local day of its run, so a
-    morning's report goes out again after an evening run that found nothing new.
-    """
-    output_dir = output_dir or work_folder(spark, "daily_cycle")
-    recipients = read_table(spark, input_dir, "recipients")
-    monitors, runs = _monitor_both(spark, input_dir, output_dir, destinations)
-    queue = partial(_queue_digests, recipients, monitors, output_dir, runs)
-    write_unfinished(spark, f"{output_dir}/outbox", runs, queue)
-    return read_or_empty(spark, f"{output_dir}/outbox/messages", QUEUED_SCHEMA)

@@ -8,7 +8,6 @@ from ledgerwatch.plans.shared_sql import (
     item_changes,
     line_changes,
     statement,
-    trim,
 )
 
 
@@ -23,12 +22,12 @@ def _of_published(changes: str, extract: str) -> str:
     return f"(FROM ({changes}) SEMI JOIN {extract} USING (cnpj, run_id))"
 
 
-_BUDGET_VIEWS = {
+BUDGET_VIEWS = {
     "all_budget": _history("stored_budget", "budget_extract", "row_id"),
     "all_lines": counting_lines("all_budget"),
     "budget_reports": budget_report(_of_published(line_changes("all_lines"), "budget_extract")),
 }
-_COMMITMENT_VIEWS = {
+COMMITMENT_VIEWS = {
     "all_commitments": _history("stored_commitments", "commitment_extract", "num_pagina"),
     "all_items": counting_items("all_commitments"),
     "commitment_reports": commitment_report(
@@ -36,9 +35,9 @@ _COMMITMENT_VIEWS = {
     ),
 }
 
-BUDGET_MONITOR_SQL = statement("SELECT * FROM budget_reports", **_BUDGET_VIEWS)
+BUDGET_MONITOR_SQL = statement("SELECT * FROM budget_reports", **BUDGET_VIEWS)
 
-COMMITMENT_MONITOR_SQL = statement("SELECT * FROM commitment_reports", **_COMMITMENT_VIEWS)
+COMMITMENT_MONITOR_SQL = statement("SELECT * FROM commitment_reports", **COMMITMENT_VIEWS)
 
 
 def _register(dataset: str, extract: str, history: str, reports: str) -> str:
@@ -58,32 +57,6 @@ MONITOR_RUN_SQL = statement(
     _register("budget", "budget_extract", "all_budget", "budget_reports")
     + " UNION ALL "
     + _register("commitments", "commitment_extract", "all_commitments", "commitment_reports"),
-    **_BUDGET_VIEWS,
-    **_COMMITMENT_VIEWS,
-)
-
-
-def _fresh(reports: str) -> str:
-    return f"""
-    SELECT now.run_id, cnpj, made.run_id AS report_run_id, row_count
-    FROM landed_runs now JOIN (
-        SELECT cnpj, run_id, local_day, count(*) AS row_count
-        FROM {reports} JOIN landed_runs USING (run_id) GROUP BY ALL
-    ) made ON made.run_id <= now.run_id
-    QUALIFY made.run_id = max(made.run_id) OVER (PARTITION BY now.run_id, cnpj)
-        AND made.local_day = now.local_day"""
-
-
-DAILY_CYCLE_SQL = statement(
-    f"""
-    SELECT run_id, row_id, cnpj, {trim("email")} AS email,
-        strftime(local_day, '%d/%m/%Y') AS report_date,
-        b.report_run_id AS budget_run_id, coalesce(b.row_count, 0) AS budget_rows,
-        c.report_run_id AS commitment_run_id, coalesce(c.row_count, 0) AS commitment_rows
-    FROM fresh_budget b FULL JOIN fresh_commitments c USING (run_id, cnpj)
-    JOIN recipients USING (cnpj) JOIN landed_runs USING (run_id) WHERE contains(email, '@')""",
-    **_BUDGET_VIEWS,
-    **_COMMITMENT_VIEWS,
-    fresh_budget=_fresh("budget_reports"),
-    fresh_commitments=_fresh("commitment_reports"),
+    **BUDGET_VIEWS,
+    **COMMITMENT_VIEWS,
 )

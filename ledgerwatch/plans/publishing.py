@@ -12,13 +12,7 @@ from ledgerwatch.functions.money import budget_balance, or_zero
 from ledgerwatch.operators.diff import consecutive_pairs
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import order_columns, union_all
-from ledgerwatch.operators.snapshots import (
-    SNAPSHOT,
-    in_run_order,
-    latest_runs,
-    latest_snapshots,
-    with_preceding,
-)
+from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, latest_runs, with_preceding
 from ledgerwatch.plans.budget_changes import ADDED, MODIFIED, budget_change_table
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS
 from ledgerwatch.session import cached, run_together, work_folder
@@ -26,13 +20,12 @@ from ledgerwatch.sources.runs import in_runs, read_runs, run_ids, run_start
 from ledgerwatch.sources.sinks import KeyedTable, read_or_empty, write_runs, write_snapshots
 from ledgerwatch.sources.tables import (
     ITEM_KEY,
+    STORED_TABLES,
     read_budget_lines,
     read_commitment_items,
     read_table,
 )
 
-STORED_TABLES = {"budget": "stored_budget", "commitments": "stored_commitments"}
-
 
 def _register_entries(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SNAPSHOT).agg(

@@ -88,7 +88,9 @@ def per_report(value: Callable[[Report], Column]) -> Column:
     return F.coalesce(*[F.when(F.col("report") == kind.dataset, value(kind)) for kind in REPORTS])
 
 
-def format_report(changes: DataFrame, watchlist: DataFrame, report: Report) -> DataFrame:
+def format_report(
+    changes: DataFrame, watchlist: DataFrame, report: Report, *keep: str
+) -> DataFrame:
     """Changes as report rows: labelled by contract, with money and time written out."""
     shown = {
         "valor_anterior": format_brl("old_amount"),
@@ -96,7 +98,7 @@ def format_report(changes: DataFrame, watchlist: DataFrame, report: Report) -> D
         "data_hora_extracao": local_time_text("data_hora_extracao"),
     }
     labelled = label_keys(changes, watchlist, report.key)
-    return labelled.withColumns(shown).select("run_id", "cnpj", *report.headings)
+    return labelled.withColumns(shown).select("run_id", "cnpj", *report.headings, *keep)
 
 
 def standing_reports(spark: SparkSession, output_dir: str, report: Report) -> KeyedTable:

@@ -2,33 +2,32 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import json_values
 from ledgerwatch.functions.base import exact_column
 from ledgerwatch.functions.money import or_zero
-from ledgerwatch.operators.shaping import computed_once, union_all, widen, widened_keys
+from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.shaping import union_all, widened_keys
 from ledgerwatch.schemas import ATTACHMENT_PREFIX
-from ledgerwatch.session import cached, run_together, work_folder
-from ledgerwatch.sources.endpoints import ATTACHMENTS, COMMITMENTS, ENDPOINTS, SETTLEMENTS, Endpoint
+from ledgerwatch.session import run_together, work_folder
+from ledgerwatch.sources.endpoints import COMMITMENTS, ENDPOINTS, SETTLEMENTS, Endpoint
 from ledgerwatch.sources.responses import (
+    LISTING,
     announced_pages,
     declared_fields,
-    further_fields,
     is_answer,
     listing_lengths,
+    open_fields,
     read_distinct_responses,
     read_responses,
     record_list,
     records,
-    with_last_page,
+    widen_open_fields,
 )
 from ledgerwatch.sources.sinks import write_table
 
-# The end of a JSON name that holds a dot, written plainly or escaped.
-_DOTTED_NAME = r'(?:\.|\\u002[eE])[^".]*+"\s*+:'
-
 
 def valid_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every landed response, and split the usable ones from the rejects.
@@ -126,8 +125,10 @@ def paged_scan(spark: SparkSession, input_dir: str) -> DataFrame:
         F.max(F.struct(is_answer(), "response_id", "outcome", "records")).alias("deciding"),
         F.count_distinct("response_id").alias("attempts"),
     )
-    pages = with_last_page(landed, lengths).join(
-        announced_pages(lengths), [*COMMITMENTS.request, "last_page"], "full"
+    pages = (
+        join_lookup(landed, lengths, LISTING, "left")
+        .fillna({"last_page": 0})
+        .join(announced_pages(lengths), [*COMMITMENTS.request, "last_page"], "full")
     )
     return pages.select(
         *COMMITMENTS.request,
@@ -140,31 +141,29 @@ def paged_scan(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _flattened_records(spark: SparkSession, input_dir: str, *endpoints: Endpoint) -> DataFrame:
-    """One row per record of every distinct ok response, with its `leaves`.
-
-    Only a dotted name can make two leaves collide, so only bodies with one are read a second time
-    to learn the written order of their fields.
-    """
-
-    def listed(endpoint: Endpoint) -> DataFrame:
-        as_text = F.from_json("body", f"struct<{endpoint.list_field}: array<string>>")
-        return read_distinct_responses(spark, input_dir, endpoint).select(
+    """One row per record of every distinct ok response, with its `position` and `leaves`."""
+    responses = union_all(
+        read_distinct_responses(spark, input_dir, endpoint).select(
             F.lit(endpoint.name).alias("endpoint"),
             "response_id",
             "fetched_at",
-            record_list(endpoint).alias("record"),
-            F.when(F.col("body").rlike(_DOTTED_NAME), as_text[endpoint.list_field]).alias("source"),
+            "body",
+            F.lit(f"$.{endpoint.list_field}[%d]").alias("record_path"),
+            record_list(endpoint).alias("elements"),
         )
+        for endpoint in endpoints
+    )
+
+    def leaves(element: Column, index: Column) -> Column:
+        source = F.call_function("get_json_object", "body", F.printf("record_path", index))
+        return json_values.leaves(element, source)
 
-    keep = ["endpoint", "response_id", "fetched_at"]
-    elements = (
-        union_all(map(listed, endpoints))
-        .withColumn("source", F.coalesce("source", F.array()))
-        .select(*keep, F.posexplode(F.arrays_zip("record", "source")).alias("index", "element"))
-        .where(json_values.is_object("element.record"))
+    each_record = F.posexplode(F.transform("elements", leaves)).alias("position", "leaves")
+    return (
+        responses.select("endpoint", "response_id", "fetched_at", each_record)
+        .where(F.col("leaves").isNotNull())
+        .withColumn("position", F.col("position") + 1)
     )
-    leaves = json_values.leaves("element.record", F.col("element.source"))
-    return computed_once(elements, leaves=leaves).selectExpr(*keep, "index + 1 AS position", "leaves")
 
 
 def json_records(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -177,7 +176,7 @@ def json_records(spark: SparkSession, input_dir: str) -> DataFrame:
         .select(
             "response_id",
             "position",
-            "field",
+            F.col("key").alias("field"),
             "kind",
             F.when(kind.isin("text", "boolean"), value.try_cast("string")).alias("text_value"),
             F.when(kind == "number", value.try_cast("double")).alias("number_value"),
@@ -196,7 +195,7 @@ def response_field_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumn("kind", json_values.leaf_kind("leaf.value"))
     )
     # Every record has exactly one first row, so the same pass also counts the records.
-    fields = leaves.groupBy("endpoint", "leaf.field").agg(
+    fields = leaves.groupBy("endpoint", F.col("leaf.key").alias("field")).agg(
         *[F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()],
         F.count("*").alias("present"),
         F.count_if(or_zero("index") == 0).alias("first_rows"),
@@ -218,7 +217,7 @@ def _commitment_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def merge_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each commitment's list of attachments collapsed into one text per attachment key."""
-    by_key = F.explode(json_values.values_by_key("record", ATTACHMENTS))
+    by_key = F.explode(json_values.values_by_key("record", COMMITMENTS.attachments))
     return (
         _commitment_records(spark, input_dir)
         .select("response_id", "position", by_key.alias("attachment_key", "values"))
@@ -238,15 +237,10 @@ def widen_attachments(
     """Write commitment records with one column per attachment key, and describe those columns."""
     output_dir = output_dir or work_folder(spark, "widen_attachments")
     typed = _commitment_records(spark, input_dir).select(
-        "response_id",
-        "position",
-        *declared_fields(COMMITMENTS),
-        further_fields(COMMITMENTS),
-        json_values.merged_by_key("record", ATTACHMENTS).alias("attachments"),
+        "response_id", "position", *declared_fields(COMMITMENTS), *open_fields(COMMITMENTS)
     )
-    with cached(typed):
-        wide = widen(typed, {"attachments": ATTACHMENT_PREFIX, "further": ""})
-        table = write_table(wide, f"{output_dir}/commitments/wide_records")
+    wide = widen_open_fields(typed, read_responses(spark, input_dir, COMMITMENTS), COMMITMENTS)
+    table = write_table(wide, f"{output_dir}/commitments/wide_records")
 
     cells = [
         F.struct(F.lit(ATTACHMENT_PREFIX + key), F.length(exact_column(name)))

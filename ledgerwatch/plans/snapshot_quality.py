@@ -10,7 +10,7 @@ from ledgerwatch.operators.diff import align
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import columns_starting, union_all
 from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, snapshot_index
-from ledgerwatch.schemas import ATTACHMENT_PREFIX, MEASURE_PREFIX
+from ledgerwatch.schemas import ATTACHMENT_PREFIX, ITEM_IDENTIFIERS, MEASURE_PREFIX
 from ledgerwatch.sources.tables import (
     ITEM_KEY,
     LINE_KEY,
@@ -19,9 +19,6 @@ from ledgerwatch.sources.tables import (
     read_table,
 )
 
-# Columns that stay text even when they hold only digits.
-IDENTIFIERS = ("cod_empenho", "dotacao_completa", "cod_processo", "numero_original_contrato")
-
 
 def _is_number(name: str) -> Column:
     return is_plain_number(trimmed(exact_column(name)))
@@ -71,7 +68,7 @@ def normalize_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
     return join_lookup(rows, numeric, SNAPSHOT).select(
         "row_id",
         *SNAPSHOT,
-        *[clean_text(name).alias(name) for name in IDENTIFIERS],
+        *[clean_text(name).alias(name) for name in ITEM_IDENTIFIERS],
         *[or_zero(name).alias(name) for name in columns_starting(rows, MEASURE_PREFIX)],
         *[by_guessed_type(index, name) for index, name in enumerate(undeclared)],
     )

@@ -9,16 +9,17 @@ from ledgerwatch.functions.codes import UNKNOWN_CASE, canonical_code, is_known_c
 from ledgerwatch.functions.text import MISSING_MARKERS, trimmed
 from ledgerwatch.operators.graphs import TASK_EDGES, connected_components, hop_counts
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.shaping import computed_once, order_columns, union_all, widen
+from ledgerwatch.operators.shaping import computed_once, union_all
 from ledgerwatch.operators.snapshots import latest_snapshots
 from ledgerwatch.session import cached, run_together, work_folder
 from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
 from ledgerwatch.sources.responses import (
     answers,
     declared_fields,
-    further_fields,
+    open_fields,
     read_responses,
     records,
+    widen_open_fields,
 )
 from ledgerwatch.sources.sinks import KeyedTable, stage, write_table
 from ledgerwatch.sources.tables import read_table
@@ -84,13 +85,17 @@ def payable_answers(spark: SparkSession, folder: str, year: str) -> DataFrame:
     return answers(responses, PAYABLES)
 
 
-def settlements_of(codes: DataFrame, answered: DataFrame, *more: Column) -> DataFrame:
-    """The settlements of each of the `commitment_codes`, with `more` columns from the record."""
-    typed = records(answered, SETTLEMENTS, "cod_empenho").select(
-        "cod_empenho", "position", *declared_fields(SETTLEMENTS), *more
+def _typed_settlements(answered: DataFrame, keep: list[str], *more: Column) -> DataFrame:
+    return (
+        records(answered, SETTLEMENTS, *keep)
+        .select(*keep, "position", *declared_fields(SETTLEMENTS), *more)
+        .withColumn("cod_liquidacao", canonical_code("cod_liquidacao"))
     )
-    settlements = typed.withColumn("cod_liquidacao", canonical_code("cod_liquidacao"))
-    return order_columns(join_lookup(codes, settlements, ["cod_empenho"]), SETTLEMENT_COLUMNS)
+
+
+def settlements_of(codes: DataFrame, answered: DataFrame) -> DataFrame:
+    """The settlements of each of the `commitment_codes`, from the `settlement_answers`."""
+    return join_lookup(codes, _typed_settlements(answered, ["cod_empenho"]), ["cod_empenho"])
 
 
 def probe_keys(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -117,32 +122,25 @@ def settlements_by_commitment(
     output_dir = output_dir or work_folder(spark, "settlements_by_commitment")
     codes = commitment_codes(read_current_commitments(spark, input_dir))
     answered = settlement_answers(spark, input_dir, year, company).select("cod_empenho", "document")
-    with cached(codes), cached(answered):
-        unanswered = join_lookup(codes, answered, ["cod_empenho"], "left_anti")
-        with cached(settlements_of(codes, answered, further_fields(SETTLEMENTS))) as settlements:
-            wide = widen(settlements, {"further": ""})
-            written, _ = run_together(
-                spark,
-                lambda: write_table(wide, f"{output_dir}/settlements"),
-                lambda: write_table(unanswered, f"{output_dir}/unanswered/{SETTLEMENTS.table}"),
-            )
+    with cached(join_lookup(codes, answered, ["cod_empenho"], "left")) as asked:
+        typed = _typed_settlements(asked, ["cnpj", "cod_empenho"], *open_fields(SETTLEMENTS))
+        wide = widen_open_fields(typed, asked, SETTLEMENTS)
+        unanswered = asked.where(F.col("document").isNull()).drop("document")
+        written, _ = run_together(
+            spark,
+            lambda: write_table(wide, f"{output_dir}/settlements"),
+            lambda: write_table(unanswered, f"{output_dir}/unanswered/{SETTLEMENTS.table}"),
+        )
     return written.select(*SETTLEMENT_COLUMNS)
 
 
-def payables_trace(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    year: str = defaults.FISCAL_YEAR,
-    company: str = defaults.COMPANY,
-) -> DataFrame:
-    """Write the settlements, then gather each creditor's distinct payables from four searches.
+def write_payables(settlements: DataFrame, input_dir: str, output_dir: str, year: str) -> DataFrame:
+    """Replace each creditor's payables, even by none, and return the new ones.
 
     A creditor whose creditor-wide search has no answer is reported and keeps its old payables.
-    Those of every other creditor are replaced, even by none, and returned.
+    The written table also has the records' further fields, as JSON in the column `further`.
     """
-    output_dir = output_dir or work_folder(spark, "payables_trace")
-    settlements = settlements_by_commitment(spark, input_dir, output_dir, year, company)
+    spark = settlements.sparkSession
     stored = read_table(spark, input_dir, "stored_commitments")
     answered = payable_answers(spark, input_dir, year)
 
@@ -156,9 +154,32 @@ def payables_trace(
         traced = creditors.where("is_traced")
         searches = payable_searches(latest_snapshots(stored), settlements, year)
         used = answered.join(searches, [*PAYABLES.request], "left_semi")
-        found = records(used, PAYABLES, "cnpj").select("cnpj", *declared_fields(PAYABLES))
-        payables = join_lookup(found.distinct(), traced, ["cnpj"], "left_semi")
-        return KeyedTable(spark, f"{output_dir}/payables", ["cnpj"]).replace(payables, traced)
+        versions = (
+            records(used, PAYABLES, "cnpj")
+            .select("cnpj", *declared_fields(PAYABLES), *open_fields(PAYABLES))
+            .withColumn("further", F.to_json("further"))
+            .distinct()
+        )
+        table = KeyedTable(spark, f"{output_dir}/payables", ["cnpj"])
+        written = table.replace(join_lookup(versions, traced, ["cnpj"], "left_semi"), traced)
+    return written.drop("further").distinct()
+
+
+def payables_trace(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    year: str = defaults.FISCAL_YEAR,
+    company: str = defaults.COMPANY,
+) -> DataFrame:
+    """Write the settlements, then gather each creditor's distinct payables from four searches.
+
+    The creditor-wide search is cut short by the service, so payables are also searched for by
+    settlement, by commitment and by case.
+    """
+    output_dir = output_dir or work_folder(spark, "payables_trace")
+    settlements = settlements_by_commitment(spark, input_dir, output_dir, year, company)
+    return write_payables(settlements, input_dir, output_dir, year)
 
 
 def _node(kind: str, name: Column, usable: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Loading creditors' spreadsheets, and keeping and exporting their snapshot files."""
+"""Loading creditors' spreadsheets, and restoring and copying their snapshot files."""
 
 from collections.abc import Mapping
 from functools import partial
@@ -7,26 +7,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.codes import budget_key
-from ledgerwatch.functions.dates import local_time_text
-from ledgerwatch.functions.money import budget_balance, exponent_amount, plain_amount, total
+from ledgerwatch.functions.money import number_amount, total
 from ledgerwatch.functions.text import or_empty
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import computed_once, union_all, widen
-from ledgerwatch.operators.snapshots import latest_snapshots
+from ledgerwatch.operators.shaping import computed_once, find_keys, union_all, widen
 from ledgerwatch.plans.outbox import has_address, recipient_details
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, REPORTS
-from ledgerwatch.schemas import BUDGET_AMOUNTS, WATCHLIST_CODES, camel_case
+from ledgerwatch.schemas import WATCHLIST_CODES
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.sinks import KeyedTable, stage, write_table
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.workbooks import (
-    ROWS_PER_SHEET,
     cell_text,
     cells_by_heading,
     newest_files,
     read_sheets,
     read_workbook_folder,
-    write_workbooks,
 )
 
 WATCHLIST_FILE = "dotacoes.xlsx"
@@ -44,7 +40,18 @@ DESTINATIONS = ("primary", "mirror")
 _SHEET_ROW = ("cnpj", "file_id", "sheet_row")
 
 
-def _read_files(spark: SparkSession, input_dir: str, workbook_dir: str | None) -> DataFrame:
+def loaded_watchlist_path(output_dir: str) -> str:
+    """Where the rows of loaded watchlist files lie, with all their codes."""
+    return f"{output_dir}/loaded/watchlist"
+
+
+def restored_path(output_dir: str, dataset: str) -> str:
+    """Where the rows of a dataset's restored files lie, as text under their headings."""
+    return f"{output_dir}/{dataset}/restored"
+
+
+def read_files(spark: SparkSession, input_dir: str, workbook_dir: str | None) -> DataFrame:
+    """The files below `workbook_dir` if that is given, else the table `workbook_files`."""
     if workbook_dir:
         return read_workbook_folder(spark, workbook_dir)
     return read_table(spark, input_dir, "workbook_files")
@@ -88,7 +95,7 @@ def scan_workbooks(
     Unreadable files give no cells and are listed in the quarantine.
     """
     output_dir = output_dir or work_folder(spark, "scan_workbooks")
-    files = _read_files(spark, input_dir, workbook_dir).hint("rebalance")
+    files = read_files(spark, input_dir, workbook_dir).hint("rebalance")
     about = ["file_id", "cnpj", "folder", "file_name"]
     sheets = write_table(read_sheets(files, *about), f"{output_dir}/sheet_rows")
     unreadable = sheets.where(F.col("error").isNotNull()).select(*about, "error")
@@ -125,7 +132,7 @@ def load_watchlist_workbooks(
     rows whose flag is, go to the quarantine.
     """
     output_dir = output_dir or work_folder(spark, "load_watchlist_workbooks")
-    files = _read_files(spark, input_dir, workbook_dir)
+    files = read_files(spark, input_dir, workbook_dir)
     sheets = _input_sheets(files, WATCHLIST_FILE)
     checks = _file_checks(files, sheets, [*WATCHLIST_TEXTS, WATCHLIST_FLAG])
     unusable = write_table(
@@ -142,7 +149,7 @@ def load_watchlist_workbooks(
     lines = rows.where(has_flag).drop("flag_as_written").withColumn("dotacao", budget_key())
     watchlist, _ = run_together(
         spark,
-        lambda: write_table(lines, f"{output_dir}/loaded/watchlist"),
+        lambda: write_table(lines, loaded_watchlist_path(output_dir)),
         lambda: write_table(rows.where(~has_flag), f"{output_dir}/quarantine/watchlist_rows"),
     )
     return watchlist.select(*_SHEET_ROW, "contrato_gestao", "secretaria", "dotacao", WATCHLIST_FLAG)
@@ -153,7 +160,7 @@ def load_recipient_workbooks(
 ) -> DataFrame:
     """Read each creditor's mailing list, and report the creditors that are left with nobody."""
     output_dir = output_dir or work_folder(spark, "load_recipient_workbooks")
-    files = _read_files(spark, input_dir, workbook_dir)
+    files = read_files(spark, input_dir, workbook_dir)
     sheets = _input_sheets(files, RECIPIENTS_FILE)
     details = recipient_details()
     rows = _data_rows(sheets).select(
@@ -182,7 +189,7 @@ def restore_snapshot_files(
     Returns what was restored for each creditor and file.
     """
     output_dir = output_dir or work_folder(spark, "restore_snapshot_files")
-    files = _read_files(spark, input_dir, workbook_dir)
+    files = read_files(spark, input_dir, workbook_dir)
     candidates = files.where(
         F.col("file_name").isin(*SNAPSHOT_FILES) & F.col("folder").isin("primary", "local")
     ).withColumn("is_primary", F.col("folder") == "primary")
@@ -192,9 +199,10 @@ def restore_snapshot_files(
 
     def write_dataset(dataset: str, file_name: str) -> None:
         texts = F.transform_values(cells_by_heading(), lambda _, cell: cell_text(cell))
-        rows = sheets.where(F.col("file_name") == file_name).select(*_SHEET_ROW, texts.alias("further"))
-        wide = widen(rows, {"further": ""}).where(~_is_heading_row())
-        write_table(wide, f"{output_dir}/{dataset}/restored")
+        of_dataset = sheets.where(F.col("file_name") == file_name)
+        rows = of_dataset.select(*_SHEET_ROW, texts.alias("further"))
+        wide = widen(rows.where(~_is_heading_row()), {"further": ""}, find_keys(rows, ["further"]))
+        write_table(wide, restored_path(output_dir, dataset))
 
     unreadable = sheets.where(F.col("error").isNotNull()).select(*about, "error")
     run_together(
@@ -210,9 +218,7 @@ def _restore_summary(files: DataFrame, sheets: DataFrame) -> DataFrame:
         *[F.when(F.col("file_name") == name, heading) for name, heading in SNAPSHOT_FILES.items()]
     )
     cell = F.col("checked")
-    amount = F.when(
-        cell.kind == "number", F.coalesce(plain_amount(cell.value), exponent_amount(cell.value))
-    )
+    amount = F.when(cell.kind == "number", number_amount(cell.value))
     wanted = files.select("cnpj").distinct().withColumn("file_name", F.explode(F.lit([*SNAPSHOT_FILES])))
     is_readable = F.count("error") == 0
     return (
@@ -278,31 +284,3 @@ def replicate_snapshot_files(
         F.length("content").cast("bigint").alias("size_bytes"),
         F.sha2("content", 256).alias("sha256"),
     )
-
-
-def export_workbooks(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    rows_per_sheet: int = ROWS_PER_SHEET,
-) -> DataFrame:
-    """Export each creditor's current budget snapshot as one spreadsheet per contract."""
-    output_dir = output_dir or work_folder(spark, "export_workbooks")
-    rows = latest_snapshots(read_table(spark, input_dir, "stored_budget"))
-    columns = {
-        "contrato_gestao": F.col("label_as_stored"),
-        **{name: F.col(name) for name in ("secretaria", "dotacao", "dotacao_exclusiva")},
-        **{camel_case(name): F.col(name) for name in BUDGET_AMOUNTS},
-        "saldo_dotacao": budget_balance(),
-        "data_hora_extracao": local_time_text("data_hora_extracao"),
-    }
-    return write_workbooks(
-        rows.withColumns(
-            {"label_as_stored": F.col("contrato_gestao"), "contrato_gestao": or_empty("contrato_gestao")}
-        ),
-        ["cnpj", "contrato_gestao"],
-        columns,
-        f"{output_dir}/budget/workbooks",
-        total(budget_balance()).alias("saldo_total"),
-        rows_per_sheet=rows_per_sheet,
-    )

@@ -52,6 +52,9 @@ COMMITMENT_AMOUNTS = (
     "val_pago_restos",
 )
 
+# The columns of a commitment item that stay text even when they hold only digits.
+ITEM_IDENTIFIERS = ("cod_empenho", "dotacao_completa", "cod_processo", "numero_original_contrato")
+
 # The codes that name a watched budget line.
 WATCHLIST_CODES = (
     "orgao",
@@ -111,6 +114,7 @@ _ITEM_VALUES = (
 
 # Tables that are read as streams, or that may not exist yet, need a declared schema.
 TABLE_SCHEMAS = {
+    "extraction_runs": "run_id bigint, started_at timestamp",
     "expense_responses": (
         "response_id bigint, run_id bigint, ano_dotacao string, mes_dotacao string, "
         f"{_typed(REQUEST_CODES, 'string')}, {_REPLY}"

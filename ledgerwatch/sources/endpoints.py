@@ -13,7 +13,6 @@ from ledgerwatch.schemas import BUDGET_AMOUNTS, COMMITMENT_AMOUNTS, REQUEST_CODE
 FieldReader = Callable[[ColumnOrName, str], Column]
 
 PAGE_COUNT = "metaDados.qtdPaginas"
-ATTACHMENTS = "anexos"
 
 
 class Field(NamedTuple):
@@ -27,8 +26,9 @@ class Field(NamedTuple):
 class Endpoint:
     """An endpoint and the table in which its responses land.
 
-    `request` names the columns that identify a request, `parameters` maps columns to the query
-    parameters they are sent as, and `dropped` names record fields that no snapshot keeps as such.
+    `request` names the columns that identify a request, and `parameters` maps columns to the
+    query parameters they are sent as. Of a record's fields, those in `dropped` are never kept, and
+    `attachments` names the list whose keys become columns.
     """
 
     name: str
@@ -38,6 +38,7 @@ class Endpoint:
     parameters: Mapping[str, str]
     fields: Mapping[str, Field]
     dropped: tuple[str, ...] = ()
+    attachments: str | None = None
 
 
 def _camel_cased(*names: str) -> dict[str, str]:
@@ -84,7 +85,7 @@ COMMITMENTS = Endpoint(
         ),
         **_fields(amount_at, *COMMITMENT_AMOUNTS),
     },
-    dropped=(ATTACHMENTS,),
+    attachments="anexos",
 )
 
 SETTLEMENTS = Endpoint(

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions import json_values
 from ledgerwatch.functions.base import ColumnOrName
 from ledgerwatch.functions.money import or_zero
-from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import computed_once
+from ledgerwatch.operators.shaping import computed_once, find_keys, widen
+from ledgerwatch.schemas import ATTACHMENT_PREFIX
 from ledgerwatch.sources.endpoints import COMMITMENTS, PAGE_COUNT, Endpoint
 from ledgerwatch.sources.tables import read_table
 
 OUTCOMES = ("ok", "empty", "invalid", "failed")
 LISTING = ("run_id", "cnpj")
 
+_COLUMN_PREFIXES = {"attachments": ATTACHMENT_PREFIX, "further": ""}
 _PAGES_PER_BLOCK = 10_000
 
 
@@ -32,13 +33,28 @@ def is_answer() -> Column:
     return F.col("outcome").isin("ok", "empty")
 
 
+def with_document(responses: DataFrame) -> DataFrame:
+    """Add `document`: the JSON value that makes up the whole body of a response that did not fail.
+
+    Spark's parser ignores whatever follows the first value. So the body is parsed as the first
+    element of a list, and counts only if the second element is the seal put there, its own hash.
+    The session is also told to let the last of a repeated name count instead of rejecting it.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = computed_once(responses, _parsed=F.when(~has_failed(), F.try_parse_json(sealed)))
+    is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
+    document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant"))
+    return computed_once(parsed, document=document).drop("_parsed")
+
+
 def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Parse each body once, in a table or a stream, and add what it holds.
 
     The new columns are the parsed `document`, the `outcome`, the `reason` for a rejection, the
     number of `records`, and the `announced` number of pages.
     """
-    json_values.allow_repeated_names(responses.sparkSession)
     listed = json_values.value_at("document", endpoint.list_field)
     objects = F.when(F.is_variant_null(listed), 0).otherwise(json_values.count_objects(listed))
     outcome = (
@@ -54,8 +70,7 @@ def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         .when(listed.isNull(), f"{endpoint.list_field} is missing")
         .when(F.col("_objects").isNull(), f"{endpoint.list_field} is not a list")
     )
-    document = F.when(~has_failed(), json_values.parse_document("body"))
-    parsed = computed_once(computed_once(responses, document=document), _objects=objects)
+    parsed = computed_once(with_document(responses), _objects=objects)
     return parsed.withColumns(
         {
             "outcome": outcome,
@@ -127,10 +142,30 @@ def typed_record_list(endpoint: Endpoint, *names: str) -> Column:
     return F.array_compact(F.transform(record_list(endpoint), typed))
 
 
-def further_fields(endpoint: Endpoint) -> Column:
-    """The fields of a `record` that are neither declared nor dropped, as the map `further`."""
+def open_fields(endpoint: Endpoint) -> list[Column]:
+    """What a `record` holds beyond its declared fields, as maps of text.
+
+    `further` has the undeclared fields by dotted name and, where the endpoint has any,
+    `attachments` has the merged attachments by key.
+    """
     known = [*(field.path for field in endpoint.fields.values()), *endpoint.dropped]
-    return json_values.further_fields("record", known).alias("further")
+    if not endpoint.attachments:
+        return [json_values.further_fields("record", known).alias("further")]
+    return [
+        json_values.merged_by_key("record", endpoint.attachments).alias("attachments"),
+        json_values.further_fields("record", [*known, endpoint.attachments]).alias("further"),
+    ]
+
+
+def widen_open_fields(typed: DataFrame, classified: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Turn the `open_fields` of typed records into one column per name.
+
+    The names are looked up right away in the responses that the records came from, which takes
+    one pass over them but none of the joins and shuffles behind `typed`.
+    """
+    maps = records(classified, endpoint).select(*open_fields(endpoint))
+    prefixes = {name: _COLUMN_PREFIXES[name] for name in maps.columns}
+    return widen(typed, prefixes, find_keys(maps, prefixes))
 
 
 def listing_lengths(pages: DataFrame) -> DataFrame:
@@ -139,11 +174,6 @@ def listing_lengths(pages: DataFrame) -> DataFrame:
     return first_pages.where("announced > 0").selectExpr(*LISTING, "announced AS last_page")
 
 
-def with_last_page(pages: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Add each page's `last_page` from `listing_lengths`, 0 where none is announced."""
-    return join_lookup(pages, lengths, LISTING, "left").withColumn("last_page", or_zero("last_page"))
-
-
 def announced_pages(lengths: DataFrame) -> DataFrame:
     """One row per `num_pagina` of `listing_lengths`. Long listings expand in many tasks."""
     last_page, block = F.col("last_page"), F.lit(_PAGES_PER_BLOCK)

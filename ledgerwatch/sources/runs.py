@@ -4,13 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import local_day_of
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.sources import folders
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, read_table_or_empty, table_path
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -35,6 +35,15 @@ def read_runs(spark: SparkSession, folder: str) -> list[Run]:
     return sorted(Run(run_id, _EPOCH + timedelta(microseconds=micros)) for run_id, micros in rows)
 
 
+def start_run(spark: SparkSession, input_dir: str, clock: datetime) -> DataFrame:
+    """Add a run that starts at the clock to the list of runs, ready to be fetched."""
+    runs = read_table_or_empty(spark, input_dir, "extraction_runs")
+    last_id = runs.agg(F.max("run_id")).first()[0] or 0
+    run = spark.createDataFrame([(last_id + 1, clock)], runs.schema)
+    run.write.parquet(table_path(input_dir, "extraction_runs"), mode="append")
+    return run
+
+
 def run_ids(runs: list[Run]) -> Column:
     """The ids of the runs as an array."""
     return F.lit([run.run_id for run in runs]).cast("array<bigint>")

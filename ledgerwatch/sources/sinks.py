@@ -76,7 +76,10 @@ def write_snapshots(rows: DataFrame, path: str) -> None:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of `frame` by writing it to the shared work folder."""
+    """Cut the lineage of `frame` by writing it to the shared work folder.
+
+    Spark then also knows its true size, and can spare a join with it the shuffle if it is small.
+    """
     return write_table(frame, work_folder(frame.sparkSession, "stage"))
 
 

@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
+from ledgerwatch.functions.base import struct_of
+from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.ranking import last_rows, number_rows
-from ledgerwatch.session import cached
+from ledgerwatch.schemas import TOTAL
 from ledgerwatch.sources import folders
 from ledgerwatch.sources.sinks import write_table
 from ledgerwatch.tasks import workbooks
@@ -89,34 +91,35 @@ def write_workbooks(
     group: Sequence[str],
     columns: Mapping[str, Column],
     folder: str,
-    *facts: Column,
+    totals: Mapping[str, Column] | None = None,
     rows_per_sheet: int = ROWS_PER_SHEET,
 ) -> DataFrame:
     """Write one workbook per `group`, with `columns` under their headings, rows by `row_id`.
 
     A group longer than a sheet continues in further files. The files lie in `folder/files`, in
     subfolders named by their first two characters. `folder/index` lists them with their group,
-    `file_name`, `row_count`, the aggregates in `facts` and their `content`; it is returned.
+    `file_name`, `row_count`, the sums of the amounts in `totals` and `content`; it is returned.
     """
     kinds = [_cell_kind(field.dataType) for field in rows.select(*columns.values()).schema]
     uri = folders.task_uri(rows.sparkSession, f"{folder}/files")
     part = F.expr(f"(_line - 1) DIV {rows_per_sheet} + 1")
-    placed = (
+    file = Window.partitionBy("file_name")
+    about = struct_of(
+        **{name: name for name in (*group, "file_name")},
+        row_count=F.count("*").over(file),
+        **{name: or_zero(F.sum(of).over(file)).cast(TOTAL) for name, of in (totals or {}).items()},
+    )
+    cells = F.array(*[column.cast("string") for column in columns.values()])
+    # The window has already brought each file's rows into one task.
+    sheets = (
         number_rows(rows, group, "row_id", "_line")
         .withColumn("file_name", _file_name(group, part))
-        .withColumn("path", F.concat_ws("/", F.left("file_name", F.lit(2)), "file_name"))
+        .withColumn("about", about)
+        .sortWithinPartitions("file_name", "_line")
+        .select("file_name", "about", cells.alias("cells"))
     )
-    cells = F.array(*[column.cast("string") for column in columns.values()])
-    with cached(placed):
-        files = (
-            placed.repartition("path")
-            .sortWithinPartitions("path", "_line")
-            .select("path", cells.alias("cells"))
-            .mapInArrow(
-                partial(workbooks.write_files, uri, [*columns], kinds), "path string, content binary"
-            )
-        )
-        summaries = placed.groupBy("path", *group, "file_name").agg(
-            F.count("*").alias("row_count"), *facts
-        )
-        return write_table(summaries.join(files.hint("merge"), "path").drop("path"), f"{folder}/index")
+    files = sheets.mapInArrow(
+        partial(workbooks.write_files, uri, [*columns], kinds),
+        f"about {dict(sheets.dtypes)['about']}, content binary",
+    )
+    return write_table(files.select("about.*", "content"), f"{folder}/index")

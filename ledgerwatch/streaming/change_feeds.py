@@ -1,18 +1,17 @@
 """Change tables kept right while snapshots stream in, in order or late."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from ledgerwatch.operators.diff import consecutive_pairs
+from ledgerwatch.operators.diff import consecutive_pairs, paired_runs
 from ledgerwatch.operators.shaping import columns_starting
-from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order
+from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, snapshot_summaries
 from ledgerwatch.plans.budget_changes import budget_change_table
-from ledgerwatch.plans.commitment_changes import commitment_change_table, commitment_pairs
-from ledgerwatch.schemas import ATTACHMENT_PREFIX, MEASURE_PREFIX
-from ledgerwatch.session import cached, work_folder
+from ledgerwatch.plans.commitment_changes import commitment_change_table
+from ledgerwatch.schemas import ATTACHMENT_PREFIX, COMMITMENT_AMOUNTS, WATCHED_AMOUNTS
+from ledgerwatch.session import work_folder
 from ledgerwatch.sources import folders
 from ledgerwatch.sources.sinks import KeyedTable, empty_table, read_or_empty, write_table
 from ledgerwatch.sources.tables import with_item_key, with_line_key
@@ -30,23 +29,25 @@ class ChangeFeed:
         self,
         stream: DataFrame,
         folder: str,
-        pairs: Callable[[DataFrame], DataFrame],
         changes: Callable[[DataFrame, DataFrame], DataFrame],
+        optional: Sequence[str] = (),
     ):
         self._spark = stream.sparkSession
         self._folder = folder
-        self._pairs = pairs
+        self._optional = optional
         self._changes = changes
         no_rows = empty_table(self._spark, stream.schema)
         self._row_schema = stream.schema
-        self._arrival_schema = StructType([*self._summary(no_rows).schema]).add("batch_id", "long")
-        schema = changes(no_rows, pairs(no_rows)).schema
+        summaries = snapshot_summaries(no_rows, optional)
+        self._arrival_schema = summaries.selectExpr("*", "0L AS batch_id").schema
+        schema = changes(no_rows, consecutive_pairs(no_rows, optional)).schema
         self.table = KeyedTable(self._spark, f"{folder}/changes", SNAPSHOT, schema)
 
     def keep(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch; storing it again replaces it."""
         rows = write_table(batch, f"{self._folder}/rows/batch_id={batch_id}", "run_id")
-        write_table(self._summary(rows), f"{self._folder}/arrivals/batch_id={batch_id}")
+        summaries = snapshot_summaries(rows, self._optional)
+        write_table(summaries, f"{self._folder}/arrivals/batch_id={batch_id}")
 
     def arrivals(self) -> DataFrame:
         """One row per `batch_id` and snapshot that had rows in it."""
@@ -65,19 +66,12 @@ class ChangeFeed:
             .agg(F.max(F.max("batch_id")).over(own_or_previous).alias("touched_in"))
             .where(is_due)
         )
-        with cached(self._pairs(arrivals).join(due, [*SNAPSHOT], "left_semi")) as pairs:
-            sides = pairs.select(F.explode(F.array("run_id", "previous_run_id"))).dropna()
-            needed = [run_id for (run_id,) in sides.distinct().collect()]
-            if needed:
-                rows = read_or_empty(self._spark, f"{self._folder}/rows", self._row_schema)
-                changes = self._changes(rows.where(F.col("run_id").isin(needed)), pairs)
-                self.table.replace(changes, cleared=pairs)
-
-    @staticmethod
-    def _summary(rows: DataFrame) -> DataFrame:
-        """One row per snapshot, in which a measure is null only if it is null throughout."""
-        measures = columns_starting(rows, MEASURE_PREFIX)
-        return rows.groupBy(*SNAPSHOT).agg(*[F.max(name).alias(name) for name in measures])
+        all_pairs = consecutive_pairs(arrivals, self._optional)
+        pairs = write_table(all_pairs.join(due, [*SNAPSHOT], "left_semi"), f"{self._folder}/due")
+        if needed := paired_runs(pairs):
+            rows = read_or_empty(self._spark, f"{self._folder}/rows", self._row_schema)
+            changes = self._changes(rows.where(F.col("run_id").isin(needed)), pairs)
+            self.table.replace(changes, cleared=pairs)
 
 
 def stream_budget_change_feed(
@@ -93,8 +87,10 @@ def stream_budget_change_feed(
     batch. It is compared when the stream has caught up, unless its writer is `still_writing`.
     """
     folder = f"{output_dir or work_folder(spark, 'stream')}/budget_change_feed"
-    lines = with_line_key(read_stream(spark, input_dir, "stored_budget", files_per_batch))
-    feed = ChangeFeed(lines, folder, consecutive_pairs, budget_change_table)
+    lines = with_line_key(read_stream(spark, input_dir, "stored_budget", files_per_batch)).select(
+        *SNAPSHOT, "row_id", "dotacao", "dotacao_exclusiva", "data_hora_extracao", *WATCHED_AMOUNTS
+    )
+    feed = ChangeFeed(lines, folder, budget_change_table)
     run_id = F.col("run_id")
 
     def compare_complete_runs(batch: DataFrame, batch_id: int) -> None:
@@ -127,7 +123,7 @@ def stream_commitment_change_feed(
     folder = f"{output_dir or work_folder(spark, 'stream')}/commitment_change_feed"
     items = with_item_key(read_stream(spark, input_dir, "stored_commitments", files_per_batch))
     items = items.drop(*columns_starting(items, ATTACHMENT_PREFIX))
-    feed = ChangeFeed(items, folder, commitment_pairs, commitment_change_table)
+    feed = ChangeFeed(items, folder, commitment_change_table, COMMITMENT_AMOUNTS)
 
     def compare_touched(batch: DataFrame, batch_id: int) -> None:
         feed.keep(batch, batch_id)

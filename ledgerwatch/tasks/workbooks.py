@@ -77,21 +77,31 @@ def _save(file_system: pyarrow.fs.FileSystem, path: str, content: bytes) -> None
 
 
 def write_files(
-    folder_uri: str, headings: Sequence[str], kinds: Sequence[str], batches: Iterable[pa.RecordBatch]
+    folder_uri: str,
+    headings: Sequence[str],
+    kinds: Sequence[str],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Save one workbook per `path` of rows sorted by it, and return its `path` and `content`."""
+    """Save one workbook per run of rows with the same `file_name`, one sheet row per `cells`.
+
+    Gives one row per file: the struct `about` of its first row, and its `content`.
+    """
     file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
     rows = (
-        row for batch in batches for row in zip(batch["path"].to_pylist(), batch["cells"].to_pylist())
+        row
+        for batch in batches
+        for row in zip(batch["file_name"].to_pylist(), batch["about"], batch["cells"].to_pylist())
     )
-    schema = pa.schema({"path": pa.string(), "content": pa.binary()})
-    saved, size = [], 0
-    for path, sheet in itertools.groupby(rows, key=lambda row: row[0]):
-        content = xlsx.write_sheet(headings, kinds, (cells for _, cells in sheet))
-        _save(file_system, f"{folder}/{path}", content)
-        saved.append({"path": path, "content": content})
+    abouts, contents, size = [], [], 0
+    for name, sheet in itertools.groupby(rows, key=lambda row: row[0]):
+        _, about, first = next(sheet)
+        content = xlsx.write_sheet(headings, kinds, itertools.chain([first], (r[2] for r in sheet)))
+        _save(file_system, f"{folder}/{name[:2]}/{name}", content)
+        abouts.append(about)
+        contents.append(content)
         size += len(content)
         if size >= _BYTES_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(saved, schema)
-            saved, size = [], 0
-    yield pa.RecordBatch.from_pylist(saved, schema)
+            yield pa.record_batch({"about": abouts, "content": contents})
+            abouts, contents, size = [], [], 0
+    if contents:
+        yield pa.record_batch({"about": abouts, "content": contents})

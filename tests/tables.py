@@ -28,7 +28,6 @@ _REPORT = (
 )
 SCHEMAS = {
     **TABLE_SCHEMAS,
-    "extraction_runs": "run_id bigint, started_at timestamp",
     "watchlist": "row_id bigint, cnpj string, contrato_gestao string, secretaria string, "
     + "".join(f"{code} string, " for code in WATCHLIST_CODES)
     + "dotacao_exclusiva int",

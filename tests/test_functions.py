@@ -130,19 +130,6 @@ def test_rounding_is_half_even_from_all_written_digits(spark, numbers):
     assert evaluate(spark, money.plain_amount, numbers) == fitting
 
 
-def _from_json(spark, function, expected: dict) -> dict:
-    json_values.allow_repeated_names(spark)
-    found = evaluate(spark, lambda c: function(json_values.parse_document(c)), [*expected])
-    return dict(zip(expected, found))
-
-
-def test_only_a_whole_json_text_is_a_document(spark):
-    # Damaged on purpose.
-    damaged = [None, "", "{} x", "{}{}", "{},1", "{},1]", "{}]", "{'a':1}", '{"a":NaN}', "[1,]", "[1"]
-    expected = {' {"a":1,"a":2}\n': '{"a":2}', "null": "null", **dict.fromkeys(damaged)}
-    assert _from_json(spark, F.to_json, expected) == expected
-
-
 def test_amounts_are_numbers_or_plain_decimal_text(spark):
     readable = {
         "2.665": "2.66",
@@ -158,4 +145,5 @@ def test_amounts_are_numbers_or_plain_decimal_text(spark):
         **{f'{{"v":{written}}}': Decimal(value) for written, value in readable.items()},
         **{f'{{"v":{written}}}': None for written in unreadable},
     }
-    assert _from_json(spark, lambda record: json_values.amount_at(record, "v"), expected) == expected
+    found = evaluate(spark, lambda c: json_values.amount_at(F.parse_json(c), "v"), [*expected])
+    assert dict(zip(expected, found)) == expected

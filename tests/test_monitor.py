@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgerwatch.plans import monitor, outbox
+from ledgerwatch.plans import cycle, monitor, outbox
 from ledgerwatch.plans.extracts import budget_snapshot
 from tests.helpers import Stopped, dicts, rows, stop
 from tests.tables import add_rows, add_tables, body, run
@@ -53,12 +53,12 @@ def cycled(spark, tmp_path_factory) -> str:
     for owner, step in ((monitor, "format_report"), (outbox, "render_sections")):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(owner, step, stop)
-            monitor.daily_cycle(spark, folder, output, copies)
-    monitor.daily_cycle(spark, folder, output, copies)
+            cycle.daily_cycle(spark, folder, output, copies)
+    cycle.daily_cycle(spark, folder, output, copies)
     monitor.monitor_run(spark, folder, output, copies)
 
     written = sorted(Path(output).rglob("*"))
-    monitor.daily_cycle(spark, folder, output, copies)
+    cycle.daily_cycle(spark, folder, output, copies)
     monitor.monitor_run(spark, folder, output, copies)
     assert sorted(Path(output).rglob("*")) == written
     return output
@@ -153,6 +153,13 @@ def test_late_answers_replace_a_snapshot_but_never_by_an_empty_one(spark, input_
     assert rows(snapshot, "cnpj", "val_disponivel") == [("A", 3), ("B", 2)]
 
 
+def test_partial_extracts_can_be_held_back(spark, input_dir):
+    register = monitor.monitor_run(spark, _three_runs(input_dir), destinations=[], complete_only=True)
+    assert rows(register.where("published"), "dataset", "run_id", "change_rows") == [
+        ("commitments", 2, 1)
+    ]
+
+
 def test_the_monitor_stops_without_a_watchlist(spark, input_dir, output_dir):
     for name in ("extraction_runs", "expense_responses", "commitment_pages"):
         add_rows(input_dir, name, [])

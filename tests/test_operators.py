@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.graphs import connected_components, hop_counts
 from ledgerwatch.operators.ranking import number_rows
 from ledgerwatch.operators.regression import fit_linear, fit_logistic
-from ledgerwatch.operators.shaping import order_columns, widen, widened_keys
+from ledgerwatch.operators.shaping import find_keys, order_columns, widen, widened_keys
 from ledgerwatch.sources.sinks import write_table
 from tests.helpers import dicts, rows
 
@@ -39,7 +39,7 @@ def test_preferred_columns_come_first(spark):
 def test_widening_keeps_keys_that_differ_only_in_case(spark, output_dir):
     maps = [(1, {"ID": "x", "a. `b`": "y"}), (2, {"A. `B`": "z"}), (3, None)]
     frame = spark.createDataFrame(maps, "id int, more map<string, string>")
-    write_table(widen(frame, {"more": ""}), output_dir)
+    write_table(widen(frame, {"more": ""}, find_keys(frame, ["more"])), output_dir)
     table = spark.read.parquet(output_dir)
     assert widened_keys(table, "more") == {"A. `B`": "A. `B`", "ID__2": "ID", "a. `b`__2": "a. `b`"}
     assert rows(table) == [(1, None, "x", "y"), (2, "z", None, None), (3, None, None, None)]
@@ -47,7 +47,8 @@ def test_widening_keeps_keys_that_differ_only_in_case(spark, output_dir):
 
 def test_keys_beyond_the_column_limit_stay_in_their_map(spark):
     maps = [({"common": "1", "rare": "2"},), ({"common": "3"},)]
-    wide = widen(spark.createDataFrame(maps, "more map<string, string>"), {"more": "x_"}, 1)
+    frame = spark.createDataFrame(maps, "more map<string, string>")
+    wide = widen(frame, {"more": "x_"}, find_keys(frame, ["more"], limit=1))
     assert rows(wide, "x_common", "more") == [("1", [("rare", "2")]), ("3", [])]
 
 

@@ -5,12 +5,22 @@ import json
 import pytest
 
 from ledgerwatch.plans import responses
+from ledgerwatch.sources.responses import with_document
 from tests.helpers import dicts, rows
 from tests.tables import add_tables, body, read_rows
 
 KINDS = {str: "text", bool: "boolean", int: "number", float: "number", list: "list"}
 
 
+def test_only_a_whole_json_text_is_a_document(spark):
+    # Damaged on purpose.
+    damaged = [None, "", "{} x", "{}{}", "{},1", "{},1]", "{}]", "{'a':1}", '{"a":NaN}', "[1,]", "[1"]
+    expected = {' {"a":1,"a":2}\n': '{"a":2}', "null": "null", **dict.fromkeys(damaged)}
+    landed = spark.createDataFrame([(200, text) for text in expected], "http_status int, body string")
+    found = dicts(with_document(landed).selectExpr("body", "to_json(document) AS document"))
+    assert {row["body"]: row["document"] for row in found} == expected
+
+
 def _leaves(value, path=()):
     if not isinstance(value, dict):
         return {".".join(path): value}

@@ -2,21 +2,20 @@
 
 import io
 import zipfile
-from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
-from pathlib import Path
-from zoneinfo import ZoneInfo
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from ledgerwatch.plans import workbooks
-from ledgerwatch.schemas import BUDGET_AMOUNTS, WATCHLIST_CODES, camel_case
+from ledgerwatch.plans.monitor import budget_monitor
+from ledgerwatch.plans.onboarding import onboard_creditors
+from ledgerwatch.schemas import WATCHLIST_CODES
+from ledgerwatch.sources.runs import start_run
 from ledgerwatch.sources.sinks import KeyedTable
-from ledgerwatch.tasks import xlsx
-from tests.helpers import dicts, rows, run_sql
-from tests.tables import MORNING, add_tables
+from tests.helpers import rows
+from tests.tables import MORNING, add_rows, add_tables, body, read_rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -184,42 +183,30 @@ def test_a_failing_destination_does_not_stop_the_other(spark, input_dir, tmp_pat
     assert rows(mirror.read(), "content") == [(b"bytes",)]
 
 
-def _balance(row: dict) -> Decimal | None:
-    amounts = row["val_disponivel"], row["val_reservado_liquido"]
-    return None if None in amounts else amounts[0] - amounts[1]
-
-
-def _exported_cells(row: dict) -> list:
-    flag = {True: "true", False: "false", None: None}[row["dotacao_exclusiva"]]
-    stamp = row["data_hora_extracao"].astimezone(ZoneInfo("America/Sao_Paulo"))
-    cells = [
-        *[("text", row[name]) for name in ("contrato_gestao", "secretaria", "dotacao")],
-        ("boolean", flag),
-        *[("number", amount) for amount in (*map(row.get, BUDGET_AMOUNTS), _balance(row))],
-        ("text", f"{stamp:%d/%m/%Y %H:%M:%S}"),
-    ]
-    return [(i, kind, str(v)) for i, (kind, v) in enumerate(cells, 1) if v not in (None, "")]
-
-
-@pytest.mark.parametrize("rows_per_sheet", [2, 1000])
-def test_exported_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, rows_per_sheet):
-    latest = "FROM stored_budget QUALIFY run_id = max(run_id) OVER (PARTITION BY cnpj) ORDER BY row_id"
-    groups = defaultdict(list)
-    for row in run_sql(awkward_dir, latest):
-        groups[row["cnpj"], row["contrato_gestao"] or ""].append(row)
-    expected = [
-        (*group, len(part), sum(_balance(row) or 0 for row in part), [*map(_exported_cells, part)])
-        for group, lines in groups.items()
-        for part in (lines[i : i + rows_per_sheet] for i in range(0, len(lines), rows_per_sheet))
+def test_onboarded_creditors_are_compared_with_their_last_spreadsheet(spark, input_dir, output_dir):
+    headings = ["dotacao_exclusiva", "secretaria", "contrato_gestao", *WATCHLIST_CODES]
+    watchlist = _sheet(headings, *[[1, "S", label, *[1] * 15] for label in ("old", "new")])
+    budget = _sheet(["dotacao", "valDisponivel"], ["1.1.1.1.1.1.1.01.1.001.0001", 1e2])
+    add_tables(
+        input_dir,
+        workbook_files=[
+            _file("A", "inputs", "dotacoes.xlsx", watchlist),
+            _file("A", "inputs", "emails.xlsx", _sheet(["email"], ["a@x.test"])),
+            _file("A", "local", "execucao.xlsx", budget),
+            _file("B", "local", "empenhos.xlsx", _sheet(["codEmpenho"], [7.0])),
+        ],
+    )
+    assert rows(onboard_creditors(spark, input_dir, output_dir)) == [
+        ("recipients", "A", 1),
+        ("stored_budget", "A", 1),
+        ("stored_commitments", "B", 1),
+        ("watchlist", "A", 2),
     ]
+    tables = f"{output_dir}/tables"
+    assert [row["cod_empenho"] for row in read_rows(tables, "stored_commitments")] == ["7"]
 
-    output = tmp_path / "saída 100%"
-    files = dicts(workbooks.export_workbooks(spark, awkward_dir, str(output), rows_per_sheet))
-    found = []
-    for file in files:
-        headings, *lines = xlsx.read_first_sheet(file["content"]).values()
-        assert [text for _, _, text in headings[4:20]] == [*map(camel_case, BUDGET_AMOUNTS)]
-        found.append((*map(file.get, ("cnpj", "contrato_gestao", "row_count", "saldo_total")), lines))
-    assert sorted(found) == sorted(expected)
-    on_disk = sorted((path.name, path.read_bytes()) for path in Path(output).rglob("*.xlsx"))
-    assert on_disk == sorted((file["file_name"], file["content"]) for file in files)
+    start_run(spark, tables, MORNING)
+    add_rows(tables, "expense_responses", [{"body": body("lstDespesas", {"valDisponivel": 90})}])
+    assert rows(budget_monitor(spark, tables), "sigla_orgao", "valor_anterior") == [
+        ("new", "R$ 100,00")
+    ]
