@@ -102,7 +102,9 @@ def _open_one_level(walk: Column) -> Column:
     def members(node: Column) -> Column:
         return F.transform(
             _members(node.value),
-            lambda member: struct_of(path=F.concat(node.path, F.array(member.key)), value=member.value),
+            lambda member: struct_of(
+                path=F.concat(node.path, F.array(member.key)), value=member.value
+            ),
         )
 
     return struct_of(
@@ -124,7 +126,9 @@ def _leaf_paths(members: Column) -> Column:
     Expressions cannot recurse. Three nested loops of ten steps reach the thousand levels that the
     JSON parser allows, yet cost a shallow record only thirty checks.
     """
-    ahead = F.transform(members, lambda member: struct_of(path=F.array(member.key), value=member.value))
+    ahead = F.transform(
+        members, lambda member: struct_of(path=F.array(member.key), value=member.value)
+    )
     open_all = _up_to_ten_times(_up_to_ten_times(_up_to_ten_times(_open_one_level)))
     return open_all(struct_of(leaves=F.array().cast(_NODES), ahead=ahead)).leaves
 
@@ -135,7 +139,9 @@ def _written_places(path: Column, source: Column) -> Column:
     def descend(at: Column, name: Column) -> Column:
         return struct_of(
             text=F.from_json(at.text, "map<string, string>")[name],
-            places=F.concat(at.places, F.array(F.array_position(F.json_object_keys(at.text), name))),
+            places=F.concat(
+                at.places, F.array(F.array_position(F.json_object_keys(at.text), name))
+            ),
         )
 
     start = struct_of(text=source, places=F.array().cast("array<bigint>"))
@@ -152,7 +158,9 @@ def _with_dotted_keys(nodes: Column, source: Column | None) -> Column:
         return struct_of(places=_written_places(node.path, source), path=node.path)
 
     def counts(node: Column) -> Column:
-        return ~F.exists(nodes, lambda other: (key(other) == key(node)) & (order(other) > order(node)))
+        return ~F.exists(
+            nodes, lambda other: (key(other) == key(node)) & (order(other) > order(node))
+        )
 
     all_differ = F.size(F.array_distinct(F.transform(nodes, key))) == F.size(nodes)
     counting = F.when(all_differ, nodes).otherwise(F.filter(nodes, counts))

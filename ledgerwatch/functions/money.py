@@ -43,8 +43,8 @@ def is_plain_number(text: ColumnOrName) -> Column:
 def plain_amount(text: ColumnOrName) -> Column:
     """A plain number as an amount, rounded from all its written digits; anything else is null.
 
-    A cast rounds half up, which differs from half-even only in a tie after an even cent, so that
-    tie is cut off first.
+    A cast uses half-up rounding, which differs from half-even only in a tie after an even cent,
+    so that tie is cut off first.
     """
     return F.regexp_extract(text, _WITHOUT_EVEN_TIE, 0).try_cast(MONEY)
 

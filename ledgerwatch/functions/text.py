@@ -15,7 +15,14 @@ WHITE_SPACE = (
 MISSING_MARKERS = ("nan", "None", "<NA>")
 
 # The ampersand comes first, so that the other entities are not escaped again.
-HTML_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;", "\r": "&#13;"}
+HTML_ENTITIES = {
+    "&": "&amp;",
+    "<": "&lt;",
+    ">": "&gt;",
+    '"': "&quot;",
+    "'": "&#x27;",
+    "\r": "&#13;",
+}
 
 
 def or_empty(text: ColumnOrName) -> Column:

@@ -52,7 +52,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     first_end = F.least(priority("source"), priority("target"))
     return (
-        edges.select("graph", first_end.alias("first"), F.explode(F.array("source", "target")).alias("node"))
+        edges.select(
+            "graph", first_end.alias("first"), F.explode(F.array("source", "target")).alias("node")
+        )
         .groupBy("graph", "node")
         .agg(F.min("first")["node"].alias("leader"))
     )
@@ -87,7 +89,9 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     roots = stage(solved(small))
     for small, leaders in reversed(passes):
-        rooted = join_lookup(leaders, roots.toDF("graph", "leader", "root"), ["graph", "leader"], "left")
+        rooted = join_lookup(
+            leaders, roots.toDF("graph", "leader", "root"), ["graph", "leader"], "left"
+        )
         merged = rooted.select("graph", "node", F.coalesce("root", "leader").alias("root"))
         roots = stage(solved(small).union(merged))
     return roots
@@ -103,7 +107,9 @@ def hop_counts(starts: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES
     reached = stage(starts.select("graph", "node").distinct())
     for hop in itertools.count(1):
         found.append(reached.withColumn("hops", F.lit(hop)))
-        onward = join_lookup(edges, reached.toDF("graph", "target"), ["graph", "target"], "left_anti")
+        onward = join_lookup(
+            edges, reached.toDF("graph", "target"), ["graph", "target"], "left_anti"
+        )
         sources = reached.selectExpr("graph", "node AS source", "true AS is_reached")
         remaining = join_lookup(onward, sources, ["graph", "source"], "left").select(
             "graph", F.when(F.col("is_reached").isNull(), F.col("source")).alias("source"), "target"

@@ -58,6 +58,7 @@ def fit_logistic(
     for _ in range(_NEWTON_STEPS):
         chance = 1 / (1 + np.exp(-values @ weights))
         slope = values.T @ (positives - counts * chance) - penalty * weights
-        curve = (values.T * counts * chance * (1 - chance)) @ values + penalty * np.eye(len(weights))
+        variances = counts * chance * (1 - chance)
+        curve = (values.T * variances) @ values + penalty * np.eye(len(weights))
         weights += np.linalg.solve(curve, slope)
     return 1 / (1 + F.exp(-_weighted(features, weights)))

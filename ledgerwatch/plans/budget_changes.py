@@ -47,7 +47,9 @@ HISTORY_COLUMNS = (
 
 def _causes() -> Column:
     moved = [
-        F.when(differs(name), F.concat(F.lit(f"{word} ("), format_brl(F.abs(delta(name))), F.lit(")")))
+        F.when(
+            differs(name), F.concat(F.lit(f"{word} ("), format_brl(F.abs(delta(name))), F.lit(")"))
+        )
         for name, word in CAUSES.items()
     ]
     return F.when(differs(*CAUSES), F.concat_ws("; ", *moved)).otherwise(NO_CAUSE_DETAIL)

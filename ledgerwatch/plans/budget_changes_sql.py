@@ -46,7 +46,8 @@ NET_BUDGET_CHANGE_SQL = statement(
     LEFT JOIN budget_lines o ON {SAME_LINE} AND o.run_id = baseline_run_id
     WHERE n.next_run_id IS NULL AND n.dotacao_exclusiva AND (o.cnpj IS NULL OR {WATCHED_MOVED})""",
     baselines=f"""
-    SELECT cnpj, max(run_id) AS baseline_run_id FROM stored_budget JOIN extraction_runs USING (run_id)
+    SELECT cnpj, max(run_id) AS baseline_run_id
+    FROM stored_budget JOIN extraction_runs USING (run_id)
     WHERE {local("started_at")}::DATE <= '2025-03-17' GROUP BY cnpj""",
 )
 

@@ -82,7 +82,9 @@ def _queue_digests(
     order = F.struct("tipo_mudanca", "dotacao", "cod_empenho", "campo_alterado")
     parts = F.ceil(F.col("row_count") / outbox.ROWS_PER_PART)
     shown = join_lookup(
-        rows.withColumnRenamed("run_id", "report_run_id"), fresh, ["cnpj", "report", "report_run_id"]
+        rows.withColumnRenamed("run_id", "report_run_id"),
+        fresh,
+        ["cnpj", "report", "report_run_id"],
     ).withColumn("part", F.pmod(F.xxhash64(order), parts) + 1)
     contents = outbox.join_sections(outbox.render_sections(shown, SNAPSHOT, order), SNAPSHOT)
 

@@ -73,13 +73,17 @@ def clean_recipients(spark: SparkSession, input_dir: str) -> DataFrame:
     return outbox.usable_recipients(read_table(spark, input_dir, "recipients"))
 
 
-def report_status(spark: SparkSession, input_dir: str, today: date = defaults.DIGEST_DAY) -> DataFrame:
+def report_status(
+    spark: SparkSession, input_dir: str, today: date = defaults.DIGEST_DAY
+) -> DataFrame:
     """Class every waiting report as fresh, stale or undated, and pick its snapshot to attach."""
     attachment = F.when(_is_fresh(), per_report(lambda report: F.lit(report.snapshot_file)))
     return _statuses(_read_waiting(spark, input_dir), today).withColumn("attachment", attachment)
 
 
-def digest_gate(spark: SparkSession, input_dir: str, today: date = defaults.DIGEST_DAY) -> DataFrame:
+def digest_gate(
+    spark: SparkSession, input_dir: str, today: date = defaults.DIGEST_DAY
+) -> DataFrame:
     """Whether a digest goes out to each creditor today, and if not, why."""
     name = per_report(lambda report: F.lit(report.display_name))
     dated = F.coalesce(F.concat(F.lit(" com data "), "report_date"), F.lit(" sem data válida"))
@@ -111,7 +115,9 @@ def digest_gate(spark: SparkSession, input_dir: str, today: date = defaults.DIGE
     )
 
 
-def digest_view(spark: SparkSession, input_dir: str, today: date = defaults.DIGEST_DAY) -> DataFrame:
+def digest_view(
+    spark: SparkSession, input_dir: str, today: date = defaults.DIGEST_DAY
+) -> DataFrame:
     """Today's reports reduced to the columns a reader sees, with money in one format."""
     rows = _read_waiting(spark, input_dir)
     view = _view(rows, _statuses(rows, today).where(_is_fresh()))
@@ -124,7 +130,10 @@ def digest_sections(
     today: date = defaults.DIGEST_DAY,
     rows_per_part: int = outbox.ROWS_PER_PART,
 ) -> DataFrame:
-    """Each fresh report as a titled HTML table. One too long for a cell continues in further rows."""
+    """Each fresh report as a titled HTML table.
+
+    A report with more than `rows_per_part` rows continues in further tables, one row each.
+    """
     rows = _read_waiting(spark, input_dir)
     section_no = F.row_number().over(Window.partitionBy("cnpj").orderBy("report"))
     fresh = _statuses(rows, today).where(_is_fresh()).withColumn("section_no", section_no)

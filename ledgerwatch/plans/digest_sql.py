@@ -6,7 +6,8 @@ _MONEY_CELLS = ("valor_anterior", "valor_atualizado")
 
 _VIEWS = {
     "waiting": """FROM (
-    SELECT 'budget' AS report, * REPLACE (coalesce(detalhes, '') AS detalhes) FROM budget_report_rows
+    SELECT 'budget' AS report, * REPLACE (coalesce(detalhes, '') AS detalhes)
+    FROM budget_report_rows
     UNION ALL BY NAME
     SELECT 'commitments' AS report, * REPLACE (coalesce(processo, '') AS processo)
     FROM commitment_report_rows)""",
@@ -46,7 +47,8 @@ REPORT_STATUS_SQL = statement(
 
 DIGEST_GATE_SQL = statement(
     """
-    SELECT cnpj, coalesce(addresses, 0) AS valid_recipients, coalesce(fresh, 0)::INT AS fresh_reports,
+    SELECT cnpj, coalesce(addresses, 0) AS valid_recipients,
+        coalesce(fresh, 0)::INT AS fresh_reports,
         CASE WHEN valid_recipients = 0 THEN 'no_recipients'
             WHEN fresh_reports = 0 THEN 'nothing_fresh' ELSE 'send' END AS decision,
         coalesce(complaints, '') AS ignored

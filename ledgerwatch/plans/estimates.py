@@ -14,7 +14,12 @@ from ledgerwatch.operators.shaping import computed_once
 from ledgerwatch.plans.commitment_changes import commitment_changes, commitment_pairs
 from ledgerwatch.schemas import DELTA, WATCHED_AMOUNTS
 from ledgerwatch.sources.sinks import stage
-from ledgerwatch.sources.tables import LINE_KEY, read_budget_lines, read_commitment_items, read_table
+from ledgerwatch.sources.tables import (
+    LINE_KEY,
+    read_budget_lines,
+    read_commitment_items,
+    read_table,
+)
 
 # 2^14 hashes per set give a standard error of 0.8%.
 THETA_LOG_SIZE = 14
@@ -46,8 +51,11 @@ def approx_request_volume(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     so_far = Window.orderBy("run_id")
-    running = {f"{name}_so_far": F.theta_union_agg(name, THETA_LOG_SIZE).over(so_far) for name in keys}
-    return per_run.withColumns(running).withColumns({name: _size(name) for name in (*keys, *running)})
+    running = {
+        f"{name}_so_far": F.theta_union_agg(name, THETA_LOG_SIZE).over(so_far) for name in keys
+    }
+    sizes = {name: _size(name) for name in (*keys, *running)}
+    return per_run.withColumns(running).withColumns(sizes)
 
 
 def approx_snapshot_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -88,6 +96,7 @@ def approx_change_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     items = read_commitment_items(spark, input_dir)
     size = F.abs(F.col("new_amount") - F.col("old_amount"))
+    sketch = F.kll_sketch_agg_bigint((size * 100).cast("bigint"), QUANTILE_SKETCH_SIZE)
 
     def quantile(share: float) -> Column:
         cents = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
@@ -100,7 +109,7 @@ def approx_change_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("changes"),
             F.max(size).alias("largest"),
-            F.kll_sketch_agg_bigint((size * 100).cast("bigint"), QUANTILE_SKETCH_SIZE).alias("sketch"),
+            sketch.alias("sketch"),
         )
         .withColumns({name: quantile(share) for name, share in QUANTILES.items()})
         .drop("sketch")

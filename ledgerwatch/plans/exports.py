@@ -72,7 +72,7 @@ def _per_creditor(
 def export_commitment_workbooks(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export each creditor's current commitment snapshot, labelled by contract, as a spreadsheet."""
+    """Export each creditor's current commitments, labelled by contract, as a spreadsheet."""
     output_dir = output_dir or work_folder(spark, "export_commitment_workbooks")
     rows = tracing.read_current_commitments(spark, input_dir)
     fields = [*ITEM_IDENTIFIERS, *columns_starting(rows, MEASURE_PREFIX)]
@@ -124,7 +124,7 @@ def export_trace_workbooks(
     year: str = defaults.FISCAL_YEAR,
     company: str = defaults.COMPANY,
 ) -> DataFrame:
-    """Trace each creditor's commitments, and export its settlements and payables as spreadsheets."""
+    """Trace commitments, and export each creditor's settlements and payables as spreadsheets."""
     output_dir = output_dir or work_folder(spark, "export_trace_workbooks")
     settlements = tracing.settlements_by_commitment(spark, input_dir, output_dir, year, company)
     payables = tracing.write_payables(settlements, input_dir, output_dir, year)

@@ -14,7 +14,12 @@ from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.labels import label_codes
 from ledgerwatch.operators.shaping import order_columns, union_all, without_keys
 from ledgerwatch.plans.watchlist import quarantine_unflagged, watched_lines
-from ledgerwatch.schemas import ATTACHMENT_PREFIX, REQUEST_CODES, SNAPSHOT_SCHEMAS, USUAL_ATTACHMENTS
+from ledgerwatch.schemas import (
+    ATTACHMENT_PREFIX,
+    REQUEST_CODES,
+    SNAPSHOT_SCHEMAS,
+    USUAL_ATTACHMENTS,
+)
 from ledgerwatch.session import cached, run_together, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, Endpoint
 from ledgerwatch.sources.responses import (

@@ -32,7 +32,9 @@ def _settlement_requests(codes: DataFrame, year: str, company: str) -> DataFrame
     )
 
 
-def fetch_commitment_pages(creditors: DataFrame, run: Run, service: Service, folder: str) -> DataFrame:
+def fetch_commitment_pages(
+    creditors: DataFrame, run: Run, service: Service, folder: str
+) -> DataFrame:
     """Land each creditor's first page, then the others it announces; return the run's pages."""
     spark = creditors.sparkSession
     year, month = fiscal_period(run.started_at)
@@ -43,7 +45,8 @@ def fetch_commitment_pages(creditors: DataFrame, run: Run, service: Service, fol
 
     first = {"run_id": F.lit(run.run_id), "num_pagina": F.lit(1), **period}
     land(creditors.withColumns(first), COMMITMENTS, service, folder)
-    land(announced_pages(listing_lengths(landed())).withColumns(period), COMMITMENTS, service, folder)
+    others = announced_pages(listing_lengths(landed()))
+    land(others.withColumns(period), COMMITMENTS, service, folder)
     return landed()
 
 
@@ -95,7 +98,10 @@ def rest_fetch_live(
     source = "recorded" if service.recordings else "live"
     responses = union_all(
         read_responses(spark, output_dir, endpoint).select(
-            F.lit(source).alias("source"), F.lit(endpoint.name).alias("endpoint"), "outcome", "records"
+            F.lit(source).alias("source"),
+            F.lit(endpoint.name).alias("endpoint"),
+            "outcome",
+            "records",
         )
         for endpoint in ENDPOINTS
     )

@@ -173,7 +173,9 @@ def unusual_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     changes = stage(_all_changes(spark, input_dir))
     past = changes.where(~F.col("is_latest"))
-    latest = changes.where("is_latest").withColumns({"mean": F.log1p("size"), "variance": F.lit(1.0)})
+    latest = (
+        changes.where("is_latest").withColumns({"mean": F.log1p("size"), "variance": F.lit(1.0)})
+    )
     kind = ["dataset", "campo_alterado", "added"]
     for level in (kind, [*kind, "cnpj"], [*kind, "cnpj", "dotacao", "cod_empenho"]):
         latest = _narrow_norm(latest, past, level)

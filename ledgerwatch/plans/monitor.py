@@ -118,7 +118,7 @@ class Monitor:
         )
 
     def snapshots(self) -> DataFrame:
-        """The summary of every snapshot, with `is_published`; a published one hides a stored twin."""
+        """Every snapshot's summary, with `is_published`; a published one hides a stored twin."""
         stored = snapshot_summaries(self._stored_rows(), self.dataset.optional)
         published = read_or_empty(self.spark, self._path("summaries"), stored.schema)
         return (

@@ -77,7 +77,9 @@ def onboard_creditors(
         "watchlist": in_sheet_order(watchlist).select(
             "row_id", "cnpj", *workbooks.WATCHLIST_TEXTS, F.col("dotacao_exclusiva").cast("int")
         ),
-        "recipients": in_sheet_order(recipients).select("row_id", "cnpj", "email", "nome", "genero"),
+        "recipients": in_sheet_order(recipients).select(
+            "row_id", "cnpj", "email", "nome", "genero"
+        ),
     }
     for dataset, table in STORED_TABLES.items():
         restored = spark.read.parquet(workbooks.restored_path(output_dir, dataset))

@@ -38,9 +38,7 @@ def _identified(responses: DataFrame, keep: list[str], *fields: str) -> DataFram
     return typed.where(F.col("id_compromisso").isNotNull())
 
 
-def _settlements(
-    commitments: DataFrame, input_dir: str, year: str, company: str
-) -> DataFrame:
+def _settlements(commitments: DataFrame, input_dir: str, year: str, company: str) -> DataFrame:
     answered = settlement_answers(commitments.sparkSession, input_dir, year, company)
     return settlements_of(commitment_codes(commitments), answered)
 
@@ -53,7 +51,9 @@ def payable_search_coverage(
 ) -> DataFrame:
     """Which of the four searches find each payable, and so what the creditor-wide one misses."""
     commitments = read_current_commitments(spark, input_dir)
-    searches = payable_searches(commitments, _settlements(commitments, input_dir, year, company), year)
+    searches = payable_searches(
+        commitments, _settlements(commitments, input_dir, year, company), year
+    )
     used = payable_answers(spark, input_dir, year).join(searches, [*PAYABLES.request])
     routes = ("creditor", *ROUTE_FILTERS)
     return (
@@ -91,7 +91,10 @@ def commitment_reconciliation(
     )
     commitments = (
         items.groupBy("cnpj", canonical_code("cod_empenho").alias("cod_empenho"))
-        .agg(total("val_empenhado_liquido").alias("committed"), total("val_liquidado").alias("settled"))
+        .agg(
+            total("val_empenhado_liquido").alias("committed"),
+            total("val_liquidado").alias("settled"),
+        )
         .where(F.col("cod_empenho") != "")
     )
     by_commitment = payable_answers(spark, input_dir, year).where(
@@ -99,7 +102,10 @@ def commitment_reconciliation(
     )
     payables = _answer_totals(by_commitment, PAYABLES, "val_compromisso", "cnpj", "numero_empenho")
     settlements = _answer_totals(
-        settlement_answers(spark, input_dir, year, company), SETTLEMENTS, "val_liquidacao", "cod_empenho"
+        settlement_answers(spark, input_dir, year, company),
+        SETTLEMENTS,
+        "val_liquidacao",
+        "cod_empenho",
     )
     status = (
         F.when(F.col("settlement_total").isNull(), "unanswered")
@@ -161,7 +167,9 @@ def open_payables_by_due_date(
 ) -> DataFrame:
     """What each creditor is still owed, overdue or not, every payable in its newest version."""
     responses = read_responses(spark, input_dir, PAYABLES).where(F.col("ano_empenho") == year)
-    versions = _identified(responses, ["response_id"], "situacao", "dat_vencimento", "val_compromisso")
+    versions = _identified(
+        responses, ["response_id"], "situacao", "dat_vencimento", "val_compromisso"
+    )
     due = F.col("dat_vencimento")
     bucket = F.when(due.isNull(), "undated").when(due < today, "overdue").otherwise("upcoming")
     return (

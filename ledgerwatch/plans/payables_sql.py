@@ -16,7 +16,8 @@ COMMITMENT_RECONCILIATION_SQL = statement(
     SELECT cnpj, code AS cod_empenho, committed, settled, settlement_total, payable_total,
         CASE WHEN settlement_total IS NULL THEN 'unanswered'
             WHEN settlement_total = settled THEN 'matched' ELSE 'different' END AS status
-    FROM by_code LEFT JOIN settlement_totals USING (code) LEFT JOIN payable_totals USING (cnpj, code)
+    FROM by_code LEFT JOIN settlement_totals USING (code)
+    LEFT JOIN payable_totals USING (cnpj, code)
     WHERE code <> ''""",
     by_code=f"""
     SELECT cnpj, {canonical("cod_empenho")} AS code,

@@ -64,7 +64,8 @@ def archive_snapshots(
 
     def load(dataset: str) -> DataFrame:
         rows = read_table(spark, input_dir, STORED_TABLES[dataset])
-        return archive(rows, f"{output_dir}/{dataset}/archive").withColumn("dataset", F.lit(dataset))
+        entries = archive(rows, f"{output_dir}/{dataset}/archive")
+        return entries.withColumn("dataset", F.lit(dataset))
 
     register = union_all(run_together(spark, *[partial(load, name) for name in STORED_TABLES]))
     runs = in_run_order("dataset")
@@ -120,7 +121,9 @@ def publish_latest(table: KeyedTable, rows: DataFrame) -> None:
     table.replace(order_columns(winning, rows.columns))
 
 
-def publish_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_snapshot(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep one current budget table, replacing a creditor's rows only when its extract has any."""
     output_dir = output_dir or work_folder(spark, "publish_snapshot")
     rows = read_table(spark, input_dir, "stored_budget").where(in_runs(read_runs(spark, input_dir)))
@@ -131,7 +134,9 @@ def publish_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
-def publish_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_changes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep each creditor's standing budget report, replaced only by a run that found changes.
 
     Returns one row per creditor that tells which run wrote its report and whether it is left over.

@@ -17,6 +17,7 @@ from ledgerwatch.sources.responses import (
     LISTING,
     announced_pages,
     declared_fields,
+    has_failed,
     is_answer,
     listing_lengths,
     open_fields,
@@ -29,7 +30,9 @@ from ledgerwatch.sources.responses import (
 from ledgerwatch.sources.sinks import write_table
 
 
-def valid_responses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def valid_responses(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate every landed response, and split the usable ones from the rejects.
 
     Each endpoint is written once, in two partitions: `verdict=usable` and `verdict=quarantined`.
@@ -44,7 +47,11 @@ def valid_responses(spark: SparkSession, input_dir: str, output_dir: str | None
             .withColumn("verdict", F.when(is_answer(), "usable").otherwise("quarantined"))
         )
         return write_table(checked, f"{output_dir}/checked/{endpoint.table}", "verdict").select(
-            F.lit(endpoint.name).alias("endpoint"), "response_id", "http_status", "outcome", "records"
+            F.lit(endpoint.name).alias("endpoint"),
+            "response_id",
+            "http_status",
+            "outcome",
+            "records",
         )
 
     return union_all(run_together(spark, *[partial(split, endpoint) for endpoint in ENDPOINTS]))
@@ -82,7 +89,9 @@ def run_counts(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     return write_table(metrics, f"{output_dir}/metrics/responses")
 
 
-def refetch_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def refetch_requests(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The requests that were asked but never answered.
 
     They are written per endpoint with all their parameters, in the form that `rest.land` sends.
@@ -90,9 +99,7 @@ def refetch_requests(spark: SparkSession, input_dir: str, output_dir: str | None
     output_dir = output_dir or work_folder(spark, "refetch_requests")
     summary = {
         "response_id": F.max("response_id"),
-        "outcome": F.when(F.max_by(F.col("outcome") == "failed", "response_id"), "failed").otherwise(
-            "invalid"
-        ),
+        "outcome": F.when(F.max_by(has_failed(), "response_id"), "failed").otherwise("invalid"),
         "http_status": F.max_by("http_status", "response_id"),
         "attempts": F.count_distinct("response_id"),
         "first_asked_at": F.min("fetched_at"),

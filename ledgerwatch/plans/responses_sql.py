@@ -49,7 +49,8 @@ RESPONSE_FIELD_INVENTORY_SQL = statement(
         count(*) FILTER (json_type(value) = 'ARRAY') AS lists,
         count(*) - texts - numbers - booleans - lists AS nulls, all_records - count(*) AS absent,
         min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
-    FROM nodes JOIN (SELECT endpoint, count(*) AS all_records FROM roots GROUP BY ALL) USING (endpoint)
+    FROM nodes
+    JOIN (SELECT endpoint, count(*) AS all_records FROM roots GROUP BY ALL) USING (endpoint)
     WHERE json_type(value) IS DISTINCT FROM 'OBJECT' GROUP BY endpoint, field, all_records""",
     roots="FROM ("
     + all_endpoints("SELECT '{endpoint}' AS endpoint, fetched_at, record FROM {kind}_records")

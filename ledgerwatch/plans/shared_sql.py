@@ -226,7 +226,7 @@ ENDPOINTS = {
 
 
 def all_endpoints(template: str) -> str:
-    """The union of a query for every endpoint, filling in `{endpoint}`, `{kind}` and `{request}`."""
+    """A query united over all endpoints, filling in `{endpoint}`, `{kind}` and `{request}`."""
     return " UNION ALL BY NAME ".join(
         template.format(endpoint=name, kind=kind, request=request)
         for name, (kind, _, _, request) in ENDPOINTS.items()
@@ -287,14 +287,16 @@ _VIEWS = {
     },
     "landed_runs": f"""
     SELECT run_id, {local("started_at")}::DATE AS local_day FROM extraction_runs
-    WHERE run_id IN (SELECT run_id FROM expense_responses UNION SELECT run_id FROM commitment_pages)""",
+    WHERE run_id IN (SELECT run_id FROM expense_responses
+                     UNION SELECT run_id FROM commitment_pages)""",
     "listings": """
     SELECT run_id, cnpj, max(announced) FILTER (is_answer AND num_pagina = 1) AS last_page,
         max(fetched_at) AS last_fetched_at
     FROM page_replies GROUP BY ALL""",
     "merged_attachments": """
     SELECT response_id, position, entry.key AS attachment_key,
-        string_agg(entry.value ->> '$', ' | ' ORDER BY place) AS merged, count(*)::INT AS value_count
+        string_agg(entry.value ->> '$', ' | ' ORDER BY place) AS merged,
+        count(*)::INT AS value_count
     FROM (
         SELECT *, unnest(map_entries(try_cast(attachment AS MAP(VARCHAR, JSON)))) AS entry
         FROM (

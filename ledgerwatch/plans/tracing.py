@@ -39,7 +39,9 @@ def _row_keys(commitments: DataFrame) -> DataFrame:
     """The `route` and `search_key` that each row gives, with the key's `spelling` in the row."""
     keys = F.array(
         struct_of(
-            route=F.lit("commitment"), search_key=canonical_code("cod_empenho"), spelling="cod_empenho"
+            route=F.lit("commitment"),
+            search_key=canonical_code("cod_empenho"),
+            spelling="cod_empenho",
         ),
         struct_of(
             route=F.lit("process"), search_key=unmask_case("cod_processo"), spelling="cod_processo"

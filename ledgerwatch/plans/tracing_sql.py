@@ -45,7 +45,8 @@ PAYABLES_CLOSURE_SQL = statement(
     QUALIFY hops = min(hops) OVER (PARTITION BY cnpj, id_compromisso)""",
     first_searches="""
     SELECT cnpj, code, '' AS case_digits FROM current_commitments WHERE code IS NOT NULL
-    UNION SELECT cnpj, '', case_digits FROM current_commitments WHERE trim(case_digits, '0') <> ''""",
+    UNION
+    SELECT cnpj, '', case_digits FROM current_commitments WHERE trim(case_digits, '0') <> ''""",
     leads=f"""
     FROM (
         SELECT cnpj, numero_empenho, nr_processo,

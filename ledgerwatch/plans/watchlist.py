@@ -68,7 +68,9 @@ def validate_watchlist(
     watchlist = read_table(spark, input_dir, "watchlist")
     quarantine_unflagged(watchlist, output_dir or work_folder(spark, "validate_watchlist"))
     deciding = (
-        watched_lines(watchlist).groupBy("cnpj", "dotacao").agg(F.max("row_id").alias("last_row_id"))
+        watched_lines(watchlist)
+        .groupBy("cnpj", "dotacao")
+        .agg(F.max("row_id").alias("last_row_id"))
     )
     problems = {
         "missing_flag": F.col("dotacao_exclusiva").isNull(),
@@ -98,7 +100,8 @@ def shared_request_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     lines = last_rows(lines, ["cnpj", "dotacao"], "row_id")
     own = lines.groupBy("cnpj", *REQUEST_CODES).agg(F.count("*").alias("own_lines"))
     others = own.groupBy(*REQUEST_CODES).agg((F.count("*") - 1).alias("other_creditors"))
-    shared = join_lookup(own, others, [*REQUEST_CODES]).where("own_lines > 1 OR other_creditors > 0")
+    sharers = join_lookup(own, others, [*REQUEST_CODES])
+    shared = sharers.where("own_lines > 1 OR other_creditors > 0")
     return join_lookup(lines, shared, ["cnpj", *REQUEST_CODES]).selectExpr(
         "cnpj",
         "dotacao",
@@ -139,7 +142,9 @@ def label_by_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """The contract label of every stored budget key: by agency and project, else by agency."""
     keys = union_all(
         [
-            read_budget_lines(spark, input_dir).selectExpr("'budget' AS dataset", "cnpj", "dotacao"),
+            read_budget_lines(spark, input_dir).selectExpr(
+                "'budget' AS dataset", "cnpj", "dotacao"
+            ),
             read_commitment_items(spark, input_dir).selectExpr(
                 "'commitments' AS dataset", "cnpj", "dotacao_completa AS dotacao"
             ),

@@ -16,7 +16,8 @@ VALIDATE_WATCHLIST_SQL = statement(
         if(dotacao_exclusiva IS NULL, ['missing_flag'], []),
         if({each("coalesce({name}, '') = ''", WATCHLIST_CODES, " OR ")}, ['missing_code'], []),
         if({each("regexp_matches({name}, '[^0-9]')", WATCHLIST_CODES, " OR ")}, ['bad_code'], []),
-        if(length(fonte) > 2 OR length(destinacao) > 3 OR length(vinculacao) > 4, ['long_code'], []),
+        if(length(fonte) > 2 OR length(destinacao) > 3 OR length(vinculacao) > 4,
+            ['long_code'], []),
         if({trim("contrato_gestao")} <> '', [], ['missing_label']),
         if(EXISTS (FROM watched_lines l
                    WHERE l.cnpj = w.cnpj AND l.dotacao = w.dotacao AND l.row_id > w.row_id),

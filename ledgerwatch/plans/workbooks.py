@@ -78,7 +78,10 @@ def _file_checks(files: DataFrame, sheets: DataFrame, required: list[str]) -> Da
     problem = (
         F.when(F.col("file_id").isNull(), "file is missing")
         .when(F.col("error").isNotNull(), F.concat(F.lit("file is unreadable: "), "error"))
-        .when(F.size(lacking) > 0, F.concat(F.lit("columns are missing: "), F.array_join(lacking, ", ")))
+        .when(
+            F.size(lacking) > 0,
+            F.concat(F.lit("columns are missing: "), F.array_join(lacking, ", ")),
+        )
     )
     creditors = files.select("cnpj").distinct()
     return creditors.join(sheets.where(_is_heading_row()), "cnpj", "left").select(
@@ -87,7 +90,10 @@ def _file_checks(files: DataFrame, sheets: DataFrame, required: list[str]) -> Da
 
 
 def scan_workbooks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Any number of spreadsheets with unknown columns as one table of typed cells.
 
@@ -124,7 +130,10 @@ def _flag(cell: Column) -> Column:
 
 
 def load_watchlist_workbooks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Turn each creditor's watchlist spreadsheet into validated, keyed watchlist rows.
 
@@ -156,7 +165,10 @@ def load_watchlist_workbooks(
 
 
 def load_recipient_workbooks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Read each creditor's mailing list, and report the creditors that are left with nobody."""
     output_dir = output_dir or work_folder(spark, "load_recipient_workbooks")
@@ -180,7 +192,10 @@ def load_recipient_workbooks(
 
 
 def restore_snapshot_files(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, workbook_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
     """Restore each creditor's snapshots from its primary folder, else its local one, else as empty.
 
@@ -219,7 +234,9 @@ def _restore_summary(files: DataFrame, sheets: DataFrame) -> DataFrame:
     )
     cell = F.col("checked")
     amount = F.when(cell.kind == "number", number_amount(cell.value))
-    wanted = files.select("cnpj").distinct().withColumn("file_name", F.explode(F.lit([*SNAPSHOT_FILES])))
+    wanted = (
+        files.select("cnpj").distinct().withColumn("file_name", F.explode(F.lit([*SNAPSHOT_FILES])))
+    )
     is_readable = F.count("error") == 0
     return (
         union_all([computed_once(sheets, checked=cells_by_heading()[heading]), wanted])
@@ -270,7 +287,9 @@ def replicate_snapshot_files(
         )
         merged = standing.select(*name, file.alias("old")).join(local, name, "full")
         written = table.replace(
-            merged.select(*name, action.alias("action"), F.inline(F.array(F.coalesce("new", "old"))))
+            merged.select(
+                *name, action.alias("action"), F.inline(F.array(F.coalesce("new", "old")))
+            )
         )
         return written.withColumn("folder", F.lit(folder))
 

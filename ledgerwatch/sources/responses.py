@@ -183,7 +183,8 @@ def announced_pages(lengths: DataFrame) -> DataFrame:
         lengths.withColumn("_block_start", F.explode(F.sequence(F.lit(1), last_page, block)))
         .repartition(tasks, *LISTING, start)
         .withColumn(
-            "num_pagina", F.explode(F.sequence(start, start + F.least(block - 1, last_page - start)))
+            "num_pagina",
+            F.explode(F.sequence(start, start + F.least(block - 1, last_page - start))),
         )
         .drop("_block_start")
     )

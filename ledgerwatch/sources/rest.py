@@ -68,12 +68,15 @@ def _url(service: Service, endpoint: Endpoint) -> Column:
         F.concat(F.lit(f"{parameter}="), F.url_encode(F.col(name).cast("string")))
         for name, parameter in endpoint.parameters.items()
     ]
-    return F.concat(F.lit(f"{service.base_url.rstrip('/')}/{endpoint.name}?"), F.concat_ws("&", *query))
+    address = f"{service.base_url.rstrip('/')}/{endpoint.name}?"
+    return F.concat(F.lit(address), F.concat_ws("&", *query))
 
 
 def _with_recorded(requests: DataFrame, endpoint: Endpoint, folder: str | None) -> DataFrame:
     if folder is None:
-        return requests.selectExpr("*", "int(NULL) AS recorded_status", "string(NULL) AS recorded_body")
+        return requests.selectExpr(
+            "*", "int(NULL) AS recorded_status", "string(NULL) AS recorded_body"
+        )
     responses = read_table(requests.sparkSession, folder, endpoint.table)
     replies = last_rows(responses, endpoint.request, "response_id").selectExpr(
         *endpoint.request, "http_status AS recorded_status", "body AS recorded_body"
@@ -94,7 +97,9 @@ def _send(requests: DataFrame, endpoint: Endpoint, service: Service) -> DataFram
         return calls.make_calls(transport, token, timeout, batches)
 
     asked = ", ".join(f"{name} {data_type}" for name, data_type in requests.dtypes)
-    return prepared.mapInArrow(make_calls, f"{asked}, fetched_at timestamp, http_status int, body string")
+    return prepared.mapInArrow(
+        make_calls, f"{asked}, fetched_at timestamp, http_status int, body string"
+    )
 
 
 def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
@@ -135,4 +140,6 @@ def land(
         replies = _send(wave, endpoint, service).withColumn(
             "response_id", F.monotonically_increasing_id() + last_id + 1
         )
-        replies.select(*landed.columns).write.parquet(table_path(folder, endpoint.table), mode="append")
+        replies.select(*landed.columns).write.parquet(
+            table_path(folder, endpoint.table), mode="append"
+        )

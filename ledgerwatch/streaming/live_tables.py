@@ -58,7 +58,9 @@ def stream_settlement_ingest(
     rejection = F.struct("fetched_at", "http_status", "body", "outcome", "reason")
     latest = (
         _responses(spark, input_dir, SETTLEMENTS, files_per_batch)
-        .groupBy(*SETTLEMENTS.request, F.when(~is_answer(), F.col("response_id")).alias("reject_id"))
+        .groupBy(
+            *SETTLEMENTS.request, F.when(~is_answer(), F.col("response_id")).alias("reject_id")
+        )
         .agg(
             F.max("response_id").alias("response_id"),
             F.max_by(listed, "response_id").alias("listed"),
@@ -153,7 +155,9 @@ def _listing_progress(pages: DataFrame) -> DataFrame:
         .agg(
             F.count(F.when(is_wanted, F.col("records"))).alias("answered"),
             or_zero(F.sum(F.when(is_wanted, F.col("records")))).alias("records"),
-            F.min(F.when(is_wanted & F.col("records").isNull(), page)).cast("int").alias("first_gap"),
+            F.min(F.when(is_wanted & F.col("records").isNull(), page))
+            .cast("int")
+            .alias("first_gap"),
             F.max("fetched_at").alias("last_fetched_at"),
         )
         .selectExpr(
@@ -224,7 +228,9 @@ def stream_fetch_health(
     blocks = (
         union_all(map(outcomes, ENDPOINTS))
         .groupBy(
-            "endpoint", F.window("fetched_at", "5 minutes"), F.shiftright("response_id", 6).alias("block")
+            "endpoint",
+            F.window("fetched_at", "5 minutes"),
+            F.shiftright("response_id", 6).alias("block"),
         )
         .agg(
             *[

@@ -135,7 +135,9 @@ def _cell_xml(address: str, kind: str, value: str) -> str:
         return f'<c r="{address}"><v>{value}</v></c>'
     if kind == "boolean":
         return f'<c r="{address}" t="b"><v>{int(value == "true")}</v></c>'
-    text = escape(_NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", value), {"\r": "&#13;"})
+    text = escape(
+        _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", value), {"\r": "&#13;"}
+    )
     return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 

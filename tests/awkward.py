@@ -30,14 +30,27 @@ RUN_STARTS = {
 STORED_RUNS = [-1, 2, 3, 5, 7, 8, 9]
 LANDED_RUNS = [7, 8, 9, 11, 2**40]
 
-AMOUNTS = [None, 0, 0, 1, 1, 1, 1, "1234.50", "-0.01", "9999999999999999.99", "-9999999999999999.99"]
-JSON_AMOUNTS = [None, 1, 1, 1, 2.665, 2.675, -0.005, "12.5", "1e3", "1,5", "", True, [1], 1e22, 1e-7]
+LARGEST = "9999999999999999.99"
+AMOUNTS = [None, 0, 0, 1, 1, 1, 1, "1234.50", "-0.01", LARGEST, f"-{LARGEST}"]
+NO_AMOUNTS = ["1e3", "1,5", "", True, [1], 1e22]
+JSON_AMOUNTS = [None, 1, 1, 1, 2.665, 2.675, -0.005, "12.5", *NO_AMOUNTS, 1e-7]
 LABELS = [None, "", " ", "CG 1", "cg 1", "CG 1 ", "<b>Gestão & Cia</b>"]
 LINE_KEYS = [None, "", "7", "07.1.1.1.1.20", "\xa007.1.1.1.1.20\t", "30.1.1.1.1.0020.x", "....."]
 WATCHED_KEY = "7.1.1.1.1.20.1.01.1.001.0001"
-CODES = [None, "", " ", "7", "7.0", "007", " 7.0 ", "7.0.0", ".0", ".5", "-5.0", "A1", "nan", "12", "13"]
+SEVENS = ["7", "7.0", "007", " 7.0 ", "7.0.0"]
+CODES = [None, "", " ", *SEVENS, ".0", ".5", "-5.0", "A1", "nan", "12", "13"]
 JSON_CODES = [None, "", 7, "7.0", " 007", "A1", 12, 13, 14, 15]
-CASES = [None, "", "nan", " nan ", "0000.0000/0000000-0", "1111.2222/0000000-1", " 1-2 ", "3", "./-"]
+CASES = [
+    None,
+    "",
+    "nan",
+    " nan ",
+    "0000.0000/0000000-0",
+    "1111.2222/0000000-1",
+    " 1-2 ",
+    "3",
+    "./-",
+]
 CASE_DIGITS = ["0" * 16, "1111222200000001", "3", "4", "5", "nan"]
 ATTACHED = [None, "", " ", "nan", " nan ", "<NA>", "text", "1,5", "2 | 3", "."]
 ATTACHED_NUMBERS = ["2.665", " +007.675 ", "-0.004", ".5", "99.995"]
@@ -46,8 +59,9 @@ MONEY_TEXTS = [
     *("-0,004", "1,2,3", "junk", "99.999.999.999.999.999,00", "9.999.999.999.999.999,995"),
 ]
 STAMPS = [
-    *(None, " ", "05/03/2025 08:00:00", "\t5/3/2025", "2025-03-05 23:00", "05/03/2025", "5/03/2025 x"),
-    *("2025-3-5", "2025-03-05T08:00", "03/05/2025", "30/02/2025 10:00", "ontem à noite"),
+    *(None, " ", "05/03/2025 08:00:00", "\t5/3/2025", "2025-03-05 23:00", "05/03/2025"),
+    *("5/03/2025 x", "2025-3-5", "2025-03-05T08:00", "03/05/2025"),
+    *("30/02/2025 10:00", "ontem à noite"),
 ]
 BROKEN_BODIES = [None, "", "null", "[]", "{}", "<html>", '{"LIST": [{"a"', '{"LIST": [{}]} x']
 ODD_LISTS = [None, [], [1, None, []], "text", {"a": 1}]
@@ -91,7 +105,9 @@ class _Builder:
             broken = self.pick(BROKEN_BODIES)
             return broken and broken.replace("LIST", list_field)
         listed = [self.pick([self.record(fields)] * 5 + [7]) for _ in range(self.pick([1, 2, 4]))]
-        pages = self.pick([{}, {"qtdPaginas": -1}, *({"qtdPaginas": n} for n in (1, 2, 2, 3, 3, 5))])
+        pages = self.pick(
+            [{}, {"qtdPaginas": -1}, *({"qtdPaginas": n} for n in (1, 2, 2, 3, 3, 5))]
+        )
         return json.dumps(
             {"metaDados": pages, list_field: self.pick(ODD_LISTS) if luck < 0.2 else listed}
         )
@@ -156,11 +172,14 @@ def _response_tables(build: _Builder) -> dict[str, list[dict]]:
         *build.requests(50, cnpj=[*CREDITORS, "stranger"], nr_processo=CASE_DIGITS),
         *build.requests(12, cnpj=CREDITORS, numero_empenho=["7"], nr_processo=CASE_DIGITS),
     ]
-    plain_codes = "Unidade Funcao SubFuncao Programa Categoria Grupo Modalidade Elemento FonteRecurso"
+    fixed = "Unidade Funcao SubFuncao Programa Categoria Grupo Modalidade Elemento FonteRecurso"
     return {
         "expense_responses": build.responses(
             build.requests(
-                70, run_id=LANDED_RUNS, cod_orgao=["7", "07", "", "30"], cod_projeto_atividade=["20", ""]
+                70,
+                run_id=LANDED_RUNS,
+                cod_orgao=["7", "07", "", "30"],
+                cod_projeto_atividade=["20", ""],
             ),
             "lstDespesas",
             origem=nested,
@@ -168,7 +187,9 @@ def _response_tables(build: _Builder) -> dict[str, list[dict]]:
             **{camel_case(name): [1] * 20 + JSON_AMOUNTS for name in BUDGET_AMOUNTS},
         ),
         "commitment_pages": build.responses(
-            build.requests(130, run_id=LANDED_RUNS, cnpj=CREDITORS, num_pagina=[0, 1, 1, 1, 2, 2, 3, 4]),
+            build.requests(
+                130, run_id=LANDED_RUNS, cnpj=CREDITORS, num_pagina=[0, 1, 1, 1, 2, 2, 3, 4]
+            ),
             "lstEmpenhos",
             codEmpenho=JSON_CODES,
             codProcesso=[None, 12, "1111.2222/0000000-1", 11112222000000011, "1-1112222000000011"],
@@ -177,12 +198,15 @@ def _response_tables(build: _Builder) -> dict[str, list[dict]]:
             codProjetoAtividade=[20, 20, 20, "0020", None],
             historico=nested,
             anexos=attachments,
-            **{f"cod{name}": ["1"] for name in plain_codes.split()},
+            **{f"cod{name}": ["1"] for name in fixed.split()},
             **{camel_case(name): JSON_AMOUNTS for name in COMMITMENT_AMOUNTS},
         ),
         "settlement_responses": build.responses(
             build.requests(
-                30, cod_empenho=["7", "0", "12", "A1", "007", ""], ano_empenho=years, cod_empresa=["01", "01", "1"]
+                30,
+                cod_empenho=["7", "0", "12", "A1", "007", ""],
+                ano_empenho=years,
+                cod_empresa=["01", "01", "1"],
             ),
             "lstLiquidacoes",
             codLiquidacao=JSON_CODES,

@@ -8,7 +8,6 @@ from ledgerwatch.session import build_session
 from tests.awkward import write_awkward_tables
 
 
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

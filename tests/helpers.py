@@ -35,7 +35,9 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def bag(found: list[dict]) -> Counter:
     """Rows as a multiset."""
-    return Counter(tuple((name, _comparable(value)) for name, value in row.items()) for row in found)
+    return Counter(
+        tuple((name, _comparable(value)) for name, value in row.items()) for row in found
+    )
 
 
 def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:

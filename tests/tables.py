@@ -85,7 +85,9 @@ def add_rows(folder, name: str, rows: list[dict]) -> None:
         column: pa.array([_typed(row.get(column), kind) for row in filled], _TYPES[kind])
         for column, kind in columns.items()
     }
-    pq.write_table(pa.table(arrays), os.path.join(path, f"{first_id:09d}-{uuid.uuid4().hex}.parquet"))
+    pq.write_table(
+        pa.table(arrays), os.path.join(path, f"{first_id:09d}-{uuid.uuid4().hex}.parquet")
+    )
 
 
 def add_tables(folder, **tables: list[dict]) -> str:

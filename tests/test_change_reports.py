@@ -33,7 +33,8 @@ def test_budget_report_tells_what_changed_and_why(spark, input_dir, output_dir):
         ],
     )
     report = budget_change_report(spark, input_dir, output_dir)
-    assert rows(report, "dotacao", "sigla_orgao", "tipo_mudanca", "valor_anterior", "valor_atualizado") == [
+    shown = ["dotacao", "sigla_orgao", "tipo_mudanca", "valor_anterior", "valor_atualizado"]
+    assert rows(report, *shown) == [
         ("07.b.c.d.e.0020", "By project", "MODIFICADA", "R$ 100,00", "R$ -1.234,50"),
         ("7.frozen", "By agency", "MODIFICADA", "R$ 100,00", "R$ 100,00"),
         ("new", "", "ADICIONADA", "R$ 0,00", "R$ 0,00"),
@@ -54,7 +55,9 @@ def test_a_creditor_without_changes_keeps_its_report(spark, input_dir, output_di
     first = [_line(1, "x", cnpj="quiet"), _line(1, "x", cnpj="busy"), _line(1, "y", cnpj="busy")]
     add_tables(input_dir, stored_budget=first)
     budget_change_report(spark, input_dir, output_dir)
-    add_rows(input_dir, "stored_budget", [_line(2, "x", cnpj="quiet"), _line(2, "x", 7, cnpj="busy")])
+    add_rows(
+        input_dir, "stored_budget", [_line(2, "x", cnpj="quiet"), _line(2, "x", 7, cnpj="busy")]
+    )
 
     assert rows(budget_change_report(spark, input_dir, output_dir), "cnpj") == [("busy",)]
     standing = standing_reports(spark, output_dir, BUDGET_REPORT).read()

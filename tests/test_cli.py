@@ -10,7 +10,9 @@ from tests.tables import add_tables
 
 def test_a_job_takes_its_parameters_as_options(spark, input_dir, output_dir):
     add_tables(input_dir, budget_report_rows=[{"data_hora_extracao": "7/1/2030"}])
-    main(["report_status", "--input-dir", input_dir, "--today", "2030-01-07", "--result", output_dir])
+    main(
+        ["report_status", "--input-dir", input_dir, "--today", "2030-01-07", "--result", output_dir]
+    )
     assert rows(spark.read.parquet(output_dir), "status") == [("fresh",)]
 
 

@@ -83,7 +83,9 @@ def test_every_valid_recipient_gets_one_message_even_after_a_rerun(spark, awkwar
     for message in messages:
         person, reports = people[message["row_id"]], expected[message["cnpj"]]
         assert [*_parsed_tables(message["body"]).items()] == [*reports.items()]
-        assert ElementTree.fromstring(message["body"]).findtext("body/p") == person["greeting"] + ","
+        assert (
+            ElementTree.fromstring(message["body"]).findtext("body/p") == person["greeting"] + ","
+        )
         assert (message["email"], message["greeting"]) == (person["email"], person["greeting"])
         assert message["subject"].endswith("05/03/2025") and message["report_date"] == "05/03/2025"
         assert message["attachments"] == [files[report] for report in reports]

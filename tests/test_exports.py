@@ -35,7 +35,8 @@ def _exported_cells(row: dict) -> list:
 
 @pytest.mark.parametrize("rows_per_sheet", [2, 1000])
 def test_exported_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, rows_per_sheet):
-    latest = "FROM stored_budget QUALIFY run_id = max(run_id) OVER (PARTITION BY cnpj) ORDER BY row_id"
+    latest = """
+        FROM stored_budget QUALIFY run_id = max(run_id) OVER (PARTITION BY cnpj) ORDER BY row_id"""
     groups = defaultdict(list)
     for row in run_sql(awkward_dir, latest):
         groups[row["cnpj"], row["contrato_gestao"] or ""].append(row)
@@ -51,7 +52,9 @@ def test_exported_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, ro
     for file in files:
         headings, *lines = xlsx.read_first_sheet(file["content"]).values()
         assert [text for _, _, text in headings[4:20]] == [*map(camel_case, BUDGET_AMOUNTS)]
-        found.append((*map(file.get, ("cnpj", "contrato_gestao", "row_count", "saldo_total")), lines))
+        found.append(
+            (*map(file.get, ("cnpj", "contrato_gestao", "row_count", "saldo_total")), lines)
+        )
     assert sorted(found) == sorted(expected)
     on_disk = sorted((path.name, path.read_bytes()) for path in Path(output).rglob("*.xlsx"))
     assert on_disk == sorted((file["file_name"], file["content"]) for file in files)

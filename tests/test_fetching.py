@@ -58,7 +58,8 @@ def test_each_request_is_sent_once_with_token_and_timeout(spark, call_log, outpu
         rest.land(_requests(spark, "a&b ç", "a&b ç"), SETTLEMENTS, service, output_dir)
 
     (call,) = _calls(call_log)
-    assert call["url"] == f"{ADDRESS}liquidacoes?codEmpenho=a%26b+%C3%A7&anoEmpenho=2025&codEmpresa=01"
+    query = "codEmpenho=a%26b+%C3%A7&anoEmpenho=2025&codEmpresa=01"
+    assert call["url"] == f"{ADDRESS}liquidacoes?{query}"
     assert (call["headers"]["Authorization"], call["timeout"]) == (f"Bearer {TOKEN}", 60)
     landed = read_table(spark, output_dir, SETTLEMENTS.table)
     assert rows(landed, "cod_empenho", "http_status", "body") == [("a&b ç", 503, "busy")]

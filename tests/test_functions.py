@@ -17,7 +17,10 @@ LONG_CODE = "1234567890" * 5
 
 CASES = {
     "trimmed": (text.trimmed, {"\xa0\t a b\N{IDEOGRAPHIC SPACE}\n": "a b", " ": "", None: None}),
-    "clean_text": (text.clean_text, {"nan": "", " nan ": "nan", "<NA>": "", None: "", "NaN": "NaN"}),
+    "clean_text": (
+        text.clean_text,
+        {"nan": "", " nan ": "nan", "<NA>": "", None: "", "NaN": "NaN"},
+    ),
     "zero_pad": (lambda c: text.zero_pad(c, 4), {"42": "0042", "12345": "12345", None: "0000"}),
     "escape_html": (text.escape_html, {"<b>&lt;\"'": "&lt;b&gt;&amp;lt;&quot;&#x27;", None: ""}),
     "item_code": (codes.item_code, {" 7.0 ": "7", "7.0.0": "7.0", "007": "007", None: ""}),

@@ -28,7 +28,8 @@ def test_change_probabilities_rank_well_and_are_calibrated(spark, large_dir):
 def test_forecasts_beat_repeating_the_previous_share(spark, large_dir):
     found = pd.DataFrame(dicts(models.forecast_settled_share(spark, large_dir)))
     model, naive = (
-        np.mean((found[name] - found.actual_share) ** 2) for name in ("forecast_share", "previous_share")
+        np.mean((found[name] - found.actual_share) ** 2)
+        for name in ("forecast_share", "previous_share")
     )
     assert model <= 0.75 * naive
 
@@ -52,8 +53,20 @@ HELD_OUT_ITEMS = f"""
 @pytest.mark.parametrize(
     "job, held_out, table, amount, outcome",
     [
-        (models.predict_budget_changes, HELD_OUT_LINES, "stored_budget", "val_congelado", "changed"),
-        (models.forecast_settled_share, HELD_OUT_ITEMS, "stored_commitments", "val_liquidado", "actual_share"),
+        (
+            models.predict_budget_changes,
+            HELD_OUT_LINES,
+            "stored_budget",
+            "val_congelado",
+            "changed",
+        ),
+        (
+            models.forecast_settled_share,
+            HELD_OUT_ITEMS,
+            "stored_commitments",
+            "val_liquidado",
+            "actual_share",
+        ),
     ],
     ids=["changes", "shares"],
 )
@@ -89,7 +102,9 @@ def test_a_change_is_unusual_for_its_own_line_not_for_its_size(spark, input_dir)
     ]
     newcomer = [{"cnpj": "B", "cod_empenho": None, "val_total_empenhado": None}]
     add_tables(input_dir, stored_budget=stored, stored_commitments=newcomer)
-    found = rows(models.unusual_changes(spark, input_dir), "cnpj", "digest_rank", "dotacao", "unusual")
+    found = rows(
+        models.unusual_changes(spark, input_dir), "cnpj", "digest_rank", "dotacao", "unusual"
+    )
     assert found[0] == ("A", 1, "jumps", True)
     assert [rank for cnpj, rank, _, _ in found if cnpj == "A"] == [*range(1, 11)]
     assert found[-1] == ("B", 1, "", False)

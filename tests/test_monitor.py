@@ -46,7 +46,7 @@ def _three_runs(folder) -> str:
 
 @pytest.fixture(scope="module")
 def cycled(spark, tmp_path_factory) -> str:
-    """The output of a daily cycle that was stopped before its reports and then before its digests."""
+    """The output of a daily cycle stopped before its reports, and again before its digests."""
     folder = _three_runs(tmp_path_factory.mktemp("input"))
     output = str(tmp_path_factory.mktemp("output"))
     copies = [f"{output}/first copy", f"{output}/second copy"]
@@ -66,7 +66,8 @@ def cycled(spark, tmp_path_factory) -> str:
 
 def test_the_register_describes_every_run(spark, cycled):
     register = spark.read.parquet(f"{cycled}/run_register")
-    assert rows(register, "dataset", "run_id", "extract_rows", "previous_run_id", "change_rows") == [
+    counts = ["extract_rows", "previous_run_id", "change_rows"]
+    assert rows(register, "dataset", "run_id", *counts) == [
         ("budget", 1, 1, None, 1),
         ("budget", 2, 1, 1, 0),
         ("budget", 3, 1, 2, 1),
@@ -112,7 +113,9 @@ def test_gaps_and_rejects_are_recorded(spark, cycled):
 
 
 def test_a_morning_report_goes_out_again_in_the_evening_only(spark, cycled):
-    messages, contents = (spark.read.parquet(f"{cycled}/outbox/{t}") for t in ("messages", "contents"))
+    messages, contents = (
+        spark.read.parquet(f"{cycled}/outbox/{t}") for t in ("messages", "contents")
+    )
     ready = outbox.with_bodies(messages, contents, ["cnpj", "run_id"])
     morning, evening, next_day = dicts(ready.orderBy("run_id"))
     assert morning["body"] == evening["body"]
@@ -154,7 +157,9 @@ def test_late_answers_replace_a_snapshot_but_never_by_an_empty_one(spark, input_
 
 
 def test_partial_extracts_can_be_held_back(spark, input_dir):
-    register = monitor.monitor_run(spark, _three_runs(input_dir), destinations=[], complete_only=True)
+    register = monitor.monitor_run(
+        spark, _three_runs(input_dir), destinations=[], complete_only=True
+    )
     assert rows(register.where("published"), "dataset", "run_id", "change_rows") == [
         ("commitments", 2, 1)
     ]

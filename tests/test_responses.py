@@ -14,9 +14,12 @@ KINDS = {str: "text", bool: "boolean", int: "number", float: "number", list: "li
 
 def test_only_a_whole_json_text_is_a_document(spark):
     # Damaged on purpose.
-    damaged = [None, "", "{} x", "{}{}", "{},1", "{},1]", "{}]", "{'a':1}", '{"a":NaN}', "[1,]", "[1"]
+    trailing = ["{} x", "{}{}", "{},1", "{},1]", "{}]"]
+    damaged = [None, "", *trailing, "{'a':1}", '{"a":NaN}', "[1,]", "[1"]
     expected = {' {"a":1,"a":2}\n': '{"a":2}', "null": "null", **dict.fromkeys(damaged)}
-    landed = spark.createDataFrame([(200, text) for text in expected], "http_status int, body string")
+    landed = spark.createDataFrame(
+        [(200, text) for text in expected], "http_status int, body string"
+    )
     found = dicts(with_document(landed).selectExpr("body", "to_json(document) AS document"))
     assert {row["body"]: row["document"] for row in found} == expected
 
@@ -25,7 +28,9 @@ def _leaves(value, path=()):
     if not isinstance(value, dict):
         return {".".join(path): value}
     return {
-        name: leaf for key, part in value.items() for name, leaf in _leaves(part, (*path, key)).items()
+        name: leaf
+        for key, part in value.items()
+        for name, leaf in _leaves(part, (*path, key)).items()
     }
 
 
@@ -40,7 +45,8 @@ def _flatten_by_hand(folder) -> dict:
             continue
         for position, record in enumerate(listed, start=1):
             for name, leaf in _leaves(record if isinstance(record, dict) else {}).items():
-                fields[response["response_id"], position, name] = KINDS.get(type(leaf), "null"), leaf
+                kind = KINDS.get(type(leaf), "null")
+                fields[response["response_id"], position, name] = kind, leaf
     return fields
 
 

@@ -10,7 +10,12 @@ from ledgerwatch.streaming import change_feeds, change_feeds_sql, live_tables, l
 from tests.helpers import Stopped, assert_same_rows, rows, run_sql
 from tests.tables import add_rows, add_tables, body, read_rows
 
-RESPONSE_TABLES = ("expense_responses", "commitment_pages", "settlement_responses", "payable_responses")
+RESPONSE_TABLES = (
+    "expense_responses",
+    "commitment_pages",
+    "settlement_responses",
+    "payable_responses",
+)
 
 
 def _stop_after_first_write(monkeypatch, job, *args):
@@ -36,7 +41,9 @@ def _stop_after_first_write(monkeypatch, job, *args):
         "stream_settlement_payable_match",
     ],
 )
-def test_responses_in_any_order_with_a_stop(spark, awkward_dir, input_dir, output_dir, monkeypatch, name):
+def test_responses_in_any_order_with_a_stop(
+    spark, awkward_dir, input_dir, output_dir, monkeypatch, name
+):
     job = getattr(live_tables, name)
     add_rows(input_dir, "watchlist", read_rows(awkward_dir, "watchlist"))
 
@@ -60,7 +67,9 @@ def test_an_empty_answer_clears_records_for_good(spark, input_dir, output_dir):
     failure = reply(9, {}, http_status=500)
     for delivery in ([reply(1, {}), failure], [reply(5)], [reply(3, {}), failure]):
         add_rows(input_dir, "settlement_responses", delivery)
-    settlements = live_tables.stream_settlement_ingest(spark, input_dir, output_dir, files_per_batch=1)
+    settlements = live_tables.stream_settlement_ingest(
+        spark, input_dir, output_dir, files_per_batch=1
+    )
     assert rows(settlements) == []
     quarantine = KeyedTable(spark, f"{output_dir}/settlement_ingest/quarantine", ["response_id"])
     assert rows(quarantine.read(), "response_id", "reason") == [(9, "error status")]
@@ -71,7 +80,9 @@ def test_a_watermark_keeps_rows_that_are_late_by_less(spark, awkward_dir, input_
     add_tables(input_dir, **{table: read_rows(awkward_dir, table) for table in RESPONSE_TABLES[:3]})
     for delivery in (landed[100:], landed[:100]):
         add_rows(input_dir, "payable_responses", delivery)
-    health = live_tables.stream_fetch_health(spark, input_dir, files_per_batch=2, forget_after="3 days")
+    health = live_tables.stream_fetch_health(
+        spark, input_dir, files_per_batch=2, forget_after="3 days"
+    )
     assert_same_rows(health, run_sql(awkward_dir, live_tables_sql.STREAM_FETCH_HEALTH_SQL))
 
 
@@ -88,7 +99,9 @@ def test_a_half_written_run_is_never_compared(spark, awkward_dir, input_dir, out
     assert_same_rows(feed(spark, input_dir, output_dir), expected)
 
 
-def test_late_snapshots_correct_their_successors(spark, awkward_dir, input_dir, output_dir, monkeypatch):
+def test_late_snapshots_correct_their_successors(
+    spark, awkward_dir, input_dir, output_dir, monkeypatch
+):
     snapshots = defaultdict(list)
     for row in read_rows(awkward_dir, "stored_commitments"):
         snapshots[row["cnpj"], row["run_id"]].append(row)

@@ -17,7 +17,10 @@ def test_each_search_adds_its_payables(spark, input_dir, output_dir):
     settlement = {"codLiquidacao": "50.0", "conferida": True, "documento": {"tipo": "NF", "via": 2}}
     add_tables(
         input_dir,
-        stored_commitments=[{"cod_empenho": "007.0", "cod_processo": "1.2/3-4"}, {"cod_empenho": "8"}],
+        stored_commitments=[
+            {"cod_empenho": "007.0", "cod_processo": "1.2/3-4"},
+            {"cod_empenho": "8"},
+        ],
         settlement_responses=[{"cod_empenho": "7", "body": body("lstLiquidacoes", settlement)}],
         payable_responses=[
             _search(1),
@@ -31,8 +34,11 @@ def test_each_search_adds_its_payables(spark, input_dir, output_dir):
     payables = tracing.payables_trace(spark, input_dir, output_dir)
     assert rows(payables, "id_compromisso") == [("1",), ("2",), ("3",), ("4",)]
     settlements = spark.read.parquet(f"{output_dir}/settlements")
-    assert rows(settlements, "cod_liquidacao", "conferida", "documento.via") == [("50", "true", "2")]
-    assert rows(spark.read.parquet(f"{output_dir}/unanswered/settlement_responses"), "cod_empenho") == [("8",)]
+    assert rows(settlements, "cod_liquidacao", "conferida", "documento.via") == [
+        ("50", "true", "2")
+    ]
+    unanswered = spark.read.parquet(f"{output_dir}/unanswered/settlement_responses")
+    assert rows(unanswered, "cod_empenho") == [("8",)]
 
 
 def test_only_a_failed_creditor_wide_search_keeps_old_payables(spark, tmp_path, output_dir):
@@ -42,7 +48,9 @@ def test_only_a_failed_creditor_wide_search_keeps_old_payables(spark, tmp_path,
         [_search(3, cnpj="failing", http_status=500), _search(cnpj="paid up")],
     ]
     for day, searches in enumerate(days):
-        folder = add_tables(tmp_path / str(day), stored_commitments=commitments, payable_responses=searches)
+        folder = add_tables(
+            tmp_path / str(day), stored_commitments=commitments, payable_responses=searches
+        )
         found = tracing.payables_trace(spark, folder, output_dir)
     assert rows(found) == []
     table = KeyedTable(spark, f"{output_dir}/payables", ["cnpj"])
@@ -65,5 +73,7 @@ def test_tracing_stops_without_commitment_snapshots(spark, input_dir, output_dir
     ],
     ids=["clusters", "closure"],
 )
-def test_creditors_too_large_for_a_task_get_the_same_result(spark, sample_dir, job, sql, task_edges):
+def test_creditors_too_large_for_a_task_get_the_same_result(
+    spark, sample_dir, job, sql, task_edges
+):
     assert_same_rows(job(spark, sample_dir, task_edges=task_edges), run_sql(sample_dir, sql))

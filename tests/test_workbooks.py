@@ -32,6 +32,9 @@ def _workbook(sheet_rows: str, shared: str = "") -> bytes:
         )
         return f"<Relationships>{listed}</Relationships>"
 
+    def sheet(lines):
+        return f"<worksheet {MAIN}><sheetData>{lines}</sheetData></worksheet>"
+
     decoy = '<row r="2"><c r="A2"><v>666</v></c></row>'
     parts = {
         "_rels/.rels": links(book=("officeDocument", "xl/workbook.xml")),
@@ -43,8 +46,8 @@ def _workbook(sheet_rows: str, shared: str = "") -> bytes:
             texts=("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/sharedStrings.xml": f"<sst {MAIN}>{shared}</sst>",
-        "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData>{decoy}</sheetData></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{sheet_rows}</sheetData></worksheet>",
+        "xl/worksheets/sheet1.xml": sheet(decoy),
+        "xl/worksheets/sheet2.xml": sheet(sheet_rows),
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -59,7 +62,9 @@ def _sheet(*lines: list) -> bytes:
             return "<c/>"
         if isinstance(value, str):
             return f'<c t="inlineStr"><is><t>{value}</t></is></c>'
-        return f'<c t="b"><v>{value:d}</v></c>' if isinstance(value, bool) else f"<c><v>{value}</v></c>"
+        if isinstance(value, bool):
+            return f'<c t="b"><v>{value:d}</v></c>'
+        return f"<c><v>{value}</v></c>"
 
     return _workbook("".join(f"<row>{''.join(map(cell, line))}</row>" for line in lines))
 
@@ -73,7 +78,9 @@ def test_cells_keep_their_place_kind_and_text(spark, input_dir, output_dir):
         '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="AB1" t="s"><v>0</v></c></row>'
         '<row r="4"><c r="A4" t="s"><v>1</v></c><c r="B4" t="s"><v>2</v></c><c r="C4"/>'
         '<c r="D4" t="b"><v>0</v></c><c r="AB4"><f>1+1</f><v>2.5E1</v></c></row>',
-        "<si><t>h</t></si><si><r><t> a</t></r><r><t>&amp;b </t></r><rPh><t>x</t></rPh></si><si><t/></si>",
+        "<si><t>h</t></si>"
+        "<si><r><t> a</t></r><r><t>&amp;b </t></r><rPh><t>x</t></rPh></si>"
+        "<si><t/></si>",
     )
     # All but the first are damaged on purpose; the last breaks only after a readable row.
     cut_sheet = _workbook('<row r="2"><c r="A2"><v>1</v></c></row><row>')
@@ -90,7 +97,13 @@ def test_cells_keep_their_place_kind_and_text(spark, input_dir, output_dir):
 
 
 def test_watchlists_are_keyed_and_their_faults_set_aside(spark, input_dir, output_dir):
-    headings = ["dotacao_exclusiva", "secretaria", "contrato_gestao", *WATCHLIST_CODES, "secretaria"]
+    headings = [
+        "dotacao_exclusiva",
+        "secretaria",
+        "contrato_gestao",
+        *WATCHLIST_CODES,
+        "secretaria",
+    ]
     codes = [30.0, "010", None, *[1] * 12, "shadowed"]
     flags = [1, "00", 0.9, -1.0, "sim", None, True]
     sound = _sheet(headings, *[[flag, None, " CG ", *codes] for flag in flags])
@@ -106,18 +119,23 @@ def test_watchlists_are_keyed_and_their_faults_set_aside(spark, input_dir, outpu
     )
     key = "30.010..1.1.1.1.01.1.001.0001"
     assert rows(workbooks.load_watchlist_workbooks(spark, input_dir, output_dir)) == [
-        ("A", 1, row, " CG ", "", key, flag) for row, flag in enumerate([True, False, False, True], 2)
+        ("A", 1, row, " CG ", "", key, flag)
+        for row, flag in enumerate([True, False, False, True], 2)
     ]
     unflagged = spark.read.parquet(f"{output_dir}/quarantine/watchlist_rows")
     assert rows(unflagged, "sheet_row", "flag_as_written") == [(6, "sim"), (7, None), (8, "true")]
-    problems = dict(rows(spark.read.parquet(f"{output_dir}/quarantine/watchlist_files"), "cnpj", "problem"))
+    problems = dict(
+        rows(spark.read.parquet(f"{output_dir}/quarantine/watchlist_files"), "cnpj", "problem")
+    )
     assert problems.pop("B").startswith("file is unreadable")
     assert problems == {"C": "columns are missing: elemento", "D": "file is missing"}
 
 
 def test_recipients_load_from_a_folder_of_files(spark, tmp_path, output_dir):
     sheets = {
-        "A": _sheet(["genero", "email", "nome"], [" f", " a@x.test ", " "], [], [None, "b@x.test", ""]),
+        "A": _sheet(
+            ["genero", "email", "nome"], [" f", " a@x.test ", " "], [], [None, "b@x.test", ""]
+        ),
         "B": _sheet(["email"], ["c@x.test"], ["nobody"]),
         "C": _sheet(["Email"], ["d@x.test"]),
         "D": _sheet(["email"]),
@@ -125,7 +143,9 @@ def test_recipients_load_from_a_folder_of_files(spark, tmp_path, output_dir):
     for cnpj, content in sheets.items():
         (tmp_path / "files" / cnpj / "inputs").mkdir(parents=True)
         (tmp_path / "files" / cnpj / "inputs" / "emails.xlsx").write_bytes(content)
-    loaded = workbooks.load_recipient_workbooks(spark, "unused", output_dir, str(tmp_path / "files"))
+    loaded = workbooks.load_recipient_workbooks(
+        spark, "unused", output_dir, str(tmp_path / "files")
+    )
     assert rows(loaded.drop("file_id")) == [
         ("A", 2, "a@x.test", "", "F"),
         ("A", 4, "b@x.test", "Destinatário", "M"),
