@@ -1,32 +1,41 @@
-"""Typed values out of JSON documents held as `variant`."""
+"""Typed values out of JSON documents held as `variant`, by JSON paths like `$.documento.tipo`.
 
-from collections.abc import Callable, Collection
+Taking an object or list out of a variant rebuilds it, which costs about as much as parsing it. So
+these functions go to a value by its whole path, and ask for `struct<>` where only the shape counts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.base import ColumnOrName, let, struct_of
+from ledgerwatch.functions.base import ColumnOrName, let
 from ledgerwatch.functions.dates import parse_day
 from ledgerwatch.functions.money import exponent_amount, plain_amount
 
 ATTACHMENT_SEPARATOR = " | "
 
-_NODES = "array<struct<path: array<string>, value: variant>>"
-
 
 def is_object(value: ColumnOrName) -> Column:
     """Whether the value is a JSON object."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def elements(value: ColumnOrName) -> Column:
-    """The elements of a JSON list; null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def elements_at(document: ColumnOrName, path: str) -> Column:
+    """The elements of the list at a path; null for any other value."""
+    return F.try_variant_get(document, path, "array<variant>")
+
+
+def _list_shape(document: ColumnOrName, path: str) -> Column:
+    return F.try_variant_get(document, path, "array<struct<>>")
 
 
-def count_objects(value: ColumnOrName) -> Column:
-    """How many elements of a JSON list are objects; null for any other value."""
-    return F.array_size(F.array_compact(F.try_variant_get(value, "$", "array<struct<>>")))
+def list_size(value: ColumnOrName) -> Column:
+    """How many elements a list has; null for any other value."""
+    return F.array_size(_list_shape(value, "$"))
+
+
+def count_objects_at(document: ColumnOrName, path: str) -> Column:
+    """How many elements of the list at a path are objects; null for any other value."""
+    return F.array_size(F.array_compact(_list_shape(document, path)))
 
 
 def leaf_kind(value: ColumnOrName) -> Column:
@@ -34,34 +43,34 @@ def leaf_kind(value: ColumnOrName) -> Column:
     scalar_kinds = F.create_map(F.lit("STRING"), F.lit("text"), F.lit("BOOLEAN"), F.lit("boolean"))
     return (
         F.when(F.is_variant_null(value), "null")
-        .when(elements(value).isNotNull(), "list")
+        .when(list_size(value).isNotNull(), "list")
         .otherwise(F.coalesce(scalar_kinds[F.schema_of_variant(value)], F.lit("number")))
     )
 
 
 def value_at(document: ColumnOrName, path: str) -> Column:
-    """The value at a dotted path. An absent one is SQL null, a JSON null is not."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+    """The value at a path. An absent one is SQL null, a JSON null is not."""
+    return F.try_variant_get(document, path, "variant")
 
 
 def text_at(document: ColumnOrName, path: str) -> Column:
-    """The text at a dotted path; an integer gives its digits."""
-    return F.try_variant_get(document, f"$.{path}", "string")
+    """The text at a path; an integer gives its digits."""
+    return F.try_variant_get(document, path, "string")
 
 
 def integer_at(document: ColumnOrName, path: str) -> Column:
-    """The JSON integer at a dotted path; null for any other value."""
+    """The JSON integer at a path; null for any other value."""
     value = value_at(document, path)
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
 def day_at(document: ColumnOrName, path: str) -> Column:
-    """The dd/MM/yyyy date at a dotted path; else null."""
+    """The dd/MM/yyyy date at a path; else null."""
     return parse_day(text_at(document, path))
 
 
 def amount_at(document: ColumnOrName, path: str) -> Column:
-    """The number or plain decimal text at a dotted path as an amount; else null."""
+    """The number or plain decimal text at a path as an amount; else null."""
     text = text_at(document, path)
     has_exponent = F.schema_of_variant(value_at(document, path)) == "DOUBLE"
     return F.coalesce(plain_amount(text), F.when(has_exponent, exponent_amount(text)))
@@ -81,7 +90,7 @@ def values_by_key(document: ColumnOrName, path: str) -> Column:
         )
         return F.map_filter(F.map_from_entries(entries), lambda _, values: F.size(values) > 0)
 
-    listed = F.try_variant_get(document, f"$.{path}", "array<map<string, string>>")
+    listed = F.try_variant_get(document, path, "array<map<string, string>>")
     return let(F.array_compact(listed), group)
 
 
@@ -90,107 +99,3 @@ def merged_by_key(document: ColumnOrName, path: str) -> Column:
     return F.transform_values(
         values_by_key(document, path), lambda _, values: F.array_join(values, ATTACHMENT_SEPARATOR)
     )
-
-
-def _members(value: ColumnOrName) -> Column:
-    return F.map_entries(F.try_variant_get(value, "$", "map<string, variant>"))
-
-
-def _open_one_level(walk: Column) -> Column:
-    """Move the leaves among `walk.ahead` to `walk.leaves`, and its objects' members ahead."""
-
-    def members(node: Column) -> Column:
-        return F.transform(
-            _members(node.value),
-            lambda member: struct_of(
-                path=F.concat(node.path, F.array(member.key)), value=member.value
-            ),
-        )
-
-    return struct_of(
-        leaves=F.concat(walk.leaves, F.filter(walk.ahead, lambda node: ~is_object(node.value))),
-        ahead=F.flatten(F.array_compact(F.transform(walk.ahead, members))),
-    )
-
-
-def _up_to_ten_times(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    def while_any_ahead(walk: Column, _: Column) -> Column:
-        return F.when(F.size(walk.ahead) > 0, step(walk)).otherwise(walk)
-
-    return lambda walk: F.aggregate(F.expr("sequence(1, 10)"), walk, while_any_ahead)
-
-
-def _leaf_paths(members: Column) -> Column:
-    """The `path` and `value` of every leaf at or below the members of an object.
-
-    Expressions cannot recurse. Three nested loops of ten steps reach the thousand levels that the
-    JSON parser allows, yet cost a shallow record only thirty checks.
-    """
-    ahead = F.transform(
-        members, lambda member: struct_of(path=F.array(member.key), value=member.value)
-    )
-    open_all = _up_to_ten_times(_up_to_ten_times(_up_to_ten_times(_open_one_level)))
-    return open_all(struct_of(leaves=F.array().cast(_NODES), ahead=ahead)).leaves
-
-
-def _written_places(path: Column, source: Column) -> Column:
-    """For each step of a path, the place of its name in that object of the JSON text `source`."""
-
-    def descend(at: Column, name: Column) -> Column:
-        return struct_of(
-            text=F.from_json(at.text, "map<string, string>")[name],
-            places=F.concat(
-                at.places, F.array(F.array_position(F.json_object_keys(at.text), name))
-            ),
-        )
-
-    start = struct_of(text=source, places=F.array().cast("array<bigint>"))
-    return F.aggregate(path, start, descend).places
-
-
-def _with_dotted_keys(nodes: Column, source: Column | None) -> Column:
-    def key(node: Column) -> Column:
-        return F.array_join(node.path, ".")
-
-    def order(node: Column) -> Column:
-        if source is None:
-            return node.path
-        return struct_of(places=_written_places(node.path, source), path=node.path)
-
-    def counts(node: Column) -> Column:
-        return ~F.exists(
-            nodes, lambda other: (key(other) == key(node)) & (order(other) > order(node))
-        )
-
-    all_differ = F.size(F.array_distinct(F.transform(nodes, key))) == F.size(nodes)
-    counting = F.when(all_differ, nodes).otherwise(F.filter(nodes, counts))
-    return F.transform(counting, lambda node: struct_of(key=key(node), value=node.value))
-
-
-def _flattened(members: Column, source: Column | None) -> Column:
-    def flatten(found: Column) -> Column:
-        deep = let(_leaf_paths(found), lambda nodes: _with_dotted_keys(nodes, source))
-        return F.when(F.exists(found.value, is_object), deep).otherwise(found)
-
-    return let(members, flatten)
-
-
-def leaves(record: ColumnOrName, source: Column) -> Column:
-    """An object flattened to an array of structs with a dotted `key` and its `value`.
-
-    Lists are leaves. If a dotted name gives two leaves one key, the later counts. A variant sorts
-    its names, so then, and only then, the record's JSON text `source` is read for their order.
-    """
-    return _flattened(_members(record), source)
-
-
-def further_fields(record: ColumnOrName, known: Collection[str]) -> Column:
-    """A map from dotted name to text of a record's leaves outside the `known` paths; else null."""
-
-    def unknown(entries: Column) -> Column:
-        return F.filter(entries, lambda entry: ~entry.key.isin(*known))
-
-    names = F.map_keys(F.try_variant_get(record, "$", "map<string, struct<>>"))
-    further = F.map_from_entries(unknown(_flattened(unknown(_members(record)), None)))
-    has_any = F.size(F.array_except(names, F.lit([*known]))) > 0
-    return F.when(has_any, F.transform_values(further, lambda _, value: value.try_cast("string")))

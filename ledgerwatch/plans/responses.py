@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions import json_values
+from ledgerwatch.functions import flatten, json_values
 from ledgerwatch.functions.base import exact_column
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.joins import join_lookup
@@ -163,7 +163,7 @@ def _flattened_records(spark: SparkSession, input_dir: str, *endpoints: Endpoint
 
     def leaves(element: Column, index: Column) -> Column:
         source = F.call_function("get_json_object", "body", F.printf("record_path", index))
-        return json_values.leaves(element, source)
+        return flatten.leaves(element, source)
 
     each_record = F.posexplode(F.transform("elements", leaves)).alias("position", "leaves")
     return (
@@ -187,7 +187,7 @@ def json_records(spark: SparkSession, input_dir: str) -> DataFrame:
             "kind",
             F.when(kind.isin("text", "boolean"), value.try_cast("string")).alias("text_value"),
             F.when(kind == "number", value.try_cast("double")).alias("number_value"),
-            F.array_size(json_values.elements(value)).alias("list_size"),
+            json_values.list_size(value).alias("list_size"),
             F.when(kind == "list", F.to_json(value)).alias("list_json"),
         )
     )
@@ -224,7 +224,7 @@ def _commitment_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def merge_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each commitment's list of attachments collapsed into one text per attachment key."""
-    by_key = F.explode(json_values.values_by_key("record", COMMITMENTS.attachments))
+    by_key = F.explode(json_values.values_by_key("record", f"$.{COMMITMENTS.attachments}"))
     return (
         _commitment_records(spark, input_dir)
         .select("response_id", "position", by_key.alias("attachment_key", "values"))

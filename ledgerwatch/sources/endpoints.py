@@ -12,11 +12,9 @@ from ledgerwatch.schemas import BUDGET_AMOUNTS, COMMITMENT_AMOUNTS, REQUEST_CODE
 
 FieldReader = Callable[[ColumnOrName, str], Column]
 
-PAGE_COUNT = "metaDados.qtdPaginas"
-
 
 class Field(NamedTuple):
-    """A declared field of a record: its dotted JSON path and how it is read."""
+    """A declared field of a record: its dotted name and how it is read."""
 
     path: str
     read: FieldReader

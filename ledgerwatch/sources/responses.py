@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import json_values
 from ledgerwatch.functions.base import ColumnOrName
+from ledgerwatch.functions.flatten import further_fields
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.ranking import last_rows
 from ledgerwatch.operators.shaping import computed_once, find_keys, widen
 from ledgerwatch.schemas import ATTACHMENT_PREFIX
-from ledgerwatch.sources.endpoints import COMMITMENTS, PAGE_COUNT, Endpoint
+from ledgerwatch.sources.endpoints import COMMITMENTS, Endpoint
 from ledgerwatch.sources.tables import read_table
 
 OUTCOMES = ("ok", "empty", "invalid", "failed")
+BODY = "$[0]"
 LISTING = ("run_id", "cnpj")
 
 _COLUMN_PREFIXES = {"attachments": ATTACHMENT_PREFIX, "further": ""}
@@ -34,7 +36,7 @@ def is_answer() -> Column:
 
 
 def with_document(responses: DataFrame) -> DataFrame:
-    """Add `document`: the JSON value that makes up the whole body of a response that did not fail.
+    """Add `document`, with the parsed body at `BODY`; null for a failure or for broken JSON.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the first
     element of a list, and counts only if the second element is the seal put there, its own hash.
@@ -45,8 +47,7 @@ def with_document(responses: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = computed_once(responses, _parsed=F.when(~has_failed(), F.try_parse_json(sealed)))
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
-    document = F.when(is_whole, F.try_variant_get("_parsed", "$[0]", "variant"))
-    return computed_once(parsed, document=document).drop("_parsed")
+    return computed_once(parsed, document=F.when(is_whole, F.col("_parsed"))).drop("_parsed")
 
 
 def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
@@ -55,8 +56,11 @@ def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     The new columns are the parsed `document`, the `outcome`, the `reason` for a rejection, the
     number of `records`, and the `announced` number of pages.
     """
-    listed = json_values.value_at("document", endpoint.list_field)
-    objects = F.when(F.is_variant_null(listed), 0).otherwise(json_values.count_objects(listed))
+    path = f"{BODY}.{endpoint.list_field}"
+    listed = json_values.value_at("document", path)
+    objects = F.coalesce(
+        json_values.count_objects_at("document", path), F.when(F.is_variant_null(listed), 0)
+    )
     outcome = (
         F.when(has_failed(), "failed")
         .when(F.col("_objects").isNull(), "invalid")
@@ -64,11 +68,12 @@ def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
         .otherwise("ok")
     )
     reason = (
-        F.when(F.col("http_status").isNull(), "no reply")
+        F.when(F.col("_objects").isNotNull(), None)
+        .when(F.col("http_status").isNull(), "no reply")
         .when(has_failed(), "error status")
         .when(F.col("document").isNull(), "body is not JSON")
         .when(listed.isNull(), f"{endpoint.list_field} is missing")
-        .when(F.col("_objects").isNull(), f"{endpoint.list_field} is not a list")
+        .otherwise(f"{endpoint.list_field} is not a list")
     )
     parsed = computed_once(with_document(responses), _objects=objects)
     return parsed.withColumns(
@@ -76,7 +81,7 @@ def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
             "outcome": outcome,
             "reason": reason,
             "records": or_zero("_objects").cast("bigint"),
-            "announced": json_values.integer_at("document", PAGE_COUNT),
+            "announced": json_values.integer_at("document", f"{BODY}.metaDados.qtdPaginas"),
         }
     ).drop("_objects")
 
@@ -111,7 +116,7 @@ def rejects(classified: DataFrame) -> DataFrame:
 
 def record_list(endpoint: Endpoint) -> Column:
     """The elements of a classified response's record list."""
-    return json_values.elements(json_values.value_at("document", endpoint.list_field))
+    return json_values.elements_at("document", f"{BODY}.{endpoint.list_field}")
 
 
 def records(classified: DataFrame, endpoint: Endpoint, *keep: ColumnOrName) -> DataFrame:
@@ -128,7 +133,7 @@ def declared_fields(
 ) -> list[Column]:
     """The named fields of a `record`, or all declared ones, as typed columns."""
     fields = {name: endpoint.fields[name] for name in names or endpoint.fields}
-    return [field.read(record, field.path).alias(name) for name, field in fields.items()]
+    return [field.read(record, f"$.{field.path}").alias(name) for name, field in fields.items()]
 
 
 def typed_record_list(endpoint: Endpoint, *names: str) -> Column:
@@ -150,10 +155,10 @@ def open_fields(endpoint: Endpoint) -> list[Column]:
     """
     known = [*(field.path for field in endpoint.fields.values()), *endpoint.dropped]
     if not endpoint.attachments:
-        return [json_values.further_fields("record", known).alias("further")]
+        return [further_fields("record", known).alias("further")]
     return [
-        json_values.merged_by_key("record", endpoint.attachments).alias("attachments"),
-        json_values.further_fields("record", [*known, endpoint.attachments]).alias("further"),
+        json_values.merged_by_key("record", f"$.{endpoint.attachments}").alias("attachments"),
+        further_fields("record", [*known, endpoint.attachments]).alias("further"),
     ]
 
 

@@ -68,9 +68,9 @@ def _value(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tupl
     return "text", _unescaped(value)
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789").upper():
+    for letter in letters.upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -99,7 +99,7 @@ def read_first_sheet(content: bytes) -> dict[int, list[Cell]]:
     for row in _elements(archive, {link_id: path for link_id, _, path in links}[sheet_id], "row"):
         row_number, column = int(row.get("r", row_number + 1)), 0
         for cell in row.findall(namespace + "c"):
-            column = _column_number(cell.get("r", "")) or column + 1
+            column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
             if not (0 < row_number < 2**31 and 0 < column < 2**31):
                 raise ValueError("a cell lies outside the sheet")
             kind, value = _value(cell, namespace, shared)

@@ -148,5 +148,5 @@ def test_amounts_are_numbers_or_plain_decimal_text(spark):
         **{f'{{"v":{written}}}': Decimal(value) for written, value in readable.items()},
         **{f'{{"v":{written}}}': None for written in unreadable},
     }
-    found = evaluate(spark, lambda c: json_values.amount_at(F.parse_json(c), "v"), [*expected])
+    found = evaluate(spark, lambda c: json_values.amount_at(F.parse_json(c), "$.v"), [*expected])
     assert dict(zip(expected, found)) == expected

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ledgerwatch.plans import responses
-from ledgerwatch.sources.responses import with_document
+from ledgerwatch.sources.responses import BODY, with_document
 from tests.helpers import dicts, rows
 from tests.tables import add_tables, body, read_rows
 
@@ -20,7 +20,8 @@ def test_only_a_whole_json_text_is_a_document(spark):
     landed = spark.createDataFrame(
         [(200, text) for text in expected], "http_status int, body string"
     )
-    found = dicts(with_document(landed).selectExpr("body", "to_json(document) AS document"))
+    parsed = f"to_json(variant_get(document, '{BODY}')) AS document"
+    found = dicts(with_document(landed).selectExpr("body", parsed))
     assert {row["body"]: row["document"] for row in found} == expected
 
 

@@ -1,8 +1,11 @@
 """The plans have the shape that large and skewed tables need."""
 
 import re
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.diff import consecutive_pairs
@@ -17,6 +20,7 @@ from ledgerwatch.sources.endpoints import COMMITMENTS
 from ledgerwatch.sources.responses import read_responses
 from ledgerwatch.sources.runs import read_runs
 from ledgerwatch.sources.tables import read_budget_lines, read_table
+from ledgerwatch.tasks import calls, graphs, workbooks
 from tests.helpers import settings
 
 # Thresholds scaled down until a few thousand rows are too many to broadcast or to leave in a task.
@@ -90,3 +94,15 @@ def test_json_never_leaves_the_jvm(spark, sample_dir, plan):
     extract = commitment_extract(pages, watchlist, read_runs(spark, sample_dir))
     for frame in (extract, json_records(spark, sample_dir)):
         assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan(frame))
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    functions = [
+        calls.make_calls,
+        calls.over_http,
+        graphs.roots,
+        workbooks.read_files,
+        workbooks.write_files,
+    ]
+    load = "import pickle, sys; sys.modules['ledgerwatch'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(functions), check=True)
