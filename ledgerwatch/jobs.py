@@ -65,6 +65,7 @@ _JOBS = (
     monitor.commitment_monitor,
     monitor.monitor_run,
     onboarding.onboard_creditors,
+    onboarding.store_snapshots,
     payables.payable_search_coverage,
     payables.commitment_reconciliation,
     payables.unlinked_payables,

@@ -1,6 +1,5 @@
 """Budget and commitment snapshots built from landed responses."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,80 +89,84 @@ def commitment_extract(pages: DataFrame, watchlist: DataFrame, runs: list[Run])
     return label_codes(items, watchlist, agency, project).drop("matched_by")
 
 
-def _expected_expenses(_: DataFrame, watchlist: DataFrame, runs: list[Run]) -> DataFrame:
+def expense_fates(responses: DataFrame, watchlist: DataFrame, runs: list[Run]) -> DataFrame:
+    """What became of each request that a creditor's watched lines need in each run."""
     requests = watched_lines(watchlist).select("cnpj", *REQUEST_CODES).distinct()
-    return requests.withColumn("run_id", F.explode(run_ids(runs)))
+    return _with_fate(requests.withColumn("run_id", F.explode(run_ids(runs))), responses, EXPENSES)
 
 
-def _expected_pages(pages: DataFrame, *_: object) -> DataFrame:
+def page_fates(pages: DataFrame) -> DataFrame:
+    """What became of the first page of each listing, and of the others that it announces."""
     first_pages = pages.select(*LISTING, F.lit(1).alias("num_pagina")).distinct()
     announced = announced_pages(listing_lengths(pages)).select(*COMMITMENTS.request)
-    return first_pages.union(announced.where(F.col("num_pagina") > 1))
+    return _with_fate(first_pages.union(announced.where("num_pagina > 1")), pages, COMMITMENTS)
 
 
-@dataclass(frozen=True)
-class Extract:
-    """How a dataset is made of an endpoint's classified responses, the watchlist and the runs.
-
-    `rows` gives the snapshot rows, and `expected` the requests that each creditor needs answered.
-    A dataset that `needs_flags` sets aside the watchlist rows without one.
-    """
-
-    dataset: str
-    endpoint: Endpoint
-    rows: Callable[[DataFrame, DataFrame, list[Run]], DataFrame]
-    expected: Callable[[DataFrame, DataFrame, list[Run]], DataFrame]
-    needs_flags: bool = False
-
-
-BUDGET_EXTRACT = Extract("budget", EXPENSES, budget_extract, _expected_expenses, needs_flags=True)
-COMMITMENT_EXTRACT = Extract("commitments", COMMITMENTS, commitment_extract, _expected_pages)
+def _with_fate(expected: DataFrame, responses: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Add each request's `outcome`, 'missing' if no response landed, and its `records`."""
+    landed = deciding_responses(responses, endpoint).select(*endpoint.request, "outcome", "records")
+    fates = join_lookup(expected, landed, endpoint.request, "left")
+    return fates.fillna({"outcome": "missing", "records": 0})
 
 
-def _request_fates(
-    extract: Extract, responses: DataFrame, watchlist: DataFrame, runs: list[Run]
+def _responses_of(
+    spark: SparkSession, input_dir: str, endpoint: Endpoint, runs: list[Run]
 ) -> DataFrame:
-    """Every expected request with its `outcome`, 'missing' if none landed, and its `records`."""
-    request = extract.endpoint.request
-    landed = deciding_responses(responses, extract.endpoint).select(*request, "outcome", "records")
-    fates = join_lookup(extract.expected(responses, watchlist, runs), landed, request, "left")
-    return fates.fillna({"outcome": "missing", "records": 0})
+    """The classified responses of some runs. Only rejects keep their body."""
+    responses = read_responses(spark, input_dir, endpoint).where(in_runs(runs))
+    return responses.withColumn("body", F.when(~is_answer(), F.col("body")))
 
 
-def publish(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str,
-    extract: Extract,
-    runs: list[Run],
-    complete_only: bool = False,
-) -> None:
-    """Write the runs' snapshots, their rejected responses and their unanswered requests.
+@dataclass(frozen=True)
+class Publisher:
+    """Writes the snapshots of runs, with their rejected responses and unanswered requests.
 
     With `complete_only`, a creditor with an unanswered request gets no snapshot in that run, so
     the rows it lacks cannot come back as false additions.
     """
-    endpoint, ids = extract.endpoint, [run.run_id for run in runs]
-    watchlist = read_table(spark, input_dir, "watchlist")
-    classified = read_responses(spark, input_dir, endpoint).where(in_runs(runs))
-    only_rejected_bodies = classified.withColumn("body", F.when(~is_answer(), F.col("body")))
-    with cached(only_rejected_bodies) as responses:
-        fates = _request_fates(extract, responses, watchlist, runs)
+
+    spark: SparkSession
+    input_dir: str
+    output_dir: str
+    complete_only: bool = False
+
+    def budget(self, runs: list[Run]) -> None:
+        """Publish budget snapshots, and set aside the watchlist rows that have no flag."""
+        watchlist = read_table(self.spark, self.input_dir, "watchlist")
+        quarantine_unflagged(watchlist, self.output_dir)
+        with cached(_responses_of(self.spark, self.input_dir, EXPENSES, runs)) as responses:
+            rows = budget_extract(responses, watchlist, runs)
+            fates = expense_fates(responses, watchlist, runs)
+            self._write("budget", EXPENSES, runs, responses, rows, fates)
+
+    def commitments(self, runs: list[Run]) -> None:
+        """Publish commitment snapshots."""
+        watchlist = read_table(self.spark, self.input_dir, "watchlist")
+        with cached(_responses_of(self.spark, self.input_dir, COMMITMENTS, runs)) as pages:
+            rows = commitment_extract(pages, watchlist, runs)
+            self._write("commitments", COMMITMENTS, runs, pages, rows, page_fates(pages))
+
+    def _write(
+        self,
+        dataset: str,
+        endpoint: Endpoint,
+        runs: list[Run],
+        responses: DataFrame,
+        rows: DataFrame,
+        fates: DataFrame,
+    ) -> None:
+        folder, ids = self.output_dir, [run.run_id for run in runs]
         unanswered = fates.where(~is_answer()).drop("records")
-        rows = extract.rows(responses, watchlist, runs)
-        if complete_only:
+        if self.complete_only:
             rows = join_lookup(rows, unanswered.select(*LISTING).distinct(), LISTING, "left_anti")
-        known_columns = StructType.fromDDL(SNAPSHOT_SCHEMAS[extract.dataset]).names
+        known_columns = StructType.fromDDL(SNAPSHOT_SCHEMAS[dataset]).names
         wide = order_columns(widen_open_fields(rows, responses, endpoint), known_columns)
-        rejected = rejects(responses)
-        steps = [
-            lambda: write_snapshots(wide, snapshots_path(output_dir, extract.dataset)),
-            lambda: write_runs(rejected, f"{output_dir}/quarantine/{endpoint.table}", ids),
-            lambda: write_runs(unanswered, f"{output_dir}/unanswered/{endpoint.table}", ids),
-        ]
-        if extract.needs_flags:
-            steps.append(lambda: quarantine_unflagged(watchlist, output_dir))
-        run_together(spark, *steps)
+        run_together(
+            self.spark,
+            lambda: write_snapshots(wide, snapshots_path(folder, dataset), ids),
+            lambda: write_runs(rejects(responses), f"{folder}/quarantine/{endpoint.table}", ids),
+            lambda: write_runs(unanswered, f"{folder}/unanswered/{endpoint.table}", ids),
+        )
 
 
 def budget_snapshot(
@@ -175,8 +178,8 @@ def budget_snapshot(
     """
     output_dir = output_dir or work_folder(spark, "budget_snapshot")
     runs = landed_runs(spark, input_dir, EXPENSES.table)
-    publish(spark, input_dir, output_dir, BUDGET_EXTRACT, runs)
-    return read_snapshots(spark, output_dir, BUDGET_EXTRACT.dataset)
+    Publisher(spark, input_dir, output_dir).budget(runs)
+    return read_snapshots(spark, output_dir, "budget")
 
 
 def commitment_snapshot(
@@ -188,8 +191,8 @@ def commitment_snapshot(
     """
     output_dir = output_dir or work_folder(spark, "commitment_snapshot")
     runs = landed_runs(spark, input_dir, COMMITMENTS.table)
-    publish(spark, input_dir, output_dir, COMMITMENT_EXTRACT, runs)
-    return read_snapshots(spark, output_dir, COMMITMENT_EXTRACT.dataset)
+    Publisher(spark, input_dir, output_dir).commitments(runs)
+    return read_snapshots(spark, output_dir, "commitments")
 
 
 def extract_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -199,12 +202,11 @@ def extract_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     runs = landed_runs(spark, input_dir, EXPENSES.table, COMMITMENTS.table)
     watchlist = read_table(spark, input_dir, "watchlist")
-
-    def fates(extract: Extract) -> DataFrame:
-        responses = read_responses(spark, input_dir, extract.endpoint).where(in_runs(runs))
-        found = _request_fates(extract, responses, watchlist, runs)
-        return found.select(*LISTING, F.lit(extract.dataset).alias("dataset"), "outcome", "records")
-
+    expenses = _responses_of(spark, input_dir, EXPENSES, runs)
+    fates = {
+        "budget": expense_fates(expenses, watchlist, runs),
+        "commitments": page_fates(_responses_of(spark, input_dir, COMMITMENTS, runs)),
+    }
     outcome = F.col("outcome")
     verdict = (
         F.when(F.col("records") == 0, "empty")
@@ -212,7 +214,7 @@ def extract_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
         .otherwise("partial")
     )
     return (
-        union_all([fates(BUDGET_EXTRACT), fates(COMMITMENT_EXTRACT)])
+        union_all(found.withColumn("dataset", F.lit(name)) for name, found in fates.items())
         .groupBy(*LISTING, "dataset")
         .agg(
             F.count("*").alias("expected"),

@@ -20,17 +20,11 @@ from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.operators.snapshots import SNAPSHOT, snapshot_summaries, with_preceding
 from ledgerwatch.plans.budget_changes import budget_changes
 from ledgerwatch.plans.commitment_changes import commitment_changes
-from ledgerwatch.plans.extracts import (
-    BUDGET_EXTRACT,
-    COMMITMENT_EXTRACT,
-    Extract,
-    publish,
-    read_snapshots,
-    snapshots_path,
-)
+from ledgerwatch.plans.extracts import Publisher, read_snapshots, snapshots_path
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report, format_report
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS
 from ledgerwatch.session import run_together, work_folder
+from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, Endpoint
 from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, write_unfinished
 from ledgerwatch.sources.sinks import (
     read_all_columns,
@@ -61,9 +55,10 @@ class Dataset:
     measures are compared only between snapshots that both have them.
     """
 
-    extract: Extract
+    endpoint: Endpoint
     report: Report
     order_column: str
+    publish: Callable[[Publisher, list[Run]], None]
     with_key: Callable[[DataFrame], DataFrame]
     changes: Callable[[DataFrame, DataFrame], DataFrame]
     optional: tuple[str, ...] = ()
@@ -71,20 +66,22 @@ class Dataset:
     @property
     def name(self) -> str:
         """'budget' or 'commitments'."""
-        return self.extract.dataset
+        return self.report.dataset
 
 
 BUDGET_LINES = Dataset(
-    extract=BUDGET_EXTRACT,
+    endpoint=EXPENSES,
     report=BUDGET_REPORT,
     order_column="row_id",
+    publish=Publisher.budget,
     with_key=with_line_key,
     changes=budget_changes,
 )
 COMMITMENT_ITEMS = Dataset(
-    extract=COMMITMENT_EXTRACT,
+    endpoint=COMMITMENTS,
     report=COMMITMENT_REPORT,
     order_column="num_pagina",
+    publish=Publisher.commitments,
     with_key=with_item_key,
     changes=commitment_changes,
     optional=COMMITMENT_AMOUNTS,
@@ -102,6 +99,10 @@ class Monitor:
     dataset: Dataset
     complete_only: bool = False
 
+    def publish(self, runs: list[Run]) -> None:
+        """Publish and summarise the snapshots of those runs that have none yet."""
+        write_unfinished(self.spark, self._path("snapshots"), runs, self._publish)
+
     def run(self, runs: list[Run], destinations: Sequence[str] = ()) -> None:
         """Publish the runs' snapshots, then compare them and copy them to the destinations."""
         watchlist = read_table(self.spark, self.input_dir, "watchlist")
@@ -109,7 +110,7 @@ class Monitor:
         def step(table: str, write: Callable[[list[Run]], None]) -> Callable[[], None]:
             return partial(write_unfinished, self.spark, table, runs, write)
 
-        write_unfinished(self.spark, self._path("snapshots"), runs, self._publish)
+        self.publish(runs)
         copies = [snapshots_path(folder, self.dataset.name) for folder in destinations]
         run_together(
             self.spark,
@@ -142,8 +143,8 @@ class Monitor:
         return read_table_or_empty(self.spark, self.input_dir, STORED_TABLES[self.dataset.name])
 
     def _publish(self, runs: list[Run]) -> None:
-        extract = self.dataset.extract
-        publish(self.spark, self.input_dir, self.output_dir, extract, runs, self.complete_only)
+        publisher = Publisher(self.spark, self.input_dir, self.output_dir, self.complete_only)
+        self.dataset.publish(publisher, runs)
         rows = self._published_rows().where(in_runs(runs))
         write_runs(snapshot_summaries(rows, self.dataset.optional), self._path("summaries"))
 
@@ -187,7 +188,7 @@ def run_monitors(
     complete_only: bool = False,
 ) -> tuple[list[Monitor], list[Run]]:
     """Take the datasets through every run that has a response for any; return what ran."""
-    runs = landed_runs(spark, input_dir, *[dataset.extract.endpoint.table for dataset in datasets])
+    runs = landed_runs(spark, input_dir, *[dataset.endpoint.table for dataset in datasets])
     monitors = [Monitor(spark, input_dir, output_dir, each, complete_only) for each in datasets]
     run_together(spark, *[partial(monitor.run, runs, destinations) for monitor in monitors])
     return monitors, runs

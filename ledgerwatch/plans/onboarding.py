@@ -1,4 +1,4 @@
-"""Moving creditors from folders of spreadsheets to the tables that the monitor reads."""
+"""Filling the folder of input tables: from creditors' spreadsheets, and from the monitor."""
 
 from functools import partial
 
@@ -10,11 +10,15 @@ from ledgerwatch.functions.base import exact_column
 from ledgerwatch.functions.money import number_amount
 from ledgerwatch.operators.ranking import number_rows
 from ledgerwatch.operators.shaping import union_all
+from ledgerwatch.operators.snapshots import snapshot_summaries
 from ledgerwatch.plans import workbooks
+from ledgerwatch.plans.extracts import read_snapshots
+from ledgerwatch.plans.monitor import DATASETS, Dataset, Monitor
 from ledgerwatch.schemas import TABLE_SCHEMAS, camel_case
 from ledgerwatch.session import run_together, work_folder
-from ledgerwatch.sources.sinks import stage, write_table
-from ledgerwatch.sources.tables import STORED_TABLES, table_path
+from ledgerwatch.sources.runs import Run, in_runs, landed_runs, write_unfinished
+from ledgerwatch.sources.sinks import stage, write_snapshots, write_table
+from ledgerwatch.sources.tables import STORED_TABLES, read_table_or_empty, table_path
 
 _SHEET_ROW_BITS = 21
 
@@ -86,8 +90,48 @@ def onboard_creditors(
         tables[table] = _as_stored(in_sheet_order(restored), table, run_id)
 
     def write(name: str) -> DataFrame:
-        written = write_table(tables[name], table_path(f"{output_dir}/tables", name))
+        by_run = ["run_id"] if name in STORED_TABLES.values() else []
+        written = write_table(tables[name], table_path(f"{output_dir}/tables", name), *by_run)
         return written.select(F.lit(name).alias("table_name"), "cnpj")
 
     rows = union_all(run_together(spark, *[partial(write, name) for name in tables]))
     return rows.groupBy("table_name", "cnpj").agg(F.count("*").alias("row_count"))
+
+
+def _store(spark: SparkSession, output_dir: str, dataset: Dataset, runs: list[Run]) -> None:
+    """Add published snapshots to their stored table, with new ids that follow their row order."""
+    folder, table = f"{output_dir}/tables", STORED_TABLES[dataset.name]
+    stored = read_table_or_empty(spark, folder, table)
+    last_id = stored.agg(F.max("row_id")).first()[0] or 0
+    rows = (
+        read_snapshots(spark, output_dir, dataset.name)
+        .where(in_runs(runs))
+        .orderBy("run_id", "cnpj", dataset.order_column, "position")
+        .withColumn("row_id", F.monotonically_increasing_id() + last_id + 1)
+        .withColumn("stored_at", F.col("data_hora_extracao"))
+        .select(*stored.columns)
+    )
+    write_snapshots(rows, table_path(folder, table), [run.run_id for run in runs])
+
+
+def store_snapshots(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, complete_only: bool = False
+) -> DataFrame:
+    """Add the monitor's snapshots to the stored tables, where tracing and the analyses start.
+
+    The tables are those in `output_dir/tables`. Landed runs that the monitor has not published in
+    `output_dir` yet are published first. Returns the number of rows of every stored snapshot.
+    """
+    output_dir = output_dir or work_folder(spark, "store_snapshots")
+    folder = f"{output_dir}/tables"
+    runs = landed_runs(spark, input_dir, *[dataset.endpoint.table for dataset in DATASETS])
+
+    def store(dataset: Dataset) -> DataFrame:
+        table = STORED_TABLES[dataset.name]
+        Monitor(spark, input_dir, output_dir, dataset, complete_only).publish(runs)
+        add_runs = partial(_store, spark, output_dir, dataset)
+        write_unfinished(spark, table_path(folder, table), runs, add_runs)
+        summaries = snapshot_summaries(read_table_or_empty(spark, folder, table))
+        return summaries.select(F.lit(dataset.name).alias("dataset"), "*")
+
+    return union_all(run_together(spark, *[partial(store, dataset) for dataset in DATASETS]))

@@ -47,7 +47,7 @@ def archive(rows: DataFrame, folder: str) -> DataFrame:
     due = [row.run_id for row in unregistered.select("run_id").distinct().collect()]
     if due:
         is_due = F.col("run_id").isin(due)
-        write_snapshots(rows.where(is_due), rows_path)
+        write_snapshots(rows.where(is_due), rows_path, due)
         archived = read_or_empty(spark, rows_path, rows.schema).where(is_due)
         write_runs(_register_entries(archived), register_path)
     return read_or_empty(spark, register_path, arrived.schema)
@@ -148,7 +148,8 @@ def publish_changes(
         publish_latest(table, changes)
 
     kind = F.col("tipo_mudanca")
-    standing = table.read().groupBy("cnpj").agg(
+    reports = table.read()
+    standing = reports.groupBy("cnpj").agg(
         F.max("run_id").alias("report_run_id"),
         F.count_if(kind == ADDED).alias("added"),
         F.count_if(kind == MODIFIED).alias("modified"),

@@ -13,7 +13,7 @@ from ledgerwatch.operators.ranking import last_rows
 from ledgerwatch.operators.shaping import computed_once, find_keys, union_all, widen
 from ledgerwatch.plans.outbox import has_address, recipient_details
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, REPORTS
-from ledgerwatch.schemas import WATCHLIST_CODES
+from ledgerwatch.schemas import TOTAL, WATCHLIST_CODES
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.sinks import KeyedTable, stage, write_table
 from ledgerwatch.sources.tables import read_table
@@ -233,7 +233,9 @@ def _restore_summary(files: DataFrame, sheets: DataFrame) -> DataFrame:
         *[F.when(F.col("file_name") == name, heading) for name, heading in SNAPSHOT_FILES.items()]
     )
     cell = F.col("checked")
-    amount = F.when(cell.kind == "number", number_amount(cell.value))
+    amount = F.when(
+        cell.kind == "number", F.coalesce(number_amount(cell.value), cell.value.try_cast(TOTAL))
+    )
     wanted = (
         files.select("cnpj").distinct().withColumn("file_name", F.explode(F.lit([*SNAPSHOT_FILES])))
     )

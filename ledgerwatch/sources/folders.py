@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is not there."""
     file_system, hadoop_path = _resolve(spark, folder)

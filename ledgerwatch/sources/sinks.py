@@ -32,8 +32,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def stored_runs(spark: SparkSession, path: str) -> set[int]:
     """The runs that a table kept by run has a partition for."""
-    names = folders.list_names(spark, path)
-    return {int(name.removeprefix("run_id=")) for name in names if name.startswith("run_id=")}
+    names = [name for name in folders.list_names(spark, path) if not name.startswith(("_", "."))]
+    if not all(name.startswith("run_id=") for name in names):
+        raise ValueError(f"{path} is not partitioned by run_id")
+    return {int(name.removeprefix("run_id=")) for name in names}
 
 
 def read_all_columns(spark: SparkSession, path: str, run_ids: Iterable[int]) -> DataFrame:
@@ -58,19 +60,16 @@ def write_runs(frame: DataFrame, path: str, run_ids: Iterable[int] = ()) -> None
     writer.parquet(path, mode="overwrite", partitionBy="run_id")
 
 
-def write_snapshots(rows: DataFrame, path: str) -> None:
-    """Create or replace snapshots in a table kept by run.
+def write_snapshots(rows: DataFrame, path: str, run_ids: Iterable[int]) -> None:
+    """Create or replace the snapshots in `rows`, all of `run_ids`, in a table kept by run.
 
     Other runs are not touched, and a creditor without rows keeps what it had in a rewritten run,
     so an empty extract never wipes a snapshot.
     """
     spark = rows.sparkSession
-    arriving = rows.select(*SNAPSHOT).distinct()
-    rewritten = stored_runs(spark, path)
-    if rewritten:
-        rewritten &= {row.run_id for row in rows.select("run_id").distinct().collect()}
-    if rewritten:
+    if rewritten := stored_runs(spark, path).intersection(run_ids):
         standing = read_all_columns(spark, path, rewritten)
+        arriving = rows.select(*SNAPSHOT).distinct()
         rows = union_all([rows, join_lookup(standing, arriving, SNAPSHOT, "left_anti")])
     write_runs(rows, path)
 

@@ -1,10 +1,13 @@
 """The input tables. Each is `NAME.parquet`, a file or a folder, in one input folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.functions.codes import clean_key, item_code
 from ledgerwatch.schemas import TABLE_SCHEMAS
-from ledgerwatch.sources.sinks import read_or_empty
+from ledgerwatch.sources import folders
+from ledgerwatch.sources.sinks import empty_table, read_or_empty
 
 STORED_TABLES = {"budget": "stored_budget", "commitments": "stored_commitments"}
 
@@ -19,7 +22,19 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with all the columns it has. A missing or unreadable one raises an error."""
-    return spark.read.parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    try:
+        table = spark.read.parquet(path)
+    except AnalysisException as error:
+        # A table kept by run that has no rows yet holds nothing but marker files.
+        has_no_rows = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if has_no_rows and name in TABLE_SCHEMAS and folders.list_names(spark, path):
+            return empty_table(spark, TABLE_SCHEMAS[name])
+        raise
+    if dict(table.dtypes).get("run_id") == "int":
+        # In a table kept by run, Spark guesses the type from the folder names.
+        return table.withColumn("run_id", F.col("run_id").cast("bigint"))
+    return table
 
 
 def read_table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.schemas import TABLE_SCHEMAS
+from ledgerwatch.sources import folders
 from ledgerwatch.sources.sinks import KeyedTable, empty_table, write_table
+from ledgerwatch.sources.tables import table_path
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 def read_stream(
@@ -16,8 +20,11 @@ def read_stream(
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path would have to be a folder; a pattern also accepts a table that is one file.
-    return reader.parquet(f"{input_dir}/{{{name}}}.parquet")
+    path = table_path(input_dir, name)
+    # A stream's path has to be a folder or a pattern, so a single file is named by a pattern.
+    if folders.is_file(spark, path):
+        path = table_path(input_dir, f"{{{name}}}")
+    return reader.parquet(path)
 
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object]) -> None:
@@ -28,8 +35,13 @@ def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int],
 
     def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns adaptive execution off, but the batch's joins need it for skew.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        handle(batch, batch_id)
+        settings = batch.sparkSession.conf
+        before = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, "true")
+        try:
+            handle(batch, batch_id)
+        finally:
+            settings.set(_ADAPTIVE, before)
 
     (
         stream.writeStream.outputMode("update")

@@ -6,7 +6,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from ledgerwatch.plans import cycle, monitor, outbox
+from ledgerwatch.plans.budget_changes import budget_change_history
 from ledgerwatch.plans.extracts import budget_snapshot
+from ledgerwatch.plans.onboarding import store_snapshots
+from ledgerwatch.sources.tables import read_table
+from ledgerwatch.streaming.change_feeds import stream_budget_change_feed
 from tests.helpers import Stopped, dicts, rows, stop
 from tests.tables import add_rows, add_tables, body, run
 
@@ -156,6 +160,29 @@ def test_late_answers_replace_a_snapshot_but_never_by_an_empty_one(spark, input_
     assert rows(snapshot, "cnpj", "val_disponivel") == [("A", 3), ("B", 2)]
 
 
+def test_stored_snapshots_feed_the_batch_jobs_and_the_streams(spark, input_dir, output_dir):
+    add_tables(input_dir, extraction_runs=[run(1, 0), run(2, 24)], watchlist=[{}])
+    for run_id in (1, 2):
+        records = [{"valDisponivel": 100 * run_id + place} for place in range(12)]
+        add_rows(
+            input_dir,
+            "expense_responses",
+            [{"run_id": run_id, "body": body("lstDespesas", *records)}],
+        )
+        stored = store_snapshots(spark, input_dir, output_dir)
+    assert rows(stored) == [("budget", "A", 1, 12), ("budget", "A", 2, 12)]
+
+    tables = f"{output_dir}/tables"
+    assert len(set(rows(read_table(spark, tables, "stored_budget"), "row_id"))) == 24
+    for job in (budget_change_history, stream_budget_change_feed):
+        changes = job(spark, tables)
+        assert rows(changes, "run_id", "old_available", "new_available") == [
+            (1, 0, 111),
+            (2, 111, 211),
+        ]
+    assert read_table(spark, tables, "stored_commitments").isEmpty()
+
+
 def test_partial_extracts_can_be_held_back(spark, input_dir):
     register = monitor.monitor_run(
         spark, _three_runs(input_dir), destinations=[], complete_only=True

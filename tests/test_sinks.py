@@ -31,11 +31,17 @@ def test_only_written_or_named_runs_are_replaced(spark, frame, output_dir):
     assert _stored(spark, output_dir) == [("A", 1, 1), ("B", 2, 4)]
 
 
+def test_runs_are_never_mixed_into_a_table_of_another_layout(frame, output_dir):
+    write_table(frame(("A", 1, 1)), output_dir)
+    with pytest.raises(ValueError, match="not partitioned"):
+        write_runs(frame(("A", 2, 2)), output_dir)
+
+
 def test_an_empty_extract_never_wipes_a_snapshot(spark, frame, output_dir):
-    write_snapshots(frame(("A", 1, 1), ("A", 2, 2), ("A", 2, 3), ("B", 2, 4)), output_dir)
+    write_snapshots(frame(("A", 1, 1), ("A", 2, 2), ("A", 2, 3), ("B", 2, 4)), output_dir, [1, 2])
     untouched = sorted(Path(output_dir, "run_id=1").iterdir())
-    write_snapshots(frame(("A", 2, 5)), output_dir)
-    write_snapshots(frame(), output_dir)
+    write_snapshots(frame(("A", 2, 5)), output_dir, [2])
+    write_snapshots(frame(), output_dir, [2, 3])
     assert _stored(spark, output_dir) == [("A", 1, 1), ("A", 2, 5), ("B", 2, 4)]
     assert sorted(Path(output_dir, "run_id=1").iterdir()) == untouched
 
