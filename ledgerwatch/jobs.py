@@ -3,6 +3,7 @@
 from ledgerwatch.plans import (
     budget_changes,
     budget_positions,
+    chains,
     commitment_changes,
     cycle,
     digest,
@@ -34,6 +35,8 @@ _JOBS = (
     budget_positions.budget_position_as_of,
     budget_positions.frozen_funds_age,
     budget_positions.contract_budget_vs_commitments,
+    chains.payables_closure,
+    chains.case_clusters,
     commitment_changes.commitment_change_report,
     commitment_changes.commitment_change_history,
     commitment_changes.retrace_commitments,
@@ -91,8 +94,6 @@ _JOBS = (
     tracing.probe_keys,
     tracing.settlements_by_commitment,
     tracing.payables_trace,
-    tracing.payables_closure,
-    tracing.case_clusters,
     watchlist.expense_requests,
     watchlist.validate_watchlist,
     watchlist.shared_request_lines,

@@ -126,8 +126,7 @@ def export_trace_workbooks(
 ) -> DataFrame:
     """Trace commitments, and export each creditor's settlements and payables as spreadsheets."""
     output_dir = output_dir or work_folder(spark, "export_trace_workbooks")
-    settlements = tracing.settlements_by_commitment(spark, input_dir, output_dir, year, company)
-    payables = tracing.write_payables(settlements, input_dir, output_dir, year)
+    settlements, payables = tracing.trace(spark, input_dir, output_dir, year, company)
 
     def export(rows: DataFrame, headings: Mapping[str, str], table: str) -> DataFrame:
         columns = {heading: F.col(name) for name, heading in headings.items()}

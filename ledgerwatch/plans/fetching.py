@@ -57,8 +57,8 @@ def fetch_trace(
     codes = tracing.commitment_codes(commitments)
     land(_settlement_requests(codes, year, company), SETTLEMENTS, service, folder)
     answered = tracing.settlement_answers(commitments.sparkSession, folder, year, company)
-    searches = tracing.payable_searches(commitments, tracing.settlements_of(codes, answered), year)
-    land(searches, PAYABLES, service, folder)
+    settlements = tracing.settlements_of(commitments, answered)
+    land(tracing.payable_searches(commitments, settlements, year), PAYABLES, service, folder)
 
 
 def rest_fetch_live(

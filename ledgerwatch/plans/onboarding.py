@@ -20,7 +20,11 @@ from ledgerwatch.sources.runs import Run, in_runs, landed_runs, write_unfinished
 from ledgerwatch.sources.sinks import stage, write_snapshots, write_table
 from ledgerwatch.sources.tables import STORED_TABLES, read_table_or_empty, table_path
 
-_SHEET_ROW_BITS = 21
+_SHEET_ROW_BITS = 31
+
+
+def _fields(table: str) -> list[StructField]:
+    return StructType.fromDDL(TABLE_SCHEMAS[table]).fields
 
 
 def _typed_cell(field: StructField, headings: list[str]) -> Column:
@@ -42,7 +46,7 @@ def _as_stored(restored: DataFrame, table: str, run_id: int) -> DataFrame:
     return restored.select(
         *[
             given.get(field.name, _typed_cell(field, restored.columns)).alias(field.name)
-            for field in StructType.fromDDL(TABLE_SCHEMAS[table])
+            for field in _fields(table)
         ]
     )
 
@@ -78,12 +82,8 @@ def onboard_creditors(
 
     watchlist = spark.read.parquet(workbooks.loaded_watchlist_path(output_dir))
     tables = {
-        "watchlist": in_sheet_order(watchlist).select(
-            "row_id", "cnpj", *workbooks.WATCHLIST_TEXTS, F.col("dotacao_exclusiva").cast("int")
-        ),
-        "recipients": in_sheet_order(recipients).select(
-            "row_id", "cnpj", "email", "nome", "genero"
-        ),
+        name: in_sheet_order(rows).select(*[F.col(f.name).cast(f.dataType) for f in _fields(name)])
+        for name, rows in (("watchlist", watchlist), ("recipients", recipients))
     }
     for dataset, table in STORED_TABLES.items():
         restored = spark.read.parquet(workbooks.restored_path(output_dir, dataset))

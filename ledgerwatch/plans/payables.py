@@ -13,7 +13,6 @@ from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.ranking import last_rows, last_values
 from ledgerwatch.plans.tracing import (
     ROUTE_FILTERS,
-    commitment_codes,
     payable_answers,
     payable_searches,
     read_current_commitments,
@@ -38,11 +37,6 @@ def _identified(responses: DataFrame, keep: list[str], *fields: str) -> DataFram
     return typed.where(F.col("id_compromisso").isNotNull())
 
 
-def _settlements(commitments: DataFrame, input_dir: str, year: str, company: str) -> DataFrame:
-    answered = settlement_answers(commitments.sparkSession, input_dir, year, company)
-    return settlements_of(commitment_codes(commitments), answered)
-
-
 def payable_search_coverage(
     spark: SparkSession,
     input_dir: str,
@@ -51,9 +45,8 @@ def payable_search_coverage(
 ) -> DataFrame:
     """Which of the four searches find each payable, and so what the creditor-wide one misses."""
     commitments = read_current_commitments(spark, input_dir)
-    searches = payable_searches(
-        commitments, _settlements(commitments, input_dir, year, company), year
-    )
+    settlements = settlements_of(commitments, settlement_answers(spark, input_dir, year, company))
+    searches = payable_searches(commitments, settlements, year)
     used = payable_answers(spark, input_dir, year).join(searches, [*PAYABLES.request])
     routes = ("creditor", *ROUTE_FILTERS)
     return (
@@ -128,7 +121,8 @@ def unlinked_payables(
 ) -> DataFrame:
     """Payables that tie to none of their creditor's known commitments, settlements or cases."""
     commitments = read_current_commitments(spark, input_dir)
-    known = search_keys(commitments, _settlements(commitments, input_dir, year, company))
+    settlements = settlements_of(commitments, settlement_answers(spark, input_dir, year, company))
+    known = search_keys(commitments, settlements)
     links = {
         "settlement": canonical_code("nr_nlp"),
         "commitment": canonical_code("numero_empenho"),

@@ -1,15 +1,13 @@
-"""Following each creditor's commitments to their settlements, payables and related commitments."""
+"""Following each creditor's commitments to their settlements and payables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import defaults
 from ledgerwatch.functions.base import struct_of
-from ledgerwatch.functions.codes import UNKNOWN_CASE, canonical_code, is_known_case, unmask_case
-from ledgerwatch.functions.text import MISSING_MARKERS, trimmed
-from ledgerwatch.operators.graphs import TASK_EDGES, connected_components, hop_counts
+from ledgerwatch.functions.codes import canonical_code, unmask_case
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.shaping import computed_once, union_all
+from ledgerwatch.operators.shaping import order_columns, union_all
 from ledgerwatch.operators.snapshots import latest_snapshots
 from ledgerwatch.session import cached, run_together, work_folder
 from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
@@ -75,10 +73,14 @@ def payable_searches(commitments: DataFrame, settlements: DataFrame, year: str)
     return keys.select("cnpj", F.lit(year).alias("ano_empenho"), *filters, "route")
 
 
+def _settlement_responses(spark: SparkSession, folder: str, year: str, company: str) -> DataFrame:
+    wanted = (F.col("ano_empenho") == year) & (F.col("cod_empresa") == company)
+    return read_responses(spark, folder, SETTLEMENTS).where(wanted)
+
+
 def settlement_answers(spark: SparkSession, folder: str, year: str, company: str) -> DataFrame:
     """The answer for each commitment code of one year and company."""
-    wanted = (F.col("ano_empenho") == year) & (F.col("cod_empresa") == company)
-    return answers(read_responses(spark, folder, SETTLEMENTS).where(wanted), SETTLEMENTS)
+    return answers(_settlement_responses(spark, folder, year, company), SETTLEMENTS)
 
 
 def payable_answers(spark: SparkSession, folder: str, year: str) -> DataFrame:
@@ -87,17 +89,14 @@ def payable_answers(spark: SparkSession, folder: str, year: str) -> DataFrame:
     return answers(responses, PAYABLES)
 
 
-def _typed_settlements(answered: DataFrame, keep: list[str], *more: Column) -> DataFrame:
-    return (
-        records(answered, SETTLEMENTS, *keep)
-        .select(*keep, "position", *declared_fields(SETTLEMENTS), *more)
-        .withColumn("cod_liquidacao", canonical_code("cod_liquidacao"))
+def settlements_of(commitments: DataFrame, answered: DataFrame, *more: Column) -> DataFrame:
+    """The settlements of each of the `commitment_codes`, with `more` columns from the record."""
+    typed = records(answered, SETTLEMENTS, "cod_empenho").select(
+        "cod_empenho", "position", *declared_fields(SETTLEMENTS), *more
     )
-
-
-def settlements_of(codes: DataFrame, answered: DataFrame) -> DataFrame:
-    """The settlements of each of the `commitment_codes`, from the `settlement_answers`."""
-    return join_lookup(codes, _typed_settlements(answered, ["cod_empenho"]), ["cod_empenho"])
+    settlements = typed.withColumn("cod_liquidacao", canonical_code("cod_liquidacao"))
+    found = join_lookup(commitment_codes(commitments), settlements, ["cod_empenho"])
+    return order_columns(found, SETTLEMENT_COLUMNS)
 
 
 def probe_keys(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -109,25 +108,22 @@ def probe_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def settlements_by_commitment(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    year: str = defaults.FISCAL_YEAR,
-    company: str = defaults.COMPANY,
-) -> DataFrame:
-    """Replace the table of settlements of every commitment in each creditor's current snapshot.
+def _staged_keys(spark: SparkSession, input_dir: str) -> DataFrame:
+    """All that tracing needs of the current commitments, picked out of the history once."""
+    current = read_current_commitments(spark, input_dir)
+    return stage(current.select("cnpj", "cod_empenho", "cod_processo"))
 
-    The written table also has the records' further fields. Commitments whose request has no
-    answer are listed beside it.
-    """
-    output_dir = output_dir or work_folder(spark, "settlements_by_commitment")
-    codes = commitment_codes(read_current_commitments(spark, input_dir))
-    answered = settlement_answers(spark, input_dir, year, company).select("cod_empenho", "document")
-    with cached(join_lookup(codes, answered, ["cod_empenho"], "left")) as asked:
-        typed = _typed_settlements(asked, ["cnpj", "cod_empenho"], *open_fields(SETTLEMENTS))
-        wide = widen_open_fields(typed, asked, SETTLEMENTS)
-        unanswered = asked.where(F.col("document").isNull()).drop("document")
+
+def _write_settlements(
+    commitments: DataFrame, input_dir: str, output_dir: str, year: str, company: str
+) -> DataFrame:
+    spark = commitments.sparkSession
+    with cached(_settlement_responses(spark, input_dir, year, company).drop("body")) as responses:
+        answered = answers(responses, SETTLEMENTS)
+        typed = settlements_of(commitments, answered, *open_fields(SETTLEMENTS))
+        wide = widen_open_fields(typed, responses, SETTLEMENTS)
+        codes = commitment_codes(commitments)
+        unanswered = join_lookup(codes, answered, ["cod_empenho"], "left_anti")
         written, _ = run_together(
             spark,
             lambda: write_table(wide, f"{output_dir}/settlements"),
@@ -136,135 +132,66 @@ def settlements_by_commitment(
     return written.select(*SETTLEMENT_COLUMNS)
 
 
-def write_payables(settlements: DataFrame, input_dir: str, output_dir: str, year: str) -> DataFrame:
-    """Replace each creditor's payables, even by none, and return the new ones.
+def _traceable_creditors(commitments: DataFrame, answered: DataFrame, output_dir: str) -> DataFrame:
+    """The creditors whose creditor-wide search has an answer. The others are reported."""
+    is_creditor_wide = F.expr(" AND ".join(f"{name} = ''" for name in ROUTE_FILTERS.values()))
+    creditors = commitments.select("cnpj").distinct()
+    failed = creditors.join(answered.where(is_creditor_wide), "cnpj", "left_anti")
+    reported = write_table(failed, f"{output_dir}/unanswered/{PAYABLES.table}")
+    return creditors.join(reported, "cnpj", "left_anti")
 
-    A creditor whose creditor-wide search has no answer is reported and keeps its old payables.
-    The written table also has the records' further fields, as JSON in the column `further`.
-    """
-    spark = settlements.sparkSession
-    stored = read_table(spark, input_dir, "stored_commitments")
-    answered = payable_answers(spark, input_dir, year)
 
-    is_creditor_wide = F.expr(" AND ".join(f"{name} = ''" for name in ROUTE_FILTERS.values()))
-    reachable = answered.where(is_creditor_wide).selectExpr("cnpj", "true AS is_traced")
-    creditors = stored.select("cnpj").distinct().join(reachable, "cnpj", "left")
-    with cached(creditors):
-        failed = creditors.where(F.col("is_traced").isNull()).select("cnpj")
-        write_table(failed, f"{output_dir}/unanswered/{PAYABLES.table}")
-
-        traced = creditors.where("is_traced")
-        searches = payable_searches(latest_snapshots(stored), settlements, year)
-        used = answered.join(searches, [*PAYABLES.request], "left_semi")
-        versions = (
-            records(used, PAYABLES, "cnpj")
-            .select("cnpj", *declared_fields(PAYABLES), *open_fields(PAYABLES))
-            .withColumn("further", F.to_json("further"))
-            .distinct()
-        )
-        table = KeyedTable(spark, f"{output_dir}/payables", ["cnpj"])
-        written = table.replace(join_lookup(versions, traced, ["cnpj"], "left_semi"), traced)
-    return written.drop("further").distinct()
+def trace(
+    spark: SparkSession, input_dir: str, output_dir: str, year: str, company: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the settlements and then the payables of the current commitments; return both."""
+    commitments = _staged_keys(spark, input_dir)
+    settlements = _write_settlements(commitments, input_dir, output_dir, year, company)
 
+    answered = payable_answers(spark, input_dir, year)
+    traceable = _traceable_creditors(commitments, answered, output_dir)
+    searches = payable_searches(commitments, settlements, year)
+    versions = (
+        records(answered.join(searches, [*PAYABLES.request], "left_semi"), PAYABLES, "cnpj")
+        .select("cnpj", *declared_fields(PAYABLES), *open_fields(PAYABLES))
+        .withColumn("further", F.to_json("further"))
+        .distinct()
+    )
+    table = KeyedTable(spark, f"{output_dir}/payables", ["cnpj"])
+    written = table.replace(join_lookup(versions, traceable, ["cnpj"], "left_semi"), traceable)
+    return settlements, written.drop("further").distinct()
 
-def payables_trace(
+
+def settlements_by_commitment(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     year: str = defaults.FISCAL_YEAR,
     company: str = defaults.COMPANY,
 ) -> DataFrame:
-    """Write the settlements, then gather each creditor's distinct payables from four searches.
+    """Replace the table of settlements of every commitment in each creditor's current snapshot.
 
-    The creditor-wide search is cut short by the service, so payables are also searched for by
-    settlement, by commitment and by case.
+    The written table also has the records' further fields. Commitments whose request has no
+    answer are listed beside it.
     """
-    output_dir = output_dir or work_folder(spark, "payables_trace")
-    settlements = settlements_by_commitment(spark, input_dir, output_dir, year, company)
-    return write_payables(settlements, input_dir, output_dir, year)
-
-
-def _node(kind: str, name: Column, usable: Column) -> Column:
-    """A graph node; the prefix keeps equal names of different kinds apart."""
-    return F.when(usable, F.concat(F.lit(f"{kind}:"), name))
-
-
-def _search_nodes(code: Column, case: Column) -> Column:
-    return F.array(_node("code", code, code != ""), _node("case", case, is_known_case(case)))
+    output_dir = output_dir or work_folder(spark, "settlements_by_commitment")
+    return _write_settlements(_staged_keys(spark, input_dir), input_dir, output_dir, year, company)
 
 
-def payables_closure(
+def payables_trace(
     spark: SparkSession,
     input_dir: str,
+    output_dir: str | None = None,
     year: str = defaults.FISCAL_YEAR,
-    task_edges: int = TASK_EDGES,
+    company: str = defaults.COMPANY,
 ) -> DataFrame:
-    """Extend the trace until nothing new turns up, and tell after how many hops each payable did.
-
-    Every payable found leads to searches for its own commitment and case. So searches are the
-    nodes of a graph per creditor, and the payables in an answer are its edges.
-    """
-    code, case = F.col("numero_empenho"), F.col("nr_processo")
-    by_one_key = payable_answers(spark, input_dir, year).where(
-        (F.col("nr_nlp") == "") & ((code == "") != (case == ""))
-    )
-    node = F.array_max(_search_nodes(code, case)).alias("node")
-    fields = ["id_compromisso", "numero_empenho", "nr_processo", "val_compromisso"]
-    found = stage(
-        records(by_one_key, PAYABLES, F.col("cnpj").alias("graph"), node).select(
-            "graph", "node", *declared_fields(PAYABLES, *fields)
-        )
-    )
-    edges = found.select(
-        "graph",
-        F.col("node").alias("source"),
-        F.explode(_search_nodes(canonical_code(code), case)).alias("target"),
-    ).where(F.col("source") != F.col("target"))
-    first = _search_nodes(canonical_code("cod_empenho"), unmask_case("cod_processo"))
-    starts = (
-        read_current_commitments(spark, input_dir)
-        .select(F.col("cnpj").alias("graph"), F.explode(first).alias("node"))
-        .where(F.col("node").isNotNull())
-    )
-
-    earliest = F.max(struct_of(earliness=-F.col("hops"), amount="val_compromisso"))
-    return (
-        found.where(F.col("id_compromisso").isNotNull())
-        .join(hop_counts(starts, edges, task_edges), ["graph", "node"])
-        .groupBy(F.col("graph").alias("cnpj"), "id_compromisso")
-        .agg(F.min("hops").alias("hops"), earliest["amount"].alias("val_compromisso"))
-    )
-
-
-def case_clusters(spark: SparkSession, input_dir: str, task_edges: int = TASK_EDGES) -> DataFrame:
-    """Each creditor's commitments grouped by shared cases and contracts, directly or in chains.
+    """Write the settlements, then gather each creditor's distinct payables from four searches.
 
-    Commitments are linked to their cases and contracts, never to each other, so a case shared by
-    n commitments costs n edges.
+    The service cuts the creditor-wide search short, so payables are also searched for by
+    settlement, by commitment and by case. A creditor whose creditor-wide search has no answer is
+    reported and keeps its old payables; those of all others are replaced, even by none. The
+    written table also has the records' further fields, as JSON in the column `further`.
     """
-    rows = computed_once(
-        read_current_commitments(spark, input_dir),
-        code=canonical_code("cod_empenho"),
-        case=trimmed("cod_processo"),
-        contract=trimmed("numero_original_contrato"),
-    )
-    code, case, contract = F.col("code"), F.col("case"), F.col("contract")
-    commitment = _node("code", code, code != "")
-    links = F.array(
-        commitment,
-        _node("case", case, ~case.isin("", UNKNOWN_CASE, *MISSING_MARKERS)),
-        _node("contract", contract, ~contract.isin("", *MISSING_MARKERS)),
-    )
-    edges = rows.select(
-        F.col("cnpj").alias("graph"), commitment.alias("source"), F.explode(links).alias("target")
-    ).dropna()
-
-    members = (
-        connected_components(edges, task_edges)
-        .where(F.col("node").startswith("code:"))
-        .selectExpr("graph AS cnpj", "substring(node, length('code:') + 1) AS cod_empenho", "root")
-    )
-    clusters = members.groupBy("cnpj", "root").agg(
-        F.min("cod_empenho").alias("cluster_code"), F.count("*").alias("cluster_size")
-    )
-    return join_lookup(members, clusters, ["cnpj", "root"]).drop("root")
+    output_dir = output_dir or work_folder(spark, "payables_trace")
+    _, payables = trace(spark, input_dir, output_dir, year, company)
+    return payables

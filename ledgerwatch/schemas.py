@@ -111,10 +111,20 @@ _ITEM_VALUES = (
     f"{_typed(COMMITMENT_AMOUNTS, MONEY)}, "
     f"{_typed([ATTACHMENT_PREFIX + key for key in USUAL_ATTACHMENTS], 'string')}"
 )
+_REPORT_ROW = (
+    "row_id bigint, cnpj string, sigla_orgao string, dotacao string, campo_alterado string, "
+    "valor_anterior string, valor_atualizado string, data_hora_extracao string"
+)
 
-# Tables that are read as streams, or that may not exist yet, need a declared schema.
+# The input tables. A `row_id` is unique and gives the sheet order. A `response_id` gives the order
+# of asking, and rows that share one are copies.
 TABLE_SCHEMAS = {
     "extraction_runs": "run_id bigint, started_at timestamp",
+    "watchlist": (
+        "row_id bigint, cnpj string, contrato_gestao string, secretaria string, "
+        f"{_typed(WATCHLIST_CODES, 'string')}, dotacao_exclusiva int"
+    ),
+    "recipients": "row_id bigint, cnpj string, email string, nome string, genero string",
     "expense_responses": (
         "response_id bigint, run_id bigint, ano_dotacao string, mes_dotacao string, "
         f"{_typed(REQUEST_CODES, 'string')}, {_REPLY}"
@@ -135,6 +145,16 @@ TABLE_SCHEMAS = {
         "row_id bigint, run_id bigint, cnpj string, cod_empenho string, dotacao_completa string, "
         f"cod_processo string, numero_original_contrato string, {_ITEM_VALUES}, {_STAMPS}"
     ),
+    "budget_report_rows": (
+        f"{_REPORT_ROW}, tipo_mudanca string, dotacao_exclusiva boolean, detalhes string"
+    ),
+    "commitment_report_rows": (
+        f"{_REPORT_ROW}, processo string, cod_empenho string, numero_contrato string"
+    ),
+    "workbook_files": (
+        "file_id bigint, cnpj string, folder string, file_name string, modified_at timestamp, "
+        "content binary"
+    ),
 }
 
 # The known columns of the snapshots that the monitor publishes. Further ones follow them.

@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Compressed JSON and workbooks take much work per byte, so even small shuffles are spread.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A stream's state grows with the requests, so it is kept on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

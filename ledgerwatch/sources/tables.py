@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     except AnalysisException as error:
         # A table kept by run that has no rows yet holds nothing but marker files.
         has_no_rows = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
-        if has_no_rows and name in TABLE_SCHEMAS and folders.list_names(spark, path):
+        if has_no_rows and folders.list_names(spark, path):
             return empty_table(spark, TABLE_SCHEMAS[name])
         raise
     if dict(table.dtypes).get("run_id") == "int":

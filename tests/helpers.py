@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.tables import SCHEMAS
+from ledgerwatch.schemas import TABLE_SCHEMAS
 
 
 def _comparable(value):
@@ -53,7 +53,7 @@ def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
 def run_sql(folder: str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in TABLE_SCHEMAS:
             path = os.path.join(folder, f"{name}.parquet")
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path

@@ -22,23 +22,6 @@ _TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(18,2)": pa.decimal128(18, 2),
 }
-_REPORT = (
-    "row_id bigint, cnpj string, sigla_orgao string, dotacao string, campo_alterado string, "
-    "valor_anterior string, valor_atualizado string, data_hora_extracao string"
-)
-SCHEMAS = {
-    **TABLE_SCHEMAS,
-    "watchlist": "row_id bigint, cnpj string, contrato_gestao string, secretaria string, "
-    + "".join(f"{code} string, " for code in WATCHLIST_CODES)
-    + "dotacao_exclusiva int",
-    "budget_report_rows": f"{_REPORT}, tipo_mudanca string, dotacao_exclusiva boolean, "
-    "detalhes string",
-    "commitment_report_rows": f"{_REPORT}, processo string, cod_empenho string, "
-    "numero_contrato string",
-    "recipients": "row_id bigint, cnpj string, email string, nome string, genero string",
-    "workbook_files": "file_id bigint, cnpj string, folder string, file_name string, "
-    "modified_at timestamp, content binary",
-}
 
 # What a row holds in the columns that a test does not mention; all others are null.
 _DEFAULTS = {
@@ -77,7 +60,7 @@ def add_rows(folder, name: str, rows: list[dict]) -> None:
     path = os.path.join(folder, f"{name}.parquet")
     os.makedirs(path, exist_ok=True)
     first_id = 1000 * len(os.listdir(path)) + 1
-    columns = dict(column.split() for column in SCHEMAS[name].split(", "))
+    columns = dict(column.split() for column in TABLE_SCHEMAS[name].split(", "))
     id_column = next(iter(columns))
     assert all(row.keys() <= columns.keys() for row in rows)
     filled = [{**_DEFAULTS, id_column: first_id + index, **row} for index, row in enumerate(rows)]
@@ -92,7 +75,7 @@ def add_rows(folder, name: str, rows: list[dict]) -> None:
 
 def add_tables(folder, **tables: list[dict]) -> str:
     """Add rows to the named tables, and create all others empty."""
-    for name in SCHEMAS:
+    for name in TABLE_SCHEMAS:
         if name in tables or not os.path.exists(os.path.join(folder, f"{name}.parquet")):
             add_rows(folder, name, tables.get(name, []))
     return str(folder)

@@ -1,7 +1,5 @@
 """Accuracy on held-out snapshots, which must not leak into the models."""
 
-import os
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,11 +10,6 @@ from tests.helpers import assert_same_rows, dicts, rows, run_sql
 from tests.tables import add_rows, add_tables, read_rows
 
 
-@pytest.fixture(scope="module")
-def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
 def test_change_probabilities_rank_well_and_are_calibrated(spark, large_dir):
     found = pd.DataFrame(dicts(models.predict_budget_changes(spark, large_dir)))
     changed, unchanged = found.changed.sum(), (~found.changed).sum()

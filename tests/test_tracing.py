@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from ledgerwatch.plans import tracing, tracing_sql
+from ledgerwatch.plans import chains, chains_sql, tracing
 from ledgerwatch.sources.sinks import KeyedTable
 from tests.helpers import assert_same_rows, rows, run_sql
 from tests.tables import add_rows, add_tables, body
@@ -68,8 +68,8 @@ def test_tracing_stops_without_commitment_snapshots(spark, input_dir, output_dir
 @pytest.mark.parametrize(
     "job, sql, task_edges",
     [
-        (tracing.case_clusters, tracing_sql.CASE_CLUSTERS_SQL, 60),
-        (tracing.payables_closure, tracing_sql.PAYABLES_CLOSURE_SQL, 4),
+        (chains.case_clusters, chains_sql.CASE_CLUSTERS_SQL, 60),
+        (chains.payables_closure, chains_sql.PAYABLES_CLOSURE_SQL, 4),
     ],
     ids=["clusters", "closure"],
 )
