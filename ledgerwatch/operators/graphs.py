@@ -11,7 +11,7 @@ from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.base import struct_of
@@ -47,7 +47,7 @@ def _solve_in_tasks(edges: DataFrame, solve: Callable, value_type: str) -> DataF
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, whichever of itself and its neighbours comes first in a shuffled order."""
 
-    def priority(end: str):
+    def priority(end: str) -> Column:
         return struct_of(rank=F.xxhash64(end, F.lit(seed)), node=end)
 
     first_end = F.least(priority("source"), priority("target"))

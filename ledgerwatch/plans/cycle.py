@@ -29,11 +29,12 @@ def _fresh_reports(rows: DataFrame, runs: list[Run], due: list[Run]) -> DataFram
     made_on = local_day(run_start(runs))
     reports = (
         rows.groupBy(*SNAPSHOT, "report")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.count("*").alias("row_count"), F.sum(outbox.row_weight()).alias("weight"))
         .select(
             "cnpj",
             "report",
             "row_count",
+            "weight",
             F.col("run_id").alias("report_run_id"),
             F.lead("run_id").over(in_run_order("report")).alias("replaced_by"),
             made_on.alias("made_on"),
@@ -62,7 +63,9 @@ def _snapshot_folders(output_dir: str) -> Column:
 def _queue_digests(
     recipients: DataFrame, monitors: list[Monitor], output_dir: str, runs: list[Run], due: list[Run]
 ) -> None:
-    first_relevant = min(run.run_id for run in runs if run.day in {other.day for other in due})
+    """Write the outbox of the due runs. Contents come first, so no message is without its own."""
+    due_days = {run.day for run in due}
+    first_relevant = min(run.run_id for run in runs if run.day in due_days)
     rows = union_all(
         monitor.reports()
         .withColumnRenamed(monitor.dataset.report.key, "dotacao")
@@ -80,7 +83,7 @@ def _queue_digests(
     )
 
     order = F.struct("tipo_mudanca", "dotacao", "cod_empenho", "campo_alterado")
-    parts = F.ceil(F.col("row_count") / outbox.ROWS_PER_PART)
+    parts = F.ceil(F.col("weight") / outbox.ROWS_PER_PART)
     shown = join_lookup(
         rows.withColumnRenamed("run_id", "report_run_id"),
         fresh,

@@ -58,14 +58,17 @@ def _is_fresh() -> Column:
     return F.col("status") == "fresh"
 
 
-def _view(rows: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The rows of the `fresh` reports, numbered in `line_no`, with money in one format."""
-    shown = join_lookup(number_rows(rows, REPORT, "row_id", "line_no"), fresh, REPORT)
-    return shown.withColumns({name: display_brl(name) for name in _MONEY_CELLS})
+def _shown(rows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of the `fresh` reports, with money in one format."""
+    money = {name: display_brl(name) for name in _MONEY_CELLS}
+    return join_lookup(rows, fresh, REPORT).withColumns(money)
 
 
-def _in_parts(view: DataFrame, rows_per_part: int) -> DataFrame:
-    return view.withColumn("part", F.expr(f"(line_no - 1) DIV {rows_per_part} + 1"))
+def _sections(rows: DataFrame, fresh: DataFrame, rows_per_part: int, *keep: str) -> DataFrame:
+    """The `fresh` reports rendered in parts of consecutive rows, with `keep` columns of theirs."""
+    weighed = number_rows(rows, REPORT, "row_id", "so_far", weight=outbox.row_weight())
+    in_parts = weighed.withColumn("part", F.ceil(F.col("so_far") / rows_per_part))
+    return outbox.render_sections(_shown(in_parts, fresh), ["cnpj", *keep], "row_id")
 
 
 def clean_recipients(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -120,7 +123,8 @@ def digest_view(
 ) -> DataFrame:
     """Today's reports reduced to the columns a reader sees, with money in one format."""
     rows = _read_waiting(spark, input_dir)
-    view = _view(rows, _statuses(rows, today).where(_is_fresh()))
+    numbered = number_rows(rows, REPORT, "row_id", "line_no")
+    view = _shown(numbered, _statuses(rows, today).where(_is_fresh()))
     return view.select("report", "row_id", "cnpj", "line_no", *_VIEW_CELLS)
 
 
@@ -137,8 +141,7 @@ def digest_sections(
     rows = _read_waiting(spark, input_dir)
     section_no = F.row_number().over(Window.partitionBy("cnpj").orderBy("report"))
     fresh = _statuses(rows, today).where(_is_fresh()).withColumn("section_no", section_no)
-    view = _in_parts(_view(rows, fresh), rows_per_part)
-    return outbox.render_sections(view, ["cnpj", "section_no", "row_count"], "line_no").select(
+    return _sections(rows, fresh, rows_per_part, "section_no", "row_count").select(
         *REPORT,
         "section_no",
         per_report(lambda report: F.lit(report.title)).alias("title"),
@@ -166,9 +169,8 @@ def digest_outbox(
     rows = _read_waiting(spark, input_dir)
     statuses = _statuses(rows, today)
     fresh = statuses.where(_is_fresh())
-    view = _in_parts(_view(rows, fresh), rows_per_part)
     messages = outbox.address(read_table(spark, input_dir, "recipients"), fresh, ["cnpj"])
-    contents = outbox.join_sections(outbox.render_sections(view, ["cnpj"], "line_no"), ["cnpj"])
+    contents = outbox.join_sections(_sections(rows, fresh, rows_per_part), ["cnpj"])
     messages, contents, _ = run_together(
         spark,
         lambda: write_table(messages, f"{folder}/messages"),

@@ -20,7 +20,7 @@ from ledgerwatch.sources.responses import (
     read_responses,
     with_document,
 )
-from ledgerwatch.sources.rest import Service, land
+from ledgerwatch.sources.rest import URL_SETTING, Service, land
 from ledgerwatch.sources.runs import Run, in_runs, read_runs
 from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.tables import read_table
@@ -51,14 +51,31 @@ def fetch_commitment_pages(
 
 
 def fetch_trace(
-    commitments: DataFrame, year: str, company: str, service: Service, folder: str
+    commitments: DataFrame, run: Run, company: str, service: Service, folder: str
 ) -> None:
-    """Land the settlements of the commitments, then the four kinds of payable search."""
+    """Land the settlements of the commitments, then the four kinds of payable search.
+
+    These requests name no run, so whatever landed before the run started is asked anew.
+    """
+    year, _ = fiscal_period(run.started_at)
     codes = tracing.commitment_codes(commitments)
-    land(_settlement_requests(codes, year, company), SETTLEMENTS, service, folder)
+    land(_settlement_requests(codes, year, company), SETTLEMENTS, service, folder, run.started_at)
     answered = tracing.settlement_answers(commitments.sparkSession, folder, year, company)
     settlements = tracing.settlements_of(commitments, answered)
-    land(tracing.payable_searches(commitments, settlements, year), PAYABLES, service, folder)
+    searches = tracing.payable_searches(commitments, settlements, year)
+    land(searches, PAYABLES, service, folder, run.started_at)
+
+
+def _outcomes(spark: SparkSession, folder: str, run: Run) -> DataFrame:
+    responses = union_all(
+        read_responses(spark, folder, endpoint).withColumn("endpoint", F.lit(endpoint.name))
+        for endpoint in ENDPOINTS
+    )
+    return (
+        responses.where(F.col("fetched_at") >= run.started_at)
+        .groupBy("endpoint", "outcome")
+        .agg(F.count("*").alias("responses"), F.sum("records").alias("records"))
+    )
 
 
 def rest_fetch_live(
@@ -74,10 +91,12 @@ def rest_fetch_live(
     rehearsal against the responses recorded in `input_dir`, and says so in the column `source`.
     A creditor for which no commitments arrive is traced from its stored snapshot.
 
-    Returns the number of landed responses and their records per endpoint and outcome.
+    Returns the number of the run's responses and their records per endpoint and outcome.
     """
     output_dir = output_dir or work_folder(spark, "rest_fetch")
     service = service or Service.configured(spark) or Service.recorded(input_dir)
+    if service.recordings and service.recordings.rstrip("/") == output_dir.rstrip("/"):
+        raise ValueError(f"a rehearsal must not land among real responses; set {URL_SETTING}")
     runs = read_runs(spark, input_dir)
     if not runs:
         raise ValueError("extraction_runs names no run to fetch")
@@ -92,22 +111,10 @@ def rest_fetch_live(
     pages = fetch_commitment_pages(creditors, run, service, output_dir)
     fetched = stage(commitment_extract(pages, watchlist, [run]).select(*keys))
     standing = join_lookup(stored, fetched.select("cnpj").distinct(), ["cnpj"], "left_anti")
-    year, _ = fiscal_period(run.started_at)
-    fetch_trace(fetched.unionByName(stage(standing)), year, company, service, output_dir)
+    fetch_trace(fetched.unionByName(stage(standing)), run, company, service, output_dir)
 
-    source = "recorded" if service.recordings else "live"
-    responses = union_all(
-        read_responses(spark, output_dir, endpoint).select(
-            F.lit(source).alias("source"),
-            F.lit(endpoint.name).alias("endpoint"),
-            "outcome",
-            "records",
-        )
-        for endpoint in ENDPOINTS
-    )
-    return responses.groupBy("source", "endpoint", "outcome").agg(
-        F.count("*").alias("responses"), F.sum("records").alias("records")
-    )
+    source = F.lit("recorded" if service.recordings else "live")
+    return _outcomes(spark, output_dir, run).select(source.alias("source"), "*")
 
 
 def rest_fetch_recorded(

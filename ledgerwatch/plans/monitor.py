@@ -166,8 +166,9 @@ class Monitor:
         return self.dataset.with_key(union_all(rows))
 
     def _compare(self, watchlist: DataFrame, runs: list[Run]) -> None:
-        all_pairs = consecutive_pairs(self.snapshots(), self.dataset.optional)
-        due = self.snapshots().where(F.col("is_published") & in_runs(runs))
+        snapshots = self.snapshots()
+        all_pairs = consecutive_pairs(snapshots, self.dataset.optional)
+        due = snapshots.where(F.col("is_published") & in_runs(runs))
         pairs = stage(all_pairs.join(due, [*SNAPSHOT], "left_semi"))
         changes = self.dataset.changes(self._rows_of(paired_runs(pairs)), pairs)
         report = format_report(changes, watchlist, self.dataset.report)

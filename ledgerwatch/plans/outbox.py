@@ -18,6 +18,7 @@ from ledgerwatch.plans.reports import REPORTS, Report, per_report
 
 # A cell holds at most 2 GB, so a longer report continues in further parts, one message each.
 ROWS_PER_PART = 1_000_000
+_BYTES_PER_ROW = 256
 
 # What a recipient gets without a name or gender, and the forms of address.
 DEFAULT_NAME = "Destinatário"
@@ -75,10 +76,16 @@ def _table_row(report: Report) -> Column:
     return F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
 
 
+def row_weight() -> Column:
+    """For how many rows of a part a report row counts: one, or more if its cells are long."""
+    cells = per_report(lambda report: F.concat_ws("", *report.digest_headings))
+    return F.floor(F.octet_length(cells) / _BYTES_PER_ROW) + 1
+
+
 def render_sections(rows: DataFrame, digest: Sequence[str], order: ColumnOrName) -> DataFrame:
     """One titled table in `html` per `digest` key, `report` and `part`, its rows by `order`.
 
-    The caller bounds the parts, and with them what any task has to hold.
+    The caller bounds the parts by `row_weight`, and with them what any task has to hold.
     """
     in_order = F.sort_array(F.collect_list(struct_of(order=order, html=per_report(_table_row))))
     html = F.concat(

@@ -15,9 +15,9 @@ from ledgerwatch.operators.shaping import order_columns, union_all
 from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, latest_runs, with_preceding
 from ledgerwatch.plans.budget_changes import ADDED, MODIFIED, budget_change_table
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS
-from ledgerwatch.session import cached, run_together, work_folder
+from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.runs import in_runs, read_runs, run_ids, run_start
-from ledgerwatch.sources.sinks import KeyedTable, read_or_empty, write_runs, write_snapshots
+from ledgerwatch.sources.sinks import KeyedTable, read_or_empty, stage, write_runs, write_snapshots
 from ledgerwatch.sources.tables import (
     ITEM_KEY,
     STORED_TABLES,
@@ -144,8 +144,7 @@ def publish_changes(
     output_dir = output_dir or work_folder(spark, "publish_changes")
     lines = read_budget_lines(spark, input_dir)
     table = KeyedTable(spark, f"{output_dir}/budget/standing_changes", ["cnpj"])
-    with cached(budget_change_table(lines, consecutive_pairs(lines))) as changes:
-        publish_latest(table, changes)
+    publish_latest(table, stage(budget_change_table(lines, consecutive_pairs(lines))))
 
     kind = F.col("tipo_mudanca")
     reports = table.read()
@@ -170,16 +169,12 @@ def merge_items(master: KeyedTable, items: DataFrame) -> None:
     arrives late gives the same table as if it had come in order.
     """
     item = ["cnpj", *ITEM_KEY]
-    known = []
+    sightings = items.select(*item, "row_id", "run_id", *COMMITMENT_AMOUNTS)
     if master.exists():
-        standing = master.read()
-        merged = standing.select("cnpj", F.explode("run_ids").alias("run_id")).distinct()
-        items = join_lookup(items, merged, SNAPSHOT, "left_anti")
-        known = [join_lookup(standing, items.select("cnpj").distinct(), ["cnpj"], "left_semi")]
-    arriving = items.select(*item, "row_id", "run_id", *COMMITMENT_AMOUNTS)
-    sightings = union_all(
-        [arriving, *[rows.withColumn("run_id", F.explode("run_ids")) for rows in known]]
-    )
+        known = master.read().withColumn("run_id", F.explode("run_ids"))
+        new = join_lookup(sightings, known.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+        touched = new.select("cnpj").distinct()
+        sightings = union_all([new, join_lookup(known, touched, ["cnpj"], "left_semi")])
     newest = F.max(F.struct("run_id", "row_id", *COMMITMENT_AMOUNTS))
     updated = sightings.groupBy(*item).agg(
         F.sort_array(F.collect_set("run_id")).alias("run_ids"),

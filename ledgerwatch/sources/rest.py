@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,16 +119,20 @@ def land(
     endpoint: Endpoint,
     service: Service,
     folder: str,
+    since: datetime | None = None,
     ask_again: bool = False,
 ) -> None:
     """Ask every distinct request that has not landed yet, and add the replies to `folder`.
 
-    The landed table has the layout that all other jobs read. A failed call lands like any other
-    and is not retried, unless a later call sets `ask_again` for requests without an answer.
+    The landed table has the layout that all other jobs read. Replies from before `since` are out
+    of date and do not count as landed. A failed call lands like any other and is not retried,
+    unless a later call sets `ask_again` for requests without an answer.
     """
     spark = requests.sparkSession
     landed = read_table_or_empty(spark, folder, endpoint.table)
-    settled = classify(landed, endpoint).where(is_answer()) if ask_again else landed
+    settled = landed.where(F.col("fetched_at") >= since) if since else landed
+    if ask_again:
+        settled = classify(settled, endpoint).where(is_answer())
     asked = {*endpoint.request, *endpoint.parameters}
     pending = (
         requests.select(*[F.col(name).cast(kind) for name, kind in landed.dtypes if name in asked])

@@ -8,6 +8,7 @@ import pytest
 
 from ledgerwatch.plans import digest, digest_sql
 from tests.helpers import dicts, rows, run_sql
+from tests.tables import add_tables
 
 CELLS = {
     "budget": "sigla_orgao dotacao campo_alterado valor_anterior valor_atualizado detalhes",
@@ -68,6 +69,12 @@ def test_a_report_too_long_for_one_cell_continues_in_parts(spark, awkward_dir):
     )
 
 
+def test_long_rows_fill_a_part_sooner(spark, input_dir):
+    add_tables(input_dir, budget_report_rows=[{"detalhes": "x" * 1200}] * 4)
+    sections = rows(digest.digest_sections(spark, input_dir, rows_per_part=10), "html")
+    assert [len(_parsed_tables(html)["budget"]) for (html,) in sections] == [2, 2]
+
+
 def test_every_valid_recipient_gets_one_message_even_after_a_rerun(spark, awkward_dir, output_dir):
     expected = _expected_tables(awkward_dir)
     people = {

@@ -86,6 +86,15 @@ def test_after_a_stop_only_what_has_not_landed_is_asked(spark, call_log, output_
     assert len({response_id for _, response_id in landed}) == len(_calls(call_log)) == 5
 
 
+def test_a_new_run_asks_anew_but_only_once(spark, call_log, input_dir):
+    add_tables(input_dir, settlement_responses=[{"cod_empenho": "7", "body": "{}"}])
+    service = _service(call_log, lambda _, query: (200, "{}"))
+    next_day = run(2, 24)["started_at"]
+    for since in (None, next_day, next_day):
+        rest.land(_requests(spark, "7"), SETTLEMENTS, service, input_dir, since)
+        assert len(_calls(call_log)) == (1 if since else 0)
+
+
 def test_unanswered_requests_can_be_sent_again(spark, call_log, input_dir, output_dir):
     add_tables(input_dir, settlement_responses=[{"cod_empenho": "7", "http_status": 500}])
     assert refetch_requests(spark, input_dir, output_dir).count() == 1
@@ -138,6 +147,8 @@ def test_every_hop_is_driven_by_the_one_before(spark, call_log, input_dir):
 def test_without_a_service_the_fetch_is_a_rehearsal(spark, awkward_dir):
     summary = rest_fetch_live(spark, awkward_dir)
     assert {source for source, _ in rows(summary, "source", "endpoint")} == {"recorded"}
+    with pytest.raises(ValueError, match="rehearsal"):
+        rest_fetch_live(spark, awkward_dir, awkward_dir)
 
 
 def test_a_named_service_needs_a_sound_token(spark, monkeypatch):
