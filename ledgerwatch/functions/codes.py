@@ -24,6 +24,8 @@ BUDGET_KEY_CODES = (
 
 # Widths of the watchlist codes whose leading zeros get lost in a sheet.
 CODE_WIDTHS = {"fonte": 2, "destinacao": 3, "vinculacao": 4}
+
+# Digits of an agency, a project and a case number, and the case number that stands for none.
 AGENCY_WIDTH = 2
 PROJECT_WIDTH = 4
 CASE_WIDTH = 16

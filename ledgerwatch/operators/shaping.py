@@ -13,7 +13,7 @@ MAX_WIDE_COLUMNS = 2_000
 
 
 class FoundKeys(NamedTuple):
-    """Pairs of map column and key, and whether those are all there are."""
+    """Pairs of map column and key, commonest first, and whether those are all there are."""
 
     keys: list[tuple[str, str]]
     is_complete: bool
@@ -58,7 +58,7 @@ def find_keys(frame: DataFrame, maps: Iterable[str], limit: int = MAX_WIDE_COLUM
         .orderBy(F.desc("count"), "map", "key")
         .take(limit + 1)
     )
-    return FoundKeys(sorted(row[:2] for row in commonest[:limit]), len(commonest) <= limit)
+    return FoundKeys([row[:2] for row in commonest[:limit]], len(commonest) <= limit)
 
 
 def _free_name(name: str, taken: set[str]) -> str:
@@ -74,7 +74,7 @@ def widen(frame: DataFrame, prefixes: Mapping[str, str], found: FoundKeys) -> Da
     """Replace map columns by one column per key found, named by the map's prefix and the key.
 
     Keys that were too rare to be found stay behind in their map, so nothing is lost. Spark cannot
-    store names that differ only in case; such a name gets a suffix like `__2`, and `widened_keys`
+    store names that differ only in case; the rarer gets a suffix like `__2`, and `widened_keys`
     still tells its exact key.
     """
     columns = [exact_column(name) for name in frame.columns if name not in prefixes]

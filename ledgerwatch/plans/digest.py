@@ -21,6 +21,10 @@ from ledgerwatch.sources.tables import read_table
 REPORT = ("cnpj", "report")
 WAITING_TABLES = {"budget": "budget_report_rows", "commitments": "commitment_report_rows"}
 
+# What follows the name of a report that is passed over, with and without a date.
+DATED = " com data "
+UNDATED = " sem data válida"
+
 _MONEY_CELLS = ("valor_anterior", "valor_atualizado")
 _VIEW_CELLS = ("sigla_orgao", "processo", "dotacao", "campo_alterado", *_MONEY_CELLS, "detalhes")
 
@@ -89,7 +93,7 @@ def digest_gate(
 ) -> DataFrame:
     """Whether a digest goes out to each creditor today, and if not, why."""
     name = per_report(lambda report: F.lit(report.display_name))
-    dated = F.coalesce(F.concat(F.lit(" com data "), "report_date"), F.lit(" sem data válida"))
+    dated = F.coalesce(F.concat(F.lit(DATED), "report_date"), F.lit(UNDATED))
     complaint = F.when(~_is_fresh(), F.concat(name, dated))
     reports = (
         _statuses(_read_waiting(spark, input_dir), today)

@@ -30,6 +30,7 @@ from ledgerwatch.sources.responses import (
     is_answer,
     listing_lengths,
     open_fields,
+    page_outcomes,
     read_responses,
     records,
     rejects,
@@ -203,10 +204,8 @@ def extract_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     runs = landed_runs(spark, input_dir, EXPENSES.table, COMMITMENTS.table)
     watchlist = read_table(spark, input_dir, "watchlist")
     expenses = _responses_of(spark, input_dir, EXPENSES, runs)
-    fates = {
-        "budget": expense_fates(expenses, watchlist, runs),
-        "commitments": page_fates(_responses_of(spark, input_dir, COMMITMENTS, runs)),
-    }
+    pages = page_outcomes(_responses_of(spark, input_dir, COMMITMENTS, runs))
+    fates = {"budget": expense_fates(expenses, watchlist, runs), "commitments": page_fates(pages)}
     outcome = F.col("outcome")
     verdict = (
         F.when(F.col("records") == 0, "empty")

@@ -173,9 +173,9 @@ def unusual_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     changes = stage(_all_changes(spark, input_dir))
     past = changes.where(~F.col("is_latest"))
-    latest = (
-        changes.where("is_latest").withColumns({"mean": F.log1p("size"), "variance": F.lit(1.0)})
-    )
+    # Without any evidence, a change is its own norm.
+    no_evidence = {"mean": F.log1p("size"), "variance": F.lit(1.0)}
+    latest = changes.where("is_latest").withColumns(no_evidence)
     kind = ["dataset", "campo_alterado", "added"]
     for level in (kind, [*kind, "cnpj"], [*kind, "cnpj", "dotacao", "cod_empenho"]):
         latest = _narrow_norm(latest, past, level)
@@ -184,9 +184,8 @@ def unusual_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     score = F.col("score")
     ties = ["dataset", "dotacao", "cod_empenho", "campo_alterado"]
     # The hash in the low bits spreads equal scores, which makes the order a nearly unique id.
-    order = F.shiftleft(F.rint(score * -1000).cast("bigint"), 40) + F.shiftrightunsigned(
-        F.xxhash64(*ties), 24
-    )
+    falling_score = F.rint(score * -1000).cast("bigint")
+    order = F.shiftleft(falling_score, 40) + F.shiftrightunsigned(F.xxhash64(*ties), 24)
     scored = stage(
         latest.withColumn("typical_size", F.round(F.expm1("mean"), 2))
         .withColumn("score", F.round((F.log1p("size") - F.col("mean")) / spread, 3))

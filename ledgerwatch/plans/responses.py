@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import flatten, json_values
-from ledgerwatch.functions.base import exact_column
+from ledgerwatch.functions.base import exact_column, struct_of
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.shaping import union_all, widened_keys
+from ledgerwatch.operators.shaping import MAX_WIDE_COLUMNS, union_all, widened_keys
 from ledgerwatch.schemas import ATTACHMENT_PREFIX
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, ENDPOINTS, SETTLEMENTS, Endpoint
@@ -21,6 +21,7 @@ from ledgerwatch.sources.responses import (
     is_answer,
     listing_lengths,
     open_fields,
+    page_outcomes,
     read_distinct_responses,
     read_responses,
     record_list,
@@ -126,7 +127,7 @@ def refetch_requests(
 
 def paged_scan(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every page that a commitment listing announced or that landed, and what became of it."""
-    responses = read_responses(spark, input_dir, COMMITMENTS)
+    responses = page_outcomes(read_responses(spark, input_dir, COMMITMENTS))
     lengths = listing_lengths(responses)
     landed = responses.groupBy(*COMMITMENTS.request).agg(
         F.max(F.struct(is_answer(), "response_id", "outcome", "records")).alias("deciding"),
@@ -238,28 +239,42 @@ def merge_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _attachment_cells(wide: DataFrame) -> Column:
+    """A wide record's attachments as `key` and `value`, from its columns and any map left over."""
+    cells = [
+        struct_of(key=F.lit(key), value=exact_column(name))
+        for name, key in widened_keys(wide, "attachments").items()
+    ]
+    in_columns = F.array(*cells).cast("array<struct<key: string, value: string>>")
+    if "attachments" not in wide.columns:
+        return in_columns
+    return F.concat(in_columns, F.coalesce(F.map_entries("attachments"), F.array()))
+
+
 def widen_attachments(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    max_columns: int = MAX_WIDE_COLUMNS,
 ) -> DataFrame:
-    """Write commitment records with one column per attachment key, and describe those columns."""
+    """Write commitment records with one column per attachment key, and describe those columns.
+
+    Beyond `max_columns`, the rarest keys stay in a map column; they are described like the others.
+    """
     output_dir = output_dir or work_folder(spark, "widen_attachments")
     typed = _commitment_records(spark, input_dir).select(
         "response_id", "position", *declared_fields(COMMITMENTS), *open_fields(COMMITMENTS)
     )
-    wide = widen_open_fields(typed, read_responses(spark, input_dir, COMMITMENTS), COMMITMENTS)
+    pages = read_responses(spark, input_dir, COMMITMENTS)
+    wide = widen_open_fields(typed, pages, COMMITMENTS, max_columns)
     table = write_table(wide, f"{output_dir}/commitments/wide_records")
-
-    cells = [
-        F.struct(F.lit(ATTACHMENT_PREFIX + key), F.length(exact_column(name)))
-        for name, key in widened_keys(table, "attachments").items()
-    ]
-    cell_type = "array<struct<column_name: string, length: int>>"
     return (
-        table.select(F.inline(F.array(*cells).cast(cell_type)))
-        .groupBy("column_name")
+        table.select(F.inline(_attachment_cells(table)))
+        .where(F.col("value").isNotNull())
+        .groupBy(F.concat(F.lit(ATTACHMENT_PREFIX), "key").alias("column_name"))
         .agg(
-            F.count("length").alias("filled_rows"),
-            F.count_if(F.col("length").isNull()).alias("null_rows"),
-            F.max("length").alias("max_length"),
+            F.count("*").alias("filled_rows"),
+            (table.count() - F.count("*")).alias("null_rows"),
+            F.max(F.length("value")).alias("max_length"),
         )
     )

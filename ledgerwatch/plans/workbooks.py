@@ -25,6 +25,7 @@ from ledgerwatch.sources.workbooks import (
     read_workbook_folder,
 )
 
+# The names of a creditor's input files, and the headings that its watchlist must have.
 WATCHLIST_FILE = "dotacoes.xlsx"
 RECIPIENTS_FILE = "emails.xlsx"
 WATCHLIST_TEXTS = ("contrato_gestao", "secretaria", *WATCHLIST_CODES)

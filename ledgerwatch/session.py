@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # With over 2,000 shuffle partitions, Spark would otherwise average a hot key's size away.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Compressed JSON and workbooks take much work per byte, so even small shuffles are spread.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A stream's state grows with the requests, so it is kept on disk rather than on the heap.

@@ -47,6 +47,7 @@ def _fields(read: FieldReader, *names: str) -> dict[str, Field]:
     return {name: Field(camel_case(name), read) for name in names}
 
 
+# The service's own names for its endpoints, record lists, query parameters and record fields.
 EXPENSES = Endpoint(
     name="despesas",
     table="expense_responses",

@@ -12,9 +12,10 @@ from ledgerwatch.functions.base import ColumnOrName
 from ledgerwatch.functions.flatten import further_fields
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import computed_once, find_keys, widen
+from ledgerwatch.operators.shaping import MAX_WIDE_COLUMNS, computed_once, find_keys, widen
 from ledgerwatch.schemas import ATTACHMENT_PREFIX
 from ledgerwatch.sources.endpoints import COMMITMENTS, Endpoint
+from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.tables import read_table
 
 OUTCOMES = ("ok", "empty", "invalid", "failed")
@@ -162,7 +163,9 @@ def open_fields(endpoint: Endpoint) -> list[Column]:
     ]
 
 
-def widen_open_fields(typed: DataFrame, classified: DataFrame, endpoint: Endpoint) -> DataFrame:
+def widen_open_fields(
+    typed: DataFrame, classified: DataFrame, endpoint: Endpoint, max_columns: int = MAX_WIDE_COLUMNS
+) -> DataFrame:
     """Turn the `open_fields` of typed records into one column per name.
 
     The names are looked up right away in the responses that the records came from, which takes
@@ -170,7 +173,14 @@ def widen_open_fields(typed: DataFrame, classified: DataFrame, endpoint: Endpoin
     """
     maps = records(classified, endpoint).select(*open_fields(endpoint))
     prefixes = {name: _COLUMN_PREFIXES[name] for name in maps.columns}
-    return widen(typed, prefixes, find_keys(maps, prefixes))
+    return widen(typed, prefixes, find_keys(maps, prefixes, max_columns))
+
+
+def page_outcomes(pages: DataFrame) -> DataFrame:
+    """Classified pages without their content, written out so that further looks need no parsing."""
+    return stage(
+        pages.select(*COMMITMENTS.request, "response_id", "outcome", "records", "announced")
+    )
 
 
 def listing_lengths(pages: DataFrame) -> DataFrame:

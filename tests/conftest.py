@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Neither UTC nor São Paulo, so that a job that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # A task gets two attempts, as it would get several on a cluster.
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

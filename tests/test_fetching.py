@@ -11,6 +11,7 @@ from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from ledgerwatch.plans.extracts import commitment_snapshot
 from ledgerwatch.plans.fetching import rest_fetch_live
@@ -86,6 +87,18 @@ def test_after_a_stop_only_what_has_not_landed_is_asked(spark, call_log, output_
     assert len({response_id for _, response_id in landed}) == len(_calls(call_log)) == 5
 
 
+def test_a_task_that_is_lost_and_retried_lands_its_replies_once(spark, call_log, output_dir):
+    def reply(_, query):
+        if query["codEmpenho"] == "5" and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("this attempt is lost on purpose")
+        return 200, "{}"
+
+    rest.land(_requests(spark, *"12345"), SETTLEMENTS, _service(call_log, reply), output_dir)
+    landed = read_table(spark, output_dir, SETTLEMENTS.table)
+    assert rows(landed, "cod_empenho") == [(code,) for code in "12345"]
+    assert len(_calls(call_log)) > 5
+
+
 def test_a_new_run_asks_anew_but_only_once(spark, call_log, input_dir):
     add_tables(input_dir, settlement_responses=[{"cod_empenho": "7", "body": "{}"}])
     service = _service(call_log, lambda _, query: (200, "{}"))

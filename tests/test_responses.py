@@ -4,9 +4,9 @@ import json
 
 import pytest
 
-from ledgerwatch.plans import responses
+from ledgerwatch.plans import responses, responses_sql
 from ledgerwatch.sources.responses import BODY, with_document
-from tests.helpers import dicts, rows
+from tests.helpers import assert_same_rows, dicts, rows, run_sql
 from tests.tables import add_tables, body, read_rows
 
 KINDS = {str: "text", bool: "boolean", int: "number", float: "number", list: "list"}
@@ -127,3 +127,8 @@ def test_the_wide_table_keeps_records_without_attachments(spark, input_dir, outp
         ("1", "2", "x | y", None),
         ("2", None, None, "t"),
     ]
+
+
+def test_keys_beyond_the_column_limit_are_still_described(spark, awkward_dir):
+    described = responses.widen_attachments(spark, awkward_dir, max_columns=3)
+    assert_same_rows(described, run_sql(awkward_dir, responses_sql.WIDEN_ATTACHMENTS_SQL))
