@@ -1 +1 @@
-"""Column expressions for text, codes, money, dates and JSON values. All run in the JVM."""
+"""Column expressions for text, codes, money, dates, JSON and sheet rows. All run in the JVM."""

@@ -29,7 +29,6 @@ from ledgerwatch.schemas import (
 )
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
-from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.tables import read_budget_lines, read_commitment_items, read_table
 from ledgerwatch.sources.workbooks import ROWS_PER_SHEET, write_workbooks
 
@@ -83,7 +82,7 @@ def export_commitment_workbooks(
         "data_hora_extracao": local_time_text("data_hora_extracao"),
     }
     watchlist = read_table(spark, input_dir, "watchlist")
-    labelled = stage(label_keys(rows, watchlist, clean_key("dotacao_completa")))
+    labelled = label_keys(rows, watchlist, clean_key("dotacao_completa"))
     return _per_creditor(labelled, columns, output_dir, "commitments")
 
 
@@ -104,7 +103,7 @@ def export_report_workbooks(
             "row_id", F.when(F.col("added"), -spread).otherwise(spread)
         )
         columns = {heading: F.col(name) for name, heading in report.headings.items()}
-        return _per_creditor(stage(rows), columns, output_dir, f"{report.dataset}_report")
+        return _per_creditor(rows, columns, output_dir, f"{report.dataset}_report")
 
     budget = budget_changes(lines, consecutive_pairs(lines, latest_only=True))
     commitments = commitment_changes(items, commitment_pairs(items, latest_only=True))

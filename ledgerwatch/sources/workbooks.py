@@ -5,14 +5,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.money import or_zero
+from ledgerwatch.functions.sheets import data_row, heading_row
 from ledgerwatch.operators.ranking import last_rows, number_rows
 from ledgerwatch.schemas import TOTAL
 from ledgerwatch.sources import folders
-from ledgerwatch.sources.sinks import write_table
+from ledgerwatch.sources.sinks import stage, write_table
 from ledgerwatch.tasks import workbooks
 
 # A sheet has 1,048,576 rows, and the first holds the headings.
@@ -72,12 +72,6 @@ def cell_text(cell: Column) -> Column:
     ).otherwise(cell.value)
 
 
-def _cell_kind(data_type: DataType) -> str:
-    if isinstance(data_type, BooleanType):
-        return "boolean"
-    return "number" if isinstance(data_type, NumericType) else "text"
-
-
 def _file_name(group: Sequence[str], part: Column) -> Column:
     """A readable name that is safe as a path; the hash keeps look-alike groups apart."""
     readable = F.left(F.regexp_replace(F.concat_ws("-", *group), "[^A-Za-z0-9]+", "-"), F.lit(80))
@@ -100,26 +94,36 @@ def write_workbooks(
     subfolders named by their first two characters. `folder/index` lists them with their group,
     `file_name`, `row_count`, the sums of the amounts in `totals` and `content`; it is returned.
     """
-    kinds = [_cell_kind(field.dataType) for field in rows.select(*columns.values()).schema]
-    uri = folders.task_uri(rows.sparkSession, f"{folder}/files")
-    part = F.expr(f"(_line - 1) DIV {rows_per_sheet} + 1")
+    totals = totals or {}
+    types = [field.dataType for field in rows.select(*columns.values()).schema]
+    sheet_row = F.col("sheet_row")
+    rendered = (
+        number_rows(stage(rows), group, "row_id", "_line")
+        .withColumn("sheet_row", (F.col("_line") - 1) % rows_per_sheet + 2)
+        .select(
+            *group,
+            _file_name(group, F.ceil(F.col("_line") / rows_per_sheet)).alias("file_name"),
+            sheet_row,
+            data_row(sheet_row, [*zip(columns.values(), types)]).alias("xml"),
+            *[amount.alias(name) for name, amount in totals.items()],
+        )
+    )
+
     file = Window.partitionBy("file_name")
     about = struct_of(
         **{name: name for name in (*group, "file_name")},
         row_count=F.count("*").over(file),
-        **{name: or_zero(F.sum(of).over(file)).cast(TOTAL) for name, of in (totals or {}).items()},
+        **{name: or_zero(F.sum(name).over(file)).cast(TOTAL) for name in totals},
     )
-    cells = F.array(*[column.cast("string") for column in columns.values()])
-    # The window has already brought each file's rows into one task.
+    # The window has already brought each file's rows into one task, which only compresses them.
     sheets = (
-        number_rows(rows, group, "row_id", "_line")
-        .withColumn("file_name", _file_name(group, part))
-        .withColumn("about", about)
-        .sortWithinPartitions("file_name", "_line")
-        .select("file_name", "about", cells.alias("cells"))
+        rendered.withColumn("about", about)
+        .sortWithinPartitions("file_name", sheet_row)
+        .select("file_name", "about", "xml")
     )
+    uri = folders.task_uri(rows.sparkSession, f"{folder}/files")
     files = sheets.mapInArrow(
-        partial(workbooks.write_files, uri, [*columns], kinds),
+        partial(workbooks.write_files, uri, heading_row([*columns])),
         f"about {dict(sheets.dtypes)['about']}, content binary",
     )
     return write_table(files.select("about.*", "content"), f"{folder}/index")

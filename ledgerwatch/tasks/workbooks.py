@@ -3,7 +3,7 @@
 import itertools
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs
@@ -77,12 +77,9 @@ def _save(file_system: pyarrow.fs.FileSystem, path: str, content: bytes) -> None
 
 
 def write_files(
-    folder_uri: str,
-    headings: Sequence[str],
-    kinds: Sequence[str],
-    batches: Iterable[pa.RecordBatch],
+    folder_uri: str, heading: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Save one workbook per run of rows with the same `file_name`, one sheet row per `cells`.
+    """Save one workbook per run of rows with the same `file_name`: the heading, then their `xml`.
 
     Gives one row per file: the struct `about` of its first row, and its `content`.
     """
@@ -90,12 +87,12 @@ def write_files(
     rows = (
         row
         for batch in batches
-        for row in zip(batch["file_name"].to_pylist(), batch["about"], batch["cells"].to_pylist())
+        for row in zip(batch["file_name"].to_pylist(), batch["about"], batch["xml"].to_pylist())
     )
     abouts, contents, size = [], [], 0
     for name, sheet in itertools.groupby(rows, key=lambda row: row[0]):
         _, about, first = next(sheet)
-        content = xlsx.write_sheet(headings, kinds, itertools.chain([first], (r[2] for r in sheet)))
+        content = xlsx.pack_sheet(itertools.chain([heading, first], (xml for _, _, xml in sheet)))
         _save(file_system, f"{folder}/{name[:2]}/{name}", content)
         abouts.append(about)
         contents.append(content)

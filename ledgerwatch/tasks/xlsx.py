@@ -4,9 +4,8 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from xml.etree import ElementTree
-from xml.sax.saxutils import escape
 
 Cell = tuple[int, str, str]
 
@@ -17,7 +16,6 @@ _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 # The format writes characters that XML cannot hold as _xHHHH_.
 _ESCAPED = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
-_NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9a-fA-F]{4})")
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
@@ -75,11 +73,6 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def _column_letters(number: int) -> str:
-    before, letter = divmod(number - 1, 26)
-    return (_column_letters(before) if before else "") + chr(ord("A") + letter)
-
-
 def read_first_sheet(content: bytes) -> dict[int, list[Cell]]:
     """The cells that hold a value, by row number, each as column number, kind and written text."""
     archive = zipfile.ZipFile(io.BytesIO(content))
@@ -130,17 +123,6 @@ _FIXED_PARTS = {
 }
 
 
-def _cell_xml(address: str, kind: str, value: str) -> str:
-    if kind == "number":
-        return f'<c r="{address}"><v>{value}</v></c>'
-    if kind == "boolean":
-        return f'<c r="{address}" t="b"><v>{int(value == "true")}</v></c>'
-    text = escape(
-        _NEEDS_ESCAPE.sub(lambda match: f"_x{ord(match[0]):04X}_", value), {"\r": "&#13;"}
-    )
-    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
-
-
 def _entry(name: str) -> zipfile.ZipInfo:
     """An archive entry without a time stamp, so that equal rows give equal bytes."""
     entry = zipfile.ZipInfo(name)
@@ -148,28 +130,14 @@ def _entry(name: str) -> zipfile.ZipInfo:
     return entry
 
 
-def write_sheet(
-    headings: Sequence[str], kinds: Sequence[str], rows: Iterable[Sequence[str | None]]
-) -> bytes:
-    """A workbook with one sheet. Rows are compressed as they come, and nulls stay blank."""
-    letters = [_column_letters(number) for number in range(1, len(headings) + 1)]
-
-    def row_xml(number: int, row_kinds: Sequence[str], values: Sequence[str | None]) -> bytes:
-        cells = [
-            _cell_xml(f"{letter}{number}", kind, value)
-            for letter, kind, value in zip(letters, row_kinds, values)
-            if value is not None
-        ]
-        return f'<row r="{number}">{"".join(cells)}</row>'.encode()
-
+def pack_sheet(rows: Iterable[str]) -> bytes:
+    """A workbook with one sheet of the given XML rows, which are compressed as they come."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(_entry(name), xml)
-        with archive.open(_entry(_SHEET_PART), "w") as sheet:
+        with archive.open(_entry(_SHEET_PART), "w") as part, io.BufferedWriter(part) as sheet:
             sheet.write(f'<worksheet xmlns="{_SHEETS}"><sheetData>'.encode())
-            sheet.write(row_xml(1, ["text"] * len(headings), headings))
-            for number, values in enumerate(rows, start=2):
-                sheet.write(row_xml(number, kinds, values))
+            sheet.writelines(row.encode() for row in rows)
             sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()

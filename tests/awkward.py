@@ -135,7 +135,7 @@ def _stored_tables(build: _Builder) -> dict[str, list[dict]]:
     budget = build.stored(
         260,
         contrato_gestao=LABELS,
-        secretaria=[None, " a\r\nb ", "_x0041_ \x01", "=1+1"],
+        secretaria=[None, " a\r\nb ", "_x0041_ \x01😀", "=1+1"],
         dotacao=[*LINE_KEYS, WATCHED_KEY],
         dotacao_exclusiva=[True, True, True, False, None],
         **{name: steady if name in WATCHED_AMOUNTS else AMOUNTS for name in BUDGET_AMOUNTS},
