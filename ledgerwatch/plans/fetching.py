@@ -8,6 +8,7 @@ from ledgerwatch.functions.dates import fiscal_period
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.ranking import last_rows
 from ledgerwatch.operators.shaping import union_all
+from ledgerwatch.operators.snapshots import latest_snapshots
 from ledgerwatch.plans import tracing
 from ledgerwatch.plans.extracts import commitment_extract
 from ledgerwatch.plans.watchlist import plan_expense_requests
@@ -23,7 +24,7 @@ from ledgerwatch.sources.responses import (
 from ledgerwatch.sources.rest import URL_SETTING, Service, land
 from ledgerwatch.sources.runs import Run, in_runs, read_runs
 from ledgerwatch.sources.sinks import stage
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, read_table_or_empty
 
 
 def _settlement_requests(codes: DataFrame, year: str, company: str) -> DataFrame:
@@ -89,7 +90,7 @@ def rest_fetch_live(
 
     The service is the one given, else the one that the session names. With neither, the job is a
     rehearsal against the responses recorded in `input_dir`, and says so in the column `source`.
-    A creditor for which no commitments arrive is traced from its stored snapshot.
+    A creditor for which no commitments arrive is traced from its stored snapshot, if it has one.
 
     Returns the number of the run's responses and their records per endpoint and outcome.
     """
@@ -103,7 +104,8 @@ def rest_fetch_live(
     run = runs[-1]
     watchlist = read_table(spark, input_dir, "watchlist")
     keys = ["cnpj", "cod_empenho", "cod_processo"]
-    stored = tracing.read_current_commitments(spark, input_dir).select(*keys)
+    history = read_table_or_empty(spark, input_dir, "stored_commitments")
+    stored = latest_snapshots(history).select(*keys)
 
     expenses = plan_expense_requests(watchlist, run.started_at)
     land(expenses.withColumn("run_id", F.lit(run.run_id)), EXPENSES, service, output_dir)
