@@ -36,6 +36,12 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a work folder that the running job made."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    file_system.delete(hadoop_path, True)
+
+
 def task_uri(spark: SparkSession, path: str) -> str:
     """The full URI of a path, in the form that Arrow's file systems open inside a task."""
     file_system, hadoop_path = _resolve(spark, path)
