@@ -18,7 +18,7 @@ PADDING = ord("\n")
 WINDOW = 320
 MARGIN = 32
 
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 1024
 
 
 def characters(texts: Ragged) -> Ragged:

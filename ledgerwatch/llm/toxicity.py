@@ -36,9 +36,9 @@ MAX_TERMS = 2_048
 NEIGHBOURS = 9
 
 # A term is kept if most examples that have it are toxic, with a log-likelihood ratio of at least
-# this (p < 0.00001).
-_MIN_ASSOCIATION = 19.5
-_BEGINNING_BYTES = (4, 5, 6, 7)
+# this (p < 0.001).
+_MIN_ASSOCIATION = 10.83
+_BEGINNING_BYTES = (4, 5, 6, 7, 8, 10)
 _EVIDENCE = 3
 _FILTER_BITS = 20
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -56,10 +56,14 @@ def _terms(cells: pa.Array) -> tuple[Ragged, Iterator[tuple[np.ndarray, np.ndarr
 
     def kinds() -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.arange(len(lengths)), hash_slices(texts.values, words.values, lengths)
-        heads = eight_bytes_at(texts.values)[words.values]
+        chunks = eight_bytes_at(texts.values)
         for size in _BEGINNING_BYTES:
             long = np.flatnonzero(lengths >= size)
-            yield long, scramble(heads[long] & BYTE_MASKS[size])
+            hashes = np.uint64(size)
+            for done in range(0, size, 8):
+                chunk = chunks[words.values[long] + done] & BYTE_MASKS[min(size - done, 8)]
+                hashes = scramble(hashes + chunk)
+            yield long, hashes
 
     return words, kinds()
 
@@ -156,7 +160,10 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept of a logistic fit, with Platt's softened targets."""
+    """The slope and intercept of a logistic fit, with Platt's softened targets.
+
+    If higher votes do not mean more toxicity, the fit is flat at the share of toxic examples.
+    """
     toxic, clean = labels.sum(), (1 - labels).sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     inputs, fit = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
@@ -164,6 +171,8 @@ def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]
         scores = _logistic(inputs @ fit)
         curvature = (inputs.T * scores * (1 - scores)) @ inputs + 1e-3 * np.eye(2)
         fit -= np.clip(np.linalg.solve(curvature, inputs.T @ (scores - targets)), -2, 2)
+    if fit[0] <= 0:
+        return 0.0, float(np.log(targets.sum() / (1 - targets).sum()))
     return float(fit[0]), float(fit[1])
 
 
