@@ -80,7 +80,7 @@ def _smallest_hashes(data: np.ndarray, window: int, gram: int) -> np.ndarray:
     head = min(gram, 8)
     chunks = eight_bytes_at(data)[: len(data) - head + 1] & BYTE_MASKS[head]
     hashes = _stir(_fold_ahead(chunks, head, gram, _stir), 1) * ODD_MULTIPLIER
-    return _fold_ahead(hashes, gram, window, np.minimum)
+    return _fold_ahead(hashes, 1, window - gram + 1, np.minimum)
 
 
 def signature_runs(texts: Ragged, window: int, gram: int) -> Runs:
