@@ -28,7 +28,7 @@ _CALL_BYTES = 1024
 _CALLS_PER_BATCH = 128
 
 # The first bytes of the white-space characters outside ASCII.
-_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+_WIDE_SPACE_LEADS = np.array([0xC2, 0xE1, 0xE2, 0xE3], np.uint8)
 
 
 def byte_characters() -> str:
@@ -38,19 +38,17 @@ def byte_characters() -> str:
     return "".join(c if c.isprintable() and c != " " else next(spare) for c in letters)
 
 
-def _is_space(data: np.ndarray) -> np.ndarray:
-    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """Where white space is followed by something else.
+def _safe_cuts(texts: Ragged) -> np.ndarray:
+    """Whether each byte is white space that is followed, in its text, by something else.
 
     The split pattern starts a match there whatever came before, and splits the text before as if
     it ended there. So the parts on both sides can be encoded apart, or next to any other.
     """
-    cuts = np.flatnonzero(_is_space(data[:-1]))
-    following = data[cuts + 1]
-    return cuts[~(_is_space(following) | np.isin(following, _WIDE_SPACE_LEADS, kind="sort"))]
+    data = texts.values
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_solid = np.append(~(is_space | np.isin(data, _WIDE_SPACE_LEADS, kind="sort")), False)
+    is_solid[texts.bounds] = False
+    return is_space & is_solid[1:]
 
 
 class ByteBpe:
@@ -121,8 +119,8 @@ class Encoder:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of each text, given as valid UTF-8."""
-        is_cut = np.zeros(len(texts.values) + 1, bool)
-        is_cut[_safe_cuts(texts.values)] = is_cut[texts.bounds] = True
+        is_cut = np.append(_safe_cuts(texts), True)
+        is_cut[texts.bounds] = True
         words = Ragged(texts.values, np.flatnonzero(is_cut))
 
         known = len(self._words)
@@ -138,8 +136,7 @@ class Encoder:
     def _encode_words(self, words: Ragged) -> Ragged:
         """Words that start at a safe cut are run together, to spare the library's cost per call."""
         starts = words.bounds[:-1]
-        joins = np.isin(starts, _safe_cuts(words.values)) & (words.lengths() > 1)
-        opens = ~joins | run_starts(starts // _CALL_BYTES)
+        opens = ~_safe_cuts(words)[starts] | run_starts(starts // _CALL_BYTES)
         runs = Ragged(words.values, np.append(starts[opens], words.bounds[-1]))
         strings = runs.to_binary().cast(pa.string()).to_pylist()
         ids = np.fromiter(chain.from_iterable(self._encode_strings(strings)), ID_TYPE)
