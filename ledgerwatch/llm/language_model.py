@@ -95,13 +95,14 @@ class BackoffAutomaton:
         """The weight of each word of a stream, read from left to right.
 
         The stream is cut into lanes that advance together. A lane starts `memory` words early,
-        which brings it into the very state that the lane before it ends in.
+        which brings it into the very state that the lane before it ends in; the first follows on
+        from the stream's end.
         """
         starts = np.arange(0, len(words), _LANE_TOKENS)
         states = np.full(len(starts), _ROOT)
         weights = np.empty((_LANE_TOKENS, len(starts)))
         for offset in range(-self.memory, _LANE_TOKENS):
-            states, gathered = self.step(states, words.take(starts + offset, mode="clip"))
+            states, gathered = self.step(states, words.take(starts + offset, mode="wrap"))
             weights[max(offset, 0)] = gathered
         return weights.T.ravel()[: len(words)]
 
