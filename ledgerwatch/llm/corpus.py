@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerwatch.functions.base import exact_column
 from ledgerwatch.llm.arrays import BATCH_BYTES, small_batches
 from ledgerwatch.sources.tables import table_path
 
@@ -71,14 +72,16 @@ def with_computed_columns(
     columns. Other columns pass through, and those with the name of a new one are replaced.
     """
     fields = StructType.fromDDL(added)
-    rows = rows.drop(*(name for name in fields.names if name != source))
-    passed = [field for field in rows.schema if keep_source or field.name != source]
-    schema = StructType([*passed, *fields])
+    passed = rows.drop(*fields.names, *([] if keep_source else [source])).columns
+    # Inside the task, columns go by position: `mapInArrow` cannot take every name.
+    inputs = rows.select(*map(exact_column, [*passed, source]))
+    inputs = inputs.toDF(*(f"_{place}" for place in range(len(passed))), "cells")
+    schema = StructType([*inputs.schema[:-1], *fields])
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns_of = start_task()
-        for batch in small_batches(batches, source):
-            kept = [batch[field.name] for field in passed]
-            yield pa.record_batch([*kept, *columns_of(batch[source])], names=schema.names)
+        for batch in small_batches(batches, "cells"):
+            *kept, cells = batch.columns
+            yield pa.record_batch([*kept, *columns_of(cells)], names=schema.names)
 
-    return rows.mapInArrow(compute, schema)
+    return inputs.mapInArrow(compute, schema).toDF(*passed, *fields.names)
