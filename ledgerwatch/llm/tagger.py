@@ -4,7 +4,7 @@ Tag 0 is outside any span; kind k begins with tag 2k + 1 and goes on with tag 2k
 laid out as [time, feature, window], so that each step works on contiguous rows of all windows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +19,7 @@ WINDOW = 320
 MARGIN = 32
 
 _WINDOWS_AT_ONCE = 1024
+_ROUNDING = 1e-3
 
 
 def characters(texts: Ragged) -> Ragged:
@@ -176,8 +177,8 @@ class Tagger:
         Each character takes its scores from the window in which it has a margin on both sides. One
         best path is then found over each whole text, so spans may cross windows.
 
-        That path is outside wherever the outside tag leads by more than transitions could make
-        up, so Viterbi needs to run only over the stretches between such characters.
+        That path is outside wherever no span could pay for itself, which is nearly everywhere. So
+        Viterbi needs to run only over the stretches that are left.
         """
         core = window - 2 * margin
         # Every text starts a window of its own, so its tags do not depend on the texts around it.
@@ -186,34 +187,50 @@ class Tagger:
         stream = np.full(lines[-1] + window, PADDING, np.uint8)
         for line, text in zip(lines.tolist(), texts):
             stream[margin + line : margin + line + len(text)] = text
-        offsets = ranges(0, counts) * core
-        starts = np.repeat(lines[:-1], counts) + offsets
-        firsts = np.repeat(texts.bounds[:-1], counts) + offsets
-        filled = np.repeat(texts.lengths(), counts) - offsets
-
-        moves = self.transitions
-        gain = (moves - moves[:, :1]).max(axis=0) + (moves - moves[:1]).max(axis=1)
-        positions, scores = [np.empty(0, np.int64)], [np.empty((0, len(moves)), moves.dtype)]
+        starts = np.repeat(lines[:-1], counts) + ranges(0, counts) * core
         windows = np.lib.stride_tricks.sliding_window_view(stream, window)
-        for at in range(0, len(starts), _WINDOWS_AT_ONCE):
-            some = slice(at, at + _WINDOWS_AT_ONCE)
-            found = self.emissions(windows[starts[some]].T.astype(np.intp, order="C"), margin)
-            rival = found[:, 1] + gain[1]
-            for tag in range(2, len(moves)):
-                np.maximum(rival, found[:, tag] + gain[tag], out=rival)
-            time, row = np.nonzero((rival >= found[:, 0]) & (np.arange(core)[:, None] < filled[some]))
-            positions.append(firsts[at + row] + time)
-            scores.append(found[time, :, row])
-
-        positions, scores = np.concatenate(positions), np.concatenate(scores)
-        order = np.argsort(positions)
-        positions = positions[order]
+
+        def read(numbers: np.ndarray) -> Iterator[np.ndarray]:
+            for at in range(0, len(numbers), _WINDOWS_AT_ONCE):
+                codes = windows[starts[numbers[at : at + _WINDOWS_AT_ONCE]]]
+                yield self.emissions(codes.T.astype(np.intp, order="C"), margin)
+
+        tags = np.zeros(len(texts.values), np.uint8)
+        if not len(tags):
+            return tags
+        # A place is a character's position among the cores of all windows.
+        gains = np.concatenate([self._gains(scores).T for scores in read(np.arange(len(starts)))])
+        places, first_places = self._in_doubt(gains.ravel()), bounds_of(counts) * core
+        rows = np.searchsorted(first_places, places, "right") - 1
+        positions = texts.bounds[rows] + places - first_places[rows]
+        in_text = positions < texts.bounds[rows + 1]
+        places, positions = places[in_text], positions[in_text]
+        if not len(places):
+            return tags
+
+        numbers, index = np.unique(places // core, return_inverse=True)
+        scores = np.concatenate(list(read(numbers)), axis=2)[places % core, :, index]
         opens = (np.diff(positions, prepend=-2) > 1) | np.isin(positions, texts.bounds)
         runs = Ragged(positions, np.append(np.flatnonzero(opens), len(positions)))
-        tags = np.zeros(len(texts.values), np.uint8)
-        tags[positions] = self.best_paths(scores[order], runs)
+        tags[positions] = self.best_paths(scores, runs)
         return tags
 
+    def _gains(self, scores: np.ndarray) -> np.ndarray:
+        """The most that each character could add to a path by being inside a span."""
+        ways_in = self.transitions.max(axis=0) - self.transitions[0, 0]
+        best = scores[:, 1] + ways_in[1]
+        for tag in range(2, len(ways_in)):
+            np.maximum(best, scores[:, tag] + ways_in[tag], out=best)
+        return best - scores[:, 0]
+
+    def _in_doubt(self, gains: np.ndarray) -> np.ndarray:
+        """The places in some stretch whose `gains`, with the best way out of a span, are no loss."""
+        way_out = (self.transitions[1:, 0] - self.transitions[0, 0]).max()
+        so_far = np.cumsum(np.append(0.0, gains))
+        highest_after = np.maximum.accumulate(so_far[:0:-1])[::-1]
+        highest_after += way_out + _ROUNDING
+        return np.flatnonzero(highest_after >= np.minimum.accumulate(so_far, out=so_far)[:-1])
+
     def spans(self, texts: Ragged) -> list[tuple[int, str, int, int]]:
         """The row, kind, start and end of each span in some texts of codes."""
         tags = self.tag(texts)
