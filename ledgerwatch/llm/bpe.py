@@ -6,14 +6,14 @@ are spelled in those. Decoding goes through the same table backwards.
 
 import base64
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -23,7 +23,8 @@ from ledgerwatch.llm.corpus import text_or_empty, with_computed_columns
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_WORDS = 650_000
+_REMEMBERED_WORD_BYTES = 24
 _CALL_BYTES = 1024
 _CALLS_PER_BATCH = 128
 
@@ -51,6 +52,12 @@ def _safe_cuts(texts: Ragged) -> np.ndarray:
     return is_space & is_solid[1:]
 
 
+def _stops_after_letters(data: np.ndarray) -> np.ndarray:
+    """Where a comma or full stop follows one of a-z. A match ends there, so this is a cut too."""
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    return stops[(data[stops] >= ord("a")) & (data[stops] <= ord("z"))] + 1
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary without special tokens, split by the library's own pattern."""
 
@@ -109,30 +116,36 @@ class ByteBpe:
 
 
 class Encoder:
-    """Encodes the batches of one task. Words repeat, so the library sees each of them once."""
+    """Encodes batch after batch. Words repeat, so the library sees most of them only once."""
 
     def __init__(self, bpe: ByteBpe):
         # Spark gives a task one core, where the library would start a thread for each there is.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._bpe = bpe
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self.bpe = bpe
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of each text, given as valid UTF-8."""
         is_cut = np.append(_safe_cuts(texts), True)
-        is_cut[texts.bounds] = True
+        is_cut[_stops_after_letters(texts.values)] = is_cut[texts.bounds] = True
         words = Ragged(texts.values, np.flatnonzero(is_cut))
-
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words.to_binary()]))
-        new_ids = self._encode_words(Ragged.from_binary(coded.dictionary[known:]))
-        word_ids = pa.concat_arrays([self._word_ids, new_ids.to_binary()])
-        if coded.dictionary.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._word_ids = coded.dictionary, word_ids
-
-        ids = Ragged.from_binary(word_ids.take(coded.indices[known:]), ID_TYPE)
+        coded = pc.dictionary_encode(words.to_binary())
+        ids = Ragged.from_binary(self._ids_of(coded.dictionary).take(coded.indices), ID_TYPE)
         return Ragged(ids.values, ids.bounds[np.searchsorted(words.bounds, texts.bounds)])
 
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        spelled = words.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._remembered.get, spelled)), pa.binary())
+        is_new = known.is_null().to_numpy(zero_copy_only=False)
+        new_words = Ragged.from_binary(words.filter(is_new))
+        new = self._encode_words(new_words).to_binary()
+        room = _REMEMBERED_WORDS - len(self._remembered)
+        short = np.flatnonzero(new_words.lengths() <= _REMEMBERED_WORD_BYTES)[:room]
+        self._remembered.update(
+            zip(spelled[is_new][short], new.to_numpy(zero_copy_only=False)[short])
+        )
+        return pc.replace_with_mask(known, is_new, new)
+
     def _encode_words(self, words: Ragged) -> Ragged:
         """Words that start at a safe cut are run together, to spare the library's cost per call."""
         starts = words.bounds[:-1]
@@ -140,14 +153,30 @@ class Encoder:
         runs = Ragged(words.values, np.append(starts[opens], words.bounds[-1]))
         strings = runs.to_binary().cast(pa.string()).to_pylist()
         ids = np.fromiter(chain.from_iterable(self._encode_strings(strings)), ID_TYPE)
-        return Ragged(ids, np.searchsorted(self._bpe.byte_bounds(ids), words.bounds))
+        return Ragged(ids, np.searchsorted(self.bpe.byte_bounds(ids), words.bounds))
 
     def _encode_strings(self, strings: Sequence[str]) -> Iterator[list[int]]:
         for some in batched(strings, _CALLS_PER_BATCH):
-            for encoding in self._bpe.tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            for encoding in self.bpe.tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield encoding.ids
 
 
+def worker_encoder(spark: SparkSession, bpe: ByteBpe) -> Callable[[], Encoder]:
+    """A function that gives a task the encoder of its Python worker.
+
+    A worker keeps its copy of a broadcast from task to task, and so what the encoder remembers.
+    """
+    shared = spark.sparkContext.broadcast({"tokenizer": bpe.tokenizer})
+
+    def encoder() -> Encoder:
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(ByteBpe(own["tokenizer"]))
+        return own["encoder"]
+
+    return encoder
+
+
 def encode_documents(
     docs: DataFrame, bpe: ByteBpe, offsets: bool = False, packed: bool = False
 ) -> DataFrame:
@@ -160,25 +189,21 @@ def encode_documents(
     tokens, and invalid UTF-8 is read as U+FFFD. Other columns pass through, unless a new one
     replaces them. No rows give no rows.
     """
+    encoder = worker_encoder(docs.sparkSession, bpe)
 
-    def start_task():
-        encoder = Encoder(bpe)
-
-        def columns(cells: pa.Array) -> list:
-            texts = Ragged.from_binary(cells)
-            ids = encoder.encode(texts)
-            signed = Ragged(ids.values.view(np.int32), ids.bounds)
-            spans = bpe.offsets(texts, ids) if offsets else ()
-            encoded = ids.to_binary() if packed else signed.to_lists()
-            return [ids.lengths(), encoded, *(side.to_lists() for side in spans)]
-
-        return columns
+    def columns(cells: pa.Array) -> list:
+        texts = Ragged.from_binary(cells)
+        ids = encoder().encode(texts)
+        signed = Ragged(ids.values.view(np.int32), ids.bounds)
+        spans = encoder().bpe.offsets(texts, ids) if offsets else ()
+        encoded = ids.to_binary() if packed else signed.to_lists()
+        return [ids.lengths(), encoded, *(side.to_lists() for side in spans)]
 
     added = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
     if offsets:
         added += ", starts array<int>, ends array<int>"
     texts = docs.withColumn("text", F.make_valid_utf8(text_or_empty()))
-    return with_computed_columns(texts, "text", added, start_task)
+    return with_computed_columns(texts, "text", added, columns)
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
@@ -189,6 +214,7 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
     the bytes and can be joined to its neighbour's. Null ids give the empty text, null elements
     are skipped, and an id outside the vocabulary raises an error.
     """
+    encoder = worker_encoder(encoded.sparkSession, bpe)
 
     @F.arrow_udf("binary")
     def pack(lists: pa.Array) -> pa.Array:
@@ -196,11 +222,11 @@ def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:
         return Ragged(ids.values.astype(ID_TYPE), ids.bounds).to_binary()
 
     def columns(cells: pa.Array) -> list:
-        return [bpe.decode(Ragged.from_binary(cells, ID_TYPE)).to_binary()]
+        return [encoder().bpe.decode(Ragged.from_binary(cells, ID_TYPE)).to_binary()]
 
     if dict(encoded.dtypes)["ids"] == "binary":
-        rows = with_computed_columns(encoded, "ids", "decoded binary", lambda: columns, True)
+        rows = with_computed_columns(encoded, "ids", "decoded binary", columns, True)
     else:
         packed = encoded.withColumn("decoded", pack(F.array_compact("ids")))
-        rows = with_computed_columns(packed, "decoded", "decoded binary", lambda: columns)
+        rows = with_computed_columns(packed, "decoded", "decoded binary", columns)
     return rows.withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))

@@ -63,13 +63,13 @@ def with_computed_columns(
     rows: DataFrame,
     source: str,
     added: str,
-    start_task: Callable[[], Callable[[pa.Array], Sequence]],
+    columns_of: Callable[[pa.Array], Sequence],
     keep_source: bool = False,
 ) -> DataFrame:
     """Compute the columns `added` (a DDL list) from a text or binary column, batch by batch.
 
-    `start_task` is called once per task, and returns the function from a batch's cells to the new
-    columns. Other columns pass through, and those with the name of a new one are replaced.
+    `columns_of` turns a batch's cells into the new columns. Other columns pass through, and those
+    with the name of a new one are replaced.
     """
     fields = StructType.fromDDL(added)
     passed = rows.drop(*fields.names, *([] if keep_source else [source])).columns
@@ -79,7 +79,6 @@ def with_computed_columns(
     schema = StructType([*inputs.schema[:-1], *fields])
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns_of = start_task()
         for batch in small_batches(batches, "cells"):
             *kept, cells = batch.columns
             yield pa.record_batch([*kept, *columns_of(cells)], names=schema.names)

@@ -3,6 +3,7 @@
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -125,4 +126,4 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """
     added = "spans array<struct<kind: string, start: long, end: long, by_rule: boolean>>, text string"
     texts = docs.withColumn("text", F.make_valid_utf8(text_or_empty()))
-    return with_computed_columns(texts, "text", added, lambda: lambda cells: _find(tagger, cells))
+    return with_computed_columns(texts, "text", added, partial(_find, tagger))

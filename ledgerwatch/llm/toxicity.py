@@ -323,7 +323,7 @@ def fit_toxicity(
             return [terms.to_lists(), Ragged(counts, terms.bounds).to_lists()]
 
         added = "terms array<long>, counts array<long>"
-        examples = with_computed_columns(sample, "text", added, lambda: counted).toArrow()
+        examples = with_computed_columns(sample, "text", added, counted).toArrow()
     examples = examples.sort_by("doc_id")
     counts = Ragged.from_lists(examples["counts"]).values
     return build_model(
@@ -347,7 +347,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     columns pass through, unless a new one replaces them. No rows give no rows.
     """
     texts = docs.withColumn("text", _valid_text())
-    return with_computed_columns(texts, "text", SCORE_COLUMNS, lambda: model.score)
+    return with_computed_columns(texts, "text", SCORE_COLUMNS, model.score)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
