@@ -15,3 +15,5 @@ CATCH_UP_DAY = date(2025, 3, 17)
 POSITION_DAY = date(2025, 3, 20)
 PAYABLES_DAY = date(2025, 3, 28)
 PLANNING_CLOCK = datetime(2026, 1, 1, 1, 30, tzinfo=timezone.utc)
+REPORTING_CLOCK = datetime(2025, 3, 29, 1, 30, tzinfo=timezone.utc)
+RETENTION_DAY = date(2025, 3, 21)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, snapshot_index
+from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, named_runs, snapshot_index
+from ledgerwatch.sources.sinks import stage
 
 
 def consecutive_pairs(
@@ -41,8 +42,25 @@ def consecutive_pairs(
 
 def paired_runs(pairs: DataFrame) -> list[int]:
     """The runs on either side of any pair. A table kept by run need not be read beyond them."""
-    sides = pairs.select(F.explode(F.array("run_id", "previous_run_id"))).dropna()
-    return [run_id for (run_id,) in sides.distinct().collect()]
+    return named_runs(pairs, "run_id", "previous_run_id")
+
+
+def paired_rows(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of the `paired_runs`. The filter reaches the scan and prunes its partitions."""
+    return rows.where(F.col("run_id").isin(paired_runs(pairs)))
+
+
+def latest_comparison(rows: DataFrame, optional: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The rows and the pairs that compare each creditor's last two snapshots.
+
+    Of the rest of the history, only `cnpj` and `run_id` are read.
+    """
+    pairs = consecutive_pairs(rows, latest_only=True)
+    if optional:
+        rows = paired_rows(rows, pairs)
+        return rows, stage(consecutive_pairs(rows, optional, latest_only=True))
+    pairs = stage(pairs)
+    return paired_rows(rows, pairs), pairs
 
 
 def align(
@@ -54,12 +72,13 @@ def align(
 ) -> DataFrame:
     """One row per pair and key found on either side. Of a repeated key the last `row_id` counts.
 
-    The row has the pair's columns, the keys, `in_old` and `in_new`, the new row's `measures` and
-    `context`, and the old row's measures; see `old`.
+    The row has the pair's columns, the keys, `in_old` and `in_new`, the new row's `row_id`,
+    `measures` and `context`, and the old row's measures; see `old`.
 
     The snapshots are never joined with each other. Each row is tagged with the side it plays in a
     pair, and one aggregation both removes repeated keys and brings the sides together, so a key
-    that is repeated millions of times shrinks before the shuffle.
+    that is repeated millions of times shrinks before the shuffle. It needs no sort as long as
+    `measures` and `context` have a fixed width; join text back by `row_id` instead.
     """
     sides = F.array(
         struct_of(_side_run_id="run_id", _is_new=F.lit(True)),
@@ -74,6 +93,7 @@ def align(
     return tagged.groupBy(*keys, *pairs.columns).agg(
         F.bool_or(~is_new).alias("in_old"),
         F.bool_or(is_new).alias("in_new"),
+        F.max(new_order).alias("row_id"),
         *[F.max_by(name, old_order).alias(f"old_{name}") for name in measures],
         *[F.max_by(name, new_order).alias(name) for name in (*measures, *context)],
     )

@@ -1,125 +1,31 @@
-"""Connected components and hop counts over many graphs at once, such as one per creditor.
-
-Edges are rows of three strings: `graph`, `source` and `target`. Nearly all graphs are small, and
-those with at most `task_edges` edges are finished inside a task in one pass, however deep they
-are. Larger ones are worked on by joins across the cluster, each pass written to the shared work
-folder, until what is left of them is small too.
-"""
+"""Breadth-first search over many graphs at once, such as one per creditor."""
 
 import itertools
-from collections.abc import Callable
-from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.base import struct_of
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.sources.sinks import stage
-from ledgerwatch.tasks import graphs
-
-TASK_EDGES = 250_000
-
-_ARROW_TYPES = {"int": pa.int32(), "string": pa.string()}
-
-
-def _split_by_size(edges: DataFrame, task_edges: int) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the small graphs, and those of the large ones if there are any."""
-    large = edges.groupBy("graph").count().where(F.col("count") > task_edges)
-    if large.isEmpty():
-        return edges, None
-    return (
-        join_lookup(edges, large, ["graph"], "left_anti"),
-        join_lookup(edges, large, ["graph"], "left_semi"),
-    )
-
-
-def _solve_in_tasks(edges: DataFrame, solve: Callable, value_type: str) -> DataFrame:
-    packed = edges.groupBy("graph").agg(F.collect_list(F.struct("source", "target")).alias("edges"))
-    return packed.select("graph", "edges.source", "edges.target").mapInArrow(
-        partial(graphs.solve_graphs, solve, _ARROW_TYPES[value_type]),
-        f"graph string, node string, value {value_type}",
-    )
-
-
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a shuffled order."""
-
-    def priority(end: str) -> Column:
-        return struct_of(rank=F.xxhash64(end, F.lit(seed)), node=end)
-
-    first_end = F.least(priority("source"), priority("target"))
-    return (
-        edges.select(
-            "graph", first_end.alias("first"), F.explode(F.array("source", "target")).alias("node")
-        )
-        .groupBy("graph", "node")
-        .agg(F.min("first")["node"].alias("leader"))
-    )
-
-
-def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
-        edges = join_lookup(edges, leaders.toDF("graph", end, f"{end}_leader"), ["graph", end])
-    ends = ("source_leader", "target_leader")
-    return (
-        edges.where(F.col("source_leader") != F.col("target_leader"))
-        .select("graph", F.least(*ends).alias("source"), F.greatest(*ends).alias("target"))
-        .distinct()
-    )
-
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """For each `graph` and `node`, a `root` that it shares with exactly its component.
-
-    A pass over the large graphs merges every node into its leader, which about halves a chain, so
-    the number of passes grows with the logarithm of a graph's size, not with its depth.
-    """
-    passes = []
-    small, large = _split_by_size(stage(edges.distinct()), task_edges)
-    while large is not None:
-        leaders = stage(_leaders(large, seed=len(passes)))
-        passes.append((small, leaders))
-        small, large = _split_by_size(stage(_between_leaders(large, leaders)), task_edges)
-
-    def solved(graph_edges: DataFrame) -> DataFrame:
-        return _solve_in_tasks(graph_edges, graphs.roots, "string").toDF("graph", "node", "root")
+from ledgerwatch.sources.workspace import Workspace
 
-    roots = stage(solved(small))
-    for small, leaders in reversed(passes):
-        rooted = join_lookup(
-            leaders, roots.toDF("graph", "leader", "root"), ["graph", "leader"], "left"
-        )
-        merged = rooted.select("graph", "node", F.coalesce("root", "leader").alias("root"))
-        roots = stage(solved(small).union(merged))
-    return roots
+_NODE = ["graph", "node"]
 
 
-def hop_counts(starts: DataFrame, edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """For each `graph` and `node` reachable along `edges`, its `hops`; the `starts` have 1.
+def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each `graph` and `node` reachable from `source` to `target`, its `hops`; `starts` have 1.
 
-    Every pass takes one hop, and drops the edges that lead to a node just reached. Edges that
-    leave such a node lose their source, which marks their targets as the next to be reached.
+    The edges are written once. Each hop writes only its frontier, the nodes reached for the first
+    time, which Spark broadcasts while it is small. So a lost executor costs at most one hop.
     """
-    found = []
-    reached = stage(starts.select("graph", "node").distinct())
-    for hop in itertools.count(1):
-        found.append(reached.withColumn("hops", F.lit(hop)))
-        onward = join_lookup(
-            edges, reached.toDF("graph", "target"), ["graph", "target"], "left_anti"
-        )
-        sources = reached.selectExpr("graph", "node AS source", "true AS is_reached")
-        remaining = join_lookup(onward, sources, ["graph", "source"], "left").select(
-            "graph", F.when(F.col("is_reached").isNull(), F.col("source")).alias("source"), "target"
-        )
-        small, edges = _split_by_size(stage(remaining.distinct()), task_edges)
-        finished = _solve_in_tasks(small, graphs.hops, "int")
-        found.append(finished.select("graph", "node", (F.col("value") + hop).alias("hops")))
-        if edges is None:
-            break
-        reached = edges.where(F.col("source").isNull()).selectExpr("graph", "target AS node")
-        if reached.isEmpty():
-            break
-    return union_all(found)
+    with Workspace(edges.sparkSession) as work:
+        edges = work.stage(edges.selectExpr("graph", "source AS node", "target").distinct())
+        frontier, found = work.stage(starts.select(*_NODE).distinct()), []
+        for hop in itertools.count(1):
+            found.append(frontier.withColumn("hops", F.lit(hop)))
+            onward = join_lookup(edges, frontier, _NODE, "left_semi")
+            targets = onward.selectExpr("graph", "target AS node").distinct()
+            frontier = work.stage(targets.join(union_all(found), _NODE, "left_anti"))
+            if frontier.isEmpty():
+                return stage(union_all(found))

@@ -1,16 +1,11 @@
-"""Picking and numbering rows within groups without sending a whole group to one task."""
+"""Picking rows within groups without sending a whole group to one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.base import ColumnOrName, as_column
-from ledgerwatch.operators.joins import join_lookup
-
-# A 64-bit id is read as 24 bits of region, 24 bits of block and 16 bits within the block.
-_BLOCK_BITS = 16
-_REGION_BITS = 24
 
 
 def top_rows(
@@ -38,47 +33,3 @@ def last_values(
     Unlike `last_rows`, this needs no sort while the columns have a fixed width.
     """
     return frame.groupBy(*group).agg(*[F.max_by(name, order).alias(name) for name in columns])
-
-
-def number_rows(
-    frame: DataFrame,
-    group: Sequence[str],
-    order: str,
-    name: str,
-    ties: Sequence[str] = (),
-    weight: Column | int = 1,
-) -> DataFrame:
-    """Number the rows of each group from 1, by an integer id `order` that is (nearly) unique.
-
-    With a `weight`, a row counts as that many, which makes its number a running total.
-
-    Rows are numbered within blocks of neighbouring ids, and the sizes of the earlier blocks are
-    added. Those sizes are summed in two levels too, so however the ids are spread, no window
-    holds more than 2^16 rows or 2^24 sizes.
-    """
-
-    def so_far(partition: Sequence[str], *by: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*by)
-        return F.sum("_size").over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    block, region, size = [*group, "_block"], [*group, "_region"], F.col("_size")
-    rows = frame.withColumns({"_block": F.shiftright(order, _BLOCK_BITS), "_size": F.lit(weight)})
-    blocks = (
-        rows.groupBy(*block)
-        .agg(F.sum(size).alias("_size"))
-        .withColumn("_region", F.shiftright("_block", _REGION_BITS))
-    )
-    regions = (
-        blocks.groupBy(*region)
-        .agg(F.sum(size).alias("_size"))
-        .select(*region, (so_far(group, "_region") - size).alias("_before"))
-    )
-    offsets = join_lookup(blocks, regions, region).select(
-        *block, (F.col("_before") + so_far(region, "_block") - size).alias("_before")
-    )
-    return (
-        rows.withColumn(name, so_far(block, order, *ties))
-        .join(offsets, block)
-        .withColumn(name, F.col(name) + F.col("_before"))
-        .drop("_block", "_size", "_before")
-    )

@@ -2,21 +2,16 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from ledgerwatch.functions.base import ColumnOrName, exact_column, struct_of
+from ledgerwatch.schemas import MEASURE_PREFIX
 
-MAX_WIDE_COLUMNS = 2_000
-
-
-class FoundKeys(NamedTuple):
-    """Pairs of map column and key, commonest first, and whether those are all there are."""
-
-    keys: list[tuple[str, str]]
-    is_complete: bool
+# Far beyond any real set of field names: more than this means that values are being sent as names.
+MAX_COLUMNS = 100_000
 
 
 def columns_starting(frame: DataFrame, prefix: str) -> list[str]:
@@ -24,6 +19,12 @@ def columns_starting(frame: DataFrame, prefix: str) -> list[str]:
     return [name for name in frame.columns if name.startswith(prefix)]
 
 
+def measure_columns(frame: DataFrame) -> list[str]:
+    """The amounts of a table: its columns of numbers whose names start with `MEASURE_PREFIX`."""
+    names = columns_starting(frame, MEASURE_PREFIX)
+    return [name for name in names if isinstance(frame.schema[name].dataType, NumericType)]
+
+
 def order_columns(frame: DataFrame, preferred: Sequence[str]) -> DataFrame:
     """The table with those of the `preferred` columns that it has first, then all others."""
     rank = {name: place for place, name in enumerate(preferred)}
@@ -47,52 +48,46 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame
 
 
-def find_keys(frame: DataFrame, maps: Iterable[str], limit: int = MAX_WIDE_COLUMNS) -> FoundKeys:
-    """The commonest keys of some map columns, at most `limit` in all, from one pass."""
+def find_keys(frame: DataFrame, maps: Iterable[str]) -> list[tuple[str, str]]:
+    """Every map column and key that occur in a table, in order, from one pass."""
     key_lists = F.array(*[struct_of(map=F.lit(name), keys=F.map_keys(name)) for name in maps])
-    commonest = (
-        frame.select(F.inline(key_lists))
-        .select("map", F.explode("keys").alias("key"))
-        .groupBy("map", "key")
-        .count()
-        .orderBy(F.desc("count"), "map", "key")
-        .take(limit + 1)
-    )
-    return FoundKeys([row[:2] for row in commonest[:limit]], len(commonest) <= limit)
-
-
-def _free_name(name: str, taken: set[str]) -> str:
-    free, copy = name, 1
-    while free.lower() in taken:
-        copy += 1
-        free = f"{name}__{copy}"
-    taken.add(free.lower())
-    return free
-
-
-def widen(frame: DataFrame, prefixes: Mapping[str, str], found: FoundKeys) -> DataFrame:
-    """Replace map columns by one column per key found, named by the map's prefix and the key.
-
-    Keys that were too rare to be found stay behind in their map, so nothing is lost. Spark cannot
-    store names that differ only in case; the rarer gets a suffix like `__2`, and `widened_keys`
-    still tells its exact key.
+    keys = frame.select(F.inline(key_lists)).select("map", F.explode("keys").alias("key"))
+    found = keys.distinct().orderBy("map", "key").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the records have over {MAX_COLUMNS} field names, too many for a table")
+    return list(map(tuple, found))
+
+
+def widen(frame: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
+    """Replace map columns by one column for each of their keys, named by a prefix and the key.
+
+    Finding the keys reads `frame`. Unless `spark.sql.caseSensitive` is on, Spark cannot store names
+    that differ only in case; the later then gets a suffix like `__2`, and `full_name` still tells
+    what it stands for.
     """
-    columns = [exact_column(name) for name in frame.columns if name not in prefixes]
-    taken = {name.lower() for name in frame.columns}
-    for source, prefix in prefixes.items():
-        keys = [key for owner, key in found.keys if owner == source]
-        for key in keys:
-            name = _free_name(prefix + key, taken)
-            columns.append(F.col(source)[key].alias(name, metadata={"map": source, "key": key}))
-        if not found.is_complete:
-            columns.append(without_keys(source, keys).alias(source))
+    is_exact = frame.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    folded = str if is_exact else str.lower
+    kept = [name for name in frame.columns if name not in prefixes]
+    columns, taken = list(map(exact_column, kept)), set(map(folded, kept))
+    for source, key in find_keys(frame, prefixes):
+        name, copy = prefixes[source] + key, 1
+        while folded(name) in taken:
+            copy += 1
+            name = f"{prefixes[source]}{key}__{copy}"
+        taken.add(folded(name))
+        about = {"map": source, "name": prefixes[source] + key}
+        columns.append(F.col(source)[key].alias(name, metadata=about))
     return frame.select(*columns)
 
 
-def widened_keys(frame: DataFrame, source: str) -> dict[str, str]:
-    """The key behind each column that `widen` made of map `source`, also once written and read."""
-    fields = [field for field in frame.schema if field.metadata.get("map") == source]
-    return {field.name: field.metadata["key"] for field in fields}
+def full_name(field: StructField) -> str:
+    """The name of a column without any suffix from `widen`, also once it is written and read."""
+    return field.metadata.get("name", field.name)
+
+
+def widened_columns(frame: DataFrame, source: str) -> list[str]:
+    """The columns that `widen` made of the map `source`."""
+    return [field.name for field in frame.schema if field.metadata.get("map") == source]
 
 
 def without_keys(mapping: ColumnOrName, keys: Sequence[str]) -> Column:

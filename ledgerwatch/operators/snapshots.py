@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.ranking import last_values
-
-SNAPSHOT = ("cnpj", "run_id")
+from ledgerwatch.schemas import SNAPSHOT
+from ledgerwatch.sources.sinks import stage
 
 
 def in_run_order(*within: str) -> WindowSpec:
@@ -53,9 +53,20 @@ def latest_runs(rows: DataFrame) -> DataFrame:
     return rows.groupBy("cnpj").agg(F.max("run_id").alias("run_id"))
 
 
+def named_runs(table: DataFrame, *columns: str) -> list[int]:
+    """The runs in some columns of a table; the list grows with the calendar, not with the data."""
+    named = table.select(F.explode(F.array(*columns)).alias("run_id"))
+    return sorted(named.agg(F.collect_set("run_id")).first()[0])
+
+
 def latest_snapshots(rows: DataFrame) -> DataFrame:
-    """All rows of each creditor's latest snapshot."""
-    return join_lookup(rows, latest_runs(rows), SNAPSHOT, "left_semi")
+    """All rows of each creditor's latest snapshot.
+
+    They are chosen from `cnpj` and `run_id` alone; the other columns are read in those runs only.
+    """
+    latest = stage(latest_runs(rows))
+    recent = rows.where(F.col("run_id").isin(named_runs(latest, "run_id")))
+    return join_lookup(recent, latest, SNAPSHOT, "left_semi")
 
 
 def key_history(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,15 @@ from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.dates import local_day
 from ledgerwatch.functions.money import format_brl, or_zero, total
 from ledgerwatch.functions.text import or_empty
-from ledgerwatch.operators.diff import align, consecutive_pairs, delta, differs, old
+from ledgerwatch.operators.diff import (
+    align,
+    consecutive_pairs,
+    delta,
+    differs,
+    latest_comparison,
+    old,
+    paired_rows,
+)
 from ledgerwatch.operators.ranking import top_rows
 from ledgerwatch.plans.reports import BUDGET_REPORT, format_report, publish_report
 from ledgerwatch.schemas import BUDGET_AMOUNTS, TOTAL, WATCHED_AMOUNTS, camel_case
@@ -90,6 +98,12 @@ def budget_change_table(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return budget_changes(lines, pairs).selectExpr(*HISTORY_COLUMNS)
 
 
+def latest_budget_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The report rows of each creditor's latest snapshot, each with whether its line is `added`."""
+    changes = budget_changes(*latest_comparison(read_budget_lines(spark, input_dir)))
+    return format_report(changes, read_table(spark, input_dir, "watchlist"), BUDGET_REPORT, "added")
+
+
 def budget_change_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -98,9 +112,7 @@ def budget_change_report(
     The rows become each creditor's standing report; a creditor without changes keeps its old one.
     """
     output_dir = output_dir or work_folder(spark, "budget_change_report")
-    lines = read_budget_lines(spark, input_dir)
-    changes = budget_changes(lines, stage(consecutive_pairs(lines, latest_only=True)))
-    report = format_report(changes, read_table(spark, input_dir, "watchlist"), BUDGET_REPORT)
+    report = latest_budget_report(spark, input_dir).drop("added")
     return publish_report(report, output_dir, BUDGET_REPORT)
 
 
@@ -120,8 +132,8 @@ def budget_full_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     Unlike the change report it covers shared lines, removed lines and all sixteen amounts. A line
     on one side only is shown by its available amount.
     """
-    lines = read_budget_lines(spark, input_dir)
-    pairs = consecutive_pairs(lines, latest_only=True).where(F.col("previous_run_id").isNotNull())
+    lines, pairs = latest_comparison(read_budget_lines(spark, input_dir))
+    pairs = pairs.where(F.col("previous_run_id").isNotNull())
     in_old, in_new = F.col("in_old"), F.col("in_new")
     amounts = [
         struct_of(column_name=F.lit(name), old_amount=old(name), amount=name)
@@ -157,13 +169,15 @@ def net_budget_change(
     """
     lines = read_budget_lines(spark, input_dir)
     early = in_runs([run for run in read_runs(spark, input_dir) if run.day <= since])
-    pairs = lines.groupBy("cnpj").agg(
-        F.max("run_id").alias("run_id"),
-        F.max(F.when(early, F.col("run_id"))).alias("previous_run_id"),
+    pairs = stage(
+        lines.groupBy("cnpj").agg(
+            F.max("run_id").alias("run_id"),
+            F.max(F.when(early, F.col("run_id"))).alias("previous_run_id"),
+        )
     )
     added = ~F.col("in_old")
     return (
-        align(lines, pairs, LINE_KEY, WATCHED_AMOUNTS, ["dotacao_exclusiva"])
+        align(paired_rows(lines, pairs), pairs, LINE_KEY, WATCHED_AMOUNTS, ["dotacao_exclusiva"])
         .where(F.col("dotacao_exclusiva") & (added | differs(*WATCHED_AMOUNTS)))
         .select(
             "cnpj",

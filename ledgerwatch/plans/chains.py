@@ -7,13 +7,15 @@ from ledgerwatch import defaults
 from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.codes import UNKNOWN_CASE, canonical_code, is_known_case, unmask_case
 from ledgerwatch.functions.text import MISSING_MARKERS, trimmed
-from ledgerwatch.operators.graphs import TASK_EDGES, connected_components, hop_counts
+from ledgerwatch.operators.components import connected_components
+from ledgerwatch.operators.graphs import hop_counts
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import computed_once
 from ledgerwatch.plans.tracing import payable_answers, read_current_commitments
 from ledgerwatch.sources.endpoints import PAYABLES
 from ledgerwatch.sources.responses import declared_fields, records
 from ledgerwatch.sources.sinks import stage
+from ledgerwatch.sources.workspace import Workspace
 
 
 def _node(kind: str, name: Column, usable: Column) -> Column:
@@ -26,10 +28,7 @@ def _search_nodes(code: Column, case: Column) -> Column:
 
 
 def payables_closure(
-    spark: SparkSession,
-    input_dir: str,
-    year: str = defaults.FISCAL_YEAR,
-    task_edges: int = TASK_EDGES,
+    spark: SparkSession, input_dir: str, year: str = defaults.FISCAL_YEAR
 ) -> DataFrame:
     """Extend the trace until nothing new turns up, and tell after how many hops each payable did.
 
@@ -62,13 +61,13 @@ def payables_closure(
     earliest = F.max(struct_of(earliness=-F.col("hops"), amount="val_compromisso"))
     return (
         found.where(F.col("id_compromisso").isNotNull())
-        .join(hop_counts(starts, edges, task_edges), ["graph", "node"])
+        .join(hop_counts(starts, edges), ["graph", "node"])
         .groupBy(F.col("graph").alias("cnpj"), "id_compromisso")
         .agg(F.min("hops").alias("hops"), earliest["amount"].alias("val_compromisso"))
     )
 
 
-def case_clusters(spark: SparkSession, input_dir: str, task_edges: int = TASK_EDGES) -> DataFrame:
+def case_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each creditor's commitments grouped by shared cases and contracts, directly or in chains.
 
     Commitments are linked to their cases and contracts, never to each other, so a case shared by
@@ -91,11 +90,13 @@ def case_clusters(spark: SparkSession, input_dir: str, task_edges: int = TASK_ED
         F.col("cnpj").alias("graph"), commitment.alias("source"), F.explode(links).alias("target")
     ).dropna()
 
-    members = (
-        connected_components(edges, task_edges)
-        .where(F.col("node").startswith("code:"))
-        .selectExpr("graph AS cnpj", "substring(node, length('code:') + 1) AS cod_empenho", "root")
-    )
+    with Workspace(spark) as work:
+        members = stage(
+            connected_components(edges, ["graph"], work.stage)
+            .where(F.col("node").startswith("code:"))
+            .selectExpr("graph", "substring(node, length('code:') + 1)", "root")
+            .toDF("cnpj", "cod_empenho", "root")
+        )
     clusters = members.groupBy("cnpj", "root").agg(
         F.min("cod_empenho").alias("cluster_code"), F.count("*").alias("cluster_size")
     )

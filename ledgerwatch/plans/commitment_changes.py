@@ -7,13 +7,20 @@ from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.codes import canonical_code
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.functions.text import clean_text
-from ledgerwatch.operators.diff import align, consecutive_pairs, differs, old, on_both_sides
-from ledgerwatch.operators.shaping import columns_starting
+from ledgerwatch.operators.diff import (
+    align,
+    consecutive_pairs,
+    differs,
+    latest_comparison,
+    old,
+    on_both_sides,
+)
+from ledgerwatch.operators.shaping import measure_columns
 from ledgerwatch.operators.snapshots import in_run_order, key_history
 from ledgerwatch.plans.reports import COMMITMENT_REPORT, format_report, publish_report
-from ledgerwatch.schemas import MEASURE_PREFIX, MONEY, camel_case
+from ledgerwatch.schemas import MONEY, SNAPSHOT, camel_case
 from ledgerwatch.session import work_folder
-from ledgerwatch.sources.sinks import stage, write_table
+from ledgerwatch.sources.sinks import write_table
 from ledgerwatch.sources.tables import ITEM_KEY, read_commitment_items, read_table
 
 # A new item is reported under the net amount's name, but with its gross amount.
@@ -35,9 +42,9 @@ HISTORY_COLUMNS = (
 )
 
 
-def commitment_pairs(items: DataFrame, latest_only: bool = False) -> DataFrame:
+def commitment_pairs(items: DataFrame) -> DataFrame:
     """Consecutive commitment snapshots, noting which amounts both sides have."""
-    return consecutive_pairs(items, columns_starting(items, MEASURE_PREFIX), latest_only)
+    return consecutive_pairs(items, measure_columns(items))
 
 
 def commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -45,8 +52,7 @@ def commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
 
     An amount that either snapshot lacks altogether is not compared. Removed items give nothing.
     """
-    measures = columns_starting(items, MEASURE_PREFIX)
-    context = ["processo", "numero_contrato", "data_hora_extracao"]
+    measures = measure_columns(items)
     added = ~F.col("in_old")
     new_item = struct_of(
         is_change=added,
@@ -63,19 +69,14 @@ def commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
         )
         for name in measures
     ]
-    described = items.withColumns(
-        {
-            "processo": clean_text("cod_processo"),
-            "numero_contrato": clean_text("numero_original_contrato"),
-        }
-    )
     return (
-        align(described, pairs, ITEM_KEY, measures, context)
+        align(items, pairs, ITEM_KEY, measures, ["data_hora_extracao"])
         .where(F.col("in_new") & (added | differs(*measures)))
         .select(
             *pairs.columns,
             *ITEM_KEY,
-            *context,
+            "row_id",
+            "data_hora_extracao",
             added.alias("added"),
             F.inline(F.array(new_item, *amounts)),
         )
@@ -84,6 +85,27 @@ def commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def described_commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`commitment_changes` with the case and contract of the item's new row."""
+    row = [*SNAPSHOT, "row_id"]
+    texts = items.select(*row, "cod_processo", "numero_original_contrato")
+    changes = commitment_changes(items, pairs).join(texts, row)
+    return changes.withColumns(
+        {
+            "processo": clean_text("cod_processo"),
+            "numero_contrato": clean_text("numero_original_contrato"),
+        }
+    )
+
+
+def latest_commitment_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The report rows of each creditor's latest snapshot, each with whether its item is `added`."""
+    items = read_commitment_items(spark, input_dir)
+    changes = described_commitment_changes(*latest_comparison(items, measure_columns(items)))
+    watchlist = read_table(spark, input_dir, "watchlist")
+    return format_report(changes, watchlist, COMMITMENT_REPORT, "added")
+
+
 def commitment_change_table(items: DataFrame, pairs: DataFrame) -> DataFrame:
     """`commitment_changes` in the columns of the change history."""
     return commitment_changes(items, pairs).select(*HISTORY_COLUMNS)
@@ -97,9 +119,7 @@ def commitment_change_report(
     The rows become each creditor's standing report; a creditor without changes keeps its old one.
     """
     output_dir = output_dir or work_folder(spark, "commitment_change_report")
-    items = read_commitment_items(spark, input_dir)
-    changes = commitment_changes(items, stage(commitment_pairs(items, latest_only=True)))
-    report = format_report(changes, read_table(spark, input_dir, "watchlist"), COMMITMENT_REPORT)
+    report = latest_commitment_report(spark, input_dir).drop("added")
     return publish_report(report, output_dir, COMMITMENT_REPORT)
 
 
@@ -115,8 +135,7 @@ def commitment_change_history(
 
 def retrace_commitments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The commitments to trace again, because they are new or were settled or paid further."""
-    items = read_commitment_items(spark, input_dir)
-    pairs = consecutive_pairs(items, PAYMENT_AMOUNTS, latest_only=True)
+    items, pairs = latest_comparison(read_commitment_items(spark, input_dir), PAYMENT_AMOUNTS)
     moved = F.greatest(*[on_both_sides(name) & differs(name) for name in PAYMENT_AMOUNTS])
     return (
         align(items, pairs, ITEM_KEY, PAYMENT_AMOUNTS)

@@ -19,26 +19,25 @@ from ledgerwatch.schemas import (
     SNAPSHOT_SCHEMAS,
     USUAL_ATTACHMENTS,
 )
-from ledgerwatch.session import cached, run_together, work_folder
+from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, Endpoint
 from ledgerwatch.sources.responses import (
     LISTING,
     announced_pages,
-    answers,
+    answered_records,
     deciding_responses,
-    declared_fields,
     is_answer,
     listing_lengths,
-    open_fields,
     page_outcomes,
     read_responses,
-    records,
     rejects,
     widen_open_fields,
+    with_typed_records,
 )
 from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, run_start
 from ledgerwatch.sources.sinks import read_or_empty, write_runs, write_snapshots
 from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.workspace import Workspace
 
 
 def snapshots_path(output_dir: str, dataset: str) -> str:
@@ -54,11 +53,9 @@ def read_snapshots(spark: SparkSession, output_dir: str, dataset: str) -> DataFr
 def budget_extract(responses: DataFrame, watchlist: DataFrame, runs: list[Run]) -> DataFrame:
     """One row per run, watched line and record of its answer, with its `open_fields`.
 
-    Records are typed once per request, before they fan out to the lines that share it.
+    The responses come `with_typed_records`, so no record is typed for each line that shares it.
     """
-    expenses = records(answers(responses, EXPENSES), EXPENSES, *EXPENSES.request).select(
-        *EXPENSES.request, "position", *declared_fields(EXPENSES), *open_fields(EXPENSES)
-    )
+    expenses = answered_records(responses, EXPENSES)
     return (
         join_lookup(watched_lines(watchlist), expenses, [*REQUEST_CODES])
         .drop(*REQUEST_CODES)
@@ -69,14 +66,11 @@ def budget_extract(responses: DataFrame, watchlist: DataFrame, runs: list[Run])
 def commitment_extract(pages: DataFrame, watchlist: DataFrame, runs: list[Run]) -> DataFrame:
     """One row per record on the announced pages of each listing: keyed, masked and labelled.
 
-    The usual attachment keys have columns; everything else is still in the `open_fields`.
+    The pages come `with_typed_records`. The usual attachment keys get columns; everything else is
+    still in the `open_fields`.
     """
-    wanted = join_lookup(answers(pages, COMMITMENTS), listing_lengths(pages), LISTING).where(
-        F.col("num_pagina").between(1, F.col("last_page"))
-    )
-    typed = records(wanted, COMMITMENTS, *COMMITMENTS.request).select(
-        *COMMITMENTS.request, "position", *declared_fields(COMMITMENTS), *open_fields(COMMITMENTS)
-    )
+    listed = join_lookup(answered_records(pages, COMMITMENTS), listing_lengths(pages), LISTING)
+    typed = listed.where(F.col("num_pagina").between(1, F.col("last_page"))).drop("last_page")
     items = typed.withColumns(
         {
             "dotacao_completa": commitment_budget_key(),
@@ -113,9 +107,7 @@ def _with_fate(expected: DataFrame, responses: DataFrame, endpoint: Endpoint) ->
 def _responses_of(
     spark: SparkSession, input_dir: str, endpoint: Endpoint, runs: list[Run]
 ) -> DataFrame:
-    """The classified responses of some runs. Only rejects keep their body."""
-    responses = read_responses(spark, input_dir, endpoint).where(in_runs(runs))
-    return responses.withColumn("body", F.when(~is_answer(), F.col("body")))
+    return read_responses(spark, input_dir, endpoint).where(in_runs(runs))
 
 
 @dataclass(frozen=True)
@@ -135,7 +127,8 @@ class Publisher:
         """Publish budget snapshots, and set aside the watchlist rows that have no flag."""
         watchlist = read_table(self.spark, self.input_dir, "watchlist")
         quarantine_unflagged(watchlist, self.output_dir)
-        with cached(_responses_of(self.spark, self.input_dir, EXPENSES, runs)) as responses:
+        with Workspace(self.spark) as work:
+            responses = work.stage(self._typed(EXPENSES, runs))
             rows = budget_extract(responses, watchlist, runs)
             fates = expense_fates(responses, watchlist, runs)
             self._write("budget", EXPENSES, runs, responses, rows, fates)
@@ -143,10 +136,15 @@ class Publisher:
     def commitments(self, runs: list[Run]) -> None:
         """Publish commitment snapshots."""
         watchlist = read_table(self.spark, self.input_dir, "watchlist")
-        with cached(_responses_of(self.spark, self.input_dir, COMMITMENTS, runs)) as pages:
+        with Workspace(self.spark) as work:
+            pages = work.stage(self._typed(COMMITMENTS, runs))
             rows = commitment_extract(pages, watchlist, runs)
             self._write("commitments", COMMITMENTS, runs, pages, rows, page_fates(pages))
 
+    def _typed(self, endpoint: Endpoint, runs: list[Run]) -> DataFrame:
+        responses = _responses_of(self.spark, self.input_dir, endpoint, runs)
+        return with_typed_records(responses, endpoint)
+
     def _write(
         self,
         dataset: str,
@@ -161,10 +159,14 @@ class Publisher:
         if self.complete_only:
             rows = join_lookup(rows, unanswered.select(*LISTING).distinct(), LISTING, "left_anti")
         known_columns = StructType.fromDDL(SNAPSHOT_SCHEMAS[dataset]).names
-        wide = order_columns(widen_open_fields(rows, responses, endpoint), known_columns)
+
+        def publish() -> None:
+            wide = order_columns(widen_open_fields(rows), known_columns)
+            write_snapshots(wide, snapshots_path(folder, dataset), ids)
+
         run_together(
             self.spark,
-            lambda: write_snapshots(wide, snapshots_path(folder, dataset), ids),
+            publish,
             lambda: write_runs(rejects(responses), f"{folder}/quarantine/{endpoint.table}", ids),
             lambda: write_runs(unanswered, f"{folder}/unanswered/{endpoint.table}", ids),
         )

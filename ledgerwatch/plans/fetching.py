@@ -18,8 +18,10 @@ from ledgerwatch.sources.responses import (
     announced_pages,
     has_failed,
     listing_lengths,
+    read_landed,
     read_responses,
     with_document,
+    with_typed_records,
 )
 from ledgerwatch.sources.rest import URL_SETTING, Service, land
 from ledgerwatch.sources.runs import Run, in_runs, read_runs
@@ -88,16 +90,15 @@ def rest_fetch_live(
 ) -> DataFrame:
     """Fetch the latest run's expenses, commitment pages, settlements and payables, hop by hop.
 
-    The service is the one given, else the one that the session names. With neither, the job is a
-    rehearsal against the responses recorded in `input_dir`, and says so in the column `source`.
+    The service is the one given, else the one that the session names; with neither, the job stops.
     A creditor for which no commitments arrive is traced from its stored snapshot, if it has one.
 
     Returns the number of the run's responses and their records per endpoint and outcome.
     """
     output_dir = output_dir or work_folder(spark, "rest_fetch")
-    service = service or Service.configured(spark) or Service.recorded(input_dir)
-    if service.recordings and service.recordings.rstrip("/") == output_dir.rstrip("/"):
-        raise ValueError(f"a rehearsal must not land among real responses; set {URL_SETTING}")
+    service = service or Service.configured(spark)
+    if service is None:
+        raise ValueError(f"set {URL_SETTING} to the service's address, or run rehearse_fetch")
     runs = read_runs(spark, input_dir)
     if not runs:
         raise ValueError("extraction_runs names no run to fetch")
@@ -111,7 +112,8 @@ def rest_fetch_live(
     land(expenses.withColumn("run_id", F.lit(run.run_id)), EXPENSES, service, output_dir)
     creditors = watchlist.select("cnpj").union(stored.select("cnpj"))
     pages = fetch_commitment_pages(creditors, run, service, output_dir)
-    fetched = stage(commitment_extract(pages, watchlist, [run]).select(*keys))
+    typed = stage(with_typed_records(pages, COMMITMENTS))
+    fetched = stage(commitment_extract(typed, watchlist, [run]).select(*keys))
     standing = join_lookup(stored, fetched.select("cnpj").distinct(), ["cnpj"], "left_anti")
     fetch_trace(fetched.unionByName(stage(standing)), run, company, service, output_dir)
 
@@ -119,6 +121,18 @@ def rest_fetch_live(
     return _outcomes(spark, output_dir, run).select(source.alias("source"), "*")
 
 
+def rehearse_fetch(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    company: str = defaults.COMPANY,
+) -> DataFrame:
+    """Go through all hops of `rest_fetch_live`, with landed responses in the service's place."""
+    if output_dir and output_dir.rstrip("/") == input_dir.rstrip("/"):
+        raise ValueError("a rehearsal must not land among real responses")
+    return rest_fetch_live(spark, input_dir, output_dir, Service.recorded(input_dir), company)
+
+
 def rest_fetch_recorded(
     spark: SparkSession,
     input_dir: str,
@@ -141,7 +155,7 @@ def rest_fetch_recorded(
         .when(F.col("document").isNull(), "bad_json")
         .otherwise("fetched")
     )
-    landed = read_table(spark, output_dir, SETTLEMENTS.table)
+    landed = read_landed(spark, output_dir, SETTLEMENTS)
     replies = last_rows(landed, SETTLEMENTS.request, "response_id").join(
         requests, [*SETTLEMENTS.request], "left_semi"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.diff import consecutive_pairs
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.ranking import number_rows
+from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.regression import exact_sum, fit_linear, fit_logistic
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.operators.snapshots import in_run_order, key_history
@@ -19,7 +19,7 @@ from ledgerwatch.schemas import WATCHED_AMOUNTS
 from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.tables import ITEM_KEY, LINE_KEY, read_budget_lines, read_commitment_items
 
-# How many of a key's earlier snapshots its features look back on.
+# How many of a key's earlier snapshots its features look back on, by default.
 MEMORY = 12
 # A jump in the settled share beyond this is a correction, not a pace, and is learnt as this much.
 LARGEST_STEP = 0.25
@@ -39,14 +39,15 @@ def _follows_directly(keys: tuple[str, ...]) -> Column:
     return F.lag("run_seq").over(in_run_order(*keys)) == F.col("run_seq") - 1
 
 
-def predict_budget_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+def predict_budget_changes(spark: SparkSession, input_dir: str, memory: int = MEMORY) -> DataFrame:
     """The chance that each budget line changes in the next run, so that it can be polled first.
 
-    A logistic model weighs how often the line changed lately, whether it did last time, and
-    whether it has frozen funds. `changed` tells what then happened in the held-out snapshot.
+    A logistic model weighs how often the line changed in its last `memory` snapshots, whether it
+    did last time, and whether it has frozen funds. `changed` tells what then happened in the
+    held-out snapshot.
     """
     line_runs = in_run_order(*LINE_KEY)
-    lately = line_runs.rowsBetween(-MEMORY, -1)
+    lately = line_runs.rowsBetween(-memory, -1)
     amounts = F.array(*map(or_zero, WATCHED_AMOUNTS))
     is_frozen = or_zero("val_congelado") > or_zero("val_descongelado")
     steps = stage(
@@ -77,17 +78,18 @@ def _between(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def forecast_settled_share(spark: SparkSession, input_dir: str) -> DataFrame:
+def forecast_settled_share(spark: SparkSession, input_dir: str, memory: int = MEMORY) -> DataFrame:
     """Forecast how much of each commitment item will be settled by the next run.
 
     A linear model predicts the next step of the settled share from the share so far, the item's
-    own pace and how often it moved, trusting each more the longer the item has been seen.
+    own pace and how often it moved in its last `memory` snapshots, trusting each more the longer
+    the item has been seen.
     """
     settled, committed = (F.col(name) for name in ("val_liquidado", "val_total_empenhado"))
     share = F.when(committed > 0, _between(F.try_divide(settled.cast("double"), committed), 0, 1))
     items = read_commitment_items(spark, input_dir).withColumn("share", share)
     item_runs = in_run_order(*ITEM_KEY)
-    lately = item_runs.rowsBetween(-MEMORY, -1)
+    lately = item_runs.rowsBetween(-memory, -1)
     previous = F.col("previous_share")
     steps = stage(
         key_history(items, ITEM_KEY, ["share"])
@@ -183,14 +185,11 @@ def unusual_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     spread = F.sqrt(F.greatest("variance", F.lit(LEAST_VARIANCE)))
     score = F.col("score")
     ties = ["dataset", "dotacao", "cod_empenho", "campo_alterado"]
-    # The hash in the low bits spreads equal scores, which makes the order a nearly unique id.
-    falling_score = F.rint(score * -1000).cast("bigint")
-    order = F.shiftleft(falling_score, 40) + F.shiftrightunsigned(F.xxhash64(*ties), 24)
     scored = stage(
         latest.withColumn("typical_size", F.round(F.expm1("mean"), 2))
         .withColumn("score", F.round((F.log1p("size") - F.col("mean")) / spread, 3))
-        .withColumns({"unusual": score >= UNUSUAL_SCORE, "order": order})
+        .withColumn("unusual", score >= UNUSUAL_SCORE)
     )
-    return number_rows(scored, ["cnpj"], "order", "digest_rank", ties).select(
+    return number_rows(scored, ["cnpj"], [score.desc(), *ties], "digest_rank").select(
         *changes.drop("is_latest").columns, "typical_size", "score", "unusual", "digest_rank"
     )

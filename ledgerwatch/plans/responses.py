@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import flatten, json_values
-from ledgerwatch.functions.base import exact_column, struct_of
+from ledgerwatch.functions.base import exact_column
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.shaping import MAX_WIDE_COLUMNS, union_all, widened_keys
-from ledgerwatch.schemas import ATTACHMENT_PREFIX
-from ledgerwatch.session import run_together, work_folder
+from ledgerwatch.operators.shaping import union_all, widened_columns
+from ledgerwatch.session import run_together, turned_on, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, ENDPOINTS, SETTLEMENTS, Endpoint
 from ledgerwatch.sources.responses import (
     LISTING,
@@ -28,7 +27,8 @@ from ledgerwatch.sources.responses import (
     records,
     widen_open_fields,
 )
-from ledgerwatch.sources.sinks import write_table
+from ledgerwatch.sources.sinks import stage, write_table
+from ledgerwatch.sources.workspace import Workspace
 
 
 def valid_responses(
@@ -239,42 +239,34 @@ def merge_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _attachment_cells(wide: DataFrame) -> Column:
-    """A wide record's attachments as `key` and `value`, from its columns and any map left over."""
-    cells = [
-        struct_of(key=F.lit(key), value=exact_column(name))
-        for name, key in widened_keys(wide, "attachments").items()
-    ]
-    in_columns = F.array(*cells).cast("array<struct<key: string, value: string>>")
-    if "attachments" not in wide.columns:
-        return in_columns
-    return F.concat(in_columns, F.coalesce(F.map_entries("attachments"), F.array()))
+def _describe_columns(table: DataFrame, names: list[str]) -> DataFrame:
+    values = F.array(*map(exact_column, names)).cast("array<string>")
+    name = F.lit(names).cast("array<string>")[F.col("place")]
+    return (
+        table.select(F.posexplode(values).alias("place", "value"))
+        .groupBy("place")
+        .agg(
+            F.count("value").alias("filled_rows"),
+            F.count_if(F.col("value").isNull()).alias("null_rows"),
+            F.max(F.length("value")).alias("max_length"),
+        )
+        .select(name.alias("column_name"), "filled_rows", "null_rows", "max_length")
+    )
 
 
 def widen_attachments(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    max_columns: int = MAX_WIDE_COLUMNS,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write commitment records with one column per attachment key, and describe those columns.
 
-    Beyond `max_columns`, the rarest keys stay in a map column; they are described like the others.
+    Keys keep their case. If two differ in nothing else, read the table with
+    `spark.sql.caseSensitive` on.
     """
     output_dir = output_dir or work_folder(spark, "widen_attachments")
     typed = _commitment_records(spark, input_dir).select(
         "response_id", "position", *declared_fields(COMMITMENTS), *open_fields(COMMITMENTS)
     )
-    pages = read_responses(spark, input_dir, COMMITMENTS)
-    wide = widen_open_fields(typed, pages, COMMITMENTS, max_columns)
-    table = write_table(wide, f"{output_dir}/commitments/wide_records")
-    return (
-        table.select(F.inline(_attachment_cells(table)))
-        .where(F.col("value").isNotNull())
-        .groupBy(F.concat(F.lit(ATTACHMENT_PREFIX), "key").alias("column_name"))
-        .agg(
-            F.count("*").alias("filled_rows"),
-            (table.count() - F.count("*")).alias("null_rows"),
-            F.max(F.length("value")).alias("max_length"),
-        )
-    )
+    with Workspace(spark) as work, turned_on(spark, "spark.sql.caseSensitive"):
+        wide = widen_open_fields(work.stage(typed))
+        table = write_table(wide, f"{output_dir}/commitments/wide_records")
+        return stage(_describe_columns(table, widened_columns(table, "attachments")))

@@ -8,9 +8,9 @@ from ledgerwatch.functions.money import is_plain_number, or_zero, total, two_dec
 from ledgerwatch.functions.text import clean_text, null_if_empty, trimmed
 from ledgerwatch.operators.diff import align
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.shaping import columns_starting, union_all
+from ledgerwatch.operators.shaping import columns_starting, measure_columns, union_all
 from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, snapshot_index
-from ledgerwatch.schemas import ATTACHMENT_PREFIX, ITEM_IDENTIFIERS, MEASURE_PREFIX
+from ledgerwatch.schemas import ATTACHMENT_PREFIX, ITEM_IDENTIFIERS
 from ledgerwatch.sources.tables import (
     ITEM_KEY,
     LINE_KEY,
@@ -69,7 +69,7 @@ def normalize_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
         "row_id",
         *SNAPSHOT,
         *[clean_text(name).alias(name) for name in ITEM_IDENTIFIERS],
-        *[or_zero(name).alias(name) for name in columns_starting(rows, MEASURE_PREFIX)],
+        *[or_zero(name).alias(name) for name in measure_columns(rows)],
         *[by_guessed_type(index, name) for index, name in enumerate(undeclared)],
     )
 
@@ -80,8 +80,7 @@ def last_row_per_key(spark: SparkSession, input_dir: str) -> DataFrame:
     amount = "val_empenhado_liquido"
     counting = F.max_by(amount, "row_id")
     disagreements = [
-        F.min(or_zero(name)) != F.max(or_zero(name))
-        for name in columns_starting(items, MEASURE_PREFIX)
+        F.min(or_zero(name)) != F.max(or_zero(name)) for name in measure_columns(items)
     ]
     return items.groupBy(*SNAPSHOT, *ITEM_KEY).agg(
         F.concat_ws("_", *ITEM_KEY).alias("item_key"),
@@ -123,7 +122,7 @@ def measure_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = read_table(spark, input_dir, "stored_commitments")
     measures = [
         struct_of(column_name=F.lit(name), filled_rows=F.count(name), total=total(name))
-        for name in columns_starting(rows, MEASURE_PREFIX)
+        for name in measure_columns(rows)
     ]
     is_new = F.col("now.filled_rows") > 0
     having_it = F.when(is_new, F.col("now")).otherwise(F.col("before"))

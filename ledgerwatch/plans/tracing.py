@@ -1,6 +1,6 @@
 """Following each creditor's commitments to their settlements and payables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import defaults
@@ -9,7 +9,7 @@ from ledgerwatch.functions.codes import canonical_code, unmask_case
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import order_columns, union_all
 from ledgerwatch.operators.snapshots import latest_snapshots
-from ledgerwatch.session import cached, run_together, work_folder
+from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
 from ledgerwatch.sources.responses import (
     answers,
@@ -18,9 +18,11 @@ from ledgerwatch.sources.responses import (
     read_responses,
     records,
     widen_open_fields,
+    with_typed_records,
 )
 from ledgerwatch.sources.sinks import KeyedTable, stage, write_table
 from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.workspace import Workspace
 
 # The filter of a payable search that each route sets. The route 'creditor' sets none.
 ROUTE_FILTERS = {"settlement": "nr_nlp", "commitment": "numero_empenho", "process": "nr_processo"}
@@ -73,14 +75,10 @@ def payable_searches(commitments: DataFrame, settlements: DataFrame, year: str)
     return keys.select("cnpj", F.lit(year).alias("ano_empenho"), *filters, "route")
 
 
-def _settlement_responses(spark: SparkSession, folder: str, year: str, company: str) -> DataFrame:
-    wanted = (F.col("ano_empenho") == year) & (F.col("cod_empresa") == company)
-    return read_responses(spark, folder, SETTLEMENTS).where(wanted)
-
-
 def settlement_answers(spark: SparkSession, folder: str, year: str, company: str) -> DataFrame:
     """The answer for each commitment code of one year and company."""
-    return answers(_settlement_responses(spark, folder, year, company), SETTLEMENTS)
+    wanted = (F.col("ano_empenho") == year) & (F.col("cod_empresa") == company)
+    return answers(read_responses(spark, folder, SETTLEMENTS).where(wanted), SETTLEMENTS)
 
 
 def payable_answers(spark: SparkSession, folder: str, year: str) -> DataFrame:
@@ -89,16 +87,20 @@ def payable_answers(spark: SparkSession, folder: str, year: str) -> DataFrame:
     return answers(responses, PAYABLES)
 
 
-def settlements_of(commitments: DataFrame, answered: DataFrame, *more: Column) -> DataFrame:
-    """The settlements of each of the `commitment_codes`, with `more` columns from the record."""
-    typed = records(answered, SETTLEMENTS, "cod_empenho").select(
-        "cod_empenho", "position", *declared_fields(SETTLEMENTS), *more
-    )
+def _of_commitments(commitments: DataFrame, typed: DataFrame) -> DataFrame:
     settlements = typed.withColumn("cod_liquidacao", canonical_code("cod_liquidacao"))
     found = join_lookup(commitment_codes(commitments), settlements, ["cod_empenho"])
     return order_columns(found, SETTLEMENT_COLUMNS)
 
 
+def settlements_of(commitments: DataFrame, answered: DataFrame) -> DataFrame:
+    """The declared fields of the settlements of each of the `commitment_codes`."""
+    typed = records(answered, SETTLEMENTS, "cod_empenho").select(
+        "cod_empenho", "position", *declared_fields(SETTLEMENTS)
+    )
+    return _of_commitments(commitments, typed)
+
+
 def probe_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """The distinct commitment codes and case numbers to search for, spreadsheet damage repaired."""
     return (
@@ -118,18 +120,18 @@ def _write_settlements(
     commitments: DataFrame, input_dir: str, output_dir: str, year: str, company: str
 ) -> DataFrame:
     spark = commitments.sparkSession
-    with cached(_settlement_responses(spark, input_dir, year, company).drop("body")) as responses:
-        answered = answers(responses, SETTLEMENTS)
-        typed = settlements_of(commitments, answered, *open_fields(SETTLEMENTS))
-        wide = widen_open_fields(typed, responses, SETTLEMENTS)
+    typed = with_typed_records(settlement_answers(spark, input_dir, year, company), SETTLEMENTS)
+    with Workspace(spark) as work:
+        answered = work.stage(typed.select("cod_empenho", "listed"))
+        found = _of_commitments(commitments, answered.select("cod_empenho", F.inline("listed")))
         codes = commitment_codes(commitments)
         unanswered = join_lookup(codes, answered, ["cod_empenho"], "left_anti")
         written, _ = run_together(
             spark,
-            lambda: write_table(wide, f"{output_dir}/settlements"),
+            lambda: write_table(widen_open_fields(found), f"{output_dir}/settlements"),
             lambda: write_table(unanswered, f"{output_dir}/unanswered/{SETTLEMENTS.table}"),
         )
-    return written.select(*SETTLEMENT_COLUMNS)
+    return written
 
 
 def _traceable_creditors(commitments: DataFrame, answered: DataFrame, output_dir: str) -> DataFrame:
@@ -144,7 +146,7 @@ def _traceable_creditors(commitments: DataFrame, answered: DataFrame, output_dir
 def trace(
     spark: SparkSession, input_dir: str, output_dir: str, year: str, company: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Write the settlements and then the payables of the current commitments; return both."""
+    """Write the settlements and then the payables of the current commitments; return both whole."""
     commitments = _staged_keys(spark, input_dir)
     settlements = _write_settlements(commitments, input_dir, output_dir, year, company)
 
@@ -159,7 +161,7 @@ def trace(
     )
     table = KeyedTable(spark, f"{output_dir}/payables", ["cnpj"])
     written = table.replace(join_lookup(versions, traceable, ["cnpj"], "left_semi"), traceable)
-    return settlements, written.drop("further").distinct()
+    return settlements, written
 
 
 def settlements_by_commitment(
@@ -175,7 +177,9 @@ def settlements_by_commitment(
     answer are listed beside it.
     """
     output_dir = output_dir or work_folder(spark, "settlements_by_commitment")
-    return _write_settlements(_staged_keys(spark, input_dir), input_dir, output_dir, year, company)
+    commitments = _staged_keys(spark, input_dir)
+    written = _write_settlements(commitments, input_dir, output_dir, year, company)
+    return written.select(*SETTLEMENT_COLUMNS)
 
 
 def payables_trace(
@@ -194,4 +198,4 @@ def payables_trace(
     """
     output_dir = output_dir or work_folder(spark, "payables_trace")
     _, payables = trace(spark, input_dir, output_dir, year, company)
-    return payables
+    return payables.drop("further").distinct()

@@ -10,7 +10,7 @@ from ledgerwatch.functions.codes import budget_key
 from ledgerwatch.functions.money import number_amount, total
 from ledgerwatch.functions.text import or_empty
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import computed_once, find_keys, union_all, widen
+from ledgerwatch.operators.shaping import computed_once, union_all, widen
 from ledgerwatch.plans.outbox import has_address, recipient_details
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, REPORTS
 from ledgerwatch.schemas import TOTAL, WATCHLIST_CODES
@@ -51,6 +51,11 @@ def restored_path(output_dir: str, dataset: str) -> str:
     return f"{output_dir}/{dataset}/restored"
 
 
+def unreadable_snapshots_path(output_dir: str) -> str:
+    """Where the snapshot files that could not be restored are listed."""
+    return f"{output_dir}/quarantine/snapshot_files"
+
+
 def read_files(spark: SparkSession, input_dir: str, workbook_dir: str | None) -> DataFrame:
     """The files below `workbook_dir` if that is given, else the table `workbook_files`."""
     if workbook_dir:
@@ -217,14 +222,14 @@ def restore_snapshot_files(
         texts = F.transform_values(cells_by_heading(), lambda _, cell: cell_text(cell))
         of_dataset = sheets.where(F.col("file_name") == file_name)
         rows = of_dataset.select(*_SHEET_ROW, texts.alias("further"))
-        wide = widen(rows.where(~_is_heading_row()), {"further": ""}, find_keys(rows, ["further"]))
+        wide = widen(rows.where(~_is_heading_row()), {"further": ""})
         write_table(wide, restored_path(output_dir, dataset))
 
     unreadable = sheets.where(F.col("error").isNotNull()).select(*about, "error")
     run_together(
         spark,
         *[partial(write_dataset, report.dataset, report.snapshot_file) for report in REPORTS],
-        lambda: write_table(unreadable, f"{output_dir}/quarantine/snapshot_files"),
+        lambda: write_table(unreadable, unreadable_snapshots_path(output_dir)),
     )
     return _restore_summary(files, sheets)
 

@@ -6,6 +6,9 @@ MONEY = "decimal(18,2)"
 DELTA = "decimal(19,2)"
 TOTAL = "decimal(38,2)"
 
+# A snapshot is all rows of one creditor and run.
+SNAPSHOT = ("cnpj", "run_id")
+
 # How the names of amount columns and of attachment columns start.
 MEASURE_PREFIX = "val"
 ATTACHMENT_PREFIX = "anexo_"

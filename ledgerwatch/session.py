@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,6 +22,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A job runs many short steps that share generated code, and nobody watches their plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -58,13 +61,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` for the actions inside the block; lost blocks are rebuilt from its lineage."""
-    frame.persist()
+def turned_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Have a setting on inside the block. Of overlapping blocks, the first turns it off again."""
+    if spark.conf.get(setting) == "true":
+        yield
+        return
+    spark.conf.set(setting, "true")
     try:
-        yield frame
+        yield
     finally:
-        frame.unpersist()
+        spark.conf.set(setting, "false")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

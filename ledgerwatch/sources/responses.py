@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions import json_values
 from ledgerwatch.functions.base import ColumnOrName
 from ledgerwatch.functions.flatten import further_fields
+from ledgerwatch.functions.json_numbers import with_readable_numbers
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import MAX_WIDE_COLUMNS, computed_once, find_keys, widen
+from ledgerwatch.operators.shaping import computed_once, widen
 from ledgerwatch.schemas import ATTACHMENT_PREFIX
 from ledgerwatch.sources.endpoints import COMMITMENTS, Endpoint
 from ledgerwatch.sources.sinks import stage
@@ -36,16 +37,20 @@ def is_answer() -> Column:
     return F.col("outcome").isin("ok", "empty")
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last of a name repeated in a JSON object count; Spark rejects it by default."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_document(responses: DataFrame) -> DataFrame:
     """Add `document`, with the parsed body at `BODY`; null for a failure or for broken JSON.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed as the first
     element of a list, and counts only if the second element is the seal put there, its own hash.
-    The session is also told to let the last of a repeated name count instead of rejecting it.
+    The job must have called `allow_repeated_names`, as `read_landed` does.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    seal, body = F.xxhash64("body"), with_readable_numbers(F.col("body"))
+    sealed = F.concat(F.lit("["), body, F.lit(","), seal.cast("string"), F.lit("]"))
     parsed = computed_once(responses, _parsed=F.when(~has_failed(), F.try_parse_json(sealed)))
     is_whole = F.try_variant_get("_parsed", "$[1]", "bigint") == seal
     return computed_once(parsed, document=F.when(is_whole, F.col("_parsed"))).drop("_parsed")
@@ -87,14 +92,20 @@ def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     ).drop("_objects")
 
 
+def read_landed(spark: SparkSession, folder: str, endpoint: Endpoint) -> DataFrame:
+    """An endpoint's responses as they landed. A job starts here, so the session is set up too."""
+    allow_repeated_names(spark)
+    return read_table(spark, folder, endpoint.table)
+
+
 def read_responses(spark: SparkSession, folder: str, endpoint: Endpoint) -> DataFrame:
     """An endpoint's landed responses, classified. Rows that landed twice are still there twice."""
-    return classify(read_table(spark, folder, endpoint.table), endpoint)
+    return classify(read_landed(spark, folder, endpoint), endpoint)
 
 
 def read_distinct_responses(spark: SparkSession, folder: str, endpoint: Endpoint) -> DataFrame:
     """An endpoint's landed responses, each once, classified."""
-    landed = read_table(spark, folder, endpoint.table)
+    landed = read_landed(spark, folder, endpoint)
     return classify(landed.dropDuplicates(["response_id"]), endpoint)
 
 
@@ -111,7 +122,7 @@ def deciding_responses(classified: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 def rejects(classified: DataFrame) -> DataFrame:
     """Every failed or invalid response once, with its request, body, outcome and reason."""
-    rejected = classified.where(~is_answer()).drop("document", "records", "announced")
+    rejected = classified.where(~is_answer()).drop("document", "listed", "records", "announced")
     return rejected.dropDuplicates(["response_id"])
 
 
@@ -138,17 +149,35 @@ def declared_fields(
 
 
 def typed_record_list(endpoint: Endpoint, *names: str) -> Column:
-    """A classified response's records as an array of structs: `position` and the named fields."""
+    """A classified response's records as an array of structs: `position` and the named fields.
+
+    Without names, that is all declared fields and the `open_fields`.
+    """
 
     def typed(element: Column, index: Column) -> Column:
         fields = declared_fields(endpoint, *names, record=element)
+        more = [] if names else open_fields(endpoint, element)
         position = (index + 1).alias("position")
-        return F.when(json_values.is_object(element), F.struct(position, *fields))
+        return F.when(json_values.is_object(element), F.struct(position, *fields, *more))
 
     return F.array_compact(F.transform(record_list(endpoint), typed))
 
 
-def open_fields(endpoint: Endpoint) -> list[Column]:
+def with_typed_records(classified: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Replace each `document` by its whole `typed_record_list`, as `listed`.
+
+    Only rejects keep their body. Once this is staged, no later step touches JSON.
+    """
+    typed = {"listed": typed_record_list(endpoint), "body": F.when(~is_answer(), F.col("body"))}
+    return classified.withColumns(typed).drop("document")
+
+
+def answered_records(typed: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """One row per record in the answers among responses `with_typed_records`, with its request."""
+    return answers(typed, endpoint).select(*endpoint.request, F.inline("listed"))
+
+
+def open_fields(endpoint: Endpoint, record: ColumnOrName = "record") -> list[Column]:
     """What a `record` holds beyond its declared fields, as maps of text.
 
     `further` has the undeclared fields by dotted name and, where the endpoint has any,
@@ -156,24 +185,17 @@ def open_fields(endpoint: Endpoint) -> list[Column]:
     """
     known = [*(field.path for field in endpoint.fields.values()), *endpoint.dropped]
     if not endpoint.attachments:
-        return [further_fields("record", known).alias("further")]
+        return [further_fields(record, known).alias("further")]
     return [
-        json_values.merged_by_key("record", f"$.{endpoint.attachments}").alias("attachments"),
-        further_fields("record", [*known, endpoint.attachments]).alias("further"),
+        json_values.merged_by_key(record, f"$.{endpoint.attachments}").alias("attachments"),
+        further_fields(record, [*known, endpoint.attachments]).alias("further"),
     ]
 
 
-def widen_open_fields(
-    typed: DataFrame, classified: DataFrame, endpoint: Endpoint, max_columns: int = MAX_WIDE_COLUMNS
-) -> DataFrame:
-    """Turn the `open_fields` of typed records into one column per name.
-
-    The names are looked up right away in the responses that the records came from, which takes
-    one pass over them but none of the joins and shuffles behind `typed`.
-    """
-    maps = records(classified, endpoint).select(*open_fields(endpoint))
-    prefixes = {name: _COLUMN_PREFIXES[name] for name in maps.columns}
-    return widen(typed, prefixes, find_keys(maps, prefixes, max_columns))
+def widen_open_fields(typed: DataFrame) -> DataFrame:
+    """Turn the `open_fields` of typed records into one column for each name that they have."""
+    maps = [name for name in _COLUMN_PREFIXES if name in typed.columns]
+    return widen(typed, {name: _COLUMN_PREFIXES[name] for name in maps})
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.session import work_folder
 from ledgerwatch.sources.endpoints import Endpoint
-from ledgerwatch.sources.responses import classify, is_answer
+from ledgerwatch.sources.responses import allow_repeated_names, classify, is_answer
 from ledgerwatch.sources.tables import read_table, read_table_or_empty, table_path
+from ledgerwatch.sources.workspace import Workspace
 from ledgerwatch.tasks import calls
 
 URL_SETTING = "spark.ledgerwatch.service.url"
@@ -23,9 +23,10 @@ TOKEN_VARIABLE = "LEDGERWATCH_TOKEN"
 class Service:
     """Where requests go.
 
-    At most `connections` calls are in flight, and replies are landed after at most `wave_size`
-    calls; `None` lifts either limit. With `recordings`, a folder of response tables, every call
-    also carries the last reply recorded for its request.
+    `connections` is the rate limit that the service is owed: at most that many calls are in flight,
+    however large the cluster. Replies are landed after at most `wave_size` calls, which is all that
+    a stop can lose. `None` lifts either limit. With `recordings`, a folder of response tables,
+    every call also carries the last reply recorded for its request.
     """
 
     base_url: str
@@ -103,13 +104,13 @@ def _send(requests: DataFrame, endpoint: Endpoint, service: Service) -> DataFram
     )
 
 
-def _waves(requests: DataFrame, size: int | None) -> Iterator[DataFrame]:
+def _waves(requests: DataFrame, size: int | None, work: Workspace) -> Iterator[DataFrame]:
+    """The requests in files of at most `size`. Writing fixes their ids, whatever is retried."""
     if size is None:
-        yield requests
+        yield work.stage(requests)
         return
-    spark = requests.sparkSession
-    folder = work_folder(spark, "requests")
-    requests.hint("rebalance").write.option("maxRecordsPerFile", size).parquet(folder)
+    spark, folder = requests.sparkSession, work.new_folder()
+    requests.write.option("maxRecordsPerFile", size).parquet(folder)
     for file in sorted(spark.read.schema(requests.schema).parquet(folder).inputFiles()):
         yield spark.read.schema(requests.schema).parquet(f"{folder}/{file.rpartition('/')[2]}")
 
@@ -132,6 +133,7 @@ def land(
     landed = read_table_or_empty(spark, folder, endpoint.table)
     settled = landed.where(F.col("fetched_at") >= since) if since else landed
     if ask_again:
+        allow_repeated_names(spark)
         settled = classify(settled, endpoint).where(is_answer())
     asked = {*endpoint.request, *endpoint.parameters}
     pending = (
@@ -139,12 +141,9 @@ def land(
         .distinct()
         .join(settled.select(*endpoint.request).distinct(), [*endpoint.request], "left_anti")
     )
-    for wave in _waves(pending, service.wave_size):
-        so_far = read_table_or_empty(spark, folder, endpoint.table)
-        last_id = so_far.agg(F.max("response_id")).first()[0] or 0
-        replies = _send(wave, endpoint, service).withColumn(
-            "response_id", F.monotonically_increasing_id() + last_id + 1
-        )
-        replies.select(*landed.columns).write.parquet(
-            table_path(folder, endpoint.table), mode="append"
-        )
+    last_id = landed.agg(F.max("response_id")).first()[0] or 0
+    numbered = pending.withColumn("response_id", F.monotonically_increasing_id() + last_id + 1)
+    with Workspace(spark) as work:
+        for wave in _waves(numbered, service.wave_size, work):
+            replies = _send(wave, endpoint, service).select(*landed.columns)
+            replies.write.parquet(table_path(folder, endpoint.table), mode="append")

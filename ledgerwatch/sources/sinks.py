@@ -1,6 +1,7 @@
 """Parquet output tables that are safe to write again after a stop. Each has one writer."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 from ledgerwatch.functions.base import exact_column
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import order_columns, union_all
-from ledgerwatch.operators.snapshots import SNAPSHOT
+from ledgerwatch.schemas import SNAPSHOT
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources import folders
 
@@ -82,13 +83,40 @@ def stage(frame: DataFrame) -> DataFrame:
     return write_table(frame, work_folder(frame.sparkSession, "stage"))
 
 
+def finish_rewrites(spark: SparkSession, path: str, write: Callable = write_table) -> None:
+    """Complete a `rewrite` of a table that was stopped halfway, if there is one."""
+    drafts = f"{path}.drafts"
+    names = folders.list_names(spark, drafts)
+    for name in names:
+        if f"{name}.ready" in names and f"{name}.done" not in names:
+            write(spark.read.parquet(f"{drafts}/{name}"), path)
+            folders.mark(spark, f"{drafts}/{name}.done")
+
+
+def rewrite(
+    spark: SparkSession, path: str, rows: Callable[[], DataFrame], write: Callable = write_table
+) -> None:
+    """Replace a table, or with `write_runs` some of its runs, by `rows()` made from the table.
+
+    Overwriting is not atomic, and these rows exist nowhere else. So they go to a draft beside the
+    table first, from which a stopped rewrite is finished before the next one reads anything.
+    """
+    finish_rewrites(spark, path, write)
+    draft = f"{path}.drafts/{uuid.uuid4().hex}"
+    write_table(rows(), draft)
+    folders.mark(spark, f"{draft}.ready")
+    finish_rewrites(spark, path, write)
+    folders.remove(spark, draft)
+
+
 class KeyedTable:
     """A table in which all rows of a key, such as a creditor, are replaced together.
 
     Each replacement is a numbered folder that counts once it is marked complete, so its cost
     follows the rows replaced and a stopped write is never seen. Reading takes each key from the
-    newest folder that has it. After `max_updates` replacements the table is rewritten in full;
-    older folders are not read again and can be left to the storage's retention rules.
+    newest folder that has it. After `max_updates` replacements the table is rewritten in full, in
+    key order so that a filter on keys skips most of it. Older folders are not read again and can
+    be left to the storage's retention rules.
 
     Keys are never null. With a `schema`, the table can be read before anything is written.
     """
@@ -134,7 +162,7 @@ class KeyedTable:
         if updates < 0:
             return self._add_version(rows, "full")
         if updates >= self._max_updates:
-            self._add_version(self.read(), "full")
+            self._add_version(self.read().orderBy(*self._keys), "full")
         parts = [rows.withColumn("_is_row", F.lit(True))]
         if cleared is not None:
             parts.append(cleared.select(*self._keys, F.lit(False).alias("_is_row")))

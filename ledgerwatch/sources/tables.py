@@ -21,10 +21,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table with all the columns it has. A missing or unreadable one raises an error."""
+    """A table with all the columns it has. A missing or unreadable one raises an error.
+
+    Stored snapshots may differ in their further columns, so those of all files are united.
+    """
     path = table_path(folder, name)
     try:
-        table = spark.read.parquet(path)
+        is_open = name in STORED_TABLES.values() and not folders.is_file(spark, path)
+        table = spark.read.parquet(path, mergeSchema=is_open)
     except AnalysisException as error:
         # A table kept by run that has no rows yet holds nothing but marker files.
         has_no_rows = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
@@ -42,6 +46,17 @@ def read_table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFram
     return read_or_empty(spark, table_path(folder, name), TABLE_SCHEMAS[name])
 
 
+def read_whole_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """All columns of a table; if it does not exist yet, its declared ones without rows."""
+    exists = folders.list_names(spark, table_path(folder, name))
+    return read_table(spark, folder, name) if exists else empty_table(spark, TABLE_SCHEMAS[name])
+
+
+def highest_row_id(rows: DataFrame) -> int:
+    """The id after which new rows of a table are numbered."""
+    return rows.agg(F.max("row_id")).first()[0] or 0
+
+
 def with_line_key(budget: DataFrame) -> DataFrame:
     """Budget rows with `LINE_KEY` cleaned for comparison."""
     return budget.withColumn("dotacao", clean_key("dotacao"))

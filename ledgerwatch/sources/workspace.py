@@ -1,11 +1,12 @@
 """Intermediate tables that take up room only while an operator runs."""
 
 import itertools
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.session import work_folder
+from ledgerwatch.session import turned_on, work_folder
 from ledgerwatch.sources import folders
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -18,7 +19,7 @@ _PARQUET_OPTIONS = {
 }
 
 
-class Workspace:
+class Workspace(ExitStack):
     """A new folder under `spark.checkpoint.dir` that is removed at the end of a `with` block.
 
     Inside the block, Spark also frees the shuffle files of every finished action: what they led
@@ -27,20 +28,17 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession):
+        super().__init__()
         self._spark = spark
         self._root = work_folder(spark, "workspace")
         self._numbers = itertools.count()
         self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
-        self._setting = self._spark.conf.get(_FREE_SHUFFLES)
-        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        self.enter_context(turned_on(self._spark, _FREE_SHUFFLES))
+        self.callback(folders.remove, self._spark, self._root)
         return self
 
-    def __exit__(self, *_) -> None:
-        self._spark.conf.set(_FREE_SHUFFLES, self._setting)
-        folders.remove(self._spark, self._root)
-
     def new_folder(self) -> str:
         """An unused path inside the workspace."""
         return f"{self._root}/{next(self._numbers)}"

@@ -1,15 +1,15 @@
 """Comparing results."""
 
-import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ledgerwatch.schemas import TABLE_SCHEMAS
+from ledgerwatch.tasks import xlsx
 
 
 def _comparable(value):
@@ -53,15 +53,20 @@ def assert_same_rows(actual: DataFrame, expected: list[dict]) -> None:
 def run_sql(folder: str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the tables of an input folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = os.path.join(folder, f"{name}.parquet")
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.read_parquet(files).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def sheet_rows(content: bytes) -> tuple[list[str], list[dict[str, str]]]:
+    """The headings of a workbook's first sheet, and each row's filled cells by heading."""
+    first, *lines = xlsx.read_first_sheet(content).values()
+    headings = {column: text for column, _, text in first}
+    return [*headings.values()], [{headings[at]: text for at, _, text in line} for line in lines]
+
+
 def evaluate(spark, function, values: list, data_type=pa.string()) -> list:
     """A column function applied to each of the values."""
     table = pa.table({"index": range(len(values)), "value": pa.array(values, data_type)})

@@ -14,7 +14,7 @@ import pytest
 from pyspark import TaskContext
 
 from ledgerwatch.plans.extracts import commitment_snapshot
-from ledgerwatch.plans.fetching import rest_fetch_live
+from ledgerwatch.plans.fetching import rehearse_fetch, rest_fetch_live
 from ledgerwatch.plans.responses import refetch_requests
 from ledgerwatch.sources import rest
 from ledgerwatch.sources.endpoints import SETTLEMENTS
@@ -157,11 +157,21 @@ def test_every_hop_is_driven_by_the_one_before(spark, call_log, input_dir):
     assert rows(snapshot, "run_id", "cod_empenho") == [(2, "71.0"), (2, "72.0")]
 
 
-def test_without_a_service_the_fetch_is_a_rehearsal(spark, awkward_dir):
-    summary = rest_fetch_live(spark, awkward_dir)
+def test_a_rehearsal_must_be_asked_for_and_lands_apart(spark, awkward_dir):
+    with pytest.raises(ValueError, match=rest.URL_SETTING):
+        rest_fetch_live(spark, awkward_dir)
+    summary = rehearse_fetch(spark, awkward_dir)
     assert {source for source, _ in rows(summary, "source", "endpoint")} == {"recorded"}
     with pytest.raises(ValueError, match="rehearsal"):
-        rest_fetch_live(spark, awkward_dir, awkward_dir)
+        rehearse_fetch(spark, awkward_dir, awkward_dir)
+
+
+def test_the_landed_table_is_not_read_again_for_each_wave(spark, call_log, output_dir, monkeypatch):
+    reads, read = [], rest.read_table_or_empty
+    monkeypatch.setattr(rest, "read_table_or_empty", lambda *args: reads.append(1) or read(*args))
+    service = _service(call_log, lambda _, query: (200, "{}"), wave_size=1)
+    rest.land(_requests(spark, *"123"), SETTLEMENTS, service, output_dir)
+    assert (len(reads), len(_calls(call_log))) == (1, 3)
 
 
 def test_a_named_service_needs_a_sound_token(spark, monkeypatch):

@@ -7,17 +7,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.graphs import connected_components, hop_counts
-from ledgerwatch.operators.ranking import number_rows
+from ledgerwatch.operators.components import connected_components
+from ledgerwatch.operators.graphs import hop_counts
+from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.regression import fit_linear, fit_logistic
-from ledgerwatch.operators.shaping import find_keys, order_columns, widen, widened_keys
+from ledgerwatch.operators.shaping import full_name, order_columns, widen
 from ledgerwatch.sources.sinks import write_table
+from ledgerwatch.sources.workspace import Workspace
 from tests.helpers import dicts, rows
 
 EDGES = "graph string, source string, target string"
 
 
-def test_rows_are_numbered_across_blocks_and_regions(spark):
+def test_rows_are_numbered_across_ranges(spark):
     chance = random.Random(0)
     ids = {*range(65_500, 65_600), -(2**63), 2**63 - 1, *range(-3, 3)}
     ids |= {chance.randrange(-(2**bits), 2**bits) for bits in (20, 41, 62) for _ in range(50)}
@@ -28,7 +30,7 @@ def test_rows_are_numbered_across_blocks_and_regions(spark):
         seen[group] += 1
         expected.append((group, row_id, seen[group]))
     frame = spark.createDataFrame(members, "owner string, id bigint").repartition(3)
-    assert rows(number_rows(frame, ["owner"], "id", "n"), "owner", "id", "n") == expected
+    assert rows(number_rows(frame, ["owner"], ["id"], "n"), "owner", "id", "n") == expected
 
 
 def test_preferred_columns_come_first(spark):
@@ -39,19 +41,13 @@ def test_preferred_columns_come_first(spark):
 def test_widening_keeps_keys_that_differ_only_in_case(spark, output_dir):
     maps = [(1, {"ID": "x", "a. `b`": "y"}), (2, {"A. `B`": "z"}), (3, None)]
     frame = spark.createDataFrame(maps, "id int, more map<string, string>")
-    write_table(widen(frame, {"more": ""}, find_keys(frame, ["more"])), output_dir)
+    write_table(widen(frame, {"more": ""}), output_dir)
     table = spark.read.parquet(output_dir)
-    assert widened_keys(table, "more") == {"A. `B`": "A. `B`", "ID__2": "ID", "a. `b`__2": "a. `b`"}
+    assert table.columns == ["id", "A. `B`", "ID__2", "a. `b`__2"]
+    assert list(map(full_name, table.schema)) == ["id", "A. `B`", "ID", "a. `b`"]
     assert rows(table) == [(1, None, "x", "y"), (2, "z", None, None), (3, None, None, None)]
 
 
-def test_keys_beyond_the_column_limit_stay_in_their_map(spark):
-    maps = [({"common": "1", "rare": "2"},), ({"common": "3"},)]
-    frame = spark.createDataFrame(maps, "more map<string, string>")
-    wide = widen(frame, {"more": "x_"}, find_keys(frame, ["more"], limit=1))
-    assert rows(wide, "x_common", "more") == [("1", [("rare", "2")]), ("3", [])]
-
-
 def _distances(starts, edges) -> dict:
     distance, frontier, step = {}, set(starts), 1
     while frontier:
@@ -61,8 +57,7 @@ def _distances(starts, edges) -> dict:
     return distance
 
 
-@pytest.mark.parametrize("task_edges", [25, 10_000], ids=["across the cluster", "inside tasks"])
-def test_components_of_chains_stars_and_loose_nodes(spark, task_edges):
+def test_components_of_chains_stars_and_loose_nodes(spark):
     edges = [
         *[("large", f"chain{i}", f"chain{i + 1}") for i in range(60) if i != 40],
         *[("large", f"leaf{i}", "hub") for i in range(30)],
@@ -71,7 +66,7 @@ def test_components_of_chains_stars_and_loose_nodes(spark, task_edges):
     both_ways = edges + [(graph, b, a) for graph, a, b in edges]
     expected = {frozenset(_distances([(graph, a)], both_ways)) for graph, a, _ in edges}
 
-    found = rows(connected_components(spark.createDataFrame(edges * 2, EDGES), task_edges))
+    found = rows(connected_components(spark.createDataFrame(edges * 2, EDGES), ["graph"]))
     components = defaultdict(set)
     for graph, node, root in found:
         components[graph, root].add((graph, node))
@@ -79,16 +74,19 @@ def test_components_of_chains_stars_and_loose_nodes(spark, task_edges):
     assert len(found) == sum(map(len, expected))
 
 
-@pytest.mark.parametrize("task_edges", [0, 4, 10_000])
-def test_hops_follow_edges_one_way_and_survive_cycles(spark, task_edges):
+def test_hops_follow_edges_one_way_and_write_them_once(spark, monkeypatch):
+    staged, stage = [], Workspace.stage
+    monkeypatch.setattr(
+        Workspace, "stage", lambda work, frame: staged.append(frame.columns) or stage(work, frame)
+    )
     links = {"large": "ab bc cd db ac de xy yx ye", "small": "ba ac", "unstarted": "ab ba"}
     edges = [(graph, a, b) for graph, pairs in links.items() for a, b in pairs.split()]
     starts = [("large", "a"), ("large", "a"), ("small", "a"), ("edgeless", "z")]
     found = hop_counts(
         spark.createDataFrame(starts, "graph string, node string"),
         spark.createDataFrame(edges, EDGES),
-        task_edges,
     )
+    assert sum("target" in columns for columns in staged) == 1
     assert rows(found) == sorted((*node, hops) for node, hops in _distances(starts, edges).items())
 
 

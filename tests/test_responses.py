@@ -1,18 +1,23 @@
 """Flattening records, and the tables that the response jobs write."""
 
 import json
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
-from ledgerwatch.plans import responses, responses_sql
-from ledgerwatch.sources.responses import BODY, with_document
-from tests.helpers import assert_same_rows, dicts, rows, run_sql
+from ledgerwatch.plans import responses
+from ledgerwatch.plans.tracing import settlements_by_commitment
+from ledgerwatch.sources.endpoints import COMMITMENTS
+from ledgerwatch.sources.responses import BODY, allow_repeated_names, with_document
+from tests.helpers import dicts, rows
 from tests.tables import add_tables, body, read_rows
 
 KINDS = {str: "text", bool: "boolean", int: "number", float: "number", list: "list"}
 
 
 def test_only_a_whole_json_text_is_a_document(spark):
+    allow_repeated_names(spark)
     # Damaged on purpose.
     trailing = ["{} x", "{}{}", "{},1", "{},1]", "{}]"]
     damaged = [None, "", *trailing, "{'a':1}", '{"a":NaN}', "[1,]", "[1"]
@@ -129,6 +134,32 @@ def test_the_wide_table_keeps_records_without_attachments(spark, input_dir, outp
     ]
 
 
-def test_keys_beyond_the_column_limit_are_still_described(spark, awkward_dir):
-    described = responses.widen_attachments(spark, awkward_dir, max_columns=3)
-    assert_same_rows(described, run_sql(awkward_dir, responses_sql.WIDEN_ATTACHMENTS_SQL))
+def test_every_key_gets_a_column_under_its_own_name(spark, input_dir, output_dir):
+    keys = ["Nota", "nota", *(f"k{number}" for number in range(1999))]
+    records = [{"anexos": [dict.fromkeys(keys, "x")]}, {"anexos": [{"nota": ""}]}]
+    add_tables(input_dir, commitment_pages=[{"body": body("lstEmpenhos", *records)}])
+    described = rows(responses.widen_attachments(spark, input_dir, output_dir))
+    counts = dict.fromkeys(keys, (1, 1, 1)) | {"nota": (2, 0, 1)}
+    assert described == [(f"anexo_{key}", *counts[key]) for key in sorted(keys)]
+    written = pq.read_table(f"{output_dir}/commitments/wide_records").column_names
+    assert written == ["response_id", "position", *COMMITMENTS.fields, *next(zip(*described))]
+
+
+def test_long_numbers_are_rounded_from_their_written_digits(spark, input_dir):
+    amounts = {
+        "1234567890123456.78e0": "1234567890123456.78",
+        "-123456789012345678500E-5": "-1234567890123456.78",
+        "0.125" + "0" * 1500 + "1": "0.13",
+        "0.125" + "0" * 1500: "0.12",
+        "0." + "0" * 50 + "5000000000000000000001e48": "0.01",
+        "0." + "0" * 60: "0.00",
+        "1.00000000000000000e-40": "0.00",
+        "9" * 1200: None,
+    }
+    text = '"1234567890123456.78e0 \\" ' + "1" * 50 + '"'
+    listed = ", ".join(f'{{"codLiquidacao": {text}, "valLiquidacao": {n}}}' for n in amounts)
+    replies = [{"cod_empenho": "7", "body": f'{{"lstLiquidacoes": [{listed}]}}'}]
+    add_tables(input_dir, stored_commitments=[{"cod_empenho": "7"}], settlement_responses=replies)
+    found = dicts(settlements_by_commitment(spark, input_dir).orderBy("position"))
+    assert [row["val_liquidacao"] for row in found] == [a and Decimal(a) for a in amounts.values()]
+    assert {row["cod_liquidacao"] for row in found} == {json.loads(text)}

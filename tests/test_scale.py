@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 from ledgerwatch.operators.diff import consecutive_pairs
 from ledgerwatch.operators.labels import label_keys
 from ledgerwatch.operators.snapshots import latest_snapshots
-from ledgerwatch.plans.budget_changes import budget_changes, top_budget_moves
+from ledgerwatch.plans.budget_changes import budget_changes, latest_budget_report, top_budget_moves
+from ledgerwatch.plans.commitment_changes import latest_commitment_report
 from ledgerwatch.plans.extracts import commitment_extract
 from ledgerwatch.plans.responses import json_records
-from ledgerwatch.plans.tracing import payable_answers
+from ledgerwatch.plans.tracing import payable_answers, read_current_commitments
 from ledgerwatch.schemas import WATCHED_AMOUNTS
 from ledgerwatch.sources.endpoints import COMMITMENTS
-from ledgerwatch.sources.responses import read_responses
+from ledgerwatch.sources.responses import read_responses, with_typed_records
 from ledgerwatch.sources.runs import read_runs
+from ledgerwatch.sources.sinks import write_table
 from ledgerwatch.sources.tables import read_budget_lines, read_table
-from ledgerwatch.tasks import calls, graphs, workbooks
-from tests.helpers import settings
+from ledgerwatch.tasks import calls, workbooks
+from tests.helpers import rows, settings
+from tests.tables import add_rows, add_tables
 
 # Thresholds scaled down until a few thousand rows are too many to broadcast or to leave in a task.
 AS_IF_LARGE = {
@@ -77,6 +80,31 @@ def test_a_comparison_reads_few_columns_and_reduces_before_it_shuffles(spark, sa
     assert "val_liquidado" not in text and "secretaria" not in text
 
 
+@pytest.mark.parametrize(
+    "job, table, needed",
+    [
+        (latest_budget_report, "stored_budget", "1,4,5,6"),
+        (latest_commitment_report, "stored_commitments", "1,4,5,6"),
+        (read_current_commitments, "stored_commitments", "4,6"),
+    ],
+)
+def test_latest_jobs_read_whole_rows_of_the_needed_runs_only(
+    spark, input_dir, output_dir, plan, job, table, needed
+):
+    runs = [("A", run_id) for run_id in range(1, 7)] + [("skips", 1), ("skips", 4)]
+    amount = "val_disponivel" if table == "stored_budget" else "val_liquidado"
+    add_tables(input_dir, **{table: [{"cnpj": c, "run_id": r, amount: r} for c, r in runs]})
+    add_rows(output_dir, "watchlist", [])
+    write_table(read_table(spark, input_dir, table), f"{output_dir}/{table}.parquet", "run_id")
+
+    result = job(spark, output_dir)
+    text = plan(result, "formatted")
+    scans = re.findall(r"PartitionFilters: (.*)\n(?:.*\n)?ReadSchema: (.*)", text)
+    assert scans and all(f"IN ({needed})" in filters for filters, _ in scans)
+    assert not re.search(r"SortAggregate\n(.+\n)*.*max_by\(val", text)
+    assert rows(result, "cnpj", "run_id") == [("A", 6), ("skips", 4)]
+
+
 def test_top_moves_are_cut_down_in_every_task(spark, sample_dir, plan):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan(top_budget_moves(spark, sample_dir)))
 
@@ -89,7 +117,7 @@ def test_bodies_are_filtered_at_the_scan_and_parsed_once(spark, sample_dir, plan
 
 
 def test_json_never_leaves_the_jvm(spark, sample_dir, plan):
-    pages = read_responses(spark, sample_dir, COMMITMENTS)
+    pages = with_typed_records(read_responses(spark, sample_dir, COMMITMENTS), COMMITMENTS)
     watchlist = read_table(spark, sample_dir, "watchlist")
     extract = commitment_extract(pages, watchlist, read_runs(spark, sample_dir))
     for frame in (extract, json_records(spark, sample_dir)):
@@ -100,7 +128,6 @@ def test_task_code_loads_where_the_package_is_not_installed():
     functions = [
         calls.make_calls,
         calls.over_http,
-        graphs.roots,
         workbooks.read_files,
         workbooks.write_files,
     ]

@@ -7,7 +7,8 @@ import pytest
 
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources import folders
-from ledgerwatch.sources.sinks import KeyedTable, write_runs, write_snapshots, write_table
+from ledgerwatch.sources.sinks import KeyedTable, rewrite, write_runs, write_snapshots, write_table
+from ledgerwatch.sources.workspace import Workspace
 from tests.helpers import Stopped, rows, stop
 
 
@@ -67,6 +68,30 @@ def test_a_stopped_replacement_is_never_seen(spark, frame, output_dir, monkeypat
     assert rows(table.read()) == [("A", 1, 1), ("B", 3, 3)]
 
 
+def test_a_rewrite_stopped_with_the_table_gone_is_finished_first(spark, frame, output_dir):
+    def one_more():
+        return spark.read.parquet(output_dir).selectExpr("cnpj", "run_id", "value + 1 AS value")
+
+    def wipe_and_stop(_, path):
+        write_table(frame(), path)
+        raise Stopped
+
+    write_table(frame(("A", 1, 1)), output_dir)
+    with pytest.raises(Stopped):
+        rewrite(spark, output_dir, one_more, wipe_and_stop)
+    rewrite(spark, output_dir, one_more)
+    assert _stored(spark, output_dir) == [("A", 1, 3)]
+
+
+def test_a_workspace_leaves_nothing_behind_even_after_an_error(spark, frame):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = folders.list_names(spark, shared)
+    with pytest.raises(Stopped), Workspace(spark) as work:
+        assert rows(work.stage(frame(("A", 1, 1)))) == [("A", 1, 1)]
+        stop()
+    assert folders.list_names(spark, shared) == before
+
+
 def test_work_folders_are_new_and_in_the_shared_folder(spark):
     first, second = work_folder(spark, "job"), work_folder(spark, "job")
     assert first != second

@@ -65,15 +65,7 @@ def test_tracing_stops_without_commitment_snapshots(spark, input_dir, output_dir
         tracing.payables_trace(spark, input_dir, output_dir)
 
 
-@pytest.mark.parametrize(
-    "job, sql, task_edges",
-    [
-        (chains.case_clusters, chains_sql.CASE_CLUSTERS_SQL, 60),
-        (chains.payables_closure, chains_sql.PAYABLES_CLOSURE_SQL, 4),
-    ],
-    ids=["clusters", "closure"],
-)
-def test_creditors_too_large_for_a_task_get_the_same_result(
-    spark, sample_dir, job, sql, task_edges
-):
-    assert_same_rows(job(spark, sample_dir, task_edges=task_edges), run_sql(sample_dir, sql))
+@pytest.mark.parametrize("name", ["case_clusters", "payables_closure"])
+def test_long_chains_match_their_sql(spark, sample_dir, name):
+    expected = run_sql(sample_dir, getattr(chains_sql, f"{name.upper()}_SQL"))
+    assert_same_rows(getattr(chains, name)(spark, sample_dir), expected)
