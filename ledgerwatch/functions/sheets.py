@@ -1,5 +1,6 @@
-"""Table rows as the XML rows of a spreadsheet."""
+"""Table rows as the XML cells of a spreadsheet. Their row numbers are filled in when packing."""
 
+import re
 from collections.abc import Sequence
 from html import escape
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from ledgerwatch.functions.text import escape_html
+from ledgerwatch.tasks.xlsx import ROW_NUMBER
 
 # Characters that XML cannot hold. A sheet writes them as _xHHHH_.
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
+_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
+_LIKE_AN_ESCAPE = r"_(?=x[0-9A-Fa-f]{4})"
 _TEXT_START = '" t="inlineStr"><is><t xml:space="preserve">'
 _TEXT_END = "</t></is></c>"
 
@@ -25,12 +28,12 @@ def _escaped(text: Column) -> Column:
         by_number = F.format_string("_x%04X_", F.ascii(character))
         return F.when(character.rlike(_NOT_IN_XML), by_number).otherwise(character)
 
-    markup = escape_html(F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_"))
+    markup = escape_html(F.regexp_replace(text, _LIKE_AN_ESCAPE, "_x005F_"))
     one_by_one = F.array_join(F.transform(F.split(markup, ""), spelled), "")
     return F.when(text.rlike(_NOT_IN_XML), one_by_one).otherwise(markup)
 
 
-def _cell(place: int, row: Column, value: Column, data_type: DataType) -> Column:
+def _cell(place: int, value: Column, data_type: DataType) -> Column:
     """The cell of a value; null for null, which leaves the cell blank."""
     if isinstance(data_type, BooleanType):
         start, content, end = '" t="b"><v>', value.cast("int").cast("string"), "</v></c>"
@@ -39,21 +42,26 @@ def _cell(place: int, row: Column, value: Column, data_type: DataType) -> Column
     else:
         content = F.when(value.isNotNull(), _escaped(value.cast("string")))
         start, end = _TEXT_START, _TEXT_END
-    address = F.lit(f'<c r="{_column_letters(place)}')
-    return F.concat(address, row, F.lit(start), content, F.lit(end))
+    return F.concat(F.lit(_cell_start(place) + start), content, F.lit(end))
 
 
-def heading_row(headings: Sequence[str]) -> str:
-    """Row 1 of a sheet."""
-    cells = "".join(
-        f'<c r="{_column_letters(place)}1{_TEXT_START}{escape(heading)}{_TEXT_END}'
+def _cell_start(place: int) -> str:
+    return f'<c r="{_column_letters(place)}{ROW_NUMBER}'
+
+
+def heading_cells(headings: Sequence[str]) -> str:
+    """The cells of a sheet's first row."""
+
+    def escaped(text: str) -> str:
+        special = f"{_LIKE_AN_ESCAPE}|\r|{_NOT_IN_XML}"
+        return re.sub(special, lambda found: f"_x{ord(found[0]):04X}_", escape(text))
+
+    return "".join(
+        _cell_start(place) + _TEXT_START + escaped(heading) + _TEXT_END
         for place, heading in enumerate(headings, start=1)
     )
-    return f'<row r="1">{cells}</row>'
 
 
-def data_row(number: Column, values: Sequence[tuple[Column, DataType]]) -> Column:
-    """A row of values with their types. Numbers and flags stay such, and all else becomes text."""
-    row = number.cast("string")
-    cells = [_cell(place, row, *typed) for place, typed in enumerate(values, start=1)]
-    return F.concat_ws("", F.lit('<row r="'), row, F.lit('">'), *cells, F.lit("</row>"))
+def data_cells(values: Sequence[tuple[Column, DataType]]) -> Column:
+    """The cells of values with their types. Numbers and flags stay such; all else becomes text."""
+    return F.concat_ws("", *[_cell(place, *typed) for place, typed in enumerate(values, start=1)])

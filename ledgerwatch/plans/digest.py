@@ -1,25 +1,32 @@
 """Today's change reports as one personalised message per recipient. Nothing is sent from here."""
 
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerwatch import defaults
 from ledgerwatch.functions.dates import day_text, local_day_of, report_day
 from ledgerwatch.functions.money import display_brl, format_brl, parse_brl, total
 from ledgerwatch.functions.text import or_empty
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.ranking import number_rows
+from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.plans import outbox
-from ledgerwatch.plans.reports import REPORTS, per_report
+from ledgerwatch.plans.budget_changes import latest_budget_report
+from ledgerwatch.plans.commitment_changes import latest_commitment_report
+from ledgerwatch.plans.reports import REPORTS, Report, per_report
+from ledgerwatch.schemas import TABLE_SCHEMAS
 from ledgerwatch.session import run_together, work_folder
-from ledgerwatch.sources.sinks import write_table
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.sinks import rewrite, write_table
+from ledgerwatch.sources.tables import highest_row_id, read_table, read_whole_table, table_path
+from ledgerwatch.sources.workspace import Workspace
 
 REPORT = ("cnpj", "report")
 WAITING_TABLES = {"budget": "budget_report_rows", "commitments": "commitment_report_rows"}
+_LATEST_REPORTS = {"budget": latest_budget_report, "commitments": latest_commitment_report}
 
 # What follows the name of a report that is passed over, with and without a date.
 DATED = " com data "
@@ -68,13 +75,6 @@ def _shown(rows: DataFrame, fresh: DataFrame) -> DataFrame:
     return join_lookup(rows, fresh, REPORT).withColumns(money)
 
 
-def _sections(rows: DataFrame, fresh: DataFrame, rows_per_part: int, *keep: str) -> DataFrame:
-    """The `fresh` reports rendered in parts of consecutive rows, with `keep` columns of theirs."""
-    weighed = number_rows(rows, REPORT, "row_id", "so_far", weight=outbox.row_weight())
-    in_parts = weighed.withColumn("part", F.ceil(F.col("so_far") / rows_per_part))
-    return outbox.render_sections(_shown(in_parts, fresh), ["cnpj", *keep], "row_id")
-
-
 def clean_recipients(spark: SparkSession, input_dir: str) -> DataFrame:
     """The usable recipients, with defaults filled in and the greeting each will get."""
     return outbox.usable_recipients(read_table(spark, input_dir, "recipients"))
@@ -127,8 +127,8 @@ def digest_view(
 ) -> DataFrame:
     """Today's reports reduced to the columns a reader sees, with money in one format."""
     rows = _read_waiting(spark, input_dir)
-    numbered = number_rows(rows, REPORT, "row_id", "line_no")
-    view = _shown(numbered, _statuses(rows, today).where(_is_fresh()))
+    shown = _shown(rows, _statuses(rows, today).where(_is_fresh()))
+    view = number_rows(shown, REPORT, ["row_id"], "line_no")
     return view.select("report", "row_id", "cnpj", "line_no", *_VIEW_CELLS)
 
 
@@ -136,16 +136,15 @@ def digest_sections(
     spark: SparkSession,
     input_dir: str,
     today: date = defaults.DIGEST_DAY,
-    rows_per_part: int = outbox.ROWS_PER_PART,
+    block_rows: int = outbox.BLOCK_ROWS,
 ) -> DataFrame:
-    """Each fresh report as a titled HTML table.
-
-    A report with more than `rows_per_part` rows continues in further tables, one row each.
-    """
+    """Each fresh report as one titled HTML table."""
     rows = _read_waiting(spark, input_dir)
     section_no = F.row_number().over(Window.partitionBy("cnpj").orderBy("report"))
     fresh = _statuses(rows, today).where(_is_fresh()).withColumn("section_no", section_no)
-    return _sections(rows, fresh, rows_per_part, "section_no", "row_count").select(
+    about = ["cnpj", "section_no", "row_count"]
+    blocks = outbox.render_blocks(_shown(rows, fresh), about, "row_id", block_rows)
+    return outbox.join_blocks(blocks, about).select(
         *REPORT,
         "section_no",
         per_report(lambda report: F.lit(report.title)).alias("title"),
@@ -160,21 +159,22 @@ def digest_outbox(
     input_dir: str,
     output_dir: str | None = None,
     clock: datetime = defaults.DIGEST_CLOCK,
-    rows_per_part: int = outbox.ROWS_PER_PART,
+    block_rows: int = outbox.BLOCK_ROWS,
+    report_dir: str | None = None,
 ) -> DataFrame:
     """Queue one message per valid recipient of a creditor with a report from the clock's day.
 
     Each clock has its own outbox, which a rerun replaces. The stale and undated reports that were
-    passed over are listed beside it.
+    passed over are listed beside it. The report tables lie in `report_dir`, else in `input_dir`.
     """
     output_dir = output_dir or work_folder(spark, "digest_outbox")
     today = local_day_of(clock)
     folder = f"{output_dir}/digests/{clock.astimezone(timezone.utc):%Y%m%dT%H%M%SZ}"
-    rows = _read_waiting(spark, input_dir)
+    rows = _read_waiting(spark, report_dir or input_dir)
     statuses = _statuses(rows, today)
     fresh = statuses.where(_is_fresh())
     messages = outbox.address(read_table(spark, input_dir, "recipients"), fresh, ["cnpj"])
-    contents = outbox.join_sections(_sections(rows, fresh, rows_per_part), ["cnpj"])
+    contents = outbox.render_blocks(_shown(rows, fresh), ["cnpj"], "row_id", block_rows)
     messages, contents, _ = run_together(
         spark,
         lambda: write_table(messages, f"{folder}/messages"),
@@ -195,6 +195,43 @@ def digest_outbox(
     )
 
 
+def _replace_waiting(spark: SparkSession, input_dir: str, folder: str, report: Report) -> None:
+    """Write a table of waiting reports in which each creditor with changes has its latest one."""
+    table = WAITING_TABLES[report.dataset]
+
+    def standing() -> DataFrame:
+        new = work.stage(_LATEST_REPORTS[report.dataset](spark, input_dir))
+        waiting = read_whole_table(spark, input_dir, table)
+        kept = join_lookup(waiting, new.select("cnpj").distinct(), ["cnpj"], "left_anti")
+        numbered = (
+            number_rows(new, [], ["cnpj", *report.row_order], "row_id", stage=work.stage)
+            .withColumn("row_id", F.col("row_id") + highest_row_id(kept))
+            .withColumnRenamed(report.key, "dotacao")
+        )
+        return union_all([numbered.select(StructType.fromDDL(TABLE_SCHEMAS[table]).names), kept])
+
+    with Workspace(spark) as work:
+        rewrite(spark, table_path(folder, table), standing)
+
+
+def reports_to_digest(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    clock: datetime = defaults.REPORTING_CLOCK,
+) -> DataFrame:
+    """Replace the waiting reports by the latest changes, and queue the digest of what then stands.
+
+    Both report tables are written to `output_dir/tables`, which may be `input_dir`. A creditor
+    without changes keeps its earlier report, so a report never mixes old and new rows.
+    """
+    output_dir = output_dir or work_folder(spark, "reports_to_digest")
+    folder = f"{output_dir}/tables"
+    steps = [partial(_replace_waiting, spark, input_dir, folder, report) for report in REPORTS]
+    run_together(spark, *steps)
+    return digest_outbox(spark, input_dir, output_dir, clock, report_dir=folder)
+
+
 def report_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rises and falls in all waiting reports per creditor and field, read from their text."""
     change = F.col("change")

@@ -12,25 +12,37 @@ from ledgerwatch.functions.codes import clean_key
 from ledgerwatch.functions.dates import local_time_text
 from ledgerwatch.functions.money import budget_balance
 from ledgerwatch.functions.text import or_empty
-from ledgerwatch.operators.diff import consecutive_pairs
 from ledgerwatch.operators.labels import label_keys
-from ledgerwatch.operators.shaping import columns_starting, union_all
+from ledgerwatch.operators.shaping import full_name, union_all
 from ledgerwatch.operators.snapshots import latest_snapshots
 from ledgerwatch.plans import tracing
-from ledgerwatch.plans.budget_changes import budget_changes
-from ledgerwatch.plans.commitment_changes import commitment_changes, commitment_pairs
-from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report, format_report
-from ledgerwatch.schemas import (
-    ATTACHMENT_PREFIX,
-    BUDGET_AMOUNTS,
-    ITEM_IDENTIFIERS,
-    MEASURE_PREFIX,
-    camel_case,
-)
+from ledgerwatch.plans.budget_changes import latest_budget_report
+from ledgerwatch.plans.commitment_changes import latest_commitment_report
+from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report
+from ledgerwatch.schemas import BUDGET_AMOUNTS, camel_case
 from ledgerwatch.session import run_together, work_folder
-from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
-from ledgerwatch.sources.tables import read_budget_lines, read_commitment_items, read_table
-from ledgerwatch.sources.workbooks import ROWS_PER_SHEET, write_workbooks
+from ledgerwatch.sources.endpoints import COMMITMENTS, PAYABLES, SETTLEMENTS, Endpoint
+from ledgerwatch.sources.responses import widen_open_fields
+from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.workbooks import ROWS_PER_SHEET, Sheet, write_workbooks
+from ledgerwatch.sources.workspace import Workspace
+
+# Columns that say whose row this is and where it stands; a sheet shows that by its file and order.
+_BOOKKEEPING = ("cnpj", "run_id", "row_id", "num_pagina", "position", "stored_at")
+
+
+def every_column(rows: DataFrame, endpoint: Endpoint) -> dict[str, Column]:
+    """All fields and derived columns of an endpoint's records, under the service's own names."""
+    declared = {name: field.path for name, field in endpoint.fields.items()}
+    headings = {**endpoint.parameters, **declared}
+    columns = {}
+    for field in rows.schema:
+        if field.name not in _BOOKKEEPING:
+            heading = headings.get(field.name, full_name(field))
+            columns[field.name if heading in columns else heading] = exact_column(field.name)
+    if "data_hora_extracao" in columns:
+        columns["data_hora_extracao"] = local_time_text("data_hora_extracao")
+    return columns
 
 
 def export_workbooks(
@@ -38,8 +50,12 @@ def export_workbooks(
     input_dir: str,
     output_dir: str | None = None,
     rows_per_sheet: int = ROWS_PER_SHEET,
+    split: bool = False,
 ) -> DataFrame:
-    """Export each creditor's current budget snapshot as one spreadsheet per contract."""
+    """Export each creditor's current budget snapshot as one spreadsheet per contract.
+
+    A contract too long for a sheet continues on further sheets, or with `split` in further files.
+    """
     output_dir = output_dir or work_folder(spark, "export_workbooks")
     rows = latest_snapshots(read_table(spark, input_dir, "stored_budget")).withColumns(
         {"stored_label": F.col("contrato_gestao"), "contrato_gestao": or_empty("contrato_gestao")}
@@ -51,69 +67,58 @@ def export_workbooks(
         "saldo_dotacao": budget_balance(),
         "data_hora_extracao": local_time_text("data_hora_extracao"),
     }
-    return write_workbooks(
-        rows,
-        ["cnpj", "contrato_gestao"],
-        columns,
-        f"{output_dir}/workbooks/budget",
-        {"saldo_total": budget_balance()},
-        rows_per_sheet,
-    )
+    sheet = Sheet(columns, totals={"saldo_total": budget_balance()})
+    folder = f"{output_dir}/workbooks/budget"
+    return write_workbooks(rows, ["cnpj", "contrato_gestao"], sheet, folder, rows_per_sheet, split)
 
 
 def _per_creditor(
-    rows: DataFrame, columns: Mapping[str, Column], output_dir: str, table: str
+    spark: SparkSession, tables: Mapping[str, tuple[DataFrame, Sheet]], output_dir: str, split: bool
 ) -> DataFrame:
-    index = write_workbooks(rows, ["cnpj"], columns, f"{output_dir}/workbooks/{table}")
-    return index.select(F.lit(table).alias("table_name"), "*")
+    def export(name: str) -> DataFrame:
+        (rows, sheet), folder = tables[name], f"{output_dir}/workbooks/{name}"
+        index = write_workbooks(rows, ["cnpj"], sheet, folder, split=split)
+        return index.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(run_together(spark, *[partial(export, name) for name in tables]))
 
 
 def export_commitment_workbooks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, split: bool = False
 ) -> DataFrame:
     """Export each creditor's current commitments, labelled by contract, as a spreadsheet."""
     output_dir = output_dir or work_folder(spark, "export_commitment_workbooks")
     rows = tracing.read_current_commitments(spark, input_dir)
-    fields = [*ITEM_IDENTIFIERS, *columns_starting(rows, MEASURE_PREFIX)]
-    columns = {
-        **{camel_case(name): F.col(name) for name in fields},
-        **{name: exact_column(name) for name in columns_starting(rows, ATTACHMENT_PREFIX)},
-        "sigla_orgao": F.col("sigla_orgao"),
-        "data_hora_extracao": local_time_text("data_hora_extracao"),
-    }
     watchlist = read_table(spark, input_dir, "watchlist")
-    labelled = label_keys(rows, watchlist, clean_key("dotacao_completa"))
-    return _per_creditor(labelled, columns, output_dir, "commitments")
+    labelled = label_keys(rows, watchlist, clean_key("dotacao_completa")).drop("matched_by")
+    sheet = Sheet(every_column(labelled, COMMITMENTS))
+    return _per_creditor(spark, {"commitments": (labelled, sheet)}, output_dir, split)
 
 
 def export_report_workbooks(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, split: bool = False
 ) -> DataFrame:
     """Export each creditor's latest budget and commitment change reports, additions first.
 
     A creditor without changes gets no file, so one that it has from an earlier export stays.
     """
-    output_dir = output_dir or work_folder(spark, "export_report_workbooks")
-    watchlist = read_table(spark, input_dir, "watchlist")
-    lines, items = read_budget_lines(spark, input_dir), read_commitment_items(spark, input_dir)
 
-    def export(changes: DataFrame, report: Report) -> DataFrame:
-        spread = F.shiftrightunsigned(F.xxhash64(*report.headings), 1)
-        rows = format_report(changes, watchlist, report, "added").withColumn(
-            "row_id", F.when(F.col("added"), -spread).otherwise(spread)
-        )
+    def sheet(report: Report) -> Sheet:
         columns = {heading: F.col(name) for name, heading in report.headings.items()}
-        return _per_creditor(rows, columns, output_dir, f"{report.dataset}_report")
+        return Sheet(columns, report.row_order)
 
-    budget = budget_changes(lines, consecutive_pairs(lines, latest_only=True))
-    commitments = commitment_changes(items, commitment_pairs(items, latest_only=True))
-    return union_all(
-        run_together(
+    output_dir = output_dir or work_folder(spark, "export_report_workbooks")
+    with Workspace(spark) as work:
+        budget, items = run_together(
             spark,
-            partial(export, budget, BUDGET_REPORT),
-            partial(export, commitments, COMMITMENT_REPORT),
+            lambda: work.stage(latest_budget_report(spark, input_dir)),
+            lambda: work.stage(latest_commitment_report(spark, input_dir)),
         )
-    )
+        tables = {
+            "budget_report": (budget, sheet(BUDGET_REPORT)),
+            "commitments_report": (items, sheet(COMMITMENT_REPORT)),
+        }
+        return _per_creditor(spark, tables, output_dir, split)
 
 
 def export_trace_workbooks(
@@ -122,24 +127,19 @@ def export_trace_workbooks(
     output_dir: str | None = None,
     year: str = defaults.FISCAL_YEAR,
     company: str = defaults.COMPANY,
+    split: bool = False,
 ) -> DataFrame:
-    """Trace commitments, and export each creditor's settlements and payables as spreadsheets."""
+    """Trace commitments, and export each creditor's settlements and payables as spreadsheets.
+
+    They show every field. Settlements come by commitment, and payables by their id.
+    """
     output_dir = output_dir or work_folder(spark, "export_trace_workbooks")
     settlements, payables = tracing.trace(spark, input_dir, output_dir, year, company)
-
-    def export(rows: DataFrame, headings: Mapping[str, str], table: str) -> DataFrame:
-        columns = {heading: F.col(name) for name, heading in headings.items()}
-        numbered = rows.withColumn("row_id", F.xxhash64(F.to_json(F.struct("*"))))
-        return _per_creditor(numbered, columns, output_dir, table)
-
-    settled, payable = (
-        {name: field.path for name, field in endpoint.fields.items()}
-        for endpoint in (SETTLEMENTS, PAYABLES)
-    )
-    return union_all(
-        run_together(
-            spark,
-            partial(export, settlements, {"cod_empenho": "codEmpenho", **settled}, "settlements"),
-            partial(export, payables, payable, "payables"),
-        )
-    )
+    further = F.from_json("further", "map<string, string>")
+    payables = widen_open_fields(payables.withColumn("further", further))
+    settled, payable = every_column(settlements, SETTLEMENTS), every_column(payables, PAYABLES)
+    tables = {
+        "settlements": (settlements, Sheet(settled, ["cod_empenho", "position"])),
+        "payables": (payables, Sheet(payable, [*payable.values()])),
+    }
+    return _per_creditor(spark, tables, output_dir, split)

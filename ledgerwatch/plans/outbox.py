@@ -1,13 +1,14 @@
 """Rendering and addressing digests.
 
-An outbox is two tables: `messages`, one row per recipient, and `contents`, the report tables of
-each digest stored once however many people get them. `with_bodies` puts the two together.
+An outbox is two tables: `messages`, one row per recipient, and `contents`, the rendered rows of
+each digest's reports in numbered parts, stored once however many people get them. So no task holds
+a whole report until `with_bodies` puts a message together.
 """
 
 from collections.abc import Sequence
 from html import escape
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.base import ColumnOrName, struct_of
@@ -15,10 +16,13 @@ from ledgerwatch.functions.money import or_zero
 from ledgerwatch.functions.text import escape_html, trimmed
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.plans.reports import REPORTS, Report, per_report
+from ledgerwatch.session import shuffle_partitions
 
-# A cell holds at most 2 GB, so a longer report continues in further parts, one message each.
-ROWS_PER_PART = 1_000_000
-_BYTES_PER_ROW = 256
+BLOCK_ROWS = 1_024
+
+# The most that Spark can hold in one row, less room for the row's other columns.
+MAX_CELL_BYTES = 2**31 - 2**20
+_BODY_BYTES_PER_TASK = 64 << 20
 
 # What a recipient gets without a name or gender, and the forms of address.
 DEFAULT_NAME = "Destinatário"
@@ -76,28 +80,39 @@ def _table_row(report: Report) -> Column:
     return F.concat(F.lit("<tr><td>"), cells, F.lit("</td></tr>"))
 
 
-def row_weight() -> Column:
-    """For how many rows of a part a report row counts: one, or more if its cells are long."""
-    cells = per_report(lambda report: F.concat_ws("", *report.digest_headings))
-    return F.floor(F.octet_length(cells) / _BYTES_PER_ROW) + 1
-
-
-def render_sections(rows: DataFrame, digest: Sequence[str], order: ColumnOrName) -> DataFrame:
-    """One titled table in `html` per `digest` key, `report` and `part`, its rows by `order`.
+def render_blocks(
+    rows: DataFrame, digest: Sequence[str], order: str, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """The `contents` of an outbox: per `digest` key, `report` and `part`, table rows in `html`.
 
-    The caller bounds the parts by `row_weight`, and with them what any task has to hold.
+    `order` is an integer that is unique within a report, and a part is `block_rows` of its values.
     """
     in_order = F.sort_array(F.collect_list(struct_of(order=order, html=per_report(_table_row))))
-    html = F.concat(
-        per_report(_table_start), F.array_join(in_order["html"], "\n"), F.lit("</tbody></table>")
-    )
-    return rows.groupBy(*digest, "report", "part").agg(html.alias("html"))
+    part = F.expr(f"{order} div {block_rows} AS part")
+    html = F.array_join(in_order["html"], "\n").alias("html")
+    return rows.groupBy(*digest, "report", part).agg(html)
+
+
+def _checked_blocks(blocks: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The same blocks, with an error if those that are to share a `cell` would not fit into one."""
+    fits = F.sum(F.octet_length("html") + 1).over(Window.partitionBy(*cell)) <= MAX_CELL_BYTES
+    error = F.raise_error(F.format_string("the reports of %s are too long for one text", "cnpj"))
+    return blocks.withColumn("html", F.when(fits, F.col("html")).otherwise(error))
 
 
-def join_sections(sections: DataFrame, digest: Sequence[str]) -> DataFrame:
-    """The `contents` of an outbox: per digest and `part`, its `tables`, budget first."""
-    tables = F.concat_ws("\n", *[of_report(report.dataset, "html") for report in REPORTS])
-    return sections.groupBy(*digest, "part").agg(tables.alias("tables"))
+def _table(report: Report) -> Column:
+    """Aggregate: the titled table of a group's blocks of one kind of report, if it has any."""
+    own = F.when(F.col("report") == report.dataset, F.struct("part", "html"))
+    lines = F.array_join(F.sort_array(F.collect_list(own))["html"], "\n")
+    table = F.concat(_table_start(report), lines, F.lit("</tbody></table>"))
+    return F.when(F.count(own) > 0, table)
+
+
+def join_blocks(blocks: DataFrame, digest: Sequence[str]) -> DataFrame:
+    """One titled table in `html` per `digest` key and `report`, however many parts it has."""
+    section = [*digest, "report"]
+    html = F.coalesce(*map(_table, REPORTS)).alias("html")
+    return _checked_blocks(blocks, section).groupBy(*section).agg(html)
 
 
 def address(
@@ -121,7 +136,35 @@ def address(
 
 
 def with_bodies(messages: DataFrame, contents: DataFrame, digest: Sequence[str]) -> DataFrame:
-    """An outbox ready to be sent: each message and `part` with its HTML `body`."""
+    """An outbox ready to be sent: each message once, with its HTML `body`.
+
+    The join's output is recipients times report, far more than its input, so adaptive execution
+    would not split it. Instead a large digest is copied, and its recipients are dealt over the
+    copies: at most the square root of their number, which balances copying against joining.
+    """
+    tables = F.concat_ws("\n", *map(_table, REPORTS)).alias("tables")
+    recipients = messages.groupBy(*digest).count()
+    needed = F.col("count") * F.col("size") / _BODY_BYTES_PER_TASK
+    copies = (
+        contents.groupBy(*digest)
+        .agg(F.sum(F.octet_length("html")).alias("size"))
+        .join(recipients, [*digest])
+        .select(*digest, F.ceil(F.least(needed, F.sqrt("count"))).alias("copies"))
+    )
+    shares, tasks = [*digest, "share"], shuffle_partitions(messages.sparkSession)
+    copied = (
+        _checked_blocks(contents, digest)
+        .groupBy(*digest)
+        .agg(tables)
+        .join(copies, [*digest])
+        .select(*digest, "tables", F.explode(F.sequence(F.lit(1), "copies")).alias("share"))
+        .repartition(tasks, *shares)
+    )
+    dealt = (
+        join_lookup(messages, copies, digest)
+        .withColumn("share", F.pmod(F.xxhash64("row_id"), F.col("copies")) + 1)
+        .repartition(tasks, *shares)
+    )
     body = F.concat(
         F.lit(_BEFORE_GREETING),
         escape_html("greeting"),
@@ -129,4 +172,4 @@ def with_bodies(messages: DataFrame, contents: DataFrame, digest: Sequence[str])
         "tables",
         F.lit(_AFTER_TABLES),
     )
-    return join_lookup(messages, contents, digest).withColumn("body", body).drop("tables")
+    return dealt.join(copied, shares).withColumn("body", body).drop("tables", "copies", "share")

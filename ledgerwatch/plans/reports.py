@@ -33,6 +33,12 @@ class Report:
             if name not in self.hidden_in_digest
         }
 
+    @property
+    def row_order(self) -> list[Column | str]:
+        """The order of a report's rows: those that are `added` first, then by key and field."""
+        codes = [name for name in ("cod_empenho", "campo_alterado") if name in self.headings]
+        return [F.desc("added"), self.key, *codes]
+
     @property
     def schema(self) -> str:
         """The columns of the report's rows."""

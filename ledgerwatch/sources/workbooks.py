@@ -1,21 +1,25 @@
 """Workbooks as a source and a sink. Spark spreads and groups; tasks handle one file at a time."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.base import struct_of
-from ledgerwatch.functions.money import or_zero
-from ledgerwatch.functions.sheets import data_row, heading_row
-from ledgerwatch.operators.ranking import last_rows, number_rows
-from ledgerwatch.schemas import TOTAL
+from ledgerwatch.functions.base import ColumnOrName, as_column
+from ledgerwatch.functions.money import total
+from ledgerwatch.functions.sheets import data_cells, heading_cells
+from ledgerwatch.operators.numbering import number_rows
+from ledgerwatch.operators.ranking import last_rows
+from ledgerwatch.operators.shaping import computed_once
 from ledgerwatch.sources import folders
-from ledgerwatch.sources.sinks import stage, write_table
+from ledgerwatch.sources.sinks import write_table
 from ledgerwatch.tasks import workbooks
 
-# A sheet has 1,048,576 rows, and the first holds the headings.
+# A sheet has 16,384 columns and 1,048,576 rows, of which the first holds the headings.
+COLUMNS_PER_SHEET = 16_384
 ROWS_PER_SHEET = 1_048_575
 
 _SHEET_ROW = (
@@ -27,9 +31,14 @@ _SHEET_ROW = (
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder, laid out as CNPJ/FOLDER/NAME, in the form of `workbook_files`.
 
-    `file_id` is a hash of the `path`. Spark passes over hidden files and those of zero bytes.
+    `file_id` is a hash of the `path`. Hidden files are passed over. Spark lists files of zero bytes
+    but does not scan them, so they are added, without content or time: they count as damaged.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), ":///", ":/")
+    empty = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
+    files = files.unionByName(empty, allowMissingColumns=True)
     steps = F.split("path", "/")
     return files.select(
         F.xxhash64("path").alias("file_id"),
@@ -72,58 +81,92 @@ def cell_text(cell: Column) -> Column:
     ).otherwise(cell.value)
 
 
-def _file_name(group: Sequence[str], part: Column) -> Column:
+@dataclass(frozen=True)
+class Sheet:
+    """What a workbook shows: `columns` under their headings, rows in `order`.
+
+    Each file is described by the sums of the amounts in `totals`.
+    """
+
+    columns: Mapping[str, Column]
+    order: Sequence[ColumnOrName] = ("row_id",)
+    totals: Mapping[str, Column] = field(default_factory=dict)
+
+
+def _file_name(group: Sequence[str]) -> Column:
     """A readable name that is safe as a path; the hash keeps look-alike groups apart."""
-    readable = F.left(F.regexp_replace(F.concat_ws("-", *group), "[^A-Za-z0-9]+", "-"), F.lit(80))
-    digest = F.left(F.sha2(F.to_json(F.array(*group)), 256), F.lit(24))
-    words = F.concat_ws("-", readable, digest, F.when(part > 1, part.cast("string")))
-    return F.concat(F.ltrim(words, F.lit("-")), F.lit(".xlsx"))
+    texts = [F.col(name).cast("string") for name in group]
+    readable = F.left(F.regexp_replace(F.concat_ws("-", *texts), "[^A-Za-z0-9]+", "-"), F.lit(80))
+    digest = F.left(F.sha2(F.to_json(F.array(*texts)), 256), F.lit(24))
+    return F.concat(F.ltrim(F.concat_ws("-", readable, digest), F.lit("-")), F.lit(".xlsx"))
 
 
-def write_workbooks(
+def file_path(folder: str, name: ColumnOrName = "file_name") -> Column:
+    """Where `save_workbooks` puts a file: in a subfolder named by its first two characters."""
+    return F.concat_ws("/", F.lit(folder), F.left(name, F.lit(2)), as_column(name))
+
+
+def save_workbooks(
     rows: DataFrame,
     group: Sequence[str],
-    columns: Mapping[str, Column],
+    sheet: Sheet,
     folder: str,
-    totals: Mapping[str, Column] | None = None,
     rows_per_sheet: int = ROWS_PER_SHEET,
 ) -> DataFrame:
-    """Write one workbook per `group`, with `columns` under their headings, rows by `row_id`.
+    """One workbook per `group`, in which a full sheet continues on another.
 
-    A group longer than a sheet continues in further files. The files lie in `folder/files`, in
-    subfolders named by their first two characters. `folder/index` lists them with their group,
-    `file_name`, `row_count`, the sums of the amounts in `totals` and `content`; it is returned.
+    The result has the group, `file_name`, `row_count`, the sheet's totals, `filled_headings` and
+    `content`. Evaluating it also saves the files below `folder`, with the same bytes every time.
+    Cells are rendered wherever their rows are; a file's task only streams and compresses them.
     """
-    totals = totals or {}
-    types = [field.dataType for field in rows.select(*columns.values()).schema]
-    sheet_row = F.col("sheet_row")
-    rendered = (
-        number_rows(stage(rows), group, "row_id", "_line")
-        .withColumn("sheet_row", (F.col("_line") - 1) % rows_per_sheet + 2)
-        .select(
-            *group,
-            _file_name(group, F.ceil(F.col("_line") / rows_per_sheet)).alias("file_name"),
-            sheet_row,
-            data_row(sheet_row, [*zip(columns.values(), types)]).alias("xml"),
-            *[amount.alias(name) for name, amount in totals.items()],
+    if len(sheet.columns) > COLUMNS_PER_SHEET:
+        raise ValueError(f"{len(sheet.columns)} columns are more than a sheet can hold")
+    values = list(sheet.columns.values())
+    types = [column.dataType for column in rows.select(*values).schema]
+    named = rows.withColumn("_file_name", _file_name(group))
+    filled = [
+        F.when(F.bool_or(sheet.columns[heading].cast("string") != ""), heading)
+        for heading in sorted(sheet.columns)
+    ]
+    about = named.groupBy(*group, "_file_name").agg(
+        F.count("*").alias("row_count"),
+        *[total(amount).alias(name) for name, amount in sheet.totals.items()],
+        F.array_compact(F.array(*filled)).alias("filled_headings"),
+    )
+    uri = folders.task_uri(rows.sparkSession, folder)
+    files = (
+        computed_once(named, _xml=data_cells([*zip(values, types)]))
+        .repartition("_file_name")
+        .sortWithinPartitions("_file_name", *sheet.order)
+        .selectExpr("_file_name AS file_name", "_xml AS xml")
+        .mapInArrow(
+            partial(workbooks.write_files, uri, heading_cells([*sheet.columns]), rows_per_sheet),
+            "file_name string, content binary",
         )
     )
+    about = about.withColumnRenamed("_file_name", "file_name")
+    return about.join(files, "file_name").select(*about.columns, "content")
 
-    file = Window.partitionBy("file_name")
-    about = struct_of(
-        **{name: name for name in (*group, "file_name")},
-        row_count=F.count("*").over(file),
-        **{name: or_zero(F.sum(name).over(file)).cast(TOTAL) for name in totals},
-    )
-    # The window has already brought each file's rows into one task, which only compresses them.
-    sheets = (
-        rendered.withColumn("about", about)
-        .sortWithinPartitions("file_name", sheet_row)
-        .select("file_name", "about", "xml")
-    )
-    uri = folders.task_uri(rows.sparkSession, f"{folder}/files")
-    files = sheets.mapInArrow(
-        partial(workbooks.write_files, uri, heading_row([*columns])),
-        f"about {dict(sheets.dtypes)['about']}, content binary",
-    )
-    return write_table(files.select("about.*", "content"), f"{folder}/index")
+
+def write_workbooks(
+    rows: DataFrame,
+    group: Sequence[str],
+    sheet: Sheet,
+    folder: str,
+    rows_per_sheet: int = ROWS_PER_SHEET,
+    split: bool = False,
+) -> DataFrame:
+    """Save workbooks in `folder/files`, list them in `folder/index`, and return that table.
+
+    `folder/oversize` lists the groups that needed more than one sheet. With `split`, such a group
+    gets a file per sheet instead, made by a task of its own, and `part` joins the index's key.
+    """
+    if split:
+        numbered = number_rows(rows, group, sheet.order, "_line")
+        rows = numbered.withColumn("part", F.ceil(F.col("_line") / rows_per_sheet))
+        group = [*group, "part"]
+    files = save_workbooks(rows, group, sheet, f"{folder}/files", rows_per_sheet)
+    index = write_table(files.drop("filled_headings"), f"{folder}/index")
+    oversize = index.where(F.col("row_count") > rows_per_sheet).drop("content")
+    write_table(oversize, f"{folder}/oversize")
+    return index

@@ -77,28 +77,27 @@ def _save(file_system: pyarrow.fs.FileSystem, path: str, content: bytes) -> None
 
 
 def write_files(
-    folder_uri: str, heading: str, batches: Iterable[pa.RecordBatch]
+    folder_uri: str, headings: str, rows_per_sheet: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Save one workbook per run of rows with the same `file_name`: the heading, then their `xml`.
+    """Save one workbook per run of rows with the same `file_name`: the headings, then their `xml`.
 
-    Gives one row per file: the struct `about` of its first row, and its `content`.
+    Gives one row per file, with its `content`.
     """
     file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
     rows = (
         row
         for batch in batches
-        for row in zip(batch["file_name"].to_pylist(), batch["about"], batch["xml"].to_pylist())
+        for row in zip(batch["file_name"].to_pylist(), batch["xml"].to_pylist())
     )
-    abouts, contents, size = [], [], 0
-    for name, sheet in itertools.groupby(rows, key=lambda row: row[0]):
-        _, about, first = next(sheet)
-        content = xlsx.pack_sheet(itertools.chain([heading, first], (xml for _, _, xml in sheet)))
+    names, contents, size = [], [], 0
+    for name, lines in itertools.groupby(rows, key=lambda row: row[0]):
+        content = xlsx.pack_sheets(headings, (xml for _, xml in lines), rows_per_sheet)
         _save(file_system, f"{folder}/{name[:2]}/{name}", content)
-        abouts.append(about)
+        names.append(name)
         contents.append(content)
         size += len(content)
         if size >= _BYTES_PER_BATCH:
-            yield pa.record_batch({"about": abouts, "content": contents})
-            abouts, contents, size = [], [], 0
+            yield pa.record_batch({"file_name": names, "content": contents})
+            names, contents, size = [], [], 0
     if contents:
-        yield pa.record_batch({"about": abouts, "content": contents})
+        yield pa.record_batch({"file_name": names, "content": contents})

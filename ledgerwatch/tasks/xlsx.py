@@ -1,14 +1,18 @@
-"""Reading and writing one flat sheet of an xlsx file. Styles and formulas are not interpreted."""
+"""Reading and writing flat sheets of an xlsx file. Styles and formulas are not interpreted."""
 
 import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from xml.etree import ElementTree
 
 Cell = tuple[int, str, str]
 
+# Stands for the row's number in the addresses of its cells. XML text cannot hold this character.
+ROW_NUMBER = "\x01"
+
 _SHEETS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -101,26 +105,36 @@ def read_first_sheet(content: bytes) -> dict[int, list[Cell]]:
     return rows
 
 
-def _one_link(kind: str, target: str) -> str:
-    link = f'<Relationship Id="rId1" Type="{_LINKS}/{kind}" Target="{target}"/>'
-    return f'<Relationships xmlns="{_PACKAGE}/relationships">{link}</Relationships>'
-
-
-_SHEET_PART = "xl/worksheets/sheet1.xml"
-_FIXED_PARTS = {
-    "[Content_Types].xml": (
-        f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
-        'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-        f'<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>'
-        f'<Override PartName="/{_SHEET_PART}" ContentType="{_MEDIA}.worksheet+xml"/></Types>'
-    ),
-    "_rels/.rels": _one_link("officeDocument", "xl/workbook.xml"),
-    "xl/workbook.xml": (
-        f'<workbook xmlns="{_SHEETS}" xmlns:r="{_LINKS}">'
-        '<sheets><sheet name="Dados" sheetId="1" r:id="rId1"/></sheets></workbook>'
-    ),
-    "xl/_rels/workbook.xml.rels": _one_link("worksheet", "worksheets/sheet1.xml"),
-}
+def _link_list(kind: str, targets: Iterable[str]) -> str:
+    links = "".join(
+        f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+        for number, target in enumerate(targets, start=1)
+    )
+    return f'<Relationships xmlns="{_PACKAGE}/relationships">{links}</Relationships>'
+
+
+def _describing_parts(sheets: list[str]) -> dict[str, str]:
+    types = "".join(
+        f'<Override PartName="/xl/{sheet}" ContentType="{_MEDIA}.worksheet+xml"/>'
+        for sheet in sheets
+    )
+    names = "".join(
+        f'<sheet name="Dados {number}" sheetId="{number}" r:id="rId{number}"/>'
+        for number in range(1, len(sheets) + 1)
+    )
+    return {
+        "[Content_Types].xml": (
+            f'<Types xmlns="{_PACKAGE}/content-types"><Default Extension="rels" '
+            'ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+            f'<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>'
+            f"{types}</Types>"
+        ),
+        "_rels/.rels": _link_list("officeDocument", ["xl/workbook.xml"]),
+        "xl/workbook.xml": (
+            f'<workbook xmlns="{_SHEETS}" xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>'
+        ),
+        "xl/_rels/workbook.xml.rels": _link_list("worksheet", sheets),
+    }
 
 
 def _entry(name: str) -> zipfile.ZipInfo:
@@ -130,14 +144,19 @@ def _entry(name: str) -> zipfile.ZipInfo:
     return entry
 
 
-def pack_sheet(rows: Iterable[str]) -> bytes:
-    """A workbook with one sheet of the given XML rows, which are compressed as they come."""
-    content = io.BytesIO()
+def pack_sheets(headings: str, rows: Iterator[str], rows_per_sheet: int) -> bytes:
+    """A workbook of rows of XML cells, compressed as they come. A full sheet goes on in another."""
+    content, sheets = io.BytesIO(), []
     with zipfile.ZipFile(content, "w") as archive:
-        for name, xml in _FIXED_PARTS.items():
+        for first in rows:
+            sheets.append(f"worksheets/sheet{len(sheets) + 1}.xml")
+            lines = chain([headings, first], islice(rows, rows_per_sheet - 1))
+            with io.BufferedWriter(archive.open(_entry(f"xl/{sheets[-1]}"), "w")) as sheet:
+                sheet.write(f'<worksheet xmlns="{_SHEETS}"><sheetData>'.encode())
+                for number, cells in enumerate(lines, start=1):
+                    addressed = cells.replace(ROW_NUMBER, str(number))
+                    sheet.write(f'<row r="{number}">{addressed}</row>'.encode())
+                sheet.write(b"</sheetData></worksheet>")
+        for name, xml in _describing_parts(sheets).items():
             archive.writestr(_entry(name), xml)
-        with archive.open(_entry(_SHEET_PART), "w") as part, io.BufferedWriter(part) as sheet:
-            sheet.write(f'<worksheet xmlns="{_SHEETS}"><sheetData>'.encode())
-            sheet.writelines(row.encode() for row in rows)
-            sheet.write(b"</sheetData></worksheet>")
     return content.getvalue()

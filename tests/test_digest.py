@@ -1,14 +1,18 @@
 """Digests parse back to the rows they were made of."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from ledgerwatch.plans import digest, digest_sql
+from ledgerwatch.plans import digest, digest_sql, outbox
+from ledgerwatch.schemas import TABLE_SCHEMAS
+from ledgerwatch.sources.tables import read_table
 from tests.helpers import dicts, rows, run_sql
-from tests.tables import add_tables
+from tests.tables import MORNING, add_tables
 
 CELLS = {
     "budget": "sigla_orgao dotacao campo_alterado valor_anterior valor_atualizado detalhes",
@@ -46,7 +50,7 @@ def _parsed_tables(html: str) -> dict[str, list]:
 def test_sections_hold_every_row_in_order(spark, request, tables):
     folder = request.getfixturevalue(tables)
     expected = _expected_tables(folder)
-    sections = dicts(digest.digest_sections(spark, folder))
+    sections = dicts(digest.digest_sections(spark, folder, block_rows=3))
     assert len(sections) == sum(map(len, expected.values()))
     for section in sections:
         reports, report = expected[section["cnpj"]], section["report"]
@@ -56,23 +60,19 @@ def test_sections_hold_every_row_in_order(spark, request, tables):
         assert (TITLES[section["title"]], section["headings"]) == (report, HEADINGS[report])
 
 
-def test_a_report_too_long_for_one_cell_continues_in_parts(spark, awkward_dir):
-    found = [
-        (section["cnpj"], *_parsed_tables(section["html"]).popitem())
-        for section in dicts(digest.digest_sections(spark, awkward_dir, rows_per_part=3))
-    ]
-    assert sorted(found) == sorted(
-        (cnpj, report, lines[start : start + 3])
-        for cnpj, reports in _expected_tables(awkward_dir).items()
-        for report, lines in reports.items()
-        for start in range(0, len(lines), 3)
-    )
+def test_a_report_beyond_what_a_cell_holds_is_an_error(spark, input_dir, monkeypatch):
+    add_tables(input_dir, budget_report_rows=[{"detalhes": "x" * 1200}] * 4)
+    monkeypatch.setattr(outbox, "MAX_CELL_BYTES", 4000)
+    with pytest.raises(SparkRuntimeException, match="too long for one text"):
+        digest.digest_sections(spark, input_dir, block_rows=1).collect()
 
 
-def test_long_rows_fill_a_part_sooner(spark, input_dir):
-    add_tables(input_dir, budget_report_rows=[{"detalhes": "x" * 1200}] * 4)
-    sections = rows(digest.digest_sections(spark, input_dir, rows_per_part=10), "html")
-    assert [len(_parsed_tables(html)["budget"]) for (html,) in sections] == [2, 2]
+def test_the_messages_of_one_creditor_are_spread_over_tasks(spark, input_dir, monkeypatch):
+    add_tables(input_dir, budget_report_rows=[{}] * 9, recipients=[{"email": "a@x.test"}] * 900)
+    monkeypatch.setattr(outbox, "_BODY_BYTES_PER_TASK", 1000)
+    messages = digest.digest_outbox(spark, input_dir).withColumn("task", F.spark_partition_id())
+    per_task = Counter(message["task"] for message in dicts(messages))
+    assert per_task.total() == 900 and max(per_task.values()) < 450
 
 
 def test_every_valid_recipient_gets_one_message_even_after_a_rerun(spark, awkward_dir, output_dir):
@@ -83,7 +83,7 @@ def test_every_valid_recipient_gets_one_message_even_after_a_rerun(spark, awkwar
         if person["cnpj"] in expected
     }
     digest.digest_outbox(spark, awkward_dir, output_dir)
-    messages = dicts(digest.digest_outbox(spark, awkward_dir, output_dir))
+    messages = dicts(digest.digest_outbox(spark, awkward_dir, output_dir, block_rows=2))
 
     assert sorted(message["row_id"] for message in messages) == sorted(people) != []
     files = {"budget": "execucao.xlsx", "commitments": "empenhos.xlsx"}
@@ -110,3 +110,35 @@ def test_every_valid_recipient_gets_one_message_even_after_a_rerun(spark, awkwar
 def test_nothing_goes_out_after_local_midnight(spark, awkward_dir):
     clock = datetime(2025, 3, 6, 3, 0, tzinfo=timezone.utc)
     assert digest.digest_outbox(spark, awkward_dir, clock=clock).isEmpty()
+
+
+def test_latest_changes_replace_waiting_reports_and_go_out(spark, output_dir):
+    old = {"data_hora_extracao": "04/03/2025 08:00:00", "dotacao": "old"}
+    tables = add_tables(
+        f"{output_dir}/tables",
+        stored_budget=[
+            *[{"cnpj": cnpj, "dotacao": "a", "val_disponivel": 1} for cnpj in "AB"],
+            {"run_id": 2, "dotacao": "a", "val_disponivel": 2},
+            {"run_id": 2, "dotacao": "z"},
+            {"run_id": 2, "cnpj": "B", "dotacao": "a", "val_disponivel": 1},
+        ],
+        stored_commitments=[{"cnpj": "C", "cod_empenho": "7", "dotacao_completa": "d"}],
+        budget_report_rows=[old, old, old, {"cnpj": "B", **old}, {"cnpj": "D", "dotacao": "today"}],
+        recipients=[{"cnpj": cnpj, "email": "a@x.test"} for cnpj in "ABCD"],
+    )
+    for _ in range(2):
+        messages = digest.reports_to_digest(spark, tables, output_dir, MORNING)
+        sent = rows(messages, "cnpj", "budget_rows", "commitment_rows")
+        assert sent == [("A", 2, 0), ("C", 0, 1), ("D", 1, 0)]
+        written = read_table(spark, tables, "budget_report_rows")
+        assert rows(written, "row_id", "cnpj", "dotacao") == [
+            (4, "B", "old"),
+            (5, "D", "today"),
+            (6, "A", "z"),
+            (7, "A", "a"),
+        ]
+    written = read_table(spark, tables, "commitment_report_rows")
+    assert ", ".join(map(" ".join, written.dtypes)) == TABLE_SCHEMAS["commitment_report_rows"]
+    assert rows(written, "dotacao", "cod_empenho") == [("d", "7")]
+    ignored = spark.read.parquet(f"{output_dir}/digests/20250305T110000Z/ignored_reports")
+    assert rows(ignored, "cnpj", "status") == [("B", "stale")]

@@ -1,5 +1,8 @@
 """Exported workbooks read back as the rows they were made of."""
 
+import io
+import re
+import zipfile
 from collections import defaultdict
 from decimal import Decimal
 from pathlib import Path
@@ -12,8 +15,10 @@ from ledgerwatch.plans.budget_changes_sql import BUDGET_CHANGE_REPORT_SQL
 from ledgerwatch.plans.commitment_changes_sql import COMMITMENT_CHANGE_REPORT_SQL
 from ledgerwatch.plans.shared_sql import statement
 from ledgerwatch.schemas import BUDGET_AMOUNTS, camel_case
+from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
 from ledgerwatch.tasks import xlsx
-from tests.helpers import dicts, run_sql
+from tests.helpers import dicts, rows, run_sql, sheet_rows
+from tests.tables import add_tables, body
 
 
 def _balance(row: dict) -> Decimal | None:
@@ -33,8 +38,8 @@ def _exported_cells(row: dict) -> list:
     return [(i, kind, str(v)) for i, (kind, v) in enumerate(cells, 1) if v not in (None, "")]
 
 
-@pytest.mark.parametrize("rows_per_sheet", [2, 1000])
-def test_exported_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, rows_per_sheet):
+@pytest.mark.parametrize("rows_per_sheet, split", [(2, True), (1000, False)])
+def test_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, rows_per_sheet, split):
     latest = """
         FROM stored_budget QUALIFY run_id = max(run_id) OVER (PARTITION BY cnpj) ORDER BY row_id"""
     groups = defaultdict(list)
@@ -47,7 +52,7 @@ def test_exported_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, ro
     ]
 
     output = tmp_path / "saída 100%"
-    files = dicts(exports.export_workbooks(spark, awkward_dir, str(output), rows_per_sheet))
+    files = dicts(exports.export_workbooks(spark, awkward_dir, str(output), rows_per_sheet, split))
     found = []
     for file in files:
         headings, *lines = xlsx.read_first_sheet(file["content"]).values()
@@ -56,10 +61,28 @@ def test_exported_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, ro
             (*map(file.get, ("cnpj", "contrato_gestao", "row_count", "saldo_total")), lines)
         )
     assert sorted(found) == sorted(expected)
+    assert len({(f["cnpj"], f["contrato_gestao"], f.get("part")) for f in files}) == len(files)
     on_disk = sorted((path.name, path.read_bytes()) for path in Path(output).rglob("*.xlsx"))
     assert on_disk == sorted((file["file_name"], file["content"]) for file in files)
 
 
+def test_a_long_group_stays_one_file_of_several_sheets(spark, input_dir, output_dir):
+    line = {"val_disponivel": 3, "val_reservado_liquido": 1}
+    add_tables(input_dir, stored_budget=[{"dotacao": f"line {n}", **line} for n in range(5)])
+    (file,) = dicts(exports.export_workbooks(spark, input_dir, output_dir, rows_per_sheet=2))
+    assert (file["row_count"], file["saldo_total"]) == (5, 10)
+    archive = zipfile.ZipFile(io.BytesIO(file["content"]))
+    sheets = [archive.read(f"xl/worksheets/sheet{number}.xml").decode() for number in (1, 2, 3)]
+    assert [re.findall(r">(dotacao|line \d)<", sheet) for sheet in sheets] == [
+        ["dotacao", "line 0", "line 1"],
+        ["dotacao", "line 2", "line 3"],
+        ["dotacao", "line 4"],
+    ]
+    assert archive.read("xl/workbook.xml").count(b"<sheet ") == 3
+    oversize = spark.read.parquet(f"{output_dir}/workbooks/budget/oversize")
+    assert rows(oversize, "cnpj", "row_count") == [("A", 5)]
+
+
 def _sheets(index) -> dict[tuple[str, str], list[list[str]]]:
     """The texts of the data rows of each table's and creditor's workbook."""
     return {
@@ -116,5 +139,42 @@ def test_trace_workbooks_hold_the_settlements_and_payables(spark, awkward_dir):
         settlements=tracing_sql.SETTLEMENTS_BY_COMMITMENT_SQL,
         payables=tracing_sql.PAYABLES_TRACE_SQL,
     )
-    found = _sheets(exports.export_trace_workbooks(spark, awkward_dir))
+    declared = {field.path for end in (SETTLEMENTS, PAYABLES) for field in end.fields.values()}
+    found = {}
+    for file in dicts(exports.export_trace_workbooks(spark, awkward_dir)):
+        lines = [
+            [cell for cell in line.items() if cell[0] in {*declared, "codEmpenho"}]
+            for line in sheet_rows(file["content"])[1]
+        ]
+        # Versions of a payable that differ only in further fields are one row of the SQL.
+        lines = set(map(tuple, lines)) if file["table_name"] == "payables" else lines
+        found[file["table_name"], file["cnpj"]] = [[*dict(line).values()] for line in lines if line]
     assert _unordered(found) == _unordered(expected)
+
+
+def test_trace_workbooks_show_every_field_in_key_order(spark, input_dir):
+    def settled(code: str, *records: dict) -> dict:
+        return {"cod_empenho": code, "body": body("lstLiquidacoes", *records)}
+
+    payables = [{"idCompromisso": "c"}, {"idCompromisso": "a", "Obs": 1, "obs": {"\x01": 2}}]
+    add_tables(
+        input_dir,
+        stored_commitments=[{"cod_empenho": "8"}, {"cod_empenho": "7"}],
+        settlement_responses=[
+            settled("8", {"conferida": True}),
+            settled("7", {"codLiquidacao": 2, "retencoes": [1]}, {"codLiquidacao": 1}),
+        ],
+        payable_responses=[{"body": body("lstCompromisso", *payables, {"idCompromisso": "b"})}],
+    )
+    files = dict(rows(exports.export_trace_workbooks(spark, input_dir), "table_name", "content"))
+    assert sheet_rows(files["settlements"]) == (
+        ["codEmpenho", *(f.path for f in SETTLEMENTS.fields.values()), "conferida", "retencoes"],
+        [
+            {"codEmpenho": "7", "codLiquidacao": "2", "retencoes": "[1]"},
+            {"codEmpenho": "7", "codLiquidacao": "1"},
+            {"codEmpenho": "8", "conferida": "true"},
+        ],
+    )
+    headings, lines = sheet_rows(files["payables"])
+    assert headings == [*(field.path for field in PAYABLES.fields.values()), "Obs", "obs.\x01"]
+    assert [[*line.values()] for line in lines] == [["a", "1", "2"], ["b"], ["c"]]
