@@ -2,98 +2,139 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.dates import DAY_FORMAT, local_day
 from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import union_all
-from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order
+from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, named_runs
 from ledgerwatch.plans import outbox
-from ledgerwatch.plans.extracts import snapshots_path
+from ledgerwatch.plans.exports import every_column
 from ledgerwatch.plans.monitor import DATASETS, Monitor, run_monitors
-from ledgerwatch.session import work_folder
-from ledgerwatch.sources.runs import Run, run_ids, run_start, write_unfinished
-from ledgerwatch.sources.sinks import read_or_empty, stage, write_runs
+from ledgerwatch.plans.workbooks import SNAPSHOT_FILES
+from ledgerwatch.session import run_together, work_folder
+from ledgerwatch.sources.runs import Run, run_start, write_unfinished
+from ledgerwatch.sources.sinks import read_or_empty, write_runs
 from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.workbooks import Sheet, file_path, save_workbooks
+from ledgerwatch.sources.workspace import Workspace
 
 QUEUED_SCHEMA = (
     "run_id bigint, row_id bigint, cnpj string, email string, report_date string, "
     "budget_run_id bigint, budget_rows bigint, commitment_run_id bigint, commitment_rows bigint"
 )
+ATTACHED_SCHEMA = (
+    "run_id bigint, cnpj string, file_name string, snapshot_run_id bigint, row_count bigint, "
+    "filled_headings array<string>, amount_total decimal(38,2), content binary"
+)
+
+_REPORT = ["cnpj", "report", "report_run_id"]
 
 
-def _fresh_reports(rows: DataFrame, runs: list[Run], due: list[Run]) -> DataFrame:
-    """For each due run, the reports that stand after it and were made on its local day."""
+def _fresh_reports(
+    rows: DataFrame, published: DataFrame, runs: list[Run], due: list[Run]
+) -> DataFrame:
+    """For each due run, the reports that stand after it and were made on its local day.
+
+    Each has its `report_run_id`, and the `snapshot_run_id` last `published` by then.
+    """
+    days = {run.day for run in due}
+    of_day = [(day, [run.run_id for run in due if run.day == day]) for day in days]
     made_on = local_day(run_start(runs))
-    reports = (
-        rows.groupBy(*SNAPSHOT, "report")
-        .agg(F.count("*").alias("row_count"), F.sum(outbox.row_weight()).alias("weight"))
-        .select(
-            "cnpj",
-            "report",
-            "row_count",
-            "weight",
-            F.col("run_id").alias("report_run_id"),
-            F.lead("run_id").over(in_run_order("report")).alias("replaced_by"),
-            made_on.alias("made_on"),
-        )
+    same_day = F.create_map(*map(F.lit, chain(*of_day)))[made_on].cast("array<bigint>")
+    reports = rows.groupBy(*SNAPSHOT, "report").agg(
+        F.count("*").alias("row_count"),
+        F.col("run_id").alias("report_run_id"),
+        F.date_format(made_on, DAY_FORMAT).alias("report_date"),
     )
-    stands = F.expr("run_id >= report_run_id AND (replaced_by IS NULL OR run_id < replaced_by)")
     return (
-        reports.withColumn("run_id", F.explode(run_ids(due)))
-        .where(stands & (F.col("made_on") == made_on))
-        .withColumn("report_date", F.date_format("made_on", DAY_FORMAT))
+        reports.withColumn("replaced_by", F.lead("run_id").over(in_run_order("report")))
+        .withColumn("run_id", F.explode(same_day))
+        .where("run_id >= report_run_id AND (replaced_by IS NULL OR run_id < replaced_by)")
+        .join(published.withColumnRenamed("run_id", "snapshot_run_id"), ["cnpj", "report"])
+        .where("snapshot_run_id <= run_id")
+        .groupBy(*reports.columns)
+        .agg(F.max("snapshot_run_id").alias("snapshot_run_id"))
     )
 
 
-def _snapshot_folders(output_dir: str) -> Column:
-    """Aggregate: the folders that hold the full snapshots behind a digest's reports."""
-    paths = [
-        F.concat(
-            F.lit(f"{snapshots_path(output_dir, dataset.name)}/run_id="),
-            outbox.of_report(dataset.name, "report_run_id").cast("string"),
-        )
-        for dataset in DATASETS
-    ]
-    return F.array_compact(F.array(*paths))
+def _attach(monitor: Monitor, wanted: DataFrame, folder: str) -> DataFrame:
+    """Save the `wanted` snapshots of one dataset as a workbook per digest, and list the files."""
+    dataset = monitor.dataset
+    folder = f"{folder}/{dataset.name}"
+    wanted = wanted.where(F.col("report") == dataset.name)
+    snapshots = monitor.whole_snapshots(named_runs(wanted, "snapshot_run_id"))
+    columns = every_column(snapshots, dataset.endpoint)
+    totals = {"amount_total": columns[SNAPSHOT_FILES[dataset.report.snapshot_file]]}
+    rows = join_lookup(
+        snapshots.withColumnRenamed("run_id", "snapshot_run_id"),
+        wanted.select(*SNAPSHOT, "snapshot_run_id"),
+        ["cnpj", "snapshot_run_id"],
+    )
+    sheet = Sheet(columns, [dataset.order_column, "position"], totals)
+    return save_workbooks(rows, [*SNAPSHOT, "snapshot_run_id"], sheet, folder).withColumns(
+        {
+            "report": F.lit(dataset.name),
+            "path": file_path(folder),
+            "file_name": F.lit(dataset.report.snapshot_file),
+        }
+    )
+
+
+def _attachment_paths() -> Column:
+    paths = [outbox.of_report(dataset.name, "path") for dataset in DATASETS]
+    return F.array_compact(F.array(*paths)).alias("attachment_paths")
 
 
 def _queue_digests(
-    recipients: DataFrame, monitors: list[Monitor], output_dir: str, runs: list[Run], due: list[Run]
+    recipients: DataFrame, monitors: list[Monitor], folder: str, runs: list[Run], due: list[Run]
 ) -> None:
-    """Write the outbox of the due runs. Contents come first, so no message is without its own."""
+    """Write the outbox of the due runs. Messages come last, so none lacks its tables or files."""
+    spark, due_ids = recipients.sparkSession, [run.run_id for run in due]
     due_days = {run.day for run in due}
-    first_relevant = min(run.run_id for run in runs if run.day in due_days)
+    is_relevant = F.col("run_id") >= min(run.run_id for run in runs if run.day in due_days)
     rows = union_all(
         monitor.reports()
         .withColumnRenamed(monitor.dataset.report.key, "dotacao")
         .withColumn("report", F.lit(monitor.dataset.name))
         for monitor in monitors
-    ).where(F.col("run_id") >= first_relevant)
-    fresh = stage(_fresh_reports(rows, runs, due))
-    messages = outbox.address(
-        recipients,
-        fresh,
-        SNAPSHOT,
-        outbox.of_report("budget", "report_run_id").alias("budget_run_id"),
-        outbox.of_report("commitments", "report_run_id").alias("commitment_run_id"),
-        _snapshot_folders(output_dir).alias("snapshot_folders"),
-    )
+    ).where(is_relevant)
+    published = union_all(
+        monitor.summaries().select(*SNAPSHOT, F.lit(monitor.dataset.name).alias("report"))
+        for monitor in monitors
+    ).where(is_relevant)
+    reachable = recipients.where(outbox.has_address()).select("cnpj").distinct()
 
-    order = F.struct("tipo_mudanca", "dotacao", "cod_empenho", "campo_alterado")
-    parts = F.ceil(F.col("weight") / outbox.ROWS_PER_PART)
-    shown = join_lookup(
-        rows.withColumnRenamed("run_id", "report_run_id"),
-        fresh,
-        ["cnpj", "report", "report_run_id"],
-    ).withColumn("part", F.pmod(F.xxhash64(order), parts) + 1)
-    contents = outbox.join_sections(outbox.render_sections(shown, SNAPSHOT, order), SNAPSHOT)
+    def write_contents() -> None:
+        order = ["tipo_mudanca", "dotacao", "cod_empenho", "campo_alterado"]
+        lines = rows.withColumnRenamed("run_id", "report_run_id")
+        lines = number_rows(lines, _REPORT, order, "line_no", stage=work.stage)
+        blocks = outbox.render_blocks(join_lookup(lines, fresh, _REPORT), SNAPSHOT, "line_no")
+        write_runs(blocks, f"{folder}/contents", due_ids)
 
-    due_ids = [run.run_id for run in due]
-    write_runs(contents, f"{output_dir}/outbox/contents", due_ids)
-    write_runs(messages, f"{output_dir}/outbox/messages", due_ids)
+    def write_attachments() -> DataFrame:
+        files = union_all(_attach(monitor, fresh, f"{folder}/files") for monitor in monitors)
+        write_runs(files, f"{folder}/attachments", due_ids)
+        return read_or_empty(spark, f"{folder}/attachments", files.schema)
+
+    with Workspace(spark) as work:
+        fresh = _fresh_reports(rows, published, runs, due).join(reachable, "cnpj", "left_semi")
+        fresh = work.stage(fresh)
+        _, files = run_together(spark, write_contents, write_attachments)
+        paths = files.where(F.col("run_id").isin(due_ids)).select(*SNAPSHOT, "report", "path")
+        messages = outbox.address(
+            recipients,
+            fresh.join(paths, [*SNAPSHOT, "report"]),
+            SNAPSHOT,
+            outbox.of_report("budget", "report_run_id").alias("budget_run_id"),
+            outbox.of_report("commitments", "report_run_id").alias("commitment_run_id"),
+            _attachment_paths(),
+        )
+        write_runs(messages, f"{folder}/messages", due_ids)
 
 
 def daily_cycle(
@@ -106,13 +147,35 @@ def daily_cycle(
     """The whole routine: monitor every landed run, then queue its digests in the outbox.
 
     A creditor's standing report counts as fresh all through the local day of its run, so a
-    morning's report goes out again after an evening run that found nothing new.
+    morning's report goes out again after an evening run that found nothing new. A message's
+    `attachment_paths` are workbooks of its creditor's whole snapshots; later runs leave them alone.
+
+    When responses land late, the messages of their run and of later ones are replaced, never added
+    to; a sender tells by `run_id` and `row_id` which it has already sent.
     """
     output_dir = output_dir or work_folder(spark, "daily_cycle")
+    folder = f"{output_dir}/outbox"
     recipients = read_table(spark, input_dir, "recipients")
     monitors, runs = run_monitors(
         spark, input_dir, output_dir, DATASETS, destinations, complete_only
     )
-    queue = partial(_queue_digests, recipients, monitors, output_dir, runs)
-    write_unfinished(spark, f"{output_dir}/outbox", runs, queue)
-    return read_or_empty(spark, f"{output_dir}/outbox/messages", QUEUED_SCHEMA)
+    queue = partial(_queue_digests, recipients, monitors, folder, runs)
+    write_unfinished(spark, folder, runs, queue, and_later=True)
+    return read_or_empty(spark, f"{folder}/messages", QUEUED_SCHEMA)
+
+
+def digest_attachments(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    destinations: Sequence[str] = (),
+    complete_only: bool = False,
+) -> DataFrame:
+    """Run the daily cycle, and list every attached workbook with the recipients who get it."""
+    output_dir = output_dir or work_folder(spark, "digest_attachments")
+    messages = daily_cycle(spark, input_dir, output_dir, destinations, complete_only)
+    people = F.sort_array(F.collect_list("row_id")).alias("recipient_ids")
+    files = read_or_empty(spark, f"{output_dir}/outbox/attachments", ATTACHED_SCHEMA)
+    return files.join(messages.groupBy(*SNAPSHOT).agg(people), [*SNAPSHOT]).select(
+        *files.columns[:3], "recipient_ids", *files.columns[3:]
+    )

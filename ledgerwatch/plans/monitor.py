@@ -1,8 +1,9 @@
 """The monitor: from landed responses to snapshots, their copies and change reports.
 
 All runs that are due go through each step together, as one set of Spark jobs. Each step marks the
-runs it has finished, so a restart carries on where the work stopped, and a report that may
-already have gone out is never rewritten.
+runs it has finished, with a fingerprint of their responses, so a restart carries on where the work
+stopped. When responses land late, their run is published and copied anew, and it and the runs after
+it are compared anew.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,17 +13,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.base import struct_of
-from ledgerwatch.functions.money import or_zero
+from ledgerwatch.functions.money import number_amount, or_zero
 from ledgerwatch.operators.diff import consecutive_pairs, paired_runs
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.shaping import union_all
+from ledgerwatch.operators.shaping import columns_starting, union_all
 from ledgerwatch.operators.snapshots import SNAPSHOT, snapshot_summaries, with_preceding
 from ledgerwatch.plans.budget_changes import budget_changes
-from ledgerwatch.plans.commitment_changes import commitment_changes
+from ledgerwatch.plans.commitment_changes import commitment_pairs, described_commitment_changes
 from ledgerwatch.plans.extracts import Publisher, read_snapshots, snapshots_path
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report, format_report
-from ledgerwatch.schemas import COMMITMENT_AMOUNTS
+from ledgerwatch.schemas import COMMITMENT_AMOUNTS, MEASURE_PREFIX
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, Endpoint
 from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, write_unfinished
@@ -37,6 +37,7 @@ from ledgerwatch.sources.tables import (
     STORED_TABLES,
     read_table,
     read_table_or_empty,
+    read_whole_table,
     with_item_key,
     with_line_key,
 )
@@ -83,7 +84,7 @@ COMMITMENT_ITEMS = Dataset(
     order_column="num_pagina",
     publish=Publisher.commitments,
     with_key=with_item_key,
-    changes=commitment_changes,
+    changes=described_commitment_changes,
     optional=COMMITMENT_AMOUNTS,
 )
 DATASETS = (BUDGET_LINES, COMMITMENT_ITEMS)
@@ -91,13 +92,17 @@ DATASETS = (BUDGET_LINES, COMMITMENT_ITEMS)
 
 @dataclass(frozen=True)
 class Monitor:
-    """The steps of the monitor for one dataset and one pair of folders."""
+    """The steps of the monitor for one dataset and one pair of folders.
+
+    With `every_amount`, undeclared fields of commitments are compared too if named like an amount.
+    """
 
     spark: SparkSession
     input_dir: str
     output_dir: str
     dataset: Dataset
     complete_only: bool = False
+    every_amount: bool = False
 
     def publish(self, runs: list[Run]) -> None:
         """Publish and summarise the snapshots of those runs that have none yet."""
@@ -107,27 +112,38 @@ class Monitor:
         """Publish the runs' snapshots, then compare them and copy them to the destinations."""
         watchlist = read_table(self.spark, self.input_dir, "watchlist")
 
-        def step(table: str, write: Callable[[list[Run]], None]) -> Callable[[], None]:
-            return partial(write_unfinished, self.spark, table, runs, write)
+        def step(table: str, write: Callable[[list[Run]], None], **options) -> Callable[[], None]:
+            return partial(write_unfinished, self.spark, table, runs, write, **options)
 
         self.publish(runs)
         copies = [snapshots_path(folder, self.dataset.name) for folder in destinations]
         run_together(
             self.spark,
-            step(self._path("reports"), partial(self._compare, watchlist)),
+            step(self._path("reports"), partial(self._compare, watchlist), and_later=True),
             *[step(copy, partial(self._replicate, copy)) for copy in copies],
         )
 
+    def summaries(self) -> DataFrame:
+        """The summary of every published snapshot."""
+        schema = snapshot_summaries(self._published_rows(), self.dataset.optional).schema
+        return read_or_empty(self.spark, self._path("summaries"), schema)
+
     def snapshots(self) -> DataFrame:
         """Every snapshot's summary, with `is_published`; a published one hides a stored twin."""
         stored = snapshot_summaries(self._stored_rows(), self.dataset.optional)
-        published = read_or_empty(self.spark, self._path("summaries"), stored.schema)
+        published = self.summaries()
         return (
             stored.join(published, [*SNAPSHOT], "left_anti")
             .withColumn("is_published", F.lit(False))
             .unionByName(published.withColumn("is_published", F.lit(True)))
         )
 
+    def whole_snapshots(self, run_ids: Sequence[int]) -> DataFrame:
+        """The published rows of some runs, with every column that any of them has."""
+        if found := stored_runs(self.spark, self._path("snapshots")).intersection(run_ids):
+            return read_all_columns(self.spark, self._path("snapshots"), found)
+        return self._published_rows().limit(0)
+
     def reports(self) -> DataFrame:
         """The change reports of all runs."""
         return read_or_empty(self.spark, self._path("reports"), self.dataset.report.schema)
@@ -151,33 +167,41 @@ class Monitor:
     def _rows_of(self, needed: list[int]) -> DataFrame:
         """The stored and published rows of some runs, with one kind of `row_id` and clean keys."""
         is_needed = F.col("run_id").isin(needed)
-        published = self._published_rows().where(is_needed)
-        stored = self._stored_rows().where(is_needed)
+        published, stored = self._published_rows(), self._stored_rows()
+        if self.every_amount:
+            stored = read_whole_table(self.spark, self.input_dir, STORED_TABLES[self.dataset.name])
+            published, stored = map(_with_every_amount, (self.whole_snapshots(needed), stored))
+        published, stored = published.where(is_needed), stored.where(is_needed)
         may_be_hidden = F.col("run_id").isin(*stored_runs(self.spark, self._path("snapshots")))
         twins = published.select(*SNAPSHOT).distinct()
         stored = stored.where(~may_be_hidden).unionByName(
             join_lookup(stored.where(may_be_hidden), twins, SNAPSHOT, "left_anti")
         )
-        first = F.col(self.dataset.order_column).cast("bigint")
-        rows = [
-            stored.withColumn("row_id", struct_of(first="row_id", second=F.lit(0))),
-            published.withColumn("row_id", struct_of(first=first, second="position")),
-        ]
-        return self.dataset.with_key(union_all(rows))
+        # One number of a fixed width, so that the last row of a key is found without a sort.
+        place = F.col(self.dataset.order_column).cast("decimal(19,0)") * 2**31 + F.col("position")
+        return self.dataset.with_key(union_all([stored, published.withColumn("row_id", place)]))
 
     def _compare(self, watchlist: DataFrame, runs: list[Run]) -> None:
         snapshots = self.snapshots()
         all_pairs = consecutive_pairs(snapshots, self.dataset.optional)
         due = snapshots.where(F.col("is_published") & in_runs(runs))
         pairs = stage(all_pairs.join(due, [*SNAPSHOT], "left_semi"))
-        changes = self.dataset.changes(self._rows_of(paired_runs(pairs)), pairs)
+        rows = self._rows_of(paired_runs(pairs))
+        if self.every_amount:
+            pairs = stage(commitment_pairs(rows).join(pairs, [*SNAPSHOT], "left_semi"))
+        changes = self.dataset.changes(rows, pairs)
         report = format_report(changes, watchlist, self.dataset.report)
         write_runs(report, self._path("reports"), [run.run_id for run in runs])
 
     def _replicate(self, copy: str, runs: list[Run]) -> None:
-        source = self._path("snapshots")
-        if published := stored_runs(self.spark, source) & {run.run_id for run in runs}:
-            write_runs(read_all_columns(self.spark, source, published), copy)
+        write_runs(self.whole_snapshots([run.run_id for run in runs]), copy)
+
+
+def _with_every_amount(rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+    names = filter(str.isidentifier, columns_starting(rows, MEASURE_PREFIX))
+    amounts = {name: number_amount(name) for name in names if types[name] == "string"}
+    return rows.withColumns(amounts)
 
 
 def run_monitors(
@@ -203,11 +227,16 @@ def budget_monitor(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def commitment_monitor(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, every_amount: bool = False
 ) -> DataFrame:
-    """From landed commitment pages to each run's report of new items and changed amounts."""
+    """From landed commitment pages to each run's report of new items and changed amounts.
+
+    The six declared amounts are compared; with `every_amount`, so is any further field named like
+    one, wherever both snapshots have it.
+    """
     output_dir = output_dir or work_folder(spark, "commitment_monitor")
-    (monitor,), _ = run_monitors(spark, input_dir, output_dir, [COMMITMENT_ITEMS])
+    monitor = Monitor(spark, input_dir, output_dir, COMMITMENT_ITEMS, every_amount=every_amount)
+    monitor.run(landed_runs(spark, input_dir, COMMITMENTS.table))
     return monitor.reports()
 
 
@@ -266,7 +295,9 @@ def monitor_run(
         for name in ("watchlist", "commitment_pages")
     ).distinct()
     path = f"{output_dir}/run_register"
-    write_unfinished(
-        spark, path, runs, lambda due: write_runs(_register(creditors, monitors, due), path)
-    )
+
+    def register(due: list[Run]) -> None:
+        write_runs(_register(creditors, monitors, due), path)
+
+    write_unfinished(spark, path, runs, register, and_later=True)
     return read_or_empty(spark, path, REGISTER_SCHEMA)

@@ -4,23 +4,28 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, StructField, StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ledgerwatch.functions.base import exact_column
 from ledgerwatch.functions.money import number_amount
-from ledgerwatch.operators.ranking import number_rows
-from ledgerwatch.operators.shaping import union_all
+from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.numbering import number_rows
+from ledgerwatch.operators.shaping import order_columns, union_all, widened_columns
 from ledgerwatch.operators.snapshots import snapshot_summaries
 from ledgerwatch.plans import workbooks
-from ledgerwatch.plans.extracts import read_snapshots
 from ledgerwatch.plans.monitor import DATASETS, Dataset, Monitor
-from ledgerwatch.schemas import TABLE_SCHEMAS, camel_case
+from ledgerwatch.schemas import SNAPSHOT, SNAPSHOT_SCHEMAS, TABLE_SCHEMAS, camel_case
 from ledgerwatch.session import run_together, work_folder
-from ledgerwatch.sources.runs import Run, in_runs, landed_runs, write_unfinished
-from ledgerwatch.sources.sinks import stage, write_snapshots, write_table
-from ledgerwatch.sources.tables import STORED_TABLES, read_table_or_empty, table_path
-
-_SHEET_ROW_BITS = 31
+from ledgerwatch.sources.runs import Run, landed_runs, mark_finished, write_unfinished
+from ledgerwatch.sources.sinks import rewrite, stage, write_snapshots, write_table
+from ledgerwatch.sources.tables import (
+    STORED_TABLES,
+    highest_row_id,
+    read_table_or_empty,
+    read_whole_table,
+    table_path,
+)
+from ledgerwatch.sources.workspace import Workspace
 
 
 def _fields(table: str) -> list[StructField]:
@@ -33,22 +38,63 @@ def _typed_cell(field: StructField, headings: list[str]) -> Column:
     text = F.coalesce(*map(exact_column, found), F.lit(None).cast("string"))
     if isinstance(field.dataType, DecimalType):
         return number_amount(text)
-    return text.try_cast("boolean") if isinstance(field.dataType, BooleanType) else text
+    return text.try_cast(field.dataType)
+
 
+def _as_stored(restored: DataFrame, dataset: str, run_id: int) -> DataFrame:
+    """Restored rows with a stored table's columns, then all other headings.
 
-def _as_stored(restored: DataFrame, table: str, run_id: int) -> DataFrame:
+    Those are text, unless the monitor's snapshots have them too and so decide their type.
+    """
+    fields = {field.name: field for field in _fields(STORED_TABLES[dataset])}
+    for field in StructType.fromDDL(SNAPSHOT_SCHEMAS[dataset]):
+        if field.name in restored.columns:
+            fields.setdefault(field.name, field)
     given = {
-        "row_id": F.col("row_id"),
+        "row_id": F.col("sheet_row"),
         "run_id": F.lit(run_id).cast("bigint"),
         "data_hora_extracao": F.col("_modified_at"),
         "stored_at": F.col("_modified_at"),
     }
-    return restored.select(
-        *[
-            given.get(field.name, _typed_cell(field, restored.columns)).alias(field.name)
-            for field in _fields(table)
-        ]
-    )
+    declared = [
+        given.get(name, _typed_cell(field, restored.columns)).alias(name)
+        for name, field in fields.items()
+    ]
+    taken = {*fields, *map(camel_case, fields)}
+    further = [
+        exact_column(name).alias(f"{name}__2" if name.lower() in taken else name)
+        for name in widened_columns(restored, "further")
+        if name not in taken
+    ]
+    return restored.select(*declared, *further)
+
+
+def _numbered_after(rows: DataFrame, order: list[str], last_id: int, work: Workspace) -> DataFrame:
+    numbered = number_rows(rows, [], order, "row_id", stage=work.stage)
+    return numbered.withColumn("row_id", F.col("row_id") + last_id)
+
+
+def _replace_creditors(rows: DataFrame, folder: str, table: str, run_id: int) -> None:
+    """Put creditors' rows, in their order, in place of those they had; others' rows stay.
+
+    In a stored table, only the snapshot of `run_id` is replaced.
+    """
+    spark, path = rows.sparkSession, table_path(folder, table)
+    is_stored = table in STORED_TABLES.values()
+    key = SNAPSHOT if is_stored else ["cnpj"]
+
+    def new_and_kept() -> list[DataFrame]:
+        standing = read_whole_table(spark, folder, table)
+        kept = join_lookup(standing, rows.select(*key).distinct(), key, "left_anti")
+        new = _numbered_after(rows, ["cnpj", "row_id"], highest_row_id(kept), work)
+        return [order_columns(new, rows.columns), kept]
+
+    with Workspace(spark) as work:
+        if is_stored:
+            write_snapshots(new_and_kept()[0], path, [run_id])
+            mark_finished(spark, path, run_id)
+        else:
+            rewrite(spark, path, lambda: union_all(new_and_kept()))
 
 
 def onboard_creditors(
@@ -58,60 +104,68 @@ def onboard_creditors(
     workbook_dir: str | None = None,
     run_id: int = 0,
 ) -> DataFrame:
-    """Turn creditors' spreadsheets into a folder of input tables, so that the monitor can go on.
+    """Add creditors' spreadsheets to a folder of input tables, so that the monitor can go on.
 
-    `output_dir/tables` gets the watchlist, the recipients, and the restored snapshots as run
-    `run_id`, dated by their files. Returns the number of rows per table and creditor.
+    `output_dir/tables` gets their watchlists, their recipients, and their restored snapshots as run
+    `run_id`, dated by their files. Other creditors and other runs are left as they are, so this can
+    be done at any time, and again. A creditor with an unreadable snapshot is held back altogether,
+    as the monitor would report all it has as new; `quarantine/held_back_creditors` lists those.
+
+    Returns the number of rows added per table and creditor.
     """
     output_dir = output_dir or work_folder(spark, "onboard_creditors")
     arguments = (spark, input_dir, output_dir, workbook_dir)
-    files = workbooks.read_files(spark, input_dir, workbook_dir).selectExpr(
-        "file_id", "modified_at AS _modified_at"
-    )
-    recipients, numbered_files, *_ = run_together(
+    recipients, *_ = run_together(
         spark,
         partial(workbooks.load_recipient_workbooks, *arguments),
-        lambda: stage(number_rows(files, [], "file_id", "_file_number")),
         partial(workbooks.load_watchlist_workbooks, *arguments),
         partial(workbooks.restore_snapshot_files, *arguments),
     )
+    damaged = spark.read.parquet(workbooks.unreadable_snapshots_path(output_dir))
+    held_back = write_table(
+        damaged.select("cnpj").distinct(), f"{output_dir}/quarantine/held_back_creditors"
+    )
+    dates = workbooks.read_files(spark, input_dir, workbook_dir).selectExpr(
+        "file_id", "modified_at AS _modified_at"
+    )
 
-    def in_sheet_order(rows: DataFrame) -> DataFrame:
-        row_id = F.shiftleft("_file_number", _SHEET_ROW_BITS) + F.col("sheet_row")
-        return rows.join(numbered_files, "file_id").withColumn("row_id", row_id)
+    def add(table: str, rows: DataFrame) -> DataFrame:
+        rows = order_columns(join_lookup(rows, held_back, ["cnpj"], "left_anti"), rows.columns)
+        with Workspace(spark) as work:
+            rows = work.stage(rows)
+            _replace_creditors(rows, f"{output_dir}/tables", table, run_id)
+            per_creditor = rows.groupBy(F.lit(table).alias("table_name"), "cnpj")
+            return stage(per_creditor.agg(F.count("*").alias("row_count")))
 
-    watchlist = spark.read.parquet(workbooks.loaded_watchlist_path(output_dir))
-    tables = {
-        name: in_sheet_order(rows).select(*[F.col(f.name).cast(f.dataType) for f in _fields(name)])
-        for name, rows in (("watchlist", watchlist), ("recipients", recipients))
-    }
-    for dataset, table in STORED_TABLES.items():
+    def add_snapshots(dataset: str) -> DataFrame:
         restored = spark.read.parquet(workbooks.restored_path(output_dir, dataset))
-        tables[table] = _as_stored(in_sheet_order(restored), table, run_id)
+        rows = _as_stored(restored.join(dates, "file_id"), dataset, run_id)
+        return add(STORED_TABLES[dataset], rows)
 
-    def write(name: str) -> DataFrame:
-        by_run = ["run_id"] if name in STORED_TABLES.values() else []
-        written = write_table(tables[name], table_path(f"{output_dir}/tables", name), *by_run)
-        return written.select(F.lit(name).alias("table_name"), "cnpj")
+    def add_sheet(table: str, rows: DataFrame) -> DataFrame:
+        typed = [F.col(field.name).cast(field.dataType) for field in _fields(table)]
+        return add(table, rows.withColumn("row_id", F.col("sheet_row")).select(*typed))
 
-    rows = union_all(run_together(spark, *[partial(write, name) for name in tables]))
-    return rows.groupBy("table_name", "cnpj").agg(F.count("*").alias("row_count"))
+    added = run_together(
+        spark,
+        partial(add_sheet, "recipients", recipients),
+        *[partial(add_snapshots, dataset) for dataset in STORED_TABLES],
+    )
+    # The watchlist comes last, so that no creditor is monitored before its snapshots are there.
+    watchlist = spark.read.parquet(workbooks.loaded_watchlist_path(output_dir))
+    return union_all([*added, add_sheet("watchlist", watchlist)])
 
 
-def _store(spark: SparkSession, output_dir: str, dataset: Dataset, runs: list[Run]) -> None:
-    """Add published snapshots to their stored table, with new ids that follow their row order."""
-    folder, table = f"{output_dir}/tables", STORED_TABLES[dataset.name]
+def _store(monitor: Monitor, runs: list[Run]) -> None:
+    """Add published snapshots, whole, to their stored table; new ids follow their row order."""
+    spark, ids = monitor.spark, [run.run_id for run in runs]
+    folder, table = f"{monitor.output_dir}/tables", STORED_TABLES[monitor.dataset.name]
     stored = read_table_or_empty(spark, folder, table)
-    last_id = stored.agg(F.max("row_id")).first()[0] or 0
-    rows = (
-        read_snapshots(spark, output_dir, dataset.name)
-        .where(in_runs(runs))
-        .orderBy("run_id", "cnpj", dataset.order_column, "position")
-        .withColumn("row_id", F.monotonically_increasing_id() + last_id + 1)
-        .withColumn("stored_at", F.col("data_hora_extracao"))
-        .select(*stored.columns)
-    )
-    write_snapshots(rows, table_path(folder, table), [run.run_id for run in runs])
+    order = ["run_id", "cnpj", monitor.dataset.order_column, "position"]
+    with Workspace(spark) as work:
+        rows = _numbered_after(monitor.whole_snapshots(ids), order, highest_row_id(stored), work)
+        rows = rows.withColumn("stored_at", F.col("data_hora_extracao"))
+        write_snapshots(order_columns(rows, stored.columns), table_path(folder, table), ids)
 
 
 def store_snapshots(
@@ -128,9 +182,9 @@ def store_snapshots(
 
     def store(dataset: Dataset) -> DataFrame:
         table = STORED_TABLES[dataset.name]
-        Monitor(spark, input_dir, output_dir, dataset, complete_only).publish(runs)
-        add_runs = partial(_store, spark, output_dir, dataset)
-        write_unfinished(spark, table_path(folder, table), runs, add_runs)
+        monitor = Monitor(spark, input_dir, output_dir, dataset, complete_only)
+        monitor.publish(runs)
+        write_unfinished(spark, table_path(folder, table), runs, partial(_store, monitor))
         summaries = snapshot_summaries(read_table_or_empty(spark, folder, table))
         return summaries.select(F.lit(dataset.name).alias("dataset"), "*")
 

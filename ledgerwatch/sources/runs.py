@@ -1,7 +1,7 @@
 """The runs of the monitor, and which of them a step has finished."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +13,16 @@ from ledgerwatch.sources import folders
 from ledgerwatch.sources.tables import read_table, read_table_or_empty, table_path
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_MARKS = "_finished"
 
 
 @dataclass(frozen=True, order=True)
 class Run:
-    """One run of the monitor."""
+    """One run of the monitor. `landed` is a fingerprint of its responses, where that is known."""
 
     run_id: int
     started_at: datetime
+    landed: str = ""
 
     @property
     def day(self) -> date:
@@ -61,25 +63,49 @@ def run_start(runs: list[Run]) -> Column:
 
 
 def landed_runs(spark: SparkSession, folder: str, *tables: str) -> list[Run]:
-    """The runs that have a row in any of the response `tables`."""
+    """The runs that have a row in any of the response `tables`, with those rows' fingerprint."""
     runs = read_runs(spark, folder)
-    responses = union_all(read_table(spark, folder, name).select("run_id") for name in tables)
-    landed = {row.run_id for row in responses.where(in_runs(runs)).distinct().collect()}
-    return [run for run in runs if run.run_id in landed]
+    responses = union_all(
+        read_table(spark, folder, name).select("run_id", "response_id") for name in tables
+    )
+    ids = F.sum(F.xxhash64("response_id").cast("decimal(38,0)"))
+    fingerprint = F.hex(F.xxhash64(F.count("*"), ids))
+    landed = dict(responses.where(in_runs(runs)).groupBy("run_id").agg(fingerprint).collect())
+    return [replace(run, landed=landed[run.run_id]) for run in runs if run.run_id in landed]
+
+
+def finished_runs(spark: SparkSession, table: str) -> set[int]:
+    """The runs that have been written to a table completely."""
+    marks = folders.list_names(spark, f"{table}/{_MARKS}")
+    return {int(mark.partition(".")[0]) for mark in marks}
+
+
+def mark_finished(spark: SparkSession, table: str, run_id: int, landed: str = "") -> None:
+    """Note that a run has been written to a table completely, from responses with a fingerprint."""
+    folders.mark(spark, f"{table}/{_MARKS}/{_mark(run_id, landed)}")
+
+
+def _mark(run_id: int, landed: str) -> str:
+    return f"{run_id}.{landed}".removesuffix(".")
 
 
 def write_unfinished(
-    spark: SparkSession, table: str, runs: list[Run], write: Callable[[list[Run]], object]
+    spark: SparkSession,
+    table: str,
+    runs: list[Run],
+    write: Callable[[list[Run]], object],
+    and_later: bool = False,
 ) -> None:
     """Call `write` with the runs that `table` has not finished yet, then mark them finished.
 
-    A run may rightly have no rows in a table, so the rows alone cannot tell. A stop before the
-    marks are set makes the next call write the same runs again.
+    A run may rightly have no rows in a table, so the rows alone cannot tell. A run is unfinished
+    again once more of its responses land. For a table whose runs build on earlier ones, `and_later`
+    then takes all runs after it along. A stop before the last mark is set makes the next call
+    write the same runs again.
     """
-    marks = f"{table}/_finished"
-    finished = set(folders.list_names(spark, marks))
-    unfinished = [run for run in runs if str(run.run_id) not in finished]
+    marks = set(folders.list_names(spark, f"{table}/{_MARKS}"))
+    unfinished = [run for run in runs if _mark(run.run_id, run.landed) not in marks]
     if unfinished:
-        write(unfinished)
-    for run in unfinished:
-        folders.mark(spark, f"{marks}/{run.run_id}")
+        write([run for run in runs if run >= unfinished[0]] if and_later else unfinished)
+    for run in reversed(unfinished):
+        mark_finished(spark, table, run.run_id, run.landed)

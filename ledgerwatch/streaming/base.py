@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.schemas import TABLE_SCHEMAS
@@ -61,26 +62,47 @@ def run_once(batch: DataFrame, folder: str) -> DataFrame:
     return write_table(batch, f"{folder}/last_batch")
 
 
+def rows_with_keys(table: KeyedTable, keys: DataFrame) -> DataFrame:
+    """The rows of a table that match one of `keys` in all its columns.
+
+    The range of the keys is also given to the scan, which skips the files and row groups outside
+    it. A batch touches recent runs, windows and codes, so most of the history is not read.
+    """
+    rows = table.read()
+    limits = keys.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in keys.columns])
+    for name, (low, high) in limits.toArrow().to_pylist()[0].items():
+        rows = rows.where(F.col(name).between(F.lit(low), F.lit(high)))
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+
 def keep_summary(
     details: DataFrame,
     folder: str,
     group: Sequence[str],
     detail: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
+    merged_by: Sequence[Column] = (),
 ) -> DataFrame:
     """Keep a summary per `group` of a streaming aggregate by `group` and `detail`; return it.
 
     State stays at the fine grain, so no state row grows with its group. Each batch upserts the
     details that changed, and summarises their groups again.
+
+    With the aggregates `merged_by`, the stream is not aggregated yet and has no state at all: a
+    batch is merged with the stored details by them. Merging a row twice must change nothing.
     """
-    spark = details.sparkSession
+    spark, keys = details.sparkSession, [*group, *detail]
     schema = summarise(empty_table(spark, details.schema)).schema
-    known = KeyedTable(spark, f"{folder}/details", [*group, *detail], details.schema)
+    known = KeyedTable(spark, f"{folder}/details", keys, details.schema)
     summary = KeyedTable(spark, f"{folder}/summary", group, schema)
 
     def update(changed: DataFrame, _: int) -> None:
-        touched = known.replace(changed).select(*group).distinct()
-        summary.replace(summarise(join_lookup(known.read(), touched, group, "left_semi")))
+        if merged_by:
+            arrived = run_once(changed.groupBy(*keys).agg(*merged_by), folder)
+            both = arrived.unionByName(rows_with_keys(known, arrived.select(*keys)))
+            changed = both.groupBy(*keys).agg(*merged_by)
+        touched = known.replace(changed).select(*group)
+        summary.replace(summarise(rows_with_keys(known, touched)))
 
     catch_up(details, folder, update)
     return summary.read()

@@ -13,8 +13,9 @@ from ledgerwatch.plans.commitment_changes import commitment_change_table
 from ledgerwatch.schemas import ATTACHMENT_PREFIX, COMMITMENT_AMOUNTS, WATCHED_AMOUNTS
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources import folders
+from ledgerwatch.sources.runs import finished_runs
 from ledgerwatch.sources.sinks import KeyedTable, empty_table, read_or_empty, write_table
-from ledgerwatch.sources.tables import with_item_key, with_line_key
+from ledgerwatch.sources.tables import table_path, with_item_key, with_line_key
 from ledgerwatch.streaming.base import catch_up, read_stream
 
 
@@ -79,13 +80,18 @@ def stream_budget_change_feed(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    still_writing: bool = False,
 ) -> DataFrame:
     """Report budget changes continuously, as runs become complete in order.
 
     A run is complete once rows of a later one arrive, so the newest run is held back in every
-    batch. It is compared when the stream has caught up, unless its writer is `still_writing`.
+    batch. It is compared once its writer has marked it finished, as `store_snapshots` does through
+    `runs.mark_finished`. A table that is a single file is complete.
     """
+    # Looked at before the stream lists its files, so that all files of a marked run are among them.
+    table = table_path(input_dir, "stored_budget")
+    is_one_file = folders.is_file(spark, table)
+    finished = set() if is_one_file else finished_runs(spark, table)
+
     folder = f"{output_dir or work_folder(spark, 'stream')}/budget_change_feed"
     lines = with_line_key(read_stream(spark, input_dir, "stored_budget", files_per_batch)).select(
         *SNAPSHOT, "row_id", "dotacao", "dotacao_exclusiva", "data_hora_extracao", *WATCHED_AMOUNTS
@@ -104,7 +110,8 @@ def stream_budget_change_feed(
 
     newest, last_batch = feed.arrivals().agg(F.max(run_id), F.max("batch_id")).first()
     caught_up = f"{folder}/caught_up/{last_batch}"
-    if not (still_writing or newest is None or folders.exists(spark, caught_up)):
+    is_complete = newest in finished or (is_one_file and newest is not None)
+    if is_complete and not folders.exists(spark, caught_up):
         feed.compare(run_id == newest)
         folders.mark(spark, caught_up)
     return feed.table.read()

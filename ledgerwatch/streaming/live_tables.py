@@ -26,6 +26,7 @@ from ledgerwatch.sources.endpoints import (
 from ledgerwatch.sources.responses import (
     LISTING,
     OUTCOMES,
+    allow_repeated_names,
     classify,
     declared_fields,
     is_answer,
@@ -40,6 +41,7 @@ from ledgerwatch.streaming.base import catch_up, keep_summary, read_stream, run_
 def _responses(
     spark: SparkSession, input_dir: str, endpoint: Endpoint, files_per_batch: int | None
 ) -> DataFrame:
+    allow_repeated_names(spark)
     return classify(read_stream(spark, input_dir, endpoint.table, files_per_batch), endpoint)
 
 
@@ -208,39 +210,26 @@ def stream_fetch_health(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
-    forget_after: str | None = None,
 ) -> DataFrame:
     """The service's outcomes and failure rate per endpoint in five-minute windows.
 
-    The state holds one bit per response, 64 neighbouring ids to a row, so a response that lands
-    again is not counted again. No row is ever too late, unless `forget_after`, such as '3 days',
-    sets a watermark; use that once files arrive in order, to stop the state from growing.
+    A stored table holds one bit per response, 64 neighbouring ids to a row, so a response that
+    lands again is not counted again. The stream itself has no state, so no row is ever too late.
     """
     folder = f"{output_dir or work_folder(spark, 'stream')}/fetch_health"
+    bit = F.expr("shiftleft(1L, int(response_id & 63))")
 
     def outcomes(endpoint: Endpoint) -> DataFrame:
-        stream = _responses(spark, input_dir, endpoint, files_per_batch).select(
-            F.lit(endpoint.name).alias("endpoint"), "response_id", "fetched_at", "outcome"
-        )
-        return stream.withWatermark("fetched_at", forget_after) if forget_after else stream
-
-    bit = F.expr("shiftleft(1L, int(response_id & 63))")
-    blocks = (
-        union_all(map(outcomes, ENDPOINTS))
-        .groupBy(
-            "endpoint",
-            F.window("fetched_at", "5 minutes"),
+        return _responses(spark, input_dir, endpoint, files_per_batch).select(
+            F.lit(endpoint.name).alias("endpoint"),
+            F.window("fetched_at", "5 minutes").start.alias("window_start"),
             F.shiftright("response_id", 6).alias("block"),
+            *[F.when(F.col("outcome") == name, bit).otherwise(0).alias(name) for name in OUTCOMES],
         )
-        .agg(
-            *[
-                F.bit_or(F.when(F.col("outcome") == outcome, bit).otherwise(0)).alias(outcome)
-                for outcome in OUTCOMES
-            ]
-        )
-        .selectExpr("endpoint", "window.start AS window_start", "block", *OUTCOMES)
-    )
-    return keep_summary(blocks, folder, ["endpoint", "window_start"], ["block"], _window_health)
+
+    bits, merged = union_all(map(outcomes, ENDPOINTS)), [F.bit_or(n).alias(n) for n in OUTCOMES]
+    window = ["endpoint", "window_start"]
+    return keep_summary(bits, folder, window, ["block"], _window_health, merged)
 
 
 def _matches(sightings: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """What the monitor writes, and that stops and reruns change none of it."""
 
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
-from ledgerwatch.plans import cycle, monitor, outbox
+from ledgerwatch.plans import cycle, cycle_sql, extracts_sql, monitor, outbox
 from ledgerwatch.plans.budget_changes import budget_change_history
 from ledgerwatch.plans.extracts import budget_snapshot
 from ledgerwatch.plans.onboarding import store_snapshots
+from ledgerwatch.schemas import BUDGET_AMOUNTS, SNAPSHOT_SCHEMAS, camel_case
+from ledgerwatch.sources.endpoints import COMMITMENTS
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.streaming.change_feeds import stream_budget_change_feed
-from tests.helpers import Stopped, dicts, rows, stop
+from tests.helpers import Stopped, dicts, rows, run_sql, sheet_rows, stop
 from tests.tables import add_rows, add_tables, body, run
 
 
@@ -27,7 +31,8 @@ def _page(run_id, number, *records, pages=1, **more):
 
 def _three_runs(folder) -> str:
     """A morning with news, a quiet evening, and a next day on which only the budget answers."""
-    item = {"codEmpenho": 5, "valTotalEmpenhado": 10, "anexos": [{"assinado": True}]}
+    attachment = {"assinado": True, "unidade": "h"}
+    item = {"codEmpenho": 5, "valTotalEmpenhado": 10, "anexos": [attachment]}
     return add_tables(
         folder,
         extraction_runs=[run(1, 0), run(2, 14), run(3, 24)],
@@ -54,7 +59,7 @@ def cycled(spark, tmp_path_factory) -> str:
     folder = _three_runs(tmp_path_factory.mktemp("input"))
     output = str(tmp_path_factory.mktemp("output"))
     copies = [f"{output}/first copy", f"{output}/second copy"]
-    for owner, step in ((monitor, "format_report"), (outbox, "render_sections")):
+    for owner, step in ((monitor, "format_report"), (outbox, "address")):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(owner, step, stop)
             cycle.daily_cycle(spark, folder, output, copies)
@@ -86,7 +91,9 @@ def test_snapshots_keep_further_fields_but_no_audit_fields(spark, cycled):
     assert budget.columns[-3:] == ["saldo_dotacao", "data_hora_extracao", "origem.lote"]
     commitments = spark.read.parquet(f"{cycled}/commitments/snapshots")
     assert rows(commitments, "run_id", "anexo_assinado") == [(1, "true"), (2, "true")]
-    assert "cod_orgao" in commitments.columns and "anexos" not in commitments.columns
+    known = StructType.fromDDL(SNAPSHOT_SCHEMAS["commitments"]).names
+    codes = [name for name in COMMITMENTS.fields if name not in known]
+    assert commitments.columns == [*known[1:], *codes, "anexo_assinado", "run_id"]
 
 
 @pytest.mark.parametrize("dataset", ["budget", "commitments"])
@@ -124,16 +131,85 @@ def test_a_morning_report_goes_out_again_in_the_evening_only(spark, cycled):
     morning, evening, next_day = dicts(ready.orderBy("run_id"))
     assert morning["body"] == evening["body"]
     assert evening["subject"].endswith("05/03/2025")
-    assert evening["snapshot_folders"] == [
-        f"{cycled}/budget/snapshots/run_id=1",
-        f"{cycled}/commitments/snapshots/run_id=1",
-    ]
+    for message, time in ((morning, "08:00:00"), (evening, "22:00:00")):
+        files = map(Path, message["attachment_paths"])
+        budget, items = (sheet_rows(file.read_bytes())[1] for file in files)
+        assert [line["data_hora_extracao"] for line in budget + items] == [f"05/03/2025 {time}"] * 2
+        assert (budget[0]["origem.lote"], items[0]["anexo_assinado"]) == ("4", "true")
     for part in ("Prezada Ana", "&lt;CG&gt;", "R$ 100,00", "Mudanças nos Empenhos"):
         assert part in morning["body"]
     assert next_day["attachments"] == ["execucao.xlsx"]
     assert "R$ 70,00" in next_day["body"] and "Empenhos" not in next_day["body"]
 
 
+def test_attachments_hold_exactly_their_creditors_snapshots(spark, awkward_dir, output_dir):
+    kinds = {
+        "execucao.xlsx": ("budget", extracts_sql.BUDGET_SNAPSHOT_SQL, "dotacao", "val_disponivel"),
+        "empenhos.xlsx": (
+            "commitment",
+            extracts_sql.COMMITMENT_SNAPSHOT_SQL,
+            "dotacao_completa",
+            "val_total_empenhado",
+        ),
+    }
+    people, snapshots = defaultdict(list), defaultdict(lambda: defaultdict(list))
+    for name, (report, sql, _, _) in kinds.items():
+        for message in run_sql(awkward_dir, cycle_sql.DAILY_CYCLE_SQL):
+            if message[f"{report}_rows"]:
+                people[message["run_id"], message["cnpj"], name].append(message["row_id"])
+        for row in run_sql(awkward_dir, sql):
+            snapshots[row["cnpj"], name][row["run_id"]].append(row)
+
+    files = dicts(cycle.digest_attachments(spark, awkward_dir, output_dir))
+    assert sorted(tuple(file.values())[:3] for file in files) == sorted(people) != []
+    for file in files:
+        run_id, cnpj, name = tuple(file.values())[:3]
+        latest = max(run for run in snapshots[cnpj, name] if run <= run_id)
+        own = snapshots[cnpj, name][latest]
+        own.sort(key=lambda row: (row.get("row_id", row.get("num_pagina")), row["position"]))
+        (_, _, key, amount), (headings, lines) = kinds[name], sheet_rows(file["content"])
+        assert [line[key] for line in lines] == [row[key] for row in own]
+        assert file["recipient_ids"] == sorted(people[run_id, cnpj, name])
+        assert (file["snapshot_run_id"], file["row_count"]) == (latest, len(own))
+        assert file["amount_total"] == sum(row[amount] or 0 for row in own)
+        assert file["filled_headings"] == sorted(set().union(*lines))
+        if name == "execucao.xlsx":
+            assert headings[4:21] == [*map(camel_case, BUDGET_AMOUNTS), "saldo_dotacao"]
+
+    contents = {tuple(file.values())[:3]: file["content"] for file in files}
+    for message in dicts(spark.read.parquet(f"{output_dir}/outbox/messages")):
+        for name, path in zip(message["attachments"], message["attachment_paths"], strict=True):
+            assert Path(path).read_bytes() == contents[message["run_id"], message["cnpj"], name]
+
+
+def test_a_run_landed_in_two_halves_ends_as_if_landed_whole(spark, input_dir, tmp_path):
+    def cycled_into(output: Path) -> list:
+        cycle.daily_cycle(spark, input_dir, str(output), [str(output / "mirror")])
+        tables = ["commitments/snapshots", "mirror/commitments/snapshots", "commitments/reports"]
+        frames = [spark.read.parquet(str(output / name)) for name in [*tables, "outbox/messages"]]
+        return [rows(frame.drop("attachment_paths")) for frame in frames]
+
+    one, two = {"codEmpenho": 1}, {"codEmpenho": 2}
+    add_tables(
+        input_dir,
+        extraction_runs=[run(1, 0), run(2, 24)],
+        commitment_pages=[_page(1, 1, one, pages=2), _page(2, 1, one, two)],
+        recipients=[{"email": "ana@example.test"}],
+    )
+    assert len(cycled_into(tmp_path / "halves")[-1]) == 2
+    add_rows(input_dir, "commitment_pages", [_page(1, 2, two, pages=2)])
+    whole = cycled_into(tmp_path / "whole")
+    assert cycled_into(tmp_path / "halves") == whole
+    assert list(map(len, whole)) == [4, 4, 2, 1]
+
+
+def test_undeclared_amounts_are_compared_on_request(spark, input_dir):
+    pages = [_page(1, 1, {"valRetido": 1}), _page(2, 1, {"valRetido": "2.5", "valNovo": 9})]
+    add_tables(input_dir, extraction_runs=[run(1, 0), run(2, 24)], commitment_pages=pages)
+    changes = monitor.commitment_monitor(spark, input_dir, every_amount=True).where("run_id = 2")
+    assert rows(changes, "campo_alterado", "valor_atualizado") == [("valRetido", "R$ 2,50")]
+
+
 def test_a_later_start_compares_with_what_an_earlier_one_published(spark, input_dir, output_dir):
     add_rows(input_dir, "extraction_runs", [run(1, 0), run(2, 24)])
     add_rows(input_dir, "watchlist", [{}])
@@ -163,7 +239,7 @@ def test_late_answers_replace_a_snapshot_but_never_by_an_empty_one(spark, input_
 def test_stored_snapshots_feed_the_batch_jobs_and_the_streams(spark, input_dir, output_dir):
     add_tables(input_dir, extraction_runs=[run(1, 0), run(2, 24)], watchlist=[{}])
     for run_id in (1, 2):
-        records = [{"valDisponivel": 100 * run_id + place} for place in range(12)]
+        records = [{"valDisponivel": 100 * run_id + n, f"valDe{run_id}": "x"} for n in range(12)]
         add_rows(
             input_dir,
             "expense_responses",
@@ -174,6 +250,8 @@ def test_stored_snapshots_feed_the_batch_jobs_and_the_streams(spark, input_dir,
 
     tables = f"{output_dir}/tables"
     assert len(set(rows(read_table(spark, tables, "stored_budget"), "row_id"))) == 24
+    further = rows(read_table(spark, tables, "stored_budget"), "run_id", "valDe1", "valDe2")
+    assert set(further) == {(1, "x", None), (2, None, "x")}
     for job in (budget_change_history, stream_budget_change_feed):
         changes = job(spark, tables)
         assert rows(changes, "run_id", "old_available", "new_available") == [

@@ -1,10 +1,12 @@
 """Streams end with the rows of their SQL, whatever the arrival order, batching and restarts."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerwatch.sources.runs import mark_finished
 from ledgerwatch.sources.sinks import KeyedTable
 from ledgerwatch.streaming import change_feeds, change_feeds_sql, live_tables, live_tables_sql
 from tests.helpers import Stopped, assert_same_rows, rows, run_sql
@@ -75,14 +77,13 @@ def test_an_empty_answer_clears_records_for_good(spark, input_dir, output_dir):
     assert rows(quarantine.read(), "response_id", "reason") == [(9, "error status")]
 
 
-def test_a_watermark_keeps_rows_that_are_late_by_less(spark, awkward_dir, input_dir):
+def test_health_counts_late_rows_without_stream_state(spark, awkward_dir, input_dir, output_dir):
     landed = sorted(read_rows(awkward_dir, "payable_responses"), key=lambda row: row["fetched_at"])
     add_tables(input_dir, **{table: read_rows(awkward_dir, table) for table in RESPONSE_TABLES[:3]})
     for delivery in (landed[100:], landed[:100]):
         add_rows(input_dir, "payable_responses", delivery)
-    health = live_tables.stream_fetch_health(
-        spark, input_dir, files_per_batch=2, forget_after="3 days"
-    )
+    health = live_tables.stream_fetch_health(spark, input_dir, output_dir, files_per_batch=2)
+    assert not Path(output_dir, "fetch_health/checkpoint/state").exists()
     assert_same_rows(health, run_sql(awkward_dir, live_tables_sql.STREAM_FETCH_HEALTH_SQL))
 
 
@@ -93,9 +94,10 @@ def test_a_half_written_run_is_never_compared(spark, awkward_dir, input_dir, out
     feed = change_feeds.stream_budget_change_feed
 
     add_rows(input_dir, "stored_budget", stored[:cut])
-    so_far = feed(spark, input_dir, output_dir, still_writing=True)
+    so_far = feed(spark, input_dir, output_dir)
     assert_same_rows(so_far, [row for row in expected if row["run_id"] < 5])
     add_rows(input_dir, "stored_budget", stored[cut:])
+    mark_finished(spark, f"{input_dir}/stored_budget.parquet", stored[-1]["run_id"])
     assert_same_rows(feed(spark, input_dir, output_dir), expected)
 
 

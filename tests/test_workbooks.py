@@ -10,11 +10,12 @@ from py4j.protocol import Py4JJavaError
 
 from ledgerwatch.plans import workbooks
 from ledgerwatch.plans.monitor import budget_monitor
-from ledgerwatch.plans.onboarding import onboard_creditors
+from ledgerwatch.plans.onboarding import onboard_creditors, store_snapshots
 from ledgerwatch.schemas import WATCHLIST_CODES
 from ledgerwatch.sources.runs import start_run
 from ledgerwatch.sources.sinks import KeyedTable
-from tests.helpers import rows
+from ledgerwatch.sources.tables import read_table
+from tests.helpers import dicts, rows
 from tests.tables import MORNING, add_rows, add_tables, body, read_rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -230,3 +231,54 @@ def test_onboarded_creditors_are_compared_with_their_last_spreadsheet(spark, inp
     assert rows(budget_monitor(spark, tables), "sigla_orgao", "valor_anterior") == [
         ("new", "R$ 100,00")
     ]
+
+
+def test_onboarding_keeps_all_that_is_there_and_holds_back_damaged_creditors(
+    spark, input_dir, output_dir
+):
+    headings = ["dotacao_exclusiva", "secretaria", "contrato_gestao", *WATCHLIST_CODES]
+    watchlist = _sheet(headings, [1, "S", "CG", *[1] * 15])
+    budget = _sheet(["dotacao", "saldo_dotacao", "Observação"], ["x", 1.5, "nota"])
+    add_tables(
+        input_dir,
+        extraction_runs=[{}],
+        watchlist=[{}],
+        expense_responses=[{"body": body("lstDespesas", {"valDisponivel": 5})}],
+        workbook_files=[
+            *[_file(cnpj, "inputs", "dotacoes.xlsx", watchlist) for cnpj in "BC"],
+            _file("B", "local", "execucao.xlsx", budget),
+            _file("C", "local", "execucao.xlsx", b"damaged on purpose"),
+        ],
+    )
+    tables = f"{output_dir}/tables"
+    add_rows(tables, "watchlist", [{}])
+    add_rows(tables, "recipients", [{"email": "a@x.test"}])
+    store_snapshots(spark, input_dir, output_dir)
+
+    def contents() -> dict[str, list]:
+        names = ("watchlist", "recipients", "stored_budget")
+        return {name: dicts(read_table(spark, tables, name).orderBy("row_id")) for name in names}
+
+    before = contents()
+    onboard_creditors(spark, input_dir, output_dir)
+    after = contents()
+    assert all(before[name][0].items() <= after[name][0].items() for name in before)
+    for name, creditors in (("watchlist", "AB"), ("recipients", "A"), ("stored_budget", "AB")):
+        assert [(row["row_id"], row["cnpj"]) for row in after[name]] == [*enumerate(creditors, 1)]
+    added = after["stored_budget"][1]
+    assert (added["run_id"], added["Observação"], added["saldo_dotacao"]) == (0, "nota", 1.5)
+    assert rows(spark.read.parquet(f"{output_dir}/quarantine/held_back_creditors")) == [("C",)]
+
+    onboard_creditors(spark, input_dir, output_dir)
+    assert contents() == after
+
+
+def test_a_primary_file_of_zero_bytes_is_damaged_not_absent(spark, tmp_path, output_dir):
+    for folder, content in (("primary", b""), ("local", _sheet(["dotacao"], ["x"]))):
+        (tmp_path / "é + 100%" / "A" / folder).mkdir(parents=True)
+        (tmp_path / "é + 100%" / "A" / folder / "execucao.xlsx").write_bytes(content)
+    restored = workbooks.restore_snapshot_files(spark, "", output_dir, str(tmp_path / "é + 100%"))
+    assert rows(restored, "source", "row_count") == [("none", 0), ("primary", None)]
+    unreadable = spark.read.parquet(f"{output_dir}/quarantine/snapshot_files")
+    assert rows(unreadable, "cnpj", "folder") == [("A", "primary")]
+    assert workbooks.read_files(spark, "", str(tmp_path / "é + 100%")).count() == 2
