@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -33,15 +33,16 @@ def _options(now: datetime) -> dict[str, dict]:
         "company": {"help": "company code of settlement requests"},
         "count": {"type": int, "help": "how many to keep"},
         "files_per_batch": {"type": int, "help": "most files of a table in one batch"},
-        "still_writing": {"action": "store_true", "help": "the newest run is not complete yet"},
-        "forget_after": {"help": "drop state older than this, such as '3 days'"},
+        "every_amount": {"action": "store_true", "help": "also compare undeclared amounts"},
+        "split": {"action": "store_true", "help": "a file per sheet for groups longer than one"},
+        "memory": {"type": int, "help": "how many snapshots a model's features look back on"},
     }
 
 
-def _parser(now: datetime) -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable], options: Mapping[str, dict]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerwatch")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(COMMANDS.items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -49,17 +50,22 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
             description=description,
             argument_default=argparse.SUPPRESS,
         )
-        for parameter, option in _options(now).items():
+        for parameter, option in options.items():
             if parameter in inspect.signature(job).parameters:
                 command.add_argument("--" + parameter.replace("_", "-"), **option)
         command.add_argument("--result", help="write the result to this new Parquet folder")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = COMMANDS,
+    more_options: Mapping[str, dict] | None = None,
+) -> None:
     """Run one job. Its result is written to `--result`; without that, its first rows are shown."""
-    arguments = vars(_parser(datetime.now(timezone.utc)).parse_args(argv))
-    job, result_path = COMMANDS[arguments.pop("job")], arguments.pop("result", None)
+    options = _options(datetime.now(timezone.utc)) | dict(more_options or {})
+    arguments = vars(_parser(jobs, options).parse_args(argv))
+    job, result_path = jobs[arguments.pop("job")], arguments.pop("result", None)
     result = job(SparkSession.getActiveSession() or build_session(), **arguments)
     if result_path:
         result.write.parquet(result_path)

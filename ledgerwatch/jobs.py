@@ -1,6 +1,7 @@
 """Every job that can be run by name."""
 
 from ledgerwatch.plans import (
+    archive,
     budget_changes,
     budget_positions,
     chains,
@@ -25,6 +26,8 @@ from ledgerwatch.plans import (
 from ledgerwatch.streaming import change_feeds, live_tables
 
 _JOBS = (
+    archive.archive_snapshots,
+    archive.expire_snapshots,
     budget_changes.budget_change_report,
     budget_changes.budget_change_history,
     budget_changes.budget_full_diff,
@@ -42,12 +45,14 @@ _JOBS = (
     commitment_changes.retrace_commitments,
     commitment_changes.false_additions,
     cycle.daily_cycle,
+    cycle.digest_attachments,
     digest.clean_recipients,
     digest.report_status,
     digest.digest_gate,
     digest.digest_view,
     digest.digest_sections,
     digest.digest_outbox,
+    digest.reports_to_digest,
     digest.report_totals,
     estimates.approx_request_volume,
     estimates.approx_snapshot_overlap,
@@ -60,6 +65,7 @@ _JOBS = (
     extracts.commitment_snapshot,
     extracts.extract_completeness,
     fetching.rest_fetch_live,
+    fetching.rehearse_fetch,
     fetching.rest_fetch_recorded,
     models.predict_budget_changes,
     models.forecast_settled_share,
@@ -73,7 +79,6 @@ _JOBS = (
     payables.commitment_reconciliation,
     payables.unlinked_payables,
     payables.open_payables_by_due_date,
-    publishing.archive_snapshots,
     publishing.previous_snapshot,
     publishing.publish_snapshot,
     publishing.publish_changes,

@@ -1,23 +1,28 @@
-"""Long-lived tables fed by snapshots: the archive, the current budget, standing reports, items.
+"""Long-lived tables fed by snapshots: the current budget, standing reports, and items.
 
 Each takes any number of runs in one pass, with the same result as taking them one by one.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import budget_balance, or_zero
 from ledgerwatch.operators.diff import consecutive_pairs
 from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.ranking import last_values
 from ledgerwatch.operators.shaping import order_columns, union_all
-from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, latest_runs, with_preceding
+from ledgerwatch.operators.snapshots import (
+    SNAPSHOT,
+    in_run_order,
+    latest_runs,
+    named_runs,
+    with_preceding,
+)
 from ledgerwatch.plans.budget_changes import ADDED, MODIFIED, budget_change_table
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS
-from ledgerwatch.session import run_together, work_folder
+from ledgerwatch.session import work_folder
 from ledgerwatch.sources.runs import in_runs, read_runs, run_ids, run_start
-from ledgerwatch.sources.sinks import KeyedTable, read_or_empty, stage, write_runs, write_snapshots
+from ledgerwatch.sources.sinks import KeyedTable, stage
 from ledgerwatch.sources.tables import (
     ITEM_KEY,
     STORED_TABLES,
@@ -27,59 +32,6 @@ from ledgerwatch.sources.tables import (
 )
 
 
-def _register_entries(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("row_count"), F.max("stored_at").alias("stored_at")
-    )
-
-
-def archive(rows: DataFrame, folder: str) -> DataFrame:
-    """Archive whole snapshots by run, and return the register of all that are in the archive.
-
-    Only runs with a snapshot that the register lacks are written. A run is registered after its
-    rows, and from those rows as read back, so a stop in between just has it written again.
-    """
-    spark = rows.sparkSession
-    rows_path, register_path = f"{folder}/rows", f"{folder}/register"
-    arrived = _register_entries(rows)
-    registered = read_or_empty(spark, register_path, arrived.schema)
-    unregistered = arrived.join(registered, arrived.columns, "left_anti")
-    due = [row.run_id for row in unregistered.select("run_id").distinct().collect()]
-    if due:
-        is_due = F.col("run_id").isin(due)
-        write_snapshots(rows.where(is_due), rows_path, due)
-        archived = read_or_empty(spark, rows_path, rows.schema).where(is_due)
-        write_runs(_register_entries(archived), register_path)
-    return read_or_empty(spark, register_path, arrived.schema)
-
-
-def archive_snapshots(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Load stored snapshots into an archive kept by run, and return its register.
-
-    A snapshot is `overtaken` if a later one of the same creditor arrived before it.
-    """
-    output_dir = output_dir or work_folder(spark, "archive_snapshots")
-
-    def load(dataset: str) -> DataFrame:
-        rows = read_table(spark, input_dir, STORED_TABLES[dataset])
-        entries = archive(rows, f"{output_dir}/{dataset}/archive")
-        return entries.withColumn("dataset", F.lit(dataset))
-
-    register = union_all(run_together(spark, *[partial(load, name) for name in STORED_TABLES]))
-    runs = in_run_order("dataset")
-    later_runs = runs.orderBy(F.desc("run_id")).rowsBetween(Window.unboundedPreceding, 0)
-    return register.select(
-        "dataset",
-        *SNAPSHOT,
-        F.row_number().over(runs).alias("run_seq"),
-        "row_count",
-        "stored_at",
-        (F.min("stored_at").over(later_runs) < F.col("stored_at")).alias("overtaken"),
-    )
-
-
 def previous_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
     """The snapshot that each run would compare against, per creditor, across skipped runs."""
     runs = read_runs(spark, input_dir)
@@ -162,27 +114,63 @@ def publish_changes(
     )
 
 
-def merge_items(master: KeyedTable, items: DataFrame) -> None:
-    """Merge snapshots of commitment items into a master table keyed by `cnpj`.
+def _register_snapshots(register: KeyedTable, master: KeyedTable, items: DataFrame) -> DataFrame:
+    """List the snapshots of creditors that have any not merged yet, each with its `merge_no`.
 
-    Every item remembers the runs that held it. Snapshots merged before are skipped, and one that
-    arrives late gives the same table as if it had come in order.
+    A master row tells how many of its creditor's snapshots it has `merged`. Entries beyond that
+    are from a merge that was stopped, and do not count.
+    """
+    snapshots = items.select(*SNAPSHOT).distinct().withColumn("merge_no", F.lit(None).cast("int"))
+    if master.exists():
+        counts = master.read().select("cnpj", "merged").distinct()
+        merged = register.read().join(counts, "cnpj").where("merge_no <= merged")
+        snapshots = snapshots.union(merged.select(*snapshots.columns))
+    in_merge_order = in_run_order().orderBy(F.asc_nulls_last("merge_no"), "run_id")
+    creditor = Window.partitionBy("cnpj")
+    return register.replace(
+        snapshots.groupBy(*SNAPSHOT)
+        .agg(F.max("merge_no").alias("merge_no"), F.max("merge_no").isNull().alias("is_new"))
+        .withColumn("is_touched", F.bool_or("is_new").over(creditor))
+        .withColumn("merge_no", F.row_number().over(in_merge_order))
+        .where("is_touched")
+        .drop("is_touched")
+    )
+
+
+def merge_items(master: KeyedTable, register: KeyedTable, items: DataFrame) -> None:
+    """Merge snapshots of commitment items into a master table, with a register of those merged.
+
+    Both are keyed by `cnpj`. An item keeps only its first run, its last and a count, so a merge
+    reads the new snapshots and one row per item, however long the history. Snapshots merged before
+    are skipped, and one that arrives late gives the same table as if it had come in order.
     """
     item = ["cnpj", *ITEM_KEY]
-    sightings = items.select(*item, "row_id", "run_id", *COMMITMENT_AMOUNTS)
+    listed = _register_snapshots(register, master, items)
+    due = listed.where("is_new")
+    creditors = listed.groupBy("cnpj").agg(
+        F.max("run_id").alias("run_id"), F.max("merge_no").alias("merged")
+    )
+    recent = items.where(F.col("run_id").isin(named_runs(due, "run_id")))
+    new = last_values(
+        join_lookup(recent, due, SNAPSHOT, "left_semi"), [*item, "run_id"], COMMITMENT_AMOUNTS
+    )
+    seen = {"first_run_id": F.col("run_id"), "last_run_id": F.col("run_id"), "snapshots": F.lit(1)}
+    parts = [new.withColumns(seen).drop("run_id")]
     if master.exists():
-        known = master.read().withColumn("run_id", F.explode("run_ids"))
-        new = join_lookup(sightings, known.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
-        touched = new.select("cnpj").distinct()
-        sightings = union_all([new, join_lookup(known, touched, ["cnpj"], "left_semi")])
-    newest = F.max(F.struct("run_id", "row_id", *COMMITMENT_AMOUNTS))
-    updated = sightings.groupBy(*item).agg(
-        F.sort_array(F.collect_set("run_id")).alias("run_ids"),
-        *[newest[name].alias(name) for name in COMMITMENT_AMOUNTS],
+        parts.append(join_lookup(master.read(), creditors, ["cnpj"], "left_semi"))
+    updated = (
+        union_all(parts)
+        .groupBy(*item)
+        .agg(
+            F.min("first_run_id").alias("first_run_id"),
+            F.max("last_run_id").alias("last_run_id"),
+            F.sum("snapshots").alias("snapshots"),
+            *[F.max_by(name, "last_run_id").alias(name) for name in COMMITMENT_AMOUNTS],
+        )
     )
     master.replace(
-        join_lookup(updated, latest_runs(sightings), ["cnpj"])
-        .withColumn("active", F.array_max("run_ids") == F.col("run_id"))
+        join_lookup(updated, creditors, ["cnpj"])
+        .withColumn("active", F.col("last_run_id") == F.col("run_id"))
         .drop("run_id")
     )
 
@@ -193,13 +181,8 @@ def merge_commitment_items(
     """Upsert every run into one master table of commitment items, keeping vanished ones."""
     output_dir = output_dir or work_folder(spark, "merge_commitment_items")
     master = KeyedTable(spark, f"{output_dir}/commitments/items", ["cnpj"])
-    merge_items(master, read_commitment_items(spark, input_dir))
+    register = KeyedTable(spark, f"{output_dir}/commitments/merged_snapshots", ["cnpj"])
+    merge_items(master, register, read_commitment_items(spark, input_dir))
     return master.read().select(
-        "cnpj",
-        *ITEM_KEY,
-        F.array_min("run_ids").alias("first_run_id"),
-        F.array_max("run_ids").alias("last_run_id"),
-        F.size("run_ids").cast("bigint").alias("snapshots"),
-        "active",
-        *COMMITMENT_AMOUNTS,
+        "cnpj", *ITEM_KEY, "first_run_id", "last_run_id", "snapshots", "active", *COMMITMENT_AMOUNTS
     )

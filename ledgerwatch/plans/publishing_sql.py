@@ -1,26 +1,9 @@
 """The results of the publishing jobs, stated in DuckDB SQL."""
 
+from ledgerwatch.plans.archive_sql import REGISTER
 from ledgerwatch.plans.shared_sql import each, statement
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS
 
-_REGISTER = """
-    SELECT dataset, cnpj, run_id, count(*) AS row_count, max(stored_at) AS stored_at,
-        max(data_hora_extracao) AS extracted_at
-    FROM (SELECT 'budget' AS dataset, * FROM stored_budget
-          UNION ALL BY NAME SELECT 'commitments' AS dataset, * FROM stored_commitments)
-    GROUP BY ALL"""
-
-ARCHIVE_SNAPSHOTS_SQL = statement(
-    """
-    SELECT dataset, cnpj, run_id,
-        (row_number() OVER (PARTITION BY dataset, cnpj ORDER BY run_id))::INT AS run_seq,
-        row_count, stored_at,
-        EXISTS (FROM register later WHERE later.dataset = s.dataset AND later.cnpj = s.cnpj
-            AND later.run_id > s.run_id AND later.stored_at < s.stored_at) AS overtaken
-    FROM register s""",
-    register=_REGISTER,
-)
-
 PREVIOUS_SNAPSHOT_SQL = statement(
     """
     SELECT w.run_id, w.cnpj, w.dataset, s.run_id AS previous_run_id,
@@ -28,7 +11,7 @@ PREVIOUS_SNAPSHOT_SQL = statement(
         (floor(epoch(started_at)) - floor(epoch(extracted_at)))::BIGINT AS age_seconds
     FROM wanted w ASOF LEFT JOIN register s
         ON s.cnpj = w.cnpj AND s.dataset = w.dataset AND w.run_id > s.run_id""",
-    register=_REGISTER,
+    register=REGISTER,
     wanted="""
     SELECT *, unnest(['budget', 'commitments']) AS dataset
     FROM extraction_runs, (SELECT DISTINCT cnpj FROM register)""",

@@ -1,7 +1,5 @@
 """Long-lived tables end up the same whether runs come at once, in steps, late or twice."""
 
-from pathlib import Path
-
 import pytest
 
 from ledgerwatch.plans import publishing, publishing_sql
@@ -23,7 +21,6 @@ def _deliver(source, folder, run_ids):
         ("publish_snapshot", ONE_LATE),
         ("publish_changes", IN_ORDER),
         ("merge_commitment_items", ONE_LATE),
-        ("archive_snapshots", ONE_LATE),
     ],
 )
 def test_stepwise_loads_equal_one_load(spark, awkward_dir, tmp_path, output_dir, name, deliveries):
@@ -35,16 +32,13 @@ def test_stepwise_loads_equal_one_load(spark, awkward_dir, tmp_path, output_dir,
     assert_same_rows(result, run_sql(awkward_dir, getattr(publishing_sql, f"{name.upper()}_SQL")))
 
 
-def test_an_archive_stopped_before_registering_doubles_nothing(
-    spark, awkward_dir, output_dir, monkeypatch
+def test_a_merge_stopped_after_its_register_counts_nothing_twice(
+    spark, awkward_dir, input_dir, output_dir, monkeypatch
 ):
+    _deliver(awkward_dir, input_dir, ONE_LATE[0])
+    publishing.merge_commitment_items(spark, input_dir, output_dir)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(publishing, "write_runs", stop)
-        publishing.archive_snapshots(spark, awkward_dir, output_dir)
-    assert [path.name for path in Path(output_dir, "budget/archive").iterdir()] == ["rows"]
-
-    register = publishing.archive_snapshots(spark, awkward_dir, output_dir)
-    assert_same_rows(register, run_sql(awkward_dir, publishing_sql.ARCHIVE_SNAPSHOTS_SQL))
-    stored = read_rows(awkward_dir, "stored_budget")
-    archived = spark.read.parquet(f"{output_dir}/budget/archive/rows")
-    assert_same_rows(archived.select(*stored[0]), stored)
+        patch.setattr(publishing, "last_values", stop)
+        publishing.merge_commitment_items(spark, awkward_dir, output_dir)
+    merged = publishing.merge_commitment_items(spark, awkward_dir, output_dir)
+    assert_same_rows(merged, run_sql(awkward_dir, publishing_sql.MERGE_COMMITMENT_ITEMS_SQL))
