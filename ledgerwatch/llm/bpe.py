@@ -66,7 +66,7 @@ class ByteBpe:
         self.size = tokenizer.get_vocab_size()
         to_bytes = {ord(character): byte for byte, character in enumerate(byte_characters())}
         spellings = map(tokenizer.id_to_token, range(self.size))
-        self._tokens = pa.array([token.translate(to_bytes).encode("latin-1") for token in spellings])
+        self._tokens = pa.array([text.translate(to_bytes).encode("latin-1") for text in spellings])
         self._lengths = pc.binary_length(self._tokens).to_numpy()
 
     @classmethod

@@ -169,7 +169,8 @@ def _cell_pairs(sets: DataFrame, classes: DataFrame, percent: int, work: Workspa
         sets.join(classes, "class_id")
         .withColumn("rest", beyond_prefix + F.size("prefix"))
         .select("*", F.posexplode("prefix").alias("position", "token"))
-        .select("token", "cell", "class_id", "copies", size, (rest - F.col("position")).alias("rest"))
+        .withColumn("rest", rest - F.col("position"))
+        .select("token", "cell", "class_id", "copies", size, rest)
     )
     by_cell = postings.groupBy("token", F.col("cell").alias("other")).agg(
         F.count("*").alias("holders"),

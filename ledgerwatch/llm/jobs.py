@@ -95,7 +95,8 @@ def token_shards(
 ) -> DataFrame:
     """Write the documents as shuffled binary shards of token ids, and list every sequence."""
     folder = output_dir or work_folder(spark, "token-shards")
-    return write_token_shards(read_corpus_table(spark, input_dir), ByteBpe.from_ranks(ranks), folder)
+    docs = read_corpus_table(spark, input_dir)
+    return write_token_shards(docs, ByteBpe.from_ranks(ranks), folder)
 
 
 def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -130,3 +131,19 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sha2(listed(ruled), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+_JOBS = (
+    exact_dedup,
+    embedding_dedup,
+    suffix_dedup,
+    source_mix,
+    language_scores,
+    bpe_round_trip,
+    token_shards,
+    jaccard_join,
+    toxicity_scores,
+    personal_data,
+)
+
+JOBS = {job.__name__: job for job in _JOBS}

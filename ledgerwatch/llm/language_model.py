@@ -28,6 +28,7 @@ DISCOUNT_RANGE = (0.1, 0.95)
 _START, _END = scramble(np.array([1, 2], np.uint64))
 _ROOT = 0
 _LANE_TOKENS = 64
+_NGRAM_KEY_BYTES = 6
 
 # What is tallied for an n-gram. Its COUNT is how often it occurs at the highest order, and after
 # how many distinct words at the lower ones. As a context, it has the sum of its continuations'
@@ -263,9 +264,10 @@ def score_documents(docs: DataFrame, held_out: Column | bool = False, order: int
     flag = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     with Workspace(docs.sparkSession) as work:
         corpus = BlockedCorpus(document_texts(docs, flag), work)
-        tallies = [corpus.tally(partial(_count, order), key_bytes=6)]
+        tally_ngrams = partial(corpus.tally, key_bytes=_NGRAM_KEY_BYTES)
+        tallies = [tally_ngrams(partial(_count, order))]
         for lower in range(order - 1, 1, -1):
-            tallies.insert(0, corpus.tally(partial(_count, lower), tallies[0], width=3, key_bytes=6))
+            tallies.insert(0, tally_ngrams(partial(_count, lower), tallies[0], width=3))
         tallies.insert(0, corpus.tally(partial(_count, 1), tallies[0], width=4))
 
         found = [tally.summarise(_measure) for tally in tallies]

@@ -78,10 +78,11 @@ def _weighed(sources: DataFrame, weights: Weights, work: Workspace) -> DataFrame
     order = [F.col("source").asc_nulls_last()]
     numbered = number_rows(sources, [], order, "source_no", stage=work.stage)
     if isinstance(weights, Mapping):
-        listed = [(source, float(weight)) for source, weight in weights.items()]
-        table = sources.sparkSession.createDataFrame(listed, "name string, weight double")
-        named = numbered.join(table, F.col("source").eqNullSafe(F.col("name")), "left")
-        return named.drop("name").fillna({"weight": 0.0})
+        names = [name for name in weights if name is not None]
+        shares = F.lit([float(weights[name]) for name in names]).cast("array<double>")
+        named = F.map_from_arrays(F.lit(names).cast("array<string>"), shares)[F.col("source")]
+        weight = F.when(F.col("source").isNull(), weights.get(None)).otherwise(named)
+        return numbered.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     turn = ((F.col("source_no") - 1) % len(weights)).cast("int")
     return numbered.withColumn("weight", F.lit([float(weight) for weight in weights])[turn])
 

@@ -44,15 +44,12 @@ def train_tagger(
     kinds are ignored. Without any text there is no tagger. `training` goes to `tagger.train`.
     """
     at = F.col("at")
+    own_spans = F.filter("spans", lambda span: (span["end"] > at) & (span["start"] < at + _PIECE))
     pieces = (
         examples.where(F.length("text") > 0)
-        .select("text", "spans", F.explode(F.expr(f"sequence(0, length(text) - 1, {_PIECE})")))
+        .withColumn("at", F.explode(F.expr(f"sequence(0, length(text) - 1, {_PIECE})")))
+        .select(F.substring("text", at + 1, F.lit(_PIECE)), own_spans, at)
         .toDF("text", "spans", "at")
-        .select(
-            F.substring("text", at + 1, F.lit(_PIECE)).alias("text"),
-            F.filter("spans", lambda s: (s["end"] > at) & (s["start"] < at + _PIECE)).alias("spans"),
-            at,
-        )
     )
     sample = bounded_sample(pieces, max_windows, seed).collect()
     if not sample:
@@ -124,6 +121,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     text, and invalid UTF-8 is read as U+FFFD. Other columns pass through, but for one named
     `spans`. No rows give no rows.
     """
-    added = "spans array<struct<kind: string, start: long, end: long, by_rule: boolean>>, text string"
+    span = "struct<kind: string, start: long, end: long, by_rule: boolean>"
+    added = f"spans array<{span}>, text string"
     texts = docs.withColumn("text", F.make_valid_utf8(text_or_empty()))
     return with_computed_columns(texts, "text", added, partial(_find, tagger))

@@ -125,7 +125,7 @@ def _passages(text: str, count: int, chance: random.Random) -> Iterator[tuple[st
 def bootstrap_examples(
     docs: DataFrame, max_documents: int = MAX_DOCUMENTS, examples: int = EXAMPLES, seed: int = 0
 ) -> DataFrame:
-    """About `examples` rows of `text` and `spans`, from at most `max_documents` chosen by a hash."""
+    """About `examples` rows of `text` and `spans`, from up to `max_documents` chosen by hash."""
     texts = document_texts(docs)
     chosen = [row.doc_id for row in bounded_sample(texts.select("doc_id"), max_documents).collect()]
     each = -(-examples // max(len(chosen), 1))

@@ -68,4 +68,5 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 def rule_spans(text: str) -> list[Span]:
     """The matches that pass their check."""
-    return [span for span in pattern_spans(text) if is_valid(span.kind, text[span.start : span.end])]
+    found = pattern_spans(text)
+    return [span for span in found if is_valid(span.kind, text[span.start : span.end])]

@@ -67,7 +67,9 @@ class Tagger:
         """The arrays that training changes."""
         return [self.embedding, self.gates, self.output, self.transitions]
 
-    def emissions(self, codes: np.ndarray, margin: int = 0, trace: list | None = None) -> np.ndarray:
+    def emissions(
+        self, codes: np.ndarray, margin: int = 0, trace: list | None = None
+    ) -> np.ndarray:
         """The score of each tag for windows of codes, but for a `margin` at both ends.
 
         A `trace` gets what each step computed, for training.
@@ -134,7 +136,7 @@ class Tagger:
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """Forward-backward with scaled probabilities: expected counts less the true ones."""
         top = scores.max(axis=1, keepdims=True)
-        emitted, moves = np.exp((scores - top).astype(float)), np.exp(self.transitions.astype(float))
+        emitted, moves = np.exp(scores - top, dtype=float), np.exp(self.transitions, dtype=float)
         forward, scales = np.empty_like(emitted), np.empty_like(emitted[:, :1])
         for time in range(len(scores)):
             reached = emitted[time] * (moves.T @ forward[time - 1] if time else 1)
@@ -224,7 +226,7 @@ class Tagger:
         return best - scores[:, 0]
 
     def _in_doubt(self, gains: np.ndarray) -> np.ndarray:
-        """The places in some stretch whose `gains`, with the best way out of a span, are no loss."""
+        """The places in some stretch whose `gains`, with the best way out, are no loss."""
         way_out = (self.transitions[1:, 0] - self.transitions[0, 0]).max()
         so_far = np.cumsum(np.append(0.0, gains))
         highest_after = np.maximum.accumulate(so_far[:0:-1])[::-1]

@@ -68,7 +68,8 @@ def test_every_block_learns_corpus_counts_and_one_owns_each_key(spark):
 
     with Workspace(spark) as work:
         corpus = BlockedCorpus(frame(spark, texts, partitions=5), work)
-        found = corpus.map(listed, "key long, total long, owns boolean", corpus.tally(count)).collect()
+        totals = corpus.tally(count)
+        found = corpus.map(listed, "key long, total long, owns boolean", totals).collect()
     expected = Counter(word_hashes(pa.array(texts.values())).values.view(np.int64).tolist())
     assert len(found) > len(expected)
     assert all(row.total == expected[row.key] for row in found)

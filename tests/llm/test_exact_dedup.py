@@ -14,7 +14,7 @@ from ledgerwatch.llm.exact_dedup import drop_copies, find_copies
 from ledgerwatch.llm.hash_index import Directory, HashIndex
 from ledgerwatch.llm.jobs_sql import EXACT_DEDUP_SQL
 from ledgerwatch.sources import folders
-from tests.helpers import Stopped, assert_same_rows, stop
+from tests.helpers import Stopped, assert_same_rows, run_sql, stop
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, untidy
 
 
@@ -31,9 +31,7 @@ def _first_copies(texts: dict) -> dict[int, tuple[int, int, bool]]:
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(EXACT_DEDUP_SQL).df().to_dict("records")
+    expected = run_sql(sample_dir, EXACT_DEDUP_SQL)
     assert_same_rows(jobs.exact_dedup(spark, sample_dir), expected)
 
 

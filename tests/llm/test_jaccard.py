@@ -3,7 +3,6 @@
 import random
 from itertools import combinations
 
-import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -13,7 +12,7 @@ from ledgerwatch.llm import jobs
 from ledgerwatch.llm.arrays import Ragged, bounds_of
 from ledgerwatch.llm.jaccard import near_duplicates, similar_pairs, similar_sets
 from ledgerwatch.llm.jobs_sql import JACCARD_JOIN_SQL
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, rows, run_sql
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_id,
@@ -102,9 +101,7 @@ def test_pairs_of_classes_at_another_width_and_similarity(spark):
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        expected = connection.sql(JACCARD_JOIN_SQL).df().to_dict("records")
+    expected = run_sql(sample_dir, JACCARD_JOIN_SQL)
     assert_same_rows(jobs.jaccard_join(spark, sample_dir), expected)
 
 

@@ -67,7 +67,8 @@ def test_the_loss_and_its_gradients():
     loss, gradients = tagger.gradients(codes, tags)
     scores = tagger.emissions(codes)[:, :, 0]
     paths = [_path_score(tagger, scores, path) for path in product(range(3), repeat=5)]
-    assert loss == pytest.approx(np.logaddexp.reduce(paths) - _path_score(tagger, scores, tags[:, 0]))
+    true_path = _path_score(tagger, scores, tags[:, 0])
+    assert loss == pytest.approx(np.logaddexp.reduce(paths) - true_path)
     for part, gradient in zip(tagger.weights(), gradients):
         step = 1e-7 * random.normal(size=part.shape)
         part += step
@@ -111,7 +112,7 @@ def test_held_out_values_are_found_wherever_windows_cut(spark, large_dir, tagger
     assert np.mean([right[i] for i in texts if not expected[i]]) >= 0.95
 
 
-def test_the_job_keeps_the_rules_spans_and_spares_clean_texts(spark, sample_dir, tagger, monkeypatch):
+def test_the_job_keeps_rule_spans_and_spares_clean_texts(spark, sample_dir, tagger, monkeypatch):
     monkeypatch.setattr(jobs, "train_tagger", lambda examples: tagger)
     texts = read_documents(sample_dir)
     found = jobs.personal_data(spark, sample_dir).collect()

@@ -37,7 +37,8 @@ def test_the_index_finds_the_exact_best_rows_ties_included(k, block_rows):
 
 def test_held_out_accuracy_and_calibration(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
-    found = jobs.toxicity_scores(spark, large_dir).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = jobs.toxicity_scores(spark, large_dir).where("held_out")
+    found = held_out.join(labels, "doc_id").toPandas()
     assert found.predicted[found.toxic == 1].mean() >= 0.85
     assert found.predicted[found.toxic == 0].mean() <= 0.01
     assert ((found.score - found.toxic) ** 2).mean() <= 0.02
