@@ -6,6 +6,7 @@ Everything here, damaged text and addresses included, is made up for the tests.
 import json
 import random
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 from ledgerwatch.schemas import (
     BUDGET_AMOUNTS,
@@ -278,4 +279,9 @@ def write_awkward_tables(folder, seed: int) -> str:
         for run_id, start in RUN_STARTS.items()
     ]
     tables = {**_stored_tables(build), **_response_tables(build), **_sheet_tables(build)}
-    return add_tables(folder, extraction_runs=runs, **tables)
+    add_tables(folder, extraction_runs=runs, **tables)
+    # Without its writer's mark, the newest run would pass for half written.
+    marks = Path(folder, "stored_budget.parquet", "_finished")
+    marks.mkdir()
+    (marks / str(max(row["run_id"] for row in tables["stored_budget"]))).touch()
+    return str(folder)

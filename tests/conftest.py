@@ -15,9 +15,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
-        # The tables are tiny, so compiling and checksumming would take longer than the work.
+        # The tables are tiny, so the optimising compiler would take longer than the work.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Neither UTC nor São Paulo, so that a job that leans on the session's zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
