@@ -1,4 +1,4 @@
-"""From links between classes of identical items to one row per item."""
+"""From links between classes of interchangeable items to one row per item."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from ledgerwatch.sources.workspace import Workspace
 def with_components(
     items: DataFrame, id_column: str, edges: DataFrame, links: DataFrame, work: Workspace
 ) -> DataFrame:
-    """Replace each item's `class_id` and `copies` by `n_links`, `component_id` and `kept`.
+    """Replace each item's `class_id`, `copies` and `mutual` by `n_links`, `component_id`, `kept`.
 
-    A class is named by its smallest id, and its `copies` members are all linked to each other; an
-    item without a class is linked to nothing. `edges` connect classes (`source`, `target`), and the
-    `links` rows of a `class_id` add up to the items outside it that are linked to it.
+    A class is named by its smallest id. Its `copies` members have the same links to the outside,
+    and are linked to each other if `mutual`; an item without a class is linked to nothing. `edges`
+    connect classes (`source`, `target`), and the `links` rows of a `class_id` add up to the items
+    outside it that are linked to it.
     """
     roots = connected_components(edges, stage=work.stage)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component_id"))
@@ -26,10 +27,11 @@ def with_components(
         .join(outside, "class_id")
     )
     items = items.withColumn("class_id", F.coalesce("class_id", id_column))
-    component = F.coalesce("component_id", "class_id")
+    component = F.coalesce("component_id", F.when(F.col("mutual"), F.col("class_id")), id_column)
+    inside = F.when(F.col("mutual"), F.col("copies") - 1)
     return join_lookup(items, classes, ["class_id"], "left").select(
-        *items.drop("class_id", "copies").columns,
-        (F.coalesce("outside", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        *items.drop("class_id", "copies", "mutual").columns,
+        (F.coalesce("outside", F.lit(0)) + F.coalesce(inside, F.lit(0))).alias("n_links"),
         component.alias("component_id"),
         (F.col(id_column) == component).alias("kept"),
     )

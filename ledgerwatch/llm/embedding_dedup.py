@@ -150,6 +150,6 @@ def near_duplicate_vectors(
             .join(classes.selectExpr("class_id AS other", "copies AS links"), "other")
             .drop("other")
         )
-        members = join_lookup(rows.where(usable), classes, vector)
+        members = join_lookup(rows.where(usable), classes, vector).withColumn("mutual", F.lit(True))
         items = members.unionByName(rows.where(~usable), True).drop(*vector)
         return stage(with_components(items, "vec_id", edges, links, work))

@@ -4,7 +4,9 @@ Order all shingles from rare to common. Two sets that are similar enough share a
 first fifth (at 80%) of each, their prefixes; so only prefixes are joined.
 
 1. Shingles are counted over the corpus. A document whose prefix occurs nowhere else is finished.
-2. Documents with equal sets become one class, so copies never form pairs.
+2. Documents of one size that differ only in shingles found nowhere else, if at all, are equally
+   similar to any other document. They become one class, so neither copies nor the fillings of one
+   template ever form pairs.
 3. Classes that resemble each other are put into cells of a bounded size.
 4. Prefixes are joined class to cell, not class to class. A class is sent once to each pair of
    cells in which it has a candidate, however many candidates and shingles that stands for.
@@ -54,7 +56,11 @@ _SUFFIX_PARTS = 4
 
 
 class SimilarPairs(NamedTuple):
-    """`pairs` of linked classes, and the `members` (`doc_id`, `class_id`) of all classes."""
+    """`pairs` of linked classes, and the `members` (`doc_id`, `class_id`) of all classes.
+
+    A pair's `jaccard` holds between any two of their members. The members of one class are linked
+    to each other if they are `mutual`.
+    """
 
     pairs: DataFrame
     members: DataFrame
@@ -96,23 +102,23 @@ def _ordered_sets(
     frequency, sizes = totals.sums[:, 0], sets.lengths()
     tokens = (3 * np.log2(frequency)).astype(np.uint64) << _HASH_BITS | keys >> 64 - _HASH_BITS
     needed = -(-percent * sizes // 100)
-    can_link = (sizes > 0) & (sets.sums(frequency[sets.values] > 1) >= needed)
+    n_shared = sets.sums(frequency[sets.values] > 1)
+    can_link = (sizes > 0) & (n_shared >= needed)
 
     shared, prefixes, digests, anchors = ([None] * len(sets) for _ in range(4))
-    doc_ids = documents["doc_id"].to_numpy()
     for row in np.flatnonzero(can_link):
         members = sets.values[sets.bounds[row] : sets.bounds[row + 1]]
         own = np.sort(tokens[members[frequency[members] > 1]])
         shared[row] = own.tobytes()
         prefixes[row] = own[: len(own) - needed[row] + 1].view(np.int64)
-        alone = b"" if len(own) == sizes[row] else b"%d" % doc_ids[row]
-        digests[row] = hashlib.blake2b(shared[row], digest_size=16, key=alone).digest()
+        digests[row] = hashlib.blake2b(shared[row], digest_size=16, key=b"%d" % sizes[row]).digest()
         # Near copies agree on their commoner shingles, so they mostly get the same smallest hash.
         anchors[row] = int(scramble(own[len(own) // 2 :]).min() >> 1)
     return pa.record_batch(
         {
             "doc_id": documents["doc_id"],
             "n_shingles": sizes,
+            "mutual": 100 * n_shared >= percent * (2 * sizes - n_shared),
             "digest": pa.array(digests, pa.binary()),
             "anchor": pa.array(anchors, pa.int64()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
@@ -128,8 +134,8 @@ def _read_sets(docs: DataFrame, width: int, percent: int, work: Workspace) -> Da
     # Shingles confused in the tally only seem commoner than they are, to all documents alike.
     frequencies = corpus.tally(partial(_count_shingles, width), key_bytes=4)
     schema = (
-        "doc_id long, n_shingles long, digest binary, anchor long, prefix array<long>, "
-        "tokens binary"
+        "doc_id long, n_shingles long, mutual boolean, digest binary, anchor long, "
+        "prefix array<long>, tokens binary"
     )
     sets = work.stage(corpus.map(partial(_ordered_sets, width, percent), schema, frequencies))
     corpus.release(frequencies)
@@ -137,7 +143,7 @@ def _read_sets(docs: DataFrame, width: int, percent: int, work: Workspace) -> Da
 
 
 def _classes(sets: DataFrame, cell_classes: int, work: Workspace) -> DataFrame:
-    """Each distinct set that can have a link: its `digest`, `class_id`, `copies` and `cell`."""
+    """Each class that can have a link: its `digest`, `class_id`, `copies` and `cell`."""
     classes = (
         sets.where(F.col("digest").isNotNull())
         .groupBy("digest", "anchor", "n_shingles")
@@ -154,8 +160,8 @@ def _classes(sets: DataFrame, cell_classes: int, work: Workspace) -> DataFrame:
 
 
 def _members(sets: DataFrame, classes: DataFrame) -> DataFrame:
-    """Every document's `n_shingles`, `class_id` and `copies`; without a link, it has no class."""
-    slim = sets.select("doc_id", "n_shingles", "digest")
+    """Every document's `n_shingles` and `mutual`, and its `class_id` and `copies` if it has any."""
+    slim = sets.select("doc_id", "n_shingles", "mutual", "digest")
     classed = join_lookup(slim.where(F.col("digest").isNotNull()), classes.drop("cell"), ["digest"])
     return classed.unionByName(slim.where(F.col("digest").isNull()), True).drop("digest")
 
@@ -338,15 +344,15 @@ def similar_pairs(
     percent: int = MIN_PERCENT,
     cell_classes: int = CELL_CLASSES,
 ) -> SimilarPairs:
-    """The links behind `near_duplicates`, with their `jaccard`, between classes of equal sets."""
+    """The links behind `near_duplicates`, as pairs of classes and their members."""
     with Workspace(docs.sparkSession) as work:
         sets = _read_sets(docs, width, percent, work)
         classes = _classes(sets, cell_classes, work)
         pairs = _cell_pairs(sets, classes, percent, work).mapInArrow(
             partial(_list_links, percent), "class_id long, other_id long, jaccard double"
         )
-        class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-        return SimilarPairs(stage(pairs), stage(_members(sets, classes).select("doc_id", class_id)))
+        members = _members(sets, classes).withColumn("class_id", F.coalesce("class_id", "doc_id"))
+        return SimilarPairs(stage(pairs), stage(members.select("doc_id", "class_id", "mutual")))
 
 
 def drop_near_duplicates(

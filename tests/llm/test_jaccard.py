@@ -46,12 +46,18 @@ def _texts() -> dict:
     chain = [prose(chance, 100)]
     for _ in range(25):
         chain.append(edited(chance, chain[-1], 1))
+
+    def filled(template: str, blanks: int, name: str) -> list[str]:
+        return [" ".join([template, *(f"{name}{n}-{i}" for i in range(blanks))]) for n in range(12)]
+
+    form, other_form = prose(chance, 44), prose(chance, 44)
     return numbered(
         [
             *ODD_TEXTS * 2,
             *["a b c d e f g h", "a b c d e f g h i", "A  b c d e f g", "a b c d", "a b c d a"],
             *chain,
             *[base] * 30,
+            *[form, *filled(form, 5, "near"), *filled(form, 8, "far"), *filled(other_form, 8, "x")],
             *[edited(chance, base, chance.randint(1, 6)) for _ in range(90)],
             *[f"{prose(chance, chance.randint(1, 30))} {footer}" for _ in range(50)],
             *[long, edited(chance, long, 300)],
@@ -91,13 +97,18 @@ def test_components_and_links_match_all_pairs(spark):
 def test_pairs_of_classes_at_another_width_and_similarity(spark):
     texts = _texts()
     sets = {doc_id: _shingles(text, 3) for doc_id, text in texts.items()}
-    first = {sets[doc_id]: doc_id for doc_id in sorted(texts, reverse=True) if sets[doc_id]}
     found = similar_pairs(frame(spark, texts), width=3, percent=55)
-    assert by_id(found.members, "class_id") == {i: first.get(sets[i], i) for i in texts}
-    assert rows(found.pairs) == [
-        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
-        for a, b in _links({doc_id: shingles for shingles, doc_id in first.items()}, 55)
-    ]
+    members = by_id(found.members, "class_id", "mutual")
+    pairs = {(one, other): jaccard for one, other, jaccard in rows(found.pairs)}
+    assert len(pairs) == found.pairs.count()
+    assert pairs == {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
+
+    def is_linked(one: int, other: int) -> bool:
+        (a, mutual), (b, _) = sorted([members[one], members[other]])
+        return mutual if a == b else (a, b) in pairs
+
+    assert [pair for pair in combinations(sorted(texts), 2) if is_linked(*pair)] == _links(sets, 55)
+    assert len({members[doc_id] for doc_id, text in texts.items() if "near" in (text or "")}) == 1
 
 
 def test_the_job_matches_its_sql(spark, sample_dir):
