@@ -10,7 +10,7 @@ import dataclasses
 import hashlib
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
@@ -30,7 +30,7 @@ from ledgerwatch.llm.arrays import (
     small_batches,
     whole_groups,
 )
-from ledgerwatch.llm.bpe import ByteBpe, Encoder
+from ledgerwatch.llm.bpe import ByteBpe, Encoder, worker_encoder
 from ledgerwatch.llm.corpus import text_or_empty
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.sources import folders
@@ -108,13 +108,13 @@ def _new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 
 def _encode_range(
-    bpe: ByteBpe, dtype: str, batches: Iterable[pa.RecordBatch]
+    encoder_of: Callable[[], Encoder], dtype: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's tokens, end token included, and the tokens of its range up to its `end`."""
-    encoder, before = Encoder(bpe), 0
+    encoder, before = encoder_of(), 0
     for batch in small_batches(batches, "text"):
         ids = encoder.encode(Ragged.from_binary(batch["text"]))
-        ended = np.insert(ids.values.astype(dtype), ids.bounds[1:], bpe.size)
+        ended = np.insert(ids.values.astype(dtype), ids.bounds[1:], encoder.bpe.size)
         bounds = bounds_of(ids.lengths() + 1)
         tokens = Ragged(ended, bounds).to_binary()
         yield pa.record_batch(
@@ -213,12 +213,13 @@ def write_token_shards(
     texts = docs.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
     )
+    encode = partial(_encode_range, worker_encoder(spark, bpe), dtype)
 
     with Workspace(spark) as work:
         encoded = work.stage(
             texts.repartitionByRange("doc_id", F.xxhash64("text"))
             .sortWithinPartitions("doc_id", F.xxhash64("text"))
-            .mapInArrow(partial(_encode_range, bpe, dtype), "doc_id long, end long, tokens binary")
+            .mapInArrow(encode, "doc_id long, end long, tokens binary")
             .withColumn("range", F.spark_partition_id())
         )
         sizes = dict(encoded.groupBy("range").agg(F.max("end")).collect())
