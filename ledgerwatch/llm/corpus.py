@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from ledgerwatch.functions.base import exact_column
 from ledgerwatch.llm.arrays import BATCH_BYTES, small_batches
+from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.sources.tables import table_path
 
 FOLDS = 5
@@ -83,4 +84,4 @@ def with_computed_columns(
             *kept, cells = batch.columns
             yield pa.record_batch([*kept, *columns_of(cells)], names=schema.names)
 
-    return inputs.mapInArrow(compute, schema).toDF(*passed, *fields.names)
+    return map_batches(inputs, compute, schema).toDF(*passed, *fields.names)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import run_starts, scramble
+from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources import folders
@@ -224,7 +225,8 @@ class HashIndex:
         rank = np.cumsum(run_starts(directory.slots)) - 1
         count = min(int(rank[-1]) + 1, shuffle_partitions(self._spark))
         owners = (rank * count // (rank[-1] + 1)).astype(np.int32)
-        routed = rows.withColumn("slot", _prefix(directory.depth)).mapInArrow(
+        routed = map_batches(
+            rows.withColumn("slot", _prefix(directory.depth)),
             partial(_route, directory.slots, owners),
             "owner int, bucket long, key long, is_new boolean, doc_id long, equal_to long, "
             "text string",
@@ -232,7 +234,7 @@ class HashIndex:
         (
             routed.repartitionById(count, "owner")
             .sortWithinPartitions("key", "is_new", "doc_id")
-            .mapInArrow(_insert, f"{_ROWS}, bucket long")
+            .transform(map_batches, _insert, f"{_ROWS}, bucket long")
             .write.parquet(f"{self._path}/{name}/buckets", partitionBy="bucket", compression="zstd")
         )
 

@@ -37,6 +37,7 @@ from ledgerwatch.llm.arrays import (
 )
 from ledgerwatch.llm.corpus import document_texts
 from ledgerwatch.llm.tally import BlockedCorpus, Totals
+from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.llm.words import BYTE_MASKS, ODD_MULTIPLIER
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import union_all
@@ -232,16 +233,15 @@ def _first_windows(
         sizes = segments.groupBy("signature").agg(F.sum("windows").alias("size"))
         crowded = work.stage(sizes.where(F.col("size") > bucket_windows))
         if not crowded.isEmpty():
-            finer = join_lookup(segments, crowded, ["signature"], "left_semi").mapInArrow(
-                partial(_cut_again, window, grams[0]), _SEGMENTS
-            )
+            coarse = join_lookup(segments, crowded, ["signature"], "left_semi")
+            finer = map_batches(coarse, partial(_cut_again, window, grams[0]), _SEGMENTS)
             found.append(_first_windows(finer, window, grams[1:], bucket_windows, work))
             segments = join_lookup(segments, crowded, ["signature"], "left_anti")
     in_buckets = segments.repartition("signature").sortWithinPartitions(
         "signature", "doc_id", "start"
     )
     schema = "doc_id long, start long, windows long"
-    found.append(work.stage(in_buckets.mapInArrow(partial(_sort_buckets, window), schema)))
+    found.append(work.stage(map_batches(in_buckets, partial(_sort_buckets, window), schema)))
     return union_all(found)
 
 
@@ -313,7 +313,8 @@ def remove_repeated_passages(
         corpus.release(counts)
         firsts = _first_windows(shared, window, finer_grams, bucket_windows, work)
         edges = stage(_repeat_edges(shared, firsts))
-    cleaned = texts.join(edges, "doc_id", "left").mapInArrow(
+    cleaned = map_batches(
+        texts.join(edges, "doc_id", "left"),
         partial(_cut_out, window),
         "doc_id long, n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, "
         "kept binary",

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import BATCH_BYTES, Ragged, bounds_of, run_starts, small_batches
+from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.workspace import Workspace
@@ -150,7 +151,7 @@ class BlockedCorpus:
     """Documents stored in blocks. They have a `text`, and any other columns that tasks need."""
 
     def __init__(self, docs: DataFrame, work: Workspace):
-        packed = docs.mapInArrow(_pack_blocks, "size long, payload binary")
+        packed = map_batches(docs, _pack_blocks, "size long, payload binary")
         self._work = work
         self._blocks = work.stage(packed.withColumn("block", F.monotonically_increasing_id()))
         size = self._blocks.agg(F.sum("size")).first()[0] or 0
@@ -207,7 +208,7 @@ class BlockedCorpus:
 
         blocks = self._blocks.drop("size")
         if not known:
-            return blocks.mapInArrow(alone, schema)
+            return map_batches(blocks, alone, schema)
         parts = [blocks, *(tally.answers for tally in known)]
         together = union_all(rows.withColumn("part", F.lit(i)) for i, rows in enumerate(parts))
         return together.groupBy("block").applyInArrow(with_totals, schema)

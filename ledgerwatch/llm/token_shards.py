@@ -32,6 +32,7 @@ from ledgerwatch.llm.arrays import (
 )
 from ledgerwatch.llm.bpe import ByteBpe, Encoder, worker_encoder
 from ledgerwatch.llm.corpus import text_or_empty
+from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.sources import folders
 from ledgerwatch.sources.sinks import empty_table, write_table
@@ -219,7 +220,7 @@ def write_token_shards(
         encoded = work.stage(
             texts.repartitionByRange("doc_id", F.xxhash64("text"))
             .sortWithinPartitions("doc_id", F.xxhash64("text"))
-            .mapInArrow(encode, "doc_id long, end long, tokens binary")
+            .transform(map_batches, encode, "doc_id long, end long, tokens binary")
             .withColumn("range", F.spark_partition_id())
         )
         sizes = dict(encoded.groupBy("range").agg(F.max("end")).collect())
@@ -230,7 +231,8 @@ def write_token_shards(
         step = max(-(-layout.n_shards // waves), spark.sparkContext.defaultParallelism)
         written = [empty_table(spark, _INDEX)]
         for first, end in pairwise([*range(0, layout.n_shards, step), layout.n_shards]):
-            pieces = encoded.mapInArrow(
+            pieces = map_batches(
+                encoded,
                 partial(_cut_pieces, layout, starts, range(first, end)),
                 "shard long, slot long, position long, doc_id long, tokens binary",
             )

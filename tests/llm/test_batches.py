@@ -3,14 +3,17 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from threading import Event
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerwatch.llm.arrays import Ragged, small_batches, whole_groups
 from ledgerwatch.llm.tally import BlockedCorpus, pack_counts, unpack_counts
+from ledgerwatch.llm.transfer import read_when_stalled
 from ledgerwatch.llm.words import word_hashes
 from ledgerwatch.sources.workspace import Workspace
 from tests.llm.corpora import frame, numbered, prose, words_of
@@ -54,6 +57,22 @@ def test_packed_counts_round_trip(counts):
     assert unpack_counts(pack_counts(np.array(counts, np.int64), bounds)).tolist() == counts
 
 
+def test_a_stalled_caller_gets_input_read_ahead_in_order_and_sees_its_errors():
+    was_read = Event()
+
+    def source():
+        yield from (1, 2, 3)
+        was_read.set()
+        raise OSError("the input broke off")
+
+    items = read_when_stalled(source(), patience=0.001)
+    assert next(items) == 1
+    assert was_read.wait(timeout=30)
+    assert (next(items), next(items)) == (2, 3)
+    with pytest.raises(OSError, match="broke off"):
+        next(items)
+
+
 def test_every_block_learns_corpus_counts_and_one_owns_each_key(spark):
     chance = random.Random(1)
     texts = numbered([prose(chance, 200) for _ in range(30)])
