@@ -1,5 +1,6 @@
 """From links between classes of interchangeable items to one row per item."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,16 +9,33 @@ from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.sources.workspace import Workspace
 
 
+def smallest_connected(ids: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each row of a task, the smallest id that the linked rows `one` and `other` lead to.
+
+    These connect the same classes as all the links do, with one edge per row.
+    """
+    order = np.argsort(ids)
+    rank, roots = np.argsort(order), np.arange(len(ids))
+    one, other = rank[one], rank[other]
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return ids[order[roots[rank]]]
+
+
 def with_components(
-    items: DataFrame, id_column: str, edges: DataFrame, links: DataFrame, work: Workspace
+    items: DataFrame, id_column: str, forest: DataFrame, links: DataFrame, work: Workspace
 ) -> DataFrame:
     """Replace each item's `class_id`, `copies` and `mutual` by `n_links`, `component_id`, `kept`.
 
     A class is named by its smallest id. Its `copies` members have the same links to the outside,
-    and are linked to each other if `mutual`; an item without a class is linked to nothing. `edges`
-    connect classes (`source`, `target`), and the `links` rows of a `class_id` add up to the items
-    outside it that are linked to it.
+    and are linked to each other if `mutual`; an item without a class is linked to nothing. The rows
+    of `forest` connect a `class_id` to a `root`, and its `links` rows add up to the items outside
+    it that are linked to it.
     """
+    edges = forest.where("class_id != root").selectExpr("class_id AS source", "root AS target")
     roots = connected_components(edges, stage=work.stage)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component_id"))
     outside = links.groupBy("class_id").agg(F.sum("links").alias("outside"))

@@ -15,11 +15,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.arrays import Ragged
-from ledgerwatch.llm.clusters import with_components
+from ledgerwatch.functions.base import struct_of
+from ledgerwatch.llm.arrays import Ragged, bounds_of
+from ledgerwatch.llm.clusters import smallest_connected, with_components
 from ledgerwatch.llm.corpus import one_per_id
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.numbering import number_rows
@@ -56,21 +57,45 @@ def _sort_keys(
                 yield numbered.append_column("key", pa.array(keys))
 
 
-def _compare_neighbours(block: pa.Table, window: int, min_cosine: float) -> pa.Table:
+def _linked_rows(block: pa.Table, window: int, min_cosine: float) -> np.ndarray:
     """The linked pairs at most `window` places apart whose first vector is the block's own."""
-    block = block.sort_by("place")
-    ids, places = block["class_id"].to_numpy(), block["place"].to_numpy()
-    is_own = block["is_own"].to_numpy()
+    places, is_own = block["place"].to_numpy(), block["is_own"].to_numpy()
     labels = pc.dictionary_encode(block["label"].combine_chunks()).indices.to_numpy()
-    pairs = [np.empty((2, 0), np.int64)]
+    pairs = []
     for rows, unit in _unit_vectors(block["embedding"]):
         for start in range(0, len(rows), window):
             cosines = unit[start : start + window] @ unit[start : start + 2 * window].T
             one, other = (rows[start + side] for side in np.nonzero(cosines >= min_cosine))
             apart = places[other] - places[one]
             linked = is_own[one] & (apart > 0) & (apart <= window) & (labels[one] == labels[other])
-            pairs.append(np.sort([ids[one[linked]], ids[other[linked]]], axis=0))
-    return pa.table(list(np.concatenate(pairs, axis=1)), names=["source", "target"])
+            pairs.append([one[linked], other[linked]])
+    return np.concatenate(pairs, axis=1)
+
+
+def _compare_neighbours(block: pa.Table, window: int, min_cosine: float) -> pa.Table:
+    """One row per linked vector of a block: its `neighbours`, and a `root` it is connected to."""
+    block = block.sort_by("place")
+    ids, copies = block["class_id"].to_numpy(), block["copies"].to_numpy()
+    pairs = _linked_rows(block, window, min_cosine)
+    counts = np.bincount(pairs.ravel(), minlength=len(block))
+    others = pairs[::-1].ravel()[np.argsort(pairs.ravel())]
+    neighbours = pa.ListArray.from_arrays(
+        bounds_of(counts).astype(np.int32),
+        pa.StructArray.from_arrays([ids[others], copies[others]], ["class_id", "copies"]),
+    )
+    rows = {"class_id": ids, "root": smallest_connected(ids, *pairs), "neighbours": neighbours}
+    return pa.table(rows).filter(counts > 0)
+
+
+def _distinct_copies(neighbours: Column) -> Column:
+    """The `copies` of a list of neighbours added up, each neighbour once."""
+
+    def add(so_far: Column, one: Column) -> Column:
+        new = F.when(one.class_id.eqNullSafe(so_far.last), 0).otherwise(one.copies)
+        return struct_of(last=one.class_id, total=so_far.total + new)
+
+    start = struct_of(last=F.lit(None).cast("long"), total=F.lit(0).cast("long"))
+    return F.aggregate(F.sort_array(neighbours), start, add).total
 
 
 def _linked_classes(
@@ -95,15 +120,16 @@ def _linked_classes(
     for first in range(0, passes, _PASSES_PER_SHUFFLE):
         blocks = (
             places.where(F.col("pass").between(first, first + _PASSES_PER_SHUFFLE - 1))
-            .join(classes.select("class_id", "label", "embedding"), "class_id")
+            .join(classes, "class_id")
             .withColumn("block", F.explode(F.array_distinct(F.array(own, before))))
             .withColumn("is_own", F.col("block") == own)
         )
-        pairs = blocks.groupBy("pass", "block").applyInArrow(
-            lambda block: _compare_neighbours(block, window, min_cosine), "source long, target long"
+        linked = blocks.groupBy("pass", "block").applyInArrow(
+            lambda block: _compare_neighbours(block, window, min_cosine),
+            "class_id long, root long, neighbours array<struct<class_id: long, copies: long>>",
         )
-        found.append(work.stage(pairs))
-    return work.stage(union_all(found).distinct())
+        found.append(work.stage(linked))
+    return union_all(found)
 
 
 def near_duplicate_vectors(
@@ -144,12 +170,10 @@ def near_duplicate_vectors(
             .groupBy(*vector)
             .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
         )
-        edges = _linked_classes(classes, min_cosine, passes, window, seed, work)
-        links = (
-            edges.selectExpr("stack(2, source, target, target, source) AS (class_id, other)")
-            .join(classes.selectExpr("class_id AS other", "copies AS links"), "other")
-            .drop("other")
-        )
+        found = _linked_classes(classes, min_cosine, passes, window, seed, work)
+        # A vector has at most two windows of neighbours from each pass.
+        of_all_passes = F.flatten(F.collect_list("neighbours"))
+        links = found.groupBy("class_id").agg(_distinct_copies(of_all_passes).alias("links"))
         members = join_lookup(rows.where(usable), classes, vector).withColumn("mutual", F.lit(True))
         items = members.unionByName(rows.where(~usable), True).drop(*vector)
-        return stage(with_components(items, "vec_id", edges, links, work))
+        return stage(with_components(items, "vec_id", found, links, work))

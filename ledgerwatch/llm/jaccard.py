@@ -38,7 +38,7 @@ from ledgerwatch.llm.arrays import (
     scramble,
     whole_groups,
 )
-from ledgerwatch.llm.clusters import with_components
+from ledgerwatch.llm.clusters import smallest_connected, with_components
 from ledgerwatch.llm.corpus import document_texts, without_documents
 from ledgerwatch.llm.tally import BlockedCorpus, Totals
 from ledgerwatch.llm.words import ODD_MULTIPLIER, word_hashes
@@ -265,49 +265,43 @@ def similar_sets(
             yield row, others[linked], (shared[others] + further)[linked]
 
 
-def _each_cell_pair(percent: int, batch: pa.RecordBatch) -> Iterator[tuple[int, int, Iterator]]:
-    """The first row and the end of each pair of cells in a batch, and its `similar_sets`."""
+def _linked_rows(percent: int, batch: pa.RecordBatch) -> np.ndarray:
+    """The two rows and the intersection's size of every link within a batch's pairs of cells."""
     sets, sizes = Ragged.from_binary(batch["tokens"], np.uint64), batch["n_shingles"].to_numpy()
     pair, low, cell, other = (batch[name].to_numpy() for name in ("pair", "low", "cell", "other"))
+    links = [np.empty((3, 0), np.int64)]
     for start, end in pairwise([*np.flatnonzero(run_starts(pair) | run_starts(low)), len(batch)]):
         split = None if cell[start] == other[start] else int((cell[start:end] == low[start]).sum())
         if end - start > 1 and split not in (0, end - start):
             own = sets.take(np.arange(start, end))
-            yield start, end, similar_sets(own, sizes[start:end], percent, split)
+            for row, others, shared in similar_sets(own, sizes[start:end], percent, split):
+                links.append(np.stack([np.full(len(others), start + row), start + others, shared]))
+    return np.concatenate(links, axis=1)
 
 
 def _summarise_links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per pair of cells and class: the documents linked to it, and a class it is connected to."""
     for batch in whole_groups(batches, "pair"):
         ids, copies = batch["class_id"].to_numpy(), batch["copies"].to_numpy()
-        roots, links = ids.copy(), np.zeros(len(batch), np.int64)
-        for start, end, found in _each_cell_pair(percent, batch):
-            local = roots[start:end]
-            for row, others, _ in found:
-                links[start + row] += copies[start + others].sum()
-                links[start + others] += copies[start + row]
-                merged = np.unique(np.append(local[others], local[row]))
-                local[np.isin(local, merged)] = merged.min()
+        one, other, _ = _linked_rows(percent, batch)
+        links = np.zeros(len(batch), np.int64)
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        roots = smallest_connected(ids, one, other)
         yield pa.record_batch({"class_id": ids, "root": roots, "links": links}).filter(links > 0)
 
 
 def _list_links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "pair"):
         ids, sizes = batch["class_id"].to_numpy(), batch["n_shingles"].to_numpy()
-        found = [
-            (np.full(len(others), start + row), start + others, shared)
-            for start, _, links in _each_cell_pair(percent, batch)
-            for row, others, shared in links
-        ]
-        if found:
-            one, other, shared = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                {
-                    "class_id": np.minimum(ids[one], ids[other]),
-                    "other_id": np.maximum(ids[one], ids[other]),
-                    "jaccard": shared / (sizes[one] + sizes[other] - shared),
-                }
-            )
+        one, other, shared = _linked_rows(percent, batch)
+        yield pa.record_batch(
+            {
+                "class_id": np.minimum(ids[one], ids[other]),
+                "other_id": np.maximum(ids[one], ids[other]),
+                "jaccard": shared / (sizes[one] + sizes[other] - shared),
+            }
+        )
 
 
 def near_duplicates(
@@ -334,8 +328,7 @@ def near_duplicates(
                 partial(_summarise_links, percent), "class_id long, root long, links long"
             )
         )
-        edges = links.where("class_id != root").selectExpr("class_id AS source", "root AS target")
-        return stage(with_components(_members(sets, classes), "doc_id", edges, links, work))
+        return stage(with_components(_members(sets, classes), "doc_id", links, links, work))
 
 
 def similar_pairs(
