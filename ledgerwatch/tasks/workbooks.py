@@ -32,18 +32,28 @@ def _chunks(items: Iterable, size: int) -> Iterator[list]:
 
 
 def _sheet_rows(content: bytes | None) -> Iterator[tuple[int, list, str | None]]:
-    """Row number, cells and error. Row 1 is always there, and alone if the file is unreadable."""
+    """Row number, cells and error. Row 1 is always there, and alone if the file is unreadable.
+
+    So a file is read to its end before any row is given. A long sheet is then read again, not held.
+    """
+    first, rest = [], []
     try:
-        rows = xlsx.read_first_sheet(content or b"")
+        for number, cells in xlsx.read_first_sheet(content or b""):
+            if number == 1:
+                first += cells
+            elif len(rest) <= _ROWS_PER_BATCH:
+                rest.append((number, cells))
     except MemoryError:
         raise
     except Exception as error:
         # Damage can surface in the archive, the XML or a cell, each with errors of its own.
         yield 1, [], f"{type(error).__name__}: {error}"
         return
-    headings = {column: value for column, _, value in rows.setdefault(1, [])}
+    headings = {column: value for column, _, value in first}
     leftmost = set({headings[column]: column for column in sorted(headings, reverse=True)}.values())
-    for number, cells in rows.items():
+    if len(rest) > _ROWS_PER_BATCH:
+        rest = (row for row in xlsx.read_first_sheet(content) if row[0] != 1)
+    for number, cells in itertools.chain([(1, first)], rest):
         yield number, [(*cell, headings.get(cell[0]), cell[0] in leftmost) for cell in cells], None
 
 

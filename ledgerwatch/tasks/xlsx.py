@@ -77,8 +77,8 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def read_first_sheet(content: bytes) -> dict[int, list[Cell]]:
-    """The cells that hold a value, by row number, each as column number, kind and written text."""
+def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
+    """Each row's number and its cells that hold a value, as column, kind and written text."""
     archive = zipfile.ZipFile(io.BytesIO(content))
     workbook = {kind: path for _, kind, path in _links(archive, "")}["officeDocument"]
     first = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
@@ -92,17 +92,18 @@ def read_first_sheet(content: bytes) -> dict[int, list[Cell]]:
         for item in _elements(archive, path, "si")
     ]
 
-    rows, row_number = {}, 0
+    row_number = 0
     for row in _elements(archive, {link_id: path for link_id, _, path in links}[sheet_id], "row"):
-        row_number, column = int(row.get("r", row_number + 1)), 0
+        row_number, column, cells = int(row.get("r", row_number + 1)), 0, []
         for cell in row.findall(namespace + "c"):
             column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
             if not (0 < row_number < 2**31 and 0 < column < 2**31):
                 raise ValueError("a cell lies outside the sheet")
             kind, value = _value(cell, namespace, shared)
             if value:
-                rows.setdefault(row_number, []).append((column, kind, value))
-    return rows
+                cells.append((column, kind, value))
+        if cells:
+            yield row_number, cells
 
 
 def _link_list(kind: str, targets: Iterable[str]) -> str:

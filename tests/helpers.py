@@ -62,7 +62,7 @@ def run_sql(folder: str, sql: str) -> list[dict]:
 
 def sheet_rows(content: bytes) -> tuple[list[str], list[dict[str, str]]]:
     """The headings of a workbook's first sheet, and each row's filled cells by heading."""
-    first, *lines = xlsx.read_first_sheet(content).values()
+    first, *lines = dict(xlsx.read_first_sheet(content)).values()
     headings = {column: text for column, _, text in first}
     return [*headings.values()], [{headings[at]: text for at, _, text in line} for line in lines]
 

@@ -55,7 +55,7 @@ def test_workbooks_read_back_unchanged(spark, awkward_dir, tmp_path, rows_per_sh
     files = dicts(exports.export_workbooks(spark, awkward_dir, str(output), rows_per_sheet, split))
     found = []
     for file in files:
-        headings, *lines = xlsx.read_first_sheet(file["content"]).values()
+        headings, *lines = dict(xlsx.read_first_sheet(file["content"])).values()
         assert [text for _, _, text in headings[4:20]] == [*map(camel_case, BUDGET_AMOUNTS)]
         found.append(
             (*map(file.get, ("cnpj", "contrato_gestao", "row_count", "saldo_total")), lines)
@@ -88,7 +88,7 @@ def _sheets(index) -> dict[tuple[str, str], list[list[str]]]:
     return {
         (file["table_name"], file["cnpj"]): [
             [text for _, _, text in cells]
-            for number, cells in xlsx.read_first_sheet(file["content"]).items()
+            for number, cells in xlsx.read_first_sheet(file["content"])
             if number > 1
         ]
         for file in dicts(index)

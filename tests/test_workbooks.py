@@ -97,6 +97,13 @@ def test_cells_keep_their_place_kind_and_text(spark, input_dir, output_dir):
     assert rows(unreadable, "file_id") == [(2,), (3,), (4,), (5,), (6,)]
 
 
+def test_a_sheet_too_long_to_hold_is_streamed_whole(spark, input_dir):
+    long = _sheet(["n"], *[[number] for number in range(12_000)])
+    add_tables(input_dir, workbook_files=[_file("A", "x", "y", long)])
+    cells = rows(workbooks.scan_workbooks(spark, input_dir), "sheet_row", "heading", "number_value")
+    assert cells == [(number + 2, "n", number) for number in range(12_000)]
+
+
 def test_watchlists_are_keyed_and_their_faults_set_aside(spark, input_dir, output_dir):
     headings = [
         "dotacao_exclusiva",
