@@ -22,6 +22,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file; 0 for a folder."""
+    file_system, hadoop_path = _resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return status.getLen() if status.isFile() else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is not there."""
     file_system, hadoop_path = _resolve(spark, folder)

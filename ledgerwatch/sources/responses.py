@@ -15,9 +15,10 @@ from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.ranking import last_rows
 from ledgerwatch.operators.shaping import computed_once, widen
 from ledgerwatch.schemas import ATTACHMENT_PREFIX
+from ledgerwatch.sources import folders
 from ledgerwatch.sources.endpoints import COMMITMENTS, Endpoint
 from ledgerwatch.sources.sinks import stage
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.tables import read_table, table_path
 
 OUTCOMES = ("ok", "empty", "invalid", "failed")
 BODY = "$[0]"
@@ -25,6 +26,7 @@ LISTING = ("run_id", "cnpj")
 
 _COLUMN_PREFIXES = {"attachments": ATTACHMENT_PREFIX, "further": ""}
 _PAGES_PER_BLOCK = 10_000
+_LEAST_BYTES_PER_TASK = 128 << 10
 
 
 def has_failed() -> Column:
@@ -93,9 +95,15 @@ def classify(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, folder: str, endpoint: Endpoint) -> DataFrame:
-    """An endpoint's responses as they landed. A job starts here, so the session is set up too."""
+    """An endpoint's responses as they landed. A job starts here, so the session is set up too.
+
+    Compressed JSON is much work per byte, so a table that is a single file is dealt over the cores.
+    """
     allow_repeated_names(spark)
-    return read_table(spark, folder, endpoint.table)
+    landed = read_table(spark, folder, endpoint.table)
+    size = folders.file_size(spark, table_path(folder, endpoint.table))
+    tasks = min(size // _LEAST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return landed.repartition(tasks, "response_id") if tasks > 1 else landed
 
 
 def read_responses(spark: SparkSession, folder: str, endpoint: Endpoint) -> DataFrame:
