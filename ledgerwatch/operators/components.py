@@ -42,12 +42,13 @@ def connected_components(
 
     Edges have a `source` and a `target`, and the columns `within` tell separate graphs apart.
     A pass merges every node into its leader, which about halves a chain, so the number of passes
-    grows with the logarithm of a component's size, not with its depth. Each pass is staged.
+    grows with the logarithm of a component's size, not with its depth. Two passes in a row share
+    their order, so the second finishes a star of any size. Each pass is staged.
     """
     passes = []
     edges = stage(edges.select(*within, "source", "target"))
     while not (passes and edges.isEmpty()):
-        passes.append(stage(_leaders(edges, within, seed=len(passes))))
+        passes.append(stage(_leaders(edges, within, seed=len(passes) // 2)))
         edges = stage(_between_leaders(edges, passes[-1], within))
 
     roots = passes.pop()
