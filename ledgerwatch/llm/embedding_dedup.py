@@ -7,6 +7,9 @@ the next few. The passes use different hyperplanes, and their verified pairs are
 At cosine 0.98 a bit agrees with probability 0.936. Among n vectors of a label, a pair is in one
 window if about log2(n / window) leading bits agree; with the defaults, that finds 95% of the pairs
 even among a billion vectors.
+
+No window can show a vector all of a crowd that is larger than the window. The passes still connect
+such a crowd, and its links are then counted exactly by `vector_links`.
 """
 
 from collections.abc import Iterable, Iterator
@@ -22,6 +25,7 @@ from ledgerwatch.functions.base import struct_of
 from ledgerwatch.llm.arrays import Ragged, bounds_of
 from ledgerwatch.llm.clusters import smallest_connected, with_components
 from ledgerwatch.llm.corpus import one_per_id
+from ledgerwatch.llm.vector_links import count_links, magnitude, unit_vectors
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import union_all
@@ -34,21 +38,11 @@ _WINDOWS_PER_BLOCK = 8
 _PASSES_PER_SHUFFLE = 3
 
 
-def _unit_vectors(cells: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The rows of each dimension, and their vectors scaled to length 1 in double precision."""
-    vectors = Ragged.from_lists(cells)
-    for dimension in np.unique(vectors.lengths()):
-        rows = np.flatnonzero(vectors.lengths() == dimension)
-        matrix = vectors.take(rows).values.astype(np.float64).reshape(-1, dimension)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _sort_keys(
     passes: int, seed: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, unit in _unit_vectors(batch["embedding"]):
+        for rows, unit in unit_vectors(batch["embedding"]):
             about = batch.select(["class_id", "scope"]).take(rows)
             for number in range(passes):
                 planes = np.random.default_rng([seed, number]).standard_normal((unit.shape[1], 64))
@@ -62,7 +56,7 @@ def _linked_rows(block: pa.Table, window: int, min_cosine: float) -> np.ndarray:
     places, is_own = block["place"].to_numpy(), block["is_own"].to_numpy()
     labels = pc.dictionary_encode(block["label"].combine_chunks()).indices.to_numpy()
     pairs = []
-    for rows, unit in _unit_vectors(block["embedding"]):
+    for rows, unit in unit_vectors(block["embedding"]):
         for start in range(0, len(rows), window):
             cosines = unit[start : start + window] @ unit[start : start + 2 * window].T
             one, other = (rows[start + side] for side in np.nonzero(cosines >= min_cosine))
@@ -132,6 +126,30 @@ def _linked_classes(
     return union_all(found)
 
 
+def _components(classes: DataFrame, found: DataFrame, work: Workspace) -> DataFrame:
+    """Each class with its `component_id`, and the `n_links` of its vectors that the passes saw."""
+    # A vector has at most two windows of neighbours from each pass.
+    of_all_passes = F.flatten(F.collect_list("neighbours"))
+    links = found.groupBy("class_id").agg(_distinct_copies(of_all_passes).alias("links"))
+    firsts = classes.selectExpr("class_id AS vec_id", "class_id", "copies", "true AS mutual")
+    linked = with_components(firsts, "vec_id", found, links, work)
+    return linked.selectExpr("vec_id AS class_id", "n_links", "component_id")
+
+
+def _with_crowds_counted(
+    linked: DataFrame, classes: DataFrame, min_cosine: float, window: int, work: Workspace
+) -> DataFrame:
+    """Make `n_links` exact in each component in which some vector has a `window` of links."""
+    crowds = linked.where(F.col("n_links") >= window).select("component_id")
+    if crowds.isEmpty():
+        return linked
+    crowded = join_lookup(linked.drop("n_links"), crowds.distinct(), ["component_id"])
+    crowded = work.stage(crowded.join(classes.drop("label"), "class_id"))
+    exact = count_links(crowded, min_cosine, work).withColumnRenamed("n_links", "exact")
+    counted = linked.join(exact, "class_id", "left")
+    return counted.withColumn("n_links", F.coalesce("exact", "n_links")).drop("exact")
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -143,9 +161,9 @@ def near_duplicate_vectors(
 
     Two `embedding`s are linked if they have the same `label` and dimension, meet in some pass, and
     have at least `min_cosine`; no pair below it is ever linked. Equal vectors are sorted as one,
-    and always linked. In a cluster of far more than `passes * window` distinct vectors, a vector
-    meets only some of the others, which is enough to connect them. A component is named by its
-    smallest id, and that vector is kept. Ties in the sort are broken by a hash of the id.
+    and always linked. Once a vector has `window` links, all pairs of its component that have
+    `min_cosine` count, whether they met or not. A component is named by its smallest id, and that
+    vector is kept. Ties in the sort are broken by a hash of the id.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has a null label is
     linked to nothing. Rows without an id are left out, and of rows that share one the greatest
@@ -154,13 +172,11 @@ def near_duplicate_vectors(
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding"
     ).transform(one_per_id, "vec_id", "embedding")
-    # NaN is the greatest number to Spark, so the largest magnitude tells all but nulls.
-    magnitude = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     usable = (
         F.col("label").isNotNull()
         & (F.size(F.array_compact("embedding")) == F.size("embedding"))
-        & (magnitude > 0)
-        & (magnitude < float("inf"))
+        & (magnitude("embedding") > 0)
+        & (magnitude("embedding") < float("inf"))
     ).eqNullSafe(True)
     vector = ["label", "embedding"]
 
@@ -171,9 +187,9 @@ def near_duplicate_vectors(
             .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
         )
         found = _linked_classes(classes, min_cosine, passes, window, seed, work)
-        # A vector has at most two windows of neighbours from each pass.
-        of_all_passes = F.flatten(F.collect_list("neighbours"))
-        links = found.groupBy("class_id").agg(_distinct_copies(of_all_passes).alias("links"))
-        members = join_lookup(rows.where(usable), classes, vector).withColumn("mutual", F.lit(True))
-        items = members.unionByName(rows.where(~usable), True).drop(*vector)
-        return stage(with_components(items, "vec_id", found, links, work))
+        linked = work.stage(_components(classes, found, work))
+        linked = _with_crowds_counted(linked, classes, min_cosine, window, work)
+        members = join_lookup(rows.where(usable), classes, vector).select("vec_id", "class_id")
+        alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+        every = join_lookup(members, linked, ["class_id"]).select(*alone.columns).union(alone)
+        return stage(every.withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -3,6 +3,8 @@
 import numpy as np
 
 from ledgerwatch.llm.embedding_dedup import near_duplicate_vectors
+from ledgerwatch.llm.vector_links import count_links
+from ledgerwatch.sources.workspace import Workspace
 from tests.llm.corpora import by_id, components, with_clashing_columns
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -46,6 +48,34 @@ def test_clusters_chains_copies_and_labels(spark):
     assert _find(spark, vectors, labels, passes=2) == _all_pairs(vectors, labels)
 
 
+def test_a_crowd_far_larger_than_all_windows_loses_no_link(spark):
+    random = np.random.default_rng(3)
+    centre = random.normal(size=16)
+    crowd = [_at_cosine(random, centre, cosine) for cosine in random.uniform(0.988, 1, 500)]
+    vectors = np.vstack([random.normal(size=(100, 16)), crowd, crowd[:20]])
+    assert _find(spark, vectors, [1] * 620, passes=3, window=8) == _all_pairs(vectors, [1] * 620)
+
+
+def test_links_are_counted_exactly_across_cells_with_and_without_a_core(spark):
+    random = np.random.default_rng(4)
+    centre = random.normal(size=8)
+    groups = [
+        [_at_cosine(random, centre, cosine) for cosine in random.uniform(least, most, 60)]
+        for least, most in [(0.999, 1), (0.97, 1), (0.97, 0.98)]
+    ]
+    rows, expected = [], {}
+    for component, group in enumerate([*groups, [centre], [centre, -centre]]):
+        unit = group / np.linalg.norm(group, axis=1, keepdims=True)
+        copies = random.integers(1, 4, len(group))
+        for vector, own, reached in zip(group, copies, (unit @ unit.T >= 0.98) @ copies):
+            expected[len(rows)] = reached - 1
+            rows.append((len(rows), component, int(own), vector.tolist()))
+    schema = "class_id long, component_id long, copies long, embedding array<double>"
+    with Workspace(spark) as work:
+        classes = spark.createDataFrame(rows, schema).coalesce(2)
+        assert dict(count_links(classes, 0.98, work, cell_vectors=7).collect()) == expected
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [-inf, 1.0]]
