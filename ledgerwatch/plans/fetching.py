@@ -25,8 +25,8 @@ from ledgerwatch.sources.responses import (
 )
 from ledgerwatch.sources.rest import URL_SETTING, Service, land
 from ledgerwatch.sources.runs import Run, in_runs, read_runs
-from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.tables import read_table, read_table_or_empty
+from ledgerwatch.sources.workspace import Workspace
 
 
 def _settlement_requests(codes: DataFrame, year: str, company: str) -> DataFrame:
@@ -112,10 +112,11 @@ def rest_fetch_live(
     land(expenses.withColumn("run_id", F.lit(run.run_id)), EXPENSES, service, output_dir)
     creditors = watchlist.select("cnpj").union(stored.select("cnpj"))
     pages = fetch_commitment_pages(creditors, run, service, output_dir)
-    typed = stage(with_typed_records(pages, COMMITMENTS))
-    fetched = stage(commitment_extract(typed, watchlist, [run]).select(*keys))
-    standing = join_lookup(stored, fetched.select("cnpj").distinct(), ["cnpj"], "left_anti")
-    fetch_trace(fetched.unionByName(stage(standing)), run, company, service, output_dir)
+    with Workspace(spark) as work:
+        typed = work.stage(with_typed_records(pages, COMMITMENTS))
+        fetched = work.stage(commitment_extract(typed, watchlist, [run]).select(*keys))
+        standing = join_lookup(stored, fetched.select("cnpj").distinct(), ["cnpj"], "left_anti")
+        fetch_trace(fetched.unionByName(work.stage(standing)), run, company, service, output_dir)
 
     source = F.lit("recorded" if service.recordings else "live")
     return _outcomes(spark, output_dir, run).select(source.alias("source"), "*")

@@ -20,7 +20,7 @@ from ledgerwatch.sources.responses import (
     widen_open_fields,
     with_typed_records,
 )
-from ledgerwatch.sources.sinks import KeyedTable, stage, write_table
+from ledgerwatch.sources.sinks import KeyedTable, write_table
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.workspace import Workspace
 
@@ -110,27 +110,27 @@ def probe_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def _staged_keys(spark: SparkSession, input_dir: str) -> DataFrame:
-    """All that tracing needs of the current commitments, picked out of the history once."""
-    current = read_current_commitments(spark, input_dir)
-    return stage(current.select("cnpj", "cod_empenho", "cod_processo"))
+def _staged_inputs(
+    spark: SparkSession, input_dir: str, year: str, company: str, work: Workspace
+) -> list[DataFrame]:
+    """The keys of the current commitments, and the typed settlements, each worked out once."""
+    typed = with_typed_records(settlement_answers(spark, input_dir, year, company), SETTLEMENTS)
+    keys = ["cnpj", "cod_empenho", "cod_processo"]
+    return run_together(
+        spark,
+        lambda: work.stage(read_current_commitments(spark, input_dir).select(*keys)),
+        lambda: work.stage(typed.select("cod_empenho", "listed")),
+    )
 
 
-def _write_settlements(
-    commitments: DataFrame, input_dir: str, output_dir: str, year: str, company: str
-) -> DataFrame:
-    spark = commitments.sparkSession
-    typed = with_typed_records(settlement_answers(spark, input_dir, year, company), SETTLEMENTS)
-    with Workspace(spark) as work:
-        answered = work.stage(typed.select("cod_empenho", "listed"))
-        found = _of_commitments(commitments, answered.select("cod_empenho", F.inline("listed")))
-        codes = commitment_codes(commitments)
-        unanswered = join_lookup(codes, answered, ["cod_empenho"], "left_anti")
-        written, _ = run_together(
-            spark,
-            lambda: write_table(widen_open_fields(found), f"{output_dir}/settlements"),
-            lambda: write_table(unanswered, f"{output_dir}/unanswered/{SETTLEMENTS.table}"),
-        )
+def _write_settlements(commitments: DataFrame, answered: DataFrame, output_dir: str) -> DataFrame:
+    found = _of_commitments(commitments, answered.select("cod_empenho", F.inline("listed")))
+    unanswered = join_lookup(commitment_codes(commitments), answered, ["cod_empenho"], "left_anti")
+    written, _ = run_together(
+        commitments.sparkSession,
+        lambda: write_table(widen_open_fields(found), f"{output_dir}/settlements"),
+        lambda: write_table(unanswered, f"{output_dir}/unanswered/{SETTLEMENTS.table}"),
+    )
     return written
 
 
@@ -147,20 +147,23 @@ def trace(
     spark: SparkSession, input_dir: str, output_dir: str, year: str, company: str
 ) -> tuple[DataFrame, DataFrame]:
     """Write the settlements and then the payables of the current commitments; return both whole."""
-    commitments = _staged_keys(spark, input_dir)
-    settlements = _write_settlements(commitments, input_dir, output_dir, year, company)
-
     answered = payable_answers(spark, input_dir, year)
-    traceable = _traceable_creditors(commitments, answered, output_dir)
-    searches = payable_searches(commitments, settlements, year)
-    versions = (
-        records(answered.join(searches, [*PAYABLES.request], "left_semi"), PAYABLES, "cnpj")
-        .select("cnpj", *declared_fields(PAYABLES), *open_fields(PAYABLES))
-        .withColumn("further", F.to_json("further"))
-        .distinct()
-    )
-    table = KeyedTable(spark, f"{output_dir}/payables", ["cnpj"])
-    written = table.replace(join_lookup(versions, traceable, ["cnpj"], "left_semi"), traceable)
+    with Workspace(spark) as work:
+        commitments, typed = _staged_inputs(spark, input_dir, year, company, work)
+        settlements, traceable = run_together(
+            spark,
+            lambda: _write_settlements(commitments, typed, output_dir),
+            lambda: _traceable_creditors(commitments, answered, output_dir),
+        )
+        searches = payable_searches(commitments, settlements, year)
+        versions = (
+            records(answered.join(searches, [*PAYABLES.request], "left_semi"), PAYABLES, "cnpj")
+            .select("cnpj", *declared_fields(PAYABLES), *open_fields(PAYABLES))
+            .withColumn("further", F.to_json("further"))
+            .distinct()
+        )
+        table = KeyedTable(spark, f"{output_dir}/payables", ["cnpj"])
+        written = table.replace(join_lookup(versions, traceable, ["cnpj"], "left_semi"), traceable)
     return settlements, written
 
 
@@ -177,9 +180,9 @@ def settlements_by_commitment(
     answer are listed beside it.
     """
     output_dir = output_dir or work_folder(spark, "settlements_by_commitment")
-    commitments = _staged_keys(spark, input_dir)
-    written = _write_settlements(commitments, input_dir, output_dir, year, company)
-    return written.select(*SETTLEMENT_COLUMNS)
+    with Workspace(spark) as work:
+        commitments, typed = _staged_inputs(spark, input_dir, year, company, work)
+        return _write_settlements(commitments, typed, output_dir).select(*SETTLEMENT_COLUMNS)
 
 
 def payables_trace(
