@@ -32,14 +32,34 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integers in ascending order, and where each came from. Equal ones keep their order.
+
+    Numbers sort several times faster than their positions do. So each value's leading bits are
+    sorted with its position appended, which leaves hardly any for the other bits to put right.
+    """
+    packed = values.astype(np.uint64)
+    position_mask = np.uint64((1 << len(values).bit_length()) - 1)
+    packed <<= 64 - int(packed.max(initial=1)).bit_length()
+    packed &= ~position_mask
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= position_mask
+    order = packed.view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = values[order]
+    return ordered, order
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct values, one position of each, and every value's index among them."""
-    order = np.argsort(values).astype(np.int32)
-    ordered = values[order]
-    starts = run_starts(ordered)
-    index = np.empty(len(values), np.int32)
-    index[order] = np.cumsum(starts, dtype=np.int32) - 1
-    return ordered[starts], order[starts], index
+    ordered, order = sorted_with_order(values)
+    is_first = run_starts(ordered)
+    firsts, index = np.flatnonzero(is_first), np.empty(len(values), np.int32)
+    index[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[firsts], order[firsts].astype(np.int32), index
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

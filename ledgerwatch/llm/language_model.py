@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.arrays import Ragged, bounds_of, distinct, ranges, scramble
+from ledgerwatch.llm.arrays import Ragged, bounds_of, distinct, ranges, scramble, sorted_with_order
 from ledgerwatch.llm.corpus import document_texts
 from ledgerwatch.llm.tally import BlockedCorpus, Totals
 from ledgerwatch.llm.words import word_hashes
@@ -80,9 +80,8 @@ class BackoffAutomaton:
         searching = np.flatnonzero(states != _ROOT)
         states = states[searching].astype(np.int64)
         while len(searching):
-            wanted = states * self.words + words[searching]
-            order = np.argsort(wanted)
-            wanted, searching, states = wanted[order], searching[order], states[order]
+            wanted, order = sorted_with_order(states * self.words + words[searching])
+            searching, states = searching[order], states[order]
             arcs = np.minimum(np.searchsorted(self.arcs, wanted), len(self.arcs) - 1)
             found = self.arcs[arcs] == wanted
             taken[searching[found]] = arcs[found]
@@ -197,12 +196,11 @@ def _automaton(
     # An end mark has no continuation, so the walk falls to the root for free. From there the next
     # document's start mark, which is the stream's first token too, leads to the start state.
     arc_weights[0][words.at[0]], arc_targets[0][words.at[0]] = 0.0, first_lower + lower.at[0]
-    arcs = np.concatenate(arcs)
-    by_key = np.argsort(arcs)
+    arcs, by_key = sorted_with_order(np.concatenate(arcs))
     return BackoffAutomaton(
         size,
         len(totals) - 1,
-        arcs[by_key],
+        arcs,
         np.concatenate(arc_weights)[by_key],
         np.concatenate(arc_targets)[by_key],
         np.concatenate(failure_weights),

@@ -20,7 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.arrays import BATCH_BYTES, Ragged, bounds_of, run_starts, small_batches
+from ledgerwatch.llm.arrays import (
+    BATCH_BYTES,
+    Ragged,
+    bounds_of,
+    run_starts,
+    small_batches,
+    sorted_with_order,
+)
 from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.session import shuffle_partitions
@@ -113,8 +120,8 @@ def _answer(requests: pa.Table, width: int, key_bytes: int) -> pa.Table:
     keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes] = sent.values.reshape(-1, key_bytes)
     counts = unpack_counts(requests["counts"]).reshape(-1, width)
 
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
+    ordered, order = sorted_with_order(keys)
+    starts = np.flatnonzero(run_starts(ordered))
     repeats = np.diff(starts, append=len(keys))
     owners = np.maximum.reduceat(np.where(counts[order, 0] > 0, order, -1), starts)
     for column in counts.T:

@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerwatch.llm.arrays import Ragged, small_batches, whole_groups
+from ledgerwatch.llm.arrays import Ragged, small_batches, sorted_with_order, whole_groups
 from ledgerwatch.llm.tally import BlockedCorpus, pack_counts, unpack_counts
 from ledgerwatch.llm.transfer import read_when_stalled
 from ledgerwatch.llm.words import word_hashes
@@ -31,6 +31,18 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert len(pairs) == len(set(words)) == len(set(hashes.values.tolist()))
 
 
+@given(
+    st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)),
+    st.sampled_from([np.int32, np.int64, np.uint64]),
+)
+@settings(deadline=None)
+def test_sorting_by_leading_bits_is_exact_and_stable(numbers, dtype):
+    values = np.array(numbers, np.int64).astype(dtype)
+    ordered, order = sorted_with_order(values)
+    assert ordered.tolist() == sorted(values.tolist())
+    assert order.tolist() == np.argsort(values, kind="stable").tolist()
+
+
 @given(TEXTS, st.integers(1, 50))
 @settings(deadline=None)
 def test_small_batches_keep_every_cell(texts, size):
