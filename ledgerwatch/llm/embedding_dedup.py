@@ -4,12 +4,13 @@ A pass gives each vector 64 signs, one per random hyperplane, and sorts the vect
 Close vectors share long prefixes, so they land near each other, and each is compared exactly with
 the next few. The passes use different hyperplanes, and their verified pairs are united.
 
-At cosine 0.98 a bit agrees with probability 0.936. Among n vectors of a label, a pair is in one
-window if about log2(n / window) leading bits agree; with the defaults, that finds 95% of the pairs
-even among a billion vectors.
+The vectors of a label that share the first 16 bits of a pass are a bucket. A window covers a small
+bucket, and one that overflows it is compared in full, two cells of bounded size at a time. At
+cosine 0.98 a bit agrees with probability 0.936, so a pair shares a bucket in one of 12 passes with
+probability 0.994, however many other vectors lie around it.
 
-No window can show a vector all of a crowd that is larger than the window. The passes still connect
-such a crowd, and its links are then counted exactly by `vector_links`.
+No window can show a vector all of a crowd that is larger than the window. Such a crowd is only
+connected at first, and its links are then counted exactly by `vector_links`.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,14 @@ from ledgerwatch.functions.base import struct_of
 from ledgerwatch.llm.arrays import Ragged, bounds_of
 from ledgerwatch.llm.clusters import smallest_connected, with_components
 from ledgerwatch.llm.corpus import one_per_id
-from ledgerwatch.llm.vector_links import count_links, magnitude, unit_vectors
+from ledgerwatch.llm.vector_links import (
+    cell_pairs,
+    connect_cells,
+    count_links,
+    magnitude,
+    unit_vectors,
+)
+from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import union_all
@@ -35,7 +43,10 @@ from ledgerwatch.sources.workspace import Workspace
 MIN_COSINE = 0.98
 
 _WINDOWS_PER_BLOCK = 8
+_WINDOWS_PER_CELL = 16
 _PASSES_PER_SHUFFLE = 3
+_BUCKET_BITS = 16
+_BUCKET = ["pass", "scope", "prefix"]
 
 
 def _sort_keys(
@@ -92,16 +103,28 @@ def _distinct_copies(neighbours: Column) -> Column:
     return F.aggregate(F.sort_array(neighbours), start, add).total
 
 
+def _keyed_classes(classes: DataFrame, passes: int, seed: int) -> DataFrame:
+    """Each class's `key` in each `pass`, and a `scope` that stands for its label and dimension."""
+    scope = F.xxhash64("label", F.size("embedding")).alias("scope")
+    return classes.select("class_id", scope, "embedding").mapInArrow(
+        partial(_sort_keys, passes, seed), "class_id long, scope long, pass long, key long"
+    )
+
+
+def _by_few_passes(rows: DataFrame, passes: int) -> Iterator[DataFrame]:
+    for first in range(0, passes, _PASSES_PER_SHUFFLE):
+        yield rows.where(F.col("pass").between(first, first + _PASSES_PER_SHUFFLE - 1))
+
+
 def _linked_classes(
-    classes: DataFrame, min_cosine: float, passes: int, window: int, seed: int, work: Workspace
+    classes: DataFrame,
+    keys: DataFrame,
+    min_cosine: float,
+    passes: int,
+    window: int,
+    work: Workspace,
 ) -> DataFrame:
     """Only ids and keys are sorted. Vectors then go to blocks of places, a few passes at a time."""
-    scope = F.xxhash64("label", F.size("embedding")).alias("scope")
-    keys = work.stage(
-        classes.select("class_id", scope, "embedding").mapInArrow(
-            partial(_sort_keys, passes, seed), "class_id long, scope long, pass long, key long"
-        )
-    )
     order = ["scope", "key", F.xxhash64("class_id", "pass"), "class_id"]
     places = work.stage(
         number_rows(keys, ["pass"], order, "place", stage=work.stage).drop("scope", "key")
@@ -111,10 +134,9 @@ def _linked_classes(
     size = window * _WINDOWS_PER_BLOCK
     own, before = F.expr(f"place div {size}"), F.expr(f"(place - {window}) div {size}")
     found = []
-    for first in range(0, passes, _PASSES_PER_SHUFFLE):
+    for some in _by_few_passes(places, passes):
         blocks = (
-            places.where(F.col("pass").between(first, first + _PASSES_PER_SHUFFLE - 1))
-            .join(classes, "class_id")
+            some.join(classes, "class_id")
             .withColumn("block", F.explode(F.array_distinct(F.array(own, before))))
             .withColumn("is_own", F.col("block") == own)
         )
@@ -136,11 +158,68 @@ def _components(classes: DataFrame, found: DataFrame, work: Workspace) -> DataFr
     return linked.selectExpr("vec_id AS class_id", "n_links", "component_id")
 
 
+def _overfull_buckets(keys: DataFrame, window: int) -> DataFrame:
+    """Every `class_id` of each bucket that holds more than a `window` of them."""
+    prefix = F.shiftright("key", 64 - _BUCKET_BITS)
+    members = keys.withColumn("prefix", prefix).drop("key")
+    overfull = members.groupBy(*_BUCKET).count().where(F.col("count") > window)
+    return join_lookup(members, overfull.drop("count"), _BUCKET)
+
+
+def _with_buckets_connected(
+    linked: DataFrame,
+    overfull: DataFrame,
+    classes: DataFrame,
+    min_cosine: float,
+    passes: int,
+    window: int,
+    work: Workspace,
+) -> DataFrame:
+    """Merge the components that have a link within an `overfull` bucket.
+
+    A bucket's largest component is its core, which need not be compared with itself. So a crowd
+    that the windows have connected costs its size rather than its square.
+    """
+    members = work.stage(overfull.join(linked.drop("n_links"), "class_id"))
+    sizes = members.groupBy(*_BUCKET, "component_id").count()
+    largest = F.max_by("component_id", F.struct("count", "component_id")).alias("core")
+    marked = join_lookup(members, sizes.groupBy(*_BUCKET).agg(largest), _BUCKET)
+    marked = work.stage(marked.withColumn("in_core", F.expr("component_id = core")).drop("core"))
+    if marked.where("NOT in_core").isEmpty():
+        return linked
+    pairs = work.stage(cell_pairs(marked, _BUCKET, work, window * _WINDOWS_PER_CELL))
+    edges = [
+        work.stage(
+            some.join(classes.withColumn("dimension", F.size("embedding")), "class_id")
+            .groupBy(*_BUCKET, "label", "dimension", "low", "high")
+            .applyInArrow(lambda pair: connect_cells(pair, min_cosine), "source long, target long")
+        )
+        for some in _by_few_passes(pairs, passes)
+    ]
+    roots = connected_components(union_all(edges).distinct(), stage=work.stage)
+    smallest = roots.groupBy("root").agg(F.min("node").alias("merged"))
+    names = join_lookup(roots, smallest, ["root"]).selectExpr("node AS component_id", "merged")
+    renamed = join_lookup(linked, names, ["component_id"], "left")
+    component = F.coalesce("merged", "component_id").alias("component_id")
+    return work.stage(renamed.select("class_id", "n_links", component))
+
+
 def _with_crowds_counted(
-    linked: DataFrame, classes: DataFrame, min_cosine: float, window: int, work: Workspace
+    linked: DataFrame,
+    overfull: DataFrame,
+    classes: DataFrame,
+    min_cosine: float,
+    window: int,
+    work: Workspace,
 ) -> DataFrame:
-    """Make `n_links` exact in each component in which some vector has a `window` of links."""
+    """Make `n_links` exact in each component whose links the windows may not all have seen.
+
+    In those, some vector has a `window` of links or lies in an `overfull` bucket.
+    """
+    several = linked.where("class_id != component_id").select("component_id")
+    in_buckets = linked.join(overfull, "class_id", "left_semi").select("component_id")
     crowds = linked.where(F.col("n_links") >= window).select("component_id")
+    crowds = work.stage(crowds.union(in_buckets.distinct().intersect(several.distinct())))
     if crowds.isEmpty():
         return linked
     crowded = join_lookup(linked.drop("n_links"), crowds.distinct(), ["component_id"])
@@ -161,9 +240,10 @@ def near_duplicate_vectors(
 
     Two `embedding`s are linked if they have the same `label` and dimension, meet in some pass, and
     have at least `min_cosine`; no pair below it is ever linked. Equal vectors are sorted as one,
-    and always linked. Once a vector has `window` links, all pairs of its component that have
-    `min_cosine` count, whether they met or not. A component is named by its smallest id, and that
-    vector is kept. Ties in the sort are broken by a hash of the id.
+    and always linked. Vectors meet if they are at most `window` places apart or share a bucket of
+    any size. Once a vector has `window` links or lies in a bucket larger than that, all pairs of
+    its component that have `min_cosine` count, whether they met or not. A component is named by its
+    smallest id, and that vector is kept. Ties in the sort are broken by a hash of the id.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has a null label is
     linked to nothing. Rows without an id are left out, and of rows that share one the greatest
@@ -186,9 +266,15 @@ def near_duplicate_vectors(
             .groupBy(*vector)
             .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
         )
-        found = _linked_classes(classes, min_cosine, passes, window, seed, work)
+        keys = work.stage(_keyed_classes(classes, passes, seed))
+        found = _linked_classes(classes, keys, min_cosine, passes, window, work)
         linked = work.stage(_components(classes, found, work))
-        linked = _with_crowds_counted(linked, classes, min_cosine, window, work)
+        overfull = work.stage(_overfull_buckets(keys, window))
+        if not overfull.isEmpty():
+            linked = _with_buckets_connected(
+                linked, overfull, classes, min_cosine, passes, window, work
+            )
+        linked = _with_crowds_counted(linked, overfull, classes, min_cosine, window, work)
         members = join_lookup(rows.where(usable), classes, vector).select("vec_id", "class_id")
         alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
         every = join_lookup(members, linked, ["class_id"]).select(*alone.columns).union(alone)

@@ -5,7 +5,7 @@ triangle inequality. So this core is only counted, and a tight group costs no mo
 The other vectors, the rim, are compared with the whole group, two cells of bounded size at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import Ragged
+from ledgerwatch.llm.clusters import smallest_connected
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.sources.workspace import Workspace
@@ -80,33 +81,61 @@ def _compare_cells(pair: pa.Table, min_cosine: float) -> pa.Table:
     return pa.table({"class_id": pair["class_id"], "reaches": reaches})
 
 
-def count_links(
-    classes: DataFrame, min_cosine: float, work: Workspace, cell_vectors: int = CELL_VECTORS
+def connect_cells(pair: pa.Table, min_cosine: float) -> pa.Table:
+    """Edges, one per component at most, that connect what the links between two cells connect."""
+    ((_, unit),) = unit_vectors(pair["embedding"])
+    cells = pair["cell"].to_numpy()
+    ids, index = np.unique(pair["component_id"].to_numpy(), return_inverse=True)
+    low, high = np.flatnonzero(cells == cells.min()), np.flatnonzero(cells == cells.max())
+    others, roots = unit[high].T, np.arange(len(ids))
+    for start in range(0, len(low), _ROWS_AT_ONCE):
+        rows = low[start : start + _ROWS_AT_ONCE]
+        one, other = np.divmod(np.flatnonzero(unit[rows] @ others >= min_cosine), len(high))
+        ends = roots[index[rows[one]]], roots[index[high[other]]]
+        roots = smallest_connected(np.arange(len(ids)), *ends)[roots]
+    return pa.table({"source": ids, "target": ids[roots]}).filter(ids != ids[roots])
+
+
+def cell_pairs(
+    marked: DataFrame, group: Sequence[str], work: Workspace, cell_vectors: int = CELL_VECTORS
 ) -> DataFrame:
-    """For each `class_id`, the `n_links` of one of its vectors to the others of its component.
+    """Each row with its `cell`, once for every pair of cells, `low` and `high`, that it is in.
 
-    A class is a number of `copies` of a finite, non-zero `embedding`, and those with the same
-    `component_id` have the same dimension.
+    Any two rows of a `group` are in one such pair, unless both are `in_core`.
     """
-    marked = work.stage(_with_core(classes, min_cosine, work))
     in_core, cell = F.col("in_core"), F.col("cell")
-    sizes = marked.groupBy("component_id").agg(
+    sizes = marked.groupBy(*group).agg(
         F.ceil(F.count("*") / cell_vectors).alias("cells"),
         F.ceil(F.count_if(~in_core) / cell_vectors).alias("rim_cells"),
-        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
     )
     # The rim fills the first cells. Those meet all cells, and the others only them.
-    placed = number_rows(marked, ["component_id"], [in_core, "class_id"], "place", stage=work.stage)
+    placed = number_rows(marked, group, [in_core, "class_id"], "place", stage=work.stage)
     partners = F.when(cell < F.col("rim_cells"), F.col("cells")).otherwise(F.col("rim_cells"))
-    compared = (
-        join_lookup(placed, sizes.where("rim_cells > 0"), ["component_id"])
+    return (
+        join_lookup(placed, sizes.where("rim_cells > 0"), group)
         .withColumn("cell", F.expr(f"(place - 1) div {cell_vectors}"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low": F.least(cell, "partner"), "high": F.greatest(cell, "partner")})
         .select(*marked.columns, "cell", "low", "high")
+    )
+
+
+def count_links(
+    classes: DataFrame, min_cosine: float, work: Workspace, cell_vectors: int = CELL_VECTORS
+) -> DataFrame:
+    """For each `class_id`, the `n_links` of one of its vectors to the others of its component.
+
+    A class is a number of `copies` of a finite, non-zero `embedding`, and those with the same
+    `component_id` have the same dimension.
+    """
+    marked = work.stage(_with_core(classes, min_cosine, work))
+    compared = (
+        cell_pairs(marked, ["component_id"], work, cell_vectors)
         .groupBy("component_id", "low", "high")
         .applyInArrow(lambda pair: _compare_cells(pair, min_cosine), "class_id long, reaches long")
     )
-    core = join_lookup(marked.where(in_core), sizes, ["component_id"])
+    core = marked.where("in_core")
+    sizes = core.groupBy("component_id").agg(F.sum("copies").alias("core_copies"))
+    core = join_lookup(core, sizes, ["component_id"])
     reached = compared.union(core.select("class_id", "core_copies"))
     return reached.groupBy("class_id").agg((F.sum("reaches") - 1).alias("n_links"))

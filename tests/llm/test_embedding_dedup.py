@@ -56,6 +56,21 @@ def test_a_crowd_far_larger_than_all_windows_loses_no_link(spark):
     assert _find(spark, vectors, [1] * 620, passes=3, window=8) == _all_pairs(vectors, [1] * 620)
 
 
+def test_near_copies_are_found_among_many_similar_but_unlinked_vectors(spark):
+    random = np.random.default_rng(5)
+    centre = random.normal(size=64)
+    similar = [_at_cosine(random, centre, 0.95**0.5) for _ in range(2000)]
+    near = [_at_cosine(random, vector, 0.981) for vector in similar[:200]]
+    chained = [_at_cosine(random, vector, 0.981) for vector in near[:50]]
+    vectors = np.vstack([similar, near, chained, near[:10]])
+    found, true = _find(spark, vectors, [1] * 2260, window=8), _all_pairs(vectors, [1] * 2260)
+    assert max(links for links, _ in true.values()) < 8
+    for vec_id, (links, component) in found.items():
+        assert links <= true[vec_id][0] and true[component][1] == true[vec_id][1]
+    linked = [vec_id for vec_id, (links, _) in true.items() if links]
+    assert np.mean([found[vec_id] == true[vec_id] for vec_id in linked]) >= 0.98
+
+
 def test_links_are_counted_exactly_across_cells_with_and_without_a_core(spark):
     random = np.random.default_rng(4)
     centre = random.normal(size=8)
