@@ -19,7 +19,7 @@ from ledgerwatch.sources.workspace import Workspace
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that their nearest labelled examples call toxic. Null is the empty text."""
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir, all_words=False))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

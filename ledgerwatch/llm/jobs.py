@@ -34,10 +34,12 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, input_dir: str) -> ToxicityModel:
+def toxicity_model(
+    spark: SparkSession, docs: DataFrame, input_dir: str, all_words: bool = True
+) -> ToxicityModel:
     """The model of `docs` and their labels outside the test fold."""
     labels = read_corpus_table(spark, input_dir, "labels")
-    return fit_toxicity(docs, labels.where(fold() != TOXICITY_TEST_FOLD))
+    return fit_toxicity(docs, labels.where(fold() != TOXICITY_TEST_FOLD), all_words=all_words)
 
 
 def exact_dedup(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,9 @@ Over all words, a text's neighbours would be those that share its topic or its b
 few offensive words. So the vocabulary is the words and word beginnings that the labels tie to
 toxicity, and one more term that stands for every other word. That term keeps a text's length in
 its vector: one bad word in a long text leaves it close to the clean examples.
+
+All texts without a telling term have the same vector there, which says nothing of what they are
+near. Their evidence is found by TF-IDF cosine over all words instead.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,6 +31,7 @@ from ledgerwatch.llm.arrays import (
 )
 from ledgerwatch.llm.block_max import BlockMaxIndex, SparseVectors
 from ledgerwatch.llm.corpus import bounded_sample, document_texts, with_computed_columns
+from ledgerwatch.llm.word_index import WordIndex
 from ledgerwatch.llm.words import BYTE_MASKS, find_words, hash_slices
 from ledgerwatch.sources.workspace import Workspace
 
@@ -91,6 +95,15 @@ def term_counts(cells: pa.Array, vocabulary: np.ndarray) -> SparseVectors:
     return SparseVectors(Ragged(cells_found % width, bounds), counts)
 
 
+def word_counts(cells: pa.Array) -> SparseVectors:
+    """The sorted hashes of each text's distinct words, and how often it has each."""
+    words, kinds = _terms(cells)
+    hashes, _, index = distinct(next(kinds)[1])
+    pairs, counts = np.unique(words.row_numbers() << 32 | index, return_counts=True)
+    bounds = np.searchsorted(pairs, np.arange(len(words) + 1) << 32)
+    return SparseVectors(Ragged(hashes[pairs & 0xFFFFFFFF], bounds), counts)
+
+
 def _equal_vectors(vectors: SparseVectors) -> tuple[np.ndarray, np.ndarray]:
     """The first row with each distinct vector, and every row's index among those."""
     weights, seen = Ragged(vectors.weights, vectors.terms.bounds), {}
@@ -106,6 +119,32 @@ def unit_vectors(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
     return SparseVectors(counts.terms, weights / np.repeat(norms, counts.terms.lengths()))
 
 
+def _evidence(
+    rows: np.ndarray, cosines: np.ndarray, doc_ids: np.ndarray, toxic_shares: np.ndarray
+) -> pa.Array:
+    """The first rows that a search found for each text, with their ids and toxic shares."""
+    shown = (rows >= 0) & (np.arange(rows.shape[1]) < _EVIDENCE)
+    nearest = pa.StructArray.from_arrays(
+        [doc_ids[rows[shown]], cosines[shown], toxic_shares[rows[shown]]],
+        ["doc_id", "cosine", "toxic_share"],
+    )
+    return pa.ListArray.from_arrays(bounds_of(shown.sum(axis=1)).astype(np.int32), nearest)
+
+
+@dataclass(frozen=True)
+class ExampleWords:
+    """The examples behind an index of all their words. Those with equal counts are one row."""
+
+    index: WordIndex
+    doc_ids: np.ndarray
+    toxic_shares: np.ndarray
+
+    def evidence(self, cells: pa.Array) -> pa.Array:
+        """The examples nearest to each of some texts."""
+        rows, cosines = self.index.search(word_counts(cells), _EVIDENCE)
+        return _evidence(rows, cosines, self.doc_ids, self.toxic_shares)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Labelled examples behind an index. Examples with equal vectors are one row of it.
@@ -123,6 +162,7 @@ class ToxicityModel:
     neighbours: int
     slope: float = 0.0
     intercept: float = -10.0
+    all_words: ExampleWords | None = None
 
     def vote(self, cosines: np.ndarray, examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         """The toxic share of the nearest examples, each weighted by its inverse squared distance.
@@ -146,12 +186,12 @@ class ToxicityModel:
         rows, cosines = self.index.search(vectors.take(firsts), self.neighbours)
         examples, toxic = self.labels_of(rows)
         scores = _logistic(self.slope * self.vote(cosines, examples, toxic) + self.intercept)[index]
-        shown = (rows >= 0) & (np.arange(rows.shape[1]) < _EVIDENCE)
-        nearest = pa.StructArray.from_arrays(
-            [self.doc_ids[rows[shown]], cosines[shown], toxic[shown] / examples[shown]],
-            ["doc_id", "cosine", "toxic_share"],
-        )
-        evidence = pa.ListArray.from_arrays(bounds_of(shown.sum(axis=1)).astype(np.int32), nearest)
+        plain = vectors.terms.lengths() == 1
+        rows[plain[firsts]] = -1
+        evidence = _evidence(rows, cosines, self.doc_ids, self.toxic / self.examples)
+        if self.all_words and plain.any():
+            index[plain] = len(evidence) + np.arange(plain.sum())
+            evidence = pa.concat_arrays([evidence, self.all_words.evidence(cells.filter(plain))])
         return [scores, (scores >= 0.5).astype(np.int32), evidence.take(index)]
 
 
@@ -280,6 +320,28 @@ def _inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray
     return np.log((1 + found[-1]) / (1 + found)) + 1
 
 
+def _index_all_words(sample: DataFrame) -> ExampleWords:
+    def counted(cells: pa.Array) -> list:
+        words, counts = word_counts(cells)
+        return [words.to_binary(), Ragged(counts.astype(np.int32), words.bounds).to_binary()]
+
+    rows = (
+        with_computed_columns(sample, "text", "words binary, counts binary", counted)
+        .groupBy("words", "counts")
+        .agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic_share"))
+        .orderBy("doc_id")
+        .toArrow()
+    )
+    parts = [
+        SparseVectors(
+            Ragged.from_binary(batch["words"], np.uint64),
+            Ragged.from_binary(batch["counts"], np.int32).values,
+        )
+        for batch in small_batches(rows.to_batches(), "words", BATCH_BYTES // 4)
+    ]
+    return ExampleWords(WordIndex(parts), rows["doc_id"].to_numpy(), rows["toxic_share"].to_numpy())
+
+
 def _valid_text() -> Column:
     return F.make_valid_utf8(F.col("text").cast("string"))
 
@@ -290,12 +352,14 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
+    all_words: bool = True,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks with `toxic` 0 or 1.
 
     At most `max_examples` of them, chosen by a hash, become examples, and at most `max_terms` terms
     the vocabulary; these two bound the model, which every task gets. Document frequencies come
-    from all of `docs`.
+    from all of `docs`. The index of `all_words` of the examples serves only the evidence for texts
+    without a telling term, so a model for `drop_toxic` can do without it.
 
     Null labels and those of absent documents are ignored, and a document with several labels is
     toxic if one says so. Without examples, every text scores close to 0.
@@ -324,9 +388,10 @@ def fit_toxicity(
 
         added = "terms array<long>, counts array<long>"
         examples = with_computed_columns(sample, "text", added, counted).toArrow()
+        example_words = _index_all_words(sample) if all_words else None
     examples = examples.sort_by("doc_id")
     counts = Ragged.from_lists(examples["counts"]).values
-    return build_model(
+    model = build_model(
         vocabulary,
         _inverse_frequencies(texts, vocabulary),
         SparseVectors(Ragged.from_lists(examples["terms"]), counts),
@@ -334,20 +399,28 @@ def fit_toxicity(
         examples["toxic"].to_numpy(),
         neighbours,
     )
+    return replace(model, all_words=example_words)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace `text` by its `score` from 0 to 1, `predicted` (score >= 0.5) and `evidence`.
 
     The evidence is the three nearest rows of the model: an example's id, its cosine, and the toxic
-    share of the examples equal to it. Only the text is an input, and there is no shuffle.
+    share of the examples equal to it. For a text with a telling term, these are its nearest voters,
+    by the cosine over the vocabulary. For any other, they are the nearest by the cosine over all
+    words, of the examples that share a word with it; a model without `all_words` gives it none.
+    Only the text is an input, and there is no shuffle.
 
     Every row is scored on its own, repeated ones too. Null is the empty text, which scores like any
     other without a telling word. Of equally near examples, the one earlier in the index wins. Other
     columns pass through, unless a new one replaces them. No rows give no rows.
     """
     texts = docs.withColumn("text", _valid_text())
-    return with_computed_columns(texts, "text", SCORE_COLUMNS, model.score)
+    # A worker loads a broadcast once, rather than with every task.
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return with_computed_columns(
+        texts, "text", SCORE_COLUMNS, lambda cells: shared.value.score(cells)
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:

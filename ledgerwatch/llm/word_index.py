@@ -1,0 +1,97 @@
+"""The exact nearest texts by TF-IDF cosine over all their words.
+
+Nearly all texts share the commonest words, so no bound rules many out, and every text is scored.
+Those words are multiplied as dense matrices, and all others through their posting lists.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+
+from ledgerwatch.llm.arrays import Ragged, bounds_of, distinct, ranges, sorted_with_order
+from ledgerwatch.llm.block_max import SparseVectors
+
+_QUERIES_AT_ONCE = 128
+# Cosines that agree to this many decimals tie, so the order of additions never picks a text.
+_DECIMALS = 10
+
+
+class WordIndex:
+    """Texts, given in `parts` as the hashes of their distinct words and the counts of those.
+
+    The square root of a count is its term frequency, and the smoothed IDF is that of these texts.
+    The number of `dense_words` changes only the speed.
+    """
+
+    def __init__(self, parts: Sequence[SparseVectors], dense_words: int = 256):
+        self._size = sum(len(part.terms) for part in parts)
+        hashes = [np.empty(0, np.uint64), *(part.terms.values for part in parts)]
+        self._words, holders = np.unique(np.concatenate(hashes), return_counts=True)
+        # A word that no text here has gets the last term: it only adds to a query's length.
+        holders = np.append(holders, 0)
+        self._idf = np.log((1 + self._size) / (1 + holders)) + 1
+
+        common = np.argsort(-holders[:-1], kind="stable")[:dense_words]
+        self._axes = np.full(len(holders), -1, np.int32)
+        self._axes[common], holders[common] = np.arange(len(common)), 0
+        self._dense = np.zeros((self._size, len(common)))
+        self._starts = bounds_of(holders)
+        self._rows = np.empty(self._starts[-1], np.min_scalar_type(self._size))
+        self._weights = np.empty(self._starts[-1])
+        first, free = 0, self._starts.copy()
+        for part in parts:
+            dense, rest = self._unit_vectors(part)
+            self._dense[first : first + len(dense)] = dense
+            ordered, order = sorted_with_order(rest.terms.values)
+            terms, sizes = np.unique(ordered, return_counts=True)
+            postings = ranges(free[terms], sizes)
+            self._rows[postings] = first + rest.terms.row_numbers()[order]
+            self._weights[postings] = rest.weights[order]
+            free[terms] += sizes
+            first += len(dense)
+
+    def search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The `k` nearest rows for each query's word counts, nearest first, and their cosines.
+
+        Of equal cosines the lower row wins. Where fewer than `k` rows share a word with the query,
+        the rest is row -1 with cosine 0.
+        """
+        rows, cosines = np.full((len(queries.terms), k), -1), np.zeros((len(queries.terms), k))
+        for start in range(0, len(rows), _QUERIES_AT_ONCE):
+            some = np.arange(start, min(start + _QUERIES_AT_ONCE, len(rows)))
+            dense, rest = self._unit_vectors(queries.take(some))
+            weights = Ragged(rest.weights, rest.terms.bounds)
+            for query, scores, terms, own in zip(some, dense @ self._dense.T, rest.terms, weights):
+                if len(terms):
+                    scores += self._products(terms, own)
+                for place in range(k):
+                    if not (best := scores.max(initial=0)):
+                        break
+                    row = np.argmax(scores > max(best - 10**-_DECIMALS, 0))
+                    rows[query, place], cosines[query, place], scores[row] = row, best, 0
+        return rows, cosines.round(_DECIMALS)
+
+    def _unit_vectors(self, counts: SparseVectors) -> tuple[np.ndarray, SparseVectors]:
+        """TF-IDF vectors of length 1: the weights of dense words, and of those with postings."""
+        hashes, _, index = distinct(counts.terms.values)
+        terms = np.searchsorted(self._words, hashes)
+        inside = np.flatnonzero(terms < len(self._words))
+        terms[inside[self._words[terms[inside]] != hashes[inside]]] = len(self._words)
+        terms, rows = terms[index], counts.terms.row_numbers()
+        weights = np.sqrt(counts.weights) * self._idf[terms]
+        weights /= np.sqrt(counts.terms.sums(weights**2))[rows]
+        axes, dense = self._axes[terms], np.zeros((len(counts.terms), self._dense.shape[1]))
+        common = axes >= 0
+        dense[rows[common], axes[common]] = weights[common]
+        listed = ~common & (terms < len(self._words))
+        bounds = bounds_of(counts.terms.sums(listed))
+        return dense, SparseVectors(Ragged(terms[listed], bounds), weights[listed])
+
+    def _products(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Every row's dot product with some terms of one query."""
+        starts, ends = self._starts[terms], self._starts[terms + 1]
+        lists = list(map(slice, starts.tolist(), ends.tolist()))
+        gains = np.concatenate([self._weights[postings] for postings in lists])
+        gains *= np.repeat(weights, ends - starts)
+        rows = np.concatenate([self._rows[postings] for postings in lists])
+        return np.bincount(rows, gains, minlength=self._size)

@@ -69,6 +69,29 @@ def test_odd_rows_and_evidence(spark):
     assert sorted(kept.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+def test_evidence_without_a_telling_word_is_the_nearest_by_all_words(spark):
+    chance = random.Random(2)
+    texts = [prose(chance, 60, vocabulary=3000) for _ in range(300)]
+    # Each toxic example has a clean twin, so only the insult is telling.
+    texts[:20] = [f"{text} {INSULTS[0]}" for text in texts[20:40]]
+    texts += [f"{texts[70]} unseen", "wholly unknown", ""]
+    docs = frame(spark, dict(enumerate(texts)) | {999: texts[70].upper()})
+    labels = [(doc_id, int(doc_id < 20)) for doc_id in range(100)] + [(999, 1)]
+    model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
+    found = by_id(score_toxicity(docs, model), "evidence")
+
+    words = sorted({word for text in texts for word in text.split()})
+    counts = np.array([[own.count(word) for word in words] for own in map(str.split, texts)])
+    weights = np.sqrt(counts) * (np.log(101 / (1 + (counts[:100] > 0).sum(axis=0))) + 1)
+    unit = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1)
+    for doc_id, cosines in enumerate(unit[20:] @ unit[:100].T, start=20):
+        best = [row for row in np.argsort(-cosines, kind="stable")[:3] if cosines[row]]
+        assert [near.doc_id for near in found[doc_id]] == best
+        assert [near.cosine for near in found[doc_id]] == pytest.approx(cosines[best])
+    nearest = [found[300][0], found[25][1]]
+    assert [(near.doc_id, near.toxic_share) for near in nearest] == [(70, 0.5), (5, 1)]
+
+
 @pytest.mark.parametrize(
     "texts, labels",
     [({}, []), ({1: "a", 2: None}, []), ({1: "a", 2: "b", 3: "c"}, [(1, 0), (2, 0), (3, 1)])],
