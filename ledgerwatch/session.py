@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -61,16 +61,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def turned_on(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Have a setting on inside the block. Of overlapping blocks, the first turns it off again."""
-    if spark.conf.get(setting) == "true":
+def configured(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value inside the block. Of overlapping blocks, the first restores it."""
+    before = spark.conf.get(setting)
+    if before == value:
         yield
         return
-    spark.conf.set(setting, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, "false")
+        spark.conf.set(setting, before)
+
+
+def turned_on(spark: SparkSession, setting: str) -> AbstractContextManager[None]:
+    """Have a setting on inside the block."""
+    return configured(spark, setting, "true")
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
