@@ -1,6 +1,6 @@
 """Each operator applied to its whole table in a folder of input tables.
 
-The tables are `documents` (`doc_id`, `text`, `source`), `labels` (`doc_id`, `toxic`) and
+The tables are `documents` (`doc_id`, `text`, `lang`, `source`), `labels` (`doc_id`, `toxic`) and
 `embeddings` (`vec_id`, `embedding`, `label`). Where an operator gives texts or token ids, its job
 reports their SHA-256, so that runs can be compared cheaply.
 """
@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.bpe import ByteBpe, decode_documents, encode_documents
+from ledgerwatch.llm.collocations import mine_collocations, top_collocations
 from ledgerwatch.llm.corpus import fold, read_corpus_table
 from ledgerwatch.llm.embedding_dedup import near_duplicate_vectors
 from ledgerwatch.llm.exact_dedup import find_copies
+from ledgerwatch.llm.hard_negatives import mine_hard_negatives
 from ledgerwatch.llm.hash_index import HashIndex
 from ledgerwatch.llm.jaccard import near_duplicates
 from ledgerwatch.llm.language_model import score_documents
@@ -19,6 +21,7 @@ from ledgerwatch.llm.mixing import Mix, mix_sources
 from ledgerwatch.llm.pii import find_personal_data, train_tagger
 from ledgerwatch.llm.pii_examples import bootstrap_examples
 from ledgerwatch.llm.pii_rules import KINDS
+from ledgerwatch.llm.quality import assess_quality
 from ledgerwatch.llm.suffix_dedup import remove_repeated_passages
 from ledgerwatch.llm.token_shards import write_token_shards
 from ledgerwatch.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -135,6 +138,22 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, input_dir: str, count: int = 2000) -> DataFrame:
+    """Each language's strongest phrases of two to five words that occur a hundred times or more."""
+    return top_collocations(mine_collocations(read_corpus_table(spark, input_dir)), count)
+
+
+def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's counts and compression ratios, and whether the quality rules keep it."""
+    return assess_quality(read_corpus_table(spark, input_dir).select("doc_id", "text"))
+
+
+def hard_negatives(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five positives of every hundredth embedding."""
+    embeddings = read_corpus_table(spark, input_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
 _JOBS = (
     exact_dedup,
     embedding_dedup,
@@ -146,6 +165,9 @@ _JOBS = (
     jaccard_join,
     toxicity_scores,
     personal_data,
+    phrase_collocations,
+    quality_rules,
+    hard_negatives,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

@@ -42,3 +42,84 @@ FROM (SELECT doc_id, min(reached) AS component_id FROM reach GROUP BY doc_id)
 LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+windows AS (
+    SELECT lang, unnest([words[i:i + 4] FOR i IN range(1, len(words) + 1)]) AS words FROM pieces),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([array_to_string(words[:k], ' ') FOR k IN range(1, len(words) + 1)])
+            AS phrase
+        FROM windows)
+    GROUP BY lang, phrase HAVING count(*) >= 100),
+inside AS (
+    SELECT lang, array_to_string(words[i:j], ' ') AS phrase, max(f) AS longer
+    FROM counts, range(1, 6) first(i), range(1, 6) last(j)
+    WHERE i < j AND j <= len(words) AND j - i + 1 < len(words) GROUP BY ALL),
+scored AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * c.f * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    JOIN totals ON totals.lang = c.lang
+    ANTI JOIN inside ON inside.lang = c.lang AND inside.phrase = c.phrase AND longer >= c.f
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
+# SQL has no compression, so this states the counts and the base rules only.
+QUALITY_COUNTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents),
+windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
+        unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS run
+    FROM texts),
+repeats AS (
+    SELECT doc_id, count(DISTINCT start + step) AS covered
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(8) steps(step)
+    GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]+', '', 'g')) AS word_chars,
+    length(regexp_replace(body, '[^#*$%&|<>]+', '', 'g')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(covered, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (doc_id)
+"""
+
+HARD_NEGATIVES_SQL = """
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS whole
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, r.vec_id, r.label = a.label AS is_peer,
+        list_dot_product(a.whole, r.whole)::BIGINT AS score
+    FROM usable a JOIN usable r ON a.vec_id % 100 = 0 AND r.vec_id <> a.vec_id),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE is_peer
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT
+        AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT is_peer AND 100 * score BETWEEN 80 * positive_score AND 100 * positive_score
+QUALIFY rank <= 5
+"""

@@ -1,10 +1,12 @@
 """Finding and hashing the words of a whole batch of texts."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerwatch.llm.arrays import Ragged, bounds_of, eight_bytes_at, ranges, scramble
+from ledgerwatch.llm.arrays import BATCH_BYTES, Ragged, bounds_of, eight_bytes_at, ranges, scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -23,6 +25,34 @@ def find_words(texts: Ragged, in_word: np.ndarray) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, np.searchsorted(starts, texts.bounds)), lengths
 
 
+def byte_set(members: bytes) -> np.ndarray:
+    """For each byte value, whether it is one of the `members`."""
+    return np.isin(np.arange(256), list(members))
+
+
+def word_stretches(
+    texts: Ragged, word_bytes: np.ndarray, size: int = BATCH_BYTES
+) -> Iterator[tuple[slice, Ragged, pa.Array]]:
+    """The runs of `word_bytes` in texts of any length, about `size` bytes at a time.
+
+    Gives each stretch's place in the flat bytes, per text where its words start there, and the
+    words themselves. No word is split.
+    """
+    start, total = 0, len(texts.values)
+    while start < total:
+        end, step = min(start + size, total), 64
+        while end < total and (ahead := word_bytes.take(texts.values[end : end + step])).all():
+            end, step = min(end + step, total), 2 * step
+        if end < total:
+            end += int(ahead.argmin())
+        data = texts.values[start:end]
+        in_word = word_bytes.take(data)
+        starts, lengths = find_words(Ragged(data, texts.bounds.clip(start, end) - start), in_word)
+        words = Ragged(data[in_word], bounds_of(lengths)).to_binary()
+        yield slice(start, end), Ragged(starts.values + start, starts.bounds), words
+        start = end
+
+
 def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of every byte of each slice, taken eight bytes at a time."""
     chunks = eight_bytes_at(data)

@@ -5,6 +5,7 @@ import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -69,6 +70,18 @@ def untidy(spark, texts: dict[int, str | None]):
     return with_clashing_columns(docs.union(spark.createDataFrame(odd, SCHEMA).coalesce(1)))
 
 
+def failing_once(rows):
+    """The same rows from tasks whose first attempt dies halfway, as on a lost executor."""
+
+    def fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    plain = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    return plain.coalesce(2).mapInArrow(fail, plain.schema).toDF(*rows.columns)
+
+
 def read_documents(folder: str) -> dict[int, str | None]:
     """The texts of a folder's documents by id."""
     table = pq.read_table(f"{folder}/documents.parquet")
