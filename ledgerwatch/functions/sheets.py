@@ -1,36 +1,23 @@
 """Table rows as the XML cells of a spreadsheet. Their row numbers are filled in when packing."""
 
-import re
 from collections.abc import Sequence
-from html import escape
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
 from ledgerwatch.functions.text import escape_html
-from ledgerwatch.tasks.xlsx import ROW_NUMBER
-
-# Characters that XML cannot hold. A sheet writes them as _xHHHH_.
-_NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]"
-_LIKE_AN_ESCAPE = r"_(?=x[0-9A-Fa-f]{4})"
-_TEXT_START = '" t="inlineStr"><is><t xml:space="preserve">'
-_TEXT_END = "</t></is></c>"
-
-
-def _column_letters(number: int) -> str:
-    before, letter = divmod(number - 1, 26)
-    return (_column_letters(before) if before else "") + chr(ord("A") + letter)
+from ledgerwatch.tasks.xlsx import LIKE_AN_ESCAPE, NOT_IN_XML, TEXT_END, TEXT_START, cell_start
 
 
 def _escaped(text: Column) -> Column:
     def spelled(character: Column) -> Column:
         by_number = F.format_string("_x%04X_", F.ascii(character))
-        return F.when(character.rlike(_NOT_IN_XML), by_number).otherwise(character)
+        return F.when(character.rlike(NOT_IN_XML), by_number).otherwise(character)
 
-    markup = escape_html(F.regexp_replace(text, _LIKE_AN_ESCAPE, "_x005F_"))
+    markup = escape_html(F.regexp_replace(text, LIKE_AN_ESCAPE, "_x005F_"))
     one_by_one = F.array_join(F.transform(F.split(markup, ""), spelled), "")
-    return F.when(text.rlike(_NOT_IN_XML), one_by_one).otherwise(markup)
+    return F.when(text.rlike(NOT_IN_XML), one_by_one).otherwise(markup)
 
 
 def _cell(place: int, value: Column, data_type: DataType) -> Column:
@@ -41,25 +28,8 @@ def _cell(place: int, value: Column, data_type: DataType) -> Column:
         start, content, end = '"><v>', value.cast("string"), "</v></c>"
     else:
         content = F.when(value.isNotNull(), _escaped(value.cast("string")))
-        start, end = _TEXT_START, _TEXT_END
-    return F.concat(F.lit(_cell_start(place) + start), content, F.lit(end))
-
-
-def _cell_start(place: int) -> str:
-    return f'<c r="{_column_letters(place)}{ROW_NUMBER}'
-
-
-def heading_cells(headings: Sequence[str]) -> str:
-    """The cells of a sheet's first row."""
-
-    def escaped(text: str) -> str:
-        special = f"{_LIKE_AN_ESCAPE}|\r|{_NOT_IN_XML}"
-        return re.sub(special, lambda found: f"_x{ord(found[0]):04X}_", escape(text))
-
-    return "".join(
-        _cell_start(place) + _TEXT_START + escaped(heading) + _TEXT_END
-        for place, heading in enumerate(headings, start=1)
-    )
+        start, end = TEXT_START, TEXT_END
+    return F.concat(F.lit(cell_start(place) + start), content, F.lit(end))
 
 
 def data_cells(values: Sequence[tuple[Column, DataType]]) -> Column:

@@ -9,25 +9,54 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.base import exact_column
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.ranking import last_values
+from ledgerwatch.operators.shaping import order_columns
 from ledgerwatch.schemas import SNAPSHOT
 from ledgerwatch.sources.sinks import stage
 
+DIGEST = "decimal(38,0)"
+
 
 def in_run_order(*within: str) -> WindowSpec:
     """A window over a creditor's runs, optionally within further columns such as a line's key."""
     return Window.partitionBy("cnpj", *within).orderBy("run_id")
 
 
-def snapshot_summaries(rows: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+def content_digest(columns: Sequence[str], *more: Column) -> Column:
+    """Aggregate: a number that changes with any value of the rows, but not with their order.
+
+    It is a sum of row hashes, so a repeated row counts again, and the digests of parts add up to
+    that of the whole. A value is hashed with its column's name and a null not at all, so neither
+    the order of the columns matters nor one that is null throughout.
+    """
+    values = [(name, exact_column(name)) for name in sorted(columns)]
+    named = [part for name, value in values for part in (F.when(value.isNotNull(), name), value)]
+    return F.sum(F.xxhash64(*named, *more).cast(DIGEST))
+
+
+def changed_snapshots(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The `arrived` snapshots that are not `known` with the same `row_count` and `digest`."""
+    version = [*SNAPSHOT, "row_count", "digest"]
+    return arrived.select(*version).join(known.select(*version), version, "left_anti")
+
+
+def withdrawn_snapshots(known: DataFrame, arrived: DataFrame, run_ids: Sequence[int]) -> DataFrame:
+    """The `known` snapshots of some runs that have arrived anew without them."""
+    standing = known.where(F.col("run_id").isin(*run_ids)).select(*SNAPSHOT)
+    return standing.join(arrived.select(*SNAPSHOT), [*SNAPSHOT], "left_anti")
+
+
+def snapshot_summaries(
+    rows: DataFrame, measures: Sequence[str] = (), **aggregates: Column
+) -> DataFrame:
     """One row per snapshot, with `row_count` and `measures` that are null only if null throughout.
 
     Pairs to compare can be chosen from the summaries just as from the rows.
     """
-    return rows.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("row_count"), *[F.max(name).alias(name) for name in measures]
-    )
+    facts = {"row_count": F.count("*"), **{name: F.max(name) for name in measures}, **aggregates}
+    return rows.groupBy(*SNAPSHOT).agg(*[value.alias(name) for name, value in facts.items()])
 
 
 def snapshot_index(rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -59,14 +88,22 @@ def named_runs(table: DataFrame, *columns: str) -> list[int]:
     return sorted(named.agg(F.collect_set("run_id")).first()[0])
 
 
+def rows_of_snapshots(
+    rows: DataFrame, snapshots: DataFrame, run_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """The rows of some snapshots, read in their runs only; give `run_ids` if those are known."""
+    run_ids = named_runs(snapshots, "run_id") if run_ids is None else run_ids
+    recent = rows.where(F.col("run_id").isin(*run_ids))
+    found = join_lookup(recent, snapshots.select(*SNAPSHOT), SNAPSHOT, "left_semi")
+    return order_columns(found, rows.columns)
+
+
 def latest_snapshots(rows: DataFrame) -> DataFrame:
     """All rows of each creditor's latest snapshot.
 
     They are chosen from `cnpj` and `run_id` alone; the other columns are read in those runs only.
     """
-    latest = stage(latest_runs(rows))
-    recent = rows.where(F.col("run_id").isin(named_runs(latest, "run_id")))
-    return join_lookup(recent, latest, SNAPSHOT, "left_semi")
+    return rows_of_snapshots(rows, stage(latest_runs(rows)))
 
 
 def key_history(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -2,9 +2,11 @@
 
 A dataset's archive has the `rows`, a `register` of the snapshots that are there in full, and a list
 of those that have `expired`. A snapshot is registered after its rows are written, and struck off
-before they go, so whatever the register lists can be trusted.
+before they go, so whatever the register lists can be trusted. The register also has a digest of each
+snapshot's content, by which a corrected version is told from the one already there.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -17,7 +19,15 @@ from ledgerwatch.functions.dates import local_day
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import order_columns, union_all
-from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, named_runs
+from ledgerwatch.operators.snapshots import (
+    DIGEST,
+    changed_snapshots,
+    in_run_order,
+    named_runs,
+    rows_of_snapshots,
+    withdrawn_snapshots,
+)
+from ledgerwatch.schemas import MONEY, SNAPSHOT
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.sinks import (
     KeyedTable,
@@ -26,10 +36,12 @@ from ledgerwatch.sources.sinks import (
     read_or_empty,
     rewrite,
     stage,
+    stored_runs,
     write_runs,
     write_snapshots,
 )
-from ledgerwatch.sources.tables import STORED_TABLES, read_table
+from ledgerwatch.sources.stored import StoredTable, describe_snapshots
+from ledgerwatch.sources.tables import STORED_TABLES
 
 # A comparison needs a creditor's last two snapshots, and tracing the last of them.
 NEEDED_SNAPSHOTS = 2
@@ -38,10 +50,8 @@ _COUNTED = "cnpj string, run_id bigint, row_count bigint"
 _STAMPED = "cnpj string, run_id bigint, data_hora_extracao timestamp, stored_at timestamp"
 
 
-def _register_entries(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SNAPSHOT).agg(
-        F.count("*").alias("row_count"), F.max("stored_at").alias("stored_at")
-    )
+def _without(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return order_columns(join_lookup(rows, snapshots, SNAPSHOT, "left_anti"), rows.columns)
 
 
 class Archive:
@@ -56,21 +66,29 @@ class Archive:
             finish_rewrites(spark, path, write_runs)
 
     def register(self) -> DataFrame:
-        """Every complete snapshot, with its `row_count` and latest `stored_at`."""
-        return read_or_empty(self._spark, self._register, f"{_COUNTED}, stored_at timestamp")
+        """Every complete snapshot, with its `row_count`, latest `stored_at` and `digest`."""
+        schema = f"{_COUNTED}, stored_at timestamp, digest {DIGEST}"
+        return read_or_empty(self._spark, self._register, schema)
 
-    def load(self, rows: DataFrame) -> None:
-        """Add whole snapshots, but for those that have expired.
+    def rows(self, *amounts: str) -> DataFrame:
+        """The snapshot, the times and some amounts of every archived row."""
+        columns = [_STAMPED, *(f"{name} {MONEY}" for name in amounts)]
+        return read_or_empty(self._spark, self._rows, ", ".join(columns))
 
-        Only runs with a snapshot that the register lacks are written. A run is registered after its
-        rows, and from those rows as read back, so a stop in between just has it written again.
+    def load(self, rows: DataFrame, snapshots: DataFrame, whole_runs: Sequence[int] = ()) -> None:
+        """Add or replace whole snapshots, as `describe_snapshots` lists them, unless expired.
+
+        Only those are read and written that the register lacks or has with another digest. A run
+        is registered after its rows, and from those rows as read back, so a stop in between just
+        has it written again. Archived snapshots of the `whole_runs` that are not listed are removed.
         """
-        rows = self._without_expired(rows)
-        arrived = _register_entries(rows)
-        if due := named_runs(arrived.join(self.register(), arrived.columns, "left_anti"), "run_id"):
-            is_due = F.col("run_id").isin(due)
-            write_snapshots(rows.where(is_due), self._rows, due)
-            write_runs(_register_entries(self._stamps().where(is_due)), self._register)
+        if stored_runs(self._spark, self._rows).intersection(whole_runs):
+            self._remove(lambda present: withdrawn_snapshots(present, snapshots, whole_runs))
+        changed = stage(changed_snapshots(self._without_expired(snapshots), self.register()))
+        if due := named_runs(changed, "run_id"):
+            write_snapshots(rows_of_snapshots(rows, changed, due), self._rows, due)
+            entries = describe_snapshots(read_all_columns(self._spark, self._rows, due))
+            write_runs(entries.select(*self.register().columns), self._register)
 
     def expire(self, first_kept_day: date) -> DataFrame:
         """Remove the snapshots extracted before a local day that no creditor still needs.
@@ -84,7 +102,7 @@ class Archive:
             .otherwise("expired")
         )
         standing = (
-            self._without_expired(self._stamps())
+            self._without_expired(self.rows())
             .groupBy(*SNAPSHOT)
             .agg(F.count("*").alias("row_count"), F.max("data_hora_extracao").alias("latest"))
             .select(*SNAPSHOT, "row_count", status.alias("status"))
@@ -94,10 +112,9 @@ class Archive:
         due = statuses.where("status = 'expired'").join(earlier, [*SNAPSHOT], "left_anti")
         if not due.isEmpty():
             self._expired.replace(due.drop("status"))
-        self._strike_off(self._register)
-        self._strike_off(self._rows)
+        self._remove(lambda present: present.join(self._expired.read(), [*SNAPSHOT], "left_semi"))
 
-        left = self._stamps().groupBy(*SNAPSHOT).count()
+        left = self.rows().groupBy(*SNAPSHOT).count()
         return statuses.join(left, [*SNAPSHOT], "left").select(
             *SNAPSHOT,
             "status",
@@ -105,36 +122,23 @@ class Archive:
             or_zero("count").alias("rows_after"),
         )
 
-    def _stamps(self) -> DataFrame:
-        return read_or_empty(self._spark, self._rows, _STAMPED)
-
     def _without_expired(self, rows: DataFrame) -> DataFrame:
-        if not self._expired.exists():
-            return rows
-        kept = join_lookup(rows, self._expired.read(), SNAPSHOT, "left_anti")
-        return order_columns(kept, rows.columns)
-
-    def _strike_off(self, path: str) -> None:
-        """Rewrite the runs of a table that still hold an expired snapshot."""
-        present = read_or_empty(self._spark, path, "cnpj string, run_id bigint").distinct()
-        runs = (
-            present.join(self._expired.read(), [*SNAPSHOT], "left")
-            .groupBy("run_id")
-            .agg(F.count("row_count").alias("expired"), F.count("*").alias("snapshots"))
-            .where("expired > 0")
-            .collect()
-        )
-        if not runs:
-            return
-        rows = read_all_columns(self._spark, path, [run.run_id for run in runs])
-        rewrite(self._spark, path, lambda: self._without_expired(rows), write_runs)
-        emptied = [run.run_id for run in runs if run.expired == run.snapshots]
-        write_runs(rows.limit(0), path, emptied)
+        return _without(rows, self._expired.read()) if self._expired.exists() else rows
+
+    def _remove(self, choose: Callable[[DataFrame], DataFrame]) -> None:
+        """Take the snapshots that `choose` picks of those present out of the register and the rows."""
+        for path in (self._register, self._rows):
+            present = read_or_empty(self._spark, path, "cnpj string, run_id bigint").distinct()
+            gone = choose(present)
+            if run_ids := named_runs(gone, "run_id"):
+                kept = partial(_without, read_all_columns(self._spark, path, run_ids), gone)
+                rewrite(self._spark, path, kept, partial(write_runs, run_ids=run_ids))
 
 
 def _loaded(spark: SparkSession, input_dir: str, output_dir: str, dataset: str) -> Archive:
     archive = Archive(spark, f"{output_dir}/{dataset}/archive")
-    archive.load(read_table(spark, input_dir, STORED_TABLES[dataset]))
+    stored = StoredTable(spark, input_dir, dataset)
+    archive.load(stored.rows(), stored.snapshots())
     return archive
 
 

@@ -25,7 +25,8 @@ from ledgerwatch.schemas import BUDGET_AMOUNTS, TOTAL, WATCHED_AMOUNTS, camel_ca
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources.runs import in_runs, read_runs
 from ledgerwatch.sources.sinks import stage, write_table
-from ledgerwatch.sources.tables import LINE_KEY, read_budget_lines, read_table
+from ledgerwatch.sources.stored import StoredTable
+from ledgerwatch.sources.tables import LINE_KEY, read_budget_lines, read_table, with_line_key
 
 AVAILABLE = "val_disponivel"
 
@@ -98,9 +99,13 @@ def budget_change_table(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return budget_changes(lines, pairs).selectExpr(*HISTORY_COLUMNS)
 
 
+def _last_two(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    return latest_comparison(with_line_key(StoredTable(spark, input_dir, "budget").recent()))
+
+
 def latest_budget_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The report rows of each creditor's latest snapshot, each with whether its line is `added`."""
-    changes = budget_changes(*latest_comparison(read_budget_lines(spark, input_dir)))
+    changes = budget_changes(*_last_two(spark, input_dir))
     return format_report(changes, read_table(spark, input_dir, "watchlist"), BUDGET_REPORT, "added")
 
 
@@ -132,7 +137,7 @@ def budget_full_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     Unlike the change report it covers shared lines, removed lines and all sixteen amounts. A line
     on one side only is shown by its available amount.
     """
-    lines, pairs = latest_comparison(read_budget_lines(spark, input_dir))
+    lines, pairs = _last_two(spark, input_dir)
     pairs = pairs.where(F.col("previous_run_id").isNotNull())
     in_old, in_new = F.col("in_old"), F.col("in_new")
     amounts = [

@@ -21,12 +21,14 @@ from ledgerwatch.operators.snapshots import (
 )
 from ledgerwatch.schemas import WATCHED_AMOUNTS
 from ledgerwatch.sources.runs import in_runs, read_runs
+from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import (
     ITEM_KEY,
     LINE_KEY,
     read_budget_lines,
-    read_commitment_items,
     read_table,
+    with_item_key,
+    with_line_key,
 )
 
 
@@ -125,7 +127,7 @@ def contract_budget_vs_commitments(spark: SparkSession, input_dir: str) -> DataF
     Budget and commitment keys cannot be matched with each other, so they meet at their labels.
     """
     lines = last_values(
-        latest_snapshots(read_budget_lines(spark, input_dir)),
+        with_line_key(StoredTable(spark, input_dir, "budget").latest()),
         ["cnpj", *LINE_KEY],
         ["val_disponivel", "val_empenhado_liquido"],
     ).selectExpr(
@@ -136,7 +138,7 @@ def contract_budget_vs_commitments(spark: SparkSession, input_dir: str) -> DataF
         "val_empenhado_liquido AS budget_committed",
     )
     items = last_values(
-        latest_snapshots(read_commitment_items(spark, input_dir)),
+        with_item_key(StoredTable(spark, input_dir, "commitments").latest()),
         ["cnpj", *ITEM_KEY],
         ["val_empenhado_liquido", "val_pago_exercicio"],
     ).selectExpr(

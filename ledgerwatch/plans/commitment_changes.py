@@ -15,13 +15,15 @@ from ledgerwatch.operators.diff import (
     old,
     on_both_sides,
 )
+from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import measure_columns
 from ledgerwatch.operators.snapshots import in_run_order, key_history
 from ledgerwatch.plans.reports import COMMITMENT_REPORT, format_report, publish_report
 from ledgerwatch.schemas import MONEY, SNAPSHOT, camel_case
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources.sinks import write_table
-from ledgerwatch.sources.tables import ITEM_KEY, read_commitment_items, read_table
+from ledgerwatch.sources.stored import StoredTable
+from ledgerwatch.sources.tables import ITEM_KEY, read_commitment_items, read_table, with_item_key
 
 # A new item is reported under the net amount's name, but with its gross amount.
 NEW_ITEM_FIELD = "val_empenhado_liquido"
@@ -30,6 +32,9 @@ NEW_ITEM_AMOUNT = "val_total_empenhado"
 # The amounts that move when a commitment is settled or paid.
 PAYMENT_AMOUNTS = ("val_liquidado", "val_pago_exercicio", "val_pago_restos")
 
+# An optional column of items: a map of their undeclared amounts by name, without nulls.
+FURTHER_AMOUNTS = "further_amounts"
+
 HISTORY_COLUMNS = (
     "cnpj",
     "run_id",
@@ -85,11 +90,32 @@ def commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _further_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`commitment_changes` for `FURTHER_AMOUNTS`. An item costs only the amounts that it has."""
+    before, after, name = old(FURTHER_AMOUNTS), F.col(FURTHER_AMOUNTS), F.col("campo_alterado")
+    present = items.select(*SNAPSHOT, F.explode(F.map_keys(after))).distinct()
+    shared = pairs.join(present.toDF(*SNAPSHOT, "campo_alterado"), [*SNAPSHOT])
+    earlier = present.toDF("cnpj", "previous_run_id", "campo_alterado")
+    shared = shared.join(earlier, earlier.columns, "left_semi")
+    pairs = shared.select(*pairs.columns).distinct()
+    changes = (
+        align(items, pairs, ITEM_KEY, [FURTHER_AMOUNTS], ["data_hora_extracao"])
+        .where("in_old AND in_new")
+        .withColumn("campo_alterado", F.explode(F.array_union(*map(F.map_keys, (before, after)))))
+        .withColumns({"old_amount": or_zero(before[name]), "new_amount": or_zero(after[name])})
+        .where("old_amount != new_amount")
+        .withColumn("added", F.lit(False))
+    )
+    return join_lookup(changes, shared, [*SNAPSHOT, "campo_alterado"], "left_semi")
+
+
 def described_commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFrame:
-    """`commitment_changes` with the case and contract of the item's new row."""
+    """`commitment_changes`, also of any `FURTHER_AMOUNTS`, with the new row's case and contract."""
     row = [*SNAPSHOT, "row_id"]
-    texts = items.select(*row, "cod_processo", "numero_original_contrato")
-    changes = commitment_changes(items, pairs).join(texts, row)
+    changes = commitment_changes(items, pairs)
+    if dict(items.dtypes).get(FURTHER_AMOUNTS, "").startswith("map"):
+        changes = changes.union(_further_changes(items, pairs).select(*changes.columns))
+    changes = changes.join(items.select(*row, "cod_processo", "numero_original_contrato"), row)
     return changes.withColumns(
         {
             "processo": clean_text("cod_processo"),
@@ -98,9 +124,13 @@ def described_commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFram
     )
 
 
+def _recent_items(spark: SparkSession, input_dir: str) -> DataFrame:
+    return with_item_key(StoredTable(spark, input_dir, "commitments").recent())
+
+
 def latest_commitment_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The report rows of each creditor's latest snapshot, each with whether its item is `added`."""
-    items = read_commitment_items(spark, input_dir)
+    items = _recent_items(spark, input_dir)
     changes = described_commitment_changes(*latest_comparison(items, measure_columns(items)))
     watchlist = read_table(spark, input_dir, "watchlist")
     return format_report(changes, watchlist, COMMITMENT_REPORT, "added")
@@ -135,7 +165,7 @@ def commitment_change_history(
 
 def retrace_commitments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The commitments to trace again, because they are new or were settled or paid further."""
-    items, pairs = latest_comparison(read_commitment_items(spark, input_dir), PAYMENT_AMOUNTS)
+    items, pairs = latest_comparison(_recent_items(spark, input_dir), PAYMENT_AMOUNTS)
     moved = F.greatest(*[on_both_sides(name) & differs(name) for name in PAYMENT_AMOUNTS])
     return (
         align(items, pairs, ITEM_KEY, PAYMENT_AMOUNTS)

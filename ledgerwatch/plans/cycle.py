@@ -13,7 +13,7 @@ from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, named_runs
 from ledgerwatch.plans import outbox
-from ledgerwatch.plans.exports import every_column
+from ledgerwatch.plans.exports import record_sheet
 from ledgerwatch.plans.monitor import DATASETS, Monitor, run_monitors
 from ledgerwatch.plans.workbooks import SNAPSHOT_FILES
 from ledgerwatch.session import run_together, work_folder
@@ -68,14 +68,13 @@ def _attach(monitor: Monitor, wanted: DataFrame, folder: str) -> DataFrame:
     folder = f"{folder}/{dataset.name}"
     wanted = wanted.where(F.col("report") == dataset.name)
     snapshots = monitor.whole_snapshots(named_runs(wanted, "snapshot_run_id"))
-    columns = every_column(snapshots, dataset.endpoint)
-    totals = {"amount_total": columns[SNAPSHOT_FILES[dataset.report.snapshot_file]]}
+    order, summed = [dataset.order_column, "position"], SNAPSHOT_FILES[dataset.report.snapshot_file]
+    sheet = record_sheet(snapshots, dataset.endpoint, order, amount_total=summed)
     rows = join_lookup(
         snapshots.withColumnRenamed("run_id", "snapshot_run_id"),
         wanted.select(*SNAPSHOT, "snapshot_run_id"),
         ["cnpj", "snapshot_run_id"],
     )
-    sheet = Sheet(columns, [dataset.order_column, "position"], totals)
     return save_workbooks(rows, [*SNAPSHOT, "snapshot_run_id"], sheet, folder).withColumns(
         {
             "report": F.lit(dataset.name),
@@ -143,6 +142,7 @@ def daily_cycle(
     output_dir: str | None = None,
     destinations: Sequence[str] = (),
     complete_only: bool = False,
+    every_amount: bool = False,
 ) -> DataFrame:
     """The whole routine: monitor every landed run, then queue its digests in the outbox.
 
@@ -157,7 +157,7 @@ def daily_cycle(
     folder = f"{output_dir}/outbox"
     recipients = read_table(spark, input_dir, "recipients")
     monitors, runs = run_monitors(
-        spark, input_dir, output_dir, DATASETS, destinations, complete_only
+        spark, input_dir, output_dir, DATASETS, destinations, complete_only, every_amount
     )
     queue = partial(_queue_digests, recipients, monitors, folder, runs)
     write_unfinished(spark, folder, runs, queue, and_later=True)
@@ -170,10 +170,11 @@ def digest_attachments(
     output_dir: str | None = None,
     destinations: Sequence[str] = (),
     complete_only: bool = False,
+    every_amount: bool = False,
 ) -> DataFrame:
     """Run the daily cycle, and list every attached workbook with the recipients who get it."""
     output_dir = output_dir or work_folder(spark, "digest_attachments")
-    messages = daily_cycle(spark, input_dir, output_dir, destinations, complete_only)
+    messages = daily_cycle(spark, input_dir, output_dir, destinations, complete_only, every_amount)
     people = F.sort_array(F.collect_list("row_id")).alias("recipient_ids")
     files = read_or_empty(spark, f"{output_dir}/outbox/attachments", ATTACHED_SCHEMA)
     return files.join(messages.groupBy(*SNAPSHOT).agg(people), [*SNAPSHOT]).select(

@@ -1,48 +1,84 @@
 """Snapshots, change reports, settlements and payables as spreadsheets for each creditor."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from ledgerwatch import defaults
-from ledgerwatch.functions.base import exact_column
+from ledgerwatch.functions.base import ColumnOrName, exact_column, struct_of
 from ledgerwatch.functions.codes import clean_key
 from ledgerwatch.functions.dates import local_time_text
 from ledgerwatch.functions.money import budget_balance
 from ledgerwatch.functions.text import or_empty
 from ledgerwatch.operators.labels import label_keys
-from ledgerwatch.operators.shaping import full_name, union_all
-from ledgerwatch.operators.snapshots import latest_snapshots
+from ledgerwatch.operators.shaping import full_name, union_all, widened_columns
 from ledgerwatch.plans import tracing
 from ledgerwatch.plans.budget_changes import latest_budget_report
 from ledgerwatch.plans.commitment_changes import latest_commitment_report
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report
-from ledgerwatch.schemas import BUDGET_AMOUNTS, camel_case
+from ledgerwatch.schemas import ATTACHMENT_PREFIX, BUDGET_AMOUNTS, camel_case
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, PAYABLES, SETTLEMENTS, Endpoint
-from ledgerwatch.sources.responses import widen_open_fields
+from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import read_table
-from ledgerwatch.sources.workbooks import ROWS_PER_SHEET, Sheet, write_workbooks
+from ledgerwatch.sources.workbooks import FURTHER_CELLS, ROWS_PER_SHEET, Sheet, write_workbooks
 from ledgerwatch.sources.workspace import Workspace
 
 # Columns that say whose row this is and where it stands; a sheet shows that by its file and order.
-_BOOKKEEPING = ("cnpj", "run_id", "row_id", "num_pagina", "position", "stored_at")
-
-
-def every_column(rows: DataFrame, endpoint: Endpoint) -> dict[str, Column]:
-    """All fields and derived columns of an endpoint's records, under the service's own names."""
-    declared = {name: field.path for name, field in endpoint.fields.items()}
-    headings = {**endpoint.parameters, **declared}
-    columns = {}
-    for field in rows.schema:
-        if field.name not in _BOOKKEEPING:
-            heading = headings.get(field.name, full_name(field))
-            columns[field.name if heading in columns else heading] = exact_column(field.name)
+_BOOKKEEPING = ("cnpj", "run_id", "row_id", "watchlist_row_id", "num_pagina", "position", "stored_at")
+
+# The columns that the library adds to records, before and after their declared fields.
+_LEADING = ("contrato_gestao", "secretaria", "dotacao", "dotacao_exclusiva", "cod_empenho")
+_TRAILING = ("dotacao_completa", "sigla_orgao", "saldo_dotacao", "data_hora_extracao")
+
+
+def _further_cells(rows: DataFrame, fixed: Mapping[str, str]) -> Column:
+    """The filled cells of all other columns and `open_fields`, given the fixed ones' headings."""
+    others = [field for field in rows.schema if field.name not in (*fixed, *_BOOKKEEPING)]
+    maps = [field.name for field in others if isinstance(field.dataType, MapType)]
+    wide = {}
+    for field in others:
+        if field.name not in maps:
+            wide[field.name if full_name(field) in wide else full_name(field)] = field.name
+    texts = [exact_column(name).cast("string") for name in wide.values()]
+    cells = F.arrays_zip(F.lit([*wide]), F.array(*texts)).cast(FURTHER_CELLS)
+
+    def renamed(entries: Column, prefix: str, taken: Column) -> Column:
+        def cell(entry: Column) -> Column:
+            key = F.concat(F.lit(prefix), entry.key)
+            unique = F.when(F.array_contains(taken, key), F.concat(key, F.lit("__2"))).otherwise(key)
+            return struct_of(key=unique, value=entry.value)
+
+        filled = F.filter(entries, lambda entry: entry.value.isNotNull())
+        return F.coalesce(F.transform(filled, cell), F.array())
+
+    headings = F.lit([*fixed.values()])
+    cells = renamed(cells, "", headings)
+    for name in maps:
+        prefix = ATTACHMENT_PREFIX if name == "attachments" else ""
+        cells = F.concat(cells, renamed(F.map_entries(name), prefix, F.concat(headings, cells.key)))
+    return cells
+
+
+def record_sheet(
+    rows: DataFrame, endpoint: Endpoint, order: Sequence[ColumnOrName] = ("row_id",), **totals: str
+) -> Sheet:
+    """The sheet of an endpoint's records, with every field under the service's own name.
+
+    Declared and derived columns are in every file, and any other only where it has a value.
+    `totals` name the headings to sum.
+    """
+    paths = {name: field.path for name, field in endpoint.fields.items()}
+    headings, own = {**endpoint.parameters, **paths}, {*rows.columns} - {*widened_columns(rows, "further")}
+    fixed = {name: headings.get(name, name) for name in (*_LEADING, *paths, *_TRAILING) if name in own}
+    columns = {heading: F.col(name) for name, heading in fixed.items()}
     if "data_hora_extracao" in columns:
         columns["data_hora_extracao"] = local_time_text("data_hora_extracao")
-    return columns
+    sums = {name: columns[heading] for name, heading in totals.items()}
+    return Sheet(columns, order, sums, _further_cells(rows, fixed))
 
 
 def export_workbooks(
@@ -57,7 +93,8 @@ def export_workbooks(
     A contract too long for a sheet continues on further sheets, or with `split` in further files.
     """
     output_dir = output_dir or work_folder(spark, "export_workbooks")
-    rows = latest_snapshots(read_table(spark, input_dir, "stored_budget")).withColumns(
+    rows = StoredTable(spark, input_dir, "budget").latest()
+    rows = rows.withColumns(
         {"stored_label": F.col("contrato_gestao"), "contrato_gestao": or_empty("contrato_gestao")}
     )
     columns = {
@@ -91,7 +128,7 @@ def export_commitment_workbooks(
     rows = tracing.read_current_commitments(spark, input_dir)
     watchlist = read_table(spark, input_dir, "watchlist")
     labelled = label_keys(rows, watchlist, clean_key("dotacao_completa")).drop("matched_by")
-    sheet = Sheet(every_column(labelled, COMMITMENTS))
+    sheet = record_sheet(labelled, COMMITMENTS)
     return _per_creditor(spark, {"commitments": (labelled, sheet)}, output_dir, split)
 
 
@@ -135,11 +172,10 @@ def export_trace_workbooks(
     """
     output_dir = output_dir or work_folder(spark, "export_trace_workbooks")
     settlements, payables = tracing.trace(spark, input_dir, output_dir, year, company)
-    further = F.from_json("further", "map<string, string>")
-    payables = widen_open_fields(payables.withColumn("further", further))
-    settled, payable = every_column(settlements, SETTLEMENTS), every_column(payables, PAYABLES)
+    payables = payables.withColumn("further", F.from_json("further", "map<string, string>"))
+    by_fields = [*PAYABLES.fields, F.to_json("further")]
     tables = {
-        "settlements": (settlements, Sheet(settled, ["cod_empenho", "position"])),
-        "payables": (payables, Sheet(payable, [*payable.values()])),
+        "settlements": (settlements, record_sheet(settlements, SETTLEMENTS, ["cod_empenho", "position"])),
+        "payables": (payables, record_sheet(payables, PAYABLES, by_fields)),
     }
     return _per_creditor(spark, tables, output_dir, split)

@@ -115,13 +115,15 @@ class Publisher:
     """Writes the snapshots of runs, with their rejected responses and unanswered requests.
 
     With `complete_only`, a creditor with an unanswered request gets no snapshot in that run, so
-    the rows it lacks cannot come back as false additions.
+    the rows it lacks cannot come back as false additions. When a run is published again, a
+    creditor that no longer has rows in it keeps its snapshot, unless the publisher `withdraws` it.
     """
 
     spark: SparkSession
     input_dir: str
     output_dir: str
     complete_only: bool = False
+    withdraws: bool = False
 
     def budget(self, runs: list[Run]) -> None:
         """Publish budget snapshots, and set aside the watchlist rows that have no flag."""
@@ -162,7 +164,8 @@ class Publisher:
 
         def publish() -> None:
             wide = order_columns(widen_open_fields(rows), known_columns)
-            write_snapshots(wide, snapshots_path(folder, dataset), ids)
+            write = write_runs if self.withdraws else write_snapshots
+            write(wide, snapshots_path(folder, dataset), ids)
 
         run_together(
             self.spark,
@@ -180,7 +183,7 @@ def budget_snapshot(
     Running it again takes in responses that landed late.
     """
     output_dir = output_dir or work_folder(spark, "budget_snapshot")
-    runs = landed_runs(spark, input_dir, EXPENSES.table)
+    runs = landed_runs(spark, input_dir, EXPENSES)
     Publisher(spark, input_dir, output_dir).budget(runs)
     return read_snapshots(spark, output_dir, "budget")
 
@@ -193,7 +196,7 @@ def commitment_snapshot(
     Running it again takes in pages that landed late.
     """
     output_dir = output_dir or work_folder(spark, "commitment_snapshot")
-    runs = landed_runs(spark, input_dir, COMMITMENTS.table)
+    runs = landed_runs(spark, input_dir, COMMITMENTS)
     Publisher(spark, input_dir, output_dir).commitments(runs)
     return read_snapshots(spark, output_dir, "commitments")
 
@@ -203,7 +206,7 @@ def extract_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Rows lost to a partial extract come back as false additions in the next report.
     """
-    runs = landed_runs(spark, input_dir, EXPENSES.table, COMMITMENTS.table)
+    runs = landed_runs(spark, input_dir, EXPENSES, COMMITMENTS)
     watchlist = read_table(spark, input_dir, "watchlist")
     expenses = _responses_of(spark, input_dir, EXPENSES, runs)
     pages = page_outcomes(_responses_of(spark, input_dir, COMMITMENTS, runs))

@@ -8,15 +8,26 @@ from ledgerwatch.functions.dates import fiscal_period
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.ranking import last_rows
 from ledgerwatch.operators.shaping import union_all
-from ledgerwatch.operators.snapshots import latest_snapshots
 from ledgerwatch.plans import tracing
 from ledgerwatch.plans.extracts import commitment_extract
 from ledgerwatch.plans.watchlist import plan_expense_requests
-from ledgerwatch.session import work_folder
-from ledgerwatch.sources.endpoints import COMMITMENTS, ENDPOINTS, EXPENSES, PAYABLES, SETTLEMENTS
+from ledgerwatch.session import run_together, work_folder
+from ledgerwatch.sources import folders
+from ledgerwatch.sources.endpoints import (
+    COMMITMENTS,
+    ENDPOINTS,
+    EXPENSES,
+    PAYABLES,
+    SETTLEMENTS,
+    Endpoint,
+)
+from ledgerwatch.sources.landed import LandedTable
 from ledgerwatch.sources.responses import (
     announced_pages,
+    classify,
+    deciding_responses,
     has_failed,
+    is_answer,
     listing_lengths,
     read_landed,
     read_responses,
@@ -25,6 +36,7 @@ from ledgerwatch.sources.responses import (
 )
 from ledgerwatch.sources.rest import URL_SETTING, Service, land
 from ledgerwatch.sources.runs import Run, in_runs, read_runs
+from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import read_table, read_table_or_empty
 from ledgerwatch.sources.workspace import Workspace
 
@@ -58,26 +70,40 @@ def fetch_trace(
 ) -> None:
     """Land the settlements of the commitments, then the four kinds of payable search.
 
-    These requests name no run, so whatever landed before the run started is asked anew.
+    These requests name no run, so whatever landed before the run started is asked anew. A creditor
+    whose creditor-wide search gets no answer is reported, and spared its filtered searches.
     """
-    year, _ = fiscal_period(run.started_at)
+    spark, since = commitments.sparkSession, run.started_at
+    year, _ = fiscal_period(since)
     codes = tracing.commitment_codes(commitments)
-    land(_settlement_requests(codes, year, company), SETTLEMENTS, service, folder, run.started_at)
-    answered = tracing.settlement_answers(commitments.sparkSession, folder, year, company)
+    land(_settlement_requests(codes, year, company), SETTLEMENTS, service, folder, since)
+    answered = tracing.settlement_answers(spark, folder, year, company)
     settlements = tracing.settlements_of(commitments, answered)
-    searches = tracing.payable_searches(commitments, settlements, year)
-    land(searches, PAYABLES, service, folder, run.started_at)
+    searches, is_wide = tracing.payable_searches(commitments, settlements, year), "route = 'creditor'"
+    land(searches.where(is_wide), PAYABLES, service, folder, since)
+    replies = LandedTable(spark, folder, PAYABLES).rows(since).where(tracing.is_creditor_wide())
+    answered = classify(replies, PAYABLES).where(is_answer())
+    traceable = tracing.traceable_creditors(commitments, answered, folder)
+    land(join_lookup(searches, traceable, ["cnpj"], "left_semi"), PAYABLES, service, folder, since)
 
 
-def _outcomes(spark: SparkSession, folder: str, run: Run) -> DataFrame:
-    responses = union_all(
-        read_responses(spark, folder, endpoint).withColumn("endpoint", F.lit(endpoint.name))
-        for endpoint in ENDPOINTS
-    )
-    return (
-        responses.where(F.col("fetched_at") >= run.started_at)
-        .groupBy("endpoint", "outcome")
-        .agg(F.count("*").alias("responses"), F.sum("records").alias("records"))
+def _outcomes(
+    spark: SparkSession, folder: str, run: Run, service: Service, endpoint: Endpoint
+) -> DataFrame:
+    """What became of each request of a run to one endpoint, as landed."""
+    table = LandedTable(spark, folder, endpoint)
+    landed = table.rows().where(in_runs([run])) if table.is_by_run else table.rows(run.started_at)
+    asked = [name for name in landed.columns if name in {*endpoint.request, *endpoint.parameters}]
+    replies = deciding_responses(classify(landed, endpoint), endpoint)
+    if service.recordings:
+        recorded = service.recorded_replies(spark, endpoint).select(*endpoint.request, "response_id")
+        replies = replies.drop("response_id").join(recorded, [*endpoint.request], "left")
+    return replies.select(
+        F.lit(endpoint.name).alias("endpoint"),
+        F.array(*[F.col(name).cast("string") for name in asked]).alias("parameters"),
+        "response_id",
+        F.expr("if(response_id IS NULL, 'missing', outcome) AS outcome"),
+        "records",
     )
 
 
@@ -93,7 +119,8 @@ def rest_fetch_live(
     The service is the one given, else the one that the session names; with neither, the job stops.
     A creditor for which no commitments arrive is traced from its stored snapshot, if it has one.
 
-    Returns the number of the run's responses and their records per endpoint and outcome.
+    Returns each request with its `parameters`, its reply's id and outcome, and its `records`. With
+    recorded replies the id is the recorded one, and a request without any is 'missing'.
     """
     output_dir = output_dir or work_folder(spark, "rest_fetch")
     service = service or Service.configured(spark)
@@ -105,21 +132,32 @@ def rest_fetch_live(
     run = runs[-1]
     watchlist = read_table(spark, input_dir, "watchlist")
     keys = ["cnpj", "cod_empenho", "cod_processo"]
-    history = read_table_or_empty(spark, input_dir, "stored_commitments")
-    stored = latest_snapshots(history).select(*keys)
-
-    expenses = plan_expense_requests(watchlist, run.started_at)
-    land(expenses.withColumn("run_id", F.lit(run.run_id)), EXPENSES, service, output_dir)
-    creditors = watchlist.select("cnpj").union(stored.select("cnpj"))
-    pages = fetch_commitment_pages(creditors, run, service, output_dir)
-    with Workspace(spark) as work:
-        typed = work.stage(with_typed_records(pages, COMMITMENTS))
-        fetched = work.stage(commitment_extract(typed, watchlist, [run]).select(*keys))
-        standing = join_lookup(stored, fetched.select("cnpj").distinct(), ["cnpj"], "left_anti")
-        fetch_trace(fetched.unionByName(work.stage(standing)), run, company, service, output_dir)
-
-    source = F.lit("recorded" if service.recordings else "live")
-    return _outcomes(spark, output_dir, run).select(source.alias("source"), "*")
+    history = StoredTable(spark, input_dir, "commitments")
+    if folders.exists(spark, history.path):
+        stored = history.latest().select(*keys)
+    else:
+        stored = read_table_or_empty(spark, input_dir, "stored_commitments").select(*keys)
+
+    def fetch_expenses() -> None:
+        expenses = plan_expense_requests(watchlist, run.started_at)
+        land(expenses.withColumn("run_id", F.lit(run.run_id)), EXPENSES, service, output_dir)
+
+    def fetch_commitments() -> None:
+        creditors = watchlist.select("cnpj").union(stored.select("cnpj"))
+        pages = fetch_commitment_pages(creditors, run, service, output_dir)
+        with Workspace(spark) as work:
+            typed = work.stage(with_typed_records(pages, COMMITMENTS))
+            fetched = work.stage(commitment_extract(typed, watchlist, [run]).select(*keys))
+            standing = join_lookup(stored, fetched.select("cnpj").distinct(), ["cnpj"], "left_anti")
+            commitments = fetched.unionByName(work.stage(standing))
+            fetch_trace(commitments, run, company, service, output_dir)
+
+    if service.connections:
+        fetch_expenses()
+        fetch_commitments()
+    else:
+        run_together(spark, fetch_expenses, fetch_commitments)
+    return union_all(_outcomes(spark, output_dir, run, service, endpoint) for endpoint in ENDPOINTS)
 
 
 def rehearse_fetch(
@@ -128,10 +166,14 @@ def rehearse_fetch(
     output_dir: str | None = None,
     company: str = defaults.COMPANY,
 ) -> DataFrame:
-    """Go through all hops of `rest_fetch_live`, with landed responses in the service's place."""
-    if output_dir and output_dir.rstrip("/") == input_dir.rstrip("/"):
+    """Go through all hops of `rest_fetch_live`, with landed responses in the service's place.
+
+    A request gets its recorded answer, else its last recorded response, else no reply.
+    """
+    if output_dir and folders.is_same(spark, output_dir, input_dir):
         raise ValueError("a rehearsal must not land among real responses")
-    return rest_fetch_live(spark, input_dir, output_dir, Service.recorded(input_dir), company)
+    service = Service.recorded(input_dir, answers_first=True)
+    return rest_fetch_live(spark, input_dir, output_dir, service, company)
 
 
 def rest_fetch_recorded(

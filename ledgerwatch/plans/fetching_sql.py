@@ -1,6 +1,6 @@
-"""The result of fetching from recorded replies, stated in DuckDB SQL."""
+"""The results of fetching from recorded replies, stated in DuckDB SQL."""
 
-from ledgerwatch.plans.shared_sql import statement
+from ledgerwatch.plans.shared_sql import CODES, canonical, local, statement, unmask
 
 REST_FETCH_RECORDED_SQL = statement(
     """
@@ -14,3 +14,59 @@ REST_FETCH_RECORDED_SQL = statement(
     FROM settlement_responses WHERE ano_empenho = '2025' AND cod_empresa = '01'
     QUALIFY row_number() OVER (PARTITION BY cod_empenho ORDER BY response_id DESC) = 1""",
 )
+
+
+def _replied(endpoint: str, kind: str, asked: str, request: str, parameters: str) -> str:
+    texts = ", ".join(f"a.{name}::VARCHAR" for name in parameters.split(", "))
+    return f"""
+    SELECT '{endpoint}' AS endpoint, [{texts}] AS parameters, response_id,
+        coalesce(outcome, 'missing') AS outcome, coalesce(records, 0) AS records
+    FROM (SELECT DISTINCT {parameters} FROM {asked}) a LEFT JOIN (
+        FROM {kind}_replies QUALIFY row_number() OVER (
+            PARTITION BY {request} ORDER BY is_answer DESC, response_id DESC) = 1
+    ) USING ({request})"""
+
+
+_SETTLEMENT = "cod_empenho, ano_empenho, cod_empresa"
+_SEARCH = "cnpj, ano_empenho, nr_nlp, numero_empenho, nr_processo"
+_EXPENSE = f"run_id, ano_dotacao, mes_dotacao, {CODES}"
+_PAGE = "run_id, cnpj, ano_empenho, mes_empenho, num_pagina"
+
+REHEARSE_FETCH_SQL = statement(
+    " UNION ALL ".join(
+        [
+            _replied("despesas", "expense", "watched_lines, crawl", f"run_id, {CODES}", _EXPENSE),
+            _replied("empenhos", "page", "asked_pages", "run_id, cnpj, num_pagina", _PAGE),
+            _replied("liquidacoes", "settlement", "asked_codes", _SETTLEMENT, _SETTLEMENT),
+            _replied("CompromissosPagar", "payable", "asked_searches, crawl", _SEARCH, _SEARCH),
+        ]
+    ),
+    crawl=f"""
+    SELECT run_id, strftime({local("started_at")}, '%Y') AS ano_empenho,
+        strftime({local("started_at")}, '%m') AS mes_empenho,
+        ano_empenho AS ano_dotacao, mes_empenho AS mes_dotacao
+    FROM extraction_runs ORDER BY run_id DESC LIMIT 1""",
+    asked_pages="""
+    SELECT *, unnest(generate_series(1, greatest(last_page, 1))) AS num_pagina
+    FROM (FROM (SELECT cnpj FROM watchlist UNION SELECT cnpj FROM stored_commitments), crawl)
+    LEFT JOIN listings USING (run_id, cnpj)""",
+    fetched="FROM commitment_extract SEMI JOIN crawl USING (run_id)",
+    traced=f"""
+    SELECT cnpj, nullif({canonical("cod_empenho")}, '') AS code,
+        nullif({unmask("cod_processo")}, '') AS case_digits FROM fetched
+    UNION SELECT cnpj, code, case_digits FROM current_commitments ANTI JOIN fetched USING (cnpj)""",
+    asked_codes="""
+    SELECT cnpj, code AS cod_empenho, ano_empenho, '01' AS cod_empresa
+    FROM traced, crawl WHERE code IS NOT NULL""",
+    asked_searches=f"""
+    SELECT cnpj, '' AS nr_nlp, '' AS numero_empenho, '' AS nr_processo FROM traced
+    UNION FROM (
+        SELECT cnpj, cod_liquidacao, '' AS code, '' AS case_digits
+        FROM asked_codes JOIN typed_settlements USING ({_SETTLEMENT})
+        WHERE is_answer AND cod_liquidacao <> ''
+        UNION SELECT cnpj, '', code, '' FROM traced WHERE code IS NOT NULL
+        UNION SELECT cnpj, '', '', case_digits FROM traced WHERE case_digits IS NOT NULL)
+    SEMI JOIN (
+        FROM payable_replies JOIN crawl USING (ano_empenho)
+        WHERE is_answer AND nr_nlp || numero_empenho || nr_processo = '') USING (cnpj)""",
+)

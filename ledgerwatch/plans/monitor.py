@@ -2,27 +2,33 @@
 
 All runs that are due go through each step together, as one set of Spark jobs. Each step marks the
 runs it has finished, with a fingerprint of their responses, so a restart carries on where the work
-stopped. When responses land late, their run is published and copied anew, and it and the runs after
-it are compared anew.
+stopped. When responses land late, their run is published and copied anew, less any snapshot that
+they leave without rows, and it and the runs after it are compared anew.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import number_amount, or_zero
 from ledgerwatch.operators.diff import consecutive_pairs, paired_runs
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import columns_starting, union_all
-from ledgerwatch.operators.snapshots import SNAPSHOT, snapshot_summaries, with_preceding
+from ledgerwatch.operators.snapshots import content_digest, snapshot_summaries, with_preceding
 from ledgerwatch.plans.budget_changes import budget_changes
 from ledgerwatch.plans.commitment_changes import commitment_pairs, described_commitment_changes
-from ledgerwatch.plans.extracts import Publisher, read_snapshots, snapshots_path
+from ledgerwatch.plans.extracts import (
+    Publisher,
+    budget_extract,
+    commitment_extract,
+    read_snapshots,
+    snapshots_path,
+)
 from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report, format_report
-from ledgerwatch.schemas import COMMITMENT_AMOUNTS, MEASURE_PREFIX
+from ledgerwatch.schemas import COMMITMENT_AMOUNTS, MEASURE_PREFIX, SNAPSHOT
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, Endpoint
 from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, write_unfinished
@@ -33,6 +39,7 @@ from ledgerwatch.sources.sinks import (
     stored_runs,
     write_runs,
 )
+from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import (
     STORED_TABLES,
     read_table,
@@ -52,13 +59,16 @@ REGISTER_SCHEMA = (
 class Dataset:
     """What differs between monitoring the budget and monitoring commitments.
 
-    A published snapshot's rows are in order of `order_column`, then of position. The `optional`
-    measures are compared only between snapshots that both have them.
+    A published snapshot's rows are in order of `order_column`, then of position; once stored, the
+    two are called as in `stored_order`. The `optional` measures are compared only between snapshots
+    that both have them.
     """
 
     endpoint: Endpoint
     report: Report
     order_column: str
+    stored_order: tuple[str, str]
+    extract: Callable[[DataFrame, DataFrame, list[Run]], DataFrame]
     publish: Callable[[Publisher, list[Run]], None]
     with_key: Callable[[DataFrame], DataFrame]
     changes: Callable[[DataFrame, DataFrame], DataFrame]
@@ -69,11 +79,17 @@ class Dataset:
         """'budget' or 'commitments'."""
         return self.report.dataset
 
+    def place(self) -> Column:
+        """An extracted row's order as one number of fixed width, so the last needs no sort."""
+        return F.col(self.order_column).cast("decimal(19,0)") * 2**31 + F.col("position")
+
 
 BUDGET_LINES = Dataset(
     endpoint=EXPENSES,
     report=BUDGET_REPORT,
     order_column="row_id",
+    stored_order=("watchlist_row_id", "position"),
+    extract=budget_extract,
     publish=Publisher.budget,
     with_key=with_line_key,
     changes=budget_changes,
@@ -82,6 +98,8 @@ COMMITMENT_ITEMS = Dataset(
     endpoint=COMMITMENTS,
     report=COMMITMENT_REPORT,
     order_column="num_pagina",
+    stored_order=("num_pagina", "position"),
+    extract=commitment_extract,
     publish=Publisher.commitments,
     with_key=with_item_key,
     changes=described_commitment_changes,
@@ -124,19 +142,25 @@ class Monitor:
         )
 
     def summaries(self) -> DataFrame:
-        """The summary of every published snapshot."""
-        schema = snapshot_summaries(self._published_rows(), self.dataset.optional).schema
-        return read_or_empty(self.spark, self._path("summaries"), schema)
+        """The summary of every published snapshot, with the `digest` of its known columns."""
+        return read_or_empty(self.spark, self._path("summaries"), self._summarise([]).schema)
+
+    def stored_snapshots(self) -> DataFrame:
+        """The stored snapshots that count beside the published ones.
+
+        A published snapshot hides its stored twin. So does a withdrawn one, if the twin is only
+        the copy that `store_snapshots` made of it.
+        """
+        own_runs = stored_runs(self.spark, self._path("snapshots"))
+        stored = StoredTable(self.spark, self.input_dir, self.dataset.name).snapshots()
+        foreign = stored.where(~(F.col("from_monitor") & F.col("run_id").isin(*own_runs)))
+        return foreign.join(self.summaries(), [*SNAPSHOT], "left_anti")
 
     def snapshots(self) -> DataFrame:
-        """Every snapshot's summary, with `is_published`; a published one hides a stored twin."""
-        stored = snapshot_summaries(self._stored_rows(), self.dataset.optional)
-        published = self.summaries()
-        return (
-            stored.join(published, [*SNAPSHOT], "left_anti")
-            .withColumn("is_published", F.lit(False))
-            .unionByName(published.withColumn("is_published", F.lit(True)))
-        )
+        """The summary of every snapshot that counts, with `is_published`."""
+        published = self.summaries().drop("digest").withColumn("is_published", F.lit(True))
+        stored = self.stored_snapshots().withColumn("is_published", F.lit(False))
+        return published.union(stored.select(*published.columns))
 
     def whole_snapshots(self, run_ids: Sequence[int]) -> DataFrame:
         """The published rows of some runs, with every column that any of them has."""
@@ -144,6 +168,14 @@ class Monitor:
             return read_all_columns(self.spark, self._path("snapshots"), found)
         return self._published_rows().limit(0)
 
+    def as_stored(self, run_ids: Sequence[int]) -> DataFrame:
+        """`whole_snapshots` with the columns of a stored table, but no `row_id` yet."""
+        rows = self.whole_snapshots(run_ids)
+        rows = rows.withColumnRenamed(self.dataset.order_column, self.dataset.stored_order[0])
+        return rows.withColumns(
+            {"row_id": F.lit(None).cast("bigint"), "stored_at": F.col("data_hora_extracao")}
+        )
+
     def reports(self) -> DataFrame:
         """The change reports of all runs."""
         return read_or_empty(self.spark, self._path("reports"), self.dataset.report.schema)
@@ -158,11 +190,16 @@ class Monitor:
         """The snapshots from before the monitor took over; there may be none."""
         return read_table_or_empty(self.spark, self.input_dir, STORED_TABLES[self.dataset.name])
 
+    def _summarise(self, runs: list[Run]) -> DataFrame:
+        rows = self._published_rows().where(in_runs(runs))
+        return snapshot_summaries(rows, self.dataset.optional, digest=content_digest(rows.columns))
+
     def _publish(self, runs: list[Run]) -> None:
-        publisher = Publisher(self.spark, self.input_dir, self.output_dir, self.complete_only)
+        publisher = Publisher(
+            self.spark, self.input_dir, self.output_dir, self.complete_only, withdraws=True
+        )
         self.dataset.publish(publisher, runs)
-        rows = self._published_rows().where(in_runs(runs))
-        write_runs(snapshot_summaries(rows, self.dataset.optional), self._path("summaries"))
+        write_runs(self._summarise(runs), self._path("summaries"), [run.run_id for run in runs])
 
     def _rows_of(self, needed: list[int]) -> DataFrame:
         """The stored and published rows of some runs, with one kind of `row_id` and clean keys."""
@@ -177,9 +214,8 @@ class Monitor:
         stored = stored.where(~may_be_hidden).unionByName(
             join_lookup(stored.where(may_be_hidden), twins, SNAPSHOT, "left_anti")
         )
-        # One number of a fixed width, so that the last row of a key is found without a sort.
-        place = F.col(self.dataset.order_column).cast("decimal(19,0)") * 2**31 + F.col("position")
-        return self.dataset.with_key(union_all([stored, published.withColumn("row_id", place)]))
+        published = published.withColumn("row_id", self.dataset.place())
+        return self.dataset.with_key(union_all([stored, published]))
 
     def _compare(self, watchlist: DataFrame, runs: list[Run]) -> None:
         snapshots = self.snapshots()
@@ -194,7 +230,8 @@ class Monitor:
         write_runs(report, self._path("reports"), [run.run_id for run in runs])
 
     def _replicate(self, copy: str, runs: list[Run]) -> None:
-        write_runs(self.whole_snapshots([run.run_id for run in runs]), copy)
+        ids = [run.run_id for run in runs]
+        write_runs(self.whole_snapshots(ids), copy, ids)
 
 
 def _with_every_amount(rows: DataFrame) -> DataFrame:
@@ -211,10 +248,15 @@ def run_monitors(
     datasets: Sequence[Dataset] = DATASETS,
     destinations: Sequence[str] = (),
     complete_only: bool = False,
+    every_amount: bool = False,
 ) -> tuple[list[Monitor], list[Run]]:
     """Take the datasets through every run that has a response for any; return what ran."""
-    runs = landed_runs(spark, input_dir, *[dataset.endpoint.table for dataset in datasets])
-    monitors = [Monitor(spark, input_dir, output_dir, each, complete_only) for each in datasets]
+    runs = landed_runs(spark, input_dir, *[dataset.endpoint for dataset in datasets])
+    monitor_of = partial(Monitor, spark, input_dir, output_dir)
+    monitors = [
+        monitor_of(dataset, complete_only, every_amount and dataset == COMMITMENT_ITEMS)
+        for dataset in datasets
+    ]
     run_together(spark, *[partial(monitor.run, runs, destinations) for monitor in monitors])
     return monitors, runs
 
@@ -236,7 +278,7 @@ def commitment_monitor(
     """
     output_dir = output_dir or work_folder(spark, "commitment_monitor")
     monitor = Monitor(spark, input_dir, output_dir, COMMITMENT_ITEMS, every_amount=every_amount)
-    monitor.run(landed_runs(spark, input_dir, COMMITMENTS.table))
+    monitor.run(landed_runs(spark, input_dir, COMMITMENTS))
     return monitor.reports()
 
 
@@ -277,18 +319,21 @@ def monitor_run(
     output_dir: str | None = None,
     destinations: Sequence[str] | None = None,
     complete_only: bool = False,
+    every_amount: bool = False,
 ) -> DataFrame:
     """Extract, publish, replicate and compare budget and commitments for every landed run.
 
     Snapshots are copied to every folder in `destinations`, by default to a `mirror` folder inside
-    `output_dir`. Partial extracts are published too, unless `complete_only` is set. Returns the
-    register of what each run did for each creditor and dataset.
+    `output_dir`. Partial extracts are published too, unless `complete_only` is set. For
+    `every_amount`, see `commitment_monitor`.
+
+    Returns the register of what each run did for each creditor and dataset.
     """
     output_dir = output_dir or work_folder(spark, "monitor_run")
     if destinations is None:
         destinations = [f"{output_dir}/mirror"]
     monitors, runs = run_monitors(
-        spark, input_dir, output_dir, DATASETS, destinations, complete_only
+        spark, input_dir, output_dir, DATASETS, destinations, complete_only, every_amount
     )
     creditors = union_all(
         read_table(spark, input_dir, name).select("cnpj")

@@ -1,5 +1,6 @@
 """Filling the folder of input tables: from creditors' spreadsheets, and from the monitor."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,20 +12,20 @@ from ledgerwatch.functions.money import number_amount
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import order_columns, union_all, widened_columns
-from ledgerwatch.operators.snapshots import snapshot_summaries
+from ledgerwatch.operators.snapshots import (
+    changed_snapshots,
+    named_runs,
+    rows_of_snapshots,
+    withdrawn_snapshots,
+)
 from ledgerwatch.plans import workbooks
 from ledgerwatch.plans.monitor import DATASETS, Dataset, Monitor
 from ledgerwatch.schemas import SNAPSHOT, SNAPSHOT_SCHEMAS, TABLE_SCHEMAS, camel_case
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.runs import Run, landed_runs, mark_finished, write_unfinished
-from ledgerwatch.sources.sinks import rewrite, stage, write_snapshots, write_table
-from ledgerwatch.sources.tables import (
-    STORED_TABLES,
-    highest_row_id,
-    read_table_or_empty,
-    read_whole_table,
-    table_path,
-)
+from ledgerwatch.sources.sinks import rewrite, stage, write_table
+from ledgerwatch.sources.stored import StoredTable, describe_snapshots
+from ledgerwatch.sources.tables import STORED_TABLES, highest_row_id, read_whole_table, table_path
 from ledgerwatch.sources.workspace import Workspace
 
 
@@ -69,32 +70,28 @@ def _as_stored(restored: DataFrame, dataset: str, run_id: int) -> DataFrame:
     return restored.select(*declared, *further)
 
 
-def _numbered_after(rows: DataFrame, order: list[str], last_id: int, work: Workspace) -> DataFrame:
-    numbered = number_rows(rows, [], order, "row_id", stage=work.stage)
-    return numbered.withColumn("row_id", F.col("row_id") + last_id)
-
+def _replace_creditors(folder: str, table: str, rows: DataFrame) -> None:
+    """Put creditors' rows, in their order, in place of those they had; others' rows stay."""
+    spark = rows.sparkSession
 
-def _replace_creditors(rows: DataFrame, folder: str, table: str, run_id: int) -> None:
-    """Put creditors' rows, in their order, in place of those they had; others' rows stay.
-
-    In a stored table, only the snapshot of `run_id` is replaced.
-    """
-    spark, path = rows.sparkSession, table_path(folder, table)
-    is_stored = table in STORED_TABLES.values()
-    key = SNAPSHOT if is_stored else ["cnpj"]
-
-    def new_and_kept() -> list[DataFrame]:
+    def new_and_kept() -> DataFrame:
         standing = read_whole_table(spark, folder, table)
-        kept = join_lookup(standing, rows.select(*key).distinct(), key, "left_anti")
-        new = _numbered_after(rows, ["cnpj", "row_id"], highest_row_id(kept), work)
-        return [order_columns(new, rows.columns), kept]
+        kept = join_lookup(standing, rows.select("cnpj").distinct(), ["cnpj"], "left_anti")
+        new = number_rows(rows, [], ["cnpj", "row_id"], "row_id", stage=work.stage)
+        new = new.withColumn("row_id", F.col("row_id") + highest_row_id(kept))
+        return union_all([order_columns(new, rows.columns), kept])
 
     with Workspace(spark) as work:
-        if is_stored:
-            write_snapshots(new_and_kept()[0], path, [run_id])
-            mark_finished(spark, path, run_id)
-        else:
-            rewrite(spark, path, lambda: union_all(new_and_kept()))
+        rewrite(spark, table_path(folder, table), new_and_kept)
+
+
+def _replace_snapshots(table: StoredTable, run_id: int, rows: DataFrame) -> None:
+    """Store snapshots under one run. Their ids follow all others', so a repeat changes nothing."""
+    table.finish_writes()
+    standing = read_whole_table(table.spark, table.folder, STORED_TABLES[table.dataset])
+    kept = join_lookup(standing, rows.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti")
+    table.put(rows, ["row_id"], [run_id], last_id=highest_row_id(kept))
+    mark_finished(table.spark, table.path, run_id)
 
 
 def onboard_creditors(
@@ -114,7 +111,7 @@ def onboard_creditors(
     Returns the number of rows added per table and creditor.
     """
     output_dir = output_dir or work_folder(spark, "onboard_creditors")
-    arguments = (spark, input_dir, output_dir, workbook_dir)
+    folder, arguments = f"{output_dir}/tables", (spark, input_dir, output_dir, workbook_dir)
     recipients, *_ = run_together(
         spark,
         partial(workbooks.load_recipient_workbooks, *arguments),
@@ -125,26 +122,28 @@ def onboard_creditors(
     held_back = write_table(
         damaged.select("cnpj").distinct(), f"{output_dir}/quarantine/held_back_creditors"
     )
-    dates = workbooks.read_files(spark, input_dir, workbook_dir).selectExpr(
+    dates = workbooks.read_files(spark, input_dir, workbook_dir, opened=()).selectExpr(
         "file_id", "modified_at AS _modified_at"
     )
 
-    def add(table: str, rows: DataFrame) -> DataFrame:
+    def add(table: str, rows: DataFrame, write: Callable[[DataFrame], None]) -> DataFrame:
         rows = order_columns(join_lookup(rows, held_back, ["cnpj"], "left_anti"), rows.columns)
         with Workspace(spark) as work:
             rows = work.stage(rows)
-            _replace_creditors(rows, f"{output_dir}/tables", table, run_id)
+            write(rows)
             per_creditor = rows.groupBy(F.lit(table).alias("table_name"), "cnpj")
             return stage(per_creditor.agg(F.count("*").alias("row_count")))
 
     def add_snapshots(dataset: str) -> DataFrame:
         restored = spark.read.parquet(workbooks.restored_path(output_dir, dataset))
         rows = _as_stored(restored.join(dates, "file_id"), dataset, run_id)
-        return add(STORED_TABLES[dataset], rows)
+        write = partial(_replace_snapshots, StoredTable(spark, folder, dataset), run_id)
+        return add(STORED_TABLES[dataset], rows, write)
 
     def add_sheet(table: str, rows: DataFrame) -> DataFrame:
         typed = [F.col(field.name).cast(field.dataType) for field in _fields(table)]
-        return add(table, rows.withColumn("row_id", F.col("sheet_row")).select(*typed))
+        rows = rows.withColumn("row_id", F.col("sheet_row")).select(*typed)
+        return add(table, rows, partial(_replace_creditors, folder, table))
 
     added = run_together(
         spark,
@@ -156,16 +155,16 @@ def onboard_creditors(
     return union_all([*added, add_sheet("watchlist", watchlist)])
 
 
-def _store(monitor: Monitor, runs: list[Run]) -> None:
-    """Add published snapshots, whole, to their stored table; new ids follow their row order."""
-    spark, ids = monitor.spark, [run.run_id for run in runs]
-    folder, table = f"{monitor.output_dir}/tables", STORED_TABLES[monitor.dataset.name]
-    stored = read_table_or_empty(spark, folder, table)
-    order = ["run_id", "cnpj", monitor.dataset.order_column, "position"]
-    with Workspace(spark) as work:
-        rows = _numbered_after(monitor.whole_snapshots(ids), order, highest_row_id(stored), work)
-        rows = rows.withColumn("stored_at", F.col("data_hora_extracao"))
-        write_snapshots(order_columns(rows, stored.columns), table_path(folder, table), ids)
+def _store(monitor: Monitor, table: StoredTable, runs: list[Run]) -> None:
+    """Make a stored table hold the runs' published snapshots. Those it has already keep their ids."""
+    ids = [run.run_id for run in runs]
+    rows, known = monitor.as_stored(ids), table.snapshots()
+    with Workspace(monitor.spark) as work:
+        arrived = describe_snapshots(rows)
+        gone = withdrawn_snapshots(known.where("from_monitor"), arrived, ids)
+        due = work.stage(union_all([changed_snapshots(arrived, known), gone]))
+        if ids := named_runs(due, "run_id"):
+            table.put(rows_of_snapshots(rows, due, ids), monitor.dataset.stored_order, ids, due)
 
 
 def store_snapshots(
@@ -174,18 +173,20 @@ def store_snapshots(
     """Add the monitor's snapshots to the stored tables, where tracing and the analyses start.
 
     The tables are those in `output_dir/tables`. Landed runs that the monitor has not published in
-    `output_dir` yet are published first. Returns the number of rows of every stored snapshot.
+    `output_dir` yet are published first. A snapshot that late responses have corrected or withdrawn
+    is replaced or removed. Returns the number of rows of every stored snapshot.
     """
     output_dir = output_dir or work_folder(spark, "store_snapshots")
     folder = f"{output_dir}/tables"
-    runs = landed_runs(spark, input_dir, *[dataset.endpoint.table for dataset in DATASETS])
+    runs = landed_runs(spark, input_dir, *[dataset.endpoint for dataset in DATASETS])
 
     def store(dataset: Dataset) -> DataFrame:
-        table = STORED_TABLES[dataset.name]
+        table = StoredTable(spark, folder, dataset.name)
         monitor = Monitor(spark, input_dir, output_dir, dataset, complete_only)
         monitor.publish(runs)
-        write_unfinished(spark, table_path(folder, table), runs, partial(_store, monitor))
-        summaries = snapshot_summaries(read_table_or_empty(spark, folder, table))
-        return summaries.select(F.lit(dataset.name).alias("dataset"), "*")
+        table.finish_writes()
+        write_unfinished(spark, table.path, runs, partial(_store, monitor, table))
+        table.index().refresh()
+        return table.snapshots().select(F.lit(dataset.name).alias("dataset"), *SNAPSHOT, "row_count")
 
     return union_all(run_together(spark, *[partial(store, dataset) for dataset in DATASETS]))

@@ -3,49 +3,43 @@
 Each takes any number of runs in one pass, with the same result as taking them one by one.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import budget_balance, or_zero
 from ledgerwatch.operators.diff import consecutive_pairs
 from ledgerwatch.operators.joins import join_lookup
-from ledgerwatch.operators.ranking import last_values
 from ledgerwatch.operators.shaping import order_columns, union_all
-from ledgerwatch.operators.snapshots import (
-    SNAPSHOT,
-    in_run_order,
-    latest_runs,
-    named_runs,
-    with_preceding,
-)
+from ledgerwatch.operators.snapshots import SNAPSHOT, latest_runs, with_preceding
 from ledgerwatch.plans.budget_changes import ADDED, MODIFIED, budget_change_table
-from ledgerwatch.schemas import COMMITMENT_AMOUNTS
+from ledgerwatch.plans.items import ItemMaster
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources.runs import in_runs, read_runs, run_ids, run_start
 from ledgerwatch.sources.sinks import KeyedTable, stage
+from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import (
-    ITEM_KEY,
     STORED_TABLES,
     read_budget_lines,
-    read_commitment_items,
     read_table,
+    require_table,
+    with_item_key,
 )
 
 
 def previous_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The snapshot that each run would compare against, per creditor, across skipped runs."""
+    """The snapshot that each run would compare against, per creditor, across skipped runs.
+
+    No stored row is read if the tables are indexed.
+    """
     runs = read_runs(spark, input_dir)
-    rows = union_all(
-        read_table(spark, input_dir, table).select(
-            *SNAPSHOT, F.lit(dataset).alias("dataset"), "data_hora_extracao"
-        )
-        for dataset, table in STORED_TABLES.items()
-    )
-    snapshots = rows.groupBy(*SNAPSHOT, "dataset").agg(
-        F.count("*").alias("row_count"), F.max("data_hora_extracao").alias("extracted_at")
-    )
+    for table in STORED_TABLES.values():
+        require_table(spark, input_dir, table)
+    snapshots = union_all(
+        StoredTable(spark, input_dir, dataset).snapshots().withColumn("dataset", F.lit(dataset))
+        for dataset in STORED_TABLES
+    ).select(*SNAPSHOT, "dataset", "row_count", "extracted_at")
     wanted = (
-        rows.select("cnpj")
+        snapshots.select("cnpj")
         .distinct()
         .withColumn("dataset", F.explode(F.lit([*STORED_TABLES])))
         .withColumn("run_id", F.explode(run_ids(runs)))
@@ -114,75 +108,15 @@ def publish_changes(
     )
 
 
-def _register_snapshots(register: KeyedTable, master: KeyedTable, items: DataFrame) -> DataFrame:
-    """List the snapshots of creditors that have any not merged yet, each with its `merge_no`.
-
-    A master row tells how many of its creditor's snapshots it has `merged`. Entries beyond that
-    are from a merge that was stopped, and do not count.
-    """
-    snapshots = items.select(*SNAPSHOT).distinct().withColumn("merge_no", F.lit(None).cast("int"))
-    if master.exists():
-        counts = master.read().select("cnpj", "merged").distinct()
-        merged = register.read().join(counts, "cnpj").where("merge_no <= merged")
-        snapshots = snapshots.union(merged.select(*snapshots.columns))
-    in_merge_order = in_run_order().orderBy(F.asc_nulls_last("merge_no"), "run_id")
-    creditor = Window.partitionBy("cnpj")
-    return register.replace(
-        snapshots.groupBy(*SNAPSHOT)
-        .agg(F.max("merge_no").alias("merge_no"), F.max("merge_no").isNull().alias("is_new"))
-        .withColumn("is_touched", F.bool_or("is_new").over(creditor))
-        .withColumn("merge_no", F.row_number().over(in_merge_order))
-        .where("is_touched")
-        .drop("is_touched")
-    )
-
-
-def merge_items(master: KeyedTable, register: KeyedTable, items: DataFrame) -> None:
-    """Merge snapshots of commitment items into a master table, with a register of those merged.
-
-    Both are keyed by `cnpj`. An item keeps only its first run, its last and a count, so a merge
-    reads the new snapshots and one row per item, however long the history. Snapshots merged before
-    are skipped, and one that arrives late gives the same table as if it had come in order.
-    """
-    item = ["cnpj", *ITEM_KEY]
-    listed = _register_snapshots(register, master, items)
-    due = listed.where("is_new")
-    creditors = listed.groupBy("cnpj").agg(
-        F.max("run_id").alias("run_id"), F.max("merge_no").alias("merged")
-    )
-    recent = items.where(F.col("run_id").isin(named_runs(due, "run_id")))
-    new = last_values(
-        join_lookup(recent, due, SNAPSHOT, "left_semi"), [*item, "run_id"], COMMITMENT_AMOUNTS
-    )
-    seen = {"first_run_id": F.col("run_id"), "last_run_id": F.col("run_id"), "snapshots": F.lit(1)}
-    parts = [new.withColumns(seen).drop("run_id")]
-    if master.exists():
-        parts.append(join_lookup(master.read(), creditors, ["cnpj"], "left_semi"))
-    updated = (
-        union_all(parts)
-        .groupBy(*item)
-        .agg(
-            F.min("first_run_id").alias("first_run_id"),
-            F.max("last_run_id").alias("last_run_id"),
-            F.sum("snapshots").alias("snapshots"),
-            *[F.max_by(name, "last_run_id").alias(name) for name in COMMITMENT_AMOUNTS],
-        )
-    )
-    master.replace(
-        join_lookup(updated, creditors, ["cnpj"])
-        .withColumn("active", F.col("last_run_id") == F.col("run_id"))
-        .drop("run_id")
-    )
-
-
 def merge_commitment_items(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert every run into one master table of commitment items, keeping vanished ones."""
+    """Upsert every run into one master table of commitment items, keeping vanished ones.
+
+    Snapshots merged before are skipped, unless their content has changed since.
+    """
     output_dir = output_dir or work_folder(spark, "merge_commitment_items")
-    master = KeyedTable(spark, f"{output_dir}/commitments/items", ["cnpj"])
-    register = KeyedTable(spark, f"{output_dir}/commitments/merged_snapshots", ["cnpj"])
-    merge_items(master, register, read_commitment_items(spark, input_dir))
-    return master.read().select(
-        "cnpj", *ITEM_KEY, "first_run_id", "last_run_id", "snapshots", "active", *COMMITMENT_AMOUNTS
-    )
+    stored = StoredTable(spark, input_dir, "commitments")
+    master = ItemMaster(spark, f"{output_dir}/commitments")
+    master.merge(with_item_key(stored.rows()), stored.snapshots())
+    return master.read()

@@ -1,6 +1,7 @@
 """Checking, counting and opening up the responses that landed from the service."""
 
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,12 @@ from ledgerwatch.sources.responses import (
     records,
     widen_open_fields,
 )
-from ledgerwatch.sources.sinks import stage, write_table
+from ledgerwatch.sources.sinks import empty_table, stage, write_table
 from ledgerwatch.sources.workspace import Workspace
 
+_COLUMN_FACTS = "column_name string, filled_rows bigint, null_rows bigint, max_length int"
+_COLUMNS_PER_SCAN = 200
+
 
 def valid_responses(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
@@ -240,18 +244,18 @@ def merge_attachments(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _describe_columns(table: DataFrame, names: list[str]) -> DataFrame:
-    values = F.array(*map(exact_column, names)).cast("array<string>")
-    name = F.lit(names).cast("array<string>")[F.col("place")]
-    return (
-        table.select(F.posexplode(values).alias("place", "value"))
-        .groupBy("place")
-        .agg(
-            F.count("value").alias("filled_rows"),
-            F.count_if(F.col("value").isNull()).alias("null_rows"),
-            F.max(F.length("value")).alias("max_length"),
-        )
-        .select(name.alias("column_name"), "filled_rows", "null_rows", "max_length")
-    )
+    """One row per named column. They are summed up where they are read, a few hundred per scan."""
+
+    def facts(name: str) -> Column:
+        value = exact_column(name)
+        filled = F.count(value)
+        return F.struct(F.lit(name), filled, F.count("*") - filled, F.max(F.length(value)))
+
+    described = empty_table(table.sparkSession, _COLUMN_FACTS)
+    for some in batched(names, _COLUMNS_PER_SCAN):
+        summed = table.agg(F.array(*map(facts, some)).alias("columns"))
+        described = described.union(summed.select(F.inline("columns")))
+    return described
 
 
 def widen_attachments(

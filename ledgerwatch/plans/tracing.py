@@ -1,6 +1,6 @@
 """Following each creditor's commitments to their settlements and payables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch import defaults
@@ -8,20 +8,18 @@ from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.codes import canonical_code, unmask_case
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import order_columns, union_all
-from ledgerwatch.operators.snapshots import latest_snapshots
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
+from ledgerwatch.sources.landed import LandedTable
 from ledgerwatch.sources.responses import (
-    answers,
     declared_fields,
     open_fields,
-    read_responses,
     records,
     widen_open_fields,
     with_typed_records,
 )
 from ledgerwatch.sources.sinks import KeyedTable, write_table
-from ledgerwatch.sources.tables import read_table
+from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.workspace import Workspace
 
 # The filter of a payable search that each route sets. The route 'creditor' sets none.
@@ -32,7 +30,7 @@ SETTLEMENT_COLUMNS = ("cnpj", "cod_empenho", "position", *SETTLEMENTS.fields)
 
 def read_current_commitments(spark: SparkSession, input_dir: str) -> DataFrame:
     """All rows of each creditor's latest commitment snapshot, as stored."""
-    return latest_snapshots(read_table(spark, input_dir, "stored_commitments"))
+    return StoredTable(spark, input_dir, "commitments").latest()
 
 
 def _row_keys(commitments: DataFrame) -> DataFrame:
@@ -78,13 +76,17 @@ def payable_searches(commitments: DataFrame, settlements: DataFrame, year: str)
 def settlement_answers(spark: SparkSession, folder: str, year: str, company: str) -> DataFrame:
     """The answer for each commitment code of one year and company."""
     wanted = (F.col("ano_empenho") == year) & (F.col("cod_empresa") == company)
-    return answers(read_responses(spark, folder, SETTLEMENTS).where(wanted), SETTLEMENTS)
+    return LandedTable(spark, folder, SETTLEMENTS).answers(wanted)
 
 
 def payable_answers(spark: SparkSession, folder: str, year: str) -> DataFrame:
     """The answer to each payable search of one year."""
-    responses = read_responses(spark, folder, PAYABLES).where(F.col("ano_empenho") == year)
-    return answers(responses, PAYABLES)
+    return LandedTable(spark, folder, PAYABLES).answers(F.col("ano_empenho") == year)
+
+
+def is_creditor_wide() -> Column:
+    """Whether a payable search sets none of the filters."""
+    return F.expr(" AND ".join(f"{name} = ''" for name in ROUTE_FILTERS.values()))
 
 
 def _of_commitments(commitments: DataFrame, typed: DataFrame) -> DataFrame:
@@ -134,11 +136,10 @@ def _write_settlements(commitments: DataFrame, answered: DataFrame, output_dir:
     return written
 
 
-def _traceable_creditors(commitments: DataFrame, answered: DataFrame, output_dir: str) -> DataFrame:
+def traceable_creditors(commitments: DataFrame, answered: DataFrame, output_dir: str) -> DataFrame:
     """The creditors whose creditor-wide search has an answer. The others are reported."""
-    is_creditor_wide = F.expr(" AND ".join(f"{name} = ''" for name in ROUTE_FILTERS.values()))
     creditors = commitments.select("cnpj").distinct()
-    failed = creditors.join(answered.where(is_creditor_wide), "cnpj", "left_anti")
+    failed = creditors.join(answered.where(is_creditor_wide()), "cnpj", "left_anti")
     reported = write_table(failed, f"{output_dir}/unanswered/{PAYABLES.table}")
     return creditors.join(reported, "cnpj", "left_anti")
 
@@ -153,7 +154,7 @@ def trace(
         settlements, traceable = run_together(
             spark,
             lambda: _write_settlements(commitments, typed, output_dir),
-            lambda: _traceable_creditors(commitments, answered, output_dir),
+            lambda: traceable_creditors(commitments, answered, output_dir),
         )
         searches = payable_searches(commitments, settlements, year)
         versions = (

@@ -1,6 +1,6 @@
 """Loading creditors' spreadsheets, and restoring and copying their snapshot files."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,10 +56,18 @@ def unreadable_snapshots_path(output_dir: str) -> str:
     return f"{output_dir}/quarantine/snapshot_files"
 
 
-def read_files(spark: SparkSession, input_dir: str, workbook_dir: str | None) -> DataFrame:
-    """The files below `workbook_dir` if that is given, else the table `workbook_files`."""
+def read_files(
+    spark: SparkSession,
+    input_dir: str,
+    workbook_dir: str | None,
+    opened: Collection[str] | None = None,
+) -> DataFrame:
+    """The files below `workbook_dir` if that is given, else the table `workbook_files`.
+
+    `opened` may name the only files whose content will be needed.
+    """
     if workbook_dir:
-        return read_workbook_folder(spark, workbook_dir)
+        return read_workbook_folder(spark, workbook_dir, opened)
     return read_table(spark, input_dir, "workbook_files")
 
 
@@ -147,7 +155,7 @@ def load_watchlist_workbooks(
     rows whose flag is, go to the quarantine.
     """
     output_dir = output_dir or work_folder(spark, "load_watchlist_workbooks")
-    files = read_files(spark, input_dir, workbook_dir)
+    files = read_files(spark, input_dir, workbook_dir, [WATCHLIST_FILE])
     sheets = _input_sheets(files, WATCHLIST_FILE)
     checks = _file_checks(files, sheets, [*WATCHLIST_TEXTS, WATCHLIST_FLAG])
     unusable = write_table(
@@ -178,7 +186,7 @@ def load_recipient_workbooks(
 ) -> DataFrame:
     """Read each creditor's mailing list, and report the creditors that are left with nobody."""
     output_dir = output_dir or work_folder(spark, "load_recipient_workbooks")
-    files = read_files(spark, input_dir, workbook_dir)
+    files = read_files(spark, input_dir, workbook_dir, [RECIPIENTS_FILE])
     sheets = _input_sheets(files, RECIPIENTS_FILE)
     details = recipient_details()
     rows = _data_rows(sheets).select(
@@ -210,7 +218,7 @@ def restore_snapshot_files(
     Returns what was restored for each creditor and file.
     """
     output_dir = output_dir or work_folder(spark, "restore_snapshot_files")
-    files = read_files(spark, input_dir, workbook_dir)
+    files = read_files(spark, input_dir, workbook_dir, SNAPSHOT_FILES)
     candidates = files.where(
         F.col("file_name").isin(*SNAPSHOT_FILES) & F.col("folder").isin("primary", "local")
     ).withColumn("is_primary", F.col("folder") == "primary")

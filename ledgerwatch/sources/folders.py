@@ -1,7 +1,14 @@
 """Looking at folders on any file system that Spark can reach."""
 
+import hashlib
+import json
 import re
+import uuid
+from typing import Any
 
+import pyarrow as pa
+import pyarrow.fs
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +29,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isFile()
 
 
+def is_same(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two paths name one place, however they are written."""
+    places = [_resolve(spark, path) for path in (one, other)]
+    return len({system.makeQualified(path).toString() for system, path in places}) == 1
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name."""
+    return name.startswith(("_", "."))
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The bytes of a file; 0 for a folder."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -37,6 +55,77 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def _visible(file_system, hadoop_path) -> dict:
+    found = {status.getPath().getName(): status for status in file_system.listStatus(hadoop_path)}
+    return {name: status for name, status in found.items() if not is_hidden(name)}
+
+
+def fingerprints(spark: SparkSession, table: str) -> dict[str, str]:
+    """For each file and partition directly in a table, a text that changes when it is written.
+
+    A table that is one file has the one name ''. Partitions without data files are left out.
+    """
+    file_system, hadoop_path = _resolve(spark, table)
+    if not file_system.exists(hadoop_path):
+        return {}
+    jvm, own, found = spark._jvm, file_system.getFileStatus(hadoop_path), {}
+    for name, status in ({"": own} if own.isFile() else _visible(file_system, hadoop_path)).items():
+        path = status.getPath()
+        if status.isFile():
+            facts = [status.getLen(), status.getModificationTime()]
+        else:
+            # One call for all names of a partition, rather than several for each of its files.
+            paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+            text = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+            listed = f",{text[1:-1]}".split(f",{path.toString()}/")[1:]
+            if not (files := sorted(file for file in listed if not is_hidden(file))):
+                continue
+            facts = [file_system.getContentSummary(path).getLength(), files]
+        found[name] = hashlib.sha256(json.dumps([name, facts]).encode()).hexdigest()[:32]
+    return found
+
+
+def committed_at(spark: SparkSession, table: str) -> int | None:
+    """When a table was last written to its end; `None` if data has come since its `_SUCCESS`."""
+    file_system, hadoop_path = _resolve(spark, table)
+    if is_file(spark, table):
+        return file_system.getFileStatus(hadoop_path).getModificationTime()
+    if not exists(spark, f"{table}/_SUCCESS"):
+        return None
+    time = file_system.getFileStatus(hadoop_path.suffix("/_SUCCESS")).getModificationTime()
+    pending = [hadoop_path]
+    while pending:
+        for status in _visible(file_system, pending.pop()).values():
+            if status.isDirectory():
+                pending.append(status.getPath())
+            elif status.getModificationTime() > time:
+                return None
+    return time
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
+    file_system, hadoop_path = _resolve(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file, which appears whole or not at all."""
+    file_system, hadoop_path = _resolve(spark, path)
+    _, unfinished = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = file_system.create(unfinished)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(unfinished, hadoop_path):
+        raise OSError(f"{path} could not be created")
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, hadoop_path = _resolve(spark, path)
@@ -50,7 +139,15 @@ def remove(spark: SparkSession, folder: str) -> None:
 
 
 def task_uri(spark: SparkSession, path: str) -> str:
-    """The full URI of a path, in the form that Arrow's file systems open inside a task."""
-    file_system, hadoop_path = _resolve(spark, path)
-    uri = file_system.makeQualified(hadoop_path).toUri().toASCIIString()
-    return re.sub(r"^s3[an]:", "s3:", uri)
+    """The full URI of a path, in the form that Arrow's file systems open inside a task.
+
+    A store that only Hadoop can reach is refused here, before any work is done for it.
+    """
+    try:
+        file_system, hadoop_path = _resolve(spark, path)
+        uri = file_system.makeQualified(hadoop_path).toUri().toASCIIString()
+        uri = re.sub(r"^s3[an]:", "s3:", uri)
+        pyarrow.fs.FileSystem.from_uri(uri)
+    except (Py4JJavaError, pa.ArrowException) as error:
+        raise OSError(f"tasks cannot open files in {path}") from error
+    return uri

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ranking import last_rows
+from ledgerwatch.operators.snapshots import named_runs
 from ledgerwatch.sources.endpoints import Endpoint
-from ledgerwatch.sources.responses import allow_repeated_names, classify, is_answer
-from ledgerwatch.sources.tables import read_table, read_table_or_empty, table_path
+from ledgerwatch.sources.landed import LandedTable
+from ledgerwatch.sources.responses import classify, deciding_responses, is_answer, read_responses
+from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.workspace import Workspace
 from ledgerwatch.tasks import calls
 
@@ -26,7 +28,8 @@ class Service:
     `connections` is the rate limit that the service is owed: at most that many calls are in flight,
     however large the cluster. Replies are landed after at most `wave_size` calls, which is all that
     a stop can lose. `None` lifts either limit. With `recordings`, a folder of response tables,
-    every call also carries the last reply recorded for its request.
+    every call also carries a reply recorded for its request: the last one, or with `answers_first`
+    its answer if it has one.
     """
 
     base_url: str
@@ -36,6 +39,7 @@ class Service:
     wave_size: int | None = 50_000
     transport: Callable[[calls.Call], calls.Reply] = calls.over_http
     recordings: str | None = None
+    answers_first: bool = False
 
     def __post_init__(self):
         # The HTTP client would quote a malformed header, token included, in its error.
@@ -43,7 +47,7 @@ class Service:
             raise ValueError("the token must be printable ASCII text")
 
     @classmethod
-    def recorded(cls, folder: str) -> "Service":
+    def recorded(cls, folder: str, answers_first: bool = False) -> "Service":
         """A stand-in that replies from the response tables in `folder`, without any network."""
         return cls(
             base_url="recorded:",
@@ -52,6 +56,7 @@ class Service:
             wave_size=None,
             transport=calls.from_recording,
             recordings=folder,
+            answers_first=answers_first,
         )
 
     @classmethod
@@ -64,6 +69,14 @@ class Service:
             raise RuntimeError(f"{URL_SETTING} is set, but {TOKEN_VARIABLE} is not")
         return cls(base_url, os.environ[TOKEN_VARIABLE])
 
+    def recorded_replies(self, spark: SparkSession, endpoint: Endpoint) -> DataFrame:
+        """The one recorded response with which each request is replied to."""
+        if self.answers_first:
+            classified = read_responses(spark, self.recordings, endpoint).drop("document")
+            return deciding_responses(classified, endpoint)
+        responses = read_table(spark, self.recordings, endpoint.table)
+        return last_rows(responses, endpoint.request, "response_id")
+
 
 def _url(service: Service, endpoint: Endpoint) -> Column:
     query = [
@@ -74,13 +87,12 @@ def _url(service: Service, endpoint: Endpoint) -> Column:
     return F.concat(F.lit(address), F.concat_ws("&", *query))
 
 
-def _with_recorded(requests: DataFrame, endpoint: Endpoint, folder: str | None) -> DataFrame:
-    if folder is None:
+def _with_recorded(requests: DataFrame, endpoint: Endpoint, service: Service) -> DataFrame:
+    if service.recordings is None:
         return requests.selectExpr(
             "*", "int(NULL) AS recorded_status", "string(NULL) AS recorded_body"
         )
-    responses = read_table(requests.sparkSession, folder, endpoint.table)
-    replies = last_rows(responses, endpoint.request, "response_id").selectExpr(
+    replies = service.recorded_replies(requests.sparkSession, endpoint).selectExpr(
         *endpoint.request, "http_status AS recorded_status", "body AS recorded_body"
     )
     return requests.join(replies, [*endpoint.request], "left")
@@ -88,7 +100,7 @@ def _with_recorded(requests: DataFrame, endpoint: Endpoint, folder: str | None)
 
 def _send(requests: DataFrame, endpoint: Endpoint, service: Service) -> DataFrame:
     """The requests with their replies. Every evaluation of the result makes the calls again."""
-    prepared = _with_recorded(requests, endpoint, service.recordings).select(
+    prepared = _with_recorded(requests, endpoint, service).select(
         *requests.columns, _url(service, endpoint).alias("url"), "recorded_status", "recorded_body"
     )
     if service.connections:
@@ -128,22 +140,25 @@ def land(
     The landed table has the layout that all other jobs read. Replies from before `since` are out
     of date and do not count as landed. A failed call lands like any other and is not retried,
     unless a later call sets `ask_again` for requests without an answer.
+
+    Neither other runs nor days before `since` are read: ids go on from the highest in the table's
+    index, which is brought up to date at the end.
     """
-    spark = requests.sparkSession
-    landed = read_table_or_empty(spark, folder, endpoint.table)
-    settled = landed.where(F.col("fetched_at") >= since) if since else landed
-    if ask_again:
-        allow_repeated_names(spark)
-        settled = classify(settled, endpoint).where(is_answer())
-    asked = {*endpoint.request, *endpoint.parameters}
-    pending = (
-        requests.select(*[F.col(name).cast(kind) for name, kind in landed.dtypes if name in asked])
-        .distinct()
-        .join(settled.select(*endpoint.request).distinct(), [*endpoint.request], "left_anti")
-    )
-    last_id = landed.agg(F.max("response_id")).first()[0] or 0
-    numbered = pending.withColumn("response_id", F.monotonically_increasing_id() + last_id + 1)
-    with Workspace(spark) as work:
+    table = LandedTable(requests.sparkSession, folder, endpoint)
+    table.finish_compaction()
+    settled, asked = table.rows(since), {*endpoint.request, *endpoint.parameters}
+    typed = [F.col(name).cast(kind) for name, kind in settled.dtypes if name in asked]
+    wanted = requests.select(*typed).distinct()
+    first_id = table.index().highest_id("response_id") + 1
+    with Workspace(table.spark) as work:
+        if table.is_by_run:
+            wanted = work.stage(wanted)
+            settled = settled.where(F.col("run_id").isin(named_runs(wanted, "run_id")))
+        if ask_again:
+            settled = classify(settled, endpoint).where(is_answer())
+        settled = settled.select(*endpoint.request).distinct()
+        pending = wanted.join(settled, settled.columns, "left_anti")
+        numbered = pending.withColumn("response_id", F.monotonically_increasing_id() + first_id)
         for wave in _waves(numbered, service.wave_size, work):
-            replies = _send(wave, endpoint, service).select(*landed.columns)
-            replies.write.parquet(table_path(folder, endpoint.table), mode="append")
+            table.append(_send(wave, endpoint, service))
+    table.index().refresh()

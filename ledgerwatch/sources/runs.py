@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.dates import local_day_of
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.sources import folders
-from ledgerwatch.sources.tables import read_table, read_table_or_empty, table_path
+from ledgerwatch.sources.endpoints import Endpoint
+from ledgerwatch.sources.landed import LandedTable
+from ledgerwatch.sources.tables import read_table, read_table_or_empty, require_table, table_path
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 _MARKS = "_finished"
@@ -62,15 +64,17 @@ def run_start(runs: list[Run]) -> Column:
     return F.map_from_arrays(run_ids(runs), starts)[F.col("run_id")]
 
 
-def landed_runs(spark: SparkSession, folder: str, *tables: str) -> list[Run]:
-    """The runs that have a row in any of the response `tables`, with those rows' fingerprint."""
+def landed_runs(spark: SparkSession, folder: str, *endpoints: Endpoint) -> list[Run]:
+    """The runs that have a response from any of the endpoints, with their responses' fingerprint.
+
+    It covers all that ever landed, so compaction leaves it as it is. Indexed runs are not read.
+    """
     runs = read_runs(spark, folder)
-    responses = union_all(
-        read_table(spark, folder, name).select("run_id", "response_id") for name in tables
-    )
-    ids = F.sum(F.xxhash64("response_id").cast("decimal(38,0)"))
-    fingerprint = F.hex(F.xxhash64(F.count("*"), ids))
-    landed = dict(responses.where(in_runs(runs)).groupBy("run_id").agg(fingerprint).collect())
+    for endpoint in endpoints:
+        require_table(spark, folder, endpoint.table)
+    totals = union_all(LandedTable(spark, folder, endpoint).run_totals() for endpoint in endpoints)
+    fingerprint = F.hex(F.xxhash64(F.sum("row_count"), F.sum("id_digest")))
+    landed = dict(totals.where(in_runs(runs)).groupBy("run_id").agg(fingerprint).collect())
     return [replace(run, landed=landed[run.run_id]) for run in runs if run.run_id in landed]
 
 
@@ -80,6 +84,17 @@ def finished_runs(spark: SparkSession, table: str) -> set[int]:
     return {int(mark.partition(".")[0]) for mark in marks}
 
 
+def unfinished_runs(spark: SparkSession, table: str, runs: list[Run]) -> list[Run]:
+    """The runs that have not been written to a table from the responses that they now have."""
+    marks = set(folders.list_names(spark, f"{table}/{_MARKS}"))
+    return [run for run in runs if _mark(run.run_id, run.landed) not in marks]
+
+
+def follows_responses(spark: SparkSession, table: str) -> bool:
+    """Whether any run has been written to a table from landed responses."""
+    return any("." in mark for mark in folders.list_names(spark, f"{table}/{_MARKS}"))
+
+
 def mark_finished(spark: SparkSession, table: str, run_id: int, landed: str = "") -> None:
     """Note that a run has been written to a table completely, from responses with a fingerprint."""
     folders.mark(spark, f"{table}/{_MARKS}/{_mark(run_id, landed)}")
@@ -103,9 +118,7 @@ def write_unfinished(
     then takes all runs after it along. A stop before the last mark is set makes the next call
     write the same runs again.
     """
-    marks = set(folders.list_names(spark, f"{table}/{_MARKS}"))
-    unfinished = [run for run in runs if _mark(run.run_id, run.landed) not in marks]
-    if unfinished:
+    if unfinished := unfinished_runs(spark, table, runs):
         write([run for run in runs if run >= unfinished[0]] if and_later else unfinished)
     for run in reversed(unfinished):
         mark_finished(spark, table, run.run_id, run.landed)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def stored_runs(spark: SparkSession, path: str) -> set[int]:
     """The runs that a table kept by run has a partition for."""
-    names = [name for name in folders.list_names(spark, path) if not name.startswith(("_", "."))]
+    names = [name for name in folders.list_names(spark, path) if not folders.is_hidden(name)]
     if not all(name.startswith("run_id=") for name in names):
         raise ValueError(f"{path} is not partitioned by run_id")
     return {int(name.removeprefix("run_id=")) for name in names}
@@ -54,25 +55,44 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def write_runs(frame: DataFrame, path: str, run_ids: Iterable[int] = ()) -> None:
-    """Replace the runs that `frame` has rows for, and those in `run_ids` even if it has none."""
-    for run_id in stored_runs(frame.sparkSession, path).intersection(run_ids):
-        write_table(frame.drop("run_id").limit(0), f"{path}/run_id={run_id}")
+    """Replace the runs that `frame` has rows for, and those in `run_ids` even if it has none.
+
+    A run is emptied only once it is known to have no rows.
+    """
+    spark = frame.sparkSession
+    named = [f"{path}/run_id={run_id}" for run_id in stored_runs(spark, path).intersection(run_ids)]
+    before = {folder: folders.list_names(spark, folder) for folder in named}
     writer = frame.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy="run_id")
+    for folder, names in before.items():
+        if folders.list_names(spark, folder) == names:
+            write_table(empty_table(spark, frame.drop("run_id").schema), folder)
 
 
-def write_snapshots(rows: DataFrame, path: str, run_ids: Iterable[int]) -> None:
+def write_snapshots(
+    rows: DataFrame, path: str, run_ids: Iterable[int], withdrawn: DataFrame | None = None
+) -> None:
     """Create or replace the snapshots in `rows`, all of `run_ids`, in a table kept by run.
 
-    Other runs are not touched, and a creditor without rows keeps what it had in a rewritten run,
-    so an empty extract never wipes a snapshot.
+    Other runs are not touched. A creditor without rows keeps what it had in a rewritten run, unless
+    that snapshot is listed as `withdrawn`. Such a run goes through `rewrite`, so a stop loses none
+    of it. Files are sorted by creditor, so a filter on one skips most of their row groups.
     """
     spark = rows.sparkSession
-    if rewritten := stored_runs(spark, path).intersection(run_ids):
-        standing = read_all_columns(spark, path, rewritten)
-        arriving = rows.select(*SNAPSHOT).distinct()
-        rows = union_all([rows, join_lookup(standing, arriving, SNAPSHOT, "left_anti")])
-    write_runs(rows, path)
+    finish_rewrites(spark, path, _write_clustered)
+    if not (rewritten := stored_runs(spark, path).intersection(run_ids)):
+        _write_clustered(rows, path)
+        return
+    leaving = rows.select(*SNAPSHOT)
+    if withdrawn is not None:
+        leaving = leaving.union(withdrawn.select(*SNAPSHOT))
+    standing = read_all_columns(spark, path, rewritten)
+    rows = union_all([rows, join_lookup(standing, leaving.distinct(), SNAPSHOT, "left_anti")])
+    rewrite(spark, path, lambda: rows, partial(_write_clustered, run_ids=rewritten))
+
+
+def _write_clustered(rows: DataFrame, path: str, run_ids: Iterable[int] = ()) -> None:
+    write_runs(rows.sortWithinPartitions("run_id", "cnpj"), path, run_ids)
 
 
 def stage(frame: DataFrame) -> DataFrame:

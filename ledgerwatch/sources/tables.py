@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.codes import clean_key, item_code
 from ledgerwatch.schemas import TABLE_SCHEMAS
 from ledgerwatch.sources import folders
+from ledgerwatch.sources.segments import SegmentedTable
 from ledgerwatch.sources.sinks import empty_table, read_or_empty
 
 STORED_TABLES = {"budget": "stored_budget", "commitments": "stored_commitments"}
 
+# The partition of a response whose request names no run. It is not a column of the table.
+LANDING_DAY = "fetched_on"
+
 LINE_KEY = ("dotacao",)
 ITEM_KEY = ("cod_empenho", "dotacao_completa")
 
@@ -20,15 +24,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def segmented_table(spark: SparkSession, folder: str, name: str) -> SegmentedTable:
+    """A table as it is listed now. Stored snapshots may have further columns."""
+    is_open = name in STORED_TABLES.values()
+    return SegmentedTable(spark, table_path(folder, name), TABLE_SCHEMAS[name], is_open)
+
+
+def require_table(spark: SparkSession, folder: str, name: str) -> None:
+    """Raise the error of `read_table` if a table is missing."""
+    if not folders.exists(spark, table_path(folder, name)):
+        read_table(spark, folder, name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with all the columns it has. A missing or unreadable one raises an error.
 
-    Stored snapshots may differ in their further columns, so those of all files are united.
+    Stored snapshots may differ in their further columns. Those come from the table's registry of
+    fields, and from the footers of any files that it does not cover.
     """
     path = table_path(folder, name)
+    if name in STORED_TABLES.values() and not folders.is_file(spark, path):
+        if (listed := segmented_table(spark, folder, name)).segments:
+            return listed.read()
     try:
-        is_open = name in STORED_TABLES.values() and not folders.is_file(spark, path)
-        table = spark.read.parquet(path, mergeSchema=is_open)
+        table = spark.read.parquet(path).drop(LANDING_DAY)
     except AnalysisException as error:
         # A table kept by run that has no rows yet holds nothing but marker files.
         has_no_rows = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"

@@ -1,54 +1,53 @@
 """Workbooks as a source and a sink. Spark spreads and groups; tasks handle one file at a time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.base import ColumnOrName, as_column
+from ledgerwatch.functions.base import ColumnOrName, as_column, struct_of
 from ledgerwatch.functions.money import total
-from ledgerwatch.functions.sheets import data_cells, heading_cells
+from ledgerwatch.functions.sheets import data_cells
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import computed_once
+from ledgerwatch.operators.shaping import computed_once, union_all
 from ledgerwatch.sources import folders
-from ledgerwatch.sources.sinks import write_table
+from ledgerwatch.sources.files import fetch_files, list_files, safe_name
+from ledgerwatch.sources.sinks import stage, write_table
 from ledgerwatch.tasks import workbooks
 
-# A sheet has 16,384 columns and 1,048,576 rows, of which the first holds the headings.
-COLUMNS_PER_SHEET = 16_384
+# A sheet has 1,048,576 rows, of which the first holds the headings.
 ROWS_PER_SHEET = 1_048_575
 
+FURTHER_CELLS = "array<struct<key: string, value: string>>"
+
 _SHEET_ROW = (
     "sheet_row int, cells array<struct<sheet_column: int, kind: string, value: string, "
     "heading: string, is_leftmost: boolean>>, error string"
 )
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbook_folder(
+    spark: SparkSession, folder: str, opened: Collection[str] | None = None
+) -> DataFrame:
     """The files below a folder, laid out as CNPJ/FOLDER/NAME, in the form of `workbook_files`.
 
-    `file_id` is a hash of the `path`. Hidden files are passed over. Spark lists files of zero bytes
-    but does not scan them, so they are added, without content or time: they count as damaged.
+    Tasks list and read them, once. `file_id` is a hash of the `path`. Hidden files are passed over,
+    and one of zero bytes counts as damaged. If `opened` gives names, other files have no content.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), ":///", ":/")
-    empty = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
-    files = files.unionByName(empty, allowMissingColumns=True)
-    steps = F.split("path", "/")
-    return files.select(
+    steps = F.split(F.concat_ws("/", F.lit(folder.rstrip("/")), "path"), "/")
+    listed = stage(list_files(spark, folder)).select(
         F.xxhash64("path").alias("file_id"),
         F.try_element_at(steps, F.lit(-3)).alias("cnpj"),
         F.try_element_at(steps, F.lit(-2)).alias("folder"),
         F.try_element_at(steps, F.lit(-1)).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
+        "modified_at",
         "path",
-        "content",
     )
+    is_opened = F.lit(True) if opened is None else F.col("file_name").isin(*opened)
+    return stage(union_all([fetch_files(listed.where(is_opened), folder), listed.where(~is_opened)]))
 
 
 def newest_files(files: DataFrame) -> DataFrame:
@@ -56,14 +55,16 @@ def newest_files(files: DataFrame) -> DataFrame:
     return last_rows(files, ["cnpj", "folder", "file_name"], "modified_at", "file_id")
 
 
-def read_sheets(files: DataFrame, *keep: str) -> DataFrame:
+def read_sheets(files: DataFrame, *keep: str, continued: bool = False) -> DataFrame:
     """One row per file and row of its first sheet that holds a value, with the `keep` columns.
 
     `cells` lists the row's values with their column, kind and heading. Every file has a row with
-    `sheet_row` 1; if the file is unreadable that is its only row, and `error` says why.
+    `sheet_row` 1; if the file is unreadable that is its only row, and `error` says why. With
+    `continued`, the further sheets of a long workbook of ours count as part of the first.
     """
     about = ", ".join(f"{name} {data_type}" for name, data_type in files.select(*keep).dtypes)
-    return files.select(*keep, "content").mapInArrow(workbooks.read_files, f"{about}, {_SHEET_ROW}")
+    read = partial(workbooks.read_files, continued)
+    return files.select(*keep, "content").mapInArrow(read, f"{about}, {_SHEET_ROW}")
 
 
 def cells_by_heading() -> Column:
@@ -85,20 +86,15 @@ def cell_text(cell: Column) -> Column:
 class Sheet:
     """What a workbook shows: `columns` under their headings, rows in `order`.
 
-    Each file is described by the sums of the amounts in `totals`.
+    `further` gives each row's other cells, as `FURTHER_CELLS` without nulls. A file gets a column
+    for each heading that its own rows have there, so a row costs its own cells however many headings
+    there are in all. Each file is described by the sums of the amounts in `totals`.
     """
 
     columns: Mapping[str, Column]
     order: Sequence[ColumnOrName] = ("row_id",)
     totals: Mapping[str, Column] = field(default_factory=dict)
-
-
-def _file_name(group: Sequence[str]) -> Column:
-    """A readable name that is safe as a path; the hash keeps look-alike groups apart."""
-    texts = [F.col(name).cast("string") for name in group]
-    readable = F.left(F.regexp_replace(F.concat_ws("-", *texts), "[^A-Za-z0-9]+", "-"), F.lit(80))
-    digest = F.left(F.sha2(F.to_json(F.array(*texts)), 256), F.lit(24))
-    return F.concat(F.ltrim(F.concat_ws("-", readable, digest), F.lit("-")), F.lit(".xlsx"))
+    further: Column | None = None
 
 
 def file_path(folder: str, name: ColumnOrName = "file_name") -> Column:
@@ -106,44 +102,70 @@ def file_path(folder: str, name: ColumnOrName = "file_name") -> Column:
     return F.concat_ws("/", F.lit(folder), F.left(name, F.lit(2)), as_column(name))
 
 
+def _further_headings(named: DataFrame) -> DataFrame:
+    """Each file's `_further` headings in order, as one row of cells, and the `_filled` ones."""
+    heading = F.col("key")
+    return (
+        named.select("_file_name", F.inline("_further"))
+        .groupBy("_file_name", heading)
+        .agg(F.bool_or(F.col("value") != "").alias("is_filled"))
+        .groupBy("_file_name")
+        .agg(
+            F.sort_array(F.collect_list(struct_of(key=heading, value=F.lit("")))).alias("_further"),
+            F.collect_list(F.when(F.col("is_filled"), heading)).alias("_filled"),
+        )
+    )
+
+
 def save_workbooks(
     rows: DataFrame,
     group: Sequence[str],
     sheet: Sheet,
-    folder: str,
+    folder: str | None = None,
     rows_per_sheet: int = ROWS_PER_SHEET,
 ) -> DataFrame:
     """One workbook per `group`, in which a full sheet continues on another.
 
     The result has the group, `file_name`, `row_count`, the sheet's totals, `filled_headings` and
-    `content`. Evaluating it also saves the files below `folder`, with the same bytes every time.
-    Cells are rendered wherever their rows are; a file's task only streams and compresses them.
+    `content`. Evaluating it also saves the files below any `folder`, with the same bytes every time.
+    Fixed cells are rendered wherever their rows are; a file's task places the further ones, and
+    streams and compresses them all.
     """
-    if len(sheet.columns) > COLUMNS_PER_SHEET:
-        raise ValueError(f"{len(sheet.columns)} columns are more than a sheet can hold")
     values = list(sheet.columns.values())
     types = [column.dataType for column in rows.select(*values).schema]
-    named = rows.withColumn("_file_name", _file_name(group))
+    further = F.lit(None) if sheet.further is None else sheet.further
+    named = rows.withColumns(
+        {
+            "_file_name": F.concat(safe_name(*group), F.lit(".xlsx")),
+            "_further": further.cast(FURTHER_CELLS),
+        }
+    )
     filled = [
-        F.when(F.bool_or(sheet.columns[heading].cast("string") != ""), heading)
-        for heading in sorted(sheet.columns)
+        F.when(F.bool_or(value.cast("string") != ""), heading)
+        for heading, value in sheet.columns.items()
     ]
     about = named.groupBy(*group, "_file_name").agg(
         F.count("*").alias("row_count"),
         *[total(amount).alias(name) for name, amount in sheet.totals.items()],
         F.array_compact(F.array(*filled)).alias("filled_headings"),
     )
-    uri = folders.task_uri(rows.sparkSession, folder)
+    described, headings = about.columns, F.col("filled_headings")
+    lines = computed_once(named, _xml=data_cells([*zip(values, types)]))
+    if sheet.further is not None:
+        own = stage(_further_headings(named))
+        lines, about = union_all([lines, own.drop("_filled")]), about.join(own, "_file_name", "left")
+        headings = F.concat(headings, F.coalesce("_filled", F.array()))
+    uri = folder and folders.task_uri(rows.sparkSession, folder)
     files = (
-        computed_once(named, _xml=data_cells([*zip(values, types)]))
-        .repartition("_file_name")
-        .sortWithinPartitions("_file_name", *sheet.order)
-        .selectExpr("_file_name AS file_name", "_xml AS xml")
+        lines.repartition("_file_name")
+        .sortWithinPartitions("_file_name", F.col("_xml").isNotNull(), *sheet.order)
+        .selectExpr("_file_name AS file_name", "_xml AS xml", "_further AS further")
         .mapInArrow(
-            partial(workbooks.write_files, uri, heading_cells([*sheet.columns]), rows_per_sheet),
+            partial(workbooks.write_files, uri, [*sheet.columns], rows_per_sheet),
             "file_name string, content binary",
         )
     )
+    about = about.withColumn("filled_headings", F.sort_array(headings)).select(*described)
     about = about.withColumnRenamed("_file_name", "file_name")
     return about.join(files, "file_name").select(*about.columns, "content")
 

@@ -9,7 +9,7 @@ from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.schemas import TABLE_SCHEMAS
 from ledgerwatch.sources import folders
 from ledgerwatch.sources.sinks import KeyedTable, empty_table, write_table
-from ledgerwatch.sources.tables import table_path
+from ledgerwatch.sources.tables import LANDING_DAY, table_path
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
@@ -25,7 +25,7 @@ def read_stream(
     # A stream's path has to be a folder or a pattern, so a single file is named by a pattern.
     if folders.is_file(spark, path):
         path = table_path(input_dir, f"{{{name}}}")
-    return reader.parquet(path)
+    return reader.parquet(path).drop(LANDING_DAY)
 
 
 def catch_up(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object]) -> None:

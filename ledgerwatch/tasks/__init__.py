@@ -1,4 +1,4 @@
-"""The little Python that runs inside Spark tasks: workbook bytes and HTTP calls.
+"""The little Python that runs inside Spark tasks: files, workbook bytes and HTTP calls.
 
 These modules import nothing else from the package and travel with the tasks that use them, so
 executors do not need the package installed.

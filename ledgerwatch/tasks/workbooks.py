@@ -1,14 +1,17 @@
 """Turning Arrow batches of workbook files into sheet rows, and sheet rows into files."""
 
 import itertools
-import posixpath
-import uuid
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 
-from ledgerwatch.tasks import xlsx
+from ledgerwatch.tasks import files, xlsx
+
+# A sheet has 16,384 columns. If a file has more fields, the last column holds the rest as JSON.
+COLUMNS_PER_SHEET = 16_384
+OVERFLOW_HEADING = "further_fields"
 
 _CELLS = pa.list_(
     pa.struct(
@@ -22,7 +25,6 @@ _CELLS = pa.list_(
     )
 )
 _ROWS_PER_BATCH = 5_000
-_BYTES_PER_BATCH = 16 * 1024 * 1024
 
 
 def _chunks(items: Iterable, size: int) -> Iterator[list]:
@@ -31,14 +33,14 @@ def _chunks(items: Iterable, size: int) -> Iterator[list]:
         yield chunk
 
 
-def _sheet_rows(content: bytes | None) -> Iterator[tuple[int, list, str | None]]:
+def _sheet_rows(content: bytes | None, continued: bool) -> Iterator[tuple[int, list, str | None]]:
     """Row number, cells and error. Row 1 is always there, and alone if the file is unreadable.
 
     So a file is read to its end before any row is given. A long sheet is then read again, not held.
     """
     first, rest = [], []
     try:
-        for number, cells in xlsx.read_first_sheet(content or b""):
+        for number, cells in xlsx.read_first_sheet(content or b"", continued):
             if number == 1:
                 first += cells
             elif len(rest) <= _ROWS_PER_BATCH:
@@ -52,19 +54,19 @@ def _sheet_rows(content: bytes | None) -> Iterator[tuple[int, list, str | None]]
     headings = {column: value for column, _, value in first}
     leftmost = set({headings[column]: column for column in sorted(headings, reverse=True)}.values())
     if len(rest) > _ROWS_PER_BATCH:
-        rest = (row for row in xlsx.read_first_sheet(content) if row[0] != 1)
+        rest = (row for row in xlsx.read_first_sheet(content, continued) if row[0] != 1)
     for number, cells in itertools.chain([(1, first)], rest):
         yield number, [(*cell, headings.get(cell[0]), cell[0] in leftmost) for cell in cells], None
 
 
-def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_files(continued: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each file's `content` by one row per sheet row: `sheet_row`, `cells` and `error`."""
     for batch in batches:
         about = batch.drop_columns(["content"])
         rows = (
             (index, *row)
             for index, content in enumerate(batch["content"])
-            for row in _sheet_rows(content.as_py())
+            for row in _sheet_rows(content.as_py(), continued)
         )
         for chunk in _chunks(rows, _ROWS_PER_BATCH):
             indexes, numbers, cells, errors = zip(*chunk)
@@ -76,37 +78,58 @@ def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _save(file_system: pyarrow.fs.FileSystem, path: str, content: bytes) -> None:
-    """Write under a hidden name first, so that a lost task leaves no half-written workbook."""
-    folder = posixpath.dirname(path)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished) as stream:
-        stream.write(content)
-    file_system.move(unfinished, path)
+def _workbook(fixed: Sequence[str], rows: Iterator[tuple], rows_per_sheet: int) -> bytes:
+    """A file of rows with the `xml` of their fixed cells and their `further` names and texts.
+
+    A first row without `xml` lists the file's further names, which become its last columns.
+    """
+    first, names = next(rows), []
+    if first[0] is None:
+        names = [cell["key"] for cell in first[1]]
+    else:
+        rows = itertools.chain([first], rows)
+    headings = [*fixed, *names]
+    if len(headings) > COLUMNS_PER_SHEET:
+        headings[COLUMNS_PER_SHEET - 1 :] = [OVERFLOW_HEADING]
+        names = headings[len(fixed) : -1]
+    places = {name: place for place, name in enumerate(names, start=len(fixed) + 1)}
+
+    def line(xml: str, further: list[dict] | None) -> str:
+        texts = {cell["key"]: cell["value"] for cell in further or ()}
+        cells = sorted((places[name], texts.pop(name)) for name in [*texts] if name in places)
+        if texts:
+            cells.append((len(headings), json.dumps(texts, ensure_ascii=False, sort_keys=True)))
+        return xml + xlsx.text_cells(cells)
+
+    heading_cells = xlsx.text_cells(enumerate(headings, start=1))
+    return xlsx.pack_sheets(heading_cells, itertools.starmap(line, rows), rows_per_sheet)
 
 
 def write_files(
-    folder_uri: str, headings: str, rows_per_sheet: int, batches: Iterable[pa.RecordBatch]
+    folder_uri: str | None,
+    headings: Sequence[str],
+    rows_per_sheet: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Save one workbook per run of rows with the same `file_name`: the headings, then their `xml`.
+    """Make one workbook per run of rows with the same `file_name`, and save it if given a folder.
 
     Gives one row per file, with its `content`.
     """
-    file_system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+    file_system, folder = FileSystem.from_uri(folder_uri) if folder_uri else (None, None)
     rows = (
         row
         for batch in batches
-        for row in zip(batch["file_name"].to_pylist(), batch["xml"].to_pylist())
+        for row in zip(*(batch[name].to_pylist() for name in ("file_name", "xml", "further")))
     )
     names, contents, size = [], [], 0
     for name, lines in itertools.groupby(rows, key=lambda row: row[0]):
-        content = xlsx.pack_sheets(headings, (xml for _, xml in lines), rows_per_sheet)
-        _save(file_system, f"{folder}/{name[:2]}/{name}", content)
+        content = _workbook(headings, (line[1:] for line in lines), rows_per_sheet)
+        if folder_uri:
+            files.save(file_system, f"{folder}/{name[:2]}/{name}", content)
         names.append(name)
         contents.append(content)
         size += len(content)
-        if size >= _BYTES_PER_BATCH:
+        if size >= files.BYTES_PER_BATCH:
             yield pa.record_batch({"file_name": names, "content": contents})
             names, contents, size = [], [], 0
     if contents:

@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
+from html import escape
 from itertools import chain, islice
 from xml.etree import ElementTree
 
@@ -19,7 +20,16 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 
 # The format writes characters that XML cannot hold as _xHHHH_.
+NOT_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]"
+LIKE_AN_ESCAPE = r"_(?=x[0-9A-Fa-f]{4})"
 _ESCAPED = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
+_TO_ESCAPE = re.compile(f"{LIKE_AN_ESCAPE}|\r|{NOT_IN_XML}")
+
+TEXT_START = '" t="inlineStr"><is><t xml:space="preserve">'
+TEXT_END = "</t></is></c>"
+_SHEET_NAME = "Dados {}"
+
+Rows = Iterator[tuple[int, list[Cell]]]
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
@@ -77,13 +87,15 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
-    """Each row's number and its cells that hold a value, as column, kind and written text."""
+def read_first_sheet(content: bytes, continued: bool = False) -> Rows:
+    """Each row's number and its cells that hold a value, as column, kind and written text.
+
+    With `continued`, the data rows of the sheets on which `pack_sheets` went on are numbered on.
+    """
     archive = zipfile.ZipFile(io.BytesIO(content))
     workbook = {kind: path for _, kind, path in _links(archive, "")}["officeDocument"]
-    first = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")[0]
-    namespace = first.tag.removesuffix("sheet")
-    sheet_id = {name.rpartition("}")[2]: value for name, value in first.items()}["id"]
+    sheets = ElementTree.fromstring(archive.read(workbook)).findall("{*}sheets/{*}sheet")
+    namespace = sheets[0].tag.removesuffix("sheet")
     links = _links(archive, workbook)
     shared = [
         _string(item, namespace)
@@ -92,8 +104,25 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
         for item in _elements(archive, path, "si")
     ]
 
+    def rows_of(sheet: ElementTree.Element) -> Rows:
+        sheet_id = {name.rpartition("}")[2]: value for name, value in sheet.items()}["id"]
+        part = {link_id: path for link_id, _, path in links}[sheet_id]
+        return _rows(_elements(archive, part, "row"), namespace, shared)
+
+    number = 0
+    for number, cells in rows_of(sheets[0]):
+        yield number, cells
+    for place, sheet in enumerate(sheets[1:] if continued else [], start=2):
+        if sheet.get("name") != _SHEET_NAME.format(place):
+            break
+        for _, cells in islice(rows_of(sheet), 1, None):
+            number += 1
+            yield number, cells
+
+
+def _rows(rows: Iterable[ElementTree.Element], namespace: str, shared: list[str]) -> Rows:
     row_number = 0
-    for row in _elements(archive, {link_id: path for link_id, _, path in links}[sheet_id], "row"):
+    for row in rows:
         row_number, column, cells = int(row.get("r", row_number + 1)), 0, []
         for cell in row.findall(namespace + "c"):
             column = _column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
@@ -106,6 +135,27 @@ def read_first_sheet(content: bytes) -> Iterator[tuple[int, list[Cell]]]:
             yield row_number, cells
 
 
+def _column_letters(number: int) -> str:
+    before, letter = divmod(number - 1, 26)
+    return (_column_letters(before) if before else "") + chr(ord("A") + letter)
+
+
+def cell_start(place: int) -> str:
+    """The start of the cell in a column, up to the end of its address."""
+    return f'<c r="{_column_letters(place)}{ROW_NUMBER}'
+
+
+def text_cells(texts: Iterable[tuple[int, str]]) -> str:
+    """The cells of texts, each with its column."""
+    return "".join(
+        cell_start(place)
+        + TEXT_START
+        + _TO_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(text))
+        + TEXT_END
+        for place, text in texts
+    )
+
+
 def _link_list(kind: str, targets: Iterable[str]) -> str:
     links = "".join(
         f'<Relationship Id="rId{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
@@ -120,7 +170,7 @@ def _describing_parts(sheets: list[str]) -> dict[str, str]:
         for sheet in sheets
     )
     names = "".join(
-        f'<sheet name="Dados {number}" sheetId="{number}" r:id="rId{number}"/>'
+        f'<sheet name="{_SHEET_NAME.format(number)}" sheetId="{number}" r:id="rId{number}"/>'
         for number in range(1, len(sheets) + 1)
     )
     return {

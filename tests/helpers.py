@@ -60,6 +60,27 @@ def run_sql(folder: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def rows_scanned(frame: DataFrame, column: str) -> int:
+    """How many rows evaluating a result reads from files, in all scans that read a column."""
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = frame.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if column in scan.schema().fieldNames()
+    )
+
+
+def spoil(*files: Path) -> None:
+    """Fill files with zeros, so that a job fails if it opens any of them."""
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def sheet_rows(content: bytes) -> tuple[list[str], list[dict[str, str]]]:
     """The headings of a workbook's first sheet, and each row's filled cells by heading."""
     first, *lines = dict(xlsx.read_first_sheet(content)).values()

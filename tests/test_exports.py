@@ -1,6 +1,7 @@
 """Exported workbooks read back as the rows they were made of."""
 
 import io
+import json
 import re
 import zipfile
 from collections import defaultdict
@@ -9,13 +10,15 @@ from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.plans import exports, tracing_sql
 from ledgerwatch.plans.budget_changes_sql import BUDGET_CHANGE_REPORT_SQL
 from ledgerwatch.plans.commitment_changes_sql import COMMITMENT_CHANGE_REPORT_SQL
 from ledgerwatch.plans.shared_sql import statement
 from ledgerwatch.schemas import BUDGET_AMOUNTS, camel_case
-from ledgerwatch.sources.endpoints import PAYABLES, SETTLEMENTS
+from ledgerwatch.sources.endpoints import COMMITMENTS, PAYABLES, SETTLEMENTS
+from ledgerwatch.sources.workbooks import Sheet, read_sheets, save_workbooks
 from ledgerwatch.tasks import xlsx
 from tests.helpers import dicts, rows, run_sql, sheet_rows
 from tests.tables import add_tables, body
@@ -111,14 +114,45 @@ def _unordered(sheets: dict) -> dict:
 
 def test_commitment_workbooks_keep_the_sheet_order(spark, awkward_dir):
     stored = """
-        SELECT * EXCLUDE (row_id, data_hora_extracao, stored_at, code, case_digits)
+        SELECT * EXCLUDE (row_id, run_id, data_hora_extracao, stored_at, code, case_digits)
         FROM current_commitments ORDER BY row_id"""
-    expected = _expected_sheets(awkward_dir, commitments=statement(stored))
-    found = _sheets(exports.export_commitment_workbooks(spark, awkward_dir))
-    assert found.keys() == expected.keys()
-    for name, lines in expected.items():
-        for line, cells in zip(lines, found[name], strict=True):
-            assert cells[: len(line)] == line
+    paths, expected = {name: field.path for name, field in COMMITMENTS.fields.items()}, defaultdict(list)
+    for row in run_sql(awkward_dir, statement(stored)):
+        lines = expected[row.pop("cnpj")]
+        lines.append({paths.get(name, name): str(v) for name, v in row.items() if v not in (None, "")})
+    files = rows(exports.export_commitment_workbooks(spark, awkward_dir), "cnpj", "content")
+    added = ("sigla_orgao", "data_hora_extracao")
+    assert expected == {
+        cnpj: [{k: v for k, v in line.items() if k not in added} for line in sheet_rows(content)[1]]
+        for cnpj, content in files
+    }
+
+
+def test_twenty_thousand_fields_give_each_creditor_its_own_columns(spark, input_dir):
+    fields = {f"c{n}": {f"f{n}_{key:03d}": str(key) for key in range(500)} for n in range(40)}
+    add_tables(
+        input_dir,
+        stored_commitments=[{"cnpj": cnpj} for cnpj in fields],
+        payable_responses=[{"cnpj": c, "body": body("lstCompromisso", f)} for c, f in fields.items()],
+    )
+    declared = [field.path for field in PAYABLES.fields.values()]
+    files = rows(exports.export_trace_workbooks(spark, input_dir), "cnpj", "content")
+    assert {cnpj: sheet_rows(content) for cnpj, content in files} == {
+        cnpj: ([*declared, *own], [own]) for cnpj, own in fields.items()
+    }
+
+
+def test_fields_beyond_a_sheets_width_share_its_last_column(spark):
+    cells = "transform(sequence(1, 16390), n -> struct(lpad(n, 5, '0'), string(id)))"
+    sheet = Sheet({"id": F.col("id")}, ["id"], further=F.expr(cells))
+    table = spark.range(3).withColumn("cnpj", F.lit("A"))
+    files = save_workbooks(table, ["cnpj"], sheet, rows_per_sheet=2)
+    headings, (_, line) = sheet_rows(files.first().content)
+    overflow = json.loads(line.pop(headings[-1]))
+    assert (len(headings), len(overflow)) == (16_384, 8)
+    assert line | overflow == dict.fromkeys(["id", *(f"{n:05d}" for n in range(1, 16_391))], "1")
+    read = read_sheets(files, "cnpj", continued=True).selectExpr("sheet_row", "cells[0].value AS id")
+    assert rows(read) == [(1, "id"), (2, "0"), (3, "1"), (4, "2")]
 
 
 def test_report_workbooks_hold_the_reports_with_additions_first(spark, awkward_dir):

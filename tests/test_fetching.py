@@ -3,6 +3,7 @@
 import email.message
 import io
 import json
+import os
 import urllib.error
 import urllib.request
 import urllib.response
@@ -10,6 +11,7 @@ import uuid
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
@@ -17,10 +19,11 @@ from ledgerwatch.plans.extracts import commitment_snapshot
 from ledgerwatch.plans.fetching import rehearse_fetch, rest_fetch_live
 from ledgerwatch.plans.responses import refetch_requests
 from ledgerwatch.sources import rest
-from ledgerwatch.sources.endpoints import SETTLEMENTS
+from ledgerwatch.sources.endpoints import COMMITMENTS, SETTLEMENTS
+from ledgerwatch.sources.landed import LandedTable
 from ledgerwatch.sources.tables import read_table
-from ledgerwatch.tasks.calls import Call, over_http
-from tests.helpers import Stopped, dicts, rows, settings
+from ledgerwatch.tasks.calls import Call, KeptConnections, make_calls, over_http
+from tests.helpers import Stopped, dicts, rows, settings, spoil
 from tests.tables import add_tables, run
 
 TOKEN = "made-up-token"
@@ -124,6 +127,8 @@ def test_every_hop_is_driven_by_the_one_before(spark, call_log, input_dir):
             return 200, json.dumps({"metaDados": {"qtdPaginas": 2}, "lstEmpenhos": [item]})
         if endpoint == "liquidacoes" and query["codEmpenho"] == "72":
             return 200, json.dumps({"lstLiquidacoes": [{"codLiquidacao": 500}]})
+        if query == {"anoEmpenho": "2025", "cnpjCpfCredor": "A"}:
+            return 200, json.dumps({"lstCompromisso": []})
         return None, None
 
     add_tables(
@@ -132,17 +137,20 @@ def test_every_hop_is_driven_by_the_one_before(spark, call_log, input_dir):
         watchlist=[{}, {"despesa": "shares the request"}],
         stored_commitments=[{"cod_empenho": "replaced"}, {"cnpj": "B", "cod_empenho": "8"}],
     )
-    summary = rest_fetch_live(spark, input_dir, input_dir, _service(call_log, reply))
-
-    assert rows(summary, "source", "endpoint", "outcome", "responses") == [
-        ("live", "CompromissosPagar", "failed", 7),
-        ("live", "despesas", "failed", 1),
-        ("live", "empenhos", "failed", 1),
-        ("live", "empenhos", "ok", 2),
-        ("live", "liquidacoes", "failed", 2),
-        ("live", "liquidacoes", "ok", 1),
+    asked = rest_fetch_live(spark, input_dir, input_dir, _service(call_log, reply))
+
+    assert rows(asked.groupBy("endpoint", "outcome").count()) == [
+        ("CompromissosPagar", "empty", 1),
+        ("CompromissosPagar", "failed", 5),
+        ("despesas", "failed", 1),
+        ("empenhos", "failed", 1),
+        ("empenhos", "ok", 2),
+        ("liquidacoes", "failed", 2),
+        ("liquidacoes", "ok", 1),
     ]
-    assert len(_calls(call_log)) == 14
+    assert (["2", "A", "2025", "03", "2"], 1) in rows(asked, "parameters", "records")
+    assert len(_calls(call_log)) == 13
+    assert rows(spark.read.parquet(f"{input_dir}/unanswered/payable_responses")) == [("B",)]
     searches = read_table(spark, input_dir, "payable_responses")
     assert rows(searches, "cnpj", "nr_nlp", "numero_empenho", "nr_processo") == [
         ("A", "", "", ""),
@@ -151,7 +159,6 @@ def test_every_hop_is_driven_by_the_one_before(spark, call_log, input_dir):
         ("A", "", "72", ""),
         ("A", "500", "", ""),
         ("B", "", "", ""),
-        ("B", "", "8", ""),
     ]
     snapshot = commitment_snapshot(spark, input_dir)
     assert rows(snapshot, "run_id", "cod_empenho") == [(2, "71.0"), (2, "72.0")]
@@ -160,20 +167,79 @@ def test_every_hop_is_driven_by_the_one_before(spark, call_log, input_dir):
 def test_a_rehearsal_must_be_asked_for_and_lands_apart(spark, awkward_dir):
     with pytest.raises(ValueError, match=rest.URL_SETTING):
         rest_fetch_live(spark, awkward_dir)
-    summary = rehearse_fetch(spark, awkward_dir)
-    assert {source for source, _ in rows(summary, "source", "endpoint")} == {"recorded"}
     with pytest.raises(ValueError, match="rehearsal"):
-        rehearse_fetch(spark, awkward_dir, awkward_dir)
+        rehearse_fetch(spark, awkward_dir, f"file://{awkward_dir}/")
 
 
 def test_the_landed_table_is_not_read_again_for_each_wave(spark, call_log, output_dir, monkeypatch):
-    reads, read = [], rest.read_table_or_empty
-    monkeypatch.setattr(rest, "read_table_or_empty", lambda *args: reads.append(1) or read(*args))
+    reads, read = [], LandedTable.rows
+    monkeypatch.setattr(LandedTable, "rows", lambda *args: reads.append(1) or read(*args))
     service = _service(call_log, lambda _, query: (200, "{}"), wave_size=1)
     rest.land(_requests(spark, *"123"), SETTLEMENTS, service, output_dir)
     assert (len(reads), len(_calls(call_log))) == (1, 3)
 
 
+@pytest.mark.parametrize("endpoint", [COMMITMENTS, SETTLEMENTS], ids=["by run", "by day"])
+def test_landing_reads_no_earlier_run(spark, call_log, input_dir, output_dir, endpoint):
+    request = {"cod_empenho": "7"} if endpoint == SETTLEMENTS else {}
+    add_tables(input_dir, **{endpoint.table: [{"response_id": 900, **request}]})
+    earlier, table = read_table(spark, input_dir, endpoint.table), LandedTable(spark, output_dir, endpoint)
+    table.append(earlier)
+    table.index().refresh()
+    spoil(*Path(table.path).glob("*/*.parquet"))
+
+    service = _service(call_log, lambda *_: (200, json.dumps({endpoint.list_field: []})))
+    since = run(2, 24)["started_at"]
+    rest.land(earlier.drop("run_id").selectExpr("*", "2 AS run_id"), endpoint, service, output_dir, since)
+    later = table.rows().where("run_id = 2") if table.is_by_run else table.rows(since)
+    ((response_id,),) = rows(later, "response_id")
+    assert response_id > 900 and len(list(Path(table.path).glob("*=*"))) == 2
+
+
+def test_a_task_keeps_its_connection_until_it_fails_or_is_dropped():
+    connections, (readable, other_end) = [], os.pipe()
+    os.close(other_end)
+
+    class Connection:
+        """Stands in for the network. Each path names what becomes of its call."""
+
+        def __init__(self, host: str, timeout: float):
+            self.host, self.sent, self.sock, self.is_open = host, [], None, True
+            connections.append(self)
+
+        def request(self, method: str, path: str, headers: dict) -> None:
+            self.sent.append((path.rpartition("/")[2], "Authorization" in headers))
+
+        def getresponse(self):
+            fate, headers = self.sent[-1][0], email.message.Message()
+            if fate == "timeout":
+                raise TimeoutError
+            self.sock = readable if fate == "dropped" else None
+            headers["Location"] = "https://other.example.test/target"
+            status = {"busy": 503, "moved": 302}.get(fate, 200)
+            reply = urllib.response.addinfourl(io.BytesIO(fate.encode()), headers, "", status)
+            reply.reason = fate
+            return reply
+
+        def close(self) -> None:
+            self.is_open = False
+
+    fates = ["ok", "busy", "moved", "timeout", "dropped", "last"]
+    unused = dict.fromkeys(["recorded_status", "recorded_body"], [None])
+    batches = [pa.record_batch({"url": [ADDRESS + fate], **unused}) for fate in fates]
+    replies = make_calls(over_http, TOKEN, 60, batches, lambda: KeptConnections(secure=Connection))
+    bodies = [batch["body"][0].as_py() for batch in replies]
+    os.close(readable)
+    assert bodies == ["ok", "busy", "target", None, "dropped", "last"]
+    assert [connection.sent for connection in connections] == [
+        [(fate, True) for fate in fates[:4]],
+        [("target", False)],
+        [("dropped", True)],
+        [("last", True)],
+    ]
+    assert not any(connection.is_open for connection in connections)
+
+
 def test_a_named_service_needs_a_sound_token(spark, monkeypatch):
     with settings(spark, {rest.URL_SETTING: ADDRESS}):
         monkeypatch.delenv(rest.TOKEN_VARIABLE, raising=False)

@@ -208,6 +208,9 @@ def test_undeclared_amounts_are_compared_on_request(spark, input_dir):
     add_tables(input_dir, extraction_runs=[run(1, 0), run(2, 24)], commitment_pages=pages)
     changes = monitor.commitment_monitor(spark, input_dir, every_amount=True).where("run_id = 2")
     assert rows(changes, "campo_alterado", "valor_atualizado") == [("valRetido", "R$ 2,50")]
+    add_rows(input_dir, "recipients", [{"email": "ana@example.test"}])
+    queued = cycle.daily_cycle(spark, input_dir, every_amount=True)
+    assert rows(queued, "run_id", "commitment_rows") == [(1, 1), (2, 1)]
 
 
 def test_a_later_start_compares_with_what_an_earlier_one_published(spark, input_dir, output_dir):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerwatch.plans import publishing, publishing_sql
+from ledgerwatch.plans import items, publishing, publishing_sql
 from tests.helpers import Stopped, assert_same_rows, run_sql, stop
 from tests.tables import add_rows, read_rows
 
@@ -32,13 +32,14 @@ def test_stepwise_loads_equal_one_load(spark, awkward_dir, tmp_path, output_dir,
     assert_same_rows(result, run_sql(awkward_dir, getattr(publishing_sql, f"{name.upper()}_SQL")))
 
 
-def test_a_merge_stopped_after_its_register_counts_nothing_twice(
-    spark, awkward_dir, input_dir, output_dir, monkeypatch
+@pytest.mark.parametrize("step", ["last_values", "join_lookup"])
+def test_a_merge_stopped_before_or_after_its_register_counts_nothing_twice(
+    spark, awkward_dir, input_dir, output_dir, monkeypatch, step
 ):
     _deliver(awkward_dir, input_dir, ONE_LATE[0])
     publishing.merge_commitment_items(spark, input_dir, output_dir)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(publishing, "last_values", stop)
+        patch.setattr(items, step, stop)
         publishing.merge_commitment_items(spark, awkward_dir, output_dir)
     merged = publishing.merge_commitment_items(spark, awkward_dir, output_dir)
     assert_same_rows(merged, run_sql(awkward_dir, publishing_sql.MERGE_COMMITMENT_ITEMS_SQL))

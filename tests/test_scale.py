@@ -22,7 +22,7 @@ from ledgerwatch.sources.responses import read_responses, with_typed_records
 from ledgerwatch.sources.runs import read_runs
 from ledgerwatch.sources.sinks import write_table
 from ledgerwatch.sources.tables import read_budget_lines, read_table
-from ledgerwatch.tasks import calls, workbooks
+from ledgerwatch.tasks import calls, files, workbooks
 from tests.helpers import rows, settings
 from tests.tables import add_rows, add_tables
 
@@ -128,6 +128,8 @@ def test_task_code_loads_where_the_package_is_not_installed():
     functions = [
         calls.make_calls,
         calls.over_http,
+        files.open_folders,
+        files.deliver,
         workbooks.read_files,
         workbooks.write_files,
     ]

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerwatch.session import run_together, work_folder
-from ledgerwatch.sources import folders
+from ledgerwatch.sources import folders, sinks
 from ledgerwatch.sources.sinks import KeyedTable, rewrite, write_runs, write_snapshots, write_table
 from ledgerwatch.sources.workspace import Workspace
 from tests.helpers import Stopped, rows, stop
@@ -47,6 +47,24 @@ def test_an_empty_extract_never_wipes_a_snapshot(spark, frame, output_dir):
     assert sorted(Path(output_dir, "run_id=1").iterdir()) == untouched
 
 
+def test_a_stop_inside_the_commit_loses_no_creditor_that_was_carried_over(
+    spark, frame, output_dir, monkeypatch
+):
+    def lose_run_and_stop(_, path, run_ids):
+        write_runs(frame(), path, run_ids)
+        raise Stopped
+
+    write_snapshots(frame(("A", 1, 1), ("B", 1, 2)), output_dir, [1])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(sinks, "write_runs", lose_run_and_stop)
+        write_snapshots(frame(("A", 1, 3)), output_dir, [1])
+    assert _stored(spark, output_dir) == []
+    write_snapshots(frame(("C", 2, 4)), output_dir, [2])
+    assert _stored(spark, output_dir) == [("A", 1, 3), ("B", 1, 2), ("C", 2, 4)]
+    write_snapshots(frame(), output_dir, [1, 2], withdrawn=frame(("B", 1, 0), ("C", 2, 0)))
+    assert _stored(spark, output_dir) == [("A", 1, 3)]
+
+
 def test_keys_are_replaced_and_cleared_across_a_full_rewrite(spark, frame, output_dir):
     table = KeyedTable(spark, output_dir, ["cnpj"], max_updates=2)
     table.replace(frame(("A", 1, 1), ("A", 1, 2), ("B", 1, 3), ("C", 1, 4)))

@@ -12,6 +12,7 @@ from ledgerwatch.plans import workbooks
 from ledgerwatch.plans.monitor import budget_monitor
 from ledgerwatch.plans.onboarding import onboard_creditors, store_snapshots
 from ledgerwatch.schemas import WATCHLIST_CODES
+from ledgerwatch.sources.files import list_files
 from ledgerwatch.sources.runs import start_run
 from ledgerwatch.sources.sinks import KeyedTable
 from ledgerwatch.sources.tables import read_table
@@ -289,3 +290,18 @@ def test_a_primary_file_of_zero_bytes_is_damaged_not_absent(spark, tmp_path, out
     unreadable = spark.read.parquet(f"{output_dir}/quarantine/snapshot_files")
     assert rows(unreadable, "cnpj", "folder") == [("A", "primary")]
     assert workbooks.read_files(spark, "", str(tmp_path / "é + 100%")).count() == 2
+
+
+def test_files_are_listed_by_tasks_and_only_wanted_ones_are_opened(spark, tmp_path):
+    names = [f"c{n}/inputs/{name}" for n in range(30) for name in ("emails.xlsx", "other.xlsx")]
+    for name in [*names, "c1/.hidden/emails.xlsx", "c1/inputs/_emails.xlsx"]:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name)
+    listed = list_files(spark, str(tmp_path))
+    assert listed.inputFiles() == [] and len(set(rows(listed.selectExpr("spark_partition_id()")))) > 1
+    files = workbooks.read_files(spark, "", str(tmp_path), ["emails.xlsx"])
+    assert rows(files.where("modified_at IS NOT NULL"), "path", "content") == [
+        (name, name.encode() if "emails" in name else None) for name in sorted(names)
+    ]
+    with pytest.raises(FileNotFoundError):
+        workbooks.read_files(spark, "", str(tmp_path / "absent"))
