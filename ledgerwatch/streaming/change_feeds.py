@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.diff import consecutive_pairs, paired_runs
 from ledgerwatch.operators.shaping import columns_starting
-from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, snapshot_summaries
+from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, named_runs, snapshot_summaries
 from ledgerwatch.plans.budget_changes import budget_change_table
 from ledgerwatch.plans.commitment_changes import commitment_change_table
 from ledgerwatch.schemas import ATTACHMENT_PREFIX, COMMITMENT_AMOUNTS, WATCHED_AMOUNTS
 from ledgerwatch.session import work_folder
-from ledgerwatch.sources import folders
-from ledgerwatch.sources.runs import finished_runs
 from ledgerwatch.sources.sinks import KeyedTable, empty_table, read_or_empty, write_table
 from ledgerwatch.sources.tables import table_path, with_item_key, with_line_key
 from ledgerwatch.streaming.base import catch_up, read_stream
+from ledgerwatch.streaming.run_log import RunLog
 
 
 class ChangeFeed:
@@ -57,14 +56,15 @@ class ChangeFeed:
     def compare(self, is_due: Column) -> None:
         """Replace the changes of the snapshots that are due.
 
-        `is_due` may use `run_id`, and `touched_in`: the last batch with rows of the snapshot or of
-        its predecessor.
+        `is_due` may use `run_id`, `previous_run_id`, and `touched_in`: the last batch with rows of
+        the snapshot or of its predecessor.
         """
         arrivals = self.arrivals()
         own_or_previous = in_run_order().rowsBetween(-1, 0)
         due = (
             arrivals.groupBy(*SNAPSHOT)
             .agg(F.max(F.max("batch_id")).over(own_or_previous).alias("touched_in"))
+            .withColumn("previous_run_id", F.lag("run_id").over(in_run_order()))
             .where(is_due)
         )
         all_pairs = consecutive_pairs(arrivals, self._optional)
@@ -80,40 +80,31 @@ def stream_budget_change_feed(
     input_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    complete_through: int | None = None,
 ) -> DataFrame:
     """Report budget changes continuously, as runs become complete in order.
 
-    A run is complete once rows of a later one arrive, so the newest run is held back in every
-    batch. It is compared once its writer has marked it finished, as `store_snapshots` does through
-    `runs.mark_finished`. A table that is a single file is complete.
+    One stream takes in the rows and logs the runs that are complete. A second follows that log, and
+    is the only one to compare. A run is complete once rows of a later one arrive. The newest is
+    complete if it is within `complete_through`, where that is given. Else it needs its writer's
+    mark, as `store_snapshots` sets it; in a table without any marks, a `_SUCCESS` that no data file
+    has followed will do, and so will being a single file. Until then it is in `waiting_runs`.
     """
-    # Looked at before the stream lists its files, so that all files of a marked run are among them.
-    table = table_path(input_dir, "stored_budget")
-    is_one_file = folders.is_file(spark, table)
-    finished = set() if is_one_file else finished_runs(spark, table)
-
     folder = f"{output_dir or work_folder(spark, 'stream')}/budget_change_feed"
+    log = RunLog(spark, folder, table_path(input_dir, "stored_budget"), complete_through)
     lines = with_line_key(read_stream(spark, input_dir, "stored_budget", files_per_batch)).select(
         *SNAPSHOT, "row_id", "dotacao", "dotacao_exclusiva", "data_hora_extracao", *WATCHED_AMOUNTS
     )
     feed = ChangeFeed(lines, folder, budget_change_table)
-    run_id = F.col("run_id")
+    catch_up(lines, folder, feed.keep)
+    log.note(dict(feed.arrivals().groupBy("run_id").max("batch_id").collect()))
 
-    def compare_complete_runs(batch: DataFrame, batch_id: int) -> None:
-        feed.keep(batch, batch_id)
-        earlier = F.when(F.col("batch_id") < batch_id, run_id)
-        newest, held_back = feed.arrivals().agg(F.max(run_id), F.max(earlier)).first()
-        is_new = (F.col("touched_in") == batch_id) | (run_id == F.lit(held_back))
-        feed.compare(is_new & (run_id < F.lit(newest)))
-
-    catch_up(lines, folder, compare_complete_runs)
-
-    newest, last_batch = feed.arrivals().agg(F.max(run_id), F.max("batch_id")).first()
-    caught_up = f"{folder}/caught_up/{last_batch}"
-    is_complete = newest in finished or (is_one_file and newest is not None)
-    if is_complete and not folders.exists(spark, caught_up):
-        feed.compare(run_id == newest)
-        folders.mark(spark, caught_up)
+    def compare(completed: DataFrame, _: int) -> None:
+        run_ids = named_runs(completed, "run_id")
+        is_touched = F.col("run_id").isin(run_ids) | F.col("previous_run_id").isin(run_ids)
+        feed.compare(is_touched & ~F.col("run_id").isin(log.waiting()))
+
+    catch_up(log.stream(), f"{folder}/comparisons", compare)
     return feed.table.read()
 
 

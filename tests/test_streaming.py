@@ -101,6 +101,26 @@ def test_a_half_written_run_is_never_compared(spark, awkward_dir, input_dir, out
     assert_same_rows(feed(spark, input_dir, output_dir), expected)
 
 
+def test_a_folder_written_by_spark_is_complete_until_more_data_follows(
+    spark, awkward_dir, input_dir, output_dir
+):
+    def waiting() -> list[tuple]:
+        return rows(spark.read.parquet(f"{output_dir}/budget_change_feed/waiting_runs"))
+
+    stored = spark.read.parquet(f"{awkward_dir}/stored_budget.parquet")
+    stored.repartition(3).write.parquet(f"{input_dir}/stored_budget.parquet")
+    expected = run_sql(awkward_dir, change_feeds_sql.STREAM_BUDGET_CHANGE_FEED_SQL)
+    feed = change_feeds.stream_budget_change_feed
+    assert_same_rows(feed(spark, input_dir, output_dir, files_per_batch=2), expected)
+    assert waiting() == []
+
+    add_rows(input_dir, "stored_budget", [{"run_id": 50, "dotacao": "half of a run"}])
+    assert_same_rows(feed(spark, input_dir, output_dir), expected)
+    assert waiting() == [(50,)]
+    changes = feed(spark, input_dir, output_dir, complete_through=50)
+    assert (rows(changes.where("run_id = 50"), "dotacao"), waiting()) == ([("half of a run",)], [])
+
+
 def test_late_snapshots_correct_their_successors(
     spark, awkward_dir, input_dir, output_dir, monkeypatch
 ):
