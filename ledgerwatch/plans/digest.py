@@ -20,6 +20,7 @@ from ledgerwatch.plans.commitment_changes import latest_commitment_report
 from ledgerwatch.plans.reports import REPORTS, Report, per_report
 from ledgerwatch.schemas import TABLE_SCHEMAS
 from ledgerwatch.session import run_together, work_folder
+from ledgerwatch.sources import folders
 from ledgerwatch.sources.sinks import rewrite, write_table
 from ledgerwatch.sources.tables import highest_row_id, read_table, read_whole_table, table_path
 from ledgerwatch.sources.workspace import Workspace
@@ -202,6 +203,12 @@ def _replace_waiting(spark: SparkSession, input_dir: str, folder: str, report: R
     def standing() -> DataFrame:
         new = work.stage(_LATEST_REPORTS[report.dataset](spark, input_dir))
         waiting = read_whole_table(spark, input_dir, table)
+        if folders.exists(spark, table_path(folder, table)):
+            own = read_whole_table(spark, folder, table)
+            others = join_lookup(waiting, own.select("cnpj").distinct(), ["cnpj"], "left_anti")
+            others = number_rows(others, [], ["row_id"], "row_id", stage=work.stage)
+            others = others.withColumn("row_id", F.col("row_id") + highest_row_id(own))
+            waiting = union_all([own, others])
         kept = join_lookup(waiting, new.select("cnpj").distinct(), ["cnpj"], "left_anti")
         numbered = (
             number_rows(new, [], ["cnpj", *report.row_order], "row_id", stage=work.stage)
@@ -223,7 +230,8 @@ def reports_to_digest(
     """Replace the waiting reports by the latest changes, and queue the digest of what then stands.
 
     Both report tables are written to `output_dir/tables`, which may be `input_dir`. A creditor
-    without changes keeps its earlier report, so a report never mixes old and new rows.
+    without changes keeps its earlier report, so a report never mixes old and new rows. That is the
+    one written there by an earlier call, else the one in `input_dir`.
     """
     output_dir = output_dir or work_folder(spark, "reports_to_digest")
     folder = f"{output_dir}/tables"

@@ -112,6 +112,15 @@ def test_nothing_goes_out_after_local_midnight(spark, awkward_dir):
     assert digest.digest_outbox(spark, awkward_dir, clock=clock).isEmpty()
 
 
+def test_a_quiet_run_leaves_the_days_report_in_a_separate_folder(spark, input_dir, output_dir):
+    line = {"dotacao": "a", "val_disponivel": 1}
+    add_tables(input_dir, recipients=[{"cnpj": cnpj, "email": "a@x.test"} for cnpj in "AB"])
+    for run_id, waiting in ((1, []), (2, [{"cnpj": "B"}])):
+        add_tables(input_dir, stored_budget=[{"run_id": run_id, **line}], budget_report_rows=waiting)
+        messages = digest.reports_to_digest(spark, input_dir, output_dir, MORNING)
+    assert rows(messages, "cnpj", "budget_rows") == [("A", 1), ("B", 1)]
+
+
 def test_latest_changes_replace_waiting_reports_and_go_out(spark, output_dir):
     old = {"data_hora_extracao": "04/03/2025 08:00:00", "dotacao": "old"}
     tables = add_tables(
