@@ -33,6 +33,7 @@ def _options(now: datetime) -> dict[str, dict]:
         "company": {"help": "company code of settlement requests"},
         "count": {"type": int, "help": "how many to keep"},
         "files_per_batch": {"type": int, "help": "most files of a table in one batch"},
+        "complete_through": {"type": int, "help": "the last run whose rows have all been written"},
         "every_amount": {"action": "store_true", "help": "also compare undeclared amounts"},
         "split": {"action": "store_true", "help": "a file per sheet for groups longer than one"},
         "memory": {"type": int, "help": "how many snapshots a model's features look back on"},

@@ -6,7 +6,9 @@ from ledgerwatch.plans import (
     budget_positions,
     chains,
     commitment_changes,
+    corrections,
     cycle,
+    destinations,
     digest,
     estimates,
     exports,
@@ -20,6 +22,7 @@ from ledgerwatch.plans import (
     responses,
     snapshot_quality,
     tracing,
+    upkeep,
     watchlist,
     workbooks,
 )
@@ -44,8 +47,10 @@ _JOBS = (
     commitment_changes.commitment_change_history,
     commitment_changes.retrace_commitments,
     commitment_changes.false_additions,
+    corrections.apply_late_responses,
     cycle.daily_cycle,
     cycle.digest_attachments,
+    destinations.destination_workbooks,
     digest.clean_recipients,
     digest.report_status,
     digest.digest_gate,
@@ -99,6 +104,8 @@ _JOBS = (
     tracing.probe_keys,
     tracing.settlements_by_commitment,
     tracing.payables_trace,
+    upkeep.compact_responses,
+    upkeep.index_snapshots,
     watchlist.expense_requests,
     watchlist.validate_watchlist,
     watchlist.shared_request_lines,
