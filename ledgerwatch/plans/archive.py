@@ -2,8 +2,8 @@
 
 A dataset's archive has the `rows`, a `register` of the snapshots that are there in full, and a list
 of those that have `expired`. A snapshot is registered after its rows are written, and struck off
-before they go, so whatever the register lists can be trusted. The register also has a digest of each
-snapshot's content, by which a corrected version is told from the one already there.
+before they go, so whatever the register lists can be trusted. The register also has a digest of
+each snapshot's content, by which a corrected version is told from the one already there.
 """
 
 from collections.abc import Callable, Sequence
@@ -80,7 +80,8 @@ class Archive:
 
         Only those are read and written that the register lacks or has with another digest. A run
         is registered after its rows, and from those rows as read back, so a stop in between just
-        has it written again. Archived snapshots of the `whole_runs` that are not listed are removed.
+        has it written again. Archived snapshots of the `whole_runs` that are not listed are
+        removed.
         """
         if stored_runs(self._spark, self._rows).intersection(whole_runs):
             self._remove(lambda present: withdrawn_snapshots(present, snapshots, whole_runs))
@@ -126,7 +127,7 @@ class Archive:
         return _without(rows, self._expired.read()) if self._expired.exists() else rows
 
     def _remove(self, choose: Callable[[DataFrame], DataFrame]) -> None:
-        """Take the snapshots that `choose` picks of those present out of the register and the rows."""
+        """Strike off and then remove the snapshots that `choose` picks of those present."""
         for path in (self._register, self._rows):
             present = read_or_empty(self._spark, path, "cnpj string, run_id bigint").distinct()
             gone = choose(present)

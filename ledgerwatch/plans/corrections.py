@@ -63,7 +63,8 @@ def _load_kept_tables(monitor: Monitor, runs: list[Run]) -> DataFrame:
         published = number_rows(
             monitor.as_stored(due_ids), SNAPSHOT, dataset.stored_order, "row_id", stage=work.stage
         )
-        snapshots = work.stage(monitor.stored_snapshots().unionByName(describe_snapshots(published)))
+        arrived = describe_snapshots(published)
+        snapshots = work.stage(monitor.stored_snapshots().unionByName(arrived))
         stored = read_whole_table(spark, monitor.input_dir, STORED_TABLES[dataset.name])
         not_published = snapshots.join(monitor.summaries(), [*SNAPSHOT], "left_anti")
         rows = union_all([rows_of_snapshots(stored, not_published), published])

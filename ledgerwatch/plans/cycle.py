@@ -20,7 +20,7 @@ from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.runs import Run, run_start, write_unfinished
 from ledgerwatch.sources.sinks import read_or_empty, write_runs
 from ledgerwatch.sources.tables import read_table
-from ledgerwatch.sources.workbooks import Sheet, file_path, save_workbooks
+from ledgerwatch.sources.workbooks import file_path, save_workbooks
 from ledgerwatch.sources.workspace import Workspace
 
 QUEUED_SCHEMA = (

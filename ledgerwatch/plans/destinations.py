@@ -7,7 +7,7 @@ either the old files to compare with again, or new ones whose changes are alread
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from functools import partial
 
@@ -59,7 +59,7 @@ def _cell_amount(cell: Column) -> Column:
     return _amount(cell.value, cell.kind == "number")
 
 
-def _further_amounts(fields: Column, read) -> Column:
+def _further_amounts(fields: Column, read: Callable[[Column], Column]) -> Column:
     """Those of a map's undeclared fields that are named like an amount and `read` as one."""
     named = F.map_filter(fields, lambda name, _: name.startswith(MEASURE_PREFIX))
     undeclared = without_keys(named, [*map(camel_case, COMMITMENT_AMOUNTS)])
@@ -73,7 +73,8 @@ def _compared_cells(dataset: Dataset) -> dict[str, Column]:
     if dataset == COMMITMENT_ITEMS:
         declared = {name: _cell_amount(cell[camel_case(name)]) for name in COMMITMENT_AMOUNTS}
         texts = {
-            name: cell_text(F.coalesce(cell[camel_case(name)], cell[name])) for name in ITEM_IDENTIFIERS
+            name: cell_text(F.coalesce(cell[camel_case(name)], cell[name]))
+            for name in ITEM_IDENTIFIERS
         }
         return {**texts, **declared, FURTHER_AMOUNTS: _further_amounts(cell, _cell_amount)}
     amounts = {name: _cell_amount(cell[camel_case(name)]) for name in WATCHED_AMOUNTS}
@@ -91,7 +92,7 @@ class _SharedFiles:
         )
 
     def advance(self, first_destination: str) -> None:
-        """Take the runs after the last that wrote a file: report their changes, keep their files."""
+        """Report the changes and keep the files of the runs after the last that wrote any."""
         spark, dataset, last = self._spark, self._dataset, self._last_run()
         landed = landed_runs(spark, self._input_dir, dataset.endpoint)
         if not (runs := [run for run in landed if last is None or run.run_id > last]):
@@ -117,7 +118,7 @@ class _SharedFiles:
             self._keep(files.join(latest, "cnpj").join(origins, "cnpj", "left"), runs)
 
     def deliver(self, destination: str) -> DataFrame:
-        """Give a destination the files that it has not had or has lost; describe all as read back."""
+        """Give a destination the files that it lacks, and describe all of them as read back."""
         last, local = self._last_run(), self._local.read()
         wanted = local.withColumns({"path": self._path(), "is_due": self._is_pending(destination)})
         files = stage(deliver_files(wanted, destination).drop("path", "is_due"))
@@ -162,7 +163,8 @@ class _SharedFiles:
         """The sheet rows of the creditors' standing files, and the `origin` run of those we wrote.
 
         The destination's file counts, unless it is absent, unreadable or still to be replaced by
-        the local copy. Unreadable files are set aside with their bytes, as they will be overwritten.
+        the local copy. Unreadable files are set aside with their bytes, as they will be
+        overwritten.
         """
         local = self._local.read().join(creditors, "cnpj", "left_semi")
         candidates = [local.selectExpr("cnpj", "false AS is_shared", "run_id AS origin", "content")]
@@ -178,7 +180,8 @@ class _SharedFiles:
         chosen = (
             sheets.where("sheet_row = 1 AND error IS NULL")
             .groupBy("cnpj")
-            .agg(F.max("is_shared").alias("is_shared"), F.max_by("origin", "is_shared").alias("origin"))
+            .agg(F.max("is_shared"), F.max_by("origin", "is_shared"))
+            .toDF(*file, "origin")
         )
         rows = join_lookup(sheets.where("sheet_row > 1"), chosen, file, "left_semi")
         return rows, chosen.drop("is_shared")
@@ -247,9 +250,12 @@ def destination_workbooks(
         files = _SharedFiles(spark, input_dir, output_dir, dataset)
         files.advance(paths[0])
         found = run_together(spark, *[partial(files.deliver, path) for path in by_name.values()])
-        return union_all(rows.withColumn("folder", F.lit(name)) for name, rows in zip(by_name, found))
+        return union_all(
+            rows.withColumn("folder", F.lit(name)) for name, rows in zip(by_name, found)
+        )
 
-    return union_all(run_together(spark, *[partial(serve, dataset) for dataset in DATASETS])).select(
+    served = run_together(spark, *[partial(serve, dataset) for dataset in DATASETS])
+    return union_all(served).select(
         "cnpj",
         "folder",
         "file_name",

@@ -28,7 +28,9 @@ from ledgerwatch.sources.workbooks import FURTHER_CELLS, ROWS_PER_SHEET, Sheet,
 from ledgerwatch.sources.workspace import Workspace
 
 # Columns that say whose row this is and where it stands; a sheet shows that by its file and order.
-_BOOKKEEPING = ("cnpj", "run_id", "row_id", "watchlist_row_id", "num_pagina", "position", "stored_at")
+_BOOKKEEPING = (
+    "cnpj", "run_id", "row_id", "watchlist_row_id", "num_pagina", "position", "stored_at"
+)
 
 # The columns that the library adds to records, before and after their declared fields.
 _LEADING = ("contrato_gestao", "secretaria", "dotacao", "dotacao_exclusiva", "cod_empenho")
@@ -49,8 +51,8 @@ def _further_cells(rows: DataFrame, fixed: Mapping[str, str]) -> Column:
     def renamed(entries: Column, prefix: str, taken: Column) -> Column:
         def cell(entry: Column) -> Column:
             key = F.concat(F.lit(prefix), entry.key)
-            unique = F.when(F.array_contains(taken, key), F.concat(key, F.lit("__2"))).otherwise(key)
-            return struct_of(key=unique, value=entry.value)
+            suffix = F.when(F.array_contains(taken, key), "__2").otherwise("")
+            return struct_of(key=F.concat(key, suffix), value=entry.value)
 
         filled = F.filter(entries, lambda entry: entry.value.isNotNull())
         return F.coalesce(F.transform(filled, cell), F.array())
@@ -72,8 +74,10 @@ def record_sheet(
     `totals` name the headings to sum.
     """
     paths = {name: field.path for name, field in endpoint.fields.items()}
-    headings, own = {**endpoint.parameters, **paths}, {*rows.columns} - {*widened_columns(rows, "further")}
-    fixed = {name: headings.get(name, name) for name in (*_LEADING, *paths, *_TRAILING) if name in own}
+    headings = {**endpoint.parameters, **paths}
+    known = set(rows.columns) - set(widened_columns(rows, "further"))
+    names = [name for name in (*_LEADING, *paths, *_TRAILING) if name in known]
+    fixed = {name: headings.get(name, name) for name in names}
     columns = {heading: F.col(name) for name, heading in fixed.items()}
     if "data_hora_extracao" in columns:
         columns["data_hora_extracao"] = local_time_text("data_hora_extracao")
@@ -173,9 +177,9 @@ def export_trace_workbooks(
     output_dir = output_dir or work_folder(spark, "export_trace_workbooks")
     settlements, payables = tracing.trace(spark, input_dir, output_dir, year, company)
     payables = payables.withColumn("further", F.from_json("further", "map<string, string>"))
-    by_fields = [*PAYABLES.fields, F.to_json("further")]
+    by_commitment, by_fields = ["cod_empenho", "position"], [*PAYABLES.fields, F.to_json("further")]
     tables = {
-        "settlements": (settlements, record_sheet(settlements, SETTLEMENTS, ["cod_empenho", "position"])),
+        "settlements": (settlements, record_sheet(settlements, SETTLEMENTS, by_commitment)),
         "payables": (payables, record_sheet(payables, PAYABLES, by_fields)),
     }
     return _per_creditor(spark, tables, output_dir, split)

@@ -79,8 +79,8 @@ def fetch_trace(
     land(_settlement_requests(codes, year, company), SETTLEMENTS, service, folder, since)
     answered = tracing.settlement_answers(spark, folder, year, company)
     settlements = tracing.settlements_of(commitments, answered)
-    searches, is_wide = tracing.payable_searches(commitments, settlements, year), "route = 'creditor'"
-    land(searches.where(is_wide), PAYABLES, service, folder, since)
+    searches = tracing.payable_searches(commitments, settlements, year)
+    land(searches.where("route = 'creditor'"), PAYABLES, service, folder, since)
     replies = LandedTable(spark, folder, PAYABLES).rows(since).where(tracing.is_creditor_wide())
     answered = classify(replies, PAYABLES).where(is_answer())
     traceable = tracing.traceable_creditors(commitments, answered, folder)
@@ -96,7 +96,8 @@ def _outcomes(
     asked = [name for name in landed.columns if name in {*endpoint.request, *endpoint.parameters}]
     replies = deciding_responses(classify(landed, endpoint), endpoint)
     if service.recordings:
-        recorded = service.recorded_replies(spark, endpoint).select(*endpoint.request, "response_id")
+        recorded = service.recorded_replies(spark, endpoint)
+        recorded = recorded.select(*endpoint.request, "response_id")
         replies = replies.drop("response_id").join(recorded, [*endpoint.request], "left")
     return replies.select(
         F.lit(endpoint.name).alias("endpoint"),

@@ -34,7 +34,7 @@ _REGISTER = (
 
 
 def _last_merge(table: KeyedTable) -> int:
-    return table.exists() and table.read().agg(F.max("merge_no")).first()[0] or 0
+    return (table.read().agg(F.max("merge_no")).first()[0] or 0) if table.exists() else 0
 
 
 class ItemMaster:
@@ -58,10 +58,10 @@ class ItemMaster:
     def merge(self, items: DataFrame, snapshots: DataFrame, whole_runs: Sequence[int] = ()) -> None:
         """Take in those of the `snapshots`, as described with their digest, that are new or differ.
 
-        `items` are their rows, with cleaned keys. A new snapshot costs its own rows and one per item
-        of its creditor, in whatever order it comes. One that differs from the version merged before
-        has its creditor's items worked out anew from the log, and so has one of the `whole_runs`
-        that is no longer among the `snapshots`.
+        `items` are their rows, with cleaned keys. A new snapshot costs its own rows and one per
+        item of its creditor, in whatever order it comes. One that differs from the version merged
+        before has its creditor's items worked out anew from the log, and so has one of the
+        `whole_runs` that is no longer among the `snapshots`.
         """
         with Workspace(self._spark) as work:
             known = self._register.read()
@@ -93,10 +93,13 @@ class ItemMaster:
         if listed.isEmpty():
             return
         creditors = listed.groupBy("cnpj", "is_rebuilt").agg(
-            F.max(F.when(holds, F.col("run_id"))).alias("run_id"), F.max("merge_no").alias("merge_no")
+            F.max(F.when(holds, F.col("run_id"))).alias("run_id"),
+            F.max("merge_no").alias("merge_no"),
         )
         log = read_or_empty(self._spark, self._log, f"{_KEYS}, {_AMOUNTS}, run_id bigint")
-        once = {"first_run_id": F.col("run_id"), "last_run_id": F.col("run_id"), "snapshots": F.lit(1)}
+        once = {
+            "first_run_id": F.col("run_id"), "last_run_id": F.col("run_id"), "snapshots": F.lit(1)
+        }
         added = rows_of_snapshots(log, listed.where("is_read")).withColumns(once)
         extended = creditors.where("NOT is_rebuilt")
         standing = join_lookup(self.read(), extended, ["cnpj"], "left_semi")

@@ -156,7 +156,7 @@ def onboard_creditors(
 
 
 def _store(monitor: Monitor, table: StoredTable, runs: list[Run]) -> None:
-    """Make a stored table hold the runs' published snapshots. Those it has already keep their ids."""
+    """Make a stored table hold the runs' published snapshots. Unchanged ones keep their ids."""
     ids = [run.run_id for run in runs]
     rows, known = monitor.as_stored(ids), table.snapshots()
     with Workspace(monitor.spark) as work:
@@ -187,6 +187,8 @@ def store_snapshots(
         table.finish_writes()
         write_unfinished(spark, table.path, runs, partial(_store, monitor, table))
         table.index().refresh()
-        return table.snapshots().select(F.lit(dataset.name).alias("dataset"), *SNAPSHOT, "row_count")
+        return table.snapshots().select(
+            F.lit(dataset.name).alias("dataset"), *SNAPSHOT, "row_count"
+        )
 
     return union_all(run_together(spark, *[partial(store, dataset) for dataset in DATASETS]))

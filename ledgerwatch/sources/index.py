@@ -73,7 +73,8 @@ class TableIndex:
         rows = table.read(table.manifest.in_place[name])
         if only_picked:
             picked = self._picked(name).select(*self._kind.key)
-            rows = order_columns(join_lookup(rows, picked, picked.columns, "left_semi"), rows.columns)
+            kept = join_lookup(rows, picked, picked.columns, "left_semi")
+            rows = order_columns(kept, rows.columns)
         copies = self._copies(name).drop(_FINGERPRINT)
         return rows.unionByName(copies).unionByName(table.read(table.new))
 
@@ -129,7 +130,7 @@ class TableIndex:
         return self._spark.read.schema(schema).parquet(f"{self._view_folder(name)}/rows")
 
     def _write_view(self, name: str, sizes: Mapping[str, int]) -> list[str]:
-        """Write a view's entries and its copied rows; return the segments that it reads in place."""
+        """Write a view's entries and its copied rows; return the segments read in place."""
         table, key, folder = self.table, self._kind.key, self._view_folder(name, ahead=1)
         if table.has_only_grown:
             entries = self._picked(name).unionByName(self._registered(self._new_segments()))

@@ -87,8 +87,9 @@ class LandedTable:
     def index(self) -> TableIndex:
         """The index, as of the table's present files."""
         allow_repeated_names(self.spark)
-        by_run = IndexKind(["run_id"], _describe_runs)
-        return TableIndex(self._listed(), by_run if self.is_by_run else _answer_index(self.endpoint))
+        if self.is_by_run:
+            return TableIndex(self._listed(), IndexKind(["run_id"], _describe_runs))
+        return TableIndex(self._listed(), _answer_index(self.endpoint))
 
     def rows(self, since: datetime | None = None) -> DataFrame:
         """All responses, or those fetched `since` an instant, for which no earlier day is read."""
@@ -131,7 +132,7 @@ class LandedTable:
         finish_rewrites(self.spark, self.path, self._install)
 
     def compact(self, source: "LandedTable | None" = None) -> None:
-        """Keep one row per request: its answer, else its last response. Count the others as removed.
+        """Keep one row per request: its answer, else its last response. Count the others.
 
         The files of `source` that have not been taken in yet take part, and are left as they are.
         Runs without new rows are not rewritten, and no superseded body is parsed again.
@@ -188,8 +189,9 @@ class LandedTable:
         """
         request, columns = self.endpoint.request, own.schema.names
         standing = self.current() if own.segments else self.rows()
-        candidates = classify(standing.where(is_due).unionByName(arriving.drop(_FILE)), self.endpoint)
-        kept = deciding_responses(candidates.select(*columns, "outcome"), self.endpoint)
+        candidates = standing.where(is_due).unionByName(arriving.drop(_FILE))
+        candidates = classify(candidates, self.endpoint).select(*columns, "outcome")
+        kept = deciding_responses(candidates, self.endpoint)
         one = {"row_count": F.lit(1), "id_digest": _id_digest()}
         landed = union_all([self.rows(), arriving]).withColumns(one).select(*request, *one)
         totals = landed.unionByName(self.removed()).where(is_due).groupBy(*request)

@@ -47,7 +47,8 @@ def read_workbook_folder(
         "path",
     )
     is_opened = F.lit(True) if opened is None else F.col("file_name").isin(*opened)
-    return stage(union_all([fetch_files(listed.where(is_opened), folder), listed.where(~is_opened)]))
+    fetched = fetch_files(listed.where(is_opened), folder)
+    return stage(union_all([fetched, listed.where(~is_opened)]))
 
 
 def newest_files(files: DataFrame) -> DataFrame:
@@ -87,8 +88,8 @@ class Sheet:
     """What a workbook shows: `columns` under their headings, rows in `order`.
 
     `further` gives each row's other cells, as `FURTHER_CELLS` without nulls. A file gets a column
-    for each heading that its own rows have there, so a row costs its own cells however many headings
-    there are in all. Each file is described by the sums of the amounts in `totals`.
+    for each heading that its own rows have there, so a row costs its own cells however many
+    headings there are in all. Each file is described by the sums of the amounts in `totals`.
     """
 
     columns: Mapping[str, Column]
@@ -127,9 +128,9 @@ def save_workbooks(
     """One workbook per `group`, in which a full sheet continues on another.
 
     The result has the group, `file_name`, `row_count`, the sheet's totals, `filled_headings` and
-    `content`. Evaluating it also saves the files below any `folder`, with the same bytes every time.
-    Fixed cells are rendered wherever their rows are; a file's task places the further ones, and
-    streams and compresses them all.
+    `content`. Evaluating it also saves the files below any `folder`, with the same bytes every
+    time. Fixed cells are rendered wherever their rows are; a file's task places the further ones,
+    and streams and compresses them all.
     """
     values = list(sheet.columns.values())
     types = [column.dataType for column in rows.select(*values).schema]
@@ -153,7 +154,8 @@ def save_workbooks(
     lines = computed_once(named, _xml=data_cells([*zip(values, types)]))
     if sheet.further is not None:
         own = stage(_further_headings(named))
-        lines, about = union_all([lines, own.drop("_filled")]), about.join(own, "_file_name", "left")
+        lines = union_all([lines, own.drop("_filled")])
+        about = about.join(own, "_file_name", "left")
         headings = F.concat(headings, F.coalesce("_filled", F.array()))
     uri = folder and folders.task_uri(rows.sparkSession, folder)
     files = (

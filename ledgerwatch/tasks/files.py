@@ -41,7 +41,7 @@ def _entries(file_system: FileSystem, folder: str, deep: bool) -> Iterator[FileI
 
 
 def open_folders(folder_uri: str, deep: bool, batches: Batches) -> Batches:
-    """Replace each `path` that `is_folder` by what lies in it, or with `deep` by all files below."""
+    """Replace each `path` that `is_folder` by its entries, or with `deep` by all files below."""
     file_system, root = FileSystem.from_uri(folder_uri)
     for batch in batches:
         yield batch.filter(pc.invert(batch["is_folder"]))

@@ -102,4 +102,5 @@ def test_the_id_of_a_removed_response_is_not_given_out_again(spark, input_dir):
     add_tables(input_dir, settlement_responses=[{"cod_empenho": "7", **each} for each in replies])
     table = LandedTable(spark, input_dir, SETTLEMENTS)
     table.compact()
-    assert (rows(table.rows(), "response_id"), table.index().highest_id("response_id")) == ([(1,)], 2)
+    assert rows(table.rows(), "response_id") == [(1,)]
+    assert table.index().highest_id("response_id") == 2

@@ -30,7 +30,9 @@ LATE = [
     *[_page("amounts", 1, {7: 15}), _page("grown", 1, {8: 2}, number=2), _page("same", 2, {7: 3})],
     *[_page("emptied", 2, {}), _page("gone", 1, {}), _page("new", 2, {9: 4})],
 ]
-KEPT_TABLES = ("snapshots", "reports", "archive/rows", "archive/register", "../mirror/commitments/snapshots")
+KEPT_TABLES = (
+    "snapshots", "reports", "archive/rows", "archive/register", "../mirror/commitments/snapshots"
+)
 
 
 def _contents(spark, output: Path) -> list:
@@ -38,7 +40,9 @@ def _contents(spark, output: Path) -> list:
     return [*map(rows, tables), rows(ItemMaster(spark, f"{output}/commitments").read())]
 
 
-def test_late_responses_applied_with_stops_end_as_a_fresh_load(spark, input_dir, tmp_path, monkeypatch):
+def test_late_responses_applied_with_stops_end_as_a_fresh_load(
+    spark, input_dir, tmp_path, monkeypatch
+):
     stored = {"cnpj": "emptied", "run_id": 0, "cod_empenho": "7", "val_total_empenhado": 4}
     add_tables(
         input_dir,
@@ -49,7 +53,9 @@ def test_late_responses_applied_with_stops_end_as_a_fresh_load(spark, input_dir,
     corrected, fresh = tmp_path / "corrected", tmp_path / "fresh"
     apply_late_responses(spark, input_dir, str(corrected))
     add_rows(input_dir, "commitment_pages", LATE)
-    for steps in ([(monitor, "format_report")], [(archive, "describe_snapshots"), (items, "join_lookup")]):
+    for steps in (
+        [(monitor, "format_report")], [(archive, "describe_snapshots"), (items, "join_lookup")]
+    ):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             for owner, step in steps:
                 patch.setattr(owner, step, stop)
@@ -71,8 +77,11 @@ def test_late_responses_applied_with_stops_end_as_a_fresh_load(spark, input_dir,
 
     apply_late_responses(spark, input_dir, str(fresh))
     assert _contents(spark, corrected) == _contents(spark, fresh)
-    master = ItemMaster(spark, f"{corrected}/commitments").read().where("cnpj IN ('emptied', 'gone')")
-    assert rows(master, "last_run_id", "snapshots", "active", "val_total_empenhado") == [(0, 1, True, 4)]
+    master = ItemMaster(spark, f"{corrected}/commitments").read()
+    master = master.where("cnpj IN ('emptied', 'gone')")
+    assert rows(master, "last_run_id", "snapshots", "active", "val_total_empenhado") == [
+        (0, 1, True, 4)
+    ]
 
 
 def test_stored_tables_follow_and_untouched_snapshots_keep_their_ids(spark, output_dir):

@@ -15,7 +15,9 @@ from tests.tables import add_rows, add_tables, body, read_rows, run
 
 
 def _page(cnpj: str, run_id: int, **fields) -> dict:
-    return {"cnpj": cnpj, "run_id": run_id, "body": body("lstEmpenhos", {"codEmpenho": 7, **fields})}
+    return {
+        "cnpj": cnpj, "run_id": run_id, "body": body("lstEmpenhos", {"codEmpenho": 7, **fields})
+    }
 
 
 def _changes(spark, output_dir: str, run_id: int) -> list[tuple]:
@@ -23,7 +25,9 @@ def _changes(spark, output_dir: str, run_id: int) -> list[tuple]:
     return rows(report, "cnpj", "campo_alterado", "valor_anterior", "valor_atualizado")
 
 
-def test_runs_taken_in_two_calls_match_the_sql_and_the_files(spark, awkward_dir, input_dir, output_dir):
+def test_runs_taken_in_two_calls_match_the_sql_and_the_files(
+    spark, awkward_dir, input_dir, output_dir
+):
     earlier = {name: read_rows(awkward_dir, name) for name in ("watchlist", "extraction_runs")}
     for name in ("expense_responses", "commitment_pages"):
         earlier[name] = [row for row in read_rows(awkward_dir, name) if row["run_id"] <= 11]
@@ -53,7 +57,9 @@ def test_the_first_destination_is_compared_with_else_the_local_copy(spark, input
     (primary / "C" / "empenhos.xlsx").write_bytes(b"damaged on purpose")
     (primary / "D").rename(primary / "moved away")
     own = {"valNovo": 3, "ValRetido": 8, "anexos": [{"lote": "x"}]}
-    second = [_page("A", 2, valRetido="2.5", **own), *[_page(cnpj, 2, valRetido=2) for cnpj in "BC"]]
+    second = [
+        _page("A", 2, valRetido="2.5", **own), *[_page(cnpj, 2, valRetido=2) for cnpj in "BC"]
+    ]
     add_rows(input_dir, "commitment_pages", second)
     found = destination_workbooks(spark, input_dir, output_dir).where("folder = 'primary'")
 
@@ -68,7 +74,9 @@ def test_the_first_destination_is_compared_with_else_the_local_copy(spark, input
         ("C", 2, 1, ["valRetido"]),
         ("D", 1, None, ["valEmpenhadoLiquido"]),
     ]
-    columns = {cnpj: sheet_rows(content)[0][23:] for cnpj, content in rows(found, "cnpj", "content")}
+    columns = {
+        cnpj: sheet_rows(content)[0][23:] for cnpj, content in rows(found, "cnpj", "content")
+    }
     assert columns["A"] == ["ValRetido", "anexo_lote", "valNovo", "valRetido"]
     assert columns["B"] == ["valRetido"]
     set_aside = spark.read.parquet(f"{output_dir}/commitments/shared_files/unreadable")
@@ -99,4 +107,6 @@ def test_stops_and_a_failing_destination_lose_and_double_no_change(
     found = destination_workbooks(spark, input_dir, output_dir, folders)
     assert rows(found, "folder", "run_id", "previous_run_id") == [("first", 3, 2), ("second", 3, 2)]
     for n in (2, 3):
-        assert _changes(spark, output_dir, n) == [("A", "valLiquidado", f"R$ {n - 1},00", f"R$ {n},00")]
+        assert _changes(spark, output_dir, n) == [
+            ("A", "valLiquidado", f"R$ {n - 1},00", f"R$ {n},00")
+        ]

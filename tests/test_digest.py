@@ -116,7 +116,9 @@ def test_a_quiet_run_leaves_the_days_report_in_a_separate_folder(spark, input_di
     line = {"dotacao": "a", "val_disponivel": 1}
     add_tables(input_dir, recipients=[{"cnpj": cnpj, "email": "a@x.test"} for cnpj in "AB"])
     for run_id, waiting in ((1, []), (2, [{"cnpj": "B"}])):
-        add_tables(input_dir, stored_budget=[{"run_id": run_id, **line}], budget_report_rows=waiting)
+        add_tables(
+            input_dir, stored_budget=[{"run_id": run_id, **line}], budget_report_rows=waiting
+        )
         messages = digest.reports_to_digest(spark, input_dir, output_dir, MORNING)
     assert rows(messages, "cnpj", "budget_rows") == [("A", 1), ("B", 1)]
 

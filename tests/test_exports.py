@@ -116,10 +116,13 @@ def test_commitment_workbooks_keep_the_sheet_order(spark, awkward_dir):
     stored = """
         SELECT * EXCLUDE (row_id, run_id, data_hora_extracao, stored_at, code, case_digits)
         FROM current_commitments ORDER BY row_id"""
-    paths, expected = {name: field.path for name, field in COMMITMENTS.fields.items()}, defaultdict(list)
+    paths = {name: field.path for name, field in COMMITMENTS.fields.items()}
+    expected = defaultdict(list)
     for row in run_sql(awkward_dir, statement(stored)):
         lines = expected[row.pop("cnpj")]
-        lines.append({paths.get(name, name): str(v) for name, v in row.items() if v not in (None, "")})
+        lines.append(
+            {paths.get(name, name): str(v) for name, v in row.items() if v not in (None, "")}
+        )
     files = rows(exports.export_commitment_workbooks(spark, awkward_dir), "cnpj", "content")
     added = ("sigla_orgao", "data_hora_extracao")
     assert expected == {
@@ -133,7 +136,9 @@ def test_twenty_thousand_fields_give_each_creditor_its_own_columns(spark, input_
     add_tables(
         input_dir,
         stored_commitments=[{"cnpj": cnpj} for cnpj in fields],
-        payable_responses=[{"cnpj": c, "body": body("lstCompromisso", f)} for c, f in fields.items()],
+        payable_responses=[
+            {"cnpj": c, "body": body("lstCompromisso", f)} for c, f in fields.items()
+        ],
     )
     declared = [field.path for field in PAYABLES.fields.values()]
     files = rows(exports.export_trace_workbooks(spark, input_dir), "cnpj", "content")
@@ -151,7 +156,9 @@ def test_fields_beyond_a_sheets_width_share_its_last_column(spark):
     overflow = json.loads(line.pop(headings[-1]))
     assert (len(headings), len(overflow)) == (16_384, 8)
     assert line | overflow == dict.fromkeys(["id", *(f"{n:05d}" for n in range(1, 16_391))], "1")
-    read = read_sheets(files, "cnpj", continued=True).selectExpr("sheet_row", "cells[0].value AS id")
+    read = read_sheets(files, "cnpj", continued=True).selectExpr(
+        "sheet_row", "cells[0].value AS id"
+    )
     assert rows(read) == [(1, "id"), (2, "0"), (3, "1"), (4, "2")]
 
 

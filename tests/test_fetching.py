@@ -183,14 +183,16 @@ def test_the_landed_table_is_not_read_again_for_each_wave(spark, call_log, outpu
 def test_landing_reads_no_earlier_run(spark, call_log, input_dir, output_dir, endpoint):
     request = {"cod_empenho": "7"} if endpoint == SETTLEMENTS else {}
     add_tables(input_dir, **{endpoint.table: [{"response_id": 900, **request}]})
-    earlier, table = read_table(spark, input_dir, endpoint.table), LandedTable(spark, output_dir, endpoint)
+    earlier = read_table(spark, input_dir, endpoint.table)
+    table = LandedTable(spark, output_dir, endpoint)
     table.append(earlier)
     table.index().refresh()
     spoil(*Path(table.path).glob("*/*.parquet"))
 
     service = _service(call_log, lambda *_: (200, json.dumps({endpoint.list_field: []})))
     since = run(2, 24)["started_at"]
-    rest.land(earlier.drop("run_id").selectExpr("*", "2 AS run_id"), endpoint, service, output_dir, since)
+    again = earlier.drop("run_id").selectExpr("*", "2 AS run_id")
+    rest.land(again, endpoint, service, output_dir, since)
     later = table.rows().where("run_id = 2") if table.is_by_run else table.rows(since)
     ((response_id,),) = rows(later, "response_id")
     assert response_id > 900 and len(list(Path(table.path).glob("*=*"))) == 2

@@ -25,7 +25,11 @@ RUNS = range(1, 21)
 def _history(folder) -> str:
     """Thirty creditors with five rows each, of which one leaves after every run."""
     snapshots = [(f"c{last}", run_id) for run_id in RUNS for last in range(run_id, 31)]
-    cells = [({"cnpj": cnpj, "run_id": n}, str(key), n * key) for cnpj, n in snapshots for key in range(5)]
+    cells = [
+        ({"cnpj": cnpj, "run_id": n}, str(key), n * key)
+        for cnpj, n in snapshots
+        for key in range(5)
+    ]
     return add_tables(
         folder,
         extraction_runs=[run(run_id, run_id) for run_id in RUNS],
@@ -126,23 +130,28 @@ def test_a_digest_follows_content_but_not_order_or_empty_columns(spark):
     assert same not in [digest(*other) for other in others]
 
 
-def test_thirty_days_of_searches_parse_as_many_bodies_as_one(spark, input_dir, output_dir, monkeypatch):
+def test_thirty_days_of_searches_parse_as_many_bodies_as_one(
+    spark, input_dir, output_dir, monkeypatch
+):
     def search(day: int, code: int) -> dict:
         listed = body("lstCompromisso", {"idCompromisso": day})
-        spoilt = {0: {"http_status": 503}, 1: {"body": listed[:-5]}}.get(code, {}) if day > 3 else {}
+        failures = {0: {"http_status": 503}, 1: {"body": listed[:-5]}}
+        spoilt = failures.get(code, {}) if day > 3 else {}
         fetched_at = MORNING + timedelta(days=day)
         return {"numero_empenho": str(code), "fetched_at": fetched_at, "body": listed, **spoilt}
 
     # After each day one search is never made again, and two fail from the fifth day on.
     asked = [(day, code) for day in range(30) for code in range(100) if not 2 <= code < day + 2]
     add_tables(input_dir, payable_responses=[search(*each) for each in asked])
-    responses, table = read_table(spark, input_dir, PAYABLES.table), LandedTable(spark, output_dir, PAYABLES)
+    responses = read_table(spark, input_dir, PAYABLES.table)
+    table = LandedTable(spark, output_dir, PAYABLES)
     is_last_day = F.col("fetched_at") >= MORNING + timedelta(days=29)
     table.append(responses.where(~is_last_day))
     table.index().refresh()
     table.append(responses.where(is_last_day))
     expected = rows(tracing.payable_answers(spark, input_dir, "2025").select("response_id"))
-    assert rows(tracing.payable_answers(spark, output_dir, "2025").select("response_id")) == expected
+    answers = tracing.payable_answers(spark, output_dir, "2025")
+    assert rows(answers.select("response_id")) == expected
 
     parsed, classify = [], landed.classify
     monkeypatch.setattr(landed, "classify", lambda r, e: parsed.append(r.count()) or classify(r, e))

@@ -298,7 +298,8 @@ def test_files_are_listed_by_tasks_and_only_wanted_ones_are_opened(spark, tmp_pa
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(name)
     listed = list_files(spark, str(tmp_path))
-    assert listed.inputFiles() == [] and len(set(rows(listed.selectExpr("spark_partition_id()")))) > 1
+    assert listed.inputFiles() == []
+    assert len(set(rows(listed.selectExpr("spark_partition_id()")))) > 1
     files = workbooks.read_files(spark, "", str(tmp_path), ["emails.xlsx"])
     assert rows(files.where("modified_at IS NOT NULL"), "path", "content") == [
         (name, name.encode() if "emails" in name else None) for name in sorted(names)
