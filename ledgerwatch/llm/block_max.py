@@ -1,12 +1,18 @@
-"""Exact top-k search by dot product over sparse non-negative vectors (Ding and Suel, 2011)."""
+"""Exact top-k search by dot product over sparse non-negative vectors.
 
+This is block-max MaxScore (Chakrabarti et al., 2011; Ding and Suel, 2011). Short posting lists are
+read whole. The few long ones hold most postings; they are cut into blocks that know their largest
+weight, and a block is read only if with that weight one of its rows could still be among the best.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from ledgerwatch.llm.arrays import Ragged, bounds_of, ranges
+from ledgerwatch.llm.arrays import Ragged, bounds_of, ranges, sorted_with_order
 
-_QUERY_TERMS_AT_ONCE = 4096
+_QUERIES_AT_ONCE = 96
 
 
 class SparseVectors(NamedTuple):
@@ -22,67 +28,119 @@ class SparseVectors(NamedTuple):
 
 
 class BlockMaxIndex:
-    """An inverted index whose posting lists are cut into blocks that know their largest weight.
+    """An inverted index of vectors, given in `parts`, whose weights are exact in single precision.
 
-    All lists are cut at the same rows. So a query's terms give an upper bound for every block of
-    rows, and a search can stop once no block left could beat what it has found.
+    The `long_lists` are all cut at the same rows, and rows that are alike in them share a block.
+    Their number and `block_rows` change only the speed.
     """
 
-    def __init__(self, vectors: SparseVectors, n_terms: int, block_rows: int = 64):
-        self._block_rows = block_rows
-        self._blocks = max(-(-len(vectors.terms) // block_rows), 1)
-        rows = vectors.terms.row_numbers()
-        cells = vectors.terms.values.astype(np.int64) * self._blocks + rows // block_rows
-        order = np.argsort(cells, kind="stable")
-        self._rows, self._weights = (rows % block_rows)[order], vectors.weights[order]
-        sizes = np.bincount(cells, minlength=n_terms * self._blocks)
-        self._starts = bounds_of(sizes).astype(np.int32)
-        self._maxima = np.zeros((n_terms, self._blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, vectors.weights)
+    def __init__(
+        self,
+        parts: Sequence[SparseVectors],
+        n_terms: int,
+        long_lists: int = 256,
+        block_rows: int = 256,
+    ):
+        sizes = np.zeros(n_terms, np.int64)
+        for part in parts:
+            sizes += np.bincount(part.terms.values, minlength=n_terms)
+        longest = np.argsort(-sizes, kind="stable")[:long_lists]
+        self._list_of = np.full(n_terms, -1, np.int16)
+        self._list_of[longest], sizes[longest] = np.arange(len(longest)), 0
+        self._width = max(len(longest), 1)
+
+        firsts = bounds_of([len(part.terms) for part in parts])
+        blocks = max(-(-firsts[-1] // block_rows), 1)
+        long = np.zeros((blocks * block_rows, self._width), np.float32)
+        for first, part in zip(firsts, parts):
+            long[first : first + len(part.terms)] = self._split(part)[0]
+        self._rows = np.lexsort((long.sum(axis=1), long.argmax(axis=1)))
+        self._blocks = long[self._rows].reshape(blocks, block_rows, self._width)
+        self._maxima = self._blocks.max(axis=1).astype(float)
+
+        self._starts = bounds_of(sizes)
+        self._places = np.empty(self._starts[-1], np.min_scalar_type(len(self._rows)))
+        self._weights = np.empty(self._starts[-1], np.float32)
+        places, free = np.argsort(self._rows), self._starts.copy()
+        for first, part in zip(firsts, parts):
+            short = self._split(part)[1]
+            ordered, order = sorted_with_order(short.terms.values)
+            terms, counts = np.unique(ordered, return_counts=True)
+            postings = ranges(free[terms], counts)
+            self._places[postings] = places[first + short.terms.row_numbers()[order]]
+            self._weights[postings] = short.weights[order]
+            free[terms] += counts
 
     def search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The `k` best rows for each query, best first, and their dot products.
 
         Of equal products the lower row wins. Where fewer than `k` rows share a term with the
-        query, the rest is row -1 with product 0. Every query must have a term.
+        query, the rest is row -1 with product 0.
         """
-        rows, products = np.full((len(queries.terms), k), -1), np.zeros((len(queries.terms), k))
-        parts = queries.terms.bounds[:-1] // _QUERY_TERMS_AT_ONCE
-        for part in np.unique(parts):
-            some = np.flatnonzero(parts == part)
-            rows[some], products[some] = self._search(queries.take(some), k)
-        return rows, products
-
-    def _search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        terms = queries.terms
-        gains = self._maxima[terms.values] * queries.weights[:, None]
-        # The margin keeps rounding from ruling out a block that ties.
-        limits = np.add.reduceat(gains, terms.bounds[:-1]) * (1 + 1e-12)
-        rows, products = np.full((len(terms), k), -1), np.zeros((len(terms), k))
-        active = np.arange(len(terms))
-        for promising in np.argsort(-limits, axis=1).T:
-            active = active[limits[active, promising[active]] > products[active, -1]]
-            if not len(active):
-                break
-            scores = self._score_blocks(queries.take(active), promising[active])
-            improves = scores.max(axis=1) >= np.maximum(products[active, -1], np.finfo(float).tiny)
-            changed = active[improves]
-            first_rows = promising[changed, None] * self._block_rows
-            candidates = np.hstack([rows[changed], first_rows + np.arange(self._block_rows)])
-            scores = np.hstack([products[changed], scores[improves]])
-            best = np.lexsort((candidates, -scores))[:, :k]
-            rows[changed] = np.take_along_axis(candidates, best, axis=1)
-            products[changed] = np.take_along_axis(scores, best, axis=1)
+        long, short = self._split(queries)
+        rows, products = np.full((len(long), k), -1), np.zeros((len(long), k))
+        alike = np.argsort(long.argmax(axis=1), kind="stable")
+        for start in range(0, len(alike), _QUERIES_AT_ONCE):
+            some = alike[start : start + _QUERIES_AT_ONCE]
+            query, row, product = self._contenders(long[some], short.take(some), k)
+            order = np.lexsort((row, -product, query))
+            query = query[order]
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            best = place < k
+            at = some[query[best]], place[best]
+            rows[at], products[at] = row[order[best]], product[order[best]]
         return rows, products
 
-    def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
-        """Each query's dot products with all rows of its block."""
-        query = queries.terms.row_numbers()
-        cells = queries.terms.values.astype(np.int64) * self._blocks + blocks[query]
-        sizes = self._starts[cells + 1] - self._starts[cells]
-        postings = ranges(self._starts[cells], sizes)
-        return np.bincount(
-            np.repeat(query * self._block_rows, sizes) + self._rows[postings],
-            np.repeat(queries.weights, sizes) * self._weights[postings],
-            minlength=len(blocks) * self._block_rows,
-        ).reshape(len(blocks), self._block_rows)
+    def _split(self, vectors: SparseVectors) -> tuple[np.ndarray, SparseVectors]:
+        """The vectors' weights for the long lists as a matrix, and all their others."""
+        lists = self._list_of[vectors.terms.values]
+        is_long, long = lists >= 0, np.zeros((len(vectors.terms), self._width))
+        long[vectors.terms.row_numbers()[is_long], lists[is_long]] = vectors.weights[is_long]
+        terms = Ragged(vectors.terms.values[~is_long], bounds_of(vectors.terms.sums(~is_long)))
+        return long, SparseVectors(terms, vectors.weights[~is_long])
+
+    def _contenders(self, long: np.ndarray, short: SparseVectors, k: int) -> tuple[np.ndarray, ...]:
+        """The query, row and whole product of some pairs, which include each query's `k` best."""
+        scores = np.zeros((len(long), *self._blocks.shape[:2]))
+        best = np.zeros(scores.shape[:2])
+        vectors = zip(short.terms, Ragged(short.weights, short.terms.bounds))
+        for query, (terms, weights) in enumerate(vectors):
+            if len(terms):
+                scores[query] = self._read_short_lists(terms, weights)
+                best[query] = scores[query].max(axis=1)
+        limits = best + long @ self._maxima.T
+
+        first = limits.argmax(axis=1)
+        is_first = first[:, None] == np.arange(len(self._blocks))
+        self._read_blocks(long, is_first, scores, best)
+        floor = np.maximum(_kth(scores[np.arange(len(long)), first], k), _kth(best, k))
+        self._read_blocks(long, (limits >= floor) & ~is_first, scores, best)
+
+        floor = np.maximum(floor, _kth(best, k))
+        query, block = np.nonzero(best >= floor)
+        pair, inner = np.nonzero(scores[query, block] >= floor[query])
+        query, block = query[pair], block[pair]
+        return query, self._rows[block * scores.shape[2] + inner], scores[query, block, inner]
+
+    def _read_short_lists(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        starts, ends = self._starts[terms], self._starts[terms + 1]
+        lists = list(map(slice, starts.tolist(), ends.tolist()))
+        gains = np.repeat(weights.astype(float), ends - starts)
+        gains *= np.concatenate([self._weights[postings] for postings in lists])
+        places = np.concatenate([self._places[postings] for postings in lists])
+        return np.bincount(places, gains, len(self._rows)).reshape(self._blocks.shape[:2])
+
+    def _read_blocks(
+        self, long: np.ndarray, is_wanted: np.ndarray, scores: np.ndarray, best: np.ndarray
+    ) -> None:
+        """Add the long lists to the `scores` of the wanted blocks, and renew their `best`."""
+        for block in np.flatnonzero(is_wanted.any(axis=0)):
+            asking = np.flatnonzero(is_wanted[:, block])
+            whole = scores[asking, block] + long[asking] @ self._blocks[block].astype(float).T
+            scores[asking, block], best[asking, block] = whole, whole.max(axis=1)
+
+
+def _kth(values: np.ndarray, k: int) -> np.ndarray:
+    """A column of each row's `k`th largest value, or of a number just above 0 if that is more."""
+    padded = np.pad(values, ((0, 0), (max(k - values.shape[1], 0), 0)))
+    return np.maximum(np.partition(padded, -k)[:, -k, None], np.finfo(float).tiny)

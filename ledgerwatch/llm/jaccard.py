@@ -16,10 +16,14 @@ first fifth (at 80%) of each, their prefixes; so only prefixes are joined.
 
 A large group of near copies is thus spread over many tasks, which report spanning links and
 counts rather than pairs. Shingles are compared by 56 bits of their hash.
+
+Components need far fewer pairs than counts of links do. So for them, each shingle first joins its
+holders only with one of their cells, which connects a group of near copies at a cost in proportion
+to its size. A second pass takes every candidate pair that is then still apart.
 """
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -42,6 +46,7 @@ from ledgerwatch.llm.clusters import smallest_connected, with_components
 from ledgerwatch.llm.corpus import document_texts, without_documents
 from ledgerwatch.llm.tally import BlockedCorpus, Totals
 from ledgerwatch.llm.words import ODD_MULTIPLIER, word_hashes
+from ledgerwatch.operators.components import connected_components
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.workspace import Workspace
@@ -166,40 +171,65 @@ def _members(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return classed.unionByName(slim.where(F.col("digest").isNull()), True).drop("digest")
 
 
-def _cell_pairs(sets: DataFrame, classes: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Every class with its tokens, once for each `pair` of cells in which it has a candidate."""
-    sets = sets.withColumnRenamed("doc_id", "class_id").drop("digest")
-    size, rest = F.col("n_shingles"), F.col("rest")
+def _postings(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """One row per class and prefix `token`, with the `rest` of its set from that token on."""
     beyond_prefix = F.expr(f"({percent} * n_shingles + 99) div 100 - 1")
-    postings = (
-        sets.join(classes, "class_id")
+    return (
+        sets.withColumnRenamed("doc_id", "class_id")
+        .join(classes.drop("digest"), "class_id")
         .withColumn("rest", beyond_prefix + F.size("prefix"))
         .select("*", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("rest", rest - F.col("position"))
-        .select("token", "cell", "class_id", "copies", size, rest)
+        .withColumn("rest", F.col("rest") - F.col("position"))
+        .select("token", "n_shingles", "rest", *classes.drop("digest").columns)
     )
-    by_cell = postings.groupBy("token", F.col("cell").alias("other")).agg(
+
+
+def _visits(guests: DataFrame, hosts: DataFrame, percent: int, are_hosts: bool) -> DataFrame:
+    """The `other` cells in which the classes of `guests` have a candidate among the `hosts`."""
+    size, rest = F.col("n_shingles"), F.col("rest")
+    by_cell = hosts.groupBy("token", F.col("cell").alias("other")).agg(
         F.count("*").alias("holders"),
         F.min(size).alias("shortest"),
         F.max(size).alias("longest"),
         F.max(rest).alias("most_rest"),
     )
-    has_company = (F.col("cell") != F.col("other")) | (F.col("holders") > 1)
+    has_company = (F.col("cell") != F.col("other")) | (F.col("holders") > int(are_hosts))
     lengths_fit = (100 * F.col("longest") >= percent * size) & (
         100 * size >= percent * F.col("shortest")
     )
     enough_left = (100 + percent) * F.least(rest, "most_rest") >= percent * (
         size + F.col("shortest")
     )
-    visits = work.stage(
-        join_lookup(postings, by_cell, ["token"])
+    return (
+        join_lookup(guests, by_cell, ["token"])
         .where(has_company & lengths_fit & enough_left)
         .select("class_id", "copies", "cell", "other")
         .distinct()
     )
+
+
+def _all_visits(sets: DataFrame, classes: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    postings = _postings(sets, classes, percent)
+    return work.stage(_visits(postings, postings, percent, are_hosts=True))
+
+
+def _visits_of(postings: DataFrame, is_chosen: str, percent: int, work: Workspace) -> DataFrame:
+    """The visits that bring each chosen posting together with all others of its token."""
+    postings = work.stage(postings)
+    chosen, others = postings.where(is_chosen), postings.where(f"NOT ({is_chosen})")
+    both_ways = _visits(chosen, postings, percent, True).union(
+        _visits(others, chosen, percent, False)
+    )
+    visits = work.stage(both_ways.distinct())
+    work.release(postings)
+    return visits
+
+
+def _cell_pairs(sets: DataFrame, visits: DataFrame) -> DataFrame:
+    """Every class with its tokens, once for each `pair` of cells that it visits."""
     low, high = F.least("cell", "other"), F.greatest("cell", "other")
     return (
-        visits.join(sets.select("class_id", "n_shingles", "tokens"), "class_id")
+        visits.join(sets.selectExpr("doc_id AS class_id", "n_shingles", "tokens"), "class_id")
         .withColumns({"pair": F.xxhash64(low, high), "low": low})
         .repartition("pair")
         .sortWithinPartitions("pair", "low", "cell", "class_id")
@@ -207,12 +237,17 @@ def _cell_pairs(sets: DataFrame, classes: DataFrame, percent: int, work: Workspa
 
 
 def similar_sets(
-    sets: Ragged, sizes: np.ndarray, percent: int, split: int | None = None
+    sets: Ragged,
+    sizes: np.ndarray,
+    percent: int,
+    split: int | None = None,
+    settled: Sequence[np.ndarray] = (),
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each set, the earlier ones that it is linked to, and the sizes of the intersections.
 
     Sets are sorted tokens, without the `sizes - lengths` leading ones that match nothing. With
-    `split`, the sets from that row on are compared only to those before it.
+    `split`, the sets from that row on are compared only to those before it. Two sets with equal
+    values in one of the `settled` arrays are not compared.
     """
     tokens, _, rank = distinct(sets.values)
     rows, ends = sets.row_numbers(), sets.bounds[1:]
@@ -238,6 +273,8 @@ def similar_sets(
         # Length filter.
         small, large = np.minimum(sizes[:row], sizes[row]), np.maximum(sizes[:row], sizes[row])
         others = np.flatnonzero((shared > 0) & (100 * small >= percent * large))
+        for values in settled:
+            others = others[values[others] != values[row]]
         needed = -(-percent * (sizes[others] + sizes[row]) // (100 + percent)) - shared[others]
 
         # Positional filter: what follows the last shared prefix token must make up the rest.
@@ -269,12 +306,16 @@ def _linked_rows(percent: int, batch: pa.RecordBatch) -> np.ndarray:
     """The two rows and the intersection's size of every link within a batch's pairs of cells."""
     sets, sizes = Ragged.from_binary(batch["tokens"], np.uint64), batch["n_shingles"].to_numpy()
     pair, low, cell, other = (batch[name].to_numpy() for name in ("pair", "low", "cell", "other"))
-    links = [np.empty((3, 0), np.int64)]
+    links, settled = [np.empty((3, 0), np.int64)], []
+    if "root" in batch.column_names:
+        has_met = batch["has_met"].to_numpy(zero_copy_only=False)
+        settled = [batch["root"].to_numpy(), np.where(has_met, -1, np.arange(len(batch)))]
     for start, end in pairwise([*np.flatnonzero(run_starts(pair) | run_starts(low)), len(batch)]):
         split = None if cell[start] == other[start] else int((cell[start:end] == low[start]).sum())
         if end - start > 1 and split not in (0, end - start):
             own = sets.take(np.arange(start, end))
-            for row, others, shared in similar_sets(own, sizes[start:end], percent, split):
+            marks = [values[start:end] for values in settled]
+            for row, others, shared in similar_sets(own, sizes[start:end], percent, split, marks):
                 links.append(np.stack([np.full(len(others), start + row), start + others, shared]))
     return np.concatenate(links, axis=1)
 
@@ -304,14 +345,57 @@ def _list_links(percent: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         )
 
 
+def _links(sets: DataFrame, visits: DataFrame, percent: int, work: Workspace) -> DataFrame:
+    summarise, schema = partial(_summarise_links, percent), "class_id long, root long, links long"
+    return work.stage(_cell_pairs(sets, visits).mapInArrow(summarise, schema))
+
+
+def _spanning_links(
+    sets: DataFrame, classes: DataFrame, percent: int, work: Workspace
+) -> DataFrame:
+    """`_links` that connect the same classes as all do. No pair is verified in both passes."""
+    postings = _postings(sets, classes, percent)
+    hubs = postings.groupBy("token").agg(F.min("cell").alias("hub"))
+    first_visits = _visits_of(join_lookup(postings, hubs, ["token"]), "cell = hub", percent, work)
+    first = _links(sets, first_visits, percent, work)
+
+    edges = first.where("class_id != root").selectExpr("class_id AS source", "root AS target")
+    roots = connected_components(edges, stage=work.stage).selectExpr("node AS class_id", "root")
+    rooted = classes.join(roots, "class_id", "left")
+    rooted = work.stage(rooted.withColumn("root", F.coalesce("root", "class_id")))
+    postings = _postings(sets, rooted, percent)
+    # Of two holders of a token that are still apart, one is outside the token's largest component.
+    disputed = (
+        postings.groupBy("token", "root")
+        .count()
+        .groupBy("token")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
+        .where("roots > 1")
+    )
+    visits = _visits_of(
+        join_lookup(postings, disputed, ["token"]), "root != largest", percent, work
+    )
+    earlier = first_visits.select("class_id", "other", F.lit(True).alias("has_met"))
+    visits = (
+        join_lookup(visits, rooted.select("class_id", "root"), ["class_id"])
+        .join(earlier, ["class_id", "other"], "left")
+        .fillna({"has_met": False})
+    )
+    return first.union(_links(sets, visits, percent, work))
+
+
 def near_duplicates(
     docs: DataFrame,
     width: int = SHINGLE_WORDS,
     percent: int = MIN_PERCENT,
     cell_classes: int = CELL_CLASSES,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each document's `n_shingles`, `n_links`, `component_id`, and whether it is `kept`.
 
+    Counting links costs the square of a group of near copies with unlike edits. Without
+    `count_links` there is no `n_links`, and the same components cost about the group's size.
+
     A document's set is its distinct runs of `width` words with A-Z lower-cased; a shorter text is
     one shingle. Two are linked if their intersection is at least `percent` of their union, ties
     included. A component is named by its smallest id, and that document is kept.
@@ -323,12 +407,12 @@ def near_duplicates(
     with Workspace(docs.sparkSession) as work:
         sets = _read_sets(docs, width, percent, work)
         classes = _classes(sets, cell_classes, work)
-        links = work.stage(
-            _cell_pairs(sets, classes, percent, work).mapInArrow(
-                partial(_summarise_links, percent), "class_id long, root long, links long"
-            )
-        )
-        return stage(with_components(_members(sets, classes), "doc_id", links, links, work))
+        if count_links:
+            links = _links(sets, _all_visits(sets, classes, percent, work), percent, work)
+        else:
+            links = _spanning_links(sets, classes, percent, work)
+        found = with_components(_members(sets, classes), "doc_id", links, links, work)
+        return stage(found if count_links else found.drop("n_links"))
 
 
 def similar_pairs(
@@ -341,7 +425,7 @@ def similar_pairs(
     with Workspace(docs.sparkSession) as work:
         sets = _read_sets(docs, width, percent, work)
         classes = _classes(sets, cell_classes, work)
-        pairs = _cell_pairs(sets, classes, percent, work).mapInArrow(
+        pairs = _cell_pairs(sets, _all_visits(sets, classes, percent, work)).mapInArrow(
             partial(_list_links, percent), "class_id long, other_id long, jaccard double"
         )
         members = _members(sets, classes).withColumn("class_id", F.coalesce("class_id", "doc_id"))
@@ -352,4 +436,5 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
     """The documents that `near_duplicates` keeps, with all their columns."""
-    return without_documents(docs, near_duplicates(docs, width, percent).where(~F.col("kept")))
+    found = near_duplicates(docs, width, percent, count_links=False)
+    return without_documents(docs, found.where(~F.col("kept")))

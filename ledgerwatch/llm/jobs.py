@@ -26,6 +26,7 @@ from ledgerwatch.llm.suffix_dedup import remove_repeated_passages
 from ledgerwatch.llm.token_shards import write_token_shards
 from ledgerwatch.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.shaping import order_columns
 from ledgerwatch.session import work_folder
 
 TOXICITY_TEST_FOLD = 0
@@ -37,12 +38,10 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
-def toxicity_model(
-    spark: SparkSession, docs: DataFrame, input_dir: str, all_words: bool = True
-) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, docs: DataFrame, input_dir: str) -> ToxicityModel:
     """The model of `docs` and their labels outside the test fold."""
     labels = read_corpus_table(spark, input_dir, "labels")
-    return fit_toxicity(docs, labels.where(fold() != TOXICITY_TEST_FOLD), all_words=all_words)
+    return fit_toxicity(docs, labels.where(fold() != TOXICITY_TEST_FOLD))
 
 
 def exact_dedup(spark: SparkSession, input_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -104,14 +103,14 @@ def token_shards(
     return write_token_shards(docs, ByteBpe.from_ranks(ranks), folder)
 
 
-def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's links and component at a Jaccard similarity of 0.8 on five-word shingles."""
-    found = near_duplicates(read_corpus_table(spark, input_dir))
-    return found.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+def jaccard_join(spark: SparkSession, input_dir: str, count_links: bool = False) -> DataFrame:
+    """Each document's component at a Jaccard similarity of 0.8 on five-word shingles."""
+    found = near_duplicates(read_corpus_table(spark, input_dir), count_links=count_links)
+    return order_columns(found, ["doc_id", "n_shingles", "component_id"])
 
 
 def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each document's toxicity, and the labelled examples nearest to it."""
+    """Each document's toxicity, and the labelled examples that voted on it."""
     docs = read_corpus_table(spark, input_dir).select("doc_id", "text")
     return score_toxicity(docs, toxicity_model(spark, docs, input_dir)).select(
         "doc_id", (fold() == TOXICITY_TEST_FOLD).alias("held_out"), "score", "predicted", "evidence"

@@ -16,7 +16,7 @@ FROM (
 WINDOW equal AS (PARTITION BY text)
 """
 
-JACCARD_JOIN_SQL = f"""
+JACCARD_LINKS_SQL = f"""
 WITH RECURSIVE {_WORDS},
 shingles AS (
     SELECT DISTINCT doc_id, unnest(
@@ -43,6 +43,8 @@ LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
 
+JACCARD_JOIN_SQL = f"SELECT * EXCLUDE (n_links) FROM ({JACCARD_LINKS_SQL})"
+
 PHRASE_COLLOCATIONS_SQL = r"""
 WITH pieces AS (
     SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words

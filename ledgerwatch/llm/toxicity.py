@@ -1,198 +1,135 @@
-"""Toxicity scores from the nearest labelled examples by TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples by exact TF-IDF cosine over all their words.
 
-Over all words, a text's neighbours would be those that share its topic or its boilerplate, not its
-few offensive words. So the vocabulary is the words and word beginnings that the labels tie to
-toxicity, and one more term that stands for every other word. That term keeps a text's length in
-its vector: one bad word in a long text leaves it close to the clean examples.
-
-All texts without a telling term have the same vector there, which says nothing of what they are
-near. Their evidence is found by TF-IDF cosine over all words instead.
+With plain weights, a text's neighbours would be those that share its topic or its boilerplate, not
+its few offensive words. So the words that the labels tie to toxicity weigh more. No word is left
+out: a text without any of those has the examples nearest in its other words for its voters.
 """
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.arrays import (
-    BATCH_BYTES,
-    Ragged,
-    bounds_of,
-    distinct,
-    eight_bytes_at,
-    run_starts,
-    scramble,
-    small_batches,
-)
+from ledgerwatch.llm.arrays import BATCH_BYTES, Ragged, bounds_of, distinct, small_batches
 from ledgerwatch.llm.block_max import BlockMaxIndex, SparseVectors
 from ledgerwatch.llm.corpus import bounded_sample, document_texts, with_computed_columns
-from ledgerwatch.llm.word_index import WordIndex
-from ledgerwatch.llm.words import BYTE_MASKS, find_words, hash_slices
+from ledgerwatch.llm.transfer import Batches, broadcast, map_batches
+from ledgerwatch.llm.words import hash_slices, word_stretches
 from ledgerwatch.sources.workspace import Workspace
 
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2_048
+MAX_EXAMPLE_BYTES = 96 << 20
 NEIGHBOURS = 9
 
-# A term is kept if most examples that have it are toxic, with a log-likelihood ratio of at least
-# this (p < 0.001).
-_MIN_ASSOCIATION = 10.83
-_BEGINNING_BYTES = (4, 5, 6, 7, 8, 10)
-_EVIDENCE = 3
-_FILTER_BITS = 20
+# A word is telling if most examples that have it are toxic, with a log-likelihood ratio above this
+# (p < 0.001). Its weight grows with the square of that ratio, so a chance finding hardly counts, up
+# to the point where one such word outweighs a page of others.
+MIN_ASSOCIATION = 10.83
+MAX_EMPHASIS = 30
+
+# Weights are multiples of this, so their products add up exactly and in any order to one cosine.
+_WEIGHT_STEP = 2.0**-24
+_TEXT_BYTES_AT_ONCE = BATCH_BYTES // 2
+_WORDS_PER_CELL = 1 << 12
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 SCORE_COLUMNS = (
-    "score double, predicted int, "
-    "evidence array<struct<doc_id: long, cosine: double, toxic_share: double>>"
+    "score double, predicted int, evidence array<struct<doc_id: long, cosine: double, toxic: int>>"
 )
 
 
-def _terms(cells: pa.Array) -> tuple[Ragged, Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """The lower-cased words of some texts; and per kind of term, the words with one, and hashes."""
-    texts = Ragged.from_binary(pc.utf8_lower(cells))
-    words, lengths = find_words(texts, _IS_WORD_BYTE.take(texts.values))
-
-    def kinds() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        yield np.arange(len(lengths)), hash_slices(texts.values, words.values, lengths)
-        chunks = eight_bytes_at(texts.values)
-        for size in _BEGINNING_BYTES:
-            long = np.flatnonzero(lengths >= size)
-            hashes = np.uint64(size)
-            for done in range(0, size, 8):
-                chunk = chunks[words.values[long] + done] & BYTE_MASKS[min(size - done, 8)]
-                hashes = scramble(hashes + chunk)
-            yield long, hashes
-
-    return words, kinds()
-
-
-def term_counts(cells: pa.Array, vocabulary: np.ndarray) -> SparseVectors:
-    """How often each text has each term of the sorted `vocabulary`.
-
-    The term after those counts the text's other words, and one more, so no vector is empty.
-    """
-    words, kinds = _terms(cells)
-    rows, width = words.row_numbers(), len(vocabulary) + 1
-    might_be_known = np.zeros(1 << _FILTER_BITS, bool)
-    might_be_known[vocabulary >> 64 - _FILTER_BITS] = True
-    is_other = np.ones(len(rows), bool)
-    found = [np.arange(len(words)) * width + len(vocabulary)]
-    for holders, hashes in kinds:
-        maybe = np.flatnonzero(might_be_known[(hashes >> 64 - _FILTER_BITS).view(np.int64)])
-        terms = np.searchsorted(vocabulary, hashes[maybe])
-        known = vocabulary.take(terms, mode="clip") == hashes[maybe]
-        is_other[holders[maybe[known]]] = False
-        found.append(rows[holders[maybe[known]]] * width + terms[known])
-    cells_found, counts = np.unique(np.concatenate(found), return_counts=True)
-    bounds = np.searchsorted(cells_found, np.arange(len(words) + 1) * width)
-    counts[bounds[1:] - 1] += words.sums(is_other)
-    return SparseVectors(Ragged(cells_found % width, bounds), counts)
+def _summed(rows: np.ndarray, hashes: np.ndarray, counts: np.ndarray | None) -> list[np.ndarray]:
+    words, _, index = distinct(hashes)
+    pairs, _, index = distinct(rows * len(words) + index)
+    rows, places = np.divmod(pairs, max(len(words), 1))
+    return [rows, words[places], np.bincount(index, counts, len(pairs))]
 
 
 def word_counts(cells: pa.Array) -> SparseVectors:
-    """The sorted hashes of each text's distinct words, and how often it has each."""
-    words, kinds = _terms(cells)
-    hashes, _, index = distinct(next(kinds)[1])
-    pairs, counts = np.unique(words.row_numbers() << 32 | index, return_counts=True)
-    bounds = np.searchsorted(pairs, np.arange(len(words) + 1) << 32)
-    return SparseVectors(Ragged(hashes[pairs & 0xFFFFFFFF], bounds), counts)
-
-
-def _equal_vectors(vectors: SparseVectors) -> tuple[np.ndarray, np.ndarray]:
-    """The first row with each distinct vector, and every row's index among those."""
-    weights, seen = Ragged(vectors.weights, vectors.terms.bounds), {}
-    keys = (terms.tobytes() + own.tobytes() for terms, own in zip(vectors.terms, weights))
-    index = np.array([seen.setdefault(key, len(seen)) for key in keys], np.int64)
-    return np.unique(index, return_index=True)[1], index
-
-
-def unit_vectors(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
-    """TF-IDF vectors of length 1, with the square root of a count as its term frequency."""
-    weights = np.sqrt(counts.weights) * idf[counts.terms.values]
-    norms = np.sqrt(counts.terms.sums(weights**2))
-    return SparseVectors(counts.terms, weights / np.repeat(norms, counts.terms.lengths()))
-
-
-def _evidence(
-    rows: np.ndarray, cosines: np.ndarray, doc_ids: np.ndarray, toxic_shares: np.ndarray
-) -> pa.Array:
-    """The first rows that a search found for each text, with their ids and toxic shares."""
-    shown = (rows >= 0) & (np.arange(rows.shape[1]) < _EVIDENCE)
-    nearest = pa.StructArray.from_arrays(
-        [doc_ids[rows[shown]], cosines[shown], toxic_shares[rows[shown]]],
-        ["doc_id", "cosine", "toxic_share"],
-    )
-    return pa.ListArray.from_arrays(bounds_of(shown.sum(axis=1)).astype(np.int32), nearest)
+    """The hashes of each text's distinct lower-cased words, and how often it has each."""
+    texts, found = Ragged.from_binary(pc.utf8_lower(cells)), []
+    for _, starts, words in word_stretches(texts, _IS_WORD_BYTE):
+        words = Ragged.from_binary(words)
+        hashes = hash_slices(words.values, words.bounds[:-1], words.lengths())
+        found.append(_summed(starts.row_numbers(), hashes, None))
+    if len(found) != 1:
+        nothing = [np.empty(0, kind) for kind in (np.int64, np.uint64, np.int64)]
+        found = [_summed(*map(np.concatenate, zip(nothing, *found)))]
+    rows, hashes, counts = found[0]
+    return SparseVectors(Ragged(hashes, np.searchsorted(rows, np.arange(len(texts) + 1))), counts)
+
+
+def _terms(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each word's place in a sorted vocabulary, or the vocabulary's length if it is not there."""
+    words, _, index = distinct(hashes)
+    terms = np.searchsorted(vocabulary, words)
+    inside = np.flatnonzero(terms < len(vocabulary))
+    terms[inside[vocabulary[terms[inside]] != words[inside]]] = len(vocabulary)
+    return terms[index]
 
 
 @dataclass(frozen=True)
-class ExampleWords:
-    """The examples behind an index of all their words. Those with equal counts are one row."""
+class TermSpace:
+    """All words of the examples, and their `weights`; the last weight is that of any other word."""
 
-    index: WordIndex
-    doc_ids: np.ndarray
-    toxic_shares: np.ndarray
+    vocabulary: np.ndarray
+    weights: np.ndarray
+
+    def vectors(self, cells: pa.Array) -> SparseVectors:
+        """TF-IDF vectors of length 1, with the square root of a count as its term frequency.
 
-    def evidence(self, cells: pa.Array) -> pa.Array:
-        """The examples nearest to each of some texts."""
-        rows, cosines = self.index.search(word_counts(cells), _EVIDENCE)
-        return _evidence(rows, cosines, self.doc_ids, self.toxic_shares)
+        A word that no example has counts towards the length, but has nothing to be compared with.
+        """
+        words, counts = word_counts(cells)
+        terms = _terms(self.vocabulary, words.values)
+        weights = np.sqrt(counts) * self.weights[terms]
+        weights /= np.repeat(np.sqrt(words.sums(weights**2)), words.lengths())
+        known = terms < len(self.vocabulary)
+        weights = (np.round(weights[known] / _WEIGHT_STEP) * _WEIGHT_STEP).astype(np.float32)
+        bounds = bounds_of(words.sums(known))
+        return SparseVectors(Ragged(terms[known].astype(np.int32), bounds), weights)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples behind an index. Examples with equal vectors are one row of it.
+    """Labelled examples behind an index, in order of their `doc_ids`.
 
-    A row has the id of its first example, its number of `examples`, and how many are `toxic`.
     The logistic function of `slope * vote + intercept` is the calibrated score.
     """
 
-    vocabulary: np.ndarray
-    idf: np.ndarray
+    space: TermSpace
     index: BlockMaxIndex
     doc_ids: np.ndarray
-    examples: np.ndarray
     toxic: np.ndarray
     neighbours: int
     slope: float = 0.0
     intercept: float = -10.0
-    all_words: ExampleWords | None = None
-
-    def vote(self, cosines: np.ndarray, examples: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """The toxic share of the nearest examples, each weighted by its inverse squared distance.
 
-        Equal examples that tie for the last places share them.
-        """
-        nearer = np.cumsum(examples, axis=1) - examples
-        seats = np.clip(self.neighbours - nearer, 0, examples)
-        weights = seats / (2 - 2 * np.minimum(cosines, 1) + 0.01)
-        in_favour = (weights * toxic / np.maximum(examples, 1)).sum(axis=1)
+    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """The toxic share of the examples found, each weighted by its inverse squared distance."""
+        weights = (rows >= 0) / (2 - 2 * np.minimum(cosines, 1) + 0.01)
+        in_favour = (weights * np.append(self.toxic, 0)[rows]).sum(axis=1)
         return in_favour / np.maximum(weights.sum(axis=1), np.finfo(float).tiny)
 
-    def labels_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples and the toxic ones in each row of the index; row -1 has none."""
-        return np.append(self.examples, 0)[rows], np.append(self.toxic, 0)[rows]
-
     def score(self, cells: pa.Array) -> list:
         """The `SCORE_COLUMNS` of some texts."""
-        vectors = unit_vectors(term_counts(cells, self.vocabulary), self.idf)
-        firsts, index = _equal_vectors(vectors)
-        rows, cosines = self.index.search(vectors.take(firsts), self.neighbours)
-        examples, toxic = self.labels_of(rows)
-        scores = _logistic(self.slope * self.vote(cosines, examples, toxic) + self.intercept)[index]
-        plain = vectors.terms.lengths() == 1
-        rows[plain[firsts]] = -1
-        evidence = _evidence(rows, cosines, self.doc_ids, self.toxic / self.examples)
-        if self.all_words and plain.any():
-            index[plain] = len(evidence) + np.arange(plain.sum())
-            evidence = pa.concat_arrays([evidence, self.all_words.evidence(cells.filter(plain))])
-        return [scores, (scores >= 0.5).astype(np.int32), evidence.take(index)]
+        batches = small_batches([pa.record_batch({"text": cells})], "text", _TEXT_BYTES_AT_ONCE)
+        vectors = (self.space.vectors(batch["text"]) for batch in batches)
+        found = [self.index.search(some, self.neighbours) for some in vectors]
+        rows, cosines = map(np.vstack, zip(*found))
+        scores = _logistic(self.slope * self.vote(rows, cosines) + self.intercept)
+        votes = rows >= 0
+        voters = pa.StructArray.from_arrays(
+            [self.doc_ids[rows[votes]], cosines[votes], self.toxic[rows[votes]]],
+            ["doc_id", "cosine", "toxic"],
+        )
+        evidence = pa.ListArray.from_arrays(bounds_of(votes.sum(axis=1)).astype(np.int32), voters)
+        return [scores, (scores >= 0.5).astype(np.int32), evidence]
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -216,61 +153,43 @@ def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return float(fit[0]), float(fit[1])
 
 
-def build_model(
-    vocabulary: np.ndarray,
-    idf: np.ndarray,
-    counts: SparseVectors,
-    doc_ids: np.ndarray,
-    labels: np.ndarray,
-    neighbours: int,
-) -> ToxicityModel:
-    """Index the examples, and calibrate on the vote that each gets from the others."""
-    vectors = unit_vectors(counts, idf)
-    firsts, index = _equal_vectors(vectors)
-
-    # Rows with the same heaviest term share blocks, which keeps the blocks' bounds tight.
-    rows = vectors.take(firsts)
-    weights = list(Ragged(rows.weights, rows.terms.bounds))
-    heaviest = [terms[own.argmax()] for terms, own in zip(rows.terms, weights)]
-    order = np.lexsort(([own[-1] for own in weights], heaviest))
-    rows, index = rows.take(order), np.argsort(order)[index]
-
-    model = ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex(rows, len(idf)),
-        doc_ids[firsts[order]],
-        np.bincount(index),
-        np.bincount(index, labels),
-        neighbours,
+def _sample(
+    texts: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int, work: Workspace
+) -> DataFrame:
+    """The examples. Copies count once, as they would make all their words look telling."""
+    labelled = (
+        labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+        .where(F.col("toxic").isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .join(texts.select("doc_id", F.octet_length("text").alias("size")), "doc_id")
+    )
+    candidates, fitting, room = bounded_sample(labelled, max_examples).toArrow(), [], max_bytes
+    for size in candidates["size"].to_pylist():
+        fitting.append(size <= room)
+        room -= size * fitting[-1]
+    chosen = candidates.filter(pa.array(fitting, pa.bool_()))
+    chosen = texts.sparkSession.createDataFrame(chosen, labelled.schema)
+    return work.stage(
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    if not len(labels):
-        return model
-    nearest, cosines = (found[index] for found in model.index.search(rows, neighbours + 1))
-    examples, toxic = model.labels_of(nearest)
-    itself = nearest == index[:, None]
-    votes = model.vote(cosines, examples - itself, toxic - itself * labels[:, None])
-    slope, intercept = _platt_scaling(votes, labels)
-    return replace(model, slope=slope, intercept=intercept)
 
 
-def _label_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a batch of examples, how many have it and how many of those are toxic."""
-    for batch in small_batches(batches, "text"):
-        words, kinds = _terms(batch["text"])
-        rows, labels = words.row_numbers(), batch["toxic"].to_numpy()
-        for holders, hashes in kinds:
-            keys, _, index = distinct(hashes)
-            pairs = np.sort(rows[holders] << 32 | index)
-            pairs = pairs[run_starts(pairs)]
-            terms = pairs & 0xFFFFFFFF
-            yield pa.record_batch(
-                {
-                    "term": keys.view(np.int64),
-                    "examples": np.bincount(terms, minlength=len(keys)),
-                    "toxic": np.bincount(terms[labels[pairs >> 32] == 1], minlength=len(keys)),
-                }
-            )
+def _label_counts(batches: Batches) -> Batches:
+    """For each word of a batch of examples, how many have it and how many of those are toxic."""
+    for batch in small_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
+        held = word_counts(batch["text"]).terms
+        words, _, index = distinct(held.values)
+        is_toxic = np.repeat(batch["toxic"].to_numpy() == 1, held.lengths())
+        yield pa.record_batch(
+            {
+                "word": words.view(np.int64),
+                "examples": np.bincount(index, minlength=len(words)),
+                "toxic": np.bincount(index[is_toxic], minlength=len(words)),
+            }
+        )
 
 
 def _log_likelihood(toxic: Column, examples: Column) -> Column:
@@ -280,66 +199,94 @@ def _log_likelihood(toxic: Column, examples: Column) -> Column:
     return part(toxic) + part(examples - toxic)
 
 
-def _choose_vocabulary(sample: DataFrame, max_terms: int) -> np.ndarray:
+def _vocabulary(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all words of the examples, and the emphasis that each gets."""
     total, total_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-    toxic, examples = F.col("toxic"), F.col("examples")
+    toxic, examples = F.sum("toxic"), F.sum("examples")
     association = 2 * (
         _log_likelihood(toxic, examples)
         + _log_likelihood(total_toxic - toxic, total - examples)
         - _log_likelihood(F.lit(total_toxic), F.lit(total))
     )
-    chosen = (
-        sample.mapInArrow(_label_counts, "term long, examples long, toxic long")
-        .groupBy("term")
-        .agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-        .where((2 * toxic > examples) & (association >= _MIN_ASSOCIATION))
-        .orderBy(association.desc(), "term")
-        .take(max_terms)
-    )
-    return np.sort(np.array([row.term for row in chosen], np.int64).view(np.uint64))
-
-
-def _document_frequencies(
-    vocabulary: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    found = np.zeros(len(vocabulary) + 1, np.int64)
-    for batch in small_batches(batches, "text", BATCH_BYTES // 4):
-        terms = term_counts(batch["text"], vocabulary).terms.values
-        found += np.bincount(terms, minlength=len(found))
-    yield pa.record_batch({"term": np.flatnonzero(found), "documents": found[found > 0]})
-
-
-def _inverse_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Smoothed IDF over the whole corpus. Every text has the last term, which counts them."""
-    parts = texts.select("text").mapInArrow(
-        partial(_document_frequencies, vocabulary), "term long, documents long"
-    )
-    found = np.zeros(len(vocabulary) + 1)
-    for term, documents in parts.groupBy("term").sum("documents").collect():
-        found[term] = documents
-    return np.log((1 + found[-1]) / (1 + found)) + 1
-
-
-def _index_all_words(sample: DataFrame) -> ExampleWords:
-    def counted(cells: pa.Array) -> list:
-        words, counts = word_counts(cells)
-        return [words.to_binary(), Ragged(counts.astype(np.int32), words.bounds).to_binary()]
-
-    rows = (
-        with_computed_columns(sample, "text", "words binary, counts binary", counted)
-        .groupBy("words", "counts")
-        .agg(F.min("doc_id").alias("doc_id"), F.avg("toxic").alias("toxic_share"))
-        .orderBy("doc_id")
+    strength = F.when(2 * toxic > examples, association / MIN_ASSOCIATION).otherwise(0.0)
+    found = (
+        map_batches(sample, _label_counts, "word long, examples long, toxic long")
+        .groupBy("word")
+        .agg(strength.alias("strength"))
         .toArrow()
     )
-    parts = [
-        SparseVectors(
-            Ragged.from_binary(batch["words"], np.uint64),
-            Ragged.from_binary(batch["counts"], np.int32).values,
-        )
-        for batch in small_batches(rows.to_batches(), "words", BATCH_BYTES // 4)
-    ]
-    return ExampleWords(WordIndex(parts), rows["doc_id"].to_numpy(), rows["toxic_share"].to_numpy())
+    words = found["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.clip(found["strength"].to_numpy()[order] ** 2, 1, MAX_EMPHASIS)
+
+
+def _document_frequencies(texts: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many texts of the whole corpus have each word, and how many texts there are."""
+    shared, size = texts.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary) + 1
+    cuts = np.append(np.arange(0, size, _WORDS_PER_CELL), size)
+
+    def count(batches: Batches) -> Batches:
+        found = np.zeros(size, np.int32)
+        for batch in small_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
+            terms = _terms(shared.value, word_counts(batch["text"]).terms.values)
+            found[:-1] += np.bincount(terms, minlength=size)[:-1]
+            found[-1] += len(batch)
+        cells = Ragged(found, cuts)
+        yield pa.record_batch({"cell": np.arange(len(cells)), "counts": cells.to_binary()})
+
+    def add(batches: Batches) -> Batches:
+        sums = {}
+        for batch in batches:
+            counts = Ragged.from_binary(batch["counts"], np.int32)
+            for cell, own in zip(batch["cell"].to_pylist(), counts):
+                sums[cell] = sums.get(cell, 0) + own.astype(np.int64)
+        for cell, own in sums.items():
+            yield pa.record_batch({"cell": [cell], "counts": [own.tobytes()]})
+
+    schema, found = "cell long, counts binary", np.zeros(size, np.int64)
+    parts = map_batches(texts.select("text"), count, schema).repartition("cell")
+    for cell, counts in map_batches(parts, add, schema).collect():
+        found[cuts[cell] : cuts[cell + 1]] = np.frombuffer(counts, np.int64)
+    return found[:-1], found[-1]
+
+
+def _as_cells(vectors: SparseVectors) -> list[pa.Array]:
+    return [vectors.terms.to_binary(), Ragged(vectors.weights, vectors.terms.bounds).to_binary()]
+
+
+def _from_cells(batch: pa.RecordBatch) -> SparseVectors:
+    weights = Ragged.from_binary(batch["weights"], np.float32)
+    return SparseVectors(Ragged.from_binary(batch["terms"], np.int32), weights.values)
+
+
+def _indexed(examples: DataFrame, space: TermSpace, neighbours: int) -> ToxicityModel:
+    table = examples.orderBy("doc_id").toArrow()
+    parts = list(map(_from_cells, small_batches(table.to_batches(), "terms", BATCH_BYTES // 8)))
+    index = BlockMaxIndex(parts, len(space.vocabulary))
+    doc_ids, toxic = (table[name].to_numpy().copy() for name in ("doc_id", "toxic"))
+    return ToxicityModel(space, index, doc_ids, toxic, neighbours)
+
+
+def _votes_of_the_others(shared: Broadcast, batches: Batches) -> Batches:
+    model = shared.value
+    for batch in small_batches(batches, "terms", BATCH_BYTES // 4):
+        rows, cosines = model.index.search(_from_cells(batch), model.neighbours + 1)
+        is_itself = rows == np.searchsorted(model.doc_ids, batch["doc_id"].to_numpy())[:, None]
+        is_itself[:, -1] |= ~is_itself.any(axis=1)
+        votes = model.vote(np.where(is_itself, -1, rows), cosines)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "vote": votes})
+
+
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """The model fitted to the vote that each example gets from the others."""
+    if not len(model.toxic):
+        return model
+    shared = broadcast(examples.sparkSession, model)
+    votes = map_batches(examples, partial(_votes_of_the_others, shared), "doc_id long, vote double")
+    votes = votes.toArrow().sort_by("doc_id")["vote"].to_numpy()
+    shared.destroy()
+    slope, intercept = _platt_scaling(votes, model.toxic)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def _valid_text() -> Column:
@@ -350,74 +297,51 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
+    max_example_bytes: int = MAX_EXAMPLE_BYTES,
     neighbours: int = NEIGHBOURS,
-    all_words: bool = True,
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks with `toxic` 0 or 1.
 
-    At most `max_examples` of them, chosen by a hash, become examples, and at most `max_terms` terms
-    the vocabulary; these two bound the model, which every task gets. Document frequencies come
-    from all of `docs`. The index of `all_words` of the examples serves only the evidence for texts
-    without a telling term, so a model for `drop_toxic` can do without it.
+    At most `max_examples` of them are drawn by a hash, and become examples as far as their whole
+    texts fit into `max_example_bytes` together. That bounds the model, which every task gets; for
+    prose it is about as large as those texts. Document frequencies come from all of `docs`, and a
+    word that no example has weighs as if one document had it.
 
     Null labels and those of absent documents are ignored, and a document with several labels is
-    toxic if one says so. Without examples, every text scores close to 0.
+    toxic if one says so. Examples with equal texts count as one. Without examples, every text
+    scores close to 0.
     """
     texts = document_texts(docs).withColumn("text", _valid_text())
-    labelled = (
-        labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-        .where(F.col("toxic").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .join(texts, "doc_id", "left_semi")
-    )
     with Workspace(docs.sparkSession) as work:
-        chosen = work.stage(bounded_sample(labelled, max_examples))
-        # Copies of one text would make all its words look telling, so they count once.
-        sample = work.stage(
-            texts.join(F.broadcast(chosen), "doc_id")
-            .groupBy("text")
-            .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        sample = _sample(texts, labels, max_examples, max_example_bytes, work)
+        vocabulary, emphasis = _vocabulary(sample)
+        holders, total = _document_frequencies(texts, vocabulary)
+        weights = np.log((1 + total) / (1 + np.append(holders, min(total, 1)))) + 1
+        weights[:-1] *= emphasis
+        space = TermSpace(vocabulary, weights)
+        shared, added = broadcast(docs.sparkSession, space), "terms binary, weights binary"
+        examples = work.stage(
+            with_computed_columns(
+                sample, "text", added, lambda cells: _as_cells(shared.value.vectors(cells))
+            )
         )
-        vocabulary = _choose_vocabulary(sample, max_terms)
-
-        def counted(cells: pa.Array) -> list:
-            terms, counts = term_counts(cells, vocabulary)
-            return [terms.to_lists(), Ragged(counts, terms.bounds).to_lists()]
-
-        added = "terms array<long>, counts array<long>"
-        examples = with_computed_columns(sample, "text", added, counted).toArrow()
-        example_words = _index_all_words(sample) if all_words else None
-    examples = examples.sort_by("doc_id")
-    counts = Ragged.from_lists(examples["counts"]).values
-    model = build_model(
-        vocabulary,
-        _inverse_frequencies(texts, vocabulary),
-        SparseVectors(Ragged.from_lists(examples["terms"]), counts),
-        examples["doc_id"].to_numpy(),
-        examples["toxic"].to_numpy(),
-        neighbours,
-    )
-    return replace(model, all_words=example_words)
+        shared.destroy()
+        work.release(sample)
+        return _calibrated(_indexed(examples, space, neighbours), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Replace `text` by its `score` from 0 to 1, `predicted` (score >= 0.5) and `evidence`.
 
-    The evidence is the three nearest rows of the model: an example's id, its cosine, and the toxic
-    share of the examples equal to it. For a text with a telling term, these are its nearest voters,
-    by the cosine over the vocabulary. For any other, they are the nearest by the cosine over all
-    words, of the examples that share a word with it; a model without `all_words` gives it none.
-    Only the text is an input, and there is no shuffle.
+    The evidence is the examples that voted, nearest first, each with its id, cosine and label. Only
+    the text is an input, and there is no shuffle.
 
-    Every row is scored on its own, repeated ones too. Null is the empty text, which scores like any
-    other without a telling word. Of equally near examples, the one earlier in the index wins. Other
-    columns pass through, unless a new one replaces them. No rows give no rows.
+    Every row is scored on its own, repeated ones too. Null is the empty text; like any text that
+    shares no word with an example, it has no voters and gets the lowest score. Of equally near
+    examples the smaller id wins. A very long text is read whole, a few megabytes at a time, and is
+    one vector. Other columns pass through, unless a new one replaces them. No rows give no rows.
     """
-    texts = docs.withColumn("text", _valid_text())
-    # A worker loads a broadcast once, rather than with every task.
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts, shared = docs.withColumn("text", _valid_text()), broadcast(docs.sparkSession, model)
     return with_computed_columns(
         texts, "text", SCORE_COLUMNS, lambda cells: shared.value.score(cells)
     )
@@ -425,10 +349,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """The rows that `score_toxicity` does not predict toxic, with all their columns as they are."""
+    shared = broadcast(docs.sparkSession, model)
 
     @F.arrow_udf("int")
     def predicted(cells: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": cells})], "text")
-        return pa.array(np.concatenate([model.score(batch["text"])[1] for batch in batches]))
+        return pa.array(shared.value.score(cells)[1])
 
     return docs.where(predicted(_valid_text()) == 0)

@@ -1,10 +1,11 @@
-"""Running a function over Arrow batches when both its input and its output are large.
+"""Sending models to tasks, and running functions whose Arrow input and output are both large.
 
 Spark fills a Python worker's socket with input while the worker is busy writing output. Once the
 worker's receive buffer overflows, some Linux kernels also drop the acknowledgements of that output,
 and both sides wait for ever. Reading any input ends the stall.
 """
 
+import pickle
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,12 +13,28 @@ from itertools import islice
 from threading import Event, Lock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 
 
+class _WithItsCode:
+    """Pickles its value as in a task's closure. A broadcast alone would only name its class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast(spark: SparkSession, model: object) -> Broadcast:
+    """A model of bounded size that each worker loads once, without the library installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def read_when_stalled(batches: Batches, patience: float = 1.0) -> Iterator[pa.RecordBatch]:
     """The same batches, of which one is read ahead if none was asked for in `patience` seconds.
 

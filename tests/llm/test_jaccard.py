@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerwatch.llm import jobs
+from ledgerwatch.llm import jaccard, jobs
 from ledgerwatch.llm.arrays import Ragged, bounds_of
 from ledgerwatch.llm.jaccard import near_duplicates, similar_pairs, similar_sets
-from ledgerwatch.llm.jobs_sql import JACCARD_JOIN_SQL
+from ledgerwatch.llm.jobs_sql import JACCARD_JOIN_SQL, JACCARD_LINKS_SQL
 from tests.helpers import assert_same_rows, rows, run_sql
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -94,12 +94,38 @@ def test_components_and_links_match_all_pairs(spark):
     }
 
 
+@pytest.mark.parametrize("cell_classes", [1, 8])
+def test_components_without_counting_match_all_pairs(spark, cell_classes):
+    texts = _texts()
+    linked = components(texts, _links({i: _shingles(text, 5) for i, text in texts.items()}, 80))
+    found = near_duplicates(frame(spark, texts), cell_classes=cell_classes, count_links=False)
+    assert by_id(found, "component_id") == {doc_id: root for doc_id, (_, root) in linked.items()}
+
+
+def test_doubling_a_group_of_near_copies_about_doubles_the_pairs(spark, monkeypatch):
+    def counted(sets, visits):
+        cells = cell_pairs(sets, visits)
+        pairs[-1] += sum(size**2 for _, size in cells.groupBy("pair").count().collect())
+        return cells
+
+    pairs, cell_pairs = [], jaccard._cell_pairs
+    monkeypatch.setattr(jaccard, "_cell_pairs", counted)
+    base = prose(random.Random(1), 200, vocabulary=10**6)
+    for size in (400, 800):
+        # Each ending is shared by two texts, so the group does not collapse into one class.
+        docs = frame(spark, {n: f"{base} end{n // 2}" for n in range(size)})
+        pairs.append(0)
+        found = near_duplicates(docs, cell_classes=8, count_links=False)
+        assert set(by_id(found, "component_id").values()) == {0}
+    assert pairs[1] < 2.5 * pairs[0]
+
+
 def test_pairs_of_classes_at_another_width_and_similarity(spark):
     texts = _texts()
     sets = {doc_id: _shingles(text, 3) for doc_id, text in texts.items()}
     found = similar_pairs(frame(spark, texts), width=3, percent=55)
     members = by_id(found.members, "class_id", "mutual")
-    pairs = {(one, other): jaccard for one, other, jaccard in rows(found.pairs)}
+    pairs = {(one, other): share for one, other, share in rows(found.pairs)}
     assert len(pairs) == found.pairs.count()
     assert pairs == {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
 
@@ -111,9 +137,10 @@ def test_pairs_of_classes_at_another_width_and_similarity(spark):
     assert len({members[doc_id] for doc_id, text in texts.items() if "near" in (text or "")}) == 1
 
 
-def test_the_job_matches_its_sql(spark, sample_dir):
-    expected = run_sql(sample_dir, JACCARD_JOIN_SQL)
-    assert_same_rows(jobs.jaccard_join(spark, sample_dir), expected)
+@pytest.mark.parametrize("count_links", [False, True])
+def test_the_job_matches_its_sql(spark, sample_dir, count_links):
+    expected = run_sql(sample_dir, JACCARD_LINKS_SQL if count_links else JACCARD_JOIN_SQL)
+    assert_same_rows(jobs.jaccard_join(spark, sample_dir, count_links), expected)
 
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: ""}], ids=["no rows", "no words"])

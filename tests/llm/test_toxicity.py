@@ -1,6 +1,8 @@
-"""The index against a dense product, and the scores on held-out labels."""
+"""The index and the scores against dense products, and the scores on held-out labels."""
 
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from ledgerwatch.llm import jobs
 from ledgerwatch.llm.arrays import Ragged, bounds_of
 from ledgerwatch.llm.block_max import BlockMaxIndex, SparseVectors
 from ledgerwatch.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from ledgerwatch.llm.transfer import broadcast
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, prose, untidy
 
 LABELS = "doc_id long, toxic int"
@@ -23,18 +26,33 @@ def _sparse(dense: np.ndarray) -> SparseVectors:
     return SparseVectors(Ragged(terms, bounds_of((dense > 0).sum(axis=1))), dense[rows, terms])
 
 
-@pytest.mark.parametrize("k, block_rows", [(1, 4), (7, 16), (400, 64)])
-def test_the_index_finds_the_exact_best_rows_ties_included(k, block_rows):
+@pytest.mark.parametrize("k, long_lists, block_rows", [(1, 30, 4), (7, 9, 16), (400, 0, 64)])
+def test_the_index_finds_the_exact_best_rows_ties_included(k, long_lists, block_rows):
     random = np.random.default_rng(k)
     dense = random.integers(1, 4, (500, 30)) * (random.random((500, 30)) < 0.1) / 4
-    indexed, queries = dense[:300], dense[300:][dense[300:].any(axis=1)]
-    rows, products = BlockMaxIndex(_sparse(indexed), 30, block_rows).search(_sparse(queries), k)
+    indexed, queries = dense[:300], dense[300:]
+    index = BlockMaxIndex([*map(_sparse, np.split(indexed, 3))], 30, long_lists, block_rows)
+    rows, products = index.search(_sparse(queries), k)
     for found, scores, all_scores in zip(rows, products, queries @ indexed.T):
         best = [row for row in np.argsort(-all_scores, kind="stable")[:k] if all_scores[row]]
         assert found.tolist() == best + [-1] * (k - len(best))
         assert scores[: len(best)].tolist() == all_scores[best].tolist()
 
 
+def test_blocks_whose_maxima_are_too_low_are_not_read(monkeypatch):
+    random = np.random.default_rng(0)
+    topics = np.repeat(np.eye(8), 5, axis=1)[random.integers(8, size=2000)]
+    dense = topics * random.integers(1, 9, topics.shape) / 8 + 1 / 64
+    index, read = BlockMaxIndex([_sparse(dense)], 40, block_rows=20), []
+    read_blocks = index._read_blocks
+    monkeypatch.setattr(
+        index, "_read_blocks", lambda *a: read.append(a[1].sum()) or read_blocks(*a)
+    )
+    _, products = index.search(_sparse(dense[:50]), 5)
+    assert products.tolist() == (-np.sort(-dense[:50] @ dense.T)[:, :5]).tolist()
+    assert sum(read) < 0.2 * 50 * 100
+
+
 def test_held_out_accuracy_and_calibration(spark, large_dir):
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     held_out = jobs.toxicity_scores(spark, large_dir).where("held_out")
@@ -51,45 +69,73 @@ def test_odd_rows_and_evidence(spark):
     texts |= {i: f"{texts[i]} {' '.join(chance.sample(INSULTS, 2))}" for i in range(40)}
     labels = [(doc_id, int(doc_id < 40)) for doc_id in texts]
     labels += [(0, 0), (50, None), (None, 1), (999_999, 1)]
-    clean = {1000 + n: text for n, text in enumerate([*ODD_TEXTS, prose(chance, 50_000)])}
+    clean = {1000 + n: text for n, text in enumerate([*ODD_TEXTS, prose(chance, 50_000) * 40])}
     toxic = {2000: f"{prose(chance, 50)} ZÜMBAT, Grobnik!"}
     docs = untidy(spark, texts | clean | toxic)
     model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS), max_examples=150)
-    assert model.examples.sum() == 150
+    assert len(model.doc_ids) == 150
 
     scored = score_toxicity(docs, model).collect()
     assert len(scored) == docs.count()
     assert {row.doc_id for row in scored if row.predicted} == {*range(40), 2000}
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     (evidence,) = [row.evidence for row in scored if row.doc_id == 2000]
-    assert all(near.doc_id < 40 and near.toxic_share == 1 for near in evidence) and evidence
+    assert all(near.doc_id < 40 and near.toxic == 1 for near in evidence) and evidence
 
     kept = drop_toxic(docs, model)
     expected = docs.where(~F.col("doc_id").isin(*range(40), 2000) | F.col("doc_id").isNull())
     assert sorted(kept.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
-def test_evidence_without_a_telling_word_is_the_nearest_by_all_words(spark):
+def test_scores_and_voters_equal_brute_force_over_all_words(spark):
     chance = random.Random(2)
     texts = [prose(chance, 60, vocabulary=3000) for _ in range(300)]
-    # Each toxic example has a clean twin, so only the insult is telling.
-    texts[:20] = [f"{text} {INSULTS[0]}" for text in texts[20:40]]
+    for doc_id in [*range(24), *range(100, 110)]:
+        texts[doc_id] += f" {INSULTS[doc_id % 2]}"
     texts += [f"{texts[70]} unseen", "wholly unknown", ""]
-    docs = frame(spark, dict(enumerate(texts)) | {999: texts[70].upper()})
-    labels = [(doc_id, int(doc_id < 20)) for doc_id in range(100)] + [(999, 1)]
+    toxic = np.array([doc_id < 22 or doc_id % 25 == 0 for doc_id in range(100)])
+    docs = frame(spark, dict(enumerate(texts)))
+    labels = [(doc_id, int(label)) for doc_id, label in enumerate(toxic)]
     model = fit_toxicity(docs, spark.createDataFrame(labels, LABELS))
-    found = by_id(score_toxicity(docs, model), "evidence")
+    found = by_id(score_toxicity(docs, model), "score", "evidence")
 
     words = sorted({word for text in texts for word in text.split()})
     counts = np.array([[own.count(word) for word in words] for own in map(str.split, texts)])
-    weights = np.sqrt(counts) * (np.log(101 / (1 + (counts[:100] > 0).sum(axis=0))) + 1)
+    has = counts[:100] > 0
+    table = np.array(
+        [[side[label].sum(axis=0) for label in (toxic, ~toxic)] for side in (has, ~has)]
+    )
+    by_chance = table.sum(axis=0) * table.sum(axis=1, keepdims=True) / 100
+    ratio = 2 * (table * np.log(np.maximum(table, 1) / np.maximum(by_chance, 1e-9))).sum(
+        axis=(0, 1)
+    )
+    emphasis = np.clip((ratio / 10.83) ** 2 * (table[0, 0] > table[0, 1]), 1, 30)
+    holders = np.where(has.any(axis=0), (counts > 0).sum(axis=0), 1)
+    weights = np.sqrt(counts) * (np.log(304 / (1 + holders)) + 1) * emphasis
     unit = weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1)
-    for doc_id, cosines in enumerate(unit[20:] @ unit[:100].T, start=20):
-        best = [row for row in np.argsort(-cosines, kind="stable")[:3] if cosines[row]]
-        assert [near.doc_id for near in found[doc_id]] == best
-        assert [near.cosine for near in found[doc_id]] == pytest.approx(cosines[best])
-    nearest = [found[300][0], found[25][1]]
-    assert [(near.doc_id, near.toxic_share) for near in nearest] == [(70, 0.5), (5, 1)]
+
+    def scored(cosines: np.ndarray) -> tuple[float, list[int]]:
+        best = [row for row in np.argsort(-cosines, kind="stable")[:9] if cosines[row]]
+        vote = np.average(toxic[best], weights=1 / (2.01 - 2 * cosines[best])) if best else 0
+        return 1 / (1 + np.exp(-model.slope * vote - model.intercept)), best
+
+    cosines = unit @ unit[:100].T
+    for doc_id, (score, evidence) in found.items():
+        expected, best = scored(cosines[doc_id])
+        assert [(near.doc_id, near.toxic) for near in evidence] == [labels[row] for row in best]
+        assert [near.cosine for near in evidence] == pytest.approx(cosines[doc_id, best], abs=1e-6)
+        assert score == pytest.approx(expected, abs=1e-4)
+    # At the best calibration, each example's score from the others adds up to the softened labels.
+    np.fill_diagonal(cosines, 0)
+    softened = 25 * 26 / 27 + 75 / 77
+    assert sum(scored(row)[0] for row in cosines[:100]) == pytest.approx(softened, abs=1e-3)
+
+
+def test_a_broadcast_index_loads_where_the_package_is_not_installed(spark):
+    shared = broadcast(spark, BlockMaxIndex([_sparse(np.eye(2))], 2))
+    load = "import pickle, sys; sys.modules['ledgerwatch'] = None; pickle.load(sys.stdin.buffer)"
+    with open(shared._path, "rb") as pickled:
+        subprocess.run([sys.executable, "-c", load], stdin=pickled, check=True)
 
 
 @pytest.mark.parametrize(
