@@ -46,7 +46,7 @@ from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.workspace import Workspace
 
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 19
 
 # The bounds of all that tasks are sent: a sieve of 32 MB, and an eighth of the sampled n-grams.
 MAX_SIEVE_BITS = 28
@@ -61,7 +61,7 @@ _COUNTED = "gram array<long>, count long"
 
 
 class _Stretch(NamedTuple):
-    """Some text as `labels`, with 0 after each piece, and its distinct `words` with their counts."""
+    """Some text as `labels`, with 0 after each piece, and the counts of its `words`."""
 
     labels: np.ndarray
     words: dict[str, pa.Array | np.ndarray]
@@ -72,30 +72,34 @@ def _hashes(cells: pa.Array, seed: int) -> np.ndarray:
     return np.fromiter(hashes, np.uint64, len(cells))
 
 
+def _labelled(
+    texts: Ragged, langs: pa.Array, seed: int, span: slice, starts: Ragged, words: pa.Array
+) -> _Stretch:
+    words = words.dictionary_encode()
+    lang = np.repeat(langs.indices.to_numpy().astype(np.int64), starts.lengths())
+    keys, _, index = distinct(lang << 32 | words.indices.to_numpy())
+    lang, word = keys >> 32, keys & 0xFFFFFFFF
+    hashes = _hashes(langs.dictionary, seed)[lang], _hashes(words.dictionary, seed)[word]
+    labels = np.maximum(_pair_keys(*hashes) & _LABEL_MASK, 1)
+
+    ends = span.start + np.flatnonzero(_ENDS_A_PIECE[texts.values[span]])
+    text_ends = texts.bounds[(texts.bounds > span.start) & (texts.bounds <= span.stop)]
+    gaps = np.unique(np.searchsorted(starts.values, np.append(ends, text_ends)))
+    counted = {
+        "label": labels.view(np.int64),
+        "lang": langs.dictionary.take(lang),
+        "word": words.dictionary.take(word),
+        "count": np.bincount(index, minlength=len(keys)),
+    }
+    return _Stretch(np.insert(labels[index], gaps, 0), counted)
+
+
 def _stretches(batches: Batches, seed: int) -> Iterator[_Stretch]:
     """Rows of `lang` and `text` in bounded stretches. A piece may run on into the next stretch."""
     for batch in small_batches(batches, "text"):
         texts = Ragged.from_binary(pc.ascii_lower(batch["text"]))
-        langs = batch["lang"].cast(pa.binary()).dictionary_encode()
-        lang_hashes = _hashes(langs.dictionary, seed) * ODD_MULTIPLIER
-        for span, starts, words in word_stretches(texts, _IN_WORD):
-            words = words.dictionary_encode()
-            lang = np.repeat(langs.indices.to_numpy().astype(np.int64), starts.lengths())
-            keys, _, index = distinct(lang << 32 | words.indices.to_numpy())
-            lang, word = keys >> 32, keys & 0xFFFFFFFF
-            labels = scramble(lang_hashes[lang] + _hashes(words.dictionary, seed)[word])
-            labels = np.maximum(labels & _LABEL_MASK, 1)
-
-            ends = span.start + np.flatnonzero(_ENDS_A_PIECE.take(texts.values[span]))
-            text_ends = texts.bounds[(texts.bounds > span.start) & (texts.bounds <= span.stop)]
-            gaps = np.unique(np.searchsorted(starts.values, np.append(ends, text_ends)))
-            counted = {
-                "label": labels.view(np.int64),
-                "lang": langs.dictionary.take(lang),
-                "word": words.dictionary.take(word),
-                "count": np.bincount(index, minlength=len(keys)),
-            }
-            yield _Stretch(np.insert(labels[index], gaps, 0), counted)
+        label = partial(_labelled, texts, batch["lang"].cast(pa.binary()).dictionary_encode(), seed)
+        yield from itertools.starmap(label, word_stretches(texts, _IN_WORD))
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -274,7 +278,7 @@ def _vocabulary(
     """All words and sampled n-grams, and a seed under which no frequent label has two words."""
     columns = "label long, lang binary, word binary, count long, gram array<long>"
     for seed in itertools.count():
-        count_words = partial(_count_words, seed, width, shard_words / _SAMPLES_PER_RANGE / 2)
+        count_words = partial(_count_words, seed, width, 2 * shard_words / _SAMPLES_PER_RANGE)
         found = work.stage(
             map_batches(texts, count_words, columns)
             .groupBy("label", "lang", "word", "gram")
@@ -292,7 +296,7 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count the n-grams of up to `max_words` that occur `min_count` times in the texts of a `lang`.
 
-    A shard has at most `shard_words` words, and a range about half as many n-grams.
+    A shard has at most `shard_words` words, and a range about twice as many n-grams.
     """
     spark = texts.sparkSession
     found, seed = _vocabulary(texts, min_count, max_words, shard_words, work)
@@ -330,5 +334,5 @@ def count_ngrams(
         words=words.drop("count"),
         frequent=singles.union(longer),
         splitters=_splitters(sample),
-        lookups_per_task=max(shard_words // 8, 1),
+        lookups_per_task=max(shard_words // 2, 1),
     )

@@ -46,7 +46,7 @@ def word_stretches(
         if end < total:
             end += int(ahead.argmin())
         data = texts.values[start:end]
-        in_word = word_bytes.take(data)
+        in_word = word_bytes[data]
         starts, lengths = find_words(Ragged(data, texts.bounds.clip(start, end) - start), in_word)
         words = Ragged(data[in_word], bounds_of(lengths)).to_binary()
         yield slice(start, end), Ragged(starts.values + start, starts.bounds), words
