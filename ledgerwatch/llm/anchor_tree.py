@@ -18,7 +18,7 @@ Window = tuple[int, int]
 
 
 def spanning_tree(anchors: np.ndarray) -> np.ndarray:
-    """Each anchor's parent in a minimum spanning tree whose root is the first (Prim's algorithm)."""
+    """Each anchor's parent in a minimum spanning tree grown from the first, as by Prim."""
     squares = np.einsum("ij,ij->i", anchors, anchors)
     parents = np.full(len(anchors), NO_PARENT)
     distances, is_outside = np.full(len(anchors), np.inf), np.ones(len(anchors), bool)

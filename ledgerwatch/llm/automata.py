@@ -48,7 +48,9 @@ class Automaton:
         return len(self.labels)
 
     @classmethod
-    def from_sorted(cls, grams: np.ndarray, restarts: Sequence[int] = ()) -> tuple[Self, np.ndarray]:
+    def from_sorted(
+        cls, grams: np.ndarray, restarts: Sequence[int] = ()
+    ) -> tuple[Self, np.ndarray]:
         """The automaton that counts sorted n-grams and their prefixes, and each one's last state.
 
         An n-gram follows the path of the one before as far as they agree, and adds arcs for the

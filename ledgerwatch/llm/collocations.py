@@ -62,15 +62,15 @@ def mine_collocations(
     absorbed_at_percent: int = 100,
     shard_words: int = SHARD_WORDS,
 ) -> DataFrame:
-    """Every phrase of 2 to `max_words` words that occurs `min_count` times in the texts of a `lang`.
+    """Every phrase of 2 to `max_words` words that occurs `min_count` times in one `lang`.
 
     Texts have A-Z lower-cased, and are split into pieces at `.,;:!?` and line ends, and those into
     words at spaces and tabs. A phrase lies within a piece, and its occurrences may overlap.
 
     A row has `lang`, `phrase`, its count `a`, and the language's number of words `n`. Cutting the
     phrase in two gives parts with the counts `l` and `r`, and the exact `score`
-    floor(1000 a n / (l r)). The lowest score counts, and of equal ones the earliest cut. A phrase is
-    left out if a longer one that contains it has `absorbed_at_percent` of its count or more.
+    floor(1000 a n / (l r)). The lowest score counts, and of equal ones the earliest cut. A phrase
+    is left out if a longer one that contains it has `absorbed_at_percent` of its count or more.
 
     Every row is counted, repeated ones too, and only `text` and `lang` are read. A null text is
     empty and a null language is `und`. A very long text is counted whole, in overlapping shards of
@@ -92,7 +92,8 @@ def mine_collocations(
                 F.max(F.when(~is_left, F.col("count"))).alias("r"),
             )
         )
-        phrases = join_lookup(_spelled(cuts.where("cut = 1"), counts.words), counts.totals, ["lang"])
+        phrases = _spelled(cuts.where("cut = 1"), counts.words)
+        phrases = join_lookup(phrases, counts.totals, ["lang"])
         weakest = F.min(struct_of(score=F.expr(_SCORE), cut="cut", l="l", r="r"))
         return stage(
             cuts.join(phrases, "phrase")

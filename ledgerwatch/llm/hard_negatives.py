@@ -101,9 +101,9 @@ def _find_negatives(
     ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
     anchor_ids, anchor_labels = anchors["vec_id"].to_numpy(), anchors["label"].to_numpy()
     windows = list(map(windows_of, anchors["positives"].to_pylist()))
-    limits = [set(each.values()) for each in windows]
+    parents, limits = anchors["parent"].to_numpy(), [set(each.values()) for each in windows]
     found = []
-    for anchor, near, scores in rescore_along_tree(own, anchors["parent"].to_numpy(), limits, others):
+    for anchor, near, scores in rescore_along_tree(own, parents, limits, others):
         is_rival = labels[near] != anchor_labels[anchor]
         for positive, (low, high) in windows[anchor].items():
             inside = is_rival & (scores >= low) & (scores <= high)
@@ -126,7 +126,9 @@ class _Grid:
     @staticmethod
     def _dealt(rows: DataFrame, name: str, count: int) -> DataFrame:
         block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(name)
-        return rows.select(*[F.col(c).alias(c) for c in ("vec_id", "label", "embedding")], block)
+        # Under new aliases, Spark can tell the two sides of a cell apart.
+        columns = [F.col(column).alias(column) for column in ("vec_id", "label", "embedding")]
+        return rows.select(*columns, block)
 
     def best(
         self, anchors: DataFrame, find: Callable[..., pa.Table], names: tuple[str, ...], count: int
@@ -179,7 +181,7 @@ def mine_hard_negatives(
     scale: float = 256,
     blocks: Blocks = Blocks(),
 ) -> DataFrame:
-    """For each anchor and each of its `positives`, the best `negatives` inside the positive's window.
+    """For each of an anchor's `positives`, the best `negatives` inside that positive's window.
 
     Rows have a `vec_id`, an `embedding` and a `label`. Each component x counts as floor(scale * x),
     and a row's score is its exact inner product with the anchor. Higher scores come first, and of

@@ -151,7 +151,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     columns pass through, unless a new one replaces them. No rows give no rows.
     """
     texts = docs.withColumn("text", text_or_empty())
-    return with_computed_columns(texts, "text", _COLUMNS, lambda cells: rules.assess(cells).values())
+    return with_computed_columns(
+        texts, "text", _COLUMNS, lambda cells: rules.assess(cells).values()
+    )
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -56,7 +56,7 @@ def test_the_tree_has_the_least_total_length():
 def test_bounds_spare_most_rows_of_clustered_data_and_miss_none():
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(20, 32))
-    table = np.floor(45 * (centres[chance.integers(0, 20, 4000)] + chance.normal(0, 0.05, (4000, 32))))
+    table = np.floor(45 * chance.normal(centres[chance.integers(0, 20, 4000)], 0.05))
     anchors = table[:400]
     exact = anchors @ table.T
     windows = [[(int(0.8 * top), int(top))] for top in exact.max(axis=1)]
