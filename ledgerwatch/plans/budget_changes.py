@@ -10,15 +10,7 @@ from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.dates import local_day
 from ledgerwatch.functions.money import format_brl, or_zero, total
 from ledgerwatch.functions.text import or_empty
-from ledgerwatch.operators.diff import (
-    align,
-    consecutive_pairs,
-    delta,
-    differs,
-    latest_comparison,
-    old,
-    paired_rows,
-)
+from ledgerwatch.operators.diff import align, consecutive_pairs, delta, differs, old, paired_rows
 from ledgerwatch.operators.ranking import top_rows
 from ledgerwatch.plans.reports import BUDGET_REPORT, format_report, publish_report
 from ledgerwatch.schemas import BUDGET_AMOUNTS, TOTAL, WATCHED_AMOUNTS, camel_case
@@ -100,7 +92,8 @@ def budget_change_table(lines: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _last_two(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    return latest_comparison(with_line_key(StoredTable(spark, input_dir, "budget").recent()))
+    rows, pairs = StoredTable(spark, input_dir, "budget").last_two()
+    return with_line_key(rows), pairs
 
 
 def latest_budget_report(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,14 +7,7 @@ from ledgerwatch.functions.base import struct_of
 from ledgerwatch.functions.codes import canonical_code
 from ledgerwatch.functions.money import or_zero
 from ledgerwatch.functions.text import clean_text
-from ledgerwatch.operators.diff import (
-    align,
-    consecutive_pairs,
-    differs,
-    latest_comparison,
-    old,
-    on_both_sides,
-)
+from ledgerwatch.operators.diff import align, consecutive_pairs, differs, old, on_both_sides
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import measure_columns
 from ledgerwatch.operators.snapshots import in_run_order, key_history
@@ -124,14 +117,10 @@ def described_commitment_changes(items: DataFrame, pairs: DataFrame) -> DataFram
     )
 
 
-def _recent_items(spark: SparkSession, input_dir: str) -> DataFrame:
-    return with_item_key(StoredTable(spark, input_dir, "commitments").recent())
-
-
 def latest_commitment_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The report rows of each creditor's latest snapshot, each with whether its item is `added`."""
-    items = _recent_items(spark, input_dir)
-    changes = described_commitment_changes(*latest_comparison(items, measure_columns(items)))
+    rows, pairs = StoredTable(spark, input_dir, "commitments").last_two(measure_columns)
+    changes = described_commitment_changes(with_item_key(rows), pairs)
     watchlist = read_table(spark, input_dir, "watchlist")
     return format_report(changes, watchlist, COMMITMENT_REPORT, "added")
 
@@ -165,10 +154,10 @@ def commitment_change_history(
 
 def retrace_commitments(spark: SparkSession, input_dir: str) -> DataFrame:
     """The commitments to trace again, because they are new or were settled or paid further."""
-    items, pairs = latest_comparison(_recent_items(spark, input_dir), PAYMENT_AMOUNTS)
+    rows, pairs = StoredTable(spark, input_dir, "commitments").last_two(lambda _: PAYMENT_AMOUNTS)
     moved = F.greatest(*[on_both_sides(name) & differs(name) for name in PAYMENT_AMOUNTS])
     return (
-        align(items, pairs, ITEM_KEY, PAYMENT_AMOUNTS)
+        align(with_item_key(rows), pairs, ITEM_KEY, PAYMENT_AMOUNTS)
         .where("in_new")
         .groupBy("cnpj", canonical_code("cod_empenho").alias("cod_empenho"))
         .agg(

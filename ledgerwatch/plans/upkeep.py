@@ -19,7 +19,7 @@ from ledgerwatch.sources import folders
 from ledgerwatch.sources.endpoints import ENDPOINTS, Endpoint
 from ledgerwatch.sources.landed import LandedTable
 from ledgerwatch.sources.responses import classify
-from ledgerwatch.sources.runs import mark_finished
+from ledgerwatch.sources.runs import finished_runs, mark_finished
 from ledgerwatch.sources.sinks import stage, stored_runs, write_snapshots
 from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import STORED_TABLES, require_table
@@ -62,9 +62,12 @@ def _take_in(source: StoredTable, table: StoredTable) -> None:
     changed = stage(changed_snapshots(source.snapshots(), table.snapshots()))
     due = named_runs(changed, "run_id")
     write_snapshots(rows_of_snapshots(rows, changed, due), table.path, due)
-    folders.mark(table.spark, f"{table.path}/_SUCCESS")
-    for run_id in stored_runs(table.spark, table.path):
-        mark_finished(table.spark, table.path, run_id)
+    # A table without rows needs a marker to exist, and a run is finished if it is at the source.
+    spark = table.spark
+    folders.mark(spark, f"{table.path}/_TABLE")
+    is_whole = folders.committed_at(spark, source.path) is not None
+    for run_id in stored_runs(spark, table.path) if is_whole else finished_runs(spark, source.path):
+        mark_finished(spark, table.path, run_id)
 
 
 def index_snapshots(

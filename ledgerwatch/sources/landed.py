@@ -118,7 +118,9 @@ class LandedTable:
     def run_totals(self) -> DataFrame:
         """Parts of the `row_count` and `id_digest` of all that has ever landed for each run."""
         totals = ["run_id", "row_count", "id_digest"]
-        return self.index().entries().select(*totals).union(self.removed().select(*totals))
+        present = self.index().entries().select(*totals)
+        is_compacted = folders.exists(self.spark, f"{self.path}.compaction")
+        return present.union(self.removed().select(*totals)) if is_compacted else present
 
     def append(self, responses: DataFrame) -> None:
         """Add responses. A table that others began without partitions stays without."""

@@ -1,16 +1,25 @@
 """The stored snapshots of a dataset, with an index of each creditor's last two."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.diff import consecutive_pairs, latest_comparison
+from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import order_columns
-from ledgerwatch.operators.snapshots import DIGEST, content_digest, in_run_order, latest_snapshots
+from ledgerwatch.operators.snapshots import (
+    DIGEST,
+    content_digest,
+    in_run_order,
+    latest_runs,
+    latest_snapshots,
+)
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS, SNAPSHOT
+from ledgerwatch.sources import folders
 from ledgerwatch.sources.index import SEGMENT, IndexKind, TableIndex
 from ledgerwatch.sources.sinks import finish_rewrites, write_runs, write_snapshots
 from ledgerwatch.sources.tables import STORED_TABLES, read_table, segmented_table, table_path
@@ -88,11 +97,23 @@ class StoredTable:
 
     def recent(self) -> DataFrame:
         """Rows among which are all those of each creditor's last two snapshots."""
-        return self._view("last_two")
+        return self._view("last_two")[0]
+
+    def last_two(
+        self, optional: Callable[[DataFrame], Sequence[str]] = lambda _: ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """The `recent` rows and the pairs that compare them, given their `optional` measures."""
+        rows, can_skip_runs = self._view("last_two")
+        if can_skip_runs:
+            return latest_comparison(rows, optional(rows))
+        return rows, consecutive_pairs(rows, optional(rows), latest_only=True)
 
     def latest(self) -> DataFrame:
         """The rows of each creditor's latest snapshot."""
-        return latest_snapshots(self._view("latest"))
+        rows, can_skip_runs = self._view("latest")
+        if can_skip_runs:
+            return latest_snapshots(rows)
+        return join_lookup(rows, latest_runs(rows), SNAPSHOT, "left_semi")
 
     def finish_writes(self) -> None:
         """Complete a `put` that was stopped halfway, if there is one."""
@@ -120,6 +141,8 @@ class StoredTable:
             write_snapshots(numbered, self.path, run_ids, withdrawn)
         self.index().refresh()
 
-    def _view(self, name: str) -> DataFrame:
-        rows = self.index().view(name)
-        return self.rows() if rows is None else rows
+    def _view(self, name: str) -> tuple[DataFrame, bool]:
+        """A view's rows, else all; and whether finding the needed runs first would spare files."""
+        if (rows := self.index().view(name)) is not None:
+            return rows, False
+        return self.rows(), not folders.is_file(self.spark, self.path)
