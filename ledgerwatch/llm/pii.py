@@ -1,6 +1,6 @@
 """Finding and masking personal data, by rules and by a trained character tagger."""
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
@@ -20,9 +20,6 @@ from ledgerwatch.llm.tagger import Tagger
 
 MAX_WINDOWS = 8_000
 
-# Nothing shorter names a person, so shorter spans of the tagger are noise.
-MIN_TAGGED_CHARACTERS = 7
-
 _PIECE = 256
 _TRAINING_WINDOW = 80
 _SPANS = pa.list_(
@@ -74,11 +71,17 @@ def train_tagger(
 
 
 def _reconcile(ruled: list[Span], tagged: list[Span]) -> list[tuple]:
-    """All spans of the rules, and those of the tagger that overlap none; by start, then kind."""
+    """All spans of the rules, and whatever the tagger's cover beyond them; by start, then kind."""
     ruled = sorted(ruled, key=lambda span: (span.start, KINDS.index(span.kind)))
     starts = [span.start for span in ruled]
     reach = [0, *accumulate((span.end for span in ruled), max)]
-    added = [span for span in tagged if reach[bisect_left(starts, span.end)] <= span.start]
+    added = []
+    for kind, start, end in tagged:
+        for rule in ruled[bisect_right(reach, start) - 1 : bisect_left(starts, end)]:
+            added.append(Span(kind, start, rule.start))
+            start = max(start, rule.end)
+        added.append(Span(kind, start, end))
+    added = [span for span in added if span.start < span.end]
     spans = [(*span, True) for span in ruled] + [(*span, False) for span in added]
     return sorted(spans, key=lambda span: span[1])
 
@@ -95,8 +98,7 @@ def _mask(text: str, spans: list[tuple]) -> str:
 def _find(tagger: Tagger | None, cells: pa.Array) -> list:
     texts, tagged = Ragged.from_binary(cells), defaultdict(list)
     for row, kind, start, end in tagger.spans(tagging.characters(texts)) if tagger else []:
-        if end - start >= MIN_TAGGED_CHARACTERS:
-            tagged[row].append(Span(kind, start, end))
+        tagged[row].append(Span(kind, start, end))
 
     # Every rule needs a digit or an at sign.
     data = texts.values
@@ -115,11 +117,13 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
 
     A span has a `kind`, a `start` and an `end` in code points, and tells if it was found `by_rule`.
     The rules' spans all stay, even where kinds overlap. The tagger reads every character, and adds
-    its spans that overlap none of those. Spans come by start, then in the order of `KINDS`.
+    its spans, however short, less the parts that those cover. Spans come by start, then in the
+    order of `KINDS`.
 
     Every row is read on its own, repeated ones too, and there is no shuffle. Null is the empty
     text, and invalid UTF-8 is read as U+FFFD. Other columns pass through, but for one named
-    `spans`. No rows give no rows.
+    `spans`. No rows give no rows. A very long text is decoded whole, in overlapping windows; that
+    takes some 30 times its size in memory.
     """
     span = "struct<kind: string, start: long, end: long, by_rule: boolean>"
     added = f"spans array<{span}>, text string"

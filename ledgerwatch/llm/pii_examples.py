@@ -8,6 +8,7 @@ import random
 import re
 import string
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,54 +20,49 @@ from ledgerwatch.llm.pii_rules import Span, is_valid, pattern_spans
 MAX_DOCUMENTS = 1_000
 EXAMPLES = 8_000
 
-# In these spellings, D is a digit, B a number up to 255, X a hex digit and W a word.
+
+def _grouped(groupings: str, separators: str, *frames: str) -> list[str]:
+    """Each grouping of digits (334 is 3, 3 and 4) with each separator, in each frame."""
+    return [
+        frame.format(separator.join("D" * int(size) for size in sizes))
+        for sizes, separator, frame in product(groupings.split(), separators, frames or ["{}"])
+    ]
+
+
+def _addresses(ats: str, dots: str) -> list[str]:
+    parts = product(["W", "W.W", "WDD", "W_W"], ats.split("|"), dots.split("|"), ["com", "W"])
+    return [f"{name}{at}W{dot}{end}" for name, at, dot, end in parts]
+
+
+# In these spellings, D is a digit, B a number up to 255, X a hex digit and W a word; Y is a year,
+# M a month, a day or an hour, and R a long run of one character. They come in families, which are
+# drawn equally often.
 SPELLINGS = {
     "email": (
-        "W.W@W.com",
-        "W.DD@WD.W.com",
-        "W_W@W-W.org",
-        "WDD@W.net",
-        "W [at] W [dot] com",
-        "W.W(at)W.org",
-        "W[at]W.com",
+        [*_addresses("@", "."), "W.DD@WD.W.com", "W_W@W-W.org"],
+        _addresses("[at]|(at)|{at}", ".|[dot]|(dot)"),
+        _addresses(" [at] | (at) | @ ", ".| [dot] | (dot) | dot "),
     ),
-    "ip": ("B.B.B.B", "B.B.B.B", "B[.]B[.]B[.]B", "XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX"),
-    "card": ("DDDDDDDDDDDDDDDD", "DDDD DDDD DDDD DDDD", "DDDD-DDDD-DDDD-DDDD", "DDDD DDDDDD DDDDD"),
+    "ip": (["B.B.B.B"], ["B[.]B[.]B[.]B", "B.B.B[.]B", ":".join(["XXXX"] * 8)]),
+    "card": (["D" * 16, "D" * 15, *_grouped("4444 4444 465", " -")],),
     "phone": (
-        "+D (DDD) DDD-DDDD",
-        "+DD DD DDDD DDDD",
-        "+DDDDDDDDDDD",
-        "(DDD) DDD-DDDD",
-        "(DD) DDDDD-DDDD",
-        "DDD-DDD-DDDD",
+        ["+D (DDD) DDD-DDDD", "+DDDDDDDDDDD", *_grouped("244 334 333 12222", " -.", "+DD {}")],
+        _grouped("34 44 54 33", " -", "(DD) {}", "(DDD) {}", "(0DD) {}"),
+        [*_grouped("334 1334", "-"), *_grouped("333 343 244 3322 234", " .-", "{}", "0{}")],
     ),
 }
 HARMLESS = (
-    "D",
-    "DD",
-    "DDD",
-    "DDDD",
-    "DDDDDD",
-    "(DDDD)",
-    "D.D",
-    "D.D.D",
-    "DD.DD",
-    "D,DDD.DD",
-    "DD%",
-    "+DD",
-    "DD:DD",
-    "DDDD-DDDD",
-    "DDDD-DD-DD",
-    "DD/DD/DDDD",
-    "W.com",
-    "https://W.org/W",
-    "@W",
-    "[W]",
-    "(W)",
-    "W-W",
-    "W_W",
-    "XXXXXXX",
-    "XXXXXXXXXXXXXXXXXXXXXXXXXXXXXXXX",
+    ["D" * size for size in range(1, 11)],
+    ["(Y)", "D.D", "DD.DD", "D,DDD.DD", "D,DDD,DDD", "D.DDD,DD", "DD%", "+DD", "Y-Y", "DD-DD"],
+    [separator.join(order) for order, separator in product(["YMM", "MMY", "MMM"], "-./")],
+    [*map("".join, product(["Y-M-M", "M/M/Y", "M.M.Y"], [" M:DD", "TM:DD:DDZ"]))],
+    ["M:DD", "M:DD:DD", "M:DD:DD.DDD", "Y/M/M M:DD:DD", "YMM-MDDDD"],
+    ["D.D.D", "vD.DD.D", "D.D.DDDD", "DD.D.DDDD.DDD", "D.DD.DDDDD.DD", "D.D.D-rcD"],
+    ["978-DD-DDD-DDDD-D", "979-D-DDDD-DDDD-D", "ISBN D-DDD-DDDDD-D", "ISSN DDDD-DDDD"],
+    ["#DDDDDDDD", "W-DDDDDD", "W-Y-DDDDD", "WDDDDDDDDD", "#DDD-DDDDDDD", "W=DDDDDDDDDD"],
+    ["X" * 7, "X" * 12, "X" * 32, "XXXXXXXX-XXXX-4XXX-XXXX-XXXXDDDDDDDD", "0xXXXXXXXX"],
+    ["W.com", "https://W.org/W", "@W", "[W]", "(W)", "W-W", "W_W", "W at W", "W.W"],
+    ["W" * 5, "W" * 20, "R", "RR"],
 )
 
 _CONTEXT = 96
@@ -80,8 +76,16 @@ def spell(spelling: str, chance: random.Random) -> str:
         "B": lambda: str(chance.randrange(256)),
         "X": lambda: chance.choice("0123456789abcdef"),
         "W": lambda: "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 10))),
+        "R": lambda: chance.choice(string.ascii_lowercase + "-=._") * chance.randint(10, 120),
+        "Y": lambda: str(chance.randint(1950, 2035)),
+        "M": lambda: f"{chance.randint(1, 23):02d}",
     }
-    return re.sub("[DBXW]", lambda letter: makers[letter[0]](), spelling)
+    return re.sub("(?<!IS)[DBXWYMR]", lambda letter: makers[letter[0]](), spelling)
+
+
+def made_up(kind: str | None, chance: random.Random) -> str:
+    """A made-up value of a kind, or a harmless one for `None`."""
+    return spell(chance.choice(chance.choice(SPELLINGS.get(kind, HARMLESS))), chance)
 
 
 def _weak_labels(text: str) -> list[Span]:
@@ -107,8 +111,8 @@ def _passages(text: str, count: int, chance: random.Random) -> Iterator[tuple[st
         at = chance.choice(unusual) if unusual and draw < 0.5 else chance.randint(0, len(text))
         value, kind = "", None
         if draw >= (0.5 if unusual else 0.1):
-            kind = chance.choice([*SPELLINGS, None, None, None])
-            value = spell(chance.choice(SPELLINGS.get(kind, HARMLESS)), chance)
+            kind = chance.choice([*SPELLINGS, "phone", *[None] * 5])
+            value = made_up(kind, chance)
             value = value.upper() if chance.random() < 0.1 else value
             at = text.rfind(" ", 0, at) + 1
             at = next((span.start for span in labels if span.start < at < span.end), at)

@@ -252,10 +252,10 @@ def train(
     kinds: Sequence[str],
     codes: np.ndarray,
     tags: np.ndarray,
-    steps: int = 400,
+    steps: int = 800,
     batch: int = 64,
-    hidden: int = 12,
-    embedded: int = 6,
+    hidden: int = 20,
+    embedded: int = 8,
     rate: float = 0.03,
     seed: int = 0,
 ) -> Tagger:

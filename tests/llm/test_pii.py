@@ -12,11 +12,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerwatch.llm import jobs
+from ledgerwatch.llm import jobs, pii
 from ledgerwatch.llm.arrays import Ragged
 from ledgerwatch.llm.pii import find_personal_data, train_tagger
-from ledgerwatch.llm.pii_examples import HARMLESS, SPELLINGS, bootstrap_examples, spell
-from ledgerwatch.llm.pii_rules import rule_spans
+from ledgerwatch.llm.pii_examples import HARMLESS, SPELLINGS, bootstrap_examples, made_up, spell
+from ledgerwatch.llm.pii_rules import Span, rule_spans
 from ledgerwatch.llm.tagger import PADDING, Tagger, characters
 from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, read_documents, untidy
 
@@ -100,7 +100,7 @@ def test_held_out_values_are_found_wherever_windows_cut(spark, large_dir, tagger
     unseen = [text for text in read_documents(large_dir).values() if not re.search("[0-9]", text)]
     for doc_id, text in enumerate(unseen[-800:]):
         kind = chance.choice([*SPELLINGS, None])
-        value = spell(chance.choice(SPELLINGS.get(kind, HARMLESS)), chance)
+        value = made_up(kind, chance)
         before = text[: chance.randint(225, 260)] + " "
         texts[doc_id] = f"{before}{value} {text}"
         expected[doc_id] = [(kind, len(before), len(before + value))] if kind else []
@@ -112,6 +112,47 @@ def test_held_out_values_are_found_wherever_windows_cut(spark, large_dir, tagger
     assert np.mean([right[i] for i in texts if not expected[i]]) >= 0.95
 
 
+# No training value has any of these formats.
+UNSEEN_FORMATS = {
+    "phone": ["DDD DDD DDDD", "0DDD DDDD DDDD", "DDD.DDD.DDDD", "(DDDD) DDD DDD", "0DDD-DDD-DDDD"],
+    "email": ["W-W {at} W dot edu", "W.W.DD[at]W.co.uk"],
+    "card": ["DDDD DDDDDD DDDD"],
+    None: [
+        "Y-M-M M:DD:DD",
+        "M/M/Y, M:DD:DD",
+        "978-D-DD-DDDDDD-D",
+        "W-DDDD-DDDDDD",
+        "17DDDDDDDD",
+        "XXXXXXXX-XXXX-XXXX-XXXX-XXXXXXXXXXXX",
+        "DD.D.DDDDD.DDDD",
+        "$DD,DDD,DDD.DD",
+    ],
+}
+
+
+def test_whole_formats_that_were_held_out(spark, large_dir, tagger):
+    trained = {each for kind in (*SPELLINGS.values(), HARMLESS) for own in kind for each in own}
+    formats = [(kind, each) for kind, own in UNSEEN_FORMATS.items() for each in own]
+    assert not trained & {each for _, each in formats}
+    chance, texts, places = random.Random(3), {}, {}
+    plain = [text for text in read_documents(large_dir).values() if not re.search("[0-9]", text)]
+    for doc_id, (text, (kind, spelling)) in enumerate(zip(plain, formats * 50)):
+        before, value = f"{text[:150]} ", spell(spelling, chance)
+        texts[doc_id] = f"{before}{value} {text[:300]}"
+        places[doc_id] = set(range(len(before), len(before + value))) if kind else set()
+    found = by_id(find_personal_data(frame(spark, texts), tagger), "spans")
+    masked = {i: {at for span in found[i] for at in range(span.start, span.end)} for i in texts}
+    assert np.mean([places[i] <= masked[i] for i in texts if places[i]]) >= 0.8
+    assert np.mean([all(span.by_rule for span in found[i]) for i in texts if not places[i]]) >= 0.95
+
+
+def test_the_tagger_adds_all_that_the_rules_leave_of_its_spans():
+    ruled = [Span("ip", 4, 8), Span("email", 2, 10), Span("card", 12, 14), Span("ip", 30, 40)]
+    tagged = [Span("phone", 0, 15), Span("card", 20, 21), Span("ip", 30, 35)]
+    added = [span[:3] for span in pii._reconcile(ruled, tagged) if not span[3]]
+    assert added == [("phone", 0, 2), ("phone", 10, 12), ("phone", 14, 15), ("card", 20, 21)]
+
+
 def test_the_job_keeps_rule_spans_and_spares_clean_texts(spark, sample_dir, tagger, monkeypatch):
     monkeypatch.setattr(jobs, "train_tagger", lambda examples: tagger)
     texts = read_documents(sample_dir)
