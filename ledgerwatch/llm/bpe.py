@@ -187,7 +187,7 @@ def encode_documents(
 
     Every row is encoded on its own, repeated ones too. Null is the empty text, which has no
     tokens, and invalid UTF-8 is read as U+FFFD. Other columns pass through, unless a new one
-    replaces them. No rows give no rows.
+    replaces them. No rows give no rows. A very long text is encoded whole, by one task.
     """
     encoder = worker_encoder(docs.sparkSession, bpe)
 

@@ -23,7 +23,7 @@ def find_copies(docs: DataFrame, index: HashIndex) -> DataFrame:
     `group_size` counts the documents of this batch. Ids must be unique across batches.
 
     Rows without an id are left out, and of rows that share one the greatest text counts. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. A very long text is hashed and compared whole.
     """
     found = index.add(document_texts(docs).withColumn("text", single_spaced("text")))
     sizes = found.groupBy("keep_id").agg(F.count("*").alias("group_size"))

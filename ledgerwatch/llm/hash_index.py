@@ -29,8 +29,6 @@ from ledgerwatch.sources.workspace import Workspace
 
 BUCKET_BYTES = 8 << 20
 
-# The directory has 2^20 slots at most. Buckets of that depth grow instead of splitting, which
-# costs no memory, as owners stream through them.
 MAX_DEPTH = 20
 _DOUBLINGS_PER_SCAN = 5
 
@@ -71,7 +69,7 @@ class Directory:
 
 
 def _prefix(depth: int) -> Column:
-    return F.shiftright(F.shiftrightunsigned("key", 64 - MAX_DEPTH), MAX_DEPTH - depth)
+    return F.shiftright(F.shiftrightunsigned("key", 1), 63 - depth)
 
 
 def _route(
@@ -137,6 +135,8 @@ class HashIndex:
     """The distinct texts of all batches added so far, each with the id of its first document.
 
     Texts are equal only if their bytes are; `hash_of` (to 64 bits) merely brings them together.
+    The directory doubles up to 2^`max_depth` slots, which bounds what tasks are sent. Buckets of
+    that depth grow instead of splitting, which costs no memory, as owners stream through them.
     """
 
     def __init__(
@@ -145,11 +145,13 @@ class HashIndex:
         path: str,
         bucket_bytes: int = BUCKET_BYTES,
         hash_of: Callable[[Column], Column] = F.xxhash64,
+        max_depth: int = MAX_DEPTH,
     ):
         self._spark = spark
         self._path = path
         self._bucket_bytes = bucket_bytes
         self._hash_of = hash_of
+        self._max_depth = max_depth
 
     def buckets(self) -> dict[int, str | None]:
         """Every bucket, and the batch whose folder holds it unless it is empty."""
@@ -210,14 +212,15 @@ class HashIndex:
 
     def _grow(self, directory: Directory, keys: DataFrame) -> set[int]:
         """Split until no bucket is overfull, and return the buckets that `keys` fall into."""
+        deepest = max(self._max_depth, directory.depth)
         while True:
-            depth = min(directory.depth + _DOUBLINGS_PER_SCAN, MAX_DEPTH)
+            depth = min(directory.depth + _DOUBLINGS_PER_SCAN, deepest)
             sizes, counts = self._loads(keys, depth)
             overfull = directory.overfull(sizes, counts, self._bucket_bytes)
             while len(measured := overfull[overfull >> depth == 0]):
                 directory.split(measured)
                 overfull = directory.overfull(sizes, counts, self._bucket_bytes)
-            if depth == MAX_DEPTH or not len(overfull):
+            if depth == deepest or not len(overfull):
                 return set(directory.at_depth(depth)[counts > 0].tolist())
 
     def _write(self, rows: DataFrame, directory: Directory, name: str) -> None:

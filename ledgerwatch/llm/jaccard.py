@@ -403,6 +403,7 @@ def near_duplicates(
     A null or blank text has no shingles and no links. Rows without an id are left out, and of rows
     that share one the greatest text counts. Other columns are ignored, and no rows give no rows.
     `cell_classes` shapes the work, never the result.
+    A very long text is never cut short. One task holds it, in some tens of times its size.
     """
     with Workspace(docs.sparkSession) as work:
         sets = _read_sets(docs, width, percent, work)

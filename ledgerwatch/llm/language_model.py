@@ -256,6 +256,7 @@ def score_documents(docs: DataFrame, held_out: Column | bool = False, order: int
     A null or empty text is just the end mark. With nothing to learn from, all scores are 0. A null
     `held_out` is false. Rows without an id are left out, and of rows that share one the greatest
     text counts. Other columns are ignored, and no rows give no rows.
+    A very long text is never cut short. One task holds it, in some tens of times its size.
     """
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")

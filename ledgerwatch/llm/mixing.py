@@ -65,6 +65,17 @@ class Mix:
         joined = rows.join(uses, F.col("doc_id") == F.col("used_id"))
         return joined.select(F.inline(F.array_repeat("row", F.col("times"))))
 
+    def scheduled(self, docs: DataFrame) -> DataFrame:
+        """The id and text of the `documents`, with the `slot` and `offset` where each starts.
+
+        In the order of those two, they are the mixture in its training order.
+        """
+        uses = self.pieces.groupBy("doc_id", "epoch").agg(
+            F.min(F.struct("slot", "offset")).alias("start"), F.sum("n_words").alias("taken")
+        )
+        used = uses.join(self.sizes, "doc_id").where("2 * taken >= size")
+        return document_texts(docs).join(used.select("doc_id", "start.*"), "doc_id")
+
 
 def _join_by_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Null is a source like any other; wrapped in a struct, it equals itself."""
@@ -181,7 +192,7 @@ def mix_sources(
 
     A null source is one source, the last. Null and empty texts have size 0 and are never taken.
     Rows without an id are left out, and of rows that share one the greatest text counts. Other
-    columns are ignored, and no rows give no rows.
+    columns are ignored, and no rows give no rows. A very long text fills many blocks.
     """
     texts = document_texts(docs, F.col("source").cast("string"))
     size = F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long")

@@ -303,6 +303,7 @@ def remove_repeated_passages(
     Null is the empty text, and texts shorter than the window stay whole. Rows without an id are
     left out, and of rows that share one the greatest text counts. Other columns are ignored, and
     no rows give no rows. `bucket_windows` shapes the work, never the result.
+    A very long text is never cut short. One task holds it, in some tens of times its size.
     """
     gram, *finer_grams = sorted({-(-window * percent // 100) for percent in (32, 80, 100)})
     texts = document_texts(docs)

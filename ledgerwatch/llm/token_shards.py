@@ -10,7 +10,7 @@ import dataclasses
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
@@ -21,6 +21,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.base import exact_column
 from ledgerwatch.llm.arrays import (
     Ragged,
     bounds_of,
@@ -191,6 +192,7 @@ def write_token_shards(
     sequences_per_shard: int = 4096,
     key: str = "epoch-0",
     waves: int = 4,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Write shards, an `index` table and last of all the manifest to `folder`; return the index.
 
@@ -204,22 +206,27 @@ def write_token_shards(
     Every row counts, so a repeated document is repeated in the stream. Rows without an id come
     first, and equal ids are ordered by a hash of the text. A null or empty text is just an end
     token, other columns are ignored, and no rows give no shards. A folder that already holds a
-    finished set is refused.
+    finished set is refused. A very long text runs on over many sequences. The stream is in order of
+    id, unless `order` names columns that come before it, such as those of `Mix.scheduled`.
     """
     spark = docs.sparkSession
     if folders.exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds token shards")
     uri = folders.task_uri(spark, folder)
     dtype = "<u2" if bpe.size < 1 << 16 else "<u4"
+    places = {f"place{number}": exact_column(name) for number, name in enumerate(order)}
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text")
+        F.col("doc_id").cast("long"),
+        F.make_valid_utf8(text_or_empty()).alias("text"),
+        *[place.alias(name) for name, place in places.items()],
     )
     encode = partial(_encode_range, worker_encoder(spark, bpe), dtype)
 
     with Workspace(spark) as work:
         encoded = work.stage(
-            texts.repartitionByRange("doc_id", F.xxhash64("text"))
-            .sortWithinPartitions("doc_id", F.xxhash64("text"))
+            texts.repartitionByRange(*places, "doc_id", F.xxhash64("text"))
+            .sortWithinPartitions(*places, "doc_id", F.xxhash64("text"))
+            .drop(*places)
             .transform(map_batches, encode, "doc_id long, end long, tokens binary")
             .withColumn("range", F.spark_partition_id())
         )

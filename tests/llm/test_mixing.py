@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
 
@@ -77,6 +78,33 @@ def test_documents_come_whole_and_as_often_as_they_are_used(docs, mix):
     uses = by_id(mix.words_taken().where("size > 0"), "taken", "size")
     expected = {doc_id: int(taken / size + 0.5) for doc_id, (taken, size) in uses.items()}
     assert Counter(row.doc_id for row in mixed.collect()) == expected
+    starts = rows(mix.scheduled(docs), "doc_id", "slot", "offset")
+    assert Counter(doc_id for doc_id, *_ in starts) == expected
+    assert set(starts) <= set(rows(mix.pieces.where("first_word = 0"), "doc_id", "slot", "offset"))
+
+
+def test_random_sources_and_a_very_long_text_against_plain_resharing(spark):
+    chance = random.Random(2)
+    sizes = [(f"s{chance.randrange(25):02d}", int(40_000 ** chance.random())) for _ in range(90)]
+    sizes.append(("s07", 600_000))
+    totals = Counter()
+    for source, size in sizes:
+        totals[source] += size
+    weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(sorted(totals))}
+    targets, excess = dict.fromkeys(totals, Fraction(0)), Fraction(3, 2) * totals.total()
+    while excess:
+        sharing = {s: weight for s, weight in weights.items() if targets[s] < 2 * totals[s]}
+        targets |= {s: targets[s] + excess * w / sum(sharing.values()) for s, w in sharing.items()}
+        excess = sum(max(target - 2 * totals[s], 0) for s, target in targets.items())
+        targets = {s: min(target, 2 * totals[s]) for s, target in targets.items()}
+
+    made = [(doc_id, "w " * size, source) for doc_id, (source, size) in enumerate(sizes)]
+    taken = standard_mix(stage(spark.createDataFrame(made, SCHEMA))).words_taken()
+    found = rows(taken.groupBy("source", "target").sum("taken"))
+    assert found == [
+        (source, pytest.approx(float(target)), pytest.approx(float(target), abs=0.5))
+        for source, target in sorted(targets.items())
+    ]
 
 
 def test_named_weights_and_a_budget_that_the_sources_cannot_fill(docs):

@@ -4,11 +4,10 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark import TaskContext
 
 import corpus_pipeline
 from ledgerwatch.sources.sinks import stage
-from tests.llm.corpora import edited, frame, prose, untidy
+from tests.llm.corpora import edited, failing_once, frame, prose, untidy
 
 CLEAN = range(100, 200)
 
@@ -32,26 +31,18 @@ def planted(spark, tmp_path_factory):
     return _write(tmp_path_factory.mktemp("planted"), untidy(spark, texts), labels), texts
 
 
-def _failing_once(docs):
-    """The same rows from tasks whose first attempt dies halfway, as on a lost executor."""
-
-    def fail(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("lost")
-
-    return docs.coalesce(2).mapInArrow(fail, docs.schema)
-
-
 def test_each_filter_drops_its_own_cases_though_tasks_fail(spark, planted):
     folder, texts = planted
-    docs = spark.read.parquet(f"{folder}/documents.parquet").drop("a.b")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     ids, columns = {*texts, None}, docs.dtypes
     for (_, apply), dropped in zip(corpus_pipeline.STAGES, [range(30), [None, 200, 203], [201]]):
-        docs = stage(apply(spark, _failing_once(docs), folder))
+        docs = stage(apply(spark, failing_once(docs), folder))
         ids -= set(dropped)
         assert ({row.doc_id for row in docs.collect()}, docs.dtypes) == (ids, columns)
     assert docs.count() == len(ids)
+    for _, apply in corpus_pipeline.STAGES[3:]:
+        docs = stage(apply(spark, failing_once(docs), folder))
+    assert {row.doc_id for row in docs.collect()} == set(CLEAN)
 
 
 def test_the_whole_pipeline(spark, planted, plain_ids):

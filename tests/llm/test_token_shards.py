@@ -86,3 +86,12 @@ def test_files_do_not_depend_on_partitions_or_waves(spark, bpe, documents, writt
 def test_no_rows(spark, bpe, output_dir):
     assert write_token_shards(frame(spark, {}), bpe, output_dir).collect() == []
     assert list(iterate_sequences(Path(output_dir).as_uri())) == []
+
+
+def test_a_given_order_and_a_very_long_text(spark, bpe, plain_ids, tmp_path):
+    texts = ["last", "a long text " * 100_000, "first"]
+    docs = frame(spark, dict(enumerate(texts))).selectExpr("*", "-doc_id AS slot")
+    write_token_shards(docs, bpe, str(tmp_path), order=["slot"])
+    read = read_sequences(spark, str(tmp_path)).orderBy("sequence").collect()
+    stream = [token for text in reversed(texts) for token in [*plain_ids(text), bpe.size]]
+    assert [token for row in read for token in row.ids][: len(stream)] == stream
