@@ -5,8 +5,9 @@ times its size. Here documents are stored in blocks of a few megabytes. A block
 first, and sends each distinct key once, packed with the others that go to the same shard. Shards
 add up what they get and answer in the order asked, so an answer carries no keys.
 
-However frequent a key is, its shard gets it once per block. Nothing is broadcast or collected, and
-the number of shards grows with the corpus, so blocks and shards keep their size.
+Nothing is broadcast or collected, and the number of shards grows with the corpus. A frequent key
+comes from every block, so where there are many, teams of blocks add up their requests first and ask
+as one. The answer goes back down the same tree, and no task grows with the number of blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -33,7 +34,11 @@ from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.workspace import Workspace
 
+TEAM_SIZE = 1 << 14
+
 _TEXT_BYTES_PER_SHARD = 4 << 20
+_REQUESTS = "block long, shard int, keys binary, counts binary"
+_ANSWERS = "block long, shard int, payload binary"
 
 
 class Totals(NamedTuple):
@@ -97,39 +102,67 @@ def _open_block(payload: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(payload.as_py(), options=options).read_next_batch()
 
 
+def _pack_keys(keys: np.ndarray, bounds: np.ndarray, key_bytes: int) -> pa.Array:
+    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
+    return Ragged(low_bytes, bounds * key_bytes).to_binary()
+
+
 def _requests(
     block: int, keys: np.ndarray, counts: np.ndarray, shards: int, key_bytes: int
 ) -> pa.RecordBatch:
     shard = ((keys >> 32) * shards >> 32).astype(np.int32)
     bounds = np.append(np.flatnonzero(run_starts(shard)), len(keys))
-    low_bytes = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :key_bytes].ravel()
     return pa.record_batch(
         {
             "block": np.full(len(bounds) - 1, block),
             "shard": shard[bounds[:-1]],
-            "keys": Ragged(low_bytes, bounds * key_bytes).to_binary(),
+            "keys": _pack_keys(keys, bounds, key_bytes),
             "counts": pack_counts(counts.ravel(), bounds * counts.shape[1]),
         }
     )
 
 
-def _answer(requests: pa.Table, width: int, key_bytes: int) -> pa.Table:
-    requests = requests.sort_by("block")
-    sent = Ragged.from_binary(requests["keys"])
-    keys = np.zeros(len(sent.values) // key_bytes, "<u8")
-    keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes] = sent.values.reshape(-1, key_bytes)
-    counts = unpack_counts(requests["counts"]).reshape(-1, width)
+class _Inbox:
+    """The requests of some blocks to one shard, added up by key."""
+
+    def __init__(self, requests: pa.Table, width: int, key_bytes: int):
+        self._requests, self._width, self._key_bytes = requests.sort_by("block"), width, key_bytes
+        sent = Ragged.from_binary(self._requests["keys"])
+        self._bounds = sent.bounds // key_bytes
+        keys = np.zeros(self._bounds[-1], "<u8")
+        keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes] = sent.values.reshape(-1, key_bytes)
+
+        ordered, self._order = sorted_with_order(keys)
+        counts = unpack_counts(self._requests["counts"]).reshape(-1, width).take(self._order, 0)
+        starts = np.flatnonzero(run_starts(ordered))
+        self._keys, self._repeats = ordered[starts], np.diff(starts, append=len(keys))
+        self._owners = np.maximum.reduceat(np.where(counts[:, 0] > 0, self._order, -1), starts)
+        self._sums = np.column_stack([np.add.reduceat(column, starts) for column in counts.T])
+
+    def joint_request(self) -> pa.Table:
+        """The one request with which the blocks' `team` asks in their place."""
+        bounds = np.array([0, len(self._keys)])
+        return pa.table(
+            {
+                "block": self._requests["team"][:1],
+                "shard": self._requests["shard"][:1],
+                "keys": _pack_keys(self._keys, bounds, self._key_bytes),
+                "counts": pack_counts(self._sums.ravel(), bounds * self._width),
+            }
+        )
 
-    ordered, order = sorted_with_order(keys)
-    starts = np.flatnonzero(run_starts(ordered))
-    repeats = np.diff(starts, append=len(keys))
-    owners = np.maximum.reduceat(np.where(counts[order, 0] > 0, order, -1), starts)
-    for column in counts.T:
-        column[order] = np.repeat(np.add.reduceat(column[order], starts), repeats)
-    counts[:, 0] <<= 1
-    counts[owners[owners >= 0], 0] |= 1
-    payload = pack_counts(counts.ravel(), sent.bounds // key_bytes * width)
-    return requests.select(["block", "shard"]).append_column("payload", payload)
+    def answers(self, to_team: pa.Table | None = None) -> pa.Table:
+        """Each block's answer: its part of that `to_team`, or of the sums if these are all."""
+        sums, owned = self._sums, self._owners >= 0
+        if to_team is not None:
+            sums, owned = _read_totals(to_team["payload"], self._width)
+        asked = np.empty(len(self._order), np.int32)
+        asked[self._order] = np.repeat(np.arange(len(sums), dtype=np.int32), self._repeats)
+        counts = sums.take(asked, 0)
+        counts[:, 0] <<= 1
+        counts[self._owners[owned], 0] |= 1
+        payload = pack_counts(counts.ravel(), self._bounds * self._width)
+        return self._requests.select(["block", "shard"]).append_column("payload", payload)
 
 
 @dataclass(frozen=True)
@@ -155,13 +188,18 @@ class Tally:
 
 
 class BlockedCorpus:
-    """Documents stored in blocks. They have a `text`, and any other columns that tasks need."""
+    """Documents stored in blocks. They have a `text`, and any other columns that tasks need.
 
-    def __init__(self, docs: DataFrame, work: Workspace):
+    A task adds up the requests of about `team_size` senders at most, which never changes a sum.
+    """
+
+    def __init__(self, docs: DataFrame, work: Workspace, team_size: int = TEAM_SIZE):
+        if team_size < 2:
+            raise ValueError("a team has at least two members")
         packed = map_batches(docs, _pack_blocks, "size long, payload binary")
-        self._work = work
+        self._work, self._team_size = work, team_size
         self._blocks = work.stage(packed.withColumn("block", F.monotonically_increasing_id()))
-        size = self._blocks.agg(F.sum("size")).first()[0] or 0
+        self._count, size = self._blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
         self._shards = max(size // _TEXT_BYTES_PER_SHARD, shuffle_partitions(docs.sparkSession))
 
     def tally(
@@ -179,14 +217,10 @@ class BlockedCorpus:
         """
         send = partial(_requests, shards=self._shards, key_bytes=key_bytes)
         requests = self._each_block(
-            lambda block, *inputs: send(block, *count(*inputs)),
-            "block long, shard int, keys binary, counts binary",
-            known,
-        )
-        answers = requests.groupBy("shard").applyInArrow(
-            lambda shard: _answer(shard, width, key_bytes), "block long, shard int, payload binary"
+            lambda block, *inputs: send(block, *count(*inputs)), _REQUESTS, known
         )
-        return Tally(self._work.stage(answers), width)
+        inbox = partial(_Inbox, width=width, key_bytes=key_bytes)
+        return Tally(self._answer(requests, self._count, inbox), width)
 
     def map(self, compute: Callable[..., pa.RecordBatch], schema: str, *known: Tally) -> DataFrame:
         """The rows that `compute(documents, *totals of known)` makes of each block."""
@@ -196,6 +230,26 @@ class BlockedCorpus:
         """Remove the blocks and their `tallies` from the workspace."""
         self._work.release(self._blocks, *(tally.answers for tally in tallies))
 
+    def _answer(
+        self, requests: DataFrame, senders: int, inbox: Callable[[pa.Table], _Inbox]
+    ) -> DataFrame:
+        """The staged answers to the requests of so many blocks, or teams that ask like blocks."""
+        teams, work = -(-senders // self._team_size), self._work
+        if teams <= 1:
+            shards = requests.groupBy("shard")
+            return work.stage(shards.applyInArrow(lambda sent: inbox(sent).answers(), _ANSWERS))
+        requests = work.stage(requests.withColumn("team", F.pmod(F.xxhash64("block"), teams)))
+        by_team = requests.groupBy("team", "shard")
+        joint = by_team.applyInArrow(lambda sent: inbox(sent).joint_request(), _REQUESTS)
+        to_teams = self._answer(joint, teams, inbox)
+        answers = work.stage(
+            by_team.cogroup(to_teams.groupBy("block", "shard")).applyInArrow(
+                lambda sent, to_team: inbox(sent).answers(to_team), _ANSWERS
+            )
+        )
+        work.release(requests, to_teams)
+        return answers
+
     def _each_block(self, compute: Callable, schema: str, known: tuple[Tally, ...]) -> DataFrame:
         widths = [tally.width for tally in known]
 

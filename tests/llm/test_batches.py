@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerwatch.llm.arrays import Ragged, small_batches, sorted_with_order, whole_groups
-from ledgerwatch.llm.tally import BlockedCorpus, pack_counts, unpack_counts
+from ledgerwatch.llm.tally import TEAM_SIZE, BlockedCorpus, pack_counts, unpack_counts
 from ledgerwatch.llm.transfer import read_when_stalled
 from ledgerwatch.llm.words import word_hashes
 from ledgerwatch.sources.workspace import Workspace
@@ -85,7 +85,8 @@ def test_a_stalled_caller_gets_input_read_ahead_in_order_and_sees_its_errors():
         next(items)
 
 
-def test_every_block_learns_corpus_counts_and_one_owns_each_key(spark):
+@pytest.mark.parametrize("team_size", [TEAM_SIZE, 2], ids=["one level", "three levels"])
+def test_every_block_learns_corpus_counts_and_one_owns_each_key(spark, team_size):
     chance = random.Random(1)
     texts = numbered([prose(chance, 200) for _ in range(30)])
 
@@ -98,7 +99,7 @@ def test_every_block_learns_corpus_counts_and_one_owns_each_key(spark):
         return pa.record_batch({"key": keys, "total": totals.sums[:, 0], "owns": totals.owns})
 
     with Workspace(spark) as work:
-        corpus = BlockedCorpus(frame(spark, texts, partitions=5), work)
+        corpus = BlockedCorpus(frame(spark, texts, partitions=5), work, team_size=team_size)
         totals = corpus.tally(count)
         found = corpus.map(listed, "key long, total long, owns boolean", totals).collect()
     expected = Counter(word_hashes(pa.array(texts.values())).values.view(np.int64).tolist())
