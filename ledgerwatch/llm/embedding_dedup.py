@@ -7,13 +7,16 @@ the next few. The passes use different hyperplanes, and their verified pairs are
 The vectors of a label that share the first 16 bits of a pass are a bucket. A window covers a small
 bucket, and one that overflows it is compared in full, two cells of bounded size at a time. At
 cosine 0.98 a bit agrees with probability 0.936, so a pair shares a bucket in one of 12 passes with
-probability 0.994, however many other vectors lie around it.
+probability 0.994, however many other vectors lie around it. A label of many millions takes more
+bits, so that its buckets keep their size, and more passes, so that its pairs keep that chance.
 
 No window can show a vector all of a crowd that is larger than the window. Such a crowd is only
 connected at first, and its links are then counted exactly by `vector_links`.
 """
 
+import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -45,21 +48,53 @@ MIN_COSINE = 0.98
 _WINDOWS_PER_BLOCK = 8
 _WINDOWS_PER_CELL = 16
 _PASSES_PER_SHUFFLE = 3
-_BUCKET_BITS = 16
+_BUCKETS_PER_WINDOW = 4
+_KEY_BITS = 64
 _BUCKET = ["pass", "scope", "prefix"]
 
 
+@dataclass(frozen=True)
+class Hashing:
+    """How many bits make a bucket and how many passes are made, from those of a small label."""
+
+    min_cosine: float
+    window: int
+    least_bits: int
+    least_passes: int
+
+    def bits(self, vectors: int) -> int:
+        """The prefix length at which a label's average bucket fills a part of a window."""
+        buckets = -(-vectors * _BUCKETS_PER_WINDOW // self.window)
+        return max((buckets - 1).bit_length(), self.least_bits)
+
+    def passes(self, vectors: int) -> int:
+        """After so many, a pair at `min_cosine` is no likelier missed than in a small label."""
+        agrees = 1 - math.acos(np.clip(self.min_cosine, -1, 1)) / math.pi
+        if not 0 < agrees < 1:
+            return self.least_passes
+        small, own = (math.log1p(-(agrees**bits)) for bits in (self.least_bits, self.bits(vectors)))
+        return math.ceil(self.least_passes * (small / own))
+
+
 def _sort_keys(
-    passes: int, seed: int, batches: Iterable[pa.RecordBatch]
+    hashing: Hashing, seed: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        sizes, size_at = np.unique(batch["vectors"].to_numpy(), return_inverse=True)
+        bits, passes = (
+            np.fromiter(map(rule, sizes.tolist()), np.int64)[size_at]
+            for rule in (hashing.bits, hashing.passes)
+        )
         for rows, unit in unit_vectors(batch["embedding"]):
-            about = batch.select(["class_id", "scope"]).take(rows)
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((unit.shape[1], 64))
-                keys = np.packbits(unit @ planes > 0, axis=1).view(">i8").astype(np.int64).ravel()
-                numbered = about.append_column("pass", pa.repeat(number, len(rows)))
-                yield numbered.append_column("key", pa.array(keys))
+            for number in range(passes[rows].max()):
+                if not (goes_on := passes[rows] > number).all():
+                    rows, unit = rows[goes_on], unit[goes_on]
+                random = np.random.default_rng([seed, number])
+                signs = unit @ random.standard_normal((unit.shape[1], _KEY_BITS)) > 0
+                keys = np.packbits(signs, axis=1).view(">i8").astype(np.int64).ravel()
+                about = {name: batch[name].take(rows) for name in ("class_id", "scope")}
+                hashed = {"key": keys, "prefix": keys >> _KEY_BITS - bits[rows]}
+                yield pa.record_batch({**about, "pass": pa.repeat(number, len(rows)), **hashed})
 
 
 def _linked_rows(block: pa.Table, window: int, min_cosine: float) -> np.ndarray:
@@ -103,12 +138,21 @@ def _distinct_copies(neighbours: Column) -> Column:
     return F.aggregate(F.sort_array(neighbours), start, add).total
 
 
-def _keyed_classes(classes: DataFrame, passes: int, seed: int) -> DataFrame:
-    """Each class's `key` in each `pass`, and a `scope` that stands for its label and dimension."""
+def _keyed_classes(
+    classes: DataFrame, hashing: Hashing, seed: int, work: Workspace
+) -> tuple[DataFrame, int]:
+    """Each class's `key` and its `prefix` in each `pass` of its label; and the most passes.
+
+    A `scope` stands for a label and a dimension.
+    """
     scope = F.xxhash64("label", F.size("embedding")).alias("scope")
-    return classes.select("class_id", scope, "embedding").mapInArrow(
-        partial(_sort_keys, passes, seed), "class_id long, scope long, pass long, key long"
+    scoped = classes.select("class_id", scope, "embedding")
+    sizes = work.stage(scoped.groupBy("scope").agg(F.count("*").alias("vectors")))
+    keys = join_lookup(scoped, sizes, ["scope"]).mapInArrow(
+        partial(_sort_keys, hashing, seed),
+        "class_id long, scope long, pass long, key long, prefix long",
     )
+    return work.stage(keys), hashing.passes(sizes.agg(F.max("vectors")).first()[0] or 0)
 
 
 def _by_few_passes(rows: DataFrame, passes: int) -> Iterator[DataFrame]:
@@ -126,9 +170,8 @@ def _linked_classes(
 ) -> DataFrame:
     """Only ids and keys are sorted. Vectors then go to blocks of places, a few passes at a time."""
     order = ["scope", "key", F.xxhash64("class_id", "pass"), "class_id"]
-    places = work.stage(
-        number_rows(keys, ["pass"], order, "place", stage=work.stage).drop("scope", "key")
-    )
+    places = number_rows(keys.drop("prefix"), ["pass"], order, "place", stage=work.stage)
+    places = work.stage(places.drop("scope", "key"))
 
     # The first places of a block are also lent to the block before, so no window is cut short.
     size = window * _WINDOWS_PER_BLOCK
@@ -160,8 +203,7 @@ def _components(classes: DataFrame, found: DataFrame, work: Workspace) -> DataFr
 
 def _overfull_buckets(keys: DataFrame, window: int) -> DataFrame:
     """Every `class_id` of each bucket that holds more than a `window` of them."""
-    prefix = F.shiftright("key", 64 - _BUCKET_BITS)
-    members = keys.withColumn("prefix", prefix).drop("key")
+    members = keys.drop("key")
     overfull = members.groupBy(*_BUCKET).count().where(F.col("count") > window)
     return join_lookup(members, overfull.drop("count"), _BUCKET)
 
@@ -235,6 +277,7 @@ def near_duplicate_vectors(
     passes: int = 12,
     window: int = 256,
     seed: int = 0,
+    bucket_bits: int = 16,
 ) -> DataFrame:
     """Each `vec_id` with its `n_links`, its `component_id`, and whether it is `kept`.
 
@@ -244,6 +287,7 @@ def near_duplicate_vectors(
     any size. Once a vector has `window` links or lies in a bucket larger than that, all pairs of
     its component that have `min_cosine` count, whether they met or not. A component is named by its
     smallest id, and that vector is kept. Ties in the sort are broken by a hash of the id.
+    `passes` and `bucket_bits` are those of a small label; `Hashing` raises both for a large one.
 
     A vector that is null, empty or zero, holds a null or non-finite number, or has a null label is
     linked to nothing. Rows without an id are left out, and of rows that share one the greatest
@@ -266,7 +310,8 @@ def near_duplicate_vectors(
             .groupBy(*vector)
             .agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
         )
-        keys = work.stage(_keyed_classes(classes, passes, seed))
+        hashing = Hashing(min_cosine, window, bucket_bits, passes)
+        keys, passes = _keyed_classes(classes, hashing, seed, work)
         found = _linked_classes(classes, keys, min_cosine, passes, window, work)
         linked = work.stage(_components(classes, found, work))
         overfull = work.stage(_overfull_buckets(keys, window))

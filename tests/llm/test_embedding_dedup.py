@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ledgerwatch.llm.embedding_dedup import near_duplicate_vectors
+from ledgerwatch.llm.embedding_dedup import Hashing, near_duplicate_vectors
 from ledgerwatch.llm.vector_links import count_links
 from ledgerwatch.sources.workspace import Workspace
 from tests.llm.corpora import by_id, components, with_clashing_columns
@@ -38,6 +38,27 @@ def test_recall_with_a_window_far_smaller_than_the_table(spark):
     assert sum(links for links, _ in found.values()) >= 0.98 * 600
 
 
+def test_buckets_keep_their_size_and_pairs_their_chance_as_a_label_grows():
+    hashing = Hashing(0.98, window=256, least_bits=16, least_passes=12)
+    agrees = 1 - np.arccos(0.98) / np.pi
+    assert (hashing.bits(10**6), hashing.passes(10**6)) == (16, 12)
+    for vectors in (10**power for power in range(7, 13)):
+        bits, passes = hashing.bits(vectors), hashing.passes(vectors)
+        assert 32 <= vectors / 2**bits <= 64 and passes < 50
+        assert 1 - (1 - agrees**bits) ** passes >= 0.994
+
+
+def test_recall_holds_where_a_large_label_gets_more_bits_than_a_small_one(spark):
+    random = np.random.default_rng(6)
+    base = random.normal(size=(3000, 32))
+    vectors = np.vstack([base, [_at_cosine(random, vector, 0.9801) for vector in base[:300]]])
+    labels = [int(row % 3000 < 3) for row in range(3300)]
+    found = _find(spark, vectors, labels, window=4, passes=2, bucket_bits=2)
+    true = _all_pairs(vectors, labels)
+    assert all(found[vec_id] in (true[vec_id], (0, vec_id)) for vec_id in true)
+    assert sum(links for links, _ in found.values()) >= 0.97 * 600
+
+
 def test_clusters_chains_copies_and_labels(spark):
     random = np.random.default_rng(2)
     centre, other = random.normal(size=(2, 16))
