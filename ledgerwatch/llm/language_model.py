@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.arrays import Ragged, bounds_of, distinct, ranges, scramble, sorted_with_order
 from ledgerwatch.llm.corpus import document_texts
+from ledgerwatch.llm.pieces import PIECE_BYTES, WordPieces
 from ledgerwatch.llm.tally import BlockedCorpus, Totals
 from ledgerwatch.llm.words import word_hashes
 from ledgerwatch.sources.sinks import stage
@@ -117,6 +118,14 @@ def _token_stream(documents: pa.RecordBatch) -> Ragged:
     return Ragged(tokens, bounds)
 
 
+def _own_tokens(stream: Ragged, documents: pa.RecordBatch) -> np.ndarray:
+    """Which tokens count: no start mark, no word that leads a piece, and only the last end mark."""
+    is_own = np.ones(len(stream.values), bool)
+    is_own[ranges(stream.bounds[:-1], 1 + documents["lead"].to_numpy())] = False
+    is_own[stream.bounds[1:] - 1] = documents["is_last"].to_numpy(zero_copy_only=False)
+    return is_own
+
+
 def _level(stream: Ragged, order: int) -> Level:
     """The n-grams that end at each token. Before a document lie start marks only."""
     keys = stream.values
@@ -141,8 +150,7 @@ def _count(
         columns += [total(level.at[owned]), continued, total(contexts)]
     if above is None or order == 1:
         held_out = documents["held_out"].to_numpy(zero_copy_only=False)
-        learned = np.repeat(~held_out, stream.lengths())
-        learned[stream.bounds[:-1]] = False
+        learned = np.repeat(~held_out, stream.lengths()) & _own_tokens(stream, documents)
         occurrences = total(level.at[learned])
         columns.append(occurrences)
     return level.keys, np.column_stack(columns)
@@ -214,20 +222,31 @@ def _score(smoothing: Smoothing, documents: pa.RecordBatch, *totals: Totals) ->
     weights = _automaton(stream, words, totals, smoothing).traverse(words.at)
     occurrences = totals[0].sums[:, _OCCURRENCES]
     base = np.log10((occurrences + 0.5) / (smoothing.tokens + 0.5 * (smoothing.vocabulary + 1)))
-    base[words.at[0]] = 0.0
+    is_own = _own_tokens(stream, documents)
     return pa.record_batch(
         {
             "doc_id": documents["doc_id"],
             "held_out": documents["held_out"],
-            "n_tokens": stream.lengths() - 1,
-            "n_known": stream.sums(occurrences[words.at] > 0),
+            "n_tokens": stream.sums(is_own),
+            "n_known": stream.sums((occurrences[words.at] > 0) & is_own),
             "train_tokens": np.full(len(stream), smoothing.tokens),
-            "base_score": stream.sums(base[words.at]),
-            "score": stream.sums(weights),
+            "base_score": stream.sums(base[words.at] * is_own),
+            "score": stream.sums(weights * is_own),
         }
     )
 
 
+def _of_whole_texts(pieces: DataFrame) -> DataFrame:
+    """The scores of each document's pieces added up, in decimals so that reruns agree."""
+    counts = {name: F.sum(name) for name in ("n_tokens", "n_known")}
+    scores = {
+        name: F.sum(F.col(name).cast("decimal(28,15)")).cast("double")
+        for name in ("base_score", "score")
+    }
+    sums = [total.alias(name) for name, total in (counts | scores).items()]
+    return pieces.groupBy("doc_id", "held_out", "train_tokens").agg(*sums).select(*pieces.columns)
+
+
 def _measure(sums: np.ndarray) -> dict[str, int]:
     counts = sums[:, _COUNT]
     return {
@@ -244,7 +263,9 @@ def discount(once: int, twice: int) -> float:
     return float(np.clip(once / max(once + 2 * twice, 1), *DISCOUNT_RANGE))
 
 
-def score_documents(docs: DataFrame, held_out: Column | bool = False, order: int = 3) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column | bool = False, order: int = 3, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
     """Learn from the documents that are not `held_out`, and score all of them.
 
     Tokens are the words with A-Z lower-cased, and one end mark. Per document, the result has its
@@ -255,14 +276,14 @@ def score_documents(docs: DataFrame, held_out: Column | bool = False, order: int
 
     A null or empty text is just the end mark. With nothing to learn from, all scores are 0. A null
     `held_out` is false. Rows without an id are left out, and of rows that share one the greatest
-    text counts. Other columns are ignored, and no rows give no rows.
-    A very long text is never cut short. One task holds it, in some tens of times its size.
+    text counts. Other columns are ignored, and no rows give no rows. A very long text is learned
+    and scored whole, in pieces of `piece_bytes`; each starts in the state where the last one ended.
     """
     if order < 2:
         raise ValueError("a backoff model needs an order of at least 2")
     flag = F.coalesce(F.lit(held_out), F.lit(False)).alias("held_out")
     with Workspace(docs.sparkSession) as work:
-        corpus = BlockedCorpus(document_texts(docs, flag), work)
+        corpus = BlockedCorpus(document_texts(docs, flag), work, WordPieces(order - 1, piece_bytes))
         tally_ngrams = partial(corpus.tally, key_bytes=_NGRAM_KEY_BYTES)
         tallies = [tally_ngrams(partial(_count, order))]
         for lower in range(order - 1, 1, -1):
@@ -276,5 +297,5 @@ def score_documents(docs: DataFrame, held_out: Column | bool = False, order: int
             vocabulary=found[0]["ngrams"],
             root_count=found[0]["total"],
         )
-        scores = stage(corpus.map(partial(_score, smoothing), _SCORES, *tallies))
+        scores = stage(_of_whole_texts(corpus.map(partial(_score, smoothing), _SCORES, *tallies)))
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

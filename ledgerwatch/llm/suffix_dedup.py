@@ -36,6 +36,7 @@ from ledgerwatch.llm.arrays import (
     whole_groups,
 )
 from ledgerwatch.llm.corpus import document_texts
+from ledgerwatch.llm.pieces import PIECE_BYTES, BytePieces
 from ledgerwatch.llm.tally import BlockedCorpus, Totals
 from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.llm.words import BYTE_MASKS, ODD_MULTIPLIER
@@ -185,7 +186,7 @@ def _shared_segments(
     shared = totals.sums[distinct(runs.signatures)[2], 0] > 1
     shared |= _may_overlap_itself(texts.values, runs, window, gram)
     runs = Runs(*(column[shared] for column in runs))
-    return _as_segments(texts, runs, window, documents["doc_id"], np.zeros(len(texts), np.int64))
+    return _as_segments(texts, runs, window, documents["doc_id"], documents["offset"].to_numpy())
 
 
 def _cut_again(
@@ -291,7 +292,10 @@ def _cut_out(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows: int = BUCKET_WINDOWS
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    bucket_windows: int = BUCKET_WINDOWS,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """Remove every byte covered by a `window` of UTF-8 bytes that also starts earlier.
 
@@ -302,13 +306,15 @@ def remove_repeated_passages(
 
     Null is the empty text, and texts shorter than the window stay whole. Rows without an id are
     left out, and of rows that share one the greatest text counts. Other columns are ignored, and
-    no rows give no rows. `bucket_windows` shapes the work, never the result.
-    A very long text is never cut short. One task holds it, in some tens of times its size.
+    no rows give no rows. A very long text is searched whole, in overlapping pieces of
+    `piece_bytes`; only cutting its spans out takes one task, and about five times its size in
+    memory. `bucket_windows` and `piece_bytes` shape the work, never the result.
     """
     gram, *finer_grams = sorted({-(-window * percent // 100) for percent in (32, 80, 100)})
     texts = document_texts(docs)
     with Workspace(docs.sparkSession) as work:
-        corpus = BlockedCorpus(texts, work)
+        as_bytes = texts.withColumn("text", F.col("text").cast("binary"))
+        corpus = BlockedCorpus(as_bytes, work, BytePieces(window, piece_bytes))
         counts = corpus.tally(partial(_count_signatures, window, gram), key_bytes=4)
         shared = work.stage(corpus.map(partial(_shared_segments, window, gram), _SEGMENTS, counts))
         corpus.release(counts)

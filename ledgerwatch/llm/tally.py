@@ -29,6 +29,7 @@ from ledgerwatch.llm.arrays import (
     small_batches,
     sorted_with_order,
 )
+from ledgerwatch.llm.pieces import Pieces, in_pieces
 from ledgerwatch.llm.transfer import map_batches
 from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.session import shuffle_partitions
@@ -88,9 +89,11 @@ def _read_totals(cells: pa.Array | pa.ChunkedArray, width: int) -> Totals:
     return Totals(sums, owns)
 
 
-def _pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(
+    pieces: Pieces | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for batch in small_batches(batches, "text"):
+    for batch in small_batches(in_pieces(batches, pieces) if pieces else batches, "text"):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
             writer.write_batch(batch)
@@ -190,13 +193,20 @@ class Tally:
 class BlockedCorpus:
     """Documents stored in blocks. They have a `text`, and any other columns that tasks need.
 
+    With `pieces`, a very long text is spread over blocks, and rows have the fields of a `Piece`.
     A task adds up the requests of about `team_size` senders at most, which never changes a sum.
     """
 
-    def __init__(self, docs: DataFrame, work: Workspace, team_size: int = TEAM_SIZE):
+    def __init__(
+        self,
+        docs: DataFrame,
+        work: Workspace,
+        pieces: Pieces | None = None,
+        team_size: int = TEAM_SIZE,
+    ):
         if team_size < 2:
             raise ValueError("a team has at least two members")
-        packed = map_batches(docs, _pack_blocks, "size long, payload binary")
+        packed = map_batches(docs, partial(_pack_blocks, pieces), "size long, payload binary")
         self._work, self._team_size = work, team_size
         self._blocks = work.stage(packed.withColumn("block", F.monotonically_increasing_id()))
         self._count, size = self._blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()

@@ -70,6 +70,16 @@ def test_matches_the_plain_model(spark, order):
     assert found == {i: pytest.approx(model.row(text), rel=1e-9) for i, text in texts.items()}
 
 
+def test_long_texts_are_learned_and_scored_alike_in_pieces(spark):
+    chance = random.Random(2)
+    gaps = ["w1" + " " * 700 + "w2 w3", "é" * 400 + " w1 w2", "w1 w2 w3" + "\n" * 700, " " * 700]
+    texts = numbered([None, "w1 w2", *gaps * 2, *[prose(chance, 300, 12) for _ in range(6)]])
+    model = PlainModel([text for doc_id, text in texts.items() if doc_id % 3], 3)
+    scores = score_documents(frame(spark, texts), F.col("doc_id") % 3 == 0, piece_bytes=256)
+    found = by_id(scores, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    assert found == {i: pytest.approx(model.row(text), rel=1e-9) for i, text in texts.items()}
+
+
 def test_the_model_beats_single_words_on_held_out_documents(spark, sample_dir):
     held_out = jobs.language_scores(spark, sample_dir).where("held_out").collect()
     assert sum(row.score > row.base_score for row in held_out) > 0.9 * len(held_out) > 100

@@ -67,6 +67,15 @@ def test_matches_all_windows(spark, window, bucket_windows):
     assert by_id(found, "n_bytes", "n_removed", "spans", "kept") == _by_all_windows(texts, window)
 
 
+def test_repeats_are_found_across_the_pieces_of_long_texts(spark):
+    chance = random.Random(3)
+    passage, once = prose(chance, 60), prose(chance, 200)
+    shifted = [f"{prose(chance, 70 + words)} {passage[:100]}" for words in range(0, 40, 5)]
+    texts = numbered([None, passage, f"{once} {passage} {once}", "é🙂x" * 300, *shifted])
+    found = remove_repeated_passages(frame(spark, texts), piece_bytes=401)
+    assert by_id(found, "n_bytes", "n_removed", "spans", "kept") == _by_all_windows(texts, 100)
+
+
 def test_the_job_on_realistic_documents(spark, sample_dir):
     expected = {
         doc_id: (size, removed, len(spans), hashlib.sha256(kept).hexdigest())
