@@ -123,7 +123,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     Every row is read on its own, repeated ones too, and there is no shuffle. Null is the empty
     text, and invalid UTF-8 is read as U+FFFD. Other columns pass through, but for one named
     `spans`. No rows give no rows. A very long text is decoded whole, in overlapping windows; that
-    takes some 30 times its size in memory.
+    takes about ten times its size in memory, and more for the characters in its spans.
     """
     span = "struct<kind: string, start: long, end: long, by_rule: boolean>"
     added = f"spans array<{span}>, text string"

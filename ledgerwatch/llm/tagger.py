@@ -29,6 +29,28 @@ def characters(texts: Ragged) -> Ragged:
     return Ragged(texts.values[starts_character], texts.bounds - continuing)
 
 
+def in_doubt(gains: Sequence[np.ndarray], way_out: float) -> np.ndarray:
+    """The places in some stretch whose gains, with the `way_out`, are no loss.
+
+    The gains come in parts, and a stretch may cross any number of them. All that a part needs of
+    the others is the best stretch that ends just before it, and the best that starts just after.
+    """
+    best_after = [0.0]
+    for part in gains[:0:-1]:
+        so_far = np.cumsum(part, dtype=float)
+        best_after.append(max(0.0, so_far.max(), so_far[-1] + best_after[-1]))
+    found, first, before = [], 0, 0.0
+    for part, after in zip(gains, reversed(best_after)):
+        so_far = np.cumsum(part, dtype=float)
+        lowest = np.minimum.accumulate(np.append(-before, so_far[:-1]))
+        before = max(0.0, so_far[-1] - lowest[-1])
+        so_far[-1] += after
+        highest = np.maximum.accumulate(so_far[::-1])[::-1]
+        found.append(first + np.flatnonzero(highest + (way_out + _ROUNDING) >= lowest))
+        first += len(part)
+    return np.concatenate(found)
+
+
 @dataclass(frozen=True)
 class Tagger:
     """The weights. `gates` and `output` have one matrix per direction, forward first.
@@ -201,8 +223,9 @@ class Tagger:
         if not len(tags):
             return tags
         # A place is a character's position among the cores of all windows.
-        gains = np.concatenate([self._gains(scores).T for scores in read(np.arange(len(starts)))])
-        places, first_places = self._in_doubt(gains.ravel()), bounds_of(counts) * core
+        gains = [self._gains(scores).T.ravel() for scores in read(np.arange(len(starts)))]
+        way_out = (self.transitions[1:, 0] - self.transitions[0, 0]).max()
+        places, first_places = in_doubt(gains, way_out), bounds_of(counts) * core
         rows = np.searchsorted(first_places, places, "right") - 1
         positions = texts.bounds[rows] + places - first_places[rows]
         in_text = positions < texts.bounds[rows + 1]
@@ -211,7 +234,9 @@ class Tagger:
             return tags
 
         numbers, index = np.unique(places // core, return_inverse=True)
-        scores = np.concatenate(list(read(numbers)), axis=2)[places % core, :, index]
+        cuts = np.searchsorted(index, np.arange(_WINDOWS_AT_ONCE, len(numbers), _WINDOWS_AT_ONCE))
+        wanted = np.split(np.array([places % core, index % _WINDOWS_AT_ONCE]), cuts, axis=1)
+        scores = np.concatenate([some[at, :, of] for some, (at, of) in zip(read(numbers), wanted)])
         opens = (np.diff(positions, prepend=-2) > 1) | np.isin(positions, texts.bounds)
         runs = Ragged(positions, np.append(np.flatnonzero(opens), len(positions)))
         tags[positions] = self.best_paths(scores, runs)
@@ -225,14 +250,6 @@ class Tagger:
             np.maximum(best, scores[:, tag] + ways_in[tag], out=best)
         return best - scores[:, 0]
 
-    def _in_doubt(self, gains: np.ndarray) -> np.ndarray:
-        """The places in some stretch whose `gains`, with the best way out, are no loss."""
-        way_out = (self.transitions[1:, 0] - self.transitions[0, 0]).max()
-        so_far = np.cumsum(np.append(0.0, gains))
-        highest_after = np.maximum.accumulate(so_far[:0:-1])[::-1]
-        highest_after += way_out + _ROUNDING
-        return np.flatnonzero(highest_after >= np.minimum.accumulate(so_far, out=so_far)[:-1])
-
     def spans(self, texts: Ragged) -> list[tuple[int, str, int, int]]:
         """The row, kind, start and end of each span in some texts of codes."""
         tags = self.tag(texts)
