@@ -10,22 +10,44 @@ from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.workspace import Workspace
 
+PRUNE_ABOVE = 1 << 20
+
 _NODE = ["graph", "node"]
 
 
-def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
+def _open_edges(edges: DataFrame, reached: list[DataFrame]) -> DataFrame:
+    """The edges that lead to no `reached` node, in the graphs that the last hop still reached."""
+    targets = union_all(reached).toDF("graph", "target")
+    unfinished = join_lookup(edges, reached[-1].select("graph").distinct(), ["graph"], "left_semi")
+    return join_lookup(unfinished, targets, targets.columns, "left_anti")
+
+
+def hop_counts(starts: DataFrame, edges: DataFrame, prune_above: int = PRUNE_ABOVE) -> DataFrame:
     """For each `graph` and `node` reachable from `source` to `target`, its `hops`; `starts` have 1.
 
-    The edges are written once. Each hop writes only its frontier, the nodes reached for the first
-    time, which Spark broadcasts while it is small. So a lost executor costs at most one hop.
+    Each hop writes its frontier, the nodes reached for the first time, which Spark broadcasts while
+    it is small. So a lost executor costs at most one hop.
+
+    Most graphs end after a few hops, and a few go on for many. So before hop 1, and before hops 2,
+    4, 8 and so on while over `prune_above` are left, the edges are written without those that can
+    no longer lead anywhere new. Later hops read neither those edges nor the nodes reached by then.
     """
     with Workspace(edges.sparkSession) as work:
-        edges = work.stage(edges.selectExpr("graph", "source AS node", "target").distinct())
-        frontier, found = work.stage(starts.select(*_NODE).distinct()), []
+        frontier = work.stage(starts.select(*_NODE).distinct())
+        edges = edges.selectExpr("graph", "source AS node", "target")
+        edges = work.stage(_open_edges(edges, [frontier]).distinct())
+        found, since_pruned = [], []
         for hop in itertools.count(1):
             found.append(frontier.withColumn("hops", F.lit(hop)))
+            if since_pruned and hop.bit_count() == 1 and edges.count() > prune_above:
+                pruned = work.stage(_open_edges(edges, since_pruned))
+                work.release(edges)
+                edges, since_pruned = pruned, []
             onward = join_lookup(edges, frontier, _NODE, "left_semi")
             targets = onward.selectExpr("graph", "target AS node").distinct()
-            frontier = work.stage(targets.join(union_all(found), _NODE, "left_anti"))
+            if since_pruned:
+                targets = targets.join(union_all(since_pruned), _NODE, "left_anti")
+            frontier = work.stage(targets)
             if frontier.isEmpty():
                 return stage(union_all(found))
+            since_pruned.append(frontier)

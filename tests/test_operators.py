@@ -90,6 +90,30 @@ def test_hops_follow_edges_one_way_and_write_them_once(spark, monkeypatch):
     assert rows(found) == sorted((*node, hops) for node, hops in _distances(starts, edges).items())
 
 
+def test_a_deep_chain_is_followed_without_the_edges_that_are_used_up(spark, monkeypatch):
+    written, stage = [], Workspace.stage
+
+    def counting_edges(work, frame):
+        table = stage(work, frame)
+        if "target" in table.columns:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(Workspace, "stage", counting_edges)
+    links = [("n0", f"leaf{i}") for i in range(10)] + [(f"leaf{i}", "leaf0") for i in range(10)]
+    edges = [(f"g{graph}", *link) for graph in range(50) for link in [*links, ("astray", "off")]]
+    edges += [("g0", f"n{i}", f"n{j}") for i in range(5) for j in (i + 1, i // 2)]
+    starts = [(f"g{graph}", "n0") for graph in range(50)]
+    found = hop_counts(
+        spark.createDataFrame(starts, "graph string, node string").coalesce(1),
+        spark.createDataFrame(edges, EDGES).coalesce(2),
+        prune_above=0,
+    )
+    # The edge that is never reached stays for as long as its graph's search goes on.
+    assert written == [50 * 21 + 8, 50 + 5, 1 + 2]
+    assert rows(found) == sorted((*node, hops) for node, hops in _distances(starts, edges).items())
+
+
 def test_linear_fit_equals_least_squares_however_rows_are_split(spark):
     x = np.random.default_rng(0).random(200)
     y = 3 * x - 1 + np.sin(40 * x)
