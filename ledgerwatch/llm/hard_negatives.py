@@ -1,7 +1,7 @@
 """Triples for contrastive training: an anchor, a row of its label, and a close rival of another.
 
-Anchors and rows are dealt into blocks by the hash of their id, whatever their label or vector, and
-each block of anchors meets each block of rows in a task of bounded size. A first pass finds the
+Rows are dealt into blocks by the hash of their id, and anchors so that close ones share a block.
+Each block of anchors meets each block of rows in a task of bounded size. A first pass finds the
 positives, which fix every anchor's windows of scores. A second walks a spanning tree of the block's
 anchors, and rescores only the rows whose bounds overlap a window. Both results are exact.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.anchor_tree import exactly, rescore_along_tree, spanning_tree
 from ledgerwatch.llm.arrays import Ragged
 from ledgerwatch.llm.corpus import one_per_id
+from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.ranking import top_rows
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.sinks import stage
@@ -32,7 +33,7 @@ _LARGEST_SCORE = 2**63 - 1
 class Blocks:
     """How the work is cut up, which never changes a result.
 
-    A task holds about `anchors` and `rows` vectors. One shuffle serves `anchor_blocks_at_once`, so
+    A task holds `anchors` and about `rows` vectors. One shuffle serves `anchor_blocks_at_once`, so
     it holds that many copies of the table at most, and a lost executor costs no more than that.
     """
 
@@ -41,17 +42,21 @@ class Blocks:
     anchor_blocks_at_once: int = 4
 
 
-def _matrices(scale: float, *tables: pa.Table) -> list[np.ndarray]:
-    """The tables' vectors scaled and rounded down, padded with zeros to one width."""
-    vectors = [Ragged.from_lists(table["embedding"]) for table in tables]
+def _padded(*columns: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
+    """Columns of vectors as matrices of doubles, padded with zeros to one width."""
+    vectors = list(map(Ragged.from_lists, columns))
     width = max(rows.lengths().max(initial=0) for rows in vectors)
     matrices = [np.zeros((len(rows), width)) for rows in vectors]
     for matrix, rows in zip(matrices, vectors):
-        whole = np.floor(rows.values.astype(np.float64) * scale)
-        matrix[np.arange(width) < rows.lengths()[:, None]] = whole
+        matrix[np.arange(width) < rows.lengths()[:, None]] = rows.values
     return matrices
 
 
+def _matrices(scale: float, *tables: pa.Table) -> list[np.ndarray]:
+    """The tables' vectors scaled and rounded down."""
+    return [np.floor(matrix * scale) for matrix in _padded(*(rows["embedding"] for rows in tables))]
+
+
 def _best(ids: np.ndarray, scores: np.ndarray, count: int) -> Iterable[tuple[int, int]]:
     """The `count` highest scores with their ids, which ascend, so the smaller id wins a tie."""
     if len(scores) > count:
@@ -112,6 +117,25 @@ def _find_negatives(
     return _table(found, _NEGATIVE)
 
 
+def blocks_of_close_anchors(anchors: DataFrame, size: int, work: Workspace) -> DataFrame:
+    """Add an `anchor_block` from 0, which has `size` anchors at most however many are equal.
+
+    Bounds are as tight as the tree's edges are short, and anchors picked at random from a large
+    table lie far apart. So they are put in order by their sides of random hyperplanes first.
+    """
+
+    @F.arrow_udf("long")
+    def sides(vectors: pa.Array) -> pa.Array:
+        (matrix,) = _padded(vectors)
+        planes = np.random.default_rng(0).standard_normal((matrix.shape[1], 64))
+        return pa.array(np.packbits(matrix @ planes > 0).view(">i8").astype(np.int64))
+
+    keys = work.stage(anchors.select("vec_id", sides("embedding").alias("sides")))
+    places = number_rows(keys, [], ["sides", "vec_id"], "place", stage=work.stage)
+    blocks = places.selectExpr("vec_id", f"int((place - 1) div {size}) AS anchor_block")
+    return work.stage(anchors.join(blocks, "vec_id"))
+
+
 class _Grid:
     """Brings every block of anchors together with every block of a staged table's rows."""
 
@@ -120,15 +144,11 @@ class _Grid:
         self._row_blocks = max(-(-n_rows // blocks.rows), 1)
         self._anchor_blocks = max(-(-n_anchors // blocks.anchors), 1)
         self._at_once, self._work = blocks.anchor_blocks_at_once, work
-        self._rows = self._dealt(rows, "row_block", self._row_blocks)
-        self.anchors = self._dealt(rows.where("is_anchor"), "anchor_block", self._anchor_blocks)
-
-    @staticmethod
-    def _dealt(rows: DataFrame, name: str, count: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int").alias(name)
-        # Under new aliases, Spark can tell the two sides of a cell apart.
-        columns = [F.col(column).alias(column) for column in ("vec_id", "label", "embedding")]
-        return rows.select(*columns, block)
+        columns = ["vec_id", "label", "embedding"]
+        row_block = F.pmod(F.xxhash64("vec_id"), F.lit(self._row_blocks)).cast("int")
+        self._rows = rows.select(*columns, row_block.alias("row_block"))
+        anchors = rows.where("is_anchor").select(*columns)
+        self.anchors = blocks_of_close_anchors(anchors, blocks.anchors, work)
 
     def best(
         self, anchors: DataFrame, find: Callable[..., pa.Table], names: tuple[str, ...], count: int

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm import jobs, jobs_sql
 from ledgerwatch.llm.anchor_tree import NO_PARENT, rescore_along_tree, spanning_tree
-from ledgerwatch.llm.hard_negatives import Blocks, mine_hard_negatives
+from ledgerwatch.llm.hard_negatives import Blocks, blocks_of_close_anchors, mine_hard_negatives
+from ledgerwatch.sources.workspace import Workspace
 from tests.helpers import assert_same_rows, rows, run_sql
 from tests.llm.corpora import failing_once, with_clashing_columns
 
@@ -103,3 +104,26 @@ def test_the_job_matches_its_sql(spark, sample_dir):
     expected = run_sql(sample_dir, jobs_sql.HARD_NEGATIVES_SQL)
     assert expected
     assert_same_rows(jobs.hard_negatives(spark, sample_dir), expected)
+
+
+def test_blocks_of_close_anchors_rescore_far_less_than_random_ones(spark):
+    random = np.random.default_rng(7)
+    centres = random.normal(size=(60, 32))
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    vectors = centres[random.integers(60, size=1200)] + random.normal(0, 0.005, (1200, 32))
+    whole = np.floor(256 * vectors)
+
+    def rescored(block_of: np.ndarray) -> int:
+        total = 0
+        for anchors in (whole[block_of == block] for block in np.unique(block_of)):
+            windows = [[(0.8 * (anchor @ anchor), anchor @ anchor)] for anchor in anchors]
+            walk = rescore_along_tree(anchors, spanning_tree(anchors), windows, whole)
+            total += sum(len(near) for _, near, _ in walk)
+        return total
+
+    table = spark.createDataFrame([(*row, 0) for row in enumerate(vectors.tolist())], SCHEMA)
+    with Workspace(spark) as work:
+        dealt = blocks_of_close_anchors(table.coalesce(2), 40, work)
+        _, block_of = np.array(rows(dealt, "vec_id", "anchor_block")).T
+    assert np.bincount(block_of).tolist() == [40] * 30
+    assert rescored(block_of) < rescored(np.arange(1200) % 30) / 3
