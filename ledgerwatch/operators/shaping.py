@@ -48,36 +48,54 @@ def computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
     return frame
 
 
-def find_keys(frame: DataFrame, maps: Iterable[str]) -> list[tuple[str, str]]:
-    """Every map column and key that occur in a table, in order, from one pass."""
+def find_keys(frame: DataFrame, maps: Iterable[str], limit: int) -> list[tuple[str, str]]:
+    """The `limit` commonest pairs of a map column and a key in a table, from one pass."""
     key_lists = F.array(*[struct_of(map=F.lit(name), keys=F.map_keys(name)) for name in maps])
     keys = frame.select(F.inline(key_lists)).select("map", F.explode("keys").alias("key"))
-    found = keys.distinct().orderBy("map", "key").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the records have over {MAX_COLUMNS} field names, too many for a table")
-    return list(map(tuple, found))
+    found = keys.groupBy("map", "key").count().orderBy(F.desc("count"), "map", "key").take(limit)
+    return [(source, key) for source, key, _ in found]
 
 
-def widen(frame: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
+def widen(frame: DataFrame, prefixes: Mapping[str, str], commonest: int | None = None) -> DataFrame:
     """Replace map columns by one column for each of their keys, named by a prefix and the key.
 
+    Every row pays for every column. With `commonest`, only that many keys get one, and if there are
+    more, the maps stay and hold the rest. Widening such a table again completes it, even if it was
+    united from several that chose different keys.
+
     Finding the keys reads `frame`. Unless `spark.sql.caseSensitive` is on, Spark cannot store names
     that differ only in case; the later then gets a suffix like `__2`, and `full_name` still tells
     what it stands for.
     """
+    if not prefixes:
+        return frame
+    limit = MAX_COLUMNS if commonest is None else commonest
+    found = find_keys(frame, prefixes, limit + 1)
+    if len(found) > limit and commonest is None:
+        raise ValueError(f"the records have over {MAX_COLUMNS} field names, too many for a table")
+
     is_exact = frame.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
     folded = str if is_exact else str.lower
-    kept = [name for name in frame.columns if name not in prefixes]
-    columns, taken = list(map(exact_column, kept)), set(map(folded, kept))
-    for source, key in find_keys(frame, prefixes):
-        name, copy = prefixes[source] + key, 1
-        while folded(name) in taken:
-            copy += 1
-            name = f"{prefixes[source]}{key}__{copy}"
-        taken.add(folded(name))
-        about = {"map": source, "name": prefixes[source] + key}
-        columns.append(F.col(source)[key].alias(name, metadata=about))
-    return frame.select(*columns)
+    columns = {name: exact_column(name) for name in frame.columns if name not in prefixes}
+    taken = set(map(folded, columns if commonest is None else frame.columns))
+    begun = {(field.metadata.get("map"), full_name(field)): field.name for field in frame.schema}
+    chosen = sorted(found[:limit])
+    for source, key in chosen:
+        wanted, value = prefixes[source] + key, F.col(source)[key]
+        if (name := begun.get((source, wanted))) is not None:
+            value = F.coalesce(columns[name], value)
+        else:
+            name, copy = wanted, 1
+            while folded(name) in taken:
+                copy += 1
+                name = f"{wanted}__{copy}"
+            taken.add(folded(name))
+        columns[name] = value.alias(name, metadata={"map": source, "name": wanted})
+    if len(found) > limit:
+        for name in prefixes:
+            own = [key for source, key in chosen if source == name]
+            columns[name] = without_keys(name, own).alias(name)
+    return frame.select(*columns.values())
 
 
 def full_name(field: StructField) -> str:

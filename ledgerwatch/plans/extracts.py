@@ -117,6 +117,7 @@ class Publisher:
     With `complete_only`, a creditor with an unanswered request gets no snapshot in that run, so
     the rows it lacks cannot come back as false additions. When a run is published again, a
     creditor that no longer has rows in it keeps its snapshot, unless the publisher `withdraws` it.
+    With `open_columns`, only that many open fields get a column, and rarer ones stay in maps.
     """
 
     spark: SparkSession
@@ -124,6 +125,7 @@ class Publisher:
     output_dir: str
     complete_only: bool = False
     withdraws: bool = False
+    open_columns: int | None = None
 
     def budget(self, runs: list[Run]) -> None:
         """Publish budget snapshots, and set aside the watchlist rows that have no flag."""
@@ -163,7 +165,7 @@ class Publisher:
         known_columns = StructType.fromDDL(SNAPSHOT_SCHEMAS[dataset]).names
 
         def publish() -> None:
-            wide = order_columns(widen_open_fields(rows), known_columns)
+            wide = order_columns(widen_open_fields(rows, self.open_columns), known_columns)
             write = write_runs if self.withdraws else write_snapshots
             write(wide, snapshots_path(folder, dataset), ids)
 

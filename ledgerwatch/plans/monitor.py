@@ -31,6 +31,7 @@ from ledgerwatch.plans.reports import BUDGET_REPORT, COMMITMENT_REPORT, Report,
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS, MEASURE_PREFIX, SNAPSHOT
 from ledgerwatch.session import run_together, work_folder
 from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, Endpoint
+from ledgerwatch.sources.responses import widen_fields_starting, widen_open_fields
 from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, write_unfinished
 from ledgerwatch.sources.sinks import (
     read_all_columns,
@@ -49,6 +50,9 @@ from ledgerwatch.sources.tables import (
     with_line_key,
 )
 
+# Creditors name their attachments freely, so the names grow with them. Only so many get a column.
+OPEN_COLUMNS = 256
+
 REGISTER_SCHEMA = (
     "run_id bigint, cnpj string, dataset string, extract_rows bigint, published boolean, "
     "previous_run_id bigint, change_rows bigint"
@@ -163,14 +167,17 @@ class Monitor:
         return published.union(stored.select(*published.columns))
 
     def whole_snapshots(self, run_ids: Sequence[int]) -> DataFrame:
-        """The published rows of some runs, with every column that any of them has."""
+        """The published rows of some runs, with every column that any of them has.
+
+        Open fields beyond `OPEN_COLUMNS` are in the maps `attachments` and `further`.
+        """
         if found := stored_runs(self.spark, self._path("snapshots")).intersection(run_ids):
             return read_all_columns(self.spark, self._path("snapshots"), found)
         return self._published_rows().limit(0)
 
     def as_stored(self, run_ids: Sequence[int]) -> DataFrame:
         """`whole_snapshots` with the columns of a stored table, but no `row_id` yet."""
-        rows = self.whole_snapshots(run_ids)
+        rows = widen_open_fields(self.whole_snapshots(run_ids))
         rows = rows.withColumnRenamed(self.dataset.order_column, self.dataset.stored_order[0])
         return rows.withColumns(
             {"row_id": F.lit(None).cast("bigint"), "stored_at": F.col("data_hora_extracao")}
@@ -196,7 +203,12 @@ class Monitor:
 
     def _publish(self, runs: list[Run]) -> None:
         publisher = Publisher(
-            self.spark, self.input_dir, self.output_dir, self.complete_only, withdraws=True
+            self.spark,
+            self.input_dir,
+            self.output_dir,
+            self.complete_only,
+            withdraws=True,
+            open_columns=OPEN_COLUMNS,
         )
         self.dataset.publish(publisher, runs)
         write_runs(self._summarise(runs), self._path("summaries"), [run.run_id for run in runs])
@@ -235,6 +247,7 @@ class Monitor:
 
 
 def _with_every_amount(rows: DataFrame) -> DataFrame:
+    rows = widen_fields_starting(rows, MEASURE_PREFIX)
     types = dict(rows.dtypes)
     names = filter(str.isidentifier, columns_starting(rows, MEASURE_PREFIX))
     amounts = {name: number_amount(name) for name in names if types[name] == "string"}

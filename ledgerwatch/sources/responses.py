@@ -200,10 +200,23 @@ def open_fields(endpoint: Endpoint, record: ColumnOrName = "record") -> list[Col
     ]
 
 
-def widen_open_fields(typed: DataFrame) -> DataFrame:
-    """Turn the `open_fields` of typed records into one column for each name that they have."""
-    maps = [name for name in _COLUMN_PREFIXES if name in typed.columns]
-    return widen(typed, {name: _COLUMN_PREFIXES[name] for name in maps})
+def _open_maps(typed: DataFrame) -> list[str]:
+    types = dict(typed.dtypes)
+    return [name for name in _COLUMN_PREFIXES if types.get(name, "").startswith("map<")]
+
+
+def widen_open_fields(typed: DataFrame, commonest: int | None = None) -> DataFrame:
+    """Turn the `open_fields` of typed records into a column for each name, or the `commonest`."""
+    return widen(typed, {name: _COLUMN_PREFIXES[name] for name in _open_maps(typed)}, commonest)
+
+
+def widen_fields_starting(typed: DataFrame, prefix: str) -> DataFrame:
+    """Give each further field with a `prefix` its column, and drop the rest of the open fields."""
+    maps = _open_maps(typed)
+    if "further" not in maps:
+        return typed.drop(*maps)
+    wanted = F.map_filter("further", lambda name, _: name.startswith(prefix))
+    return widen(typed.withColumn("further", wanted), {"further": ""}).drop(*maps)
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
