@@ -18,7 +18,8 @@ PADDING = ord("\n")
 WINDOW = 320
 MARGIN = 32
 
-_WINDOWS_AT_ONCE = 1024
+# Few enough for BLAS to multiply a step's matrices where they lie, which takes half the time.
+_WINDOWS_AT_ONCE = 416
 _ROUNDING = 1e-3
 
 
