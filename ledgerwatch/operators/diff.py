@@ -45,6 +45,11 @@ def paired_runs(pairs: DataFrame) -> list[int]:
     return named_runs(pairs, "run_id", "previous_run_id")
 
 
+def previous_snapshots(pairs: DataFrame) -> DataFrame:
+    """The old side of each pair that has one, as `cnpj` and `run_id`."""
+    return pairs.select("cnpj", F.col("previous_run_id").alias("run_id")).dropna()
+
+
 def paired_rows(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """The rows of the `paired_runs`. The filter reaches the scan and prunes its partitions."""
     return rows.where(F.col("run_id").isin(paired_runs(pairs)))

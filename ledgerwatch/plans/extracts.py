@@ -35,7 +35,7 @@ from ledgerwatch.sources.responses import (
     with_typed_records,
 )
 from ledgerwatch.sources.runs import Run, in_runs, landed_runs, run_ids, run_start
-from ledgerwatch.sources.sinks import read_or_empty, write_runs, write_snapshots
+from ledgerwatch.sources.sinks import read_or_empty, write_clustered, write_runs, write_snapshots
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.sources.workspace import Workspace
 
@@ -166,7 +166,7 @@ class Publisher:
 
         def publish() -> None:
             wide = order_columns(widen_open_fields(rows, self.open_columns), known_columns)
-            write = write_runs if self.withdraws else write_snapshots
+            write = write_clustered if self.withdraws else write_snapshots
             write(wide, snapshots_path(folder, dataset), ids)
 
         run_together(

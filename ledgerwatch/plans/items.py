@@ -18,6 +18,7 @@ from ledgerwatch.operators.snapshots import (
 )
 from ledgerwatch.schemas import COMMITMENT_AMOUNTS, MONEY, SNAPSHOT
 from ledgerwatch.sources.sinks import KeyedTable, read_or_empty, write_snapshots
+from ledgerwatch.sources.skipping import SnapshotScans
 from ledgerwatch.sources.tables import ITEM_KEY
 from ledgerwatch.sources.workspace import Workspace
 
@@ -100,7 +101,9 @@ class ItemMaster:
         once = {
             "first_run_id": F.col("run_id"), "last_run_id": F.col("run_id"), "snapshots": F.lit(1)
         }
-        added = rows_of_snapshots(log, listed.where("is_read")).withColumns(once)
+        due = listed.where("is_read")
+        scans = SnapshotScans.of(due)
+        added = rows_of_snapshots(scans.read(log, self._log), due, scans.run_ids).withColumns(once)
         extended = creditors.where("NOT is_rebuilt")
         standing = join_lookup(self.read(), extended, ["cnpj"], "left_semi")
         items = (

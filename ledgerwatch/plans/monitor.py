@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.money import number_amount, or_zero
-from ledgerwatch.operators.diff import consecutive_pairs, paired_runs
+from ledgerwatch.operators.diff import consecutive_pairs, previous_snapshots
 from ledgerwatch.operators.joins import join_lookup
 from ledgerwatch.operators.shaping import columns_starting, union_all
 from ledgerwatch.operators.snapshots import content_digest, snapshot_summaries, with_preceding
@@ -40,12 +40,14 @@ from ledgerwatch.sources.sinks import (
     stored_runs,
     write_runs,
 )
+from ledgerwatch.sources.skipping import SnapshotScans
 from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import (
     STORED_TABLES,
     read_table,
     read_table_or_empty,
     read_whole_table,
+    table_path,
     with_item_key,
     with_line_key,
 )
@@ -213,14 +215,15 @@ class Monitor:
         self.dataset.publish(publisher, runs)
         write_runs(self._summarise(runs), self._path("summaries"), [run.run_id for run in runs])
 
-    def _rows_of(self, needed: list[int]) -> DataFrame:
-        """The stored and published rows of some runs, with one kind of `row_id` and clean keys."""
-        is_needed = F.col("run_id").isin(needed)
+    def _rows_of(self, scans: SnapshotScans) -> DataFrame:
+        """The stored and published rows that `scans` reach, with one kind of id and clean keys."""
+        table = STORED_TABLES[self.dataset.name]
         published, stored = self._published_rows(), self._stored_rows()
         if self.every_amount:
-            stored = read_whole_table(self.spark, self.input_dir, STORED_TABLES[self.dataset.name])
-            published, stored = map(_with_every_amount, (self.whole_snapshots(needed), stored))
-        published, stored = published.where(is_needed), stored.where(is_needed)
+            published = _with_every_amount(self.whole_snapshots(scans.run_ids))
+            stored = _with_every_amount(read_whole_table(self.spark, self.input_dir, table))
+        published = scans.read(published, self._path("snapshots"))
+        stored = scans.read(stored, table_path(self.input_dir, table))
         may_be_hidden = F.col("run_id").isin(*stored_runs(self.spark, self._path("snapshots")))
         twins = published.select(*SNAPSHOT).distinct()
         stored = stored.where(~may_be_hidden).unionByName(
@@ -230,16 +233,16 @@ class Monitor:
         return self.dataset.with_key(union_all([stored, published]))
 
     def _compare(self, watchlist: DataFrame, runs: list[Run]) -> None:
-        snapshots = self.snapshots()
+        snapshots, due_ids = self.snapshots(), [run.run_id for run in runs]
         all_pairs = consecutive_pairs(snapshots, self.dataset.optional)
         due = snapshots.where(F.col("is_published") & in_runs(runs))
         pairs = stage(all_pairs.join(due, [*SNAPSHOT], "left_semi"))
-        rows = self._rows_of(paired_runs(pairs))
+        rows = self._rows_of(SnapshotScans.of(previous_snapshots(pairs), due_ids))
         if self.every_amount:
             pairs = stage(commitment_pairs(rows).join(pairs, [*SNAPSHOT], "left_semi"))
         changes = self.dataset.changes(rows, pairs)
         report = format_report(changes, watchlist, self.dataset.report)
-        write_runs(report, self._path("reports"), [run.run_id for run in runs])
+        write_runs(report, self._path("reports"), due_ids)
 
     def _replicate(self, copy: str, runs: list[Run]) -> None:
         ids = [run.run_id for run in runs]

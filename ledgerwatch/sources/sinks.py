@@ -15,6 +15,9 @@ from ledgerwatch.schemas import SNAPSHOT
 from ledgerwatch.session import work_folder
 from ledgerwatch.sources import folders
 
+# A page is the least that a filter on creditors reads of a file.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows."""
@@ -54,15 +57,15 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_or_empty(frame.sparkSession, path, frame.schema)
 
 
-def write_runs(frame: DataFrame, path: str, run_ids: Iterable[int] = ()) -> None:
+def write_runs(frame: DataFrame, path: str, run_ids: Iterable[int] = (), **options: str) -> None:
     """Replace the runs that `frame` has rows for, and those in `run_ids` even if it has none.
 
-    A run is emptied only once it is known to have no rows.
+    A run is emptied only once it is known to have no rows. The `options` go to the writer.
     """
     spark = frame.sparkSession
     named = [f"{path}/run_id={run_id}" for run_id in stored_runs(spark, path).intersection(run_ids)]
     before = {folder: folders.list_names(spark, folder) for folder in named}
-    writer = frame.write.option("partitionOverwriteMode", "dynamic")
+    writer = frame.write.options(partitionOverwriteMode="dynamic", **options)
     writer.parquet(path, mode="overwrite", partitionBy="run_id")
     for folder, names in before.items():
         if folders.list_names(spark, folder) == names:
@@ -79,20 +82,21 @@ def write_snapshots(
     of it. Files are sorted by creditor, so a filter on one skips most of their row groups.
     """
     spark = rows.sparkSession
-    finish_rewrites(spark, path, _write_clustered)
+    finish_rewrites(spark, path, write_clustered)
     if not (rewritten := stored_runs(spark, path).intersection(run_ids)):
-        _write_clustered(rows, path)
+        write_clustered(rows, path)
         return
     leaving = rows.select(*SNAPSHOT)
     if withdrawn is not None:
         leaving = leaving.union(withdrawn.select(*SNAPSHOT))
     standing = read_all_columns(spark, path, rewritten)
     rows = union_all([rows, join_lookup(standing, leaving.distinct(), SNAPSHOT, "left_anti")])
-    rewrite(spark, path, lambda: rows, partial(_write_clustered, run_ids=rewritten))
+    rewrite(spark, path, lambda: rows, partial(write_clustered, run_ids=rewritten))
 
 
-def _write_clustered(rows: DataFrame, path: str, run_ids: Iterable[int] = ()) -> None:
-    write_runs(rows.sortWithinPartitions("run_id", "cnpj"), path, run_ids)
+def write_clustered(rows: DataFrame, path: str, run_ids: Iterable[int] = ()) -> None:
+    """`write_runs`, with files in which a filter on creditors skips nearly all others."""
+    write_runs(rows.sortWithinPartitions("run_id", "cnpj"), path, run_ids, **_SHORT_PAGES)
 
 
 def stage(frame: DataFrame) -> DataFrame:

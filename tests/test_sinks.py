@@ -50,7 +50,7 @@ def test_an_empty_extract_never_wipes_a_snapshot(spark, frame, output_dir):
 def test_a_stop_inside_the_commit_loses_no_creditor_that_was_carried_over(
     spark, frame, output_dir, monkeypatch
 ):
-    def lose_run_and_stop(_, path, run_ids):
+    def lose_run_and_stop(_, path, run_ids, **_options):
         write_runs(frame(), path, run_ids)
         raise Stopped
 
