@@ -2,6 +2,9 @@
 
 Tag 0 is outside any span; kind k begins with tag 2k + 1 and goes on with tag 2k + 2. Arrays are
 laid out as [time, feature, window], so that each step works on contiguous rows of all windows.
+
+The activations are the hard, piecewise linear sigmoid and tanh. They tag as well as the smooth
+ones, which take most of the time on processors without wide vector units.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +24,7 @@ MARGIN = 32
 # Few enough for BLAS to multiply a step's matrices where they lie, which takes half the time.
 _WINDOWS_AT_ONCE = 416
 _ROUNDING = 1e-3
+_SIGMOID_SLOPE = 0.2
 
 
 def characters(texts: Ragged) -> Ragged:
@@ -56,8 +60,9 @@ def in_doubt(gains: Sequence[np.ndarray], way_out: float) -> np.ndarray:
 class Tagger:
     """The weights. `gates` and `output` have one matrix per direction, forward first.
 
-    A direction's gates (input, forget, output, candidate) act on its state, the character's
-    embedding and a constant 1. `transitions[a, b]` is the score of tag b following tag a.
+    A direction's gates (input, output, candidate) act on its state, the character's embedding and
+    a constant 1. The forget gate is coupled: a cell forgets as much as it lets in (Greff et al.,
+    2017), and so stays within -1 and 1. `transitions[a, b]` is the score of tag b following tag a.
     """
 
     kinds: Sequence[str]
@@ -76,8 +81,8 @@ class Tagger:
         is_letter = np.array([chr(code).isalpha() for code in codes]) | (codes >= 0x80)
         is_digit = (codes >= ord("0")) & (codes <= ord("9"))
         alike = np.select([is_letter, is_digit, codes < 0x20], [ord("a"), ord("0"), 0x20], codes)
-        gates = random.normal(0, inputs**-0.5, (2, 4 * hidden, inputs))
-        gates[:, hidden : 2 * hidden, -1] = 1.0
+        gates = random.normal(0, inputs**-0.5, (2, 3 * hidden, inputs))
+        gates[:, :hidden, -1] = -1.0
         weights = (
             random.normal(0, 1, (embedded, ALPHABET))[:, alike],
             gates,
@@ -101,26 +106,26 @@ class Tagger:
         tags, hidden = self.output.shape[1:]
         scores = np.zeros((steps - 2 * margin, tags, count), self.output.dtype)
         for direction in range(2):
-            # sigmoid(x) is tanh(x / 2) / 2 + 1 / 2, so one call serves all four gates.
+            # The sigmoids' slope and offset go into the weights, which leaves only the clipping.
             weights = self.gates[direction].copy()
-            weights[: 3 * hidden] /= 2
+            weights[: 2 * hidden] *= _SIGMOID_SLOPE
+            weights[: 2 * hidden, -1] += 0.5
             inputs = np.ones((weights.shape[1], count), weights.dtype)
-            gates = np.empty((4 * hidden, count), weights.dtype)
+            gates = np.empty((3 * hidden, count), weights.dtype)
             state, cell = inputs[:hidden], np.zeros_like(inputs[:hidden])
-            let_in, keep, let_out, candidate = np.split(gates, 4)
-            sigmoids, squashed = gates[: 3 * hidden], np.empty_like(cell)
+            let_in, let_out, candidate = np.split(gates, 3)
+            sigmoids, change = gates[: 2 * hidden], np.empty_like(cell)
             state[:] = 0
             for step in range(steps - margin):
                 time = steps - 1 - step if direction else step
                 self.embedding.take(codes[time], axis=1, out=inputs[hidden:-1], mode="clip")
-                np.tanh(np.matmul(weights, inputs, out=gates), out=gates)
-                sigmoids *= 0.5
-                sigmoids += 0.5
+                np.matmul(weights, inputs, out=gates)
+                sigmoids.clip(0.0, 1.0, out=sigmoids)
+                candidate.clip(-1.0, 1.0, out=candidate)
                 if trace is not None:
                     trace.append((inputs.copy(), gates.copy(), cell.copy()))
-                cell *= keep
-                cell += np.multiply(let_in, candidate, out=squashed)
-                np.multiply(let_out, np.tanh(cell, out=squashed), out=state)
+                cell += np.multiply(let_in, np.subtract(candidate, cell, out=change), out=change)
+                np.multiply(let_out, cell, out=state)
                 if step >= margin:
                     scores[time - margin] += self.output[direction] @ state
         return scores
@@ -136,19 +141,20 @@ class Tagger:
             for step in reversed(range(steps)):
                 time = steps - 1 - step if direction else step
                 inputs, gates, before = trace.pop()
-                let_in, keep, let_out, candidate = gates.reshape(4, hidden, -1)
-                squashed = np.tanh(keep * before + let_in * candidate)
-                by_output[direction] += by_score[time] @ (let_out * squashed).T
+                let_in, let_out, candidate = gates.reshape(3, hidden, -1)
+                cell = before + let_in * (candidate - before)
+                by_output[direction] += by_score[time] @ (let_out * cell).T
                 by_state = by_state + self.output[direction].T @ by_score[time]
-                by_cell = by_cell + by_state * let_out * (1 - squashed**2)
+                by_cell = by_cell + by_state * let_out
                 by_sum = np.concatenate(
-                    [by_cell * candidate, by_cell * before, by_state * squashed, by_cell * let_in]
+                    [by_cell * (candidate - before), by_state * cell, by_cell * let_in]
                 )
-                by_sum[: 3 * hidden] *= gates[: 3 * hidden] * (1 - gates[: 3 * hidden])
-                by_sum[3 * hidden :] *= 1 - candidate**2
+                by_sum[: 2 * hidden] *= np.abs(gates[: 2 * hidden] - 0.5) < 0.5
+                by_sum[: 2 * hidden] *= _SIGMOID_SLOPE
+                by_sum[2 * hidden :] *= np.abs(candidate) < 1
                 by_gates[direction] += by_sum @ inputs.T
                 back = self.gates[direction].T @ by_sum
-                by_state, by_cell = back[:hidden], by_cell * keep
+                by_state, by_cell = back[:hidden], by_cell * (1 - let_in)
                 by_input[time] += back[hidden:-1]
         rows = by_input.transpose(1, 0, 2).reshape(len(self.embedding), -1)
         by_embedding = np.array([np.bincount(codes.ravel(), row, ALPHABET) for row in rows])
