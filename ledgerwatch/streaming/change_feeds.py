@@ -5,14 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.diff import consecutive_pairs, paired_runs
+from ledgerwatch.operators.diff import consecutive_pairs, previous_snapshots
 from ledgerwatch.operators.shaping import columns_starting
 from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, named_runs, snapshot_summaries
 from ledgerwatch.plans.budget_changes import budget_change_table
 from ledgerwatch.plans.commitment_changes import commitment_change_table
 from ledgerwatch.schemas import ATTACHMENT_PREFIX, COMMITMENT_AMOUNTS, WATCHED_AMOUNTS
 from ledgerwatch.session import work_folder
-from ledgerwatch.sources.sinks import KeyedTable, empty_table, read_or_empty, write_table
+from ledgerwatch.sources.sinks import (
+    KeyedTable,
+    empty_table,
+    read_or_empty,
+    write_clustered,
+    write_table,
+)
+from ledgerwatch.sources.skipping import SnapshotScans
 from ledgerwatch.sources.tables import table_path, with_item_key, with_line_key
 from ledgerwatch.streaming.base import catch_up, read_stream
 from ledgerwatch.streaming.run_log import RunLog
@@ -22,7 +29,8 @@ class ChangeFeed:
     """Keeps the rows of a snapshot stream, and the changes of each snapshot.
 
     A batch's rows are kept by run, beside a list of the snapshots they belong to. Pairs are chosen
-    from those lists alone, so a comparison reads only the runs it needs.
+    from those lists alone, so a comparison reads only the runs it needs, and for a few late
+    snapshots only their creditors' pages of those.
     """
 
     def __init__(
@@ -45,7 +53,9 @@ class ChangeFeed:
 
     def keep(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch; storing it again replaces it."""
-        rows = write_table(batch, f"{self._folder}/rows/batch_id={batch_id}", "run_id")
+        path = f"{self._folder}/rows/batch_id={batch_id}"
+        write_clustered(batch, path)
+        rows = read_or_empty(self._spark, path, self._row_schema)
         summaries = snapshot_summaries(rows, self._optional)
         write_table(summaries, f"{self._folder}/arrivals/batch_id={batch_id}")
 
@@ -69,10 +79,10 @@ class ChangeFeed:
         )
         all_pairs = consecutive_pairs(arrivals, self._optional)
         pairs = write_table(all_pairs.join(due, [*SNAPSHOT], "left_semi"), f"{self._folder}/due")
-        if needed := paired_runs(pairs):
+        scans = SnapshotScans.of(pairs.select(*SNAPSHOT).union(previous_snapshots(pairs)))
+        if scans.run_ids:
             rows = read_or_empty(self._spark, f"{self._folder}/rows", self._row_schema)
-            changes = self._changes(rows.where(F.col("run_id").isin(needed)), pairs)
-            self.table.replace(changes, cleared=pairs)
+            self.table.replace(self._changes(scans.read_by_run(rows), pairs), cleared=pairs)
 
 
 def stream_budget_change_feed(
