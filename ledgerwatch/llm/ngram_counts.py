@@ -53,6 +53,7 @@ MAX_SIEVE_BITS = 28
 MAX_SAMPLES = 1 << 21
 
 _SAMPLES_PER_RANGE = 8
+_GRAMS_PER_BATCH = 1 << 15
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
 _ENDS_A_PIECE = byte_set(_PIECE_ENDS)
 _IN_WORD = ~byte_set(_PIECE_ENDS + b" \t")
@@ -191,14 +192,24 @@ def _shards(stretches: Iterator[_Stretch], size: int, overlap: int) -> Iterator[
     yield np.pad(rest, (0, overlap))
 
 
+def _shard_automata(labels: np.ndarray, sieve: _Sieve, splitters: np.ndarray) -> Batches:
+    """A shard's automata, built and handed on for a slice of its sorted n-grams at a time.
+
+    They take several times the room of the n-grams, both here and in the JVM that receives them.
+    """
+    links, width = sieve.links(labels), splitters.shape[1]
+    grams = _grams_at(labels, links, np.flatnonzero(links[: len(labels) - width + 1]), width)
+    order = lexical_order(grams)
+    for start in range(0, len(order), _GRAMS_PER_BATCH):
+        chosen = order[start : start + _GRAMS_PER_BATCH]
+        yield pack_by_range(grams.T.take(chosen, axis=1).T, splitters)
+
+
 def _count_shards(seed: int, size: int, shared: Broadcast, batches: Batches) -> Batches:
     fields, splitters = shared.value
     sieve, width = _Sieve(**fields), splitters.shape[1]
     for labels in _shards(_stretches(batches, seed), size, width - 1):
-        links = sieve.links(labels)
-        grams = _grams_at(labels, links, np.flatnonzero(links[: len(labels) - width + 1]), width)
-        if len(grams):
-            yield pack_by_range(grams.T.take(lexical_order(grams), axis=1).T, splitters)
+        yield from _shard_automata(labels, sieve, splitters)
 
 
 def _unite_ranges(min_count: int, shared: Broadcast, batches: Batches) -> Batches:
@@ -278,7 +289,7 @@ def _vocabulary(
     """All words and sampled n-grams, and a seed under which no frequent label has two words."""
     columns = "label long, lang binary, word binary, count long, gram array<long>"
     for seed in itertools.count():
-        count_words = partial(_count_words, seed, width, 2 * shard_words / _SAMPLES_PER_RANGE)
+        count_words = partial(_count_words, seed, width, shard_words / 2 / _SAMPLES_PER_RANGE)
         found = work.stage(
             map_batches(texts, count_words, columns)
             .groupBy("label", "lang", "word", "gram")
@@ -296,7 +307,8 @@ def count_ngrams(
 ) -> NgramCounts:
     """Count the n-grams of up to `max_words` that occur `min_count` times in the texts of a `lang`.
 
-    A shard has at most `shard_words` words, and a range about twice as many n-grams.
+    A shard has at most `shard_words` words, and a range about half as many n-grams: uniting an
+    n-gram's arcs takes more memory than sorting it.
     """
     spark = texts.sparkSession
     found, seed = _vocabulary(texts, min_count, max_words, shard_words, work)

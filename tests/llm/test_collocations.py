@@ -3,11 +3,14 @@
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerwatch.llm import collocations, jobs, jobs_sql, ngram_counts
+from ledgerwatch.llm.arrays import BATCH_BYTES
 from ledgerwatch.llm.automata import Automaton, fold_union, lexical_order, pack_by_range
 from ledgerwatch.llm.collocations import mine_collocations, top_collocations
 from tests.helpers import assert_same_rows, rows, run_sql
@@ -56,6 +59,17 @@ def test_the_continuations_of_a_common_word_are_spread_over_ranges():
     assert max(len(cell.as_py()) for cell in packed["depths"]) < 0.06 * grams.size
 
 
+def test_a_shard_hands_on_all_its_counts_in_small_batches():
+    words = np.random.default_rng(0).integers(0, 1000, 200_000)
+    texts = pa.record_batch({"lang": ["x"], "text": [" ".join(map(str, words))]})
+    passes_all = {"bits": np.full(1, -1), "shift": 58, "words": 2}
+    shared = SimpleNamespace(value=(passes_all, np.zeros((0, 5), np.uint64)))
+    batches = [*ngram_counts._count_shards(0, ngram_counts.SHARD_WORDS, shared, [texts])]
+    assert max(batch.nbytes for batch in batches) <= BATCH_BYTES
+    united = fold_union(map(Automaton.unpack, batches))
+    assert united.weights[united.depths == 5].sum() == len(words) - 4
+
+
 def _brute_force(docs: list[tuple], min_count: int, max_words: int = 5, percent: int = 100) -> list:
     counts, totals = Counter(), Counter()
     for (_, lang, text), copies in Counter(docs).items():
