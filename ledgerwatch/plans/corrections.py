@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.money import or_zero, total
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.shaping import union_all
-from ledgerwatch.operators.snapshots import rows_of_snapshots
+from ledgerwatch.operators.snapshots import changed_snapshots, rows_of_snapshots
 from ledgerwatch.plans.archive import Archive
+from ledgerwatch.plans.extracts import snapshots_path
 from ledgerwatch.plans.items import ItemMaster
 from ledgerwatch.plans.monitor import COMMITMENT_ITEMS, DATASETS, Monitor, monitor_run
 from ledgerwatch.plans.onboarding import store_snapshots
@@ -26,7 +27,7 @@ from ledgerwatch.sources.runs import (
     mark_finished,
     unfinished_runs,
 )
-from ledgerwatch.sources.sinks import read_or_empty, stage, write_table
+from ledgerwatch.sources.sinks import read_or_empty, stage, stored_runs, write_table
 from ledgerwatch.sources.stored import StoredTable, describe_snapshots
 from ledgerwatch.sources.tables import STORED_TABLES, read_whole_table
 from ledgerwatch.sources.workspace import Workspace
@@ -52,6 +53,19 @@ def _published_before(monitor: Monitor, runs: list[Run]) -> DataFrame:
     return read_or_empty(monitor.spark, path, standing.schema)
 
 
+def _unpublished_rows(monitor: Monitor, snapshots: DataFrame) -> DataFrame:
+    """The stored rows of those `snapshots` that have no published twin.
+
+    Only a run that the monitor has published can hide any, so all other runs are spared the join.
+    """
+    spark, name = monitor.spark, monitor.dataset.name
+    stored = read_whole_table(spark, monitor.input_dir, STORED_TABLES[name])
+    own_runs = sorted(stored_runs(spark, snapshots_path(monitor.output_dir, name)))
+    not_published = snapshots.join(monitor.summaries(), [*SNAPSHOT], "left_anti")
+    shown = rows_of_snapshots(stored, not_published, own_runs)
+    return stored.where(~F.col("run_id").isin(own_runs)).unionByName(shown)
+
+
 def _load_kept_tables(monitor: Monitor, runs: list[Run]) -> DataFrame:
     """Bring a dataset's archive and item master up to date; return their totals per snapshot."""
     spark, dataset = monitor.spark, monitor.dataset
@@ -60,18 +74,24 @@ def _load_kept_tables(monitor: Monitor, runs: list[Run]) -> DataFrame:
     due = unfinished_runs(spark, f"{folder}/archive", runs)
     due_ids = [run.run_id for run in due]
     with Workspace(spark) as work:
-        published = number_rows(
-            monitor.as_stored(due_ids), SNAPSHOT, dataset.stored_order, "row_id", stage=work.stage
-        )
+        published = monitor.as_stored(due_ids)
         arrived = describe_snapshots(published)
         snapshots = work.stage(monitor.stored_snapshots().unionByName(arrived))
-        stored = read_whole_table(spark, monitor.input_dir, STORED_TABLES[dataset.name])
-        not_published = snapshots.join(monitor.summaries(), [*SNAPSHOT], "left_anti")
-        rows = union_all([rows_of_snapshots(stored, not_published), published])
-        loads = [partial(archive.load, rows, snapshots, due_ids)]
-        if dataset == COMMITMENT_ITEMS:
-            loads.append(partial(master.merge, dataset.with_key(rows), snapshots, due_ids))
-        run_together(spark, *loads)
+        stored = _unpublished_rows(monitor, snapshots)
+
+        def load_archive() -> None:
+            # Numbers start anew in each snapshot, so only those to be written need any.
+            changed = changed_snapshots(snapshots, archive.register())
+            rows = rows_of_snapshots(published, changed, due_ids)
+            rows = number_rows(rows, SNAPSHOT, dataset.stored_order, "row_id", stage=work.stage)
+            archive.load(union_all([stored, rows]), snapshots, due_ids)
+
+        def merge_master() -> None:
+            # To find an item's last row, its place serves as well as a number.
+            rows = union_all([stored, published.withColumn("row_id", dataset.place())])
+            master.merge(dataset.with_key(rows), snapshots, due_ids)
+
+        run_together(spark, load_archive, *([merge_master] if dataset == COMMITMENT_ITEMS else []))
     for run in due:
         mark_finished(spark, f"{folder}/archive", run.run_id, run.landed)
 

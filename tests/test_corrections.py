@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerwatch.plans import archive, items, monitor
+from ledgerwatch.plans import archive, corrections, items, monitor
 from ledgerwatch.plans.corrections import apply_late_responses
 from ledgerwatch.plans.items import ItemMaster
 from ledgerwatch.plans.onboarding import store_snapshots
@@ -121,3 +121,32 @@ def test_half_a_run_and_other_amounts_are_replaced_in_archive_and_master(
     assert_same_rows(merged, run_sql(awkward_dir, MERGE_COMMITMENT_ITEMS_SQL))
     archived = spark.read.parquet(f"{output_dir}/commitments/archive/rows")
     assert_same_rows(archived.select(*final[0]), final)
+
+
+def test_a_correction_numbers_only_the_snapshots_that_changed(
+    spark, input_dir, output_dir, monkeypatch
+):
+    prompt = [_page("grown", 1, {7: 1}, pages=2), _page("same", 1, {7: 3})]
+    stored = [
+        {"cnpj": cnpj, "cod_empenho": "9", "val_total_empenhado": 8} for cnpj in ("same", "other")
+    ]
+    add_tables(
+        input_dir, extraction_runs=[run(1, 0)], commitment_pages=prompt, stored_commitments=stored
+    )
+    apply_late_responses(spark, input_dir, output_dir)
+    add_rows(input_dir, "commitment_pages", [_page("grown", 1, {7: 2}, number=2)])
+    numbered, number_rows = [], corrections.number_rows
+
+    def noted(frame, *args, **options):
+        numbered.extend(rows(frame, "cnpj"))
+        return number_rows(frame, *args, **options)
+
+    monkeypatch.setattr(corrections, "number_rows", noted)
+    apply_late_responses(spark, input_dir, output_dir)
+    assert numbered == [("grown",), ("grown",)]
+    archived = spark.read.parquet(f"{output_dir}/commitments/archive/rows")
+    assert rows(archived, "cnpj", "row_id", "val_total_empenhado") == [
+        ("grown", 1, 1), ("grown", 2, 2), ("other", 2, 8), ("same", 1, 3)
+    ]
+    master = ItemMaster(spark, f"{output_dir}/commitments").read()
+    assert rows(master, "cnpj", "val_total_empenhado") == [("grown", 2), ("other", 8), ("same", 3)]
