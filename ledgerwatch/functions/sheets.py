@@ -6,9 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType
 
-from ledgerwatch.functions.text import escape_html
+from ledgerwatch.functions.base import let
+from ledgerwatch.functions.text import HTML_ENTITIES, escape_html
 from ledgerwatch.tasks.xlsx import LIKE_AN_ESCAPE, NOT_IN_XML, TEXT_END, TEXT_START, cell_start
 
+# Every character that `_escaped` may change, and a few more. Most texts have none.
+_MAY_NEED_ESCAPING = rf"[\x00-\x1f\ufffe-\uffff_{''.join(HTML_ENTITIES)}]"
+
 
 def _escaped(text: Column) -> Column:
     def spelled(character: Column) -> Column:
@@ -27,7 +31,8 @@ def _cell(place: int, value: Column, data_type: DataType) -> Column:
     elif isinstance(data_type, NumericType):
         start, content, end = '"><v>', value.cast("string"), "</v></c>"
     else:
-        content = F.when(value.isNotNull(), _escaped(value.cast("string")))
+        text = value.cast("string")
+        content = F.when(text.rlike(_MAY_NEED_ESCAPING), let(text, _escaped)).otherwise(text)
         start, end = TEXT_START, TEXT_END
     return F.concat(F.lit(cell_start(place) + start), content, F.lit(end))
 

@@ -46,7 +46,9 @@ def _further_cells(rows: DataFrame, fixed: Mapping[str, str]) -> Column:
         if field.name not in maps:
             wide[field.name if full_name(field) in wide else full_name(field)] = field.name
     texts = [exact_column(name).cast("string") for name in wide.values()]
-    cells = F.arrays_zip(F.lit([*wide]), F.array(*texts)).cast(FURTHER_CELLS)
+    keys = [f"{key}__2" if key in fixed.values() else key for key in wide]
+    cells = F.arrays_zip(F.lit(keys), F.array(*texts)).cast(FURTHER_CELLS)
+    cells = F.filter(cells, lambda cell: cell.value.isNotNull())
 
     def renamed(entries: Column, prefix: str, taken: Column) -> Column:
         def cell(entry: Column) -> Column:
@@ -58,7 +60,6 @@ def _further_cells(rows: DataFrame, fixed: Mapping[str, str]) -> Column:
         return F.coalesce(F.transform(filled, cell), F.array())
 
     headings = F.lit([*fixed.values()])
-    cells = renamed(cells, "", headings)
     for name in maps:
         prefix = ATTACHMENT_PREFIX if name == "attachments" else ""
         cells = F.concat(cells, renamed(F.map_entries(name), prefix, F.concat(headings, cells.key)))

@@ -6,13 +6,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType
 
 from ledgerwatch.functions.base import ColumnOrName, as_column, struct_of
 from ledgerwatch.functions.money import total
 from ledgerwatch.functions.sheets import data_cells
 from ledgerwatch.operators.numbering import number_rows
 from ledgerwatch.operators.ranking import last_rows
-from ledgerwatch.operators.shaping import computed_once, union_all
+from ledgerwatch.operators.shaping import union_all
 from ledgerwatch.sources import folders
 from ledgerwatch.sources.files import fetch_files, list_files, safe_name
 from ledgerwatch.sources.sinks import stage, write_table
@@ -103,17 +104,25 @@ def file_path(folder: str, name: ColumnOrName = "file_name") -> Column:
     return F.concat_ws("/", F.lit(folder), F.left(name, F.lit(2)), as_column(name))
 
 
-def _further_headings(named: DataFrame) -> DataFrame:
+def _file_name(group: Sequence[str]) -> Column:
+    return F.concat(safe_name(*group), F.lit(".xlsx"))
+
+
+def _is_filled(value: Column, data_type: DataType) -> Column:
+    return value.isNotNull() if isinstance(data_type, NumericType) else value.cast("string") != ""
+
+
+def _further_headings(rows: DataFrame, group: Sequence[str], further: Column) -> DataFrame:
     """Each file's `_further` headings in order, as one row of cells, and the `_filled` ones."""
-    heading = F.col("key")
+    heading = F.col("_heading")
     return (
-        named.select("_file_name", F.inline("_further"))
-        .groupBy("_file_name", heading)
-        .agg(F.bool_or(F.col("value") != "").alias("is_filled"))
-        .groupBy("_file_name")
+        rows.select(*group, F.inline(further).alias("_heading", "_text"))
+        .groupBy(*group, heading)
+        .agg(F.bool_or(F.col("_text") != "").alias("_is_filled"))
+        .groupBy(_file_name(group).alias("_file_name"))
         .agg(
             F.sort_array(F.collect_list(struct_of(key=heading, value=F.lit("")))).alias("_further"),
-            F.collect_list(F.when(F.col("is_filled"), heading)).alias("_filled"),
+            F.collect_list(F.when(F.col("_is_filled"), heading)).alias("_filled"),
         )
     )
 
@@ -134,26 +143,24 @@ def save_workbooks(
     """
     values = list(sheet.columns.values())
     types = [column.dataType for column in rows.select(*values).schema]
-    further = F.lit(None) if sheet.further is None else sheet.further
-    named = rows.withColumns(
-        {
-            "_file_name": F.concat(safe_name(*group), F.lit(".xlsx")),
-            "_further": further.cast(FURTHER_CELLS),
-        }
-    )
+    typed = [*zip(values, types)]
+    further = (F.lit(None) if sheet.further is None else sheet.further).cast(FURTHER_CELLS)
     filled = [
-        F.when(F.bool_or(value.cast("string") != ""), heading)
-        for heading, value in sheet.columns.items()
+        F.when(F.bool_or(_is_filled(*value)), heading)
+        for heading, value in zip(sheet.columns, typed)
     ]
-    about = named.groupBy(*group, "_file_name").agg(
+    about = rows.groupBy(*group).agg(
+        _file_name(group).alias("_file_name"),
         F.count("*").alias("row_count"),
         *[total(amount).alias(name) for name, amount in sheet.totals.items()],
         F.array_compact(F.array(*filled)).alias("filled_headings"),
     )
     described, headings = about.columns, F.col("filled_headings")
-    lines = computed_once(named, _xml=data_cells([*zip(values, types)]))
+    lines = rows.withColumns(
+        {"_file_name": _file_name(group), "_further": further, "_xml": data_cells(typed)}
+    )
     if sheet.further is not None:
-        own = stage(_further_headings(named))
+        own = stage(_further_headings(rows, group, further))
         lines = union_all([lines, own.drop("_filled")])
         about = about.join(own, "_file_name", "left")
         headings = F.concat(headings, F.coalesce("_filled", F.array()))

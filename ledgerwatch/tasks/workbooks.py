@@ -81,7 +81,8 @@ def read_files(continued: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 def _workbook(fixed: Sequence[str], rows: Iterator[tuple], rows_per_sheet: int) -> bytes:
     """A file of rows with the `xml` of their fixed cells and their `further` names and texts.
 
-    A first row without `xml` lists the file's further names, which become its last columns.
+    `fixed` are the cells of the fixed headings. A first row without `xml` lists the file's further
+    names, which become its last columns.
     """
     first, names = next(rows), []
     if first[0] is None:
@@ -91,6 +92,7 @@ def _workbook(fixed: Sequence[str], rows: Iterator[tuple], rows_per_sheet: int)
     headings = [*fixed, *names]
     if len(headings) > COLUMNS_PER_SHEET:
         headings[COLUMNS_PER_SHEET - 1 :] = [OVERFLOW_HEADING]
+        fixed = fixed[: COLUMNS_PER_SHEET - 1]
         names = headings[len(fixed) : -1]
     places = {name: place for place, name in enumerate(names, start=len(fixed) + 1)}
 
@@ -101,7 +103,8 @@ def _workbook(fixed: Sequence[str], rows: Iterator[tuple], rows_per_sheet: int)
             cells.append((len(headings), json.dumps(texts, ensure_ascii=False, sort_keys=True)))
         return xml + xlsx.text_cells(cells)
 
-    heading_cells = xlsx.text_cells(enumerate(headings, start=1))
+    own = xlsx.text_cells(enumerate(headings[len(fixed) :], start=len(fixed) + 1))
+    heading_cells = "".join(fixed) + own
     return xlsx.pack_sheets(heading_cells, itertools.starmap(line, rows), rows_per_sheet)
 
 
@@ -121,9 +124,10 @@ def write_files(
         for batch in batches
         for row in zip(*(batch[name].to_pylist() for name in ("file_name", "xml", "further")))
     )
+    fixed = [xlsx.text_cells([heading]) for heading in enumerate(headings, start=1)]
     names, contents, size = [], [], 0
     for name, lines in itertools.groupby(rows, key=lambda row: row[0]):
-        content = _workbook(headings, (line[1:] for line in lines), rows_per_sheet)
+        content = _workbook(fixed, (line[1:] for line in lines), rows_per_sheet)
         if folder_uri:
             files.save(file_system, f"{folder}/{name[:2]}/{name}", content)
         names.append(name)

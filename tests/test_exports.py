@@ -9,9 +9,12 @@ from decimal import Decimal
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from ledgerwatch.functions import sheets
 from ledgerwatch.plans import exports, tracing_sql
 from ledgerwatch.plans.budget_changes_sql import BUDGET_CHANGE_REPORT_SQL
 from ledgerwatch.plans.commitment_changes_sql import COMMITMENT_CHANGE_REPORT_SQL
@@ -19,8 +22,8 @@ from ledgerwatch.plans.shared_sql import statement
 from ledgerwatch.schemas import BUDGET_AMOUNTS, camel_case
 from ledgerwatch.sources.endpoints import COMMITMENTS, PAYABLES, SETTLEMENTS
 from ledgerwatch.sources.workbooks import Sheet, read_sheets, save_workbooks
-from ledgerwatch.tasks import xlsx
-from tests.helpers import dicts, rows, run_sql, sheet_rows
+from ledgerwatch.tasks import workbooks, xlsx
+from tests.helpers import dicts, evaluate, rows, run_sql, sheet_rows
 from tests.tables import add_tables, body
 
 
@@ -219,3 +222,27 @@ def test_trace_workbooks_show_every_field_in_key_order(spark, input_dir):
     headings, lines = sheet_rows(files["payables"])
     assert headings == [*(field.path for field in PAYABLES.fields.values()), "Obs", "obs.\x01"]
     assert [[*line.values()] for line in lines] == [["a", "1", "2"], ["b"], ["c"]]
+
+
+def test_only_texts_that_may_need_it_are_escaped(spark, monkeypatch):
+    def cell(name: str):
+        return sheets.data_cells([(F.col(name), StringType())])
+
+    def framed(text: str) -> str:
+        return xlsx.cell_start(1) + xlsx.TEXT_START + text + xlsx.TEXT_END
+
+    texts = ["", "_x0041_", *[f"a{chr(code)}" for code in (*range(256), 0xFFFE, 0xFFFF, 0x1F642)]]
+    escaped = evaluate(spark, lambda name: sheets._escaped(F.col(name)), texts)
+    assert evaluate(spark, cell, [*texts, None]) == [*map(framed, escaped), ""]
+
+    monkeypatch.setattr(sheets, "_escaped", lambda _: F.lit("escaped"))
+    assert evaluate(spark, cell, ["ação 1/2", "a<b"]) == [framed("ação 1/2"), framed("escaped")]
+
+
+def test_fixed_headings_are_rendered_once_for_all_files_of_a_task(monkeypatch):
+    rendered, escape = [], xlsx.escape
+    monkeypatch.setattr(xlsx, "escape", lambda text: rendered.append(text) or escape(text))
+    lines = pa.record_batch({"file_name": [*"abc"], "xml": [""] * 3, "further": pa.nulls(3)})
+    (files,) = workbooks.write_files(None, ["x", "y"], 9, [lines])
+    assert [sheet_rows(content)[0] for content in files["content"].to_pylist()] == [["x", "y"]] * 3
+    assert rendered == ["x", "y"]
