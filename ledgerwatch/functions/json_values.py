@@ -2,6 +2,7 @@
 
 Taking an object or list out of a variant rebuilds it, which costs about as much as parsing it. So
 these functions go to a value by its whole path, and ask for `struct<>` where only the shape counts.
+A caller that has already read the `text` at a path can give it, which spares the search.
 """
 
 from pyspark.sql import Column
@@ -12,6 +13,7 @@ from ledgerwatch.functions.dates import parse_day
 from ledgerwatch.functions.money import exponent_amount, plain_amount
 
 ATTACHMENT_SEPARATOR = " | "
+OBJECT_TEXTS = "array<map<string, string>>"
 
 
 def is_object(value: ColumnOrName) -> Column:
@@ -48,14 +50,14 @@ def leaf_kind(value: ColumnOrName) -> Column:
     )
 
 
-def value_at(document: ColumnOrName, path: str) -> Column:
+def value_at(document: ColumnOrName, path: Column | str) -> Column:
     """The value at a path. An absent one is SQL null, a JSON null is not."""
     return F.try_variant_get(document, path, "variant")
 
 
-def text_at(document: ColumnOrName, path: str) -> Column:
+def text_at(document: ColumnOrName, path: str, text: Column | None = None) -> Column:
     """The text at a path; an integer gives its digits."""
-    return F.try_variant_get(document, path, "string")
+    return F.try_variant_get(document, path, "string") if text is None else text
 
 
 def integer_at(document: ColumnOrName, path: str) -> Column:
@@ -64,24 +66,20 @@ def integer_at(document: ColumnOrName, path: str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def day_at(document: ColumnOrName, path: str) -> Column:
+def day_at(document: ColumnOrName, path: str, text: Column | None = None) -> Column:
     """The dd/MM/yyyy date at a path; else null."""
-    return parse_day(text_at(document, path))
+    return parse_day(text_at(document, path, text))
 
 
-def amount_at(document: ColumnOrName, path: str) -> Column:
+def amount_at(document: ColumnOrName, path: str, text: Column | None = None) -> Column:
     """The number or plain decimal text at a path as an amount; else null."""
-    text = text_at(document, path)
-    has_exponent = F.schema_of_variant(value_at(document, path)) == "DOUBLE"
+    text = text_at(document, path, text)
+    kind = F.when(text.contains("E"), F.schema_of_variant(value_at(document, path)))
+    has_exponent = kind == "DOUBLE"
     return F.coalesce(plain_amount(text), F.when(has_exponent, exponent_amount(text)))
 
 
-def values_by_key(document: ColumnOrName, path: str) -> Column:
-    """For a list of objects, a map from each key to its non-null values as text, in list order.
-
-    Elements that are not objects are skipped, and anything but a list gives null.
-    """
-
+def _grouped_by_key(listed: Column) -> Column:
     def group(objects: Column) -> Column:
         keys = F.array_distinct(F.flatten(F.transform(objects, F.map_keys)))
         entries = F.transform(
@@ -90,12 +88,26 @@ def values_by_key(document: ColumnOrName, path: str) -> Column:
         )
         return F.map_filter(F.map_from_entries(entries), lambda _, values: F.size(values) > 0)
 
-    listed = F.try_variant_get(document, path, "array<map<string, string>>")
     return let(F.array_compact(listed), group)
 
 
+def values_by_key(document: ColumnOrName, path: str) -> Column:
+    """For a list of objects, a map from each key to its non-null values as text, in list order.
+
+    Elements that are not objects are skipped, and anything but a list gives null.
+    """
+    return _grouped_by_key(F.try_variant_get(document, path, OBJECT_TEXTS))
+
+
+def merged_texts(listed: Column) -> Column:
+    """`merged_by_key` of a list that has been read as `OBJECT_TEXTS`."""
+    only = F.when(F.array_size(listed) == 1, F.get(listed, 0))
+    joined = F.transform_values(
+        _grouped_by_key(listed), lambda _, values: F.array_join(values, ATTACHMENT_SEPARATOR)
+    )
+    return F.coalesce(F.map_filter(only, lambda _, value: value.isNotNull()), joined)
+
+
 def merged_by_key(document: ColumnOrName, path: str) -> Column:
     """`values_by_key` with each key's values joined into one text."""
-    return F.transform_values(
-        values_by_key(document, path), lambda _, values: F.array_join(values, ATTACHMENT_SEPARATOR)
-    )
+    return let(F.try_variant_get(document, path, OBJECT_TEXTS), merged_texts)

@@ -240,7 +240,8 @@ class Monitor:
         rows = self._rows_of(SnapshotScans.of(previous_snapshots(pairs), due_ids))
         if self.every_amount:
             pairs = stage(commitment_pairs(rows).join(pairs, [*SNAPSHOT], "left_semi"))
-        changes = self.dataset.changes(rows, pairs)
+        # The filter keeps the older runs out of the join that fetches a changed row's texts.
+        changes = self.dataset.changes(rows, pairs).where(in_runs(runs))
         report = format_report(changes, watchlist, self.dataset.report)
         write_runs(report, self._path("reports"), due_ids)
 

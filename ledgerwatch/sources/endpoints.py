@@ -6,11 +6,11 @@ from typing import NamedTuple
 
 from pyspark.sql import Column
 
-from ledgerwatch.functions.base import ColumnOrName
 from ledgerwatch.functions.json_values import amount_at, day_at, text_at
 from ledgerwatch.schemas import BUDGET_AMOUNTS, COMMITMENT_AMOUNTS, REQUEST_CODES, camel_case
 
-FieldReader = Callable[[ColumnOrName, str], Column]
+# Takes a record, a JSON path and, if it has been read already, the text there.
+FieldReader = Callable[..., Column]
 
 
 class Field(NamedTuple):

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import json_values
-from ledgerwatch.functions.base import ColumnOrName
+from ledgerwatch.functions.base import ColumnOrName, let, struct_of
 from ledgerwatch.functions.flatten import further_fields
 from ledgerwatch.functions.json_numbers import with_readable_numbers
 from ledgerwatch.functions.money import or_zero
@@ -156,11 +156,50 @@ def declared_fields(
     return [field.read(record, f"$.{field.path}").alias(name) for name, field in fields.items()]
 
 
+def _typed_flat_records(endpoint: Endpoint) -> Column:
+    """The whole `typed_record_list` of an endpoint that declares no nested field.
+
+    Going to a field by its path searches the record's names each time. Here one cast of the list
+    reads all declared texts, and a record is taken out of the document only if it holds more.
+    """
+    path, attached = f"{BODY}.{endpoint.list_field}", endpoint.attachments
+    types = {field.path: "string" for field in endpoint.fields.values()}
+    if attached:
+        types[attached] = json_values.OBJECT_TEXTS
+    known = [*types, *endpoint.dropped]
+    declared = ", ".join(f"`{name}`: {kind}" for name, kind in types.items())
+
+    def surveyed(texts: Column, names: Column) -> Column:
+        has_more = F.exists(F.map_keys(names), lambda name: ~name.isin(known))
+        return struct_of(texts=texts, has_more=has_more)
+
+    def typed(element: Column, index: Column) -> Column:
+        own_path = F.concat(F.lit(f"{path}["), index.cast("string"), F.lit("]"))
+        record, texts = json_values.value_at("document", own_path), element.texts
+        fields = {
+            name: field.read(record, f"$.{field.path}", texts[field.path])
+            for name, field in endpoint.fields.items()
+        }
+        if attached:
+            fields["attachments"] = json_values.merged_texts(texts[attached])
+        further = F.when(element.has_more, let(record, lambda own: further_fields(own, known)))
+        return F.when(texts.isNotNull(), struct_of(position=index + 1, **fields, further=further))
+
+    elements = F.zip_with(
+        F.try_variant_get("document", path, f"array<struct<{declared}>>"),
+        F.try_variant_get("document", path, "array<map<string, struct<>>>"),
+        surveyed,
+    )
+    return F.array_compact(F.transform(elements, typed))
+
+
 def typed_record_list(endpoint: Endpoint, *names: str) -> Column:
     """A classified response's records as an array of structs: `position` and the named fields.
 
     Without names, that is all declared fields and the `open_fields`.
     """
+    if not (names or any("." in field.path for field in endpoint.fields.values())):
+        return _typed_flat_records(endpoint)
 
     def typed(element: Column, index: Column) -> Column:
         fields = declared_fields(endpoint, *names, record=element)

@@ -5,12 +5,22 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.plans import responses
 from ledgerwatch.plans.tracing import settlements_by_commitment
-from ledgerwatch.sources.endpoints import COMMITMENTS
-from ledgerwatch.sources.responses import BODY, allow_repeated_names, with_document
-from tests.helpers import dicts, rows
+from ledgerwatch.sources.endpoints import COMMITMENTS, EXPENSES, PAYABLES
+from ledgerwatch.sources.responses import (
+    BODY,
+    allow_repeated_names,
+    declared_fields,
+    open_fields,
+    read_responses,
+    records,
+    typed_record_list,
+    with_document,
+)
+from tests.helpers import assert_same_rows, dicts, rows
 from tests.tables import add_tables, body, read_rows
 
 KINDS = {str: "text", bool: "boolean", int: "number", float: "number", list: "list"}
@@ -163,3 +173,25 @@ def test_long_numbers_are_rounded_from_their_written_digits(spark, input_dir):
     found = dicts(settlements_by_commitment(spark, input_dir).orderBy("position"))
     assert [row["val_liquidacao"] for row in found] == [a and Decimal(a) for a in amounts.values()]
     assert {row["cod_liquidacao"] for row in found} == {json.loads(text)}
+
+
+@pytest.mark.parametrize("endpoint", [COMMITMENTS, EXPENSES, PAYABLES], ids=lambda e: e.table)
+def test_a_list_is_typed_like_its_records_without_taking_each_out(
+    spark, awkward_dir, input_dir, endpoint
+):
+    amount = [*endpoint.fields.values()][-1].path
+    # Made up, with exponents, elements that are no objects, and names that differ in case only.
+    odd = [
+        *[f'{{"{amount}":{value}}}' for value in ("1.25E9", '"1.25E9"', "5e-4", "0.125", "[1]")],
+        f'7,null,[],{{"{amount.upper()}":1,"more":{{"deep":2}}}},{{"anexos":[3]}}',
+        '{"anexos":[{"a":null,"b":1}]},{"anexos":[{"b":1},{"b":{"c":2}}]},{"anexos":[]}',
+    ]
+    page = {"body": f'{{"{endpoint.list_field}":[{",".join(odd)}]}}'}
+    add_tables(input_dir, **{endpoint.table: [*read_rows(awkward_dir, endpoint.table), page]})
+    landed = read_responses(spark, input_dir, endpoint)
+    one_by_one = records(landed, endpoint, "response_id").select(
+        "response_id", "position", *declared_fields(endpoint), *open_fields(endpoint)
+    )
+    listed = typed_record_list(endpoint)
+    assert_same_rows(landed.select("response_id", F.inline(listed)), dicts(one_by_one))
+    assert "array<variant>" not in str(listed)
