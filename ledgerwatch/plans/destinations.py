@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from ledgerwatch.functions.money import number_amount, or_zero, plain_amount, total
 from ledgerwatch.operators.diff import consecutive_pairs
 from ledgerwatch.operators.joins import join_lookup
+from ledgerwatch.operators.ranking import last_rows
 from ledgerwatch.operators.shaping import computed_once, union_all, without_keys
 from ledgerwatch.plans.commitment_changes import FURTHER_AMOUNTS
 from ledgerwatch.plans.exports import record_sheet
@@ -118,25 +119,30 @@ class _SharedFiles:
             self._keep(files.join(latest, "cnpj").join(origins, "cnpj", "left"), runs)
 
     def deliver(self, destination: str) -> DataFrame:
-        """Give a destination the files that it lacks, and describe all of them as read back."""
+        """Give a destination the files that it lacks, and return all of them as read back."""
         last, local = self._last_run(), self._local.read()
         wanted = local.withColumns({"path": self._path(), "is_due": self._is_pending(destination)})
         files = stage(deliver_files(wanted, destination).drop("path", "is_due"))
         if last is not None:
             mark_finished(self._spark, self._deliveries(destination), last)
+        return files
+
+    def describe(self, delivered: DataFrame) -> DataFrame:
+        """Add what each file in each `folder` holds. Copies with the same bytes are opened once."""
+        files = delivered.withColumn("version", F.unhex(F.sha2("content", 256)))
         cells = (
-            read_sheets(files, "cnpj", continued=True)
+            read_sheets(last_rows(files, ["version"], "folder"), "version", continued=True)
             .where("sheet_row > 1")
-            .select("cnpj", F.posexplode("cells").alias("place", "cell"))
+            .select("version", F.posexplode("cells").alias("place", "cell"))
         )
         cell, name = F.col("cell"), self._dataset.report.snapshot_file
         is_summed = cell.is_leftmost & (cell.heading == SNAPSHOT_FILES[name])
-        contents = cells.groupBy("cnpj").agg(
+        contents = cells.groupBy("version").agg(
             F.count_if(F.col("place") == 0).alias("row_count"),
             F.sort_array(F.collect_set(cell.heading)).alias("filled_headings"),
             total(F.when(is_summed, _cell_amount(cell))).alias("amount_total"),
         )
-        return files.join(stage(contents), "cnpj", "left").withColumn("file_name", F.lit(name))
+        return files.join(stage(contents), "version", "left").withColumn("file_name", F.lit(name))
 
     def _reports_path(self) -> str:
         return f"{self._folder}/reports"
@@ -250,8 +256,8 @@ def destination_workbooks(
         files = _SharedFiles(spark, input_dir, output_dir, dataset)
         files.advance(paths[0])
         found = run_together(spark, *[partial(files.deliver, path) for path in by_name.values()])
-        return union_all(
-            rows.withColumn("folder", F.lit(name)) for name, rows in zip(by_name, found)
+        return files.describe(
+            union_all(rows.withColumn("folder", F.lit(name)) for name, rows in zip(by_name, found))
         )
 
     served = run_together(spark, *[partial(serve, dataset) for dataset in DATASETS])

@@ -2,6 +2,8 @@
 
 import itertools
 import json
+import marshal
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -25,6 +27,7 @@ _CELLS = pa.list_(
     )
 )
 _ROWS_PER_BATCH = 5_000
+_ROWS_PER_PACK = 500
 
 
 def _chunks(items: Iterable, size: int) -> Iterator[list]:
@@ -36,15 +39,19 @@ def _chunks(items: Iterable, size: int) -> Iterator[list]:
 def _sheet_rows(content: bytes | None, continued: bool) -> Iterator[tuple[int, list, str | None]]:
     """Row number, cells and error. Row 1 is always there, and alone if the file is unreadable.
 
-    So a file is read to its end before any row is given. A long sheet is then read again, not held.
+    So a file is read to its end before any row is given. Meanwhile a long sheet's rows are held
+    compressed, in about the room that the file itself takes.
     """
-    first, rest = [], []
+    first, packed, rest = [], [], []
     try:
         for number, cells in xlsx.read_first_sheet(content or b"", continued):
             if number == 1:
                 first += cells
-            elif len(rest) <= _ROWS_PER_BATCH:
+            else:
                 rest.append((number, cells))
+            if len(rest) == _ROWS_PER_PACK:
+                packed.append(zlib.compress(marshal.dumps(rest), 1))
+                rest = []
     except MemoryError:
         raise
     except Exception as error:
@@ -53,10 +60,10 @@ def _sheet_rows(content: bytes | None, continued: bool) -> Iterator[tuple[int, l
         return
     headings = {column: value for column, _, value in first}
     leftmost = set({headings[column]: column for column in sorted(headings, reverse=True)}.values())
-    if len(rest) > _ROWS_PER_BATCH:
-        rest = (row for row in xlsx.read_first_sheet(content, continued) if row[0] != 1)
-    for number, cells in itertools.chain([(1, first)], rest):
-        yield number, [(*cell, headings.get(cell[0]), cell[0] in leftmost) for cell in cells], None
+    labels = {column: (heading, column in leftmost) for column, heading in headings.items()}
+    held = (row for pack in packed for row in marshal.loads(zlib.decompress(pack)))
+    for number, cells in itertools.chain([(1, first)], held, rest):
+        yield number, [cell + labels.get(cell[0], (None, False)) for cell in cells], None
 
 
 def read_files(continued: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 
@@ -9,7 +10,7 @@ from ledgerwatch.plans import destinations
 from ledgerwatch.plans.destinations import destination_workbooks
 from ledgerwatch.plans.destinations_sql import DESTINATION_TOTALS_SQL
 from ledgerwatch.sources.sinks import KeyedTable
-from ledgerwatch.tasks import xlsx
+from ledgerwatch.tasks import workbooks, xlsx
 from tests.helpers import Stopped, assert_same_rows, dicts, rows, run_sql, sheet_rows, stop
 from tests.tables import add_rows, add_tables, body, read_rows, run
 
@@ -110,3 +111,36 @@ def test_stops_and_a_failing_destination_lose_and_double_no_change(
         assert _changes(spark, output_dir, n) == [
             ("A", "valLiquidado", f"R$ {n - 1},00", f"R$ {n},00")
         ]
+
+
+def test_equal_copies_are_opened_once_and_an_edited_one_by_itself(
+    spark, input_dir, output_dir, monkeypatch
+):
+    opened, read = [], destinations.read_sheets
+
+    def counted(files, *keep, **options):
+        opened.append(files.count())
+        return read(files, *keep, **options)
+
+    monkeypatch.setattr(destinations, "read_sheets", counted)
+    add_tables(input_dir, extraction_runs=[run(1, 0)], commitment_pages=[_page("A", 1)])
+    found = destination_workbooks(spark, input_dir, output_dir)
+    assert rows(found, "folder", "row_count") == [("mirror", 1), ("primary", 1)]
+    assert sum(opened) == 1
+
+    cell = xlsx.text_cells([(1, "x")])
+    edited = Path(output_dir, "destinations", "mirror", "A", "empenhos.xlsx")
+    edited.write_bytes(xlsx.pack_sheets(cell, iter([cell] * 3), 9))
+    found = destination_workbooks(spark, input_dir, output_dir)
+    assert rows(found, "folder", "row_count") == [("mirror", 3), ("primary", 1)]
+
+
+def test_a_long_sheet_is_parsed_once(monkeypatch):
+    parses, read = [], xlsx.read_first_sheet
+    monkeypatch.setattr(xlsx, "read_first_sheet", lambda *args: parses.append(1) or read(*args))
+    texts = [str(number) for number in range(6_201)]
+    lines = (xlsx.text_cells([(1, text)]) for text in texts)
+    files = pa.record_batch({"content": [xlsx.pack_sheets(next(lines), lines, 4_000)]})
+    found = pa.Table.from_batches(workbooks.read_files(True, [files]))
+    assert [cell["value"] for (cell,) in found["cells"].to_pylist()] == texts
+    assert len(parses) == 1
