@@ -1,5 +1,7 @@
 """Fetching from the budget service. Replies are landed before anything reads them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,7 @@ from ledgerwatch.sources.responses import (
 )
 from ledgerwatch.sources.rest import URL_SETTING, Service, land
 from ledgerwatch.sources.runs import Run, in_runs, read_runs
+from ledgerwatch.sources.sinks import stage
 from ledgerwatch.sources.stored import StoredTable
 from ledgerwatch.sources.tables import read_table, read_table_or_empty
 from ledgerwatch.sources.workspace import Workspace
@@ -139,11 +142,11 @@ def rest_fetch_live(
     else:
         stored = read_table_or_empty(spark, input_dir, "stored_commitments").select(*keys)
 
-    def fetch_expenses() -> None:
+    def fetch_expenses(service: Service) -> None:
         expenses = plan_expense_requests(watchlist, run.started_at)
         land(expenses.withColumn("run_id", F.lit(run.run_id)), EXPENSES, service, output_dir)
 
-    def fetch_commitments() -> None:
+    def fetch_commitments(service: Service) -> None:
         creditors = watchlist.select("cnpj").union(stored.select("cnpj"))
         pages = fetch_commitment_pages(creditors, run, service, output_dir)
         with Workspace(spark) as work:
@@ -153,12 +156,15 @@ def rest_fetch_live(
             commitments = fetched.unionByName(work.stage(standing))
             fetch_trace(commitments, run, company, service, output_dir)
 
-    if service.connections:
-        fetch_expenses()
-        fetch_commitments()
-    else:
-        run_together(spark, fetch_expenses, fetch_commitments)
-    return union_all(_outcomes(spark, output_dir, run, service, endpoint) for endpoint in ENDPOINTS)
+    with Workspace(spark) as replies:
+        ready = service.for_run(spark, run.run_id, replies)
+        if ready.connections:
+            fetch_expenses(ready)
+            fetch_commitments(ready)
+        else:
+            run_together(spark, partial(fetch_expenses, ready), partial(fetch_commitments, ready))
+        outcomes = [_outcomes(spark, output_dir, run, ready, endpoint) for endpoint in ENDPOINTS]
+        return stage(union_all(outcomes))
 
 
 def rehearse_fetch(

@@ -1,16 +1,18 @@
 """Sending a table of requests to the budget service, and landing the replies once."""
 
 import os
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ranking import last_rows
 from ledgerwatch.operators.snapshots import named_runs
-from ledgerwatch.sources.endpoints import Endpoint
+from ledgerwatch.session import run_together
+from ledgerwatch.sources.endpoints import ENDPOINTS, Endpoint
 from ledgerwatch.sources.landed import LandedTable
 from ledgerwatch.sources.responses import classify, deciding_responses, is_answer, read_responses
 from ledgerwatch.sources.tables import read_table
@@ -40,6 +42,7 @@ class Service:
     transport: Callable[[calls.Call], calls.Reply] = calls.over_http
     recordings: str | None = None
     answers_first: bool = False
+    _replies: Mapping[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def __post_init__(self):
         # The HTTP client would quote a malformed header, token included, in its error.
@@ -69,8 +72,28 @@ class Service:
             raise RuntimeError(f"{URL_SETTING} is set, but {TOKEN_VARIABLE} is not")
         return cls(base_url, os.environ[TOKEN_VARIABLE])
 
+    def for_run(self, spark: SparkSession, run_id: int, work: Workspace) -> "Service":
+        """The service for all hops of one run, until the workspace ends.
+
+        Recorded replies are chosen once rather than in every hop, and other runs' are not parsed.
+        """
+        if self.recordings is None:
+            return self
+
+        def choose(endpoint: Endpoint) -> tuple[str, DataFrame]:
+            replies = self.recorded_replies(spark, endpoint)
+            if "run_id" in endpoint.request:
+                replies = replies.where(F.col("run_id") == run_id)
+            replies = replies.select(*endpoint.request, "response_id", "http_status", "body")
+            return endpoint.name, work.stage(replies)
+
+        chosen = run_together(spark, *[partial(choose, endpoint) for endpoint in ENDPOINTS])
+        return replace(self, _replies=dict(chosen))
+
     def recorded_replies(self, spark: SparkSession, endpoint: Endpoint) -> DataFrame:
         """The one recorded response with which each request is replied to."""
+        if endpoint.name in self._replies:
+            return self._replies[endpoint.name]
         if self.answers_first:
             classified = read_responses(spark, self.recordings, endpoint).drop("document")
             return deciding_responses(classified, endpoint)

@@ -24,7 +24,7 @@ from ledgerwatch.sources.landed import LandedTable
 from ledgerwatch.sources.tables import read_table
 from ledgerwatch.tasks.calls import Call, KeptConnections, make_calls, over_http
 from tests.helpers import Stopped, dicts, rows, settings, spoil
-from tests.tables import add_tables, run
+from tests.tables import add_tables, body, run
 
 TOKEN = "made-up-token"
 ADDRESS = "https://budget.example.test/v1/"
@@ -171,6 +171,24 @@ def test_a_rehearsal_must_be_asked_for_and_lands_apart(spark, awkward_dir):
         rehearse_fetch(spark, awkward_dir, f"file://{awkward_dir}/")
 
 
+def test_a_rehearsal_parses_each_table_of_recordings_once(spark, input_dir, monkeypatch):
+    parsed, read = [], rest.read_responses
+    monkeypatch.setattr(
+        rest, "read_responses", lambda *args: parsed.append(args[-1].name) or read(*args)
+    )
+    listed = body("lstEmpenhos", {"codEmpenho": 7}, pages=2)
+    pages = [
+        {"response_id": 1, "run_id": 2, "body": listed},
+        {"response_id": 2, "run_id": 2, "http_status": 500},
+        {"response_id": 3, "run_id": 1, "num_pagina": 2, "body": listed},
+    ]
+    runs = [run(1, 0), run(2, 24)]
+    add_tables(input_dir, extraction_runs=runs, watchlist=[{}], commitment_pages=pages)
+    asked = rehearse_fetch(spark, input_dir).where("endpoint = 'empenhos'")
+    assert rows(asked, "response_id", "outcome") == [(None, "missing"), (1, "ok")]
+    assert sorted(parsed) == ["CompromissosPagar", "despesas", "empenhos", "liquidacoes"]
+
+
 def test_the_landed_table_is_not_read_again_for_each_wave(spark, call_log, output_dir, monkeypatch):
     reads, read = [], LandedTable.rows
     monkeypatch.setattr(LandedTable, "rows", lambda *args: reads.append(1) or read(*args))
