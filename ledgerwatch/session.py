@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,6 +29,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# With these, a join's output is cut by a shuffle, never by the input's files, hot keys included.
+_SMALL_TASKS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -79,6 +87,22 @@ def turned_on(spark: SparkSession, setting: str) -> AbstractContextManager[None]
     return configured(spark, setting, "true")
 
 
+@contextmanager
+def spread_over(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have the joins and aggregations inside the block run in at least `tasks` tasks.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that an aggregation
+    needs. Nothing changes if the session would use that many tasks anyway.
+    """
+    partitions = shuffle_partitions(spark)
+    with ExitStack() as stack:
+        if tasks > min(partitions, spark.sparkContext.defaultParallelism):
+            settings = {**_SMALL_TASKS, "spark.sql.shuffle.partitions": str(max(tasks, partitions))}
+            for setting, value in settings.items():
+                stack.enter_context(configured(spark, setting, value))
+        yield
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order.
 

@@ -1,5 +1,6 @@
 """Change tables kept right while snapshots stream in, in order or late."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from ledgerwatch.operators.snapshots import SNAPSHOT, in_run_order, named_runs,
 from ledgerwatch.plans.budget_changes import budget_change_table
 from ledgerwatch.plans.commitment_changes import commitment_change_table
 from ledgerwatch.schemas import ATTACHMENT_PREFIX, COMMITMENT_AMOUNTS, WATCHED_AMOUNTS
-from ledgerwatch.session import work_folder
+from ledgerwatch.session import spread_over, work_folder
 from ledgerwatch.sources.sinks import (
     KeyedTable,
     empty_table,
@@ -24,13 +25,17 @@ from ledgerwatch.sources.tables import table_path, with_item_key, with_line_key
 from ledgerwatch.streaming.base import catch_up, read_stream
 from ledgerwatch.streaming.run_log import RunLog
 
+# A task holds both sides of every key that it compares, in a few hundred bytes each.
+ROWS_PER_TASK = 200_000
+
 
 class ChangeFeed:
     """Keeps the rows of a snapshot stream, and the changes of each snapshot.
 
     A batch's rows are kept by run, beside a list of the snapshots they belong to. Pairs are chosen
     from those lists alone, so a comparison reads only the runs it needs, and for a few late
-    snapshots only their creditors' pages of those.
+    snapshots only their creditors' pages of those. The lists also tell how many rows it has, and
+    so how many tasks it takes.
     """
 
     def __init__(
@@ -79,10 +84,13 @@ class ChangeFeed:
         )
         all_pairs = consecutive_pairs(arrivals, self._optional)
         pairs = write_table(all_pairs.join(due, [*SNAPSHOT], "left_semi"), f"{self._folder}/due")
-        scans = SnapshotScans.of(pairs.select(*SNAPSHOT).union(previous_snapshots(pairs)))
+        sides = pairs.select(*SNAPSHOT).union(previous_snapshots(pairs))
+        scans = SnapshotScans.of(sides)
         if scans.run_ids:
             rows = read_or_empty(self._spark, f"{self._folder}/rows", self._row_schema)
-            self.table.replace(self._changes(scans.read_by_run(rows), pairs), cleared=pairs)
+            compared = sides.join(arrivals, [*SNAPSHOT]).agg(F.sum("row_count")).first()[0]
+            with spread_over(self._spark, math.ceil(compared / ROWS_PER_TASK)):
+                self.table.replace(self._changes(scans.read_by_run(rows), pairs), cleared=pairs)
 
 
 def stream_budget_change_feed(

@@ -136,3 +136,16 @@ def test_late_snapshots_correct_their_successors(
     _stop_after_first_write(monkeypatch, feed, spark, input_dir, output_dir)
     expected = run_sql(awkward_dir, change_feeds_sql.STREAM_COMMITMENT_CHANGE_FEED_SQL)
     assert_same_rows(feed(spark, input_dir, output_dir), expected)
+
+
+def test_a_large_comparison_takes_more_tasks_not_larger_ones(
+    spark, input_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(change_feeds, "ROWS_PER_TASK", 50)
+    items = [{"cnpj": str(number), "cod_empenho": "7"} for number in range(1000)]
+    add_rows(input_dir, "stored_commitments", items)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    changes = change_feeds.stream_commitment_change_feed(spark, input_dir, output_dir)
+    per_task = [count for (count,) in rows(changes.groupBy("_metadata.file_name").count(), "count")]
+    assert sum(per_task) == 1000 and max(per_task) <= 100
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
