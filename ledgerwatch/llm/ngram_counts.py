@@ -52,6 +52,9 @@ SHARD_WORDS = 1 << 19
 MAX_SIEVE_BITS = 28
 MAX_SAMPLES = 1 << 21
 
+# Finding and labelling words takes some twenty times the room of their text.
+_STRETCH_BYTES = 1 << 20
+
 _SAMPLES_PER_RANGE = 8
 _GRAMS_PER_BATCH = 1 << 15
 _PIECE_ENDS = b".,;:!?\n\v\f\r"
@@ -69,7 +72,8 @@ class _Stretch(NamedTuple):
 
 
 def _hashes(cells: pa.Array, seed: int) -> np.ndarray:
-    hashes = map(xxhash.xxh3_64_intdigest, cells.to_pylist(), itertools.repeat(seed))
+    values = cells.to_numpy(zero_copy_only=False)
+    hashes = map(xxhash.xxh3_64_intdigest, values, itertools.repeat(seed))
     return np.fromiter(hashes, np.uint64, len(cells))
 
 
@@ -100,7 +104,7 @@ def _stretches(batches: Batches, seed: int) -> Iterator[_Stretch]:
     for batch in small_batches(batches, "text"):
         texts = Ragged.from_binary(pc.ascii_lower(batch["text"]))
         label = partial(_labelled, texts, batch["lang"].cast(pa.binary()).dictionary_encode(), seed)
-        yield from itertools.starmap(label, word_stretches(texts, _IN_WORD))
+        yield from itertools.starmap(label, word_stretches(texts, _IN_WORD, _STRETCH_BYTES))
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -275,7 +279,10 @@ class NgramCounts:
         copies = work.stage(copies.toDF("range", "copies"))
         copy = F.pmod(F.xxhash64(*columns), "copies").alias("copy")
         asked = join_lookup(asked, copies, ["range"]).select(*columns, "range", copy)
-        known = join_lookup(self.frequent.withColumn("range", range_of("gram")), copies, ["range"])
+        # Joined unstaged, `range_of` would run again for the join's null check, in a second Python
+        # worker per task. Executors keep those workers, and each grows as large as the first.
+        known = work.stage(self.frequent.withColumn("range", range_of("gram")))
+        known = join_lookup(known, copies, ["range"])
         every_copy = "explode(sequence(0, copies - 1)) AS copy"
         known = known.selectExpr("gram", "count", "range", every_copy)
         schema = ", ".join(f"{name} {kind}" for name, kind in [*wanted.dtypes, ("count", "long")])

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
@@ -13,6 +14,7 @@ from ledgerwatch.llm import collocations, jobs, jobs_sql, ngram_counts
 from ledgerwatch.llm.arrays import BATCH_BYTES
 from ledgerwatch.llm.automata import Automaton, fold_union, lexical_order, pack_by_range
 from ledgerwatch.llm.collocations import mine_collocations, top_collocations
+from ledgerwatch.sources.workspace import Workspace
 from tests.helpers import assert_same_rows, rows, run_sql
 from tests.llm.corpora import ODD_TEXTS, failing_once, prose, with_clashing_columns
 
@@ -70,6 +72,19 @@ def test_a_shard_hands_on_all_its_counts_in_small_batches():
     assert united.weights[united.depths == 5].sum() == len(words) - 4
 
 
+def test_a_full_batch_is_labelled_whole_in_little_memory():
+    count, text = 1024, "one two six ten. " * 240
+    texts = pa.record_batch({"lang": ["x"] * count, "text": [text] * count})
+    tracemalloc.start()
+    try:
+        labels = sum(len(stretch.labels) for stretch in ngram_counts._stretches([texts], 0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert labels == count * (len(text.split()) + text.count("."))
+    assert peak < 8 * BATCH_BYTES
+
+
 def _brute_force(docs: list[tuple], min_count: int, max_words: int = 5, percent: int = 100) -> list:
     counts, totals = Counter(), Counter()
     for (_, lang, text), copies in Counter(docs).items():
@@ -139,6 +154,29 @@ def test_words_with_one_label_are_told_apart(spark, monkeypatch):
     assert seeds[:2] == [0, 1]
 
 
+def _workers_per_task(node, above: int = 0) -> int:
+    """The most Python steps that a plan chains without an exchange between them."""
+    name, children = node.nodeName(), node.children()
+    chained = 0 if "Exchange" in name else above + bool(re.search("Python|Arrow|Pandas", name))
+    below = (_workers_per_task(children.apply(i), chained) for i in range(children.size()))
+    return max([chained, *below])
+
+
+def test_no_task_needs_a_second_python_worker(spark, monkeypatch):
+    workers, stage = [], Workspace.stage
+
+    def recording(work, frame):
+        plan = frame._jdf.queryExecution().executedPlan()
+        is_adaptive = plan.nodeName() == "AdaptiveSparkPlan"
+        workers.append(_workers_per_task(plan.executedPlan() if is_adaptive else plan))
+        return stage(work, frame)
+
+    monkeypatch.setattr(Workspace, "stage", recording)
+    docs = [(1, "x", "a b c. d e f. a b f")] * 2
+    assert rows(mine_collocations(spark.createDataFrame(docs, SCHEMA), 2)) == _brute_force(docs, 2)
+    assert max(workers) == 1
+
+
 def test_a_very_long_piece_is_counted_whole(spark):
     times = 700_000
     docs = spark.range(1).selectExpr("'x' AS lang", f"repeat('alpha beta Gamma ', {times}) AS text")
